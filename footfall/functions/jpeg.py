@@ -1,0 +1,129 @@
+"""A JPEG picture at one eighth of its size, without an imaging package.
+
+JPEG stores the mean brightness of each 8 x 8 block as the block's first coefficient, so skipping all
+other coefficients gives a thumbnail. Baseline pictures, grey or colour, are read, as cameras send them.
+"""
+
+from __future__ import annotations
+
+import re
+import struct
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from typing import NamedTuple
+
+import numpy as np
+
+BLOCK_PIXELS = 8
+
+# Segment markers, from the JPEG standard (ITU-T T.81).
+FRAME_HEADERS = (0xC0, 0xC1)
+HUFFMAN_TABLES = 0xC4
+SCAN = 0xDA
+QUANTISATION_TABLES = 0xDB
+RESTART_INTERVAL = 0xDD
+
+
+class Thumbnail(NamedTuple):
+    """A picture's size in pixels and its blocks' brightness, 0 to 255, row after row. All None if unreadable."""
+
+    width: int | None = None
+    height: int | None = None
+    shades: np.ndarray | None = None
+
+
+def thumbnails(pictures: Iterable[bytes]) -> Iterator[Thumbnail]:
+    """The thumbnail of each picture. A camera repeats its code tables, so they are built only once."""
+    code_tables = lru_cache(maxsize=16)(_code_tables)
+    for picture in pictures:
+        try:
+            yield _read(picture, code_tables)
+        except (LookupError, ValueError, struct.error):
+            yield Thumbnail()
+
+
+def _read(jpeg: bytes, code_tables: Callable[[bytes], dict]) -> Thumbnail:
+    segments: dict[int, bytes] = {}
+    at = 2
+    while SCAN not in segments:
+        marker, length = struct.unpack_from(">xBH", jpeg, at)
+        marker = FRAME_HEADERS[0] if marker in FRAME_HEADERS else marker
+        segments[marker] = segments.get(marker, b"") + jpeg[at + 4 : at + 2 + length]
+        at += 2 + length
+
+    frame, scan = segments[FRAME_HEADERS[0]], segments[SCAN]
+    height, width = struct.unpack_from(">HH", frame, 1)
+    sampling = [divmod(frame[7 + 3 * channel], 16) for channel in range(scan[0])] if scan[0] > 1 else [(1, 1)]
+    codes = code_tables(segments[HUFFMAN_TABLES])
+    # The blocks of one unit of the picture, each with its channel and its two code tables.
+    unit = [
+        (channel, codes[scan[2 + 2 * channel] >> 4], codes[0x10 | scan[2 + 2 * channel] & 15])
+        for channel, (across, down) in enumerate(sampling)
+        for _ in range(across * down)
+    ]
+    across, down = sampling[0]
+    if not (width and height and across and down):
+        raise ValueError("empty picture")
+    columns, rows = -(-width // BLOCK_PIXELS), -(-height // BLOCK_PIXELS)
+    unit_columns, unit_rows = -(-columns // across), -(-rows // down)
+
+    units = unit_columns * unit_rows
+    interval = int.from_bytes(segments.get(RESTART_INTERVAL, b"")[-2:]) or units
+    stretches = re.split(rb"\xff[\xd0-\xd9]", jpeg[at:])
+    means: list[int] = []
+    for number, done in enumerate(range(0, units, interval)):
+        means += _first_coefficients(stretches[number].replace(b"\xff\x00", b"\xff"), unit, min(interval, units - done))
+
+    grid = np.reshape(means, (unit_rows, unit_columns, down, across)).swapaxes(1, 2).reshape(unit_rows * down, -1)
+    step = _first_steps(segments[QUANTISATION_TABLES])[frame[8]]
+    shades = np.clip(grid[:rows, :columns] * step // BLOCK_PIXELS + 128, 0, 255)
+    return Thumbnail(width, height, shades.astype(np.int32).ravel())
+
+
+def _first_coefficients(data: bytes, unit: list, count: int) -> list[int]:
+    """The first coefficient of each brightness block in ``count`` units."""
+    padded = np.frombuffer(data + b"\0\0\0", np.uint8).astype(np.int32)
+    words = (padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]).tolist()
+
+    def peek(bit: int) -> int:
+        return words[bit >> 3] >> (8 - (bit & 7)) & 0xFFFF
+
+    at, level, found = 0, 0, []
+    for _ in range(count):
+        for channel, first_codes, other_codes in unit:
+            length, size = first_codes[peek(at)]
+            change = peek(at + length) >> (16 - size)
+            at += length + size
+            if channel == 0:
+                level += change if change >= (1 << size) // 2 else change - (1 << size) + 1
+                found.append(level)
+            coefficient = 1
+            while coefficient < 64:
+                length, symbol = other_codes[peek(at)]
+                at += length + (symbol & 15)
+                coefficient += (symbol >> 4) + 1 if symbol else 64
+    return found
+
+
+def _code_tables(segment: bytes) -> dict[int, list[tuple[int, int]]]:
+    """Per table, the code length and symbol that any next 16 bits begin with."""
+    tables, at = {}, 0
+    while at < len(segment):
+        lengths = [length for length in range(1, 17) for _ in range(segment[at + length])]
+        symbols = segment[at + 17 : at + 17 + len(lengths)]
+        if sum(1 << (16 - length) for length in lengths) > 1 << 16:
+            raise ValueError("more codes than bits allow")
+        entries = zip(lengths, symbols, strict=True)
+        tables[segment[at]] = [entry for entry in entries for _ in range(1 << (16 - entry[0]))]
+        at += 17 + len(lengths)
+    return tables
+
+
+def _first_steps(segment: bytes) -> dict[int, int]:
+    """Per table, the step in which first coefficients are counted."""
+    steps, at = {}, 0
+    while at < len(segment):
+        width = 1 + (segment[at] >> 4)
+        steps[segment[at] & 15] = int.from_bytes(segment[at + 1 : at + 1 + width])
+        at += 1 + 64 * width
+    return steps

@@ -1,0 +1,14 @@
+"""Keeping tables quick to read."""
+
+from __future__ import annotations
+
+from footfall.sources.tables import Table
+from footfall.sources.warehouse import Warehouse
+
+
+def compact(warehouse: Warehouse, table: Table, min_folders: int = 8) -> None:
+    """Rewrite each partition that appends have spread over ``min_folders`` folders or more into one."""
+    with warehouse.transaction() as change:
+        scattered = {name for name, folders in change.written_partitions(table).items() if folders >= min_folders}
+        if scattered:
+            change.replace(table, change.read(table, scattered), scattered)

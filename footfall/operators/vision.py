@@ -1,0 +1,153 @@
+"""From pictures to tracked boxes and overlays.
+
+The detector needs no trained model: a fixed camera sees the same background all day, and whatever
+differs from it in an upright patch is taken for a person. Boxes from any other detector can be given
+to :func:`track_boxes` just as well.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from footfall.functions import clock, exprs, geometry, jpeg
+from footfall.functions.jpeg import BLOCK_PIXELS
+from footfall.functions.text import filled, joined_in_order, markup_safe, pick
+from footfall.operators.footage import FRAME
+from footfall.operators.heatmaps import patches
+from footfall.operators.ordered import over
+from footfall.operators.outlines import with_labels
+from footfall.operators.walks import retrack_boxes
+from footfall.session import materialize
+
+# The picture reader travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(jpeg)
+
+# Overlay colours of zones 1 to 6; all others are white.
+ZONE_COLOURS = ("lime", "blue", "orange", "cyan", "magenta", "yellow")
+
+OVERLAY = (
+    '<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 {} {}">'
+    '<image width="100%" height="100%" preserveAspectRatio="none" href="data:image/jpeg;base64,{}"/>'
+    '{}<svg viewBox="0 0 {} {}" preserveAspectRatio="none">{}</svg></svg>'
+)
+OUTLINE = '<polygon points="{}" fill="{}" fill-opacity="0.2" stroke="{}" stroke-width="2"/>'
+LABEL = '<text x="{}" y="{}" fill="{}" font-size="12">{}</text>'
+BOX = '<rect x="{}" y="{}" width="{}" height="{}" fill="none" stroke="red" vector-effect="non-scaling-stroke"/>'
+
+
+def thumbnails(pictures: DataFrame) -> DataFrame:
+    """Per frame, the ``width``, ``height`` and block ``shades`` of its first picture; null if that is unreadable."""
+
+    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            small = pd.DataFrame(jpeg.thumbnails(batch.pop("image")), batch.index, jpeg.Thumbnail._fields)
+            yield batch.join(small)
+
+    return (
+        pictures.selectExpr("seq", *FRAME, "image")
+        .withColumn("frame_ts", *exprs("unix_micros(frame_ts)"))
+        .mapInPandas(shrink, "seq long, frame_ts long, camera_id long, width int, height int, shades array<int>")
+        .groupBy(*exprs("timestamp_micros(frame_ts) AS frame_ts", "camera_id"))
+        .agg(*exprs("min_by(struct(width, height, shades), seq) AS small"))
+        .selectExpr(*FRAME, "small.*")
+    )
+
+
+def detect_people(small: DataFrame, min_contrast: int = 24, deviations: float = 2.0, min_blocks: int = 3) -> DataFrame:
+    """The boxes (``box_no, x1, y1, x2, y2``) of people in :func:`thumbnails`.
+
+    A block stands out if it differs from its mean over the camera's hour by ``min_contrast`` shades and
+    by ``deviations`` standard deviations. A person is a patch of such blocks, at least as tall as wide.
+    """
+    scene = ["camera_id", "hour", "width", "height"]
+    frames = small.where("shades IS NOT NULL").selectExpr("*", f"{clock.floor_to('frame_ts', clock.HOUR)} AS hour")
+    tolerance = f"greatest({min_contrast}D, {deviations}D * sqrt(greatest(mean_square - mean * mean, 0D)))"
+    backgrounds = (
+        frames.selectExpr(*scene, "posexplode(shades) AS (place, shade)")
+        .groupBy(*scene, "place")
+        .agg(*exprs("avg(shade) AS mean", "avg(shade * shade) AS mean_square"))
+        .groupBy(*scene)
+        .agg(*exprs(f"sort_array(collect_list(struct(place, mean, {tolerance} AS tolerance))) AS background"))
+    )
+    columns = clock.ceil_div("width", BLOCK_PIXELS)
+    standing_out = (
+        frames.join(backgrounds, scene)
+        .selectExpr("*", "explode(filter(background, b -> abs(shades[b.place] - b.mean) > b.tolerance).place) AS place")
+        .selectExpr(*FRAME, "width", "height", f"place % {columns} AS cell_x", f"place div {columns} AS cell_y")
+    )
+    shapes = patches(
+        standing_out,
+        [*FRAME, "width", "height"],
+        "count(*) AS blocks",
+        f"double(min(cell_x) * {BLOCK_PIXELS}) AS x1",
+        f"double(min(cell_y) * {BLOCK_PIXELS}) AS y1",
+        f"double(least((max(cell_x) + 1) * {BLOCK_PIXELS}, width)) AS x2",
+        f"double(least((max(cell_y) + 1) * {BLOCK_PIXELS}, height)) AS y2",
+    )
+    corners = ["x1", "y1", "x2", "y2"]
+    return shapes.where(f"blocks >= {min_blocks} AND y2 - y1 >= x2 - x1").selectExpr(
+        *FRAME, f"row_number() {over(FRAME, corners)} - 1 AS box_no", *corners
+    )
+
+
+def track_boxes(frames: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Add a ``track_id`` to detected boxes. It is a hash of where the track began, so reruns agree on it."""
+    chains = retrack_boxes(frames, boxes).selectExpr(
+        *FRAME, "box_no", "shiftrightunsigned(xxhash64(start_ts, start_box_no), 1) AS track_id"
+    )
+    return boxes.join(chains, [*FRAME, "box_no"])
+
+
+def annotate(
+    pictures: DataFrame, small: DataFrame, boxes: DataFrame, zones: DataFrame, width: int = 640, height: int = 360
+) -> DataFrame:
+    """Each camera's latest readable picture as an SVG, with its boxes, zone outlines and labels drawn on it.
+
+    Zones are in pixels of a ``width`` by ``height`` view, to which the picture and its boxes are scaled.
+    """
+    latest = (
+        small.where("shades IS NOT NULL")
+        .groupBy("camera_id")
+        .agg(*exprs(*(f"max_by({name}, frame_ts) AS {name}" for name in ("frame_ts", "width", "height"))))
+    )
+    shown = (
+        pictures.join(latest, list(FRAME))
+        .groupBy(*FRAME, "width", "height")
+        .agg(*exprs("min(seq) AS seq", "min_by(image, seq) AS image"))
+    )
+    drawn_boxes = (
+        boxes.join(latest, list(FRAME), "left_semi")
+        .selectExpr("*", f"{filled(BOX, 'x1', 'y1', 'x2 - x1', 'y2 - y1')} AS shape")
+        .groupBy("camera_id")
+        .agg(*exprs("count(*) AS boxes", f"{joined_in_order('shape', 'box_no', '')} AS box_shapes"))
+    )
+    points = "array_join(transform(polygon, v -> concat(v.x, ',', v.y)), ' ')"
+    label = filled(LABEL, "label_x", "label_y", "colour", markup_safe("label"))
+    drawn_zones = (
+        with_labels(zones.where(geometry.is_drawn("polygon")))
+        .selectExpr("*", f"IF(id >= 1 AND id <= {len(ZONE_COLOURS)}, {pick(ZONE_COLOURS, 'int(id)')}, 'white') AS colour")
+        .selectExpr("*", f"concat_ws('', {filled(OUTLINE, points, 'colour', 'colour')}, {label}) AS shape")
+        .groupBy("camera_id")
+        .agg(*exprs("count(*) AS zones", f"{joined_in_order('shape', 'id', '')} AS zone_shapes"))
+    )
+    svg = filled(
+        OVERLAY,
+        str(width),
+        str(height),
+        r"replace(base64(image), '\r\n', '')",
+        "coalesce(zone_shapes, '')",
+        "width",
+        "height",
+        "coalesce(box_shapes, '')",
+    )
+    return (
+        shown.join(drawn_boxes, "camera_id", "left")
+        .join(drawn_zones, "camera_id", "left")
+        .selectExpr(
+            "camera_id", "frame_ts", "seq", "coalesce(boxes, 0) AS boxes", "coalesce(zones, 0) AS zones", f"{svg} AS svg"
+        )
+    )
