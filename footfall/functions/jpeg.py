@@ -102,6 +102,8 @@ def _first_coefficients(data: bytes, unit: list, count: int) -> list[int]:
                 length, symbol = other_codes[peek(at)]
                 at += length + (symbol & 15)
                 coefficient += (symbol >> 4) + 1 if symbol else 64
+    if at > 8 * len(data):
+        raise ValueError("picture is cut off")
     return found
 
 

@@ -98,8 +98,8 @@ def profile_clusters(hourly: DataFrame, groups: int = 5) -> DataFrame:
             "transform(counts, n -> n / entries) AS profile",
         )
     )
-    zone_count = profiles.count()
-    if zone_count < 2 or groups < 2:
+    zone_count, profiles_differ = profiles.selectExpr("count(*)", "min(profile) != max(profile)").first()
+    if not profiles_differ or groups < 2:
         grouped = profiles.selectExpr("*", "0 AS prediction")
     else:
         # The seed fixes the result only for a fixed layout, so the layout depends on the data alone.

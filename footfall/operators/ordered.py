@@ -92,24 +92,21 @@ def merge_runs(
     As a run is again a piece, the same fold works first within slices and then across their seams.
     """
 
-    def fold(rows: DataFrame, group: list[str], remembered: Sequence[str], condition: str) -> DataFrame:
+    def fold(rows: DataFrame, group: list[str], comparison: str) -> DataFrame:
+        earlier = (f"lag({name}) {over(group, order)} AS previous_{name}" for name in (*remember, "_slice"))
+        continued = f"((previous__slice {comparison} _slice AND ({continues})) IS TRUE)"
         return (
-            rows.selectExpr("*", *(f"lag({name}) {over(group, order)} AS previous_{name}" for name in remembered))
-            .selectExpr(
-                "*",
-                f"({condition}) IS TRUE AS continued",
-                f"count_if(({condition}) IS NOT TRUE) {over(group, order, UP_TO_HERE)} AS _run",
-            )
+            rows.selectExpr("*", *earlier)
+            .selectExpr("*", f"{continued} AS continued", f"count_if(NOT {continued}) {over(group, order, UP_TO_HERE)} AS _run")
             .groupBy(*group, "_run")
             .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
         )
 
     in_slice = [*keys, "_slice"]
     at_seam = f"_run = 1 OR lead(false, 1, true) {over(in_slice, ['_run'])}"
-    runs = fold(_sliced(pieces, keys, time_slice), in_slice, remember, continues)
+    runs = fold(_sliced(pieces, keys, time_slice), in_slice, "=")
     runs = runs.selectExpr(*in_slice, *totals, f"IF({at_seam}, NULL, _slice) AS _lane")
-    across = f"previous__slice != _slice AND ({continues})"
-    return fold(runs, [*keys, "_lane"], [*remember, "_slice"], across).drop("_lane", "_run")
+    return fold(runs, [*keys, "_lane"], "!=").drop("_lane", "_run")
 
 
 def running_level(changes: DataFrame, keys: Sequence[str], *counts: str) -> DataFrame:

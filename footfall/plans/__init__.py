@@ -4,3 +4,21 @@ A query that stores something runs its job on a scratch warehouse in the cluster
 export is never changed. Where plain SQL can state a query's result, that statement stands beside it as
 ``<NAME>_SQL``. It is written for DuckDB in the most literal way, and the tests hold the query to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def named_queries() -> dict[str, Callable]:
+    """Every query of this package by its name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    }
