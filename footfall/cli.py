@@ -131,9 +131,9 @@ def lay_out(warehouse: Warehouse, options: Options) -> None:
 
 
 def compact(warehouse: Warehouse, options: Options) -> None:
-    """Merge the event table's small folders, and print all folders that are no longer read."""
+    """Merge the event table's small folders, and print all paths that are no longer read."""
     upkeep.compact(warehouse, tables.ZONE_EVENTS)
-    print(*warehouse.unused_folders(), sep="\n")
+    print(*warehouse.unused_paths(), sep="\n")
 
 
 def stream(warehouse: Warehouse, options: Options) -> None:
@@ -154,11 +154,8 @@ def stream(warehouse: Warehouse, options: Options) -> None:
 
     if options.once:
         job.catch_up(rows)
-    elif isinstance(job, OrderedJob):
-        # Heartbeats would run the clock past a backlog, so that is worked off first.
-        job.start(feeds.with_heartbeat(rows, job.time_column), options.every).awaitTermination()
     else:
-        job.start(rows, options.every).awaitTermination()
+        job.run(rows, options.every)
 
 
 def query(spark: SparkSession, options: Options) -> None:

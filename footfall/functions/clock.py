@@ -15,6 +15,7 @@ LOCAL_OFFSET = -5 * HOUR
 LOCAL_ZONE = timezone(timedelta(microseconds=LOCAL_OFFSET))
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+BEGINNING = datetime.min.replace(tzinfo=UTC)
 
 
 def micros(value: datetime | timedelta) -> int:
@@ -38,7 +39,7 @@ def instant(value: datetime | str | None = None) -> datetime:
 
 def before(moment: datetime, span: timedelta) -> datetime:
     """``span`` earlier than ``moment``, or the beginning of the calendar if that is nearer."""
-    return from_micros(max(micros(moment) - micros(span), micros(datetime.min.replace(tzinfo=UTC))))
+    return from_micros(max(micros(moment) - micros(span), micros(BEGINNING)))
 
 
 def hour_of(value: datetime | str) -> datetime:
@@ -66,6 +67,11 @@ def ceil_div(value: str, step: int) -> str:
     return floor_div(f"({value}) + {step - 1}L", step)
 
 
+def ceil_to(value: str, step: int) -> str:
+    """The first multiple of ``step`` at or after ``value``."""
+    return f"({ceil_div(value, step)} * {step}L)"
+
+
 def floor_to(ts: str, step: int) -> str:
     """The start of the ``step``-long bucket that holds ``ts``."""
     return f"timestamp_micros(unix_micros({ts}) - pmod(unix_micros({ts}), {step}L))"

@@ -9,6 +9,13 @@ from __future__ import annotations
 CENTRE_X = "((x1 + x2) / 2)"
 CENTRE_Y = "((y1 + y2) / 2)"
 
+USUAL_EDGES = 10
+
+
+def centre(box: str) -> tuple[str, str]:
+    """The centre of a ``struct<x1, y1, x2, y2>``."""
+    return f"(({box}.x1 + {box}.x2) / 2)", f"(({box}.y1 + {box}.y2) / 2)"
+
 
 def squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
     return f"(({x2} - {x1}) * ({x2} - {x1}) + ({y2} - {y1}) * ({y2} - {y1}))"
@@ -43,11 +50,17 @@ def edges(polygon: str) -> str:
 
 
 def outline(polygon: str) -> str:
-    """A polygon made ready for many tests: its bounding box and edges. Null if it is not drawn."""
+    """A polygon made ready for many tests; null if it is not drawn.
+
+    It holds the bounding box, the ``edges``, and as ``risers`` those that are not level, turned upwards.
+    """
+    riser = """struct(least(e.y1, e.y2) AS low, greatest(e.y1, e.y2) AS high, IF(e.y1 < e.y2, e.x1, e.x2) AS x,
+        (e.x2 - e.x1) * sign(e.y2 - e.y1) AS run, abs(e.y2 - e.y1) AS rise)"""
     return f"""IF({is_drawn(polygon)}, struct(
         array_min({polygon}.x) AS x1, array_min({polygon}.y) AS y1,
         array_max({polygon}.x) AS x2, array_max({polygon}.y) AS y2,
-        {edges(polygon)} AS edges), NULL)"""
+        {polygon}.y AS levels, {edges(polygon)} AS edges,
+        transform(filter({edges(polygon)}, e -> e.y1 != e.y2), e -> {riser}) AS risers), NULL)"""
 
 
 def side(edge: str, x: str, y: str) -> str:
@@ -58,17 +71,23 @@ def side(edge: str, x: str, y: str) -> str:
 def contains(shape: str, x: str, y: str) -> str:
     """The point lies strictly inside an :func:`outline`, by the even-odd rule. Never null.
 
-    Each edge that a ray from the point crosses flips the answer; an edge through the point makes it
-    null for good, which counts as outside. The bounding box spares most points the walk.
+    Each riser at the point's height gives -1 if it passes to the left, 1 to the right and 0 through the
+    point, so their product is negative just for points inside. That leaves vertices and level edges,
+    which only a point at the exact height of a vertex can lie on.
     """
-    walk = f"""aggregate({shape}.edges, false, (inside, e) -> CASE
-        WHEN IF(e.y1 > {y}, e.y2 > {y}, e.y1 < {y} AND e.y2 < {y}) THEN inside
-        WHEN {side("e", x, y)} = 0
-            THEN IF({x} < least(e.x1, e.x2) OR {x} > greatest(e.x1, e.x2), inside, NULL)
-        WHEN (e.y1 > {y}) = (e.y2 > {y}) THEN inside
-        ELSE inside != (({side("e", x, y)} > 0) = (e.y2 > e.y1)) END)"""
+
+    def passes(riser: str) -> str:
+        turn = f"{riser}.run * ({y} - {riser}.low) - {riser}.rise * ({x} - {riser}.x)"
+        return f"IF({y} >= {riser}.low AND {y} < {riser}.high, sign({turn}), 1D)"
+
+    # Spark interprets lambdas but compiles plain expressions, so the usual few risers are spelt out.
+    product = f"""IF(size({shape}.risers) <= {USUAL_EDGES},
+        {" * ".join(passes(f"get({shape}.risers, {place})") for place in range(USUAL_EDGES))},
+        aggregate({shape}.risers, 1D, (product, e) -> product * {passes("e")}))"""
     in_box = f"{x} > {shape}.x1 AND {x} < {shape}.x2 AND {y} > {shape}.y1 AND {y} < {shape}.y2"
-    return f"(({in_box} AND {walk}) IS TRUE)"
+    on_outline = f"""array_contains({shape}.levels, {y}) AND exists({shape}.edges,
+        e -> e.y1 = {y} AND (e.x1 = {x} OR e.y2 = {y} AND (e.x1 < {x}) != (e.x2 < {x})))"""
+    return f"IF({in_box}, {product} < 0 AND NOT ({on_outline}), false)"
 
 
 def edges_meet(a: str, b: str) -> str:

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions import once
-from footfall.session import prepare
+from footfall.session import prepare, spread
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
-def with_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add variant column ``name``: the object in column ``text``, null unless it is exactly one.
+def with_members(rows: DataFrame, text: str, **keys: str) -> DataFrame:
+    """Read column ``text`` as one JSON object. Add ``is_malformed``, and a variant column for each named key.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore read
     as the first item of a list whose second is the text's own hash, which the parser reaches only
@@ -25,9 +25,12 @@ def with_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     prepare(rows.sparkSession)
     listed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
     is_whole = f"try_variant_get(_listed, '$[1]', 'bigint') = xxhash64({text})"
-    is_object = rf"{text} RLIKE r'^[ \t\r\n]*[{{]'"
-    return rows.selectExpr("*", once(_listed=listed)).selectExpr(
-        *rows.columns, f"IF({is_whole} AND {is_object}, variant_get(_listed, '$[0]'), NULL) AS {name}"
+    is_object = rf"(startswith({text}, '{{') OR {text} RLIKE r'^[ \t\r\n]*[{{]')"
+    members = {name: f"variant_get(_listed, '$[0].{key}')" for name, key in keys.items()}
+    return (
+        spread(rows)
+        .selectExpr("*", f"{listed} AS _listed")
+        .selectExpr(*rows.columns, once(is_malformed=f"({is_whole} AND {is_object}) IS NOT TRUE", **members))
     )
 
 

@@ -14,19 +14,18 @@ def whole(value: str) -> str:
 
 
 def one_decimal(value: str) -> str:
-    """A double to the nearest tenth, as text. Only exact ties go to even, and a minus sign stays.
+    """A double to the nearest tenth, as text. Only exact ties go to even, and a minus sign stays, even on zero.
 
     ``bround`` works on the shortest decimal spelling, so it takes 2.45 for a tie although the stored
-    value is a little more. Ten times the fraction is 8f + 2f with both terms exact, which exposes
-    what the addition lost and so settles the apparent ties.
+    value is a little more. Ten times a value is 8v + 2v with both terms exact, which exposes what the
+    addition lost and so settles the apparent ties.
     """
-    fraction = f"(abs({value}) % 1D)"
-    scaled = f"({fraction} * 10D)"
-    lost = f"({fraction} * 2D - ({scaled} - {fraction} * 8D))"
-    tenths = f"int(rint({scaled} + IF({scaled} % 1D = 0.5D, sign({lost}) / 4, 0D)))"
-    units = whole(f"abs({value}) - {fraction} + {tenths} div 10")
-    # The reciprocal keeps the sign of a zero, which a comparison would ignore.
-    return f"concat(IF(pow({value}, -1D) < 0, '-', ''), {units}, '.', string({tenths} % 10))"
+    size = f"abs({value})"
+    scaled = f"({size} * 10D)"
+    lost = f"({size} * 2D - ({scaled} - {size} * 8D))"
+    tenths = f"bigint(rint({scaled} + IF(abs({scaled} - rint({scaled})) = 0.5D, sign({lost}) * 0.25D, 0D)))"
+    minus = f"IF({value} < 0 OR {value} = 0 AND string({value}) = '-0.0', '-', '')"
+    return f"IF({size} < 1e14D, concat({minus}, string({tenths} * 0.1BD)), format_string('%.1f', {value}))"
 
 
 def minutes_and_seconds(seconds: str) -> str:

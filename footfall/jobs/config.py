@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from footfall.functions import exprs
 from footfall.operators import config
+from footfall.operators.sites import zone_places
 from footfall.sources.tables import CAMERAS, REFUSED_CONFIG_DOCS, TENANTS, ZONE_THRESHOLDS, ZONES, Table
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import View, Warehouse
 
 CONFIG_TABLES = (TENANTS, CAMERAS, ZONES, ZONE_THRESHOLDS, REFUSED_CONFIG_DOCS)
 
@@ -31,6 +32,11 @@ def sync_config(warehouse: Warehouse, documents: DataFrame, tables: Collection[T
             change.upsert(REFUSED_CONFIG_DOCS, parsed.where("status != 'ok'").withColumnRenamed("status", "reason"))
 
 
+def stored_places(stored: View) -> DataFrame:
+    """The names and sites of the stored zones whose camera exists."""
+    return zone_places(stored.read(ZONES), stored.read(CAMERAS))
+
+
 def configured_zones(warehouse: Warehouse) -> DataFrame:
     """Every stored zone with the names of its tenant and camera and its number of thresholds."""
     stored = warehouse.view()

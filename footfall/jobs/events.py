@@ -78,8 +78,8 @@ def read_events(
 
     def overlaps(partition: str) -> bool:
         day, hour = (level.split("=")[1] for level in partition.split("/"))
-        begins = clock.micros(clock.instant(f"{day}T{int(hour):02d}:00Z"))
-        return (start is None or begins + clock.HOUR > clock.micros(start)) and (end is None or begins < clock.micros(end))
+        begins = clock.instant(f"{day}T{int(hour):02d}:00Z")
+        return (start is None or begins >= clock.hour_of(start)) and (end is None or begins < end)
 
     hours = set(filter(overlaps, stored.written_partitions(table)))
     events = stored.read_written(table, hours).union(stored.read_exported(table))

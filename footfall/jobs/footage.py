@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from footfall.functions import clock, exprs
+from footfall.functions import exprs
 from footfall.operators import footage, hourly, vision
 from footfall.session import materialize
 from footfall.sources.messages import format_detections, parse_frames
@@ -59,17 +59,13 @@ def detect_and_track(warehouse: Warehouse, pictures: DataFrame) -> DataFrame:
 def annotate_latest(warehouse: Warehouse, pictures: DataFrame) -> None:
     """Keep an overlay of each camera's latest picture. A stored overlay gives way only to a picture as new."""
     small = materialize(vision.thumbnails(pictures))
-    hour = clock.floor_to("frame_ts", clock.HOUR)
-    last_hours = small.where("shades IS NOT NULL").groupBy("camera_id").agg(*exprs(f"max({hour}) AS last_hour"))
-    scenes = small.selectExpr("*", f"{hour} AS last_hour").join(last_hours, ["camera_id", "last_hour"], "left_semi")
+    boxes = vision.detect_people(vision.latest_scenes(small))
     with warehouse.transaction() as change:
-        drawn = vision.annotate(pictures, small, vision.detect_people(scenes), change.read(ZONES))
-        both = change.read(ANNOTATED_FRAMES).selectExpr("struct(*) AS overlay", "false AS is_fresh")
-        both = both.union(drawn.selectExpr("struct(*)", "true"))
-        newest = both.groupBy("overlay.camera_id").agg(
-            *exprs("max_by(overlay, struct(overlay.frame_ts, is_fresh)) AS overlay")
-        )
-        change.replace(ANNOTATED_FRAMES, newest.selectExpr("overlay.*"))
+        stored = change.read(ANNOTATED_FRAMES).selectExpr("struct(*) AS drawing", "false AS is_fresh")
+        fresh = vision.annotate(pictures, small, boxes, change.read(ZONES)).selectExpr("struct(*)", "true")
+        newest = exprs("max_by(drawing, struct(drawing.frame_ts, is_fresh)) AS drawing")
+        kept = stored.union(fresh).groupBy("drawing.camera_id").agg(*newest)
+        change.replace(ANNOTATED_FRAMES, kept.selectExpr("drawing.*"))
 
 
 def emit_transitions(warehouse: Warehouse, camera_id: int | None = None) -> None:

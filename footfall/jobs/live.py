@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-
 from footfall.functions import clock
+from footfall.jobs.config import stored_places
 from footfall.jobs.events import read_events
 from footfall.operators import alerts, live, notifications
-from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, CAMERAS, SNAPSHOT, ZONE_EVENTS, ZONE_THRESHOLDS, ZONES
-from footfall.sources.warehouse import View, Warehouse
+from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, SNAPSHOT, ZONE_EVENTS, ZONE_THRESHOLDS, ZONES
+from footfall.sources.warehouse import Warehouse
 
 
 def publish_snapshot(warehouse: Warehouse, now: datetime | str | None = None) -> None:
@@ -24,16 +23,12 @@ def publish_snapshot(warehouse: Warehouse, now: datetime | str | None = None) ->
         change.replace(SNAPSHOT, live.snapshot_documents(live.snapshot(present, live.recent_exits(events, now)), now))
 
 
-def stored_rules(stored: View) -> DataFrame:
-    """The alert rules of the stored configuration."""
-    return alerts.alert_rules(stored.read(ZONE_THRESHOLDS), stored.read(ZONES), stored.read(CAMERAS))
-
-
 def check_once(warehouse: Warehouse, now: datetime | str | None = None) -> None:
     """Put a message in the outbox for every rule that is exceeded at ``now``, whatever fired before."""
     now = clock.instant(now)
     with warehouse.transaction() as change:
-        exceeded = alerts.exceeded_now(read_events(change, start=now - alerts.ALERT_TIMEOUT), stored_rules(change), now)
+        rules = alerts.alert_rules(change.read(ZONE_THRESHOLDS), stored_places(change))
+        exceeded = alerts.exceeded_now(read_events(change, start=now - alerts.ALERT_TIMEOUT), rules, now)
         change.append_new(ALERT_OUTBOX, notifications.compose(exceeded))
 
 
@@ -42,7 +37,8 @@ def replay_alerts(
 ) -> None:
     """Rebuild the alert log from the whole history, and add a message for each alert that has none yet."""
     with warehouse.transaction() as change:
-        values = alerts.readings(change.read(ZONE_EVENTS), clock.instant(until), period)
-        log = change.cache(alerts.state_changes(values, stored_rules(change)))
+        thresholds = change.read(ZONE_THRESHOLDS)
+        values = alerts.readings(change.read(ZONE_EVENTS), thresholds, clock.instant(until), period)
+        log = change.cache(alerts.state_changes(values, thresholds, stored_places(change)))
         change.replace(ALERT_LOG, log)
         change.append_new(ALERT_OUTBOX, notifications.compose(log.where("state = 'triggered'")))

@@ -7,32 +7,24 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
+from footfall.jobs.config import stored_places
 from footfall.operators import narrative, reports
-from footfall.operators.sites import zone_places
-from footfall.sources.tables import (
-    CAMERAS,
-    HOURLY_METRICS,
-    REPORT_SECTIONS,
-    SITE_SUMMARIES,
-    WEEKLY_REPORTS,
-    ZONES,
-    Table,
-)
-from footfall.sources.warehouse import Transaction, View, Warehouse, partitions_of
+from footfall.sources.tables import HOURLY_METRICS, REPORT_SECTIONS, SITE_SUMMARIES, WEEKLY_REPORTS, Table
+from footfall.sources.warehouse import Transaction, Warehouse, partitions_of
 
 
 def write_report(warehouse: Warehouse, today: date | None = None) -> None:
     """Store the last full week's report, one section per zone. A week without rows changes nothing."""
     with warehouse.transaction() as change:
         week = reports.hours_of(change.read(HOURLY_METRICS), *reports.report_week(today or _local_date()))
-        _store(change, REPORT_SECTIONS, reports.zone_sections(week, _places(change)), clock.instant())
+        _store(change, REPORT_SECTIONS, reports.zone_sections(week, stored_places(change)), clock.instant())
 
 
 def write_summary(warehouse: Warehouse, today: date | None = None) -> None:
     """Store the last full week's executive summaries, one per site, as that week's report."""
     start, _ = reports.report_week(today or _local_date())
     with warehouse.transaction() as change:
-        summaries = narrative.site_summaries(change.read(HOURLY_METRICS), _places(change), start)
+        summaries = narrative.site_summaries(change.read(HOURLY_METRICS), stored_places(change), start)
         _store(change, SITE_SUMMARIES, summaries, clock.instant())
 
 
@@ -44,21 +36,23 @@ def rebuild_reports(warehouse: Warehouse, now: datetime | str | None = None) ->
     now = clock.instant(now)
     _, due_until = reports.report_week(_local_date(now))
     with warehouse.transaction() as change:
-        sections = reports.zone_sections(reports.hours_of(change.read(HOURLY_METRICS), None, due_until), _places(change))
-        _store(change, REPORT_SECTIONS, sections, now)
-    sizes = sections.groupBy(*reports.WEEK).agg(*exprs("count(*) AS zone_sections", "sum(hour_lines) AS hour_lines"))
-    return warehouse.read(WEEKLY_REPORTS).drop("report_text").join(sizes, list(reports.WEEK), "left")
-
-
-def _store(change: Transaction, table: Table, parts: DataFrame, now: datetime) -> None:
-    weeks = partitions_of(table, parts)
+        due = reports.hours_of(change.read(HOURLY_METRICS), None, due_until)
+        rebuilt = _store(change, REPORT_SECTIONS, reports.zone_sections(due, stored_places(change)), now)
+    stored = warehouse.view()
+    sizes = (
+        stored.read(REPORT_SECTIONS, rebuilt)
+        .groupBy(*reports.WEEK)
+        .agg(*exprs("count(*) AS zone_sections", "sum(hour_lines) AS hour_lines"))
+    )
+    return stored.read(WEEKLY_REPORTS).drop("report_text").join(sizes, list(reports.WEEK), "left")
+
+
+def _store(change: Transaction, table: Table, parts: DataFrame, now: datetime) -> set[str]:
+    weeks = partitions_of(table, change.cache(parts))
     if weeks:
         change.replace(table, parts, weeks)
         change.upsert(WEEKLY_REPORTS, reports.whole_reports(parts, table.name, now))
-
-
-def _places(stored: View) -> DataFrame:
-    return zone_places(stored.read(ZONES), stored.read(CAMERAS))
+    return weeks
 
 
 def _local_date(now: datetime | None = None) -> date:

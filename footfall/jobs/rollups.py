@@ -7,11 +7,11 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
+from footfall.jobs.config import stored_places
 from footfall.jobs.events import ingest_detections
 from footfall.operators import hourly, reports, trends
-from footfall.operators.sites import zone_places
 from footfall.session import materialize
-from footfall.sources.tables import CAMERAS, HOURLY_METRICS, ZONE_EVENTS, ZONES
+from footfall.sources.tables import HOURLY_METRICS, ZONE_EVENTS, ZONES
 from footfall.sources.warehouse import Warehouse
 
 
@@ -57,10 +57,9 @@ def catch_up(warehouse: Warehouse, queue: DataFrame, last_hour: datetime | str)
         first = spans.selectExpr(f"least(min(first_hour), {last}L)").first()[0]
         refreshed = materialize(hourly.span_metrics(change.read(ZONE_EVENTS), spans, range(first, last + 1)))
         change.upsert(HOURLY_METRICS, refreshed)
-    held = change.read(HOURLY_METRICS).where(f"hour_utc >= timestamp_micros({first * clock.HOUR}L)")
-    return refreshed.join(held.selectExpr(*HOURLY_METRICS.key, "true AS held"), list(HOURLY_METRICS.key), "left").selectExpr(
-        *HOURLY_METRICS.columns, "held IS NOT NULL AS replaced"
-    )
+    before = change.read(HOURLY_METRICS).where(f"hour_utc >= timestamp_micros({first * clock.HOUR}L)")
+    matched = refreshed.join(before.selectExpr(*HOURLY_METRICS.key, "true AS held"), list(HOURLY_METRICS.key), "left")
+    return matched.selectExpr(*HOURLY_METRICS.columns, "held IS NOT NULL AS replaced")
 
 
 def running_week(warehouse: Warehouse, monday: date, fresh_from: datetime, last_hour: datetime) -> DataFrame:
@@ -70,4 +69,4 @@ def running_week(warehouse: Warehouse, monday: date, fresh_from: datetime, last_
     earlier = stored.read(HOURLY_METRICS).where(f"hour_utc < {clock.literal(clock.hour_of(fresh_from))}")
     rows = earlier.unionByName(hourly.hourly_metrics(stored.read(ZONE_EVENTS), zones, fresh_from, last_hour))
     week = reports.hours_of(rows, monday, monday + timedelta(weeks=1))
-    return trends.site_totals(week, zone_places(zones, stored.read(CAMERAS)))
+    return trends.site_totals(week, stored_places(stored))

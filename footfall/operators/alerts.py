@@ -3,6 +3,9 @@
 Checks fall on whole multiples of a period. They are not generated one by one: a *reading*
 (``zone_id, metric, us, checks, value``) stands for a run of checks with the same value. A zone that is
 empty, or has had no recent exit, has no value, and its alerts stay as they are.
+
+Events are added up per check before any window over a zone, which thus sees no more rows for the
+busiest zone than the calendar has checks.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from pyspark.sql import DataFrame
 from footfall.functions import clock, exprs
 from footfall.operators import live
 from footfall.operators.ordered import UP_TO_HERE, over
-from footfall.operators.sites import zone_places
 from footfall.operators.visits import presence_changes
 
 CHECK_PERIOD = timedelta(seconds=30)
@@ -25,13 +27,18 @@ ALERT_TIMEOUT = timedelta(minutes=20)
 RULE = ("zone_id", "metric")
 
 
-def alert_rules(thresholds: DataFrame, zones: DataFrame, cameras: DataFrame) -> DataFrame:
+def alert_rules(thresholds: DataFrame, places: DataFrame) -> DataFrame:
     """The thresholds that can fire, with the names of their zone and camera."""
-    return (
-        thresholds.where("metric IN ('occupancy', 'dwell') AND threshold IS NOT NULL")
-        .join(zone_places(zones, cameras), "zone_id")
-        .selectExpr(*RULE, "threshold", "level", "zone_name", "camera_name")
-    )
+    return _named(_limits(thresholds), places)
+
+
+def _limits(thresholds: DataFrame) -> DataFrame:
+    usable = thresholds.where("metric IN ('occupancy', 'dwell') AND threshold IS NOT NULL")
+    return usable.selectExpr(*RULE, "threshold", "level")
+
+
+def _named(rows: DataFrame, places: DataFrame) -> DataFrame:
+    return rows.join(places.selectExpr("zone_id", "zone_name", "camera_name"), "zone_id")
 
 
 def exceeded_now(events: DataFrame, rules: DataFrame, now: datetime) -> DataFrame:
@@ -40,68 +47,85 @@ def exceeded_now(events: DataFrame, rules: DataFrame, now: datetime) -> DataFram
     values = people.selectExpr("zone_id", "'occupancy' AS metric", "double(occupancy) AS value").union(
         live.trailing_dwell(events, now).selectExpr("zone_id", "'dwell'", "avg_dwell_seconds")
     )
-    return values.join(rules, list(RULE)).where("value > threshold").selectExpr("*", f"{clock.literal(now)} AS check_ts")
+    exceeded = values.join(rules, list(RULE)).where("value > threshold")
+    return exceeded.selectExpr("*", f"{clock.literal(now)} AS check_ts")
 
 
 def readings(
-    events: DataFrame, until: datetime, period: timedelta = CHECK_PERIOD, since: datetime | None = None
+    events: DataFrame,
+    thresholds: DataFrame,
+    until: datetime,
+    period: timedelta = CHECK_PERIOD,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Both metrics at the checks from ``since`` through ``until``; each sees the events up to its own time."""
-    seen = events.where(f"ts <= {clock.literal(until)}")
-    dwell = (
-        live.dwell_series(seen, period)
-        .where(f"us <= {clock.micros(until)}L" + (f" AND us >= {clock.micros(since)}L" if since else ""))
-        .selectExpr("zone_id", "'dwell' AS metric", "us", "1L AS checks", "dwell_total / exits AS value")
-    )
-    return occupancy_readings(events, until, period, since).union(dwell)
+    """The watched metrics at the checks from ``since`` through ``until``. A check sees events up to its time."""
 
+    def watched(metric: str) -> DataFrame:
+        return events.join(_limits(thresholds).where(f"metric = '{metric}'"), "zone_id", "left_semi")
 
-def occupancy_readings(
-    events: DataFrame, until: datetime, period: timedelta = CHECK_PERIOD, since: datetime | None = None
-) -> DataFrame:
-    """The occupancy part of :func:`readings`."""
+    checks = _checks(since, until, period)
+    return _occupancy_readings(watched("occupancy"), checks).union(_dwell_readings(watched("dwell"), checks))
+
+
+def _checks(since: datetime | None, until: datetime, period: timedelta) -> range:
+    """The times of the checks in microseconds. Its ``stop`` is the first check after ``until``."""
     step = clock.micros(period)
-    changes = presence_changes(events.where(f"ts <= {clock.literal(until)}"), ALERT_TIMEOUT, period)
-    if since is not None:
-        first_check = -(-clock.micros(since) // step) * step
-        changes = changes.selectExpr("zone_id", f"greatest(us, {first_check}L) AS us", "net")
-    end = _end_of_checks(until, period)
-    # Once added up, even the busiest zone has at most one row per check, so windows can take a zone whole.
-    return (
-        changes.where(f"us < {end}L")
-        .groupBy("zone_id", "us")
+    if step <= 0:
+        raise ValueError("The check period must be positive")
+    first = clock.micros(since or clock.BEGINNING)
+    return range(-(-first // step) * step, (clock.micros(until) // step + 1) * step, step)
+
+
+def _occupancy_readings(events: DataFrame, checks: range) -> DataFrame:
+    seen = events.where(f"ts < timestamp_micros({checks.stop}L)")
+    levels = (
+        presence_changes(seen, ALERT_TIMEOUT, timedelta(microseconds=checks.step))
+        .groupBy(*exprs("zone_id", f"greatest(us, {checks.start}L) AS us"))
         .agg(*exprs("sum(net) AS net"))
         .where("net != 0")
-        .selectExpr(
-            "zone_id",
-            "'occupancy' AS metric",
-            "us",
-            f"(lead(us, 1, {end}L) {over(['zone_id'], ['us'])} - us) div {step}L AS checks",
-            f"double(sum(net) {over(['zone_id'], ['us'], UP_TO_HERE)}) AS value",
-        )
-        .where("value > 0")
+        .selectExpr("*", f"nullif(double(sum(net) {over(['zone_id'], ['us'], UP_TO_HERE)}), 0) AS value")
     )
+    return _held_until_next(levels, "occupancy", checks)
+
+
+def _dwell_readings(events: DataFrame, checks: range) -> DataFrame:
+    """The mean changes only at a check that first sees a group of exits, or first no longer does."""
+    seen = events.where(f"ts < timestamp_micros({checks.stop}L)")
+    reach = f"RANGE BETWEEN {clock.micros(live.DWELL_WINDOW) - 1} PRECEDING AND CURRENT ROW"
+    trailing = over(["zone_id"], ["us"], reach)
+    probes = ", ".join(f"greatest({edge}, {checks.start}L), 0L, 0D, true" for edge in ("from_us", "to_us"))
+    means = (
+        live.exit_groups(seen, timedelta(microseconds=checks.step))
+        .selectExpr("zone_id", f"stack(3, us, exits, dwell_total, false, {probes}) AS (us, exits, total, is_check)")
+        .repartition("zone_id")
+        .groupBy("zone_id", "us")
+        .agg(*exprs("sum(exits) AS exits", "sum(total) AS total", "bool_or(is_check) AS is_check"))
+        .selectExpr("*", f"try_divide(sum(total) {trailing}, sum(exits) {trailing}) AS value")
+        .where("is_check")
+    )
+    return _held_until_next(means, "dwell", checks)
 
 
-def state_changes(values: DataFrame, rules: DataFrame, raised: DataFrame | None = None) -> DataFrame:
-    """The alert log: a row whenever a rule becomes ``triggered`` or ``resolved``.
+def _held_until_next(values: DataFrame, metric: str, checks: range) -> DataFrame:
+    held = f"(lead(us, 1, {checks.stop}L) {over(['zone_id'], ['us'])} - us) div {checks.step}L"
+    return (
+        values.where(f"us < {checks.stop}L")
+        .selectExpr("zone_id", f"'{metric}' AS metric", "us", f"{held} AS checks", "value")
+        .where("value IS NOT NULL")
+    )
+
+
+def state_changes(
+    values: DataFrame, thresholds: DataFrame, places: DataFrame, raised: DataFrame | None = None
+) -> DataFrame:
+    """The alert log: a row whenever a rule of an existing zone and camera becomes ``triggered`` or ``resolved``.
 
     ``raised`` lists the rules (``zone_id, metric``) that were triggered before the first reading.
     """
-    return (
-        _judged(values, rules, raised)
-        .where("above != was_above")
-        .selectExpr(
-            *RULE,
-            "timestamp_micros(us) AS check_ts",
-            "IF(above, 'triggered', 'resolved') AS state",
-            "value",
-            "threshold",
-            "level",
-            "zone_name",
-            "camera_name",
-        )
-    )
+    changes = _judged(values, thresholds, raised).where("above != was_above")
+    state = "IF(above, 'triggered', 'resolved') AS state"
+    log = changes.selectExpr(*RULE, "timestamp_micros(us) AS check_ts", state, "value", "threshold", "level")
+    return _named(log, places)
 
 
 def raised_after(raised: DataFrame, changes: DataFrame) -> DataFrame:
@@ -116,11 +140,13 @@ def raised_after(raised: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def episodes(events: DataFrame, rules: DataFrame, until: datetime, period: timedelta = CHECK_PERIOD) -> DataFrame:
+def episodes(
+    events: DataFrame, thresholds: DataFrame, places: DataFrame, until: datetime, period: timedelta = CHECK_PERIOD
+) -> DataFrame:
     """One row per alert: when it fired and cleared, its peak, and its checks with and without a value."""
     in_order = over(RULE, ["us"])
     return (
-        _judged(readings(events, until, period), rules)
+        _judged(readings(events, thresholds, until, period), thresholds)
         .selectExpr(
             "*",
             f"count_if(above AND NOT was_above) {over(RULE, ['us'], UP_TO_HERE)} AS episode",
@@ -136,12 +162,13 @@ def episodes(events: DataFrame, rules: DataFrame, until: datetime, period: timed
                 "max(value) AS peak_value",
             )
         )
+        .join(places, "zone_id")
         .selectExpr(
             *RULE,
             "timestamp_micros(triggered_us) AS triggered_ts",
             "timestamp_micros(resolved_us) AS resolved_ts",
             "checks_above",
-            f"(coalesce(resolved_us, {_end_of_checks(until, period)}L) - triggered_us) div {clock.micros(period)}L"
+            f"(coalesce(resolved_us, {_checks(None, until, period).stop}L) - triggered_us) div {clock.micros(period)}L"
             " - checks_above AS checks_held",
             "peak_value",
         )
@@ -163,7 +190,7 @@ def threshold_sweep(
     )
     silent = ", ".join(f"struct({limit} AS threshold, 0L AS checks_above, 0L AS alerts)" for limit in candidates)
     per_zone = (
-        occupancy_readings(events, until, period)
+        _occupancy_readings(events, _checks(None, until, period))
         .selectExpr("*", f"lag(value) {over(['zone_id'], ['us'])} AS before")
         .groupBy("zone_id")
         .agg(*exprs(f"array({outcomes}) AS outcomes"))
@@ -175,7 +202,8 @@ def threshold_sweep(
     )
 
 
-def _judged(values: DataFrame, rules: DataFrame, raised: DataFrame | None = None) -> DataFrame:
+def _judged(values: DataFrame, thresholds: DataFrame, raised: DataFrame | None = None) -> DataFrame:
+    rules = _limits(thresholds)
     if raised is None:
         rules = rules.selectExpr("*", "false AS was_raised")
     else:
@@ -185,9 +213,3 @@ def _judged(values: DataFrame, rules: DataFrame, raised: DataFrame | None = None
         "value > threshold AS above",
         f"coalesce(lag(value > threshold) {over(RULE, ['us'])}, was_raised, false) AS was_above",
     )
-
-
-def _end_of_checks(until: datetime, period: timedelta) -> int:
-    """The time of the first check after ``until``."""
-    step = clock.micros(period)
-    return (clock.micros(until) // step + 1) * step

@@ -23,20 +23,19 @@ LEVELS = {"tenant": "tenants", "camera": "cameras", "zone": "zones", "threshold"
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add the parsed ``document`` and its ``status``: ``malformed``, ``empty``, ``invalid`` or ``ok``."""
-    tenants = field("document", "tenants")
-    status = f"""CASE WHEN document IS NULL THEN 'malformed'
-        WHEN {js.is_blank(tenants)} OR size({js.items(tenants)}) = 0 THEN 'empty'
+    """Add the parsed ``tenants`` and the ``status``: ``malformed``, ``empty``, ``invalid`` or ``ok``."""
+    status = f"""CASE WHEN is_malformed THEN 'malformed'
+        WHEN {js.is_blank("tenants")} OR size({js.items("tenants")}) = 0 THEN 'empty'
         WHEN {_is_valid()} THEN 'ok' ELSE 'invalid' END"""
-    return js.with_object(documents, "body", "document").selectExpr("*", once(status=status))
+    return js.with_members(documents, "body", tenants="tenants").selectExpr("*", once(status=status))
 
 
 def _is_valid() -> str:
     def optional(entry: str, **tests: Callable[[str], str]) -> list[str]:
         return [f"({js.is_blank(field(entry, key))} OR {test(field(entry, key))})" for key, test in tests.items()]
 
-    def every(parent: str, entry: str, *tests: str) -> str:
-        listed = field(parent, LEVELS[entry])
+    def every(parent: str | None, entry: str, *tests: str) -> str:
+        listed = _listed(parent, entry)
         return f"({listed} IS NULL OR {js.is_list_of(listed, entry, ' AND '.join(tests))})"
 
     def has_id(entry: str) -> str:
@@ -71,18 +70,22 @@ def _is_valid() -> str:
         *optional("camera", name=js.is_string, location=js.is_string, fps=js.is_int),
         zones,
     )
-    return every("document", "tenant", has_id("tenant"), *optional("tenant", name=js.is_string), cameras)
+    return every(None, "tenant", has_id("tenant"), *optional("tenant", name=js.is_string), cameras)
 
 
-def _children(parent: str, entry: str) -> str:
-    return f"coalesce({js.items(field(parent, LEVELS[entry]))}, array())"
+def _listed(parent: str | None, entry: str) -> str:
+    return field(parent, LEVELS[entry]) if parent else LEVELS[entry]
+
+
+def _children(parent: str | None, entry: str) -> str:
+    return f"coalesce({js.items(_listed(parent, entry))}, array())"
 
 
 def entry_counts(parsed: DataFrame) -> DataFrame:
     """Each document's status and, if it is usable, how many entries of each kind it holds."""
-    counts, entries = [], "array(document)"
+    counts, entries = [], None
     for entry in LEVELS:
-        entries = f"flatten(transform({entries}, parent -> {_children('parent', entry)}))"
+        entries = f"flatten(transform({entries}, p -> {_children('p', entry)}))" if entries else _children(None, entry)
         counts.append(f"IF(status = 'ok', bigint(size({entries})), NULL) AS {entry}_entries")
     return parsed.selectExpr("doc_id", "status", *counts)
 
@@ -126,7 +129,7 @@ def listed_zones(parsed: DataFrame) -> DataFrame:
 
 def _last_entries(parsed: DataFrame, kind: str, **columns: str) -> DataFrame:
     """Per id, ``columns`` and ``doc_id`` of its last entry, and the first document's load time as ``created_at``."""
-    rows, parent, kept = parsed.where("status = 'ok'"), "document", ["doc_id", "loaded_at"]
+    rows, parent, kept = parsed.where("status = 'ok'"), None, ["doc_id", "loaded_at"]
     for entry in LEVELS:
         rows = rows.selectExpr(*kept, f"posexplode({_children(parent, entry)}) AS ({entry}_place, {entry})").selectExpr(
             "*", f"{typed(field(entry, 'id'), 'bigint')} AS {entry}_id"

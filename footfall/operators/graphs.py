@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,10 @@ from footfall.functions import exprs
 from footfall.operators.ordered import footage_slice
 from footfall.session import materialize
 
+LINKS_PER_TASK = 100_000
+
+_POINTER = ("node", "target", "hops", "settled")
+
 
 def chain_positions(nodes: DataFrame) -> DataFrame:
     """Give every node the first node of its chain (``start_us, start_number``) and its ``position`` from 1.
@@ -28,6 +33,7 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
     """
 
     def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Point each node as far back as its batch allows: at its chain's start, or at the first node outside."""
         for batch in batches:
             own = pd.MultiIndex.from_frame(batch[["camera_id", "us", "number"]])
             found = own.get_indexer(pd.MultiIndex.from_frame(batch[["camera_id", "to_us", "to_number"]]))
@@ -42,9 +48,11 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
                 to_number=batch["to_number"].to_numpy()[head],
                 hops=hops + leaves_batch,
                 settled=~leaves_batch,
+                is_tail=~np.isin(rows, found[found != rows]),
             )
 
     keys = ["camera_id"]
+    link_schema = "camera_id long, us long, number long, to_us long, to_number long"
     time_slice = F.expr(footage_slice(nodes, "us"))
     pointers = materialize(
         nodes.selectExpr(
@@ -56,15 +64,10 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
         )
         .repartition(*keys, time_slice)
         .sortWithinPartitions(F.xxhash64(*keys, time_slice), "us")
-        .mapInPandas(
-            shorten, "camera_id long, us long, number long, to_us long, to_number long, hops long, settled boolean"
-        )
-        .selectExpr(
-            *keys, "struct(us, number) AS node", "struct(to_us AS us, to_number AS number) AS target", "hops", "settled"
-        )
-    )
-    pointed_at = pointers.where("NOT settled").selectExpr(*keys, "target AS node")
-    seams = _settle(pointers.join(pointed_at, [*keys, "node"], "left_semi"), keys)
+        .mapInPandas(shorten, f"{link_schema}, hops long, settled boolean, is_tail boolean")
+    ).selectExpr("*", "struct(us, number) AS node", "struct(to_us AS us, to_number AS number) AS target")
+    # A pointer that leaves its batch can only lead to a node that nothing followed in its own.
+    seams = _settle(pointers.where("is_tail"), keys)
     return _jump(pointers, seams, keys).selectExpr(
         *keys, "node.*", "target.us AS start_us", "target.number AS start_number", "hops + 1 AS position"
     )
@@ -74,38 +77,43 @@ def components_within_blocks(links: DataFrame, keys: Sequence[str]) -> DataFrame
     """The keys, ``node`` and a ``component`` label for every linked node, where no link leaves its block.
 
     ``links`` has the two ends as structs ``a`` and ``b``. Besides any other fields, a node has a
-    ``block``, which holds a bounded number of nodes, and an integer ``slot`` below 2^16 within it.
+    ``block``, which holds a bounded number of nodes, and a number or text ``slot`` that names it there.
     """
 
-    @F.arrow_udf("array<int>")
-    def lowest_connected_slot(a: pa.Array, b: pa.Array) -> pa.Array:
-        lengths = a.value_lengths().to_numpy()
-        block = np.repeat(np.arange(len(a), dtype=np.int64), lengths) << 16
-        slots, ends = np.unique([block + side.flatten().to_numpy() for side in (a, b)], return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(slots))
+    @F.arrow_udf("array<struct<place: int, root: int>>")
+    def label(ends: pa.Array) -> pa.Array:
+        """From each block's slots, link after link, the place of each node and of its component's lowest."""
+        lengths = ends.value_lengths().to_numpy()
+        block = np.repeat(np.arange(len(ends)), lengths)
+        slot = pc.rank(ends.flatten(), tiebreaker="dense").to_numpy().astype(np.int64)
+        _, places, node = np.unique(block << 32 | slot, return_index=True, return_inverse=True)
+        root, left, right = np.arange(len(places)), node[::2], node[1::2]
         while (root[left] != root[right]).any():
             np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
             while (root != root[root]).any():
                 root = root[root]
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, (slots[root[left]] & 0xFFFF).astype(np.int32))
+        within = (places - (np.cumsum(lengths) - lengths)[block[places]]).astype(np.int32)
+        offsets = np.searchsorted(block[places], np.arange(len(ends) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([within, within[root]], ["place", "root"]))
 
     return (
-        links.selectExpr(*keys, "a.block", "struct(a, b) AS link")
+        links.selectExpr(*keys, "a.block", "array(a, b) AS ends")
         .repartition(*keys, "block")
         .groupBy(*keys, "block")
-        .agg(*exprs("collect_list(link) AS links"))
-        .withColumn("roots", lowest_connected_slot("links.a.slot", "links.b.slot"))
-        .selectExpr(
-            *keys, "inline(array_distinct(arrays_zip(concat(links.a, links.b), concat(roots, roots)))) AS (node, root)"
-        )
-        .selectExpr(*keys, "node", "struct(node.block, root) AS component")
+        .agg(*exprs("flatten(collect_list(ends)) AS ends"))
+        .withColumn("labels", label("ends.slot"))
+        .selectExpr(*keys, "block", "ends", "inline(labels)")
+        # The lowest slot names a component whatever order the links came in, so a retried task agrees.
+        .selectExpr(*keys, "ends[place] AS node", "struct(block, ends[root].slot) AS component")
     )
 
 
-def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`components_within_blocks`, for links that may also join different blocks."""
+def connected_components(links: DataFrame, keys: Sequence[str], links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Like :func:`components_within_blocks`, for links that may also join different blocks.
+
+    The blocks' components are merged along those bridges by joins, until no key has more than
+    ``links_per_task`` of them left, and then as one more block.
+    """
     links = materialize(links)
     bridges = links.where("a.block != b.block")
     if bridges.isEmpty():
@@ -113,8 +121,7 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     bridge_ends = bridges.selectExpr(*keys, "stack(2, a, a, b, b) AS (a, b)")
     labelled = materialize(components_within_blocks(links.where("a.block = b.block").unionByName(bridge_ends), keys))
     bridges = _rename_ends(bridges, labelled.withColumnRenamed("component", "target"), keys)
-    merged = bridges.selectExpr(*keys, "stack(2, a, a, b, b) AS (component, node)").distinct()
-    while not bridges.isEmpty():
+    while not bridges.groupBy(*keys).count().where(f"count > {links_per_task}").isEmpty():
         # Every component joins its lowest neighbour, which at least halves their number every two passes.
         roots = _settle(
             bridges.selectExpr(*keys, "stack(2, a, least(a, b), b, least(a, b)) AS (node, target)")
@@ -123,13 +130,18 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             .selectExpr("*", "0L AS hops", "target = node AS settled"),
             keys,
         )
-        bridges = _rename_ends(bridges, roots, keys)
-        merged = materialize(
-            merged.join(roots, [*keys, "node"], "left").selectExpr(*keys, "component", "coalesce(target, node) AS node")
-        )
-    return labelled.join(merged.withColumnRenamed("node", "merged"), [*keys, "component"], "left").selectExpr(
-        *keys, "node", "coalesce(merged, component) AS component"
+        bridges, labelled = _rename_ends(bridges, roots, keys), materialize(_relabel(labelled, roots, keys))
+    as_nodes = (f"struct({end} AS name, 0 AS block, to_json({end}) AS slot) AS {end}" for end in "ab")
+    label_type = labelled.schema["component"].dataType.simpleString()
+    roots = components_within_blocks(bridges.selectExpr(*keys, *as_nodes), keys).selectExpr(
+        *keys, "node.name AS node", f"from_json(component.slot, '{label_type}') AS target"
     )
+    return _relabel(labelled, roots, keys)
+
+
+def _relabel(labelled: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = labelled.join(names.selectExpr(*keys, "node AS component", "target"), [*keys, "component"], "left")
+    return renamed.selectExpr(*keys, "node", "coalesce(target, component) AS component")
 
 
 def _rename_ends(links: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,7 +154,7 @@ def _rename_ends(links: DataFrame, names: DataFrame, keys: Sequence[str]) -> Dat
 
 def _settle(pointers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Double the reach of all pointers until each has arrived at a node that points at itself."""
-    pointers = materialize(pointers)
+    pointers = materialize(pointers.selectExpr(*keys, *_POINTER))
     while not pointers.where("NOT settled").isEmpty():
         pointers = materialize(_jump(pointers, pointers, keys))
     return pointers
@@ -156,4 +168,4 @@ def _jump(pointers: DataFrame, onward: DataFrame, keys: Sequence[str]) -> DataFr
         .join(onward, [*keys, "target"])
         .selectExpr(*keys, "node", "onward.target", "hops + onward.hops AS hops", "onward.settled")
     )
-    return pointers.where("settled").unionByName(moved)
+    return pointers.where("settled").selectExpr(*keys, *_POINTER).union(moved)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
 from footfall.functions.clock import HOUR
-from footfall.operators.ordered import BEFORE_HERE, UP_TO_HERE, event_slice, over
+from footfall.operators.ordered import BEFORE_HERE, UP_TO_HERE, event_slice, hashed, over
 from footfall.operators.visits import EVENT_SIGN, TRACK, presence_changes
 
 HOUR_UTC = f"timestamp_micros(hour * {HOUR}L) AS hour_utc"
@@ -163,7 +163,7 @@ def hour_shapes(changes: DataFrame, hours: range | None = None) -> DataFrame:
             f"{event_slice(changes, 'us')} AS time_slice",
         )
         .repartition(*in_slice)
-        .selectExpr("*", f"sum(net) {over(in_slice, ['offset'], UP_TO_HERE)} AS level")
+        .selectExpr("*", f"sum(net) {over(hashed(*in_slice), ['offset'], UP_TO_HERE)} AS level")
         .groupBy(*in_slice)
         .agg(
             *exprs(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
 from footfall.operators.ordered import event_slice, running_level, with_neighbours
-from footfall.operators.sites import SITE, zone_cameras, zone_places
+from footfall.operators.sites import SITE, zone_cameras
 from footfall.session import materialize
 
 MOVE_GAP = timedelta(seconds=60)
@@ -135,7 +135,7 @@ def site_peaks(visits: DataFrame, zones: DataFrame, cameras: DataFrame) -> DataF
     """
     in_zones = (
         visits.where("exit_ts > enter_ts")
-        .join(zone_places(zones, cameras).selectExpr("zone_id", "camera_id"), "zone_id")
+        .join(zone_cameras(zones), "zone_id")
         .selectExpr(
             "track_id",
             "camera_id",

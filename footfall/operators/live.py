@@ -123,26 +123,32 @@ def change_feed(events: DataFrame, zones: DataFrame, until: datetime, every: tim
     )
 
 
-def dwell_series(events: DataFrame, every: timedelta, window: timedelta = DWELL_WINDOW) -> DataFrame:
-    """``zone_id, us, exits, dwell_total`` at each multiple of ``every`` whose trailing window holds an exit.
+def exit_groups(events: DataFrame, every: timedelta, window: timedelta = DWELL_WINDOW) -> DataFrame:
+    """Exits added up by the readings that see them: the multiples of ``every`` from ``from_us`` until before ``to_us``.
 
-    Exits that the same readings see are added up first, and only those sums are repeated per reading.
+    Each zone's group has its number of ``exits``, their ``dwell_total``, and the time ``us`` of one of them.
     """
     period = clock.micros(every)
     return (
         events.where(f"{IS_TIMED_EXIT} AND zone_id IS NOT NULL")
-        .selectExpr(
-            "zone_id",
-            "dwell_seconds",
-            f"{clock.ceil_div('unix_micros(ts)', period)} AS first_tick",
-            f"{clock.ceil_div(f'unix_micros(ts) + {clock.micros(window)}L', period)} - 1 AS last_tick",
+        .selectExpr("zone_id", "dwell_seconds", "unix_micros(ts) AS us")
+        .groupBy(
+            *exprs(
+                "zone_id",
+                f"{clock.ceil_to('us', period)} AS from_us",
+                f"{clock.ceil_to(f'us + {clock.micros(window)}L', period)} AS to_us",
+            )
         )
-        .where("first_tick <= last_tick")
-        .groupBy("zone_id", "first_tick", "last_tick")
-        .agg(*exprs("count(*) AS exits", "sum(dwell_seconds) AS dwell_total"))
-        .selectExpr("*", f"explode(sequence(first_tick * {period}L, last_tick * {period}L, {period}L)) AS us")
-        .groupBy("zone_id", "us")
-        .agg(*exprs("sum(exits) AS exits", "sum(dwell_total) AS dwell_total"))
+        .agg(*exprs("max(us) AS us", "count(*) AS exits", "sum(dwell_seconds) AS dwell_total"))
+        .where("from_us < to_us")
+    )
+
+
+def dwell_series(groups: DataFrame, every: timedelta) -> DataFrame:
+    """:func:`exit_groups` repeated for each reading, ``tick_ts``, that sees them; still to be added up."""
+    period = clock.micros(every)
+    return groups.selectExpr("*", f"explode(sequence(from_us, to_us - {period}L, {period}L)) AS tick").selectExpr(
+        "zone_id", "timestamp_micros(tick) AS tick_ts", "exits", "dwell_total"
     )
 
 

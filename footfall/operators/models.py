@@ -31,39 +31,19 @@ def occupancy_forecast(hourly: DataFrame, start: datetime) -> DataFrame:
     """
     first = clock.micros(start) // clock.HOUR
     rows = hourly.selectExpr("zone_id", f"{hour_number('hour_utc')} - {first} AS ahead", "avg_occupancy")
-    day, hour_of_day = clock.floor_div("ahead", 24), "int(pmod(ahead, 24))"
-    same_hour = over(["zone_id", hour_of_day])
-    # Whole millionths add up to the same in any order.
-    seen, usual = "rint(least(rise, 2 * usual) * 1e6D)", "rint(usual * 1e6D)"
-    scales = ", ".join(
-        f"try_divide(sum(IF(weekday = {d}, {seen}, 0)), sum(IF(weekday = {d}, {usual}, 0)))" for d in range(7)
-    )
-    # The table has one row per zone and hour, so a zone's history is small and one shuffle serves all steps.
-    models = (
-        rows.where("ahead < 0")
-        .repartition("zone_id")
-        .selectExpr("*", f"min(avg_occupancy) {over(['zone_id', day])} AS day_floor", f"pmod({day}, 7) AS weekday")
-        .selectExpr("*", "avg_occupancy - day_floor AS rise", f"median(avg_occupancy - day_floor) {same_hour} AS usual")
-        .groupBy("zone_id")
-        .agg(
-            *exprs(
-                "max_by(day_floor, ahead) AS day_floor",
-                f"map_from_entries(collect_set(struct({hour_of_day}, usual))) AS rises",
-                f"array({scales}) AS scales",
-            )
-        )
-    )
     stored = (
         rows.where(f"ahead >= {-HOURS_PER_WEEK} AND ahead < {HOURS_PER_WEEK}")
         .groupBy(*exprs("zone_id", f"int(pmod(ahead, {HOURS_PER_WEEK})) AS slot"))
         .agg(
             *exprs(
-                "max(IF(ahead >= 0, avg_occupancy, NULL)) AS actual", "max(IF(ahead < 0, avg_occupancy, NULL)) AS earlier"
+                "max(IF(ahead >= 0, avg_occupancy, NULL)) AS actual",
+                "max(IF(ahead < 0, avg_occupancy, NULL)) AS earlier",
             )
         )
     )
     return (
-        models.selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot")
+        _zone_rhythms(rows.where("ahead < 0"))
+        .selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot")
         .selectExpr(
             "zone_id",
             "slot",
@@ -80,6 +60,31 @@ def occupancy_forecast(hourly: DataFrame, start: datetime) -> DataFrame:
     )
 
 
+def _zone_rhythms(history: DataFrame) -> DataFrame:
+    """Per zone, its latest ``day_floor``, usual ``rises`` by hour of the day and ``scales`` by day of the week."""
+    day, hour = clock.floor_div("ahead", 24), "int(pmod(ahead, 24))"
+    rise = "avg_occupancy - day_floor"
+    # Whole millionths add up to the same in any order.
+    seen, usual = f"rint(least({rise}, 2 * usual) * 1e6D)", "rint(usual * 1e6D)"
+    scales = ", ".join(
+        f"try_divide(sum(IF(weekday = {d}, {seen}, 0)), sum(IF(weekday = {d}, {usual}, 0)))" for d in range(7)
+    )
+    # A zone has one row per hour, so its history is small and one shuffle serves all steps.
+    return (
+        history.repartition("zone_id")
+        .selectExpr("*", f"min(avg_occupancy) {over(['zone_id', day])} AS day_floor", f"pmod({day}, 7) AS weekday")
+        .selectExpr("*", f"median({rise}) {over(['zone_id', hour])} AS usual")
+        .groupBy("zone_id")
+        .agg(
+            *exprs(
+                "max_by(day_floor, ahead) AS day_floor",
+                f"map_from_entries(collect_set(struct({hour}, usual))) AS rises",
+                f"array({scales}) AS scales",
+            )
+        )
+    )
+
+
 def profile_clusters(hourly: DataFrame, groups: int = 5) -> DataFrame:
     """Group the zones that have entries by how those spread over the local hours of the day, with k-means.
 
@@ -109,13 +114,9 @@ def profile_clusters(hourly: DataFrame, groups: int = 5) -> DataFrame:
         grouped = learner.fit(laid_out.sortWithinPartitions("zone_id")).transform(vectors)
     mean_profile = ", ".join(f"avg(profile[{hour}])" for hour in range(24))
     means = grouped.groupBy("prediction").agg(*exprs("min(zone_id) AS cluster_id", f"array({mean_profile}) AS mean"))
-    return grouped.join(means, "prediction").selectExpr(
-        "zone_id",
-        "entries",
-        "peak_hour",
-        "cluster_id",
-        "sqrt(aggregate(zip_with(profile, mean, (p, m) -> (p - m) * (p - m)), 0D, (total, d) -> total + d)) AS distance",
-    )
+    squares = "zip_with(profile, mean, (p, m) -> (p - m) * (p - m))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    return grouped.join(means, "prediction").selectExpr("zone_id", "entries", "peak_hour", "cluster_id", distance)
 
 
 def predicted_stays(visits: DataFrame, start: datetime) -> DataFrame:
@@ -130,14 +131,14 @@ def predicted_stays(visits: DataFrame, start: datetime) -> DataFrame:
         visits.where(f"exit_ts < {clock.literal(start)}")
         .selectExpr("zone_id", "camera_id", f"int(rint(log1p(actual_seconds) / {LOG_SECONDS_STEP}D)) AS bin")
         .groupingSets([["zone_id"], ["camera_id"], []], "zone_id", "camera_id")
-        .agg(
-            *exprs(f"median(bin) * {LOG_SECONDS_STEP}D AS typical", "count(*) AS seen", "grouping_id() = 3 AS is_overall")
-        )
+        .agg(*exprs(f"median(bin) * {LOG_SECONDS_STEP}D AS typical", "count(*) AS seen", "grouping_id() AS grain"))
     )
-    estimate = f"{medians.where('is_overall').selectExpr('coalesce(max(typical), 0)').first()[0]!r}D"
+    (overall,) = medians.where("grain = 3").selectExpr("coalesce(max(typical), 0)").first()
+    estimate = f"{overall!r}D"
     judged = visits.where(f"enter_ts >= {clock.literal(start)}")
     for owner in ("camera", "zone"):
-        judged = judged.join(medians.selectExpr(f"{owner}_id", f"struct(typical, seen) AS {owner}"), f"{owner}_id", "left")
+        known = medians.selectExpr(f"{owner}_id", f"struct(typical, seen) AS {owner}")
+        judged = judged.join(known, f"{owner}_id", "left")
         estimate = f"(coalesce({owner}.typical * {owner}.seen, 0) + {estimate}) / (coalesce({owner}.seen, 0) + 1)"
     return judged.selectExpr("enter_id", "zone_id", "actual_seconds", f"expm1({estimate}) AS predicted_seconds")
 
@@ -166,5 +167,6 @@ def staff_or_customer(
                 "avg(inside_seconds) AS mean_stay_seconds",
             )
         )
-        .selectExpr("*", f"IF({is_staff}, 'staff', 'customer') AS role", f"IF({is_staff}, 0, entries) AS customer_entries")
+        .selectExpr("*", f"IF({is_staff}, 'staff', 'customer') AS role")
+        .selectExpr("*", "IF(role = 'customer', entries, 0) AS customer_entries")
     )

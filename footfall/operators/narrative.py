@@ -34,6 +34,14 @@ SUMMARY = """# {} (cliente {}): semana del {} al {}
 ## Recomendaciones
 {}"""
 
+OVERVIEW = "Se registraron {} entradas, con {} personas de media por zona. El local estuvo más lleno {}, con {}."
+TREND = "A igualdad de horas, las entradas {} frente a la semana anterior."
+PEAK = "{}. {}, {}: ocupación máxima de {}."
+LONGEST_STAY = "La gente se queda más en {}: {} min de media."
+SHORTEST_STAY = "La zona de paso más rápido es {}: {} min."
+STAFFING = "- Refuerce el turno {}, la hora de mayor ocupación."
+PROMOTION = "- Pruebe una promoción {}, la hora abierta más tranquila entre semana."
+
 
 def site_summaries(hourly: DataFrame, places: DataFrame, start: date) -> DataFrame:
     """One summary per site with rows in the week from Monday ``start``: trend, peaks, stays and advice."""
@@ -77,14 +85,9 @@ def _zone(row: str) -> str:
 
 def _rhythm(week: DataFrame, places: DataFrame) -> DataFrame:
     overview = filled(
-        "Se registraron {} entradas, con {} personas de media por zona. El local estuvo más lleno {}, con {} por zona.",
-        "entries",
-        one_decimal("mean_occupancy"),
-        _when("busiest"),
-        one_decimal("(-busiest.depth)"),
+        OVERVIEW, "entries", one_decimal("mean_occupancy"), _when("busiest"), one_decimal("busiest.mean_occupancy")
     )
-    staffing = filled("- Refuerce el turno {}, la hora de mayor ocupación.", _when("busiest"))
-    promotion = filled("- Pruebe una promoción {}, la hora abierta más tranquila entre semana.", _when("quietest"))
+    advice = f"concat_ws('\\n', {filled(STAFFING, _when('busiest'))}, {filled(PROMOTION, _when('quietest'))})"
     return (
         trends.site_slots(week, places)
         .groupBy(*SITE)
@@ -92,21 +95,17 @@ def _rhythm(week: DataFrame, places: DataFrame) -> DataFrame:
             *exprs(
                 "sum(entries) AS entries",
                 "sum(mean_occupancy * zone_hours) / sum(zone_hours) AS mean_occupancy",
-                "min(struct(-mean_occupancy AS depth, weekday, local_hour)) AS busiest",
+                "min(struct(-mean_occupancy AS depth, weekday, local_hour, mean_occupancy)) AS busiest",
                 "min(IF(weekday <= 5 AND entries > 0, struct(mean_occupancy, weekday, local_hour), NULL)) AS quietest",
             )
         )
-        .selectExpr(
-            *SITE, f"{overview} AS overview", f"IF(entries > 0, concat_ws('\\n', {staffing}, {promotion}), NULL) AS advice"
-        )
+        .selectExpr(*SITE, f"{overview} AS overview", f"IF(entries > 0, {advice}, NULL) AS advice")
     )
 
 
 def _trend(two_weeks: DataFrame, sites: DataFrame) -> DataFrame:
     moved = filled("{} un {}%", "IF(change > 0, 'subieron', 'bajaron')", one_decimal("abs(change * 100)"))
-    sentence = filled(
-        "A igualdad de horas, las entradas {} frente a la semana anterior.", f"IF(change = 0, 'no cambiaron', {moved})"
-    )
+    sentence = filled(TREND, f"IF(change = 0, 'no cambiaron', {moved})")
     return (
         trends.week_over_week(two_weeks)
         .join(sites, "zone_id")
@@ -117,7 +116,7 @@ def _trend(two_weeks: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _peaks(week: DataFrame, places: DataFrame) -> DataFrame:
-    line = filled("{}. {}, {}: ocupación máxima de {}.", "peak.position", _zone("peak"), _when("peak"), "peak.max_occupancy")
+    line = filled(PEAK, "peak.position", _zone("peak"), _when("peak"), "peak.max_occupancy")
     return (
         trends.peak_moments(week.where("max_occupancy > 0"), places)
         .selectExpr(*SITE, f"struct(*, {trends.WEEKDAY}, {trends.LOCAL_HOUR}) AS peak")
@@ -127,8 +126,8 @@ def _peaks(week: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _stays(week: DataFrame, places: DataFrame, sites: DataFrame) -> DataFrame:
-    longest = filled("La gente se queda más en {}: {} min de media.", _zone("longest"), one_decimal("longest.stay_minutes"))
-    shortest = filled("La zona de paso más rápido es {}: {} min.", _zone("shortest"), one_decimal("shortest.stay_minutes"))
+    longest = filled(LONGEST_STAY, _zone("longest"), one_decimal("longest.stay_minutes"))
+    shortest = filled(SHORTEST_STAY, _zone("shortest"), one_decimal("shortest.stay_minutes"))
     zone = "struct(stay_minutes, zone_id, zone_name)"
     return (
         trends.stay_profile(week, places)

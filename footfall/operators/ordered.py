@@ -44,6 +44,11 @@ def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str
     return f"OVER (PARTITION BY {', '.join(keys)}{ordering})"
 
 
+def hashed(*keys: str) -> list[str]:
+    """The keys of a window with their hash in front, as Spark's sort is quick on its first column only."""
+    return [f"xxhash64({', '.join(keys)})", *keys]
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -60,7 +65,7 @@ def with_neighbours(
     """
     looks = [(name, f"lag({value})", "_is_first") for name, value in (previous or {}).items()]
     looks += [(name, f"lead({value})", "_is_last") for name, value in (following or {}).items()]
-    in_slice, in_lane = over([*keys, "_slice"], order), over([*keys, "_lane"], order)
+    in_slice, in_lane = over(hashed(*keys, "_slice"), order), over(hashed(*keys, "_lane"), order)
     return (
         _sliced(rows, keys, time_slice)
         .selectExpr(
@@ -92,21 +97,22 @@ def merge_runs(
     As a run is again a piece, the same fold works first within slices and then across their seams.
     """
 
-    def fold(rows: DataFrame, group: list[str], comparison: str) -> DataFrame:
+    def fold(rows: DataFrame, part: str, comparison: str) -> DataFrame:
+        group = hashed(*keys, part)
         earlier = (f"lag({name}) {over(group, order)} AS previous_{name}" for name in (*remember, "_slice"))
         continued = f"((previous__slice {comparison} _slice AND ({continues})) IS TRUE)"
+        run = f"count_if(NOT {continued}) {over(group, order, UP_TO_HERE)}"
         return (
             rows.selectExpr("*", *earlier)
-            .selectExpr("*", f"{continued} AS continued", f"count_if(NOT {continued}) {over(group, order, UP_TO_HERE)} AS _run")
-            .groupBy(*group, "_run")
+            .selectExpr("*", f"{continued} AS continued", f"{run} AS _run")
+            .groupBy(*keys, part, "_run")
             .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
         )
 
-    in_slice = [*keys, "_slice"]
-    at_seam = f"_run = 1 OR lead(false, 1, true) {over(in_slice, ['_run'])}"
-    runs = fold(_sliced(pieces, keys, time_slice), in_slice, "=")
-    runs = runs.selectExpr(*in_slice, *totals, f"IF({at_seam}, NULL, _slice) AS _lane")
-    return fold(runs, [*keys, "_lane"], "!=").drop("_lane", "_run")
+    at_seam = f"_run = 1 OR lead(false, 1, true) {over(hashed(*keys, '_slice'), ['_run'])}"
+    runs = fold(_sliced(pieces, keys, time_slice), "_slice", "=")
+    runs = runs.selectExpr(*keys, "_slice", *totals, f"IF({at_seam}, NULL, _slice) AS _lane")
+    return fold(runs.repartition(*keys, "_lane"), "_lane", "!=").drop("_lane", "_run")
 
 
 def running_level(changes: DataFrame, keys: Sequence[str], *counts: str) -> DataFrame:
@@ -117,25 +123,24 @@ def running_level(changes: DataFrame, keys: Sequence[str], *counts: str) -> Data
     instant) and ``next_us``. Each slice starts from one extra row that carries what came before.
     """
     time_slice = event_slice(changes, "us")
-    instants = (
-        changes.groupBy(*keys, "us")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in ("net", *counts))))
-        .selectExpr("*", f"{time_slice} AS _slice")
-    )
+    sums = exprs(*(f"sum({name}) AS {name}" for name in ("net", *counts)))
+    instants = changes.groupBy(*keys, "us").agg(*sums).selectExpr("*", f"{time_slice} AS _slice")
+    # The carries keep the counts too: only if both uses of the instants need the same columns do they share a shuffle.
     carries = (
         instants.groupBy(*keys, "_slice")
-        .agg(*exprs("sum(net) AS net", "min(us) AS first_us"))
+        .agg(*sums, *exprs("min(us) AS first_us"))
         .selectExpr(
             *keys,
+            *counts,
             "_slice",
             f"sum(net) {over(keys, ['_slice'], BEFORE_HERE)} AS net",
             f"lead(first_us) {over(keys, ['_slice'])} AS _resumes_us",
         )
     )
-    group, order = [*keys, "_slice"], ["us NULLS FIRST"]
+    group, order = hashed(*keys, "_slice"), ["us NULLS FIRST"]
     return (
         instants.unionByName(carries, allowMissingColumns=True)
-        .repartition(*group)
+        .repartition(*keys, "_slice")
         .selectExpr(
             *keys,
             "us",
@@ -180,6 +185,7 @@ def with_positions(rows: DataFrame, order: Sequence[str], name: str, keys: Seque
         )
     ).selectExpr("*", f"shiftright(_serial, {row_bits}) AS _part")
     group = [*keys, "_part"]
+    # One row per key and partition, so these can share a window even without keys.
     earlier = f"sum(_rows) {over([*keys, 'sign(_rows)'], ['_part'], BEFORE_HERE)}"
     offsets = (
         ranged.groupBy(*group)
@@ -191,7 +197,7 @@ def with_positions(rows: DataFrame, order: Sequence[str], name: str, keys: Seque
 
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Each key's first ``count`` rows with their ``position``. Spark cuts each input partition before shuffling."""
-    return rows.selectExpr("*", f"row_number() {over(keys, order)} AS position").where(f"position <= {count}")
+    return rows.selectExpr("*", f"row_number() {over(hashed(*keys), order)} AS position").where(f"position <= {count}")
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], time_slice: str) -> DataFrame:

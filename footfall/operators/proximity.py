@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from footfall.functions.geometry import squared_distance
 from footfall.operators.ordered import over
 
-# The grid covers this many pixels each way from the origin. Anything further out shares the border
+# The grid covers pictures of up to this many pixels a side. Anything outside shares the border
 # cells, which keeps results exact and bounds the number of cells that one row can ask for.
 GRID_REACH = 8192
 
 
 def cell(coordinate: str, size: float) -> str:
     """The number of the grid cell that holds a coordinate."""
-    return f"int(floor(least(greatest({coordinate}, {-GRID_REACH}D), {GRID_REACH}D) / {size}D))"
+    return f"int(floor(least(greatest({coordinate}, 0D), {GRID_REACH}D) / {size}D))"
 
 
 def in_own_cell(rows: DataFrame, x: str, y: str, size: float) -> DataFrame:
@@ -38,27 +38,37 @@ def join_on_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(right, [*keys, "grid_x", "grid_y"])
 
 
+def within_reach(
+    looking: DataFrame,
+    standing: DataFrame,
+    keys: Sequence[str],
+    *,
+    origin: tuple[str, str],
+    reach: tuple[str, str],
+    target: tuple[str, str],
+    cell_size: float,
+) -> DataFrame:
+    """Join each looking row to the standing rows whose ``target`` point may be within ``reach`` of its ``origin``.
+
+    No such pair is missed; the caller's exact test removes the rest.
+    """
+    xs, ys = ((f"{centre} - {extent}", f"{centre} + {extent}") for centre, extent in zip(origin, reach, strict=True))
+    return join_on_grid(in_covered_cells(looking, xs, ys, cell_size), in_own_cell(standing, *target, cell_size), keys)
+
+
 def close_pairs(points: DataFrame, keys: Sequence[str], identity: str, radius: float) -> DataFrame:
-    """Each pair of a group's points (``cx, cy``) at most ``radius`` apart, once, as structs ``a`` and ``b``.
+    """Each pair of a group's points (``cx, cy``) at most ``radius`` apart, once: ``a, a_x, a_y, b, b_x, b_y``.
 
     A point looks only to its right; ``identity`` settles who looks when two are level.
     """
-    others = [name for name in points.columns if name not in keys]
-    size = 3 * radius
-    looking = in_covered_cells(
-        points.selectExpr(*keys, f"struct({', '.join(others)}) AS a"),
-        ("a.cx", f"a.cx + {radius}D"),
-        (f"a.cy - {radius}D", f"a.cy + {radius}D"),
-        size,
-    )
-    standing = in_own_cell(points.selectExpr(*keys, f"struct({', '.join(others)}) AS b"), "b.cx", "b.cy", size)
+    size = 4 * radius
+    a, b = (points.selectExpr(*keys, f"{identity} AS {end}", f"cx AS {end}_x", f"cy AS {end}_y") for end in "ab")
+    looking = in_covered_cells(a, ("a_x", f"a_x + {radius}D"), (f"a_y - {radius}D", f"a_y + {radius}D"), size)
+    is_close = f"{squared_distance('a_x', 'a_y', 'b_x', 'b_y')} <= {radius * radius}D"
     return (
-        join_on_grid(looking, standing, keys)
-        .where(
-            f"(a.cx < b.cx OR a.cx = b.cx AND a.{identity} < b.{identity})"
-            f" AND {squared_distance('a.cx', 'a.cy', 'b.cx', 'b.cy')} <= {radius * radius}D"
-        )
-        .selectExpr(*keys, "a", "b")
+        join_on_grid(looking, in_own_cell(b, "b_x", "b_y", size), keys)
+        .where(f"(a_x < b_x OR a_x = b_x AND a < b) AND {is_close}")
+        .drop("grid_x", "grid_y")
     )
 
 

@@ -68,22 +68,23 @@ def zone_sections(hourly: DataFrame, places: DataFrame) -> DataFrame:
     ``position`` orders a week's sections by zone name.
     """
     header = filled(SECTION_HEADER, shown("zone_name"), shown("camera_name"))
-    sections = (
-        # Shuffling the numbers and wording them afterwards moves a quarter of the bytes.
+    section = exprs("zone_id", f"{clock.week_start('hour_utc')} AS start_date")
+    listed = hourly.select(*section).distinct().join(places, "zone_id")
+    # Only the names are sorted, and the numbers are worded after their shuffle, so little text is moved.
+    return (
         with_hour_lines(hourly.repartition("zone_id"))
-        .groupBy(*exprs("zone_id", f"{clock.week_start('hour_utc')} AS start_date"))
+        .groupBy(*section)
         .agg(*exprs(f"{joined_in_order('line', 'hour_utc')} AS lines", "count(line) AS hour_lines"))
-        .join(places, "zone_id")
+        .join(with_positions(listed, ["zone_name", "zone_id"], "position", ["start_date"]), ["zone_id", "start_date"])
         .selectExpr(
             "zone_id",
-            "zone_name",
             "start_date",
             "date_add(start_date, 7) AS end_date",
+            "position",
             f"concat_ws('\\n', {header}, nullif(lines, '')) AS report_text",
             "hour_lines",
         )
     )
-    return with_positions(sections, ["zone_name", "zone_id"], "position", keys=["start_date"]).drop("zone_name")
 
 
 def whole_reports(

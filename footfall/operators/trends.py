@@ -20,7 +20,8 @@ WEEKDAY = f"{clock.local_weekday('hour_utc')} AS weekday"
 def peak_moments(hourly: DataFrame, places: DataFrame, count: int = 5) -> DataFrame:
     """Each site's most congested zone-hours of every week."""
     order = ["max_occupancy DESC", "hour_utc", "zone_id"]
-    rows = hourly.join(places, "zone_id").selectExpr("*", WEEK_START)
+    rows = top(hourly.selectExpr("*", WEEK_START), ["zone_id", "week_start"], order, count).drop("position")
+    rows = rows.join(places, "zone_id")
     return top(rows, [*SITE, "week_start"], order, count).selectExpr(
         *SITE, "week_start", "position", "zone_id", "zone_name", "hour_utc", "max_occupancy"
     )

@@ -20,8 +20,7 @@ from footfall.operators.footage import FRAME
 from footfall.operators.heatmaps import patches
 from footfall.operators.ordered import over
 from footfall.operators.outlines import with_labels
-from footfall.operators.walks import retrack_boxes
-from footfall.session import materialize
+from footfall.operators.tracking import retrack_boxes
 
 # The picture reader travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(jpeg)
@@ -48,10 +47,9 @@ def thumbnails(pictures: DataFrame) -> DataFrame:
             yield batch.join(small)
 
     return (
-        pictures.selectExpr("seq", *FRAME, "image")
-        .withColumn("frame_ts", *exprs("unix_micros(frame_ts)"))
-        .mapInPandas(shrink, "seq long, frame_ts long, camera_id long, width int, height int, shades array<int>")
-        .groupBy(*exprs("timestamp_micros(frame_ts) AS frame_ts", "camera_id"))
+        pictures.selectExpr("seq", "unix_micros(frame_ts) AS us", "camera_id", "image")
+        .mapInPandas(shrink, "seq long, us long, camera_id long, width int, height int, shades array<int>")
+        .groupBy(*exprs("timestamp_micros(us) AS frame_ts", "camera_id"))
         .agg(*exprs("min_by(struct(width, height, shades), seq) AS small"))
         .selectExpr(*FRAME, "small.*")
     )
@@ -102,6 +100,13 @@ def track_boxes(frames: DataFrame, boxes: DataFrame) -> DataFrame:
     return boxes.join(chains, [*FRAME, "box_no"])
 
 
+def latest_scenes(small: DataFrame) -> DataFrame:
+    """The thumbnails of each camera's last hour: all that detecting people in its latest picture needs."""
+    timed = small.where("shades IS NOT NULL").selectExpr("*", f"{clock.floor_to('frame_ts', clock.HOUR)} AS hour")
+    last_hours = timed.groupBy("camera_id").agg(*exprs("max(hour) AS hour"))
+    return timed.join(last_hours, ["camera_id", "hour"], "left_semi").drop("hour")
+
+
 def annotate(
     pictures: DataFrame, small: DataFrame, boxes: DataFrame, zones: DataFrame, width: int = 640, height: int = 360
 ) -> DataFrame:
@@ -119,21 +124,7 @@ def annotate(
         .groupBy(*FRAME, "width", "height")
         .agg(*exprs("min(seq) AS seq", "min_by(image, seq) AS image"))
     )
-    drawn_boxes = (
-        boxes.join(latest, list(FRAME), "left_semi")
-        .selectExpr("*", f"{filled(BOX, 'x1', 'y1', 'x2 - x1', 'y2 - y1')} AS shape")
-        .groupBy("camera_id")
-        .agg(*exprs("count(*) AS boxes", f"{joined_in_order('shape', 'box_no', '')} AS box_shapes"))
-    )
-    points = "array_join(transform(polygon, v -> concat(v.x, ',', v.y)), ' ')"
-    label = filled(LABEL, "label_x", "label_y", "colour", markup_safe("label"))
-    drawn_zones = (
-        with_labels(zones.where(geometry.is_drawn("polygon")))
-        .selectExpr("*", f"IF(id >= 1 AND id <= {len(ZONE_COLOURS)}, {pick(ZONE_COLOURS, 'int(id)')}, 'white') AS colour")
-        .selectExpr("*", f"concat_ws('', {filled(OUTLINE, points, 'colour', 'colour')}, {label}) AS shape")
-        .groupBy("camera_id")
-        .agg(*exprs("count(*) AS zones", f"{joined_in_order('shape', 'id', '')} AS zone_shapes"))
-    )
+    drawn_boxes = _box_shapes(boxes.join(latest, list(FRAME), "left_semi"))
     svg = filled(
         OVERLAY,
         str(width),
@@ -144,10 +135,29 @@ def annotate(
         "height",
         "coalesce(box_shapes, '')",
     )
+    counts = ("coalesce(boxes, 0) AS boxes", "coalesce(zones, 0) AS zones")
     return (
         shown.join(drawn_boxes, "camera_id", "left")
-        .join(drawn_zones, "camera_id", "left")
-        .selectExpr(
-            "camera_id", "frame_ts", "seq", "coalesce(boxes, 0) AS boxes", "coalesce(zones, 0) AS zones", f"{svg} AS svg"
-        )
+        .join(_zone_shapes(zones), "camera_id", "left")
+        .selectExpr("camera_id", "frame_ts", "seq", *counts, f"{svg} AS svg")
+    )
+
+
+def _box_shapes(boxes: DataFrame) -> DataFrame:
+    return (
+        boxes.selectExpr("*", f"{filled(BOX, 'x1', 'y1', 'x2 - x1', 'y2 - y1')} AS shape")
+        .groupBy("camera_id")
+        .agg(*exprs("count(*) AS boxes", f"{joined_in_order('shape', 'box_no', '')} AS box_shapes"))
+    )
+
+
+def _zone_shapes(zones: DataFrame) -> DataFrame:
+    colour = f"IF(id >= 1 AND id <= {len(ZONE_COLOURS)}, {pick(ZONE_COLOURS, 'int(id)')}, 'white')"
+    points = "array_join(transform(polygon, v -> concat(v.x, ',', v.y)), ' ')"
+    label = filled(LABEL, "label_x", "label_y", colour, markup_safe("label"))
+    return (
+        with_labels(zones.where(geometry.is_drawn("polygon")))
+        .selectExpr("*", f"concat_ws('', {filled(OUTLINE, points, colour, colour)}, {label}) AS shape")
+        .groupBy("camera_id")
+        .agg(*exprs("count(*) AS zones", f"{joined_in_order('shape', 'id', '')} AS zone_shapes"))
     )

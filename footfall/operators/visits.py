@@ -46,7 +46,7 @@ def complete_visits(events: DataFrame, *enter_columns: str) -> DataFrame:
     return (
         _with_partners(events, *enter_columns)
         .where("is_enter AND next_exit_ts IS NOT NULL")
-        .selectExpr("id AS enter_id", "zone_id", "track_id", "ts AS enter_ts", "next_exit_ts AS exit_ts", *enter_columns)
+        .selectExpr("id AS enter_id", *TRACK, "ts AS enter_ts", "next_exit_ts AS exit_ts", *enter_columns)
     )
 
 
@@ -132,7 +132,7 @@ def presence_changes(events: DataFrame, timeout: DataFrame | timedelta, every: t
     """
 
     def seen_at(us: str) -> str:
-        return us if every is None else f"{clock.ceil_div(us, clock.micros(every))} * {clock.micros(every)}L"
+        return us if every is None else clock.ceil_to(us, clock.micros(every))
 
     return (
         with_timeout(enters_with_next_event(events.where("zone_id IS NOT NULL")), timeout)

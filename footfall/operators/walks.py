@@ -1,17 +1,15 @@
-"""How people move through a camera's picture: walks, repaired tracks, companions and crowds."""
+"""Runs: the unbroken stretches in which a camera follows one track id."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from footfall.functions import clock, exprs, geometry
-from footfall.operators import graphs
-from footfall.operators.footage import FRAME, distinct_boxes, frame_clock, frame_times, sightings
+from footfall.functions import clock, geometry
+from footfall.operators.footage import sightings
 from footfall.operators.ordered import footage_slice, merge_runs
-from footfall.operators.proximity import close_pairs, in_covered_cells, in_own_cell, join_on_grid, mutual_best
-from footfall.session import materialize
 
 # Trackers use their ids again, so sightings further apart than this belong to different runs.
 RUN_GAP = timedelta(seconds=5)
@@ -24,14 +22,15 @@ def runs(tracks: DataFrame, gap: timedelta = RUN_GAP) -> DataFrame:
     """One row per run of a track: its first and last time and place, sightings, path length and top speed."""
     step = geometry.distance("previous_last_x", "previous_last_y", "first_x", "first_y")
     speed = f"{step} / {clock.seconds_between('previous_last_ts', 'first_ts')}"
+    place = {"ts": "frame_ts", "x": "cx", "y": "cy"}
     pieces = sightings(tracks).selectExpr(
         *WALKER,
-        *(f"{value} AS {end}_{name}" for end in ("first", "last") for name, value in _PLACE.items()),
+        *(f"{value} AS {end}_{name}" for end in ("first", "last") for name, value in place.items()),
         "1L AS sightings",
         "0D AS path_px",
         "double(NULL) AS max_speed",
     )
-    return _merge_sightings(
+    return merge_into_runs(
         pieces,
         gap,
         remember=["last_x", "last_y"],
@@ -45,10 +44,8 @@ def runs(tracks: DataFrame, gap: timedelta = RUN_GAP) -> DataFrame:
     )
 
 
-_PLACE = {"ts": "frame_ts", "x": "cx", "y": "cy"}
-
-
-def _merge_sightings(pieces: DataFrame, gap: timedelta, remember: list[str], **totals: str) -> DataFrame:
+def merge_into_runs(pieces: DataFrame, gap: timedelta, remember: Sequence[str] = (), **totals: str) -> DataFrame:
+    """Join a track's pieces (``first_ts, last_ts``) that lie at most ``gap`` apart; see :func:`merge_runs`."""
     return merge_runs(
         pieces,
         WALKER,
@@ -72,184 +69,3 @@ def track_paths(tracks: DataFrame, gap: timedelta = RUN_GAP) -> DataFrame:
         f"{geometry.distance('first_x', 'first_y', 'last_x', 'last_y')} AS displacement_px",
         "max_speed",
     )
-
-
-def stitch_tracks(
-    tracks: DataFrame, max_pause: timedelta = timedelta(seconds=2), radius: float = NEAR_PIXELS
-) -> DataFrame:
-    """Chain runs that the tracker gave different ids back into one person's walk.
-
-    A run may follow one that ended shortly before and close by. They are linked if each is the other's
-    nearest. Every run gets the first run of its chain, and its position in it.
-    """
-    pause, size = clock.micros(max_pause), 3 * radius
-    walked = materialize(
-        runs(tracks).selectExpr(
-            *WALKER, "unix_micros(first_ts) AS us", "unix_micros(last_ts) AS end_us", "first_x", "first_y", "last_x", "last_y"
-        )
-    )
-    ends = walked.selectExpr(
-        "camera_id",
-        "us AS previous_us",
-        "track_id AS previous_number",
-        "end_us",
-        "last_x",
-        "last_y",
-        f"explode(sequence(end_us div {pause}L, (end_us + {pause}L) div {pause}L)) AS moment",
-    )
-    starts = walked.selectExpr("camera_id", "us", "track_id AS number", "first_x", "first_y", f"us div {pause}L AS moment")
-    around = [(f"last_{axis} - {radius}D", f"last_{axis} + {radius}D") for axis in "xy"]
-    candidates = (
-        join_on_grid(
-            in_covered_cells(ends, *around, size), in_own_cell(starts, "first_x", "first_y", size), ["moment", "camera_id"]
-        )
-        .where(f"us > end_us AND us <= end_us + {pause}L")
-        .selectExpr(*_LINK, f"{geometry.squared_distance('last_x', 'last_y', 'first_x', 'first_y')} AS jump")
-        .where(f"jump <= {radius * radius}D")
-    )
-    return _chains(starts, candidates, "jump").selectExpr(
-        "camera_id",
-        "number AS track_id",
-        "timestamp_micros(us) AS first_ts",
-        "start_number AS person_track_id",
-        "timestamp_micros(start_us) AS person_first_ts",
-        "position",
-    )
-
-
-def retrack_boxes(
-    frames: DataFrame, tracks: DataFrame, min_overlap: float = 0.3, gap: timedelta = RUN_GAP
-) -> DataFrame:
-    """Rebuild tracks from the boxes alone, by their overlap from each frame to the next.
-
-    Two boxes are linked if each overlaps the other most. Every box gets the first box of its chain
-    (``start_ts, start_box_no``) and its position in it. An empty frame ends all chains.
-    """
-    boxes = distinct_boxes(tracks).selectExpr(
-        *FRAME, "unix_micros(frame_ts) AS us", "box_no AS number", "struct(x1, y1, x2, y2) AS box"
-    )
-    solid = boxes.where("box.x2 > box.x1 AND box.y2 > box.y1")
-    steps = frame_clock(frame_times(frames, tracks)).where(
-        f"{clock.micros_between('frame_ts', 'next_ts')} <= {clock.micros(gap)}"
-    )
-    earlier = solid.join(steps, list(FRAME)).selectExpr(
-        "camera_id", "unix_micros(next_ts) AS us", "us AS previous_us", "number AS previous_number", "box AS was"
-    )
-    # The centre of a box that overlaps enough is at most this many of the box's own widths and heights away.
-    reach = (1 - min_overlap) / (2 * min_overlap) + 1e-6
-    around = [
-        tuple(f"(was.{axis}1 + was.{axis}2) / 2 {sign} (was.{axis}2 - was.{axis}1) * {reach}D" for sign in "-+")
-        for axis in "xy"
-    ]
-    size = 192.0
-    candidates = (
-        join_on_grid(
-            in_covered_cells(earlier, *around, size),
-            in_own_cell(solid, "(box.x1 + box.x2) / 2", "(box.y1 + box.y2) / 2", size),
-            ["us", "camera_id"],
-        )
-        .selectExpr(*_LINK, f"{geometry.overlap_ratio('was', 'box')} AS overlap")
-        .where(f"overlap >= {min_overlap}D")
-    )
-    return _chains(boxes, candidates, "overlap DESC").selectExpr(
-        "camera_id",
-        "timestamp_micros(us) AS frame_ts",
-        "int(number) AS box_no",
-        "timestamp_micros(start_us) AS start_ts",
-        "int(start_number) AS start_box_no",
-        "position",
-    )
-
-
-_NODE = ("us", "number")
-_PREVIOUS = ("previous_us", "previous_number")
-_LINK = ("camera_id", *_PREVIOUS, *_NODE)
-
-
-def _chains(nodes: DataFrame, candidates: DataFrame, merit: str) -> DataFrame:
-    links = mutual_best(candidates, ["camera_id"], _PREVIOUS, _NODE, merit)
-    return graphs.chain_positions(nodes.join(links, [*_NODE, "camera_id"], "left"))
-
-
-def companions(
-    tracks: DataFrame,
-    radius: float = NEAR_PIXELS,
-    min_close_frames: int = 10,
-    min_close_share: float = 0.8,
-    gap: timedelta = RUN_GAP,
-) -> DataFrame:
-    """Pairs of runs that stay close together for most of the frames that show both.
-
-    Close frames come from a grid join. Shared frames are counted only for the pairs with enough close
-    ones, moment by moment: a moment is as long as the gap, so a track is in just one run during it.
-    """
-
-    def moment(ts: str) -> str:
-        return clock.floor_div(f"unix_micros({ts})", clock.micros(gap))
-
-    seen = (
-        tracks.where("track_id IS NOT NULL")
-        .groupBy(*exprs(f"{moment('frame_ts')} AS moment", *WALKER))
-        .agg(*exprs("collect_set(frame_ts) AS times"))
-    )
-    run_moments = _merge_sightings(
-        seen.selectExpr(*WALKER, "array_min(times) AS first_ts", "array_max(times) AS last_ts"), gap, remember=[]
-    ).selectExpr(*WALKER, "first_ts", f"explode(sequence({moment('first_ts')}, {moment('last_ts')})) AS moment")
-    labelled = materialize(seen.join(run_moments, ["moment", *WALKER]))
-    a, b = (
-        labelled.selectExpr("camera_id", "moment", f"track_id AS track_{s}", f"first_ts AS first_ts_{s}", f"times AS {s}")
-        for s in "ab"
-    )
-    pair = ["camera_id", "track_a", "first_ts_a", "track_b", "first_ts_b"]
-    return (
-        close_pairs(sightings(tracks), FRAME, "track_id", radius)
-        .groupBy(
-            *exprs(
-                "camera_id",
-                f"{moment('frame_ts')} AS moment",
-                "least(a.track_id, b.track_id) AS track_a",
-                "greatest(a.track_id, b.track_id) AS track_b",
-            )
-        )
-        .agg(*exprs("count(*) AS close_frames"))
-        .join(a.drop("a"), ["moment", "track_a", "camera_id"])
-        .join(b.drop("b"), ["moment", "track_b", "camera_id"])
-        .groupBy(*pair)
-        .agg(*exprs("sum(close_frames) AS close_frames"))
-        .where(f"close_frames >= {min_close_frames}")
-        .join(a, ["first_ts_a", "track_a", "camera_id"])
-        .join(b, ["first_ts_b", "moment", "track_b", "camera_id"])
-        .groupBy(*pair)
-        .agg(*exprs("sum(size(array_intersect(a, b))) AS shared_frames", "max(close_frames) AS close_frames"))
-        .where(f"close_frames >= shared_frames * {min_close_share}BD")
-    )
-
-
-def crowds(tracks: DataFrame, radius: float = NEAR_PIXELS, min_people: int = 3) -> DataFrame:
-    """Queues and huddles: in each frame, the groups of boxes connected through near neighbours."""
-    block_size = 256
-    boxes = distinct_boxes(tracks).selectExpr(
-        *FRAME,
-        "box_no",
-        "cx",
-        "cy",
-        f"int({clock.floor_div('box_no', block_size)}) AS block",
-        f"pmod(box_no, {block_size}) AS slot",
-    )
-    # File statistics answer this. Ordinary frames fit one block, and need neither checkpoint nor loop.
-    fits_one_block = tracks.where(f"box_no < 0 OR box_no >= {block_size}").isEmpty()
-    label = graphs.components_within_blocks if fits_one_block else graphs.connected_components
-    return (
-        label(close_pairs(boxes, FRAME, "box_no", radius), FRAME)
-        .groupBy("camera_id", "frame_ts", "component")
-        .agg(
-            *exprs(
-                "min(node.box_no) AS first_box_no",
-                "count(*) AS people",
-                "avg(node.cx) AS centre_x",
-                "avg(node.cy) AS centre_y",
-            )
-        )
-        .where(f"people >= {min_people}")
-        .drop("component")
-    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.clock import MINUTE, SECOND, micros
 from footfall.jobs.live import check_once, replay_alerts
 from footfall.operators import alerts, live
+from footfall.operators.sites import zone_places
 from footfall.plans import fragments as sql
 from footfall.plans.defaults import FOOTAGE_END, NOW
 from footfall.plans.events import LAST_EVENT_PER_TRACK_SQL
@@ -45,13 +46,19 @@ FROM ({_values_until(until)}) JOIN ({ALERT_RULES_SQL}) USING (zone_id, metric)
 QUALIFY (value > threshold) != lag(value > threshold, 1, false) OVER (PARTITION BY zone_id, metric ORDER BY check_us)"""
 
 
+def _thresholds_and_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    thresholds, zones, cameras = read_exports(spark, data_dir, ZONE_THRESHOLDS, ZONES, CAMERAS)
+    return thresholds, zone_places(zones, cameras)
+
+
 def alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thresholds that can fire, with the names of their zone and camera."""
-    return alerts.alert_rules(*read_exports(spark, data_dir, ZONE_THRESHOLDS, ZONES, CAMERAS))
+    return alerts.alert_rules(*_thresholds_and_places(spark, data_dir))
 
 
 ALERT_RULES_SQL = f"""
-SELECT zone_id, metric, threshold, level, zone_name, camera_name FROM zone_thresholds JOIN ({sql.PLACES}) USING (zone_id)
+SELECT zone_id, metric, threshold, level, zone_name, camera_name
+FROM zone_thresholds JOIN ({sql.PLACES}) USING (zone_id)
 WHERE metric IN ('occupancy', 'dwell') AND threshold IS NOT NULL"""
 
 
@@ -87,12 +94,13 @@ def threshold_alerts_replay(spark: SparkSession, data_dir: str, until: datetime
 
 
 ALERT_LOG_SQL = _log_until(NOW)
-FOOTAGE_ALERT_LOG_SQL = f"WITH zone_events AS (SELECT *, 0 AS id FROM ({ZONE_TRANSITIONS_SQL})) {_log_until(FOOTAGE_END)}"
+FOOTAGE_ALERT_LOG_SQL = f"""
+WITH zone_events AS (SELECT *, 0 AS id FROM ({ZONE_TRANSITIONS_SQL})) {_log_until(FOOTAGE_END)}"""
 
 
 def alert_episodes(spark: SparkSession, data_dir: str, until: datetime = NOW) -> DataFrame:
     """How long each alert stayed raised, how bad it got, and how long it hung on for lack of a value."""
-    return alerts.episodes(ZONE_EVENTS.read_export(spark, data_dir), alert_rules(spark, data_dir), until)
+    return alerts.episodes(ZONE_EVENTS.read_export(spark, data_dir), *_thresholds_and_places(spark, data_dir), until)
 
 
 ALERT_EPISODES_SQL = f"""

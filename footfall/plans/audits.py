@@ -79,7 +79,8 @@ GROUP BY zone_id, stretch"""
 
 
 FRAME_GAPS_SQL = f"""
-SELECT camera_id, frame_ts AS last_frame_ts, lead(frame_ts) OVER (PARTITION BY camera_id ORDER BY frame_ts) AS resumed_ts,
+SELECT camera_id, frame_ts AS last_frame_ts,
+       lead(frame_ts) OVER (PARTITION BY camera_id ORDER BY frame_ts) AS resumed_ts,
        {sql.seconds("frame_ts", "resumed_ts")} AS gap
 FROM (SELECT DISTINCT camera_id, frame_ts FROM frames)"""
 

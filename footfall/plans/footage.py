@@ -18,7 +18,8 @@ def zone_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return footage.zone_membership(*read_exports(spark, data_dir, TRACKS, ZONES))
 
 
-ZONE_MEMBERSHIP_SQL = f"SELECT camera_id, frame_ts, track_id, zone_id, cx, cy FROM ({sql.points_in_zones(sql.SIGHTINGS)})"
+ZONE_MEMBERSHIP_SQL = f"""
+SELECT camera_id, frame_ts, track_id, zone_id, cx, cy FROM ({sql.points_in_zones(sql.SIGHTINGS)})"""
 
 
 def zone_transitions(spark: SparkSession, data_dir: str, camera_id: int | None = None) -> DataFrame:

@@ -41,7 +41,8 @@ def weekly_report(spark: SparkSession, data_dir: str, today: date = REPORT_DAY)
 WEEKLY_REPORT_SQL = f"""
 SELECT zone_id, start_date, start_date + 7 AS end_date,
        row_number() OVER (ORDER BY zone_name NULLS LAST, zone_id) AS position,
-       concat_ws(chr(10), format('{reports.SECTION_HEADER}', coalesce(zone_name, 'None'), coalesce(camera_name, 'None')),
+       concat_ws(chr(10),
+                 format('{reports.SECTION_HEADER}', coalesce(zone_name, 'None'), coalesce(camera_name, 'None')),
                  lines) AS report_text
 FROM (SELECT zone_id, zone_name, camera_name, {sql.week_start("hour_utc")} AS start_date,
              string_agg(line, chr(10) ORDER BY hour_utc) AS lines

@@ -69,7 +69,8 @@ def starting_occupancy(spark: SparkSession, data_dir: str, hour: datetime = ROLL
 
 
 STARTING_OCCUPANCY_SQL = f"""
-SELECT zone_id, sum({sql.SIGN})::BIGINT AS occupancy FROM zone_events WHERE ts < {sql.at(ROLLUP_HOUR)} GROUP BY zone_id"""
+SELECT zone_id, sum({sql.SIGN})::BIGINT AS occupancy
+FROM zone_events WHERE ts < {sql.at(ROLLUP_HOUR)} GROUP BY zone_id"""
 
 
 def hourly_rollup_upsert(spark: SparkSession, data_dir: str, hour: datetime = ROLLUP_HOUR) -> DataFrame:

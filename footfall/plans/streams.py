@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.clock import MINUTE, SECOND
+from footfall.functions.clock import HOUR, MINUTE, SECOND
 from footfall.operators.live import snapshot_rows
 from footfall.plans import fragments as sql
 from footfall.plans.audits import FRAME_GAPS_SQL
@@ -93,10 +93,10 @@ def stream_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACTIVE_HOURS_SQL = f"""
 SELECT hour_utc, zone_id,
-       sum(level * (least(next_us, epoch_us(hour_utc) + {60 * MINUTE}) - epoch_us(ts))) / {60 * MINUTE} AS avg_occupancy,
+       sum(level * (least(next_us, epoch_us(hour_utc) + {HOUR}) - epoch_us(ts))) / {HOUR} AS avg_occupancy,
        max(level) AS max_occupancy, arg_max(level, ts) AS end_occupancy,
        count(*) FILTER (event = 'enter') AS total_entries
-FROM (SELECT *, {sql.floor_to("ts", 60 * MINUTE)} AS hour_utc, (sum({sql.SIGN}) OVER w)::BIGINT AS level,
+FROM (SELECT *, {sql.floor_to("ts", HOUR)} AS hour_utc, (sum({sql.SIGN}) OVER w)::BIGINT AS level,
              epoch_us(lead(ts) OVER w) AS next_us
       FROM zone_events WHERE zone_id IN (SELECT id FROM zones) WINDOW w AS (PARTITION BY zone_id ORDER BY ts))
 GROUP BY ALL"""
@@ -127,7 +127,8 @@ GHOST_EXPIRIES_SQL = f"""
 SELECT e.id AS enter_id, zone_id, track_id, ts AS enter_ts,
        make_timestamptz(us + ghost_timeout_minutes::BIGINT * {MINUTE}) AS expired_ts
 FROM ({sql.ENTERS}) e JOIN zones z ON z.id = zone_id
-WHERE ghost_timeout_minutes > 0 AND expired_ts <= {sql.at(NOW)} AND (next_us IS NULL OR next_us > epoch_us(expired_ts))"""
+WHERE ghost_timeout_minutes > 0 AND expired_ts <= {sql.at(NOW)}
+  AND (next_us IS NULL OR next_us > epoch_us(expired_ts))"""
 
 
 def stream_zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

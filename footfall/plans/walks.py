@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import walks
+from footfall.operators import gatherings, tracking, walks
 from footfall.plans import fragments as sql
 from footfall.sources.tables import FRAMES, TRACKS, read_exports
 
@@ -36,7 +36,7 @@ FROM ({_RUNS})"""
 
 def track_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track fragments chained back into one person's walk."""
-    return walks.stitch_tracks(TRACKS.read_export(spark, data_dir))
+    return tracking.stitch_tracks(TRACKS.read_export(spark, data_dir))
 
 
 TRACK_STITCHING_SQL = f"""
@@ -56,7 +56,7 @@ SELECT camera_id, track_id, first_ts, person_track_id, person_first_ts, position
 
 def box_retracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks rebuilt from the boxes' overlap between frames, ignoring the stored ids."""
-    return walks.retrack_boxes(*read_exports(spark, data_dir, FRAMES, TRACKS))
+    return tracking.retrack_boxes(*read_exports(spark, data_dir, FRAMES, TRACKS))
 
 
 BOX_RETRACKING_SQL = f"""
@@ -85,7 +85,7 @@ SELECT camera_id, frame_ts, box_no, start_ts, start_box_no, position FROM boxes
 
 def companion_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of people who move together, which tells parties from single guests."""
-    return walks.companions(TRACKS.read_export(spark, data_dir))
+    return gatherings.companions(TRACKS.read_export(spark, data_dir))
 
 
 COMPANION_TRACKS_SQL = f"""
@@ -99,7 +99,7 @@ GROUP BY ALL HAVING close_frames >= 10 AND 5 * close_frames >= 4 * shared_frames
 
 def crowd_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queues and huddles: three or more people standing close together in a frame."""
-    return walks.crowds(TRACKS.read_export(spark, data_dir))
+    return gatherings.crowds(TRACKS.read_export(spark, data_dir))
 
 
 CROWD_CLUSTERS_SQL = f"""

@@ -29,7 +29,10 @@ DEFAULT_SETTINGS = {
     # Unlike the default type this one has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Continuous jobs plan the same steps batch after batch; these keep that cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -69,3 +72,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input ahead of costly work per row. A large one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_few_files and rows.rdd.getNumPartitions() < cores else rows

@@ -25,6 +25,11 @@ class Folder:
         """The full paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._hadoop(pattern)) or []]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match a glob pattern."""
+        found = self._files.globStatus(self._hadoop(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def move(self, source: str, target: str) -> None:
         """Make a finished file or folder appear under a new name, all at once."""
         self._files.mkdirs(self._hadoop(target).getParent())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions import clock, once
 from footfall.functions import strict_json as js
-from footfall.functions.strict_json import field, typed
+from footfall.functions.strict_json import typed
 
 DEFAULT_TENANT_ID = 1
 REQUIRED_KEYS = ("camera_id", "zone_id", "track_id", "event", "ts")
@@ -34,13 +34,8 @@ def parse_detections(queue: DataFrame) -> DataFrame:
         WHEN NOT ({well_typed}) THEN 'bad_value'
         WHEN instant IS NULL THEN 'bad_ts' END"""
     return (
-        js.with_object(queue, "value", "message")
-        .selectExpr(
-            *queue.columns,
-            "message IS NULL AS is_malformed",
-            *(f"{field('message', key)} AS {key}" for key in (*tests, "ts")),
-            "try_variant_get(message, '$.ts', 'string') AS ts_text",
-        )
+        js.with_members(queue, "value", **{key: key for key in (*tests, "ts")})
+        .selectExpr("*", f"{typed('ts', 'string')} AS ts_text")
         .selectExpr("*", f"{_iso_instant('ts_text')} AS instant")
         .selectExpr(
             *queue.columns,
@@ -64,7 +59,8 @@ def _iso_instant(text: str) -> str:
     wall_clock = f"try_cast(IF({in_utc}, {text}, concat(left({text}, length({text}) - 6), 'Z')) AS timestamp)"
     minutes = f"(int(substr({text}, -5, 2)) * 60 + int(substr({text}, -2)))"
     offset = f"CASE WHEN {in_utc} THEN 0 WHEN substr({text}, -6, 1) = '-' THEN -{minutes} ELSE {minutes} END"
-    return f"IF({text} RLIKE r'{ISO_TIME}', timestamp_micros(unix_micros({wall_clock}) - {offset} * {clock.MINUTE}L), NULL)"
+    instant = f"timestamp_micros(unix_micros({wall_clock}) - {offset} * {clock.MINUTE}L)"
+    return f"IF({text} RLIKE r'{ISO_TIME}', {instant}, NULL)"
 
 
 def format_detections(events: DataFrame) -> DataFrame:
@@ -90,15 +86,7 @@ def parse_frames(queue: DataFrame, cameras: DataFrame | None = None) -> DataFram
     )
     encoded = typed("picture", "string")
     fields = (
-        js.with_object(queue.selectExpr("seq", "value"), "value", "message")
-        .selectExpr(
-            "seq",
-            "value",
-            "message IS NULL AS is_malformed",
-            f"{field('message', 'camera_id')} AS camera",
-            f"{field('message', 'ts')} AS ts",
-            f"{field('message', 'frame_b64')} AS picture",
-        )
+        js.with_members(queue, "value", camera="camera_id", ts="ts", picture="frame_b64")
         .selectExpr(
             "seq",
             "value",
@@ -115,7 +103,8 @@ def parse_frames(queue: DataFrame, cameras: DataFrame | None = None) -> DataFram
     else:
         fields = fields.join(cameras.selectExpr("id AS camera_id", "true AS is_known"), "camera_id", "left")
     is_jpeg = "startswith(image, X'FFD8') AND endswith(image, X'FFD9')"
-    status = f"coalesce(fault, CASE WHEN is_known IS NULL THEN 'unknown_camera' WHEN {is_jpeg} THEN 'ok' ELSE 'bad_image' END)"
+    status = f"""CASE WHEN fault IS NOT NULL THEN fault WHEN is_known IS NULL THEN 'unknown_camera'
+        WHEN {is_jpeg} THEN 'ok' ELSE 'bad_image' END"""
     decoded = dict(
         camera_id="camera_id",
         frame_ts="frame_ts",

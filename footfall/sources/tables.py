@@ -17,14 +17,14 @@ class Table:
 
     ``partitions`` maps each folder level to the expression that derives it from a row. These are the
     units that jobs read and replace, so their number follows the calendar, never the data.
-    ``subfolders`` are columns that divide a partition further.
+    ``subfolders`` divide a partition further in the same way.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
-    subfolders: tuple[str, ...] = ()
+    subfolders: Mapping[str, str] = field(default_factory=dict)
     sorted_by: tuple[str, ...] = ()
     format: str = "parquet"
 
@@ -121,8 +121,10 @@ PICTURES = Table(
     ),
     key=("seq",),
     partitions={"frame_date": clock.utc_date("frame_ts")},
-    subfolders=("camera_id",),
-    sorted_by=("frame_ts",),
+    # A folder for each camera would mean millions of small files. Cameras share a fixed number of
+    # folders instead, and lie together within the files, whose statistics let a reader skip the others.
+    subfolders={"camera_group": "pmod(camera_id, 16)"},
+    sorted_by=("camera_id", "frame_ts"),
 )
 FRAMES = Table("frames", dict(camera_id="bigint", frame_ts="timestamp"), partitions=PICTURES.partitions)
 TRACKS = Table(

@@ -8,7 +8,7 @@ folders are current::
     <root>/_versions/0000000012.json
 
 A run that stops before its version file changes nothing, several tables change together, and readers
-are never disturbed. Nothing is deleted: :meth:`Warehouse.unused_folders` lists what can go.
+are never disturbed. Nothing is deleted: :meth:`Warehouse.unused_paths` lists what can go.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,6 +32,7 @@ from footfall.session import prepare, scratch_folder
 from footfall.sources.files import Folder
 from footfall.sources.tables import Table
 
+_VERSIONS = "_versions/*.json"
 _PUBLISHING = threading.Lock()
 
 
@@ -107,19 +108,19 @@ class Warehouse:
         finally:
             transaction.release()
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read: replaced rows, stopped runs, writes under way."""
-        used = {write for contents in self._latest().tables.values() for write in contents.writes}
-        return [path for path in self.folder.matching("*/write=*") if path.rsplit("/", 1)[1] not in used]
+    def unused_paths(self) -> list[str]:
+        """What the current version does not read: old versions, replaced rows, stopped runs and writes under way."""
+        latest = self._latest()
+        used = {write for contents in latest.tables.values() for write in contents.writes}
+        folders = [path for path in self.folder.matching("*/write=*") if path.rsplit("/", 1)[1] not in used]
+        return folders + [path for path in self.folder.matching(_VERSIONS) if _version_number(path) < latest.number]
 
     def _latest(self) -> Version:
-        def is_missing(number: int) -> bool:
-            return not self.folder.exists(_version_file(number))
-
-        known, stride = self._version, 1
-        while not is_missing(known.number + stride):
-            stride *= 2
-        number = known.number + bisect_left(range(known.number + 1, known.number + stride), True, key=is_missing)
+        known = self._version
+        if not self.folder.exists(_version_file(known.number)) or self.folder.exists(_version_file(known.number + 1)):
+            number = _version_number(self.folder.last_name(_VERSIONS) or "0")
+        else:
+            number = known.number
         if number > known.number:
             stored = json.loads(self.folder.read_text(_version_file(number)))
             stored["tables"] = {name: Contents(**contents) for name, contents in stored["tables"].items()}
@@ -250,15 +251,15 @@ class Transaction(View):
 
     def _write(self, table: Table, rows: DataFrame, kept: Contents) -> Contents:
         write = f"write=w{uuid.uuid4().hex}"
-        levels = [*table.partitions, *table.subfolders]
+        levels = {**table.partitions, **table.subfolders}
         rows = rows.selectExpr(
             *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items()),
-            *(f"{value} AS {name}" for name, value in table.partitions.items() if name not in table.columns),
+            *(f"{value} AS {name}" for name, value in levels.items() if name not in table.columns),
         )
         if levels:
             # Small partitions get one file each, and a large one is split over many tasks.
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *table.sorted_by)
-        rows.write.save(self.folder.path(f"{table.name}/{write}"), table.format, partitionBy=levels)
+        rows.write.save(self.folder.path(f"{table.name}/{write}"), table.format, partitionBy=list(levels))
         if not table.partitions:
             return kept.plus(write, [""])
         found = self.folder.matching("/".join([table.name, write, *(f"{name}=*" for name in table.partitions)]))
@@ -284,3 +285,7 @@ def _is_in(table: Table, partitions: Collection[str]) -> str:
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
+
+
+def _version_number(path: str) -> int:
+    return int(PurePosixPath(path).stem)

@@ -66,7 +66,7 @@ class MinuteStats(StreamJob):
     name = "minute_stats"
 
     def step(self, change: Transaction, batch: DataFrame) -> None:
-        _add_up(change, MINUTE_STATS, minutes.minute_totals(batch), minutes.MEAN_EVENT_TIME)
+        _add_up(change, MINUTE_STATS, change.cache(minutes.minute_totals(batch)), minutes.MEAN_EVENT_TIME)
 
 
 class TrailingDwell(StreamJob):
@@ -75,14 +75,12 @@ class TrailingDwell(StreamJob):
     name = "trailing_dwell"
 
     def step(self, change: Transaction, batch: DataFrame) -> None:
-        totals = live.dwell_series(batch, CHECK_PERIOD).selectExpr(
-            "zone_id", "timestamp_micros(us) AS tick_ts", "exits", "dwell_total"
-        )
+        totals = live.dwell_series(change.cache(live.exit_groups(batch, CHECK_PERIOD)), CHECK_PERIOD)
         _add_up(change, TRAILING_DWELL, totals, "dwell_total / exits AS avg_dwell_seconds")
 
 
 def _add_up(change: Transaction, table: Table, totals: DataFrame, derived: str) -> None:
-    partitions = partitions_of(table, change.cache(totals))
+    partitions = partitions_of(table, totals)
     sums = (f"sum({name}) AS {name}" for name in totals.columns if name not in table.key)
     both = change.read(table, partitions).selectExpr(*totals.columns).union(totals)
     change.replace(table, both.groupBy(*table.key).agg(*exprs(*sums)).selectExpr("*", derived), partitions)
@@ -158,10 +156,8 @@ class HourlyOccupancy(StreamJob):
         rows = (
             kept.unionByName(redone)
             .join(levels, "zone_id")
-            .selectExpr("*", f"level - {later_net} - net AS start")
-            .selectExpr(
-                "*", hourly.HOUR_UTC, *hourly.STANDARD_OCCUPANCY, "start + net AS end_occupancy", "entries AS total_entries"
-            )
+            .selectExpr("*", f"level - {later_net} AS end_occupancy", f"level - {later_net} - net AS start")
+            .selectExpr("*", hourly.HOUR_UTC, *hourly.STANDARD_OCCUPANCY, "entries AS total_entries")
         )
         change.append(LEVEL_CHANGES, arrived)
         change.replace(ZONE_LEVELS, levels)

@@ -1,12 +1,10 @@
-"""Inputs for continuous jobs: folders that files arrive in, heartbeats, and replays of stored tables."""
+"""Inputs for continuous jobs: folders that files arrive in, and replays of stored tables."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from footfall.functions import clock
 from footfall.session import prepare, scratch_folder
 from footfall.sources.files import Folder
 from footfall.sources.messages import parse_detections
@@ -14,7 +12,9 @@ from footfall.sources.tables import EVENT_COLUMNS
 from footfall.streaming.job import StreamJob
 
 
-def watch_folder(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear under ``folder``, at most ``files_per_batch`` at a time."""
     reader = prepare(spark).readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
@@ -32,13 +32,6 @@ def queued_events(queue: DataFrame) -> DataFrame:
     return parse_detections(queue).where("reason IS NULL").selectExpr("seq AS id", *EVENT_COLUMNS)
 
 
-def with_heartbeat(stream: DataFrame, time_column: str, delay: timedelta = timedelta(0)) -> DataFrame:
-    """Add an empty row each second, ``delay`` behind the wall clock, so time passes when all cameras are silent."""
-    beats = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    beats = beats.selectExpr(f"{clock.shifted('`timestamp`', -clock.micros(delay))} AS {time_column}")
-    return stream.unionByName(beats, allowMissingColumns=True)
-
-
 def replay(job: StreamJob, rows: DataFrame, order: str, batches: int = 3) -> None:
     """Feed stored rows to a job as a stream in the order of a column, then finish it.
 

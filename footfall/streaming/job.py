@@ -8,12 +8,13 @@ the batch number are committed together, so a batch that Spark delivers again is
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from datetime import datetime, timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions import clock
 from footfall.jobs.upkeep import compact
@@ -33,6 +34,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self._working = threading.Lock()
 
     @abstractmethod
     def step(self, change: Transaction, batch: DataFrame) -> None:
@@ -42,10 +44,27 @@ class StreamJob(ABC):
         """Streaming operators to run ahead of :meth:`step`; none by default."""
         return stream
 
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Run until stopped, looking for new rows at the given period or the job's own."""
-        period = every or self.trigger_period
-        return self._writer(stream).trigger(processingTime=f"{clock.micros(period) // 1000} milliseconds").start()
+    def idle(self, change: Transaction, now: datetime) -> None:
+        """Declare what the mere passing of time changes; nothing by default."""
+
+    def run(self, stream: DataFrame, every: timedelta | None = None) -> None:
+        """Work until the query is stopped, looking for new rows at the given period or the job's own.
+
+        Spark starts no batch without rows. So whenever all that has arrived is handled, the job is told
+        the time on the wall clock, and timeouts pass even if every camera is silent.
+        """
+        period = clock.micros(every or self.trigger_period) // 1000
+        query = self._writer(stream).trigger(processingTime=f"{period} milliseconds").start()
+        try:
+            while query.isActive:
+                now = clock.instant()
+                query.processAllAvailable()
+                if query.isActive:
+                    with self._working, self.warehouse.transaction() as change:
+                        self.idle(change, now)
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle everything that has arrived, a short last batch included, and stop."""
@@ -54,15 +73,16 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, number: int) -> None:
         """Commit one numbered batch, unless that has been done."""
         last_batch = f"{self.name}.last_batch"
-        with self.warehouse.transaction() as change:
-            if number > change.mark(last_batch, -1):
-                self.step(change, batch)
-                change.set_mark(last_batch, number)
-            else:
-                self.skip(batch)
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in self.logs:
-                compact(self.warehouse, table)
+        with self._working:
+            with self.warehouse.transaction() as change:
+                if number > change.mark(last_batch, -1):
+                    self.step(change, batch)
+                    change.set_mark(last_batch, number)
+                else:
+                    self.skip(batch)
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in self.logs:
+                    compact(self.warehouse, table)
 
     def skip(self, batch: DataFrame) -> None:
         """Pass over a batch whose changes were committed before a stop."""
@@ -115,6 +135,9 @@ class OrderedJob(StreamJob):
         change.set_mark(f"{self.name}.newest", max(newest, change.mark(f"{self.name}.newest", newest)))
         self._release(change, change.read(self.held_rows).union(batch), newest - clock.micros(self.lateness))
 
+    def idle(self, change: Transaction, now: datetime) -> None:
+        self._release(change, change.read(self.held_rows), clock.micros(now - self.lateness))
+
     def finish(self) -> None:
         """Release the rows that were held back, and run the clock to its end."""
         with self.warehouse.transaction() as change:

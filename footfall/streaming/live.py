@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock
-from footfall.jobs.live import stored_rules
+from footfall.jobs.config import stored_places
 from footfall.operators import alerts, live, notifications
-from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, SNAPSHOT, ZONES, Table
+from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, SNAPSHOT, ZONE_THRESHOLDS, ZONES, Table
 from footfall.sources.warehouse import Transaction, Warehouse
 from footfall.streaming.job import OrderedJob, StreamJob
 
@@ -38,15 +38,20 @@ class LiveSnapshot(StreamJob):
 
     def step(self, change: Transaction, batch: DataFrame) -> None:
         newest = batch.selectExpr("unix_micros(max(ts))").first()[0]
-        if newest is None:
-            return
+        if newest is not None:
+            self._publish(change, batch, newest)
+
+    def idle(self, change: Transaction, now: datetime) -> None:
+        self._publish(change, SNAPSHOT_EVENTS.empty(change.spark), clock.micros(now))
+
+    def _publish(self, change: Transaction, batch: DataFrame, newest: int) -> None:
         newest = max(newest, change.mark(f"{self.name}.newest", newest))
         now = clock.from_micros(newest)
         zones = change.read(ZONES)
         events = change.read(SNAPSHOT_EVENTS).drop("inside").union(batch.selectExpr(*_EVENT))
-        kept = change.cache(
-            live.recent_last_events(events, zones, now).unionByName(live.recent_exits(events, now), allowMissingColumns=True)
-        )
+        last, exits = live.recent_last_events(events, zones, now), live.recent_exits(events, now)
+        # Last events come without their dwell, so an exit that is kept twice still counts once.
+        kept = change.cache(last.unionByName(exits, allowMissingColumns=True))
         figures = live.snapshot(live.present_tracks(kept, zones, now), live.recent_exits(kept, now))
         change.replace(SNAPSHOT, live.snapshot_documents(figures, now))
         change.replace(SNAPSHOT_EVENTS, kept)
@@ -84,8 +89,9 @@ def run_checks(
     last_check = clock.micros(through) // clock.micros(period) * clock.micros(period)
     if since is not None and last_check < clock.micros(since):
         return
-    raised = change.read(RAISED_ALERTS)
-    log = change.cache(alerts.state_changes(alerts.readings(events, through, period, since), stored_rules(change), raised))
+    thresholds, raised = change.read(ZONE_THRESHOLDS), change.read(RAISED_ALERTS)
+    values = alerts.readings(events, thresholds, through, period, since)
+    log = change.cache(alerts.state_changes(values, thresholds, stored_places(change), raised))
     change.append(ALERT_LOG, log)
     change.append(ALERT_OUTBOX, notifications.compose(log.where("state = 'triggered'")))
     change.replace(RAISED_ALERTS, alerts.raised_after(raised, log))

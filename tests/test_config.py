@@ -24,6 +24,10 @@ def with_camera(**fields) -> dict:
     return {"tenants": [{"id": 1, "cameras": [dict(id=1) | fields]}]}
 
 
+def as_stored(table, tables: dict[str, list[dict]]) -> list[tuple]:
+    return ordered(tuple(map(row.get, table.columns)) for row in tables[table.name])
+
+
 # Made-up documents, most of them broken on purpose.
 DOCUMENTS = {
     "malformed": ["", "[]", '{"tenants": [{"id": 1}]', '{"tenants": [{"id": 1}]} {}', "{'tenants': []}"],
@@ -92,7 +96,8 @@ def test_entries_are_counted(spark, folder):
                 counts[level] = len(entries)
         return row["doc_id"], status, *counts
 
-    assert rows(queries.config_validation(spark, folder)) == ordered(map(describe, by_hand.table(folder, "config_docs")))
+    expected = ordered(map(describe, by_hand.table(folder, "config_docs")))
+    assert rows(queries.config_validation(spark, folder)) == expected
 
 
 def test_applying_once_or_twice_gives_the_tables_of_an_entry_by_entry_merge(spark, folder, tmp_path):
@@ -102,7 +107,7 @@ def test_applying_once_or_twice_gives_the_tables_of_an_entry_by_entry_merge(spar
     for _ in range(2):
         sync_config(warehouse, warehouse.read(CONFIG_DOCS))
         for table in (TENANTS, CAMERAS, ZONES, ZONE_THRESHOLDS):
-            assert rows(warehouse.read(table)) == ordered(tuple(map(r.get, table.columns)) for r in expected[table.name])
+            assert rows(warehouse.read(table)) == as_stored(table, expected)
         refused = rows(warehouse.read(REFUSED_CONFIG_DOCS), "doc_id", "reason")
         assert refused == ordered(row for row in statuses if row[1] != "ok")
 
@@ -129,8 +134,8 @@ def test_cameras_are_marked_by_what_changed(spark, folder):
 
 
 def test_thresholds_can_be_replaced_alone(spark, folder):
-    expected = (tuple(map(row.get, ZONE_THRESHOLDS.columns)) for row in by_hand.applied_config(folder)["zone_thresholds"])
-    assert rows(queries.config_thresholds_replace(spark, folder)) == ordered(expected)
+    expected = as_stored(ZONE_THRESHOLDS, by_hand.applied_config(folder))
+    assert rows(queries.config_thresholds_replace(spark, folder)) == expected
 
 
 def test_redrawn_zones_gain_and_lose_boxes(spark, folder):

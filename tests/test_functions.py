@@ -25,13 +25,14 @@ def test_containment_on_random_rings_with_many_points_on_their_outlines(spark):
         .where(geometry.contains("outline", "(n % 13 / 2)", "(n div 13 / 2)"))
     )
     points = [(n % 13 / 2, n // 13 / 2) for n in range(169)]
-    expected = [(z["id"], n) for z in zones for n, point in enumerate(points) if by_hand.is_inside(z["polygon"], *point)]
+    expected = [(z["id"], n) for z in zones for n, xy in enumerate(points) if by_hand.is_inside(z["polygon"], *xy)]
     assert rows(inside, "id", "n") == expected
 
 
 def test_the_centroid_is_that_of_the_area_whichever_way_the_ring_runs(spark):
     hook = [(-9, 0), (-3, 0), (-3, 2), (-7, 2), (-7, 6), (-9, 6)]
-    zones = [zone(1, hook), zone(2, [hook[-1], *hook[::-1]], name=None), zone(3, [(0, 0), (1, 1), (2, 2)]), zone(4, None)]
+    line = [(0, 0), (1, 1), (2, 2)]
+    zones = [zone(1, hook), zone(2, [hook[-1], *hook[::-1]], name=None), zone(3, line), zone(4, None)]
     assert rows(outlines.label_positions(frame_of(spark, ZONES, zones))) == [
         (1, 20.0, -6.8, 2.2, -6, 2, "Zone 1: Zone 1"),
         (2, 20.0, -6.8, 2.2, -6, 2, "Zone 2: None"),
@@ -59,21 +60,25 @@ def test_zones_touch_by_a_corner_or_by_nesting_but_not_by_their_bounding_boxes(s
     ]
 
 
+def printed(spark, wording, values: list[float]) -> list[str]:
+    numbered = spark.createDataFrame(enumerate(values), "n long, v double")
+    return [words for _, words in rows(numbered, "n", wording("v"))]
+
+
 def test_one_decimal_follows_the_exact_value_of_a_double(spark):
     halves = [sign * n / 20 for n in range(400) for sign in (1.0, -1.0)]
     values = [*halves, *(math.nextafter(v, way) for v in halves for way in (-99, 99)), 1e15 + 0.25, 123456789.95, 1e20]
-    printed = spark.createDataFrame(enumerate(values), "n long, v double").selectExpr("n", text.one_decimal("v"))
-    assert [words for _, words in rows(printed)] == [f"{value:.1f}" for value in values]
+    assert printed(spark, text.one_decimal, values) == [f"{value:.1f}" for value in values]
 
 
 def test_minutes_and_seconds_go_down(spark):
-    values = [0.0, 59.99, 60.0, 125.5, -0.5, -61.0, 7200.25]
-    printed = spark.createDataFrame(enumerate(values), "n long, v double").selectExpr("n", text.minutes_and_seconds("v"))
-    assert [words for _, words in rows(printed)] == ["0m 0s", "0m 59s", "1m 0s", "2m 5s", "-1m 59s", "-2m 59s", "120m 0s"]
+    found = printed(spark, text.minutes_and_seconds, [0.0, 59.99, 60.0, 125.5, -0.5, -61.0, 7200.25])
+    assert found == ["0m 0s", "0m 59s", "1m 0s", "2m 5s", "-1m 59s", "-2m 59s", "120m 0s"]
 
 
 def test_calendar_fields_on_either_side_of_the_epoch(spark):
-    times = sorted(base + timedelta(hours=5, microseconds=step) for base in (clock.EPOCH, at(hours=36)) for step in (-1, 0))
+    midnights = (clock.EPOCH + timedelta(hours=5), at(hours=41))
+    times = [midnight + timedelta(microseconds=step) for midnight in midnights for step in (-1, 0)]
     fields = (clock.local_date, clock.local_hour, clock.local_weekday, clock.week_start, clock.iso_utc)
     found = rows(frame_of(spark, FRAMES, [frame(ts) for ts in times]), *(field("frame_ts") for field in fields))
     for ts, row in zip(times, found, strict=True):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from footfall.operators import graphs, heatmaps, walks
+import pytest
+
+from footfall.operators import gatherings, graphs, heatmaps
 from footfall.sources.tables import TRACKS
 from tests.compare import rows
 from tests.made_up import at, box, frame_of
@@ -14,20 +16,21 @@ from tests.made_up import at, box, frame_of
 def test_chains_across_many_slices_and_batches(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     chance = random.Random(5)
-    nodes, expected, ends = [], [], []
-    for step in range(300):
-        us = step * 9_000_000
-        numbers = chance.sample([0, 1, 2**62, 2**62 + 1], 3)
-        earlier = [end if chance.random() < 0.99 else None for end in ends] or [None] * 3
-        ends = [(1, us, n, *(e[3:5] if e else (us, n)), e[5] + 1 if e else 1) for n, e in zip(numbers, earlier, strict=True)]
-        nodes += [(1, us, n, *(e[1:3] if e else (None, None))) for n, e in zip(numbers, earlier, strict=True)]
-        expected += ends
+    nodes, expected, tails = [], [], [None] * 3
+    for us in range(0, 2_700_000_000, 9_000_000):
+        for lane, number in enumerate(chance.sample([0, 1, 2**62, 2**62 + 1], 3)):
+            goes_on = tails[lane] and chance.random() < 0.99
+            previous, start, position = tails[lane] if goes_on else ((None, None), (us, number), 0)
+            tails[lane] = (us, number), start, position + 1
+            nodes.append((1, us, number, *previous))
+            expected.append((1, us, number, *start, position + 1))
     schema = "camera_id long, us long, number long, previous_us long, previous_number long"
     assert max(row[-1] for row in expected) > 100
     assert rows(graphs.chain_positions(spark.createDataFrame(nodes, schema))) == sorted(expected)
 
 
-def test_components_across_blocks(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_across_blocks(spark, links_per_task):
     chance = random.Random(6)
     path = chance.sample(range(150), 150)
     links = [(1, a, b) for a, b in zip(path, path[1:], strict=False)]
@@ -38,7 +41,8 @@ def test_components_across_blocks(spark):
         expected = [group for group in expected if group not in touched] + [{(key, a), (key, b)}.union(*touched)]
 
     ends = (f"struct({end} AS n, {end} div 8 AS block, {end} % 8 AS slot) AS {end}" for end in "ab")
-    labelled = graphs.connected_components(spark.createDataFrame(links, "k int, a int, b int").selectExpr("k", *ends), ["k"])
+    graph = spark.createDataFrame(links, "k int, a int, b int").selectExpr("k", *ends)
+    labelled = graphs.connected_components(graph, ["k"], links_per_task)
     found = defaultdict(list)
     for key, node, component in rows(labelled, "k", "node.n", "string(component)"):
         found[key, component].append((key, node))
@@ -49,7 +53,7 @@ def test_a_queue_of_a_thousand_people_is_one_crowd(spark):
     numbers = random.Random(7).sample(range(1000), 1000)
     queueing = [box(at(), 40 * place, 0, None, box_no) for place, box_no in enumerate(numbers)]
     apart = [box(at(), 40 * place, 40.25, None, 1000 + place) for place in range(2)]
-    assert rows(walks.crowds(frame_of(spark, TRACKS, queueing + apart))) == [(1, at(), 0, 1000, 19980.0, 0.0)]
+    assert rows(gatherings.crowds(frame_of(spark, TRACKS, queueing + apart))) == [(1, at(), 0, 1000, 19980.0, 0.0)]
 
 
 def test_patches_join_by_sides_and_not_by_corners(spark):

@@ -36,7 +36,8 @@ def test_a_silent_hour_keeps_the_starting_level_even_below_zero(spark):
 def test_only_the_full_hour_figure_covers_the_time_before_the_first_event(spark):
     events = [*(event("enter", at(-5), track) for track in (1, 2, 3)), event("enter", at(minutes=30), 4)]
     assert noon_figures(spark, events) == (2.0, 4, 0.0, 1)
-    whole = hourly.full_hour_occupancy(frame_of(spark, ZONE_EVENTS, events), frame_of(spark, ZONES, [zone()]), at(), at())
+    zones = frame_of(spark, ZONES, [zone()])
+    whole = hourly.full_hour_occupancy(frame_of(spark, ZONE_EVENTS, events), zones, at(), at())
     assert rows(whole) == [(at(), 1, 3, 3.5, 4, 4)]
 
 
@@ -87,7 +88,8 @@ def test_a_backwards_range_is_refused(stocked):
 
 def test_the_sample_backlog_refreshes_its_hours(spark, data_dir):
     accepted = made_up.arrow(ZONE_EVENTS, by_hand.accepted_detections(by_hand.table(data_dir, "detections_raw")))
-    assert_same(queue_to_hourly_refresh(spark, data_dir), run_sql(data_dir, REFRESHED_HOURS_SQL, accepted_events=accepted))
+    expected = run_sql(data_dir, REFRESHED_HOURS_SQL, accepted_events=accepted)
+    assert_same(queue_to_hourly_refresh(spark, data_dir), expected)
 
 
 def test_a_stop_between_storing_the_backlog_and_its_hours_doubles_no_event(stocked, monkeypatch):

@@ -10,9 +10,10 @@ from urllib.parse import urlparse
 import pytest
 
 from footfall.jobs import live as jobs
+from footfall.jobs.config import stored_places
 from footfall.operators import alerts, live
 from footfall.plans.alerts import EXCEEDED_RULES_SQL, alert_messages
-from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, SNAPSHOT, ZONE_EVENTS
+from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, SNAPSHOT, ZONE_EVENTS, ZONE_THRESHOLDS
 from tests.compare import assert_same, rows, run_sql
 from tests.made_up import at, camera, event, zone
 
@@ -84,12 +85,13 @@ def test_an_emptied_zone_holds_its_alert_and_a_rerun_sends_nothing_twice(coming_
 
 def test_another_period_sees_other_moments(coming_and_going):
     jobs.replay_alerts(coming_and_going, at(hours=1), timedelta(minutes=2))
-    assert rows(coming_and_going.read(ALERT_LOG), "check_ts", "state") == [(at(0), "triggered"), (ONE_TIMED_OUT, "resolved")]
+    log = rows(coming_and_going.read(ALERT_LOG), "check_ts", "state")
+    assert log == [(at(0), "triggered"), (ONE_TIMED_OUT, "resolved")]
 
 
 def test_episodes_count_the_checks_with_and_without_a_value(coming_and_going):
     stored = coming_and_going.view()
-    found = alerts.episodes(stored.read(ZONE_EVENTS), jobs.stored_rules(stored), at(245))
+    found = alerts.episodes(stored.read(ZONE_EVENTS), stored.read(ZONE_THRESHOLDS), stored_places(stored), at(245))
     assert rows(found) == [(1, "occupancy", at(0), at(150), 3, 2, 2.0), (1, "occupancy", at(180), None, 3, 0, 2.0)]
 
 
@@ -114,5 +116,6 @@ def test_every_exceeded_rule_gets_its_message(spark, request, tables):
         }[rule["metric"]]
         subject = f"{icon} Alerta de {what} en {rule['zone_name']}"
         assert message[:6] == (rule["zone_id"], rule["metric"], pytest.approx(rule["value"]), colour, subject, title)
-        assert all(f"{part}" in message[6] for part in (rule["zone_name"], rule["camera_name"], f"{rule['threshold']:g}"))
+        named = rule["zone_name"], rule["camera_name"], f"{rule['threshold']:g}"
+        assert all(str(part) in message[6] for part in named)
         assert message[7]

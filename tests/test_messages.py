@@ -121,7 +121,8 @@ def test_each_detection_gets_its_reason_and_values(spark):
 
 
 def test_only_a_missing_tenant_becomes_the_default(spark):
-    parsed = parse_detections(frame_of(spark, DETECTIONS_RAW, queue(detection(tenant_id=...), detection(tenant_id=None))))
+    messages = queue(detection(tenant_id=...), detection(tenant_id=None))
+    parsed = parse_detections(frame_of(spark, DETECTIONS_RAW, messages))
     assert rows(parsed, "seq", "tenant_id") == [(1, 1), (2, None)]
 
 
@@ -143,7 +144,8 @@ def test_the_sample_queue_is_stored(spark, data_dir, query):
 
 
 def test_the_rest_of_the_sample_queue_is_quarantined(spark, data_dir):
-    judged = [(row["seq"], by_hand.detection(row["value"]), row["value"]) for row in by_hand.table(data_dir, "detections_raw")]
+    messages = by_hand.table(data_dir, "detections_raw")
+    judged = [(row["seq"], by_hand.detection(row["value"]), row["value"]) for row in messages]
     assert rows(detections_quarantine(spark, data_dir)) == ordered(row for row in judged if isinstance(row[1], str))
 
 
@@ -200,7 +202,8 @@ def test_decoding_twice_stores_each_frame_message_once(stocked):
 
 def test_the_sample_frames_are_decoded(spark, data_dir):
     camera_ids = {row["id"] for row in by_hand.table(data_dir, "cameras")}
-    assert rows(frame_queue_decode(spark, data_dir)) == decoded_by_hand(by_hand.table(data_dir, "frames_raw"), camera_ids)
+    expected = decoded_by_hand(by_hand.table(data_dir, "frames_raw"), camera_ids)
+    assert rows(frame_queue_decode(spark, data_dir)) == expected
 
 
 def test_frozen_runs_of_the_sample_frames(spark, data_dir):

@@ -46,7 +46,8 @@ def test_a_report_replaces_its_week_and_no_other(warehouse):
     expected = (
         "**Zona: Door (None)**\n\n**Zona: Till (None)**\n"
         "- Friday, 07:00: Ocupación Promedio: 0.2, Ocupación Máxima: 7, Estancia Promedio: 1.5 min, Total Entradas: 3\n"
-        "- Saturday, 07:00: Ocupación Promedio: 2.5, Ocupación Máxima: 2, Estancia Promedio: -0.0 min, Total Entradas: 3"
+        "- Saturday, 07:00: Ocupación Promedio: 2.5, Ocupación Máxima: 2, Estancia Promedio: -0.0 min, "
+        "Total Entradas: 3"
     )
     kept, written = rows(warehouse.read(WEEKLY_REPORTS))
     assert kept == (MONDAY, date(2025, 3, 5), "kept", "draft", None)

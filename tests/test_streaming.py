@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -47,7 +48,7 @@ def lose_power(*_):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_batches_that_split_instants_and_stops_before_and_after_a_commit(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_split_instants_and_stops_before_and_after_a_commit(spark, awkward_dir, tmp_path, monkeypatch, name):
     job_type, options, arrivals, output = CASES[name]
     arriving = run_sql(awkward_dir, arrivals)
     schema = spark.createDataFrame(arriving).schema
@@ -74,7 +75,9 @@ def test_batches_that_split_instants_and_stops_before_and_after_a_commit(spark,
 
     stored = restarted().warehouse.read(output)
     expected = run_sql(awkward_dir, STATEMENTS[name])
-    assert_same((snapshot_rows(stored) if output is tables.SNAPSHOT else stored).select(expected.column_names), expected)
+    if output is tables.SNAPSHOT:
+        stored = snapshot_rows(stored)
+    assert_same(stored.select(expected.column_names), expected)
 
 
 def test_ingest_takes_its_batch_size_flushes_the_rest_and_compacts(spark, stocked, tmp_path, monkeypatch):
@@ -97,7 +100,8 @@ def test_footage_waits_for_stragglers_sets_later_ones_aside_and_forgets_who_left
     inside, outside = (50, 50), (150, 50)
     batches = [[(0, inside), (8, outside)], [(4, outside), (30, outside)], [(2, outside), (31, outside)]]
     for number, batch in enumerate(batches):
-        transitions.process(frame_of(spark, tables.TRACKS, [box(at(second), *place) for second, place in batch]), number)
+        boxes = [box(at(second), *place) for second, place in batch]
+        transitions.process(frame_of(spark, tables.TRACKS, boxes), number)
     stored = transitions.warehouse.view()
     assert rows(stored.read(tables.FOOTAGE_EVENTS), "event", "ts") == [("enter", at(0)), ("exit", at(4))]
     assert rows(stored.read(transitions.late_rows), "frame_ts") == [(at(2),)]
@@ -114,18 +118,21 @@ def test_a_raised_alert_is_sent_once_and_old_events_are_forgotten(spark, stocked
     assert rows(warehouse.read(live.ALERT_EVENTS), "ts") == [(at(minutes=60),)]
 
 
-def test_heartbeats_expire_a_track_although_no_event_follows(spark, stocked, tmp_path):
+def test_a_running_job_expires_a_track_although_no_event_follows(spark, stocked, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     entered = event("enter", clock.instant() - timedelta(seconds=58))
     pq.write_table(made_up.arrow(tables.ZONE_EVENTS, [entered]), inbox / "0.parquet")
     warehouse = stocked(zones=[zone(ghost_timeout_minutes=1)])
-    stream = feeds.with_heartbeat(feeds.watch_folder(spark, inbox, tables.ZONE_EVENTS.schema), "ts")
-    query = live.GhostExpiries(warehouse).start(stream, every=timedelta(seconds=1))
-    try:
+    stream = feeds.watch_folder(spark, inbox, tables.ZONE_EVENTS.schema)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(live.GhostExpiries(warehouse).run, stream, timedelta(seconds=1))
         deadline = time.monotonic() + 90
-        while query.isActive and time.monotonic() < deadline and warehouse.read(live.GHOST_EXPIRIES).isEmpty():
-            time.sleep(0.5)
-    finally:
-        query.stop()
+        try:
+            while not running.done() and time.monotonic() < deadline and warehouse.read(live.GHOST_EXPIRIES).isEmpty():
+                time.sleep(0.5)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
     assert rows(warehouse.read(live.GHOST_EXPIRIES), "enter_id") == [(entered["id"],)]

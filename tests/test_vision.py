@@ -91,7 +91,8 @@ def test_the_overlay_shows_the_latest_picture_with_boxes_and_zones(scene, stocke
     assert seq == FRAME_COUNT - 1
     shown = base64.b64decode(drawing.find("{*}image").get("href").split(",")[1], validate=True)
     assert [(shown,)] == rows(scene.where(f"seq = {seq}"), "image")
-    assert sorted((float(r.get("x")), float(r.get("y"))) for r in drawing.iterfind(".//{*}rect")) == sorted(figures(seq))
+    corners = [(float(box.get("x")), float(box.get("y"))) for box in drawing.iterfind(".//{*}rect")]
+    assert sorted(corners) == sorted(figures(seq))
     assert [outline.get("stroke") for outline in drawing.iterfind("{*}polygon")] == ["blue"]
     assert [(label.get("x"), label.text) for label in drawing.iterfind("{*}text")] == [("50", "Zone 2: <Till> & co")]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -26,7 +28,7 @@ def test_a_failed_write_changes_no_table(spark, stocked):
         change.set_mark("done", True)
     assert rows(warehouse.read(TENANTS), "id") == [(1,)]
     assert warehouse.view().mark("done") is None
-    assert any("/tenants/" in folder for folder in warehouse.unused_folders())
+    assert any("/tenants/" in folder for folder in warehouse.unused_paths())
 
 
 def test_a_reader_keeps_its_version(spark, stocked):
@@ -48,6 +50,17 @@ def test_a_reopened_warehouse_finds_its_latest_version_and_its_export(spark, sto
     assert rows(Warehouse(spark, warehouse.folder.root).read(TENANTS), "id") == [(1,)]
 
 
+def test_nothing_that_is_listed_as_unused_is_needed(spark, stocked, tmp_path):
+    warehouse = stocked()
+    for tenant_id in range(3):
+        with warehouse.transaction() as change:
+            change.replace(TENANTS, tenants(spark, tenant_id))
+    unused = [path.rsplit("/", 1)[1] for path in warehouse.unused_paths()]
+    assert len(unused) == 4
+    shutil.copytree(warehouse.folder.root, tmp_path / "copy", ignore=shutil.ignore_patterns(*unused))
+    assert rows(Warehouse(spark, tmp_path / "copy").read(TENANTS), "id") == [(2,)]
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, stocked):
     warehouse = stocked(hourly_metrics=[hour_row(at(days=-1)), hour_row(at()), hour_row(at(), 2)])
     for entries in (7, 8):
