@@ -13,24 +13,17 @@ from footfall.operators.sites import zone_cameras
 FRAME = ("frame_ts", "camera_id")
 STAY = ("track_id", "zone_id", "camera_id")
 
-# Always true. Spark would infer it for just one side of a self-join, and then scan and shuffle twice.
-_HAS_FRAME = "frame_ts IS NOT NULL AND camera_id IS NOT NULL"
-
 
 def distinct_boxes(tracks: DataFrame) -> DataFrame:
     """Every box once, with or without a track id: its frame, ``box_no``, corners and centre ``cx, cy``."""
-    corners = (f"first({name}) AS {name}" for name in ("x1", "y1", "x2", "y2"))
-    return (
-        tracks.where(f"{_HAS_FRAME} AND box_no IS NOT NULL")
-        .groupBy(*FRAME, "box_no")
-        .agg(*exprs(*corners, f"first({CENTRE_X}) AS cx", f"first({CENTRE_Y}) AS cy"))
-    )
+    values = {"x1": "x1", "y1": "y1", "x2": "x2", "y2": "y2", "cx": CENTRE_X, "cy": CENTRE_Y}
+    return tracks.groupBy(*FRAME, "box_no").agg(*exprs(*(f"first({v}) AS {name}" for name, v in values.items())))
 
 
 def sightings(tracks: DataFrame) -> DataFrame:
     """Where each track stands in each frame (``cx, cy``). Of several boxes of a track the last one counts."""
     return (
-        tracks.where(f"{_HAS_FRAME} AND track_id IS NOT NULL")
+        tracks.where("track_id IS NOT NULL")
         .groupBy(*FRAME, "track_id")
         .agg(*exprs(f"max_by({CENTRE_X}, box_no) AS cx", f"max_by({CENTRE_Y}, box_no) AS cy"))
     )

@@ -11,6 +11,7 @@ from footfall.functions import exprs, geometry
 from footfall.operators.footage import distinct_boxes, zone_outlines
 from footfall.operators.graphs import connected_components
 from footfall.operators.ordered import over
+from footfall.session import reused
 
 CELL_PIXELS = 20
 
@@ -19,7 +20,7 @@ CELL = ("camera_id", "cell_x", "cell_y")
 
 def position_heatmap(tracks: DataFrame, zones: DataFrame, cell_pixels: int = CELL_PIXELS) -> DataFrame:
     """Boxes per cell, their share of the camera's, and how many of them no zone covers."""
-    boxes = _in_cells(tracks, cell_pixels)
+    boxes = reused(_in_cells(tracks, cell_pixels))
     outlines = zone_outlines(zones).withColumnRenamed("camera_id", "zone_camera_id")
     covers = F.expr(f"camera_id = zone_camera_id AND {geometry.contains('outline', 'cx', 'cy')}")
     return (
@@ -59,6 +60,7 @@ def hotspots(tracks: DataFrame, cell_pixels: int = CELL_PIXELS, density: int = 2
 
 def patches(cells: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
     """The keys and ``totals`` of each set of cells (``cell_x, cell_y``) that hang together by shared sides."""
+    cells = reused(cells)
     others = [name for name in cells.columns if name not in keys]
     node = f"""struct({", ".join(others)},
         struct(shiftright(cell_x, 5) AS x, shiftright(cell_y, 5) AS y) AS block,

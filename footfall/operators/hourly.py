@@ -189,6 +189,7 @@ def _dwell_pairs(events: DataFrame, hours: range | None) -> DataFrame:
     """
     hour = hour_number("ts")
     if hours is not None:
+        events = events.where(f"IF(event = 'enter', {hour} < {hours.stop}L, {hour} >= {hours.start}L)")
         hour = f"least(greatest({hour}, {hours.start - 1}L), {hours.stop}L)"
     per_track_hour = (
         events.where("event IN ('enter', 'exit') AND zone_id IS NOT NULL AND track_id IS NOT NULL")

@@ -57,7 +57,7 @@ def zone_flows(visits: DataFrame, zones: DataFrame, gap: timedelta = MOVE_GAP) -
     )
 
 
-def expected_stay(visits: DataFrame, zones: DataFrame, max_zones_per_task: int = 256) -> DataFrame:
+def expected_stay(visits: DataFrame, zones: DataFrame, max_zones_per_task: int = 1024) -> DataFrame:
     """The time that someone entering a zone will spend in its camera's zones, following the observed moves.
 
     This is the solution of ``E = mean stay + P E`` for each camera, with P the shares of onward moves.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import clock, exprs
-from footfall.session import materialize
+from footfall.session import materialize, reused
 
 EVENT_SLICE_SECONDS = "spark.footfall.eventSliceSeconds"
 FOOTAGE_SLICE_SECONDS = "spark.footfall.footageSliceSeconds"
@@ -75,6 +75,7 @@ def with_neighbours(
             *(f"{look} {in_slice} AS {name}" for name, look, _ in looks),
         )
         .selectExpr("*", "IF(_is_first OR _is_last, NULL, _slice) AS _lane")
+        .repartition(*keys, "_lane")
         .selectExpr(*rows.columns, *(f"IF({edge}, {look} {in_lane}, {name}) AS {name}" for name, look, edge in looks))
     )
 
@@ -124,14 +125,12 @@ def running_level(changes: DataFrame, keys: Sequence[str], *counts: str) -> Data
     """
     time_slice = event_slice(changes, "us")
     sums = exprs(*(f"sum({name}) AS {name}" for name in ("net", *counts)))
-    instants = changes.groupBy(*keys, "us").agg(*sums).selectExpr("*", f"{time_slice} AS _slice")
-    # The carries keep the counts too: only if both uses of the instants need the same columns do they share a shuffle.
+    instants = reused(changes.groupBy(*keys, "us").agg(*sums)).selectExpr("*", f"{time_slice} AS _slice")
     carries = (
         instants.groupBy(*keys, "_slice")
-        .agg(*sums, *exprs("min(us) AS first_us"))
+        .agg(*exprs("sum(net) AS net", "min(us) AS first_us"))
         .selectExpr(
             *keys,
-            *counts,
             "_slice",
             f"sum(net) {over(keys, ['_slice'], BEFORE_HERE)} AS net",
             f"lead(first_us) {over(keys, ['_slice'])} AS _resumes_us",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.geometry import squared_distance
 from footfall.operators.ordered import over
+from footfall.session import reused
 
 # The grid covers pictures of up to this many pixels a side. Anything outside shares the border
 # cells, which keeps results exact and bounds the number of cells that one row can ask for.
@@ -62,6 +63,7 @@ def close_pairs(points: DataFrame, keys: Sequence[str], identity: str, radius: f
     A point looks only to its right; ``identity`` settles who looks when two are level.
     """
     size = 4 * radius
+    points = reused(points.selectExpr(*keys, identity, "cx", "cy"))
     a, b = (points.selectExpr(*keys, f"{identity} AS {end}", f"cx AS {end}_x", f"cy AS {end}_y") for end in "ab")
     looking = in_covered_cells(a, ("a_x", f"a_x + {radius}D"), (f"a_y - {radius}D", f"a_y + {radius}D"), size)
     is_close = f"{squared_distance('a_x', 'a_y', 'b_x', 'b_y')} <= {radius * radius}D"

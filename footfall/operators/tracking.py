@@ -15,7 +15,7 @@ from footfall.operators.footage import FRAME, distinct_boxes, frame_clock, frame
 from footfall.operators.graphs import chain_positions
 from footfall.operators.proximity import mutual_best, within_reach
 from footfall.operators.walks import NEAR_PIXELS, RUN_GAP, runs
-from footfall.session import materialize
+from footfall.session import materialize, reused
 
 BOX_CELL_PIXELS = 256.0
 
@@ -32,22 +32,25 @@ def retrack_boxes(
     Two boxes are linked if each overlaps the other most. Every box gets the first box of its chain
     (``start_ts, start_box_no``) and its position in it. An empty frame ends all chains.
     """
-    node = ("unix_micros(frame_ts) AS us", "box_no AS number", "camera_id")
-    boxes = distinct_boxes(tracks.where("x2 > x1 AND y2 > y1")).selectExpr(
-        *node, "frame_ts", "struct(x1, y1, x2, y2) AS box"
-    )
+    solid = distinct_boxes(tracks.where("x2 > x1 AND y2 > y1"))
+    boxes = reused(solid.selectExpr("camera_id", "frame_ts", "box_no AS number", "x1", "y1", "x2", "y2"))
     steps = frame_clock(frame_times(frames, tracks)).where(
         f"{clock.micros_between('frame_ts', 'next_ts')} <= {clock.micros(gap)}"
     )
     earlier = boxes.join(steps, list(FRAME)).selectExpr(
-        "camera_id", "unix_micros(next_ts) AS us", "us AS previous_us", "number AS previous_number", "box AS was"
+        "camera_id",
+        "unix_micros(next_ts) AS us",
+        "unix_micros(frame_ts) AS previous_us",
+        "number AS previous_number",
+        "struct(x1, y1, x2, y2) AS was",
     )
+    later = boxes.selectExpr("camera_id", "unix_micros(frame_ts) AS us", "number", "struct(x1, y1, x2, y2) AS box")
     # The centre of a box that overlaps enough is at most this many of the box's own widths and heights away.
     reach = (1 - min_overlap) / (2 * min_overlap) + 1e-6
     candidates = (
         within_reach(
             earlier,
-            boxes,
+            later,
             ["us", "camera_id"],
             origin=geometry.centre("was"),
             reach=(f"(was.x2 - was.x1) * {reach}D", f"(was.y2 - was.y1) * {reach}D"),
@@ -57,7 +60,8 @@ def retrack_boxes(
         .selectExpr(*_LINK, f"{geometry.overlap_ratio('was', 'box')} AS overlap")
         .where(f"overlap >= {min_overlap}D")
     )
-    return _chains(tracks.selectExpr(*node).distinct(), candidates, "overlap DESC").selectExpr(
+    nodes = tracks.selectExpr("unix_micros(frame_ts) AS us", "box_no AS number", "camera_id").distinct()
+    return _chains(nodes, candidates, "overlap DESC").selectExpr(
         "camera_id",
         "timestamp_micros(us) AS frame_ts",
         "int(number) AS box_no",

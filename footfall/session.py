@@ -1,4 +1,4 @@
-"""Spark session settings and the shared folder for intermediate results."""
+"""Spark session settings, and ways to keep, share and spread intermediate results."""
 
 from __future__ import annotations
 
@@ -79,3 +79,12 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
     return rows.repartition(cores) if is_few_files and rows.rdd.getNumPartitions() < cores else rows
+
+
+def reused(rows: DataFrame) -> DataFrame:
+    """Let the several uses of ``rows`` in one query share their scan and shuffles.
+
+    Spark shares only plans that are identical, and would otherwise push different filters and column
+    lists down from each use. Nothing is pushed through a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

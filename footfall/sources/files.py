@@ -12,12 +12,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_type(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}".rstrip("/")
 
+    def require(self) -> str:
+        """The folder's absolute name. Raises ``FileNotFoundError`` if there is no such folder."""
+        if not self.exists(""):
+            raise FileNotFoundError(self.root)
+        return self._files.makeQualified(self._hadoop("")).toString()
+
     def exists(self, relative: str) -> bool:
         return self._files.exists(self._hadoop(relative))
 

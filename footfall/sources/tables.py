@@ -32,12 +32,6 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
-    @property
-    def partition_path(self) -> str:
-        """Expression for the folder of a row, such as ``event_date=2025-03-07/event_hour=5``."""
-        levels = (f"concat('{name}=', string({value}))" for name, value in self.partitions.items())
-        return f"concat_ws('/', array({', '.join(levels)}))"
-
     def named(self, name: str, **changes) -> Table:
         """Another table like this one."""
         return replace(self, name=name, **changes)

@@ -21,6 +21,7 @@ from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from pathlib import PurePosixPath
 from typing import Any
 
@@ -84,7 +85,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, export: str | None = None):
         self.spark = prepare(spark)
         self.folder = Folder(spark, root)
-        self._version = Version(export=export and str(export))
+        self._version = Version(export=export and Folder(spark, export).require())
 
     @classmethod
     def scratch(cls, spark: SparkSession, export: str | None = None) -> Warehouse:
@@ -161,30 +162,39 @@ class View:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or only those of some partitions; other folders are not even listed."""
-        exported = self.read_exported(table)
-        if partitions is not None:
+        written, exported = self._written(table, partitions), self._exported(table)
+        if exported is not None and partitions is not None:
             exported = exported.where(_is_in(table, partitions))
-        return self.read_written(table, partitions).union(exported)
+        return self._together(table, written, exported)
 
     def read_written(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The part of a table that jobs have written."""
-        contents = self.version.contents(table)
+        return self._together(table, self._written(table, partitions))
+
+    def read_exported(self, table: Table) -> DataFrame:
+        """The part of a table that still lies in the export."""
+        return self._together(table, self._exported(table))
+
+    def _together(self, table: Table, *parts: DataFrame | None) -> DataFrame:
+        present = [part for part in parts if part is not None]
+        return reduce(lambda a, b: a.union(b), present) if present else table.empty(self.spark)
+
+    def _written(self, table: Table, partitions: Collection[str] | None) -> DataFrame | None:
         paths = [
             self.folder.path(f"{table.name}/{write}/{partition}")
-            for write, held in contents.writes.items()
+            for write, held in self.version.contents(table).writes.items()
             for partition in held
             if partitions is None or partition in partitions
         ]
         if not paths:
-            return table.empty(self.spark)
-        reader = self.spark.read.schema(table.schema).option("basePath", self.folder.path(table.name))
-        return reader.load(paths, table.format).selectExpr(*table.columns)
+            return None
+        rows = self.spark.read.load(paths, table.format, table.schema, basePath=self.folder.path(table.name))
+        return rows.selectExpr(*table.columns)
 
-    def read_exported(self, table: Table) -> DataFrame:
-        """The part of a table that still lies in the export."""
+    def _exported(self, table: Table) -> DataFrame | None:
         contents, export = self.version.contents(table), self.version.export
         if not (export and contents.uses_export and Folder(self.spark, export).exists(f"{table.name}.parquet")):
-            return table.empty(self.spark)
+            return None
         rows = table.read_export(self.spark, export)
         return rows.where(f"NOT {_is_in(table, contents.replaced)}") if contents.replaced else rows
 
@@ -280,7 +290,13 @@ def not_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def _is_in(table: Table, partitions: Collection[str]) -> str:
-    return f"({table.partition_path} IN ({', '.join(map(repr, sorted(partitions)))}))" if partitions else "false"
+    """The condition that a row belongs to one of the partitions."""
+
+    def belongs(partition: str) -> str:
+        levels = (level.split("=") for level in partition.split("/") if level)
+        return " AND ".join(f"{table.partitions[name]} = '{value}'" for name, value in levels) or "true"
+
+    return f"({' OR '.join(map(belongs, sorted(partitions))) or 'false'})"
 
 
 def _version_file(number: int) -> str:

@@ -44,7 +44,8 @@ def replay(job: StreamJob, rows: DataFrame, order: str, batches: int = 3) -> Non
     shares = ", ".join(f"{number / batches}D" for number in range(1, batches + 1))
     ends = rows.selectExpr(f"percentile_approx({position}, array({shares}), {100 * batches})").first()[0] or [0]
     batch_number = " + ".join(["0", *(f"int({position} > {end}L)" for end in ends[:-1])])
-    rows.selectExpr("*", f"{batch_number} AS batch").write.partitionBy("batch").parquet(folder.path("waiting"))
+    numbered = rows.selectExpr("*", f"{batch_number} AS batch")
+    numbered.write.partitionBy("batch").parquet(folder.path("waiting"))
     for number in range(batches):
         if folder.exists(f"waiting/batch={number}"):
             folder.move(f"waiting/batch={number}", f"inbox/{number}")
