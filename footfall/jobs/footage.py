@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions import exprs
-from footfall.operators import footage, hourly, vision
+from footfall.operators import detection, footage, hourly, overlays
 from footfall.session import materialize
 from footfall.sources.messages import format_detections, parse_frames
 from footfall.sources.tables import (
@@ -45,10 +45,10 @@ def detect_and_track(warehouse: Warehouse, pictures: DataFrame) -> DataFrame:
 
     Gives one row per tracked box, and one with a null box for each frame without people.
     """
-    small = materialize(vision.thumbnails(pictures))
+    small = materialize(detection.thumbnails(pictures))
     frames = small.selectExpr(*FRAMES.columns)
-    boxes = materialize(vision.detect_people(small))
-    tracks = materialize(vision.track_boxes(frames, boxes).selectExpr(*TRACKS.columns))
+    boxes = materialize(detection.detect_people(small))
+    tracks = materialize(detection.track_boxes(frames, boxes).selectExpr(*TRACKS.columns))
     with warehouse.transaction() as change:
         dates = partitions_of(FRAMES, frames)
         for table, rows in ((FRAMES, frames), (TRACKS, tracks)):
@@ -58,11 +58,11 @@ def detect_and_track(warehouse: Warehouse, pictures: DataFrame) -> DataFrame:
 
 def annotate_latest(warehouse: Warehouse, pictures: DataFrame) -> None:
     """Keep an overlay of each camera's latest picture. A stored overlay gives way only to a picture as new."""
-    small = materialize(vision.thumbnails(pictures))
-    boxes = vision.detect_people(vision.latest_scenes(small))
+    small = materialize(detection.thumbnails(pictures))
+    boxes = detection.detect_people(detection.latest_scenes(small))
     with warehouse.transaction() as change:
         stored = change.read(ANNOTATED_FRAMES).selectExpr("struct(*) AS drawing", "false AS is_fresh")
-        fresh = vision.annotate(pictures, small, boxes, change.read(ZONES)).selectExpr("struct(*)", "true")
+        fresh = overlays.annotate(pictures, small, boxes, change.read(ZONES)).selectExpr("struct(*)", "true")
         newest = exprs("max_by(drawing, struct(drawing.frame_ts, is_fresh)) AS drawing")
         kept = stored.union(fresh).groupBy("drawing.camera_id").agg(*newest)
         change.replace(ANNOTATED_FRAMES, kept.selectExpr("drawing.*"))

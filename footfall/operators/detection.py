@@ -1,4 +1,4 @@
-"""From pictures to tracked boxes and overlays.
+"""From pictures to tracked boxes.
 
 The detector needs no trained model: a fixed camera sees the same background all day, and whatever
 differs from it in an upright patch is taken for a person. Boxes from any other detector can be given
@@ -13,30 +13,16 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from footfall.functions import clock, exprs, geometry, jpeg
+from footfall.functions import clock, exprs, jpeg
 from footfall.functions.jpeg import BLOCK_PIXELS
-from footfall.functions.text import filled, joined_in_order, markup_safe, pick
 from footfall.operators.footage import FRAME
 from footfall.operators.heatmaps import patches
 from footfall.operators.ordered import over
-from footfall.operators.outlines import with_labels
 from footfall.operators.tracking import retrack_boxes
 
 # The picture reader travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(jpeg)
 
-# Overlay colours of zones 1 to 6; all others are white.
-ZONE_COLOURS = ("lime", "blue", "orange", "cyan", "magenta", "yellow")
-
-OVERLAY = (
-    '<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 {} {}">'
-    '<image width="100%" height="100%" preserveAspectRatio="none" href="data:image/jpeg;base64,{}"/>'
-    '{}<svg viewBox="0 0 {} {}" preserveAspectRatio="none">{}</svg></svg>'
-)
-OUTLINE = '<polygon points="{}" fill="{}" fill-opacity="0.2" stroke="{}" stroke-width="2"/>'
-LABEL = '<text x="{}" y="{}" fill="{}" font-size="12">{}</text>'
-BOX = '<rect x="{}" y="{}" width="{}" height="{}" fill="none" stroke="red" vector-effect="non-scaling-stroke"/>'
-
 
 def thumbnails(pictures: DataFrame) -> DataFrame:
     """Per frame, the ``width``, ``height`` and block ``shades`` of its first picture; null if that is unreadable."""
@@ -105,59 +91,3 @@ def latest_scenes(small: DataFrame) -> DataFrame:
     timed = small.where("shades IS NOT NULL").selectExpr("*", f"{clock.floor_to('frame_ts', clock.HOUR)} AS hour")
     last_hours = timed.groupBy("camera_id").agg(*exprs("max(hour) AS hour"))
     return timed.join(last_hours, ["camera_id", "hour"], "left_semi").drop("hour")
-
-
-def annotate(
-    pictures: DataFrame, small: DataFrame, boxes: DataFrame, zones: DataFrame, width: int = 640, height: int = 360
-) -> DataFrame:
-    """Each camera's latest readable picture as an SVG, with its boxes, zone outlines and labels drawn on it.
-
-    Zones are in pixels of a ``width`` by ``height`` view, to which the picture and its boxes are scaled.
-    """
-    latest = (
-        small.where("shades IS NOT NULL")
-        .groupBy("camera_id")
-        .agg(*exprs(*(f"max_by({name}, frame_ts) AS {name}" for name in ("frame_ts", "width", "height"))))
-    )
-    shown = (
-        pictures.join(latest, list(FRAME))
-        .groupBy(*FRAME, "width", "height")
-        .agg(*exprs("min(seq) AS seq", "min_by(image, seq) AS image"))
-    )
-    drawn_boxes = _box_shapes(boxes.join(latest, list(FRAME), "left_semi"))
-    svg = filled(
-        OVERLAY,
-        str(width),
-        str(height),
-        r"replace(base64(image), '\r\n', '')",
-        "coalesce(zone_shapes, '')",
-        "width",
-        "height",
-        "coalesce(box_shapes, '')",
-    )
-    counts = ("coalesce(boxes, 0) AS boxes", "coalesce(zones, 0) AS zones")
-    return (
-        shown.join(drawn_boxes, "camera_id", "left")
-        .join(_zone_shapes(zones), "camera_id", "left")
-        .selectExpr("camera_id", "frame_ts", "seq", *counts, f"{svg} AS svg")
-    )
-
-
-def _box_shapes(boxes: DataFrame) -> DataFrame:
-    return (
-        boxes.selectExpr("*", f"{filled(BOX, 'x1', 'y1', 'x2 - x1', 'y2 - y1')} AS shape")
-        .groupBy("camera_id")
-        .agg(*exprs("count(*) AS boxes", f"{joined_in_order('shape', 'box_no', '')} AS box_shapes"))
-    )
-
-
-def _zone_shapes(zones: DataFrame) -> DataFrame:
-    colour = f"IF(id >= 1 AND id <= {len(ZONE_COLOURS)}, {pick(ZONE_COLOURS, 'int(id)')}, 'white')"
-    points = "array_join(transform(polygon, v -> concat(v.x, ',', v.y)), ' ')"
-    label = filled(LABEL, "label_x", "label_y", colour, markup_safe("label"))
-    return (
-        with_labels(zones.where(geometry.is_drawn("polygon")))
-        .selectExpr("*", f"concat_ws('', {filled(OUTLINE, points, colour, colour)}, {label}) AS shape")
-        .groupBy("camera_id")
-        .agg(*exprs("count(*) AS zones", f"{joined_in_order('shape', 'id', '')} AS zone_shapes"))
-    )

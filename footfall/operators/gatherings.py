@@ -29,25 +29,31 @@ def companions(
     ones, moment by moment: a moment is as long as the gap, so a track is in just one run during it.
     """
     moments = _moments_of_runs(tracks, gap)
-    a, b = (
-        moments.withColumnsRenamed({"track_id": f"track_{end}", "first_ts": f"first_ts_{end}", "times": f"times_{end}"})
-        for end in "ab"
-    )
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for end in "ab":
+            renamed = (f"{name} AS {name}_{end}" for name in columns)
+            side = moments.selectExpr("moment", f"track_id AS track_{end}", "camera_id", *renamed)
+            pairs = pairs.join(side, ["moment", f"track_{end}", "camera_id"])
+        return pairs
+
     pair = ["camera_id", "track_a", "first_ts_a", "track_b", "first_ts_b"]
-    often_close = (
+    close = (
         close_pairs(sightings(tracks), FRAME, "track_id", radius)
         .selectExpr("*", f"{_moment('frame_ts', gap)} AS moment", "least(a, b) AS track_a", "greatest(a, b) AS track_b")
         .groupBy("moment", "camera_id", "track_a", "track_b")
         .agg(*exprs("count(*) AS close_frames"))
-        .join(a, ["moment", "track_a", "camera_id"])
-        .join(b, ["moment", "track_b", "camera_id"])
+    )
+    both_run = f"sequence({_moment('greatest(first_ts_a, first_ts_b)', gap)}, {_moment('parted_ts', gap)})"
+    often_close = (
+        with_both(close, "first_ts", "last_ts")
         .groupBy(*pair)
-        .agg(*exprs("sum(close_frames) AS close_frames"))
+        .agg(*exprs("sum(close_frames) AS close_frames", "min(least(last_ts_a, last_ts_b)) AS parted_ts"))
         .where(f"close_frames >= {min_close_frames}")
+        .selectExpr(*pair, "close_frames", f"explode({both_run}) AS moment")
     )
     return (
-        often_close.join(a, ["first_ts_a", "track_a", "camera_id"])
-        .join(b, ["first_ts_b", "moment", "track_b", "camera_id"])
+        with_both(often_close, "times")
         .groupBy(*pair, "close_frames")
         .agg(*exprs("sum(size(array_intersect(times_a, times_b))) AS shared_frames"))
         .where(f"close_frames >= shared_frames * {min_close_share}BD")
@@ -56,7 +62,7 @@ def companions(
 
 
 def _moments_of_runs(tracks: DataFrame, gap: timedelta) -> DataFrame:
-    """Per track and moment, the frame ``times`` that show it and the ``first_ts`` of its run."""
+    """Per track and moment, the frame ``times`` that show it and the ``first_ts`` and ``last_ts`` of its run."""
     seen = materialize(
         tracks.where("track_id IS NOT NULL")
         .groupBy(*exprs(f"{_moment('frame_ts', gap)} AS moment", *WALKER))
@@ -64,7 +70,7 @@ def _moments_of_runs(tracks: DataFrame, gap: timedelta) -> DataFrame:
     )
     pieces = seen.selectExpr(*WALKER, "array_min(times) AS first_ts", "array_max(times) AS last_ts")
     covered = merge_into_runs(pieces, gap).selectExpr(
-        *WALKER, "first_ts", f"explode(sequence({_moment('first_ts', gap)}, {_moment('last_ts', gap)})) AS moment"
+        "*", f"explode(sequence({_moment('first_ts', gap)}, {_moment('last_ts', gap)})) AS moment"
     )
     return materialize(seen.join(covered, ["moment", *WALKER]))
 

@@ -15,6 +15,7 @@ from footfall.operators.sites import SITE, zone_cameras
 from footfall.session import materialize
 
 MOVE_GAP = timedelta(seconds=60)
+STEPS_PER_TASK = 1_000_000
 
 
 def onward_steps(visits: DataFrame, zones: DataFrame, gap: timedelta = MOVE_GAP) -> DataFrame:
@@ -57,15 +58,17 @@ def zone_flows(visits: DataFrame, zones: DataFrame, gap: timedelta = MOVE_GAP) -
     )
 
 
-def expected_stay(visits: DataFrame, zones: DataFrame, max_zones_per_task: int = 1024) -> DataFrame:
+def expected_stay(visits: DataFrame, zones: DataFrame, max_zones_per_task: int = 4096) -> DataFrame:
     """The time that someone entering a zone will spend in its camera's zones, following the observed moves.
 
     This is the solution of ``E = mean stay + P E`` for each camera, with P the shares of onward moves.
     Cameras with up to ``max_zones_per_task`` zones are solved directly, larger ones by iterating in Spark.
     """
     steps = materialize(onward_steps(visits, zones))
-    large = steps.groupBy("camera_id").agg(*exprs("count(DISTINCT zone_id) AS zones")).where(
-        f"zones > {max_zones_per_task}"
+    large = (
+        steps.groupBy("camera_id")
+        .agg(*exprs("count(DISTINCT zone_id) AS zones", "count(*) AS steps"))
+        .where(f"zones > {max_zones_per_task} OR steps > {STEPS_PER_TASK}")
     )
     if large.isEmpty():
         return _solve_directly(steps)

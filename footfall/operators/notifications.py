@@ -11,7 +11,7 @@ from footfall.functions.text import filled, markup_safe, minutes_and_seconds, qu
 CRITICAL_ICON, CRITICAL_COLOUR = "🚨", "#DC2626"
 WARNING_ICON, WARNING_COLOUR = "⚠️", "#F59E0B"
 
-# Subject and title per metric, which recipients' mail filters match on.
+# The fixed subject and title of each metric's notification.
 OCCUPANCY_SUBJECT = "{} Alerta de Ocupación: {} personas en {}"
 OCCUPANCY_TITLE = "Alta Ocupación Detectada"
 DWELL_SUBJECT = "{} Alerta de Permanencia: {} en {}"
@@ -19,6 +19,7 @@ DWELL_TITLE = "Tiempo de Permanencia Extendido"
 OTHER_SUBJECT = "{} Alerta del Sistema"
 OTHER_TITLE = "Alerta Detectada"
 
+# The message and the recommendation of each.
 OCCUPANCY_MESSAGE = "Hay {} personas en la zona {}, vista por la cámara {}. El umbral es {}."
 OCCUPANCY_ADVICE = "Abra otro punto de atención o reparta a los clientes entre las zonas libres."
 DWELL_MESSAGE = "La estancia media reciente es de {} en la zona {}, vista por la cámara {}. El umbral es {}."

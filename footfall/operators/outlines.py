@@ -8,7 +8,7 @@ from footfall.functions import exprs, geometry, once
 from footfall.functions.text import filled, shown
 from footfall.operators.footage import distinct_boxes
 from footfall.operators.proximity import cell, in_covered_cells, join_on_grid
-from footfall.session import materialize
+from footfall.session import materialize, spread
 
 LABEL = "Zone {}: {}"
 
@@ -43,8 +43,9 @@ def audit_polygons(zones: DataFrame, cell_pixels: float = 160.0) -> DataFrame:
         WHEN size(array_distinct(polygon)) < 3 THEN 'too_few'
         WHEN {geometry.is_flat("outline")} THEN 'flat'
         WHEN {geometry.crosses_itself("outline")} THEN 'self_crossing' ELSE 'ok' END"""
-    judged = (
-        zones.selectExpr("id AS zone_id", "camera_id", "polygon", once(ring=geometry.without_repeats("polygon")))
+    judged = materialize(
+        spread(zones)
+        .selectExpr("id AS zone_id", "camera_id", "polygon", once(ring=geometry.without_repeats("polygon")))
         .selectExpr("*", once(outline=geometry.outline("ring")))
         .selectExpr("zone_id", "camera_id", "outline", once(status=status))
     )

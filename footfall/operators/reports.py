@@ -11,7 +11,7 @@ from footfall.functions import clock, exprs
 from footfall.functions.text import filled, joined_in_order, one_decimal, pick, shown
 from footfall.operators.ordered import with_positions
 
-# The wording of a section, which readers of the stored reports rely on.
+# The fixed wording of a section: its header, the line of an hour, and the names of the days.
 SECTION_HEADER = "**Zona: {} ({})**"
 HOUR_LINE = "- {}, {}: Ocupación Promedio: {}, Ocupación Máxima: {}, Estancia Promedio: {} min, Total Entradas: {}"
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")

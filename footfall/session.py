@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# What the jobs rely on, in whichever session they run.
-REQUIRED_SETTINGS = {
+# A key written twice in a message is legal JSON, and its last value counts. Results depend on this.
+DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# What the plans are designed for, applied to any session that does not say otherwise.
+PLAN_SETTINGS = {
     # No join carries a broadcast hint. Spark broadcasts a side only when its size is under the
     # threshold; beyond that it shuffles and splits the partitions of a hot camera or zone.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A key written twice in a message is legal JSON, and its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Cached results get the same treatment, and are not written out as a file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A megabyte of these narrow rows is a lot of sorting, so small batches are spread more thinly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 # What a session made here starts from.
@@ -28,7 +33,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default type this one has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Continuous jobs plan the same steps batch after batch; these keep that cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -45,9 +50,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply :data:`REQUIRED_SETTINGS` to a session that was made elsewhere."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Make any session ready for the jobs. Of the plan settings, those that it already has are left alone."""
+    spark.conf.set(DUPLICATE_JSON_KEYS, "true")
+    for key, value in PLAN_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
