@@ -144,13 +144,12 @@ def episodes(
     events: DataFrame, thresholds: DataFrame, places: DataFrame, until: datetime, period: timedelta = CHECK_PERIOD
 ) -> DataFrame:
     """One row per alert: when it fired and cleared, its peak, and its checks with and without a value."""
-    in_order = over(RULE, ["us"])
     return (
         _judged(readings(events, thresholds, until, period), thresholds)
         .selectExpr(
             "*",
             f"count_if(above AND NOT was_above) {over(RULE, ['us'], UP_TO_HERE)} AS episode",
-            f"lead(us) {in_order} AS next_us",
+            f"lead(us) {over(RULE, ['us'])} AS next_us",
         )
         .where("above")
         .groupBy(*RULE, "episode")
@@ -203,12 +202,12 @@ def threshold_sweep(
 
 
 def _judged(values: DataFrame, thresholds: DataFrame, raised: DataFrame | None = None) -> DataFrame:
-    rules = _limits(thresholds)
+    limited = values.join(_limits(thresholds), list(RULE))
     if raised is None:
-        rules = rules.selectExpr("*", "false AS was_raised")
+        limited = limited.selectExpr("*", "false AS was_raised")
     else:
-        rules = rules.join(raised.selectExpr(*RULE, "true AS was_raised"), list(RULE), "left")
-    return values.join(rules, list(RULE)).selectExpr(
+        limited = limited.join(raised.selectExpr(*RULE, "true AS was_raised"), list(RULE), "left")
+    return limited.selectExpr(
         "*",
         "value > threshold AS above",
         f"coalesce(lag(value > threshold) {over(RULE, ['us'])}, was_raised, false) AS was_above",

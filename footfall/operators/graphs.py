@@ -2,7 +2,7 @@
 
 Nearly all links are short, so one shuffle brings them together and NumPy resolves them within the
 tasks, on bounded portions. Only links that cross portions go on to repeated joins, whose number
-grows with the logarithm of the longest chain. Each of those steps is checkpointed.
+grows with the logarithm of the longest chain. Each pass is saved in the shared folder.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import exprs
 from footfall.operators.ordered import footage_slice
-from footfall.session import materialize
+from footfall.session import materialize, write_down
 
 LINKS_PER_TASK = 100_000
 
@@ -130,7 +130,7 @@ def connected_components(links: DataFrame, keys: Sequence[str], links_per_task:
             .selectExpr("*", "0L AS hops", "target = node AS settled"),
             keys,
         )
-        bridges, labelled = _rename_ends(bridges, roots, keys), materialize(_relabel(labelled, roots, keys))
+        bridges, labelled = _rename_ends(bridges, roots, keys), write_down(_relabel(labelled, roots, keys))
     as_nodes = (f"struct({end} AS name, 0 AS block, to_json({end}) AS slot) AS {end}" for end in "ab")
     label_type = labelled.schema["component"].dataType.simpleString()
     roots = components_within_blocks(bridges.selectExpr(*keys, *as_nodes), keys).selectExpr(
@@ -149,14 +149,14 @@ def _rename_ends(links: DataFrame, names: DataFrame, keys: Sequence[str]) -> Dat
     for end, other in ("ab", "ba"):
         renamed = names.selectExpr(*keys, f"node AS {end}", "target")
         links = links.join(renamed, [*keys, end]).selectExpr(*keys, f"target AS {end}", other)
-    return materialize(links.where("a != b").distinct())
+    return write_down(links.where("a != b").distinct())
 
 
 def _settle(pointers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Double the reach of all pointers until each has arrived at a node that points at itself."""
     pointers = materialize(pointers.selectExpr(*keys, *_POINTER))
     while not pointers.where("NOT settled").isEmpty():
-        pointers = materialize(_jump(pointers, pointers, keys))
+        pointers = write_down(_jump(pointers, pointers, keys))
     return pointers
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from footfall.functions import clock, exprs
 from footfall.operators.ordered import event_slice, running_level, with_neighbours
 from footfall.operators.sites import SITE, zone_cameras
-from footfall.session import materialize
+from footfall.session import materialize, write_down
 
 MOVE_GAP = timedelta(seconds=60)
 STEPS_PER_TASK = 1_000_000
@@ -121,7 +121,7 @@ def _solve_by_iteration(steps: DataFrame, tolerance: float = 1e-12) -> DataFrame
     state = own_time.selectExpr("zone_id", "expected", "1D AS walking")
     while not state.where(f"walking > {tolerance}D").isEmpty():
         onward = moves.join(state.withColumnRenamed("zone_id", "next_zone_id"), "next_zone_id")
-        state = materialize(
+        state = write_down(
             own_time.union(onward.selectExpr("zone_id", "share * expected", "share * walking"))
             .groupBy("zone_id")
             .agg(*exprs("sum(expected) AS expected", "sum(walking) AS walking"))

@@ -81,6 +81,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_down(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the passes of a loop.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies until planning chokes on the
+    number. A written table starts again from its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "pass")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input ahead of costly work per row. A large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ Spark's ``overwrite`` deletes before it writes, and its ``append`` repeats rows
 again. Here Spark writes every change to a new folder, and one small version file then says which
 folders are current::
 
-    <root>/zone_events/write=3f9c.../event_date=2025-03-07/event_hour=5/part-....parquet
+    <root>/zone_events/write=w3f9c.../event_date=2025-03-07/event_hour=5/part-....parquet
     <root>/_versions/0000000012.json
 
 A run that stops before its version file changes nothing, several tables change together, and readers
@@ -33,6 +33,8 @@ from footfall.session import prepare, scratch_folder
 from footfall.sources.files import Folder
 from footfall.sources.tables import Table
 
+# The name of the one partition of a table that has no folder levels.
+_WHOLE_TABLE = ""
 _VERSIONS = "_versions/*.json"
 _PUBLISHING = threading.Lock()
 
@@ -118,10 +120,9 @@ class Warehouse:
 
     def _latest(self) -> Version:
         known = self._version
-        if not self.folder.exists(_version_file(known.number)) or self.folder.exists(_version_file(known.number + 1)):
-            number = _version_number(self.folder.last_name(_VERSIONS) or "0")
-        else:
-            number = known.number
+        if self.folder.exists(_version_file(known.number)) and not self.folder.exists(_version_file(known.number + 1)):
+            return known
+        number = _version_number(self.folder.last_name(_VERSIONS) or "0")
         if number > known.number:
             stored = json.loads(self.folder.read_text(_version_file(number)))
             stored["tables"] = {name: Contents(**contents) for name, contents in stored["tables"].items()}
@@ -129,6 +130,7 @@ class Warehouse:
         return known
 
     def _publish(self, base: Version, tables: dict[str, Contents], marks: dict[str, Any]) -> None:
+        """Put the changes on top of the latest version, which may be another job's if it changed other tables."""
         with _PUBLISHING:
             while tables or marks:
                 latest = self._latest()
@@ -229,7 +231,7 @@ class Transaction(View):
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace rows by the table's key, rewriting only the partitions they fall in."""
         rows = self.cache(rows.selectExpr(*table.columns))
-        partitions = partitions_of(table, rows) if table.partitions else None
+        partitions = partitions_of(table, rows)
         self.replace(table, not_among(self.read(table, partitions), rows, table.key).union(rows), partitions)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
@@ -271,13 +273,15 @@ class Transaction(View):
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *table.sorted_by)
         rows.write.save(self.folder.path(f"{table.name}/{write}"), table.format, partitionBy=list(levels))
         if not table.partitions:
-            return kept.plus(write, [""])
+            return kept.plus(write, [_WHOLE_TABLE])
         found = self.folder.matching("/".join([table.name, write, *(f"{name}=*" for name in table.partitions)]))
         return kept.plus(write, [path.split(f"/{write}/")[1] for path in found])
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of ``table`` that ``rows`` fall in: at most one per hour of the calendar."""
+    if not table.partitions:
+        return {_WHOLE_TABLE}
     levels = rows.selectExpr(*(f"{value} AS {name}" for name, value in table.partitions.items())).distinct()
     paths = levels.selectExpr(*(f"concat('{name}=', string({name}))" for name in table.partitions))
     return {"/".join(row) for row in paths.collect()}

@@ -133,7 +133,9 @@ class OrderedJob(StreamJob):
             change.append(self.late_rows, batch.where(f"{time} < {horizon}L"))
             batch = batch.where(f"{time} >= {horizon}L")
         change.set_mark(f"{self.name}.newest", max(newest, change.mark(f"{self.name}.newest", newest)))
-        self._release(change, change.read(self.held_rows).union(batch), newest - clock.micros(self.lateness))
+        # One camera whose clock runs ahead must not make all the others late.
+        reached = min(newest, clock.micros(clock.instant()))
+        self._release(change, change.read(self.held_rows).union(batch), reached - clock.micros(self.lateness))
 
     def idle(self, change: Transaction, now: datetime) -> None:
         self._release(change, change.read(self.held_rows), clock.micros(now - self.lateness))

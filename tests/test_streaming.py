@@ -108,6 +108,22 @@ def test_footage_waits_for_stragglers_sets_later_ones_aside_and_forgets_who_left
     assert rows(stored.read(footage.OPEN_STAYS)) == []
 
 
+def test_a_clock_that_runs_ahead_makes_no_other_camera_late(spark, stocked):
+    transitions = footage.ZoneTransitions(stocked(zones=[zone()]), lateness=timedelta(hours=1))
+    now = clock.instant()
+    for number, row in enumerate([box(now + timedelta(days=400), 50, 50, camera_id=2), box(now, 50, 50)]):
+        transitions.process(frame_of(spark, tables.TRACKS, [row]), number)
+    transitions.finish()
+    assert rows(transitions.warehouse.read(tables.FOOTAGE_EVENTS), "event", "ts") == [("enter", now)]
+
+
+def test_a_job_whose_progress_folder_is_gone_refuses_to_start(spark, stocked, tmp_path):
+    stats = aggregates.MinuteStats(stocked())
+    stats.process(frame_of(spark, tables.ZONE_EVENTS, [event("enter", at())]), 0)
+    with pytest.raises(RuntimeError, match="is gone"):
+        stats.catch_up(feeds.watch_folder(spark, tmp_path, tables.ZONE_EVENTS.schema))
+
+
 def test_a_raised_alert_is_sent_once_and_old_events_are_forgotten(spark, stocked):
     rule = dict(zone_id=1, metric="occupancy", threshold=0.0)
     warehouse = stocked(cameras=[camera()], zones=[zone()], zone_thresholds=[rule])
