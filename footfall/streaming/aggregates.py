@@ -64,6 +64,7 @@ class MinuteStats(StreamJob):
     """Keep the number of events and their mean time per tenant, camera, zone and minute."""
 
     name = "minute_stats"
+    trigger_period = timedelta(minutes=1)
 
     def step(self, change: Transaction, batch: DataFrame) -> None:
         _add_up(change, MINUTE_STATS, change.cache(minutes.minute_totals(batch)), minutes.MEAN_EVENT_TIME)
@@ -73,6 +74,7 @@ class TrailingDwell(StreamJob):
     """Keep each zone's trailing mean dwell as a series with a point every half minute."""
 
     name = "trailing_dwell"
+    trigger_period = CHECK_PERIOD
 
     def step(self, change: Transaction, batch: DataFrame) -> None:
         totals = live.dwell_series(change.cache(live.exit_groups(batch, CHECK_PERIOD)), CHECK_PERIOD)
@@ -87,13 +89,14 @@ def _add_up(change: Transaction, table: Table, totals: DataFrame, derived: str)
 
 
 class MinuteDwell(StreamJob):
-    """Keep count, mean and maximum of dwell per minute, for events at most ``lateness`` behind the newest.
+    """Keep count, mean and maximum of dwell per minute, under a watermark.
 
-    This is a windowed aggregate under a watermark: a minute is final once the watermark has passed it,
-    which suits consumers that must not see old figures change.
+    A minute is final once an exit more than ``lateness`` after it has been seen, and later arrivals for
+    it are ignored. That suits readers who must not see old figures change.
     """
 
     name = "minute_dwell"
+    trigger_period = timedelta(minutes=1)
 
     def __init__(self, warehouse: Warehouse, lateness: timedelta = timedelta(minutes=10)):
         super().__init__(warehouse)
@@ -123,6 +126,7 @@ class HourlyOccupancy(StreamJob):
     """
 
     name = "hourly_occupancy"
+    trigger_period = timedelta(minutes=1)
     logs = (LEVEL_CHANGES,)
 
     def step(self, change: Transaction, batch: DataFrame) -> None:

@@ -16,7 +16,7 @@ CLEAN_EVENTS = Table("clean_events", dict(id="bigint", **EVENT_COLUMNS), key=EVE
 
 
 class DetectionIngest(StreamJob):
-    """Move queue messages (``seq, value``) into the event table, each once, and quarantine the bad ones."""
+    """Move a queue's messages into the event table, each once, and quarantine the bad ones."""
 
     name = "detection_ingest"
     trigger_period = timedelta(milliseconds=200)

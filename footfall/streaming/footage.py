@@ -24,9 +24,10 @@ CAMERA_OUTAGES = Table(
 
 
 class ZoneTransitions(OrderedJob):
-    """Append enter and exit events as footage (see :func:`footfall.streaming.feeds.footage`) arrives.
+    """Append enter and exit events as frames and boxes arrive.
 
-    The job remembers who is inside which zone and since when, and forgets a track once it has left.
+    They come as one stream, see :func:`footfall.streaming.feeds.footage`. The job remembers who is
+    inside which zone and since when, and forgets a track once it has left.
     """
 
     name = "zone_transitions"

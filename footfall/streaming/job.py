@@ -19,9 +19,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions import clock
 from footfall.jobs.upkeep import compact
 from footfall.sources.tables import Table
-from footfall.sources.warehouse import Transaction, Warehouse
+from footfall.sources.warehouse import Transaction, View, Warehouse
 
-BATCHES_PER_COMPACTION = 100
+# How many folders a log's partition may have before they are merged: when it rests, and while it grows.
+MIN_FOLDERS = 50
+MAX_FOLDERS = 1000
 
 
 class StreamJob(ABC):
@@ -80,9 +82,7 @@ class StreamJob(ABC):
                     change.set_mark(last_batch, number)
                 else:
                     self.skip(batch)
-            if (number + 1) % BATCHES_PER_COMPACTION == 0:
-                for table in self.logs:
-                    compact(self.warehouse, table)
+            self._compact_logs(before=change)
 
     def skip(self, batch: DataFrame) -> None:
         """Pass over a batch whose changes were committed before a stop."""
@@ -90,6 +90,13 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Say that the input has ended, for jobs that hold rows back."""
 
+    def _compact_logs(self, before: View) -> None:
+        after = self.warehouse.view()
+        for table in self.logs:
+            folders = after.written_partitions(table)
+            growing = [name for name in folders - before.written_partitions(table) if folders[name] < MAX_FOLDERS]
+            compact(self.warehouse, table, MIN_FOLDERS, leave=growing)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         folder, progress = self.warehouse.folder, f"_streams/{self.name}"
         if self.warehouse.view().mark(f"{self.name}.last_batch") is not None and not folder.exists(progress):

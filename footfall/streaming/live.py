@@ -27,7 +27,7 @@ PENDING_EXPIRIES = GHOST_EXPIRIES.named("pending_expiries", partitions={})
 
 
 class LiveSnapshot(StreamJob):
-    """Publish the dashboard's JSON after every batch, as of the newest event time seen.
+    """Publish the dashboard's JSON after every batch, as of the newest event time, and by the clock while idle.
 
     The job remembers each recent track's last event and the exits of the dwell window, so its memory
     follows the current crowd, not the history, and a late event never overrides a newer one.

@@ -99,4 +99,6 @@ def test_every_site_with_rows_gets_a_summary_with_its_peak(spark, request, table
     texts = {row[:2]: row[-1] for row in rows(weekly_report_narrative(spark, folder))}
     assert len(texts) == len(peaks)
     for peak in peaks:
-        assert f"ocupación máxima de {peak['max_occupancy']}." in texts[peak["tenant_id"], peak["location"]]
+        most = peak["max_occupancy"]
+        statement = f"ocupación máxima de {most}." if most > 0 else "Ninguna zona llegó a estar ocupada."
+        assert statement in texts[peak["tenant_id"], peak["location"]]

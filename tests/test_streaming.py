@@ -81,7 +81,7 @@ def test_split_instants_and_stops_before_and_after_a_commit(spark, awkward_dir,
 
 
 def test_ingest_takes_its_batch_size_flushes_the_rest_and_compacts(spark, stocked, tmp_path, monkeypatch):
-    monkeypatch.setattr(job, "BATCHES_PER_COMPACTION", 9)
+    monkeypatch.setattr(job, "MIN_FOLDERS", 3)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for message in queue(*[detection()] * 16, "broken"):
@@ -93,6 +93,7 @@ def test_ingest_takes_its_batch_size_flushes_the_rest_and_compacts(spark, stocke
     assert rows(warehouse.read(tables.ZONE_EVENTS), "seq") == [(seq,) for seq in range(1, 17)]
     assert rows(warehouse.read(tables.DETECTION_QUARANTINE), "seq") == [(17,)]
     assert list(warehouse.view().written_partitions(tables.ZONE_EVENTS).values()) == [1]
+    assert sum("/zone_events/" in path for path in warehouse.unused_paths()) == 8
 
 
 def test_footage_waits_for_stragglers_sets_later_ones_aside_and_forgets_who_left(spark, stocked):
