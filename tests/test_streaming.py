@@ -93,7 +93,8 @@ def test_ingest_takes_its_batch_size_flushes_the_rest_and_compacts(spark, stocke
     assert rows(warehouse.read(tables.ZONE_EVENTS), "seq") == [(seq,) for seq in range(1, 17)]
     assert rows(warehouse.read(tables.DETECTION_QUARANTINE), "seq") == [(17,)]
     assert list(warehouse.view().written_partitions(tables.ZONE_EVENTS).values()) == [1]
-    assert sum("/zone_events/" in path for path in warehouse.unused_paths()) == 8
+    # Just the nine batches' own folders are left over, so nothing was merged while the hour still grew.
+    assert sum("/zone_events/" in path for path in warehouse.unused_paths()) == 9
 
 
 def test_footage_waits_for_stragglers_sets_later_ones_aside_and_forgets_who_left(spark, stocked):
