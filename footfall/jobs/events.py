@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
 from footfall.operators.ordered import with_positions
 from footfall.sources.messages import parse_detections
-from footfall.sources.tables import DETECTION_QUARANTINE, EVENT_COLUMNS, ZONE_EVENTS, Table
+from footfall.sources.tables import DETECTION_QUARANTINE, EVENT_COLUMNS, ZONE_EVENTS
 from footfall.sources.warehouse import Transaction, View, Warehouse
 
 LAST_SEQ = "zone_events.last_seq"
@@ -71,18 +71,19 @@ def lay_out_by_hour(warehouse: Warehouse) -> None:
         change.replace(ZONE_EVENTS, change.read(ZONE_EVENTS))
 
 
-def read_events(
-    stored: View, start: datetime | None = None, end: datetime | None = None, table: Table = ZONE_EVENTS
-) -> DataFrame:
+def read_events(stored: View, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The events from ``start`` until before ``end``. Folders of other hours are neither listed nor read."""
 
+    def name_of(moment: datetime) -> str:
+        return clock.hour_of(moment).isoformat()[: len("2025-03-07T05")]
+
     def overlaps(partition: str) -> bool:
         day, hour = (level.split("=")[1] for level in partition.split("/"))
-        begins = clock.instant(f"{day}T{int(hour):02d}:00Z")
-        return (start is None or begins >= clock.hour_of(start)) and (end is None or begins < end)
+        name = f"{day}T{hour:0>2}"
+        return (not start or name >= name_of(start)) and (not end or name <= name_of(end - timedelta.resolution))
 
-    hours = set(filter(overlaps, stored.written_partitions(table)))
-    events = stored.read_written(table, hours).union(stored.read_exported(table))
+    hours = set(filter(overlaps, stored.written_partitions(ZONE_EVENTS)))
+    events = stored.read_written(ZONE_EVENTS, hours).union(stored.read_exported(ZONE_EVENTS))
     bounds = [f"ts {sign} {clock.literal(bound)}" for sign, bound in ((">=", start), ("<", end)) if bound]
     return events.where(" AND ".join(bounds) or "true")
 

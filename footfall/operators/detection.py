@@ -78,12 +78,17 @@ def detect_people(small: DataFrame, min_contrast: int = 24, deviations: float =
     )
 
 
-def track_boxes(frames: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Add a ``track_id`` to detected boxes. It is a hash of where the track began, so reruns agree on it."""
+def track_boxes(frames: DataFrame, boxes: DataFrame, min_frames: int = 3) -> DataFrame:
+    """Add a ``track_id`` to detected boxes. It is a hash of where the track began, so reruns agree on it.
+
+    What is seen in fewer than ``min_frames`` frames in a row is likely noise. It gets no id, and so no events.
+    """
     chains = retrack_boxes(frames, boxes).selectExpr(
-        *FRAME, "box_no", "shiftrightunsigned(xxhash64(start_ts, start_box_no), 1) AS track_id"
+        *FRAME, "box_no", "position", "shiftrightunsigned(xxhash64(start_ts, start_box_no), 1) AS chain"
     )
-    return boxes.join(chains, [*FRAME, "box_no"])
+    confirmed = chains.where(f"position = {min_frames}").selectExpr("chain", "camera_id", "chain AS track_id")
+    ids = chains.join(confirmed, ["chain", "camera_id"], "left").selectExpr(*FRAME, "box_no", "track_id")
+    return boxes.join(ids, [*FRAME, "box_no"])
 
 
 def latest_scenes(small: DataFrame) -> DataFrame:

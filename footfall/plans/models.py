@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import estimates, models
+from footfall.operators import estimates, models, roles
 from footfall.operators.visits import complete_visits, debounce
 from footfall.plans.defaults import FORECAST_START, PREDICTION_START
 from footfall.sources.tables import HOURLY_METRICS, ZONE_EVENTS, ZONES, read_exports
@@ -46,4 +46,10 @@ def stay_length_model(spark: SparkSession, data_dir: str, start: datetime = PRED
 def staff_customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's tracks told apart into staff and customers, with the entries that count as demand."""
     events, zones = read_exports(spark, data_dir, ZONE_EVENTS, ZONES)
-    return models.staff_or_customer(debounce(complete_visits(events)), zones)
+    return roles.staff_or_customer(debounce(complete_visits(events)), zones)
+
+
+def customer_hourly_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's hourly entries, split into those of staff and those that are demand."""
+    events, zones = read_exports(spark, data_dir, ZONE_EVENTS, ZONES)
+    return roles.entries_by_role(events, staff_customer_split(spark, data_dir), zones)

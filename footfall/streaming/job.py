@@ -36,6 +36,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.is_live = False
         self._working = threading.Lock()
 
     @abstractmethod
@@ -55,6 +56,7 @@ class StreamJob(ABC):
         Spark starts no batch without rows. So whenever all that has arrived is handled, the job is told
         the time on the wall clock, and timeouts pass even if every camera is silent.
         """
+        self.is_live = True
         period = clock.micros(every or self.trigger_period) // 1000
         query = self._writer(stream).trigger(processingTime=f"{period} milliseconds").start()
         try:
@@ -67,6 +69,7 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+            self.is_live = False
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle everything that has arrived, a short last batch included, and stop."""

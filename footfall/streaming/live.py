@@ -39,7 +39,8 @@ class LiveSnapshot(StreamJob):
     def step(self, change: Transaction, batch: DataFrame) -> None:
         newest = batch.selectExpr("unix_micros(max(ts))").first()[0]
         if newest is not None:
-            self._publish(change, batch, newest)
+            # On the live feed, a camera whose clock runs ahead must not make everybody else time out.
+            self._publish(change, batch, min(newest, clock.micros(clock.instant())) if self.is_live else newest)
 
     def idle(self, change: Transaction, now: datetime) -> None:
         self._publish(change, SNAPSHOT_EVENTS.empty(change.spark), clock.micros(now))

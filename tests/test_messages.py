@@ -179,6 +179,15 @@ def test_a_time_range_reads_only_its_hours(stocked):
     assert {path.split("/")[-2] for path in chosen.inputFiles()} == {"event_hour=12", "event_hour=13"}
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_block_the_table(stocked):
+    ends = [detection(ts="0001-01-01T00:00:00+05:00"), detection(), detection(ts="9999-12-31T23:00:00-05:00")]
+    warehouse = stocked(detections_raw=queue(*ends))
+    for _ in range(2):
+        events.ingest_detections(warehouse, warehouse.read(DETECTIONS_RAW))
+    assert rows(warehouse.read(ZONE_EVENTS), "seq") == [(1,), (2,), (3,)]
+    assert rows(events.read_events(warehouse.view(), at(), at(1)), "seq") == [(2,)]
+
+
 def decoded_by_hand(messages: list[dict], camera_ids: set[int]) -> list[tuple]:
     def describe(outcome: tuple | str) -> tuple:
         if isinstance(outcome, str):

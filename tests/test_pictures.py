@@ -11,11 +11,12 @@ import pytest
 
 from footfall.functions import jpeg
 from footfall.jobs import footage as jobs
+from footfall.operators import detection
 from footfall.plans.pictures import annotated_frames, detect_and_track_people
 from footfall.sources.tables import ANNOTATED_FRAMES, FOOTAGE_EVENTS, PICTURES, TRACKS
 from tests import by_hand
 from tests.compare import rows
-from tests.made_up import at, frame_of, zone
+from tests.made_up import at, box, frame_of, zone
 
 FRAME_COUNT = 60
 
@@ -82,6 +83,13 @@ def test_walking_figures_become_tracks_and_zone_events(scene, stocked):
     assert rows(warehouse.read(FOOTAGE_EVENTS), "event", "ts") == [("enter", at(3.2)), ("exit", at(5.6))]
 
 
+def test_a_box_that_lasts_two_frames_gets_no_track(spark):
+    seen = [box(at(step), x, 50, box_no=place) for place, x in enumerate((50, 300)) for step in range(2 + place)]
+    boxes = frame_of(spark, TRACKS, seen).drop("track_id")
+    tracked = detection.track_boxes(boxes, boxes)
+    assert rows(tracked, "box_no", "track_id IS NULL") == [(0, True)] * 2 + [(1, False)] * 3
+
+
 def test_the_overlay_shows_the_latest_picture_with_boxes_and_zones(scene, stocked):
     warehouse = stocked(zones=[zone(2, name="<Till> & co"), zone(3, None)])
     jobs.annotate_latest(warehouse, scene)
