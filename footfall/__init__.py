@@ -4,7 +4,7 @@ Tracked boxes become zone enter and exit events; events become live occupancy,
 alerts, hourly rollups and weekly reports.
 """
 
-from footfall.session import build_session
+from footfall.session import build_session, prepare
 from footfall.sources.warehouse import Warehouse
 
-__all__ = ["Warehouse", "build_session"]
+__all__ = ["Warehouse", "build_session", "prepare"]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -173,71 +175,86 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="footfall", description="Times are ISO-8601; without an offset, UTC-5.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _add_command(commands, run: Callable, name: str = "", about: str = "") -> argparse.ArgumentParser:
+    about = (about or run.__doc__).splitlines()[0]
+    command = commands.add_parser((name or run.__name__).replace("_", "-"), help=about, description=about)
+    command.set_defaults(run=run)
+    command.add_argument("--export", help="folder of <table>.parquet exports to start from; only read")
+    if run is not query:
+        command.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    return command
 
-    def add(run: Callable, group=commands, name: str = "", about: str = "") -> argparse.ArgumentParser:
-        about = (about or run.__doc__).splitlines()[0]
-        command = group.add_parser((name or run.__name__).replace("_", "-"), help=about, description=about)
-        command.set_defaults(run=run)
-        command.add_argument("--export", help="folder of <table>.parquet exports to start from; only read")
-        if run is not query:
-            command.add_argument("--warehouse", required=True, help="folder of the stored tables")
-        return command
+
+def _add_batch_commands(commands) -> None:
+    add = partial(_add_command, commands)
+    queue_help = "Parquet table of seq and value"
 
     source = add(sync_config).add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="JSON or YAML files, applied in the order of their names")
     source.add_argument("--documents", help="Parquet table of doc_id, loaded_at and body")
-    add(decode_frames).add_argument("--queue", required=True, help="Parquet table of seq and value")
+
+    add(decode_frames).add_argument("--queue", required=True, help=queue_help)
     for run in (track, annotate):
         add(run).add_argument("--date", type=date.fromisoformat, help="only the pictures of this UTC date")
     add(transitions).add_argument("--camera", type=int, help="only this camera")
     add(reprocess)
+
     source = add(ingest).add_mutually_exclusive_group(required=True)
-    source.add_argument("--queue", help="Parquet table of seq and value")
+    source.add_argument("--queue", help=queue_help)
     source.add_argument("--transitions-after-seq", type=int, help="number the written messages on from here")
-    for run in (snapshot, check_alerts, rebuild_reports):
+
+    for run in (snapshot, check_alerts):
         add(run).add_argument("--now", type=clock.instant, help="default: the current time")
     command = add(replay_alerts)
     command.add_argument("--until", type=clock.instant, help="time of the last check; default: the current time")
     command.add_argument("--period", type=_seconds, default="30", help="seconds between checks")
+
     add(rollup).add_argument("--hour", type=clock.instant, help="a time within the hour; default: the previous hour")
     command = add(backfill)
     command.add_argument("--first-hour", type=clock.instant, required=True)
     command.add_argument("--last-hour", type=clock.instant, required=True)
     command = add(catch_up)
-    command.add_argument("--queue", required=True, help="Parquet table of seq and value")
+    command.add_argument("--queue", required=True, help=queue_help)
     command.add_argument("--last-hour", type=clock.instant, required=True)
+
     command = add(report)
     command.add_argument("--today", type=date.fromisoformat, help="default: the current local date")
     command.add_argument("--summary", action="store_true", help="write the executive summary")
+    add(rebuild_reports).add_argument("--now", type=clock.instant, help="default: the current time")
+
     add(lay_out)
     add(compact)
 
+
+def _add_stream_commands(commands) -> None:
     jobs = commands.add_parser("stream", help=stream.__doc__).add_subparsers(required=True, metavar="job")
     for job in (DetectionIngest, *EVENT_JOBS, *FOOTAGE_JOBS, CameraOutages):
-        command = add(stream, jobs, job.name, job.__doc__)
+        command = _add_command(jobs, stream, job.name, job.__doc__)
         command.set_defaults(job=job)
         folders = ["frames", "tracks"] if job in FOOTAGE_JOBS else ["frames"] if job is CameraOutages else ["queue"]
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, help="folder to watch")
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
         command.add_argument("--every", type=_seconds, help="seconds between batches")
         command.add_argument("--once", action="store_true", help="handle what has arrived and stop")
         if issubclass(job, (OrderedJob, MinuteDwell)):
             command.add_argument("--lateness", type=_seconds, default="30", help="seconds to wait for late rows")
 
-    command = add(query)
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
+    parser = argparse.ArgumentParser(prog="footfall", description="Times are ISO-8601; without an offset, UTC-5.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _add_batch_commands(commands)
+    _add_stream_commands(commands)
+    command = _add_command(commands, query)
     command.add_argument("name", nargs="?", choices=plans.named_queries(), metavar="name")
     command.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
-    return parser
 
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
     options = parser.parse_args(arguments)
     if options.run is query and options.name and not options.export:
         parser.error("a query needs --export")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     options.run(spark if options.run is query else Warehouse(spark, options.warehouse, options.export), options)

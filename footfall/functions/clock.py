@@ -83,26 +83,32 @@ def shifted(ts: str, by: int) -> str:
 
 
 def micros_between(start: str, end: str) -> str:
+    """From one timestamp to another, exactly."""
     return f"(unix_micros({end}) - unix_micros({start}))"
 
 
 def seconds_between(start: str, end: str) -> str:
+    """From one timestamp to another, with the fraction."""
     return f"({micros_between(start, end)} / 1e6D)"
 
 
 def utc_date(ts: str) -> str:
+    """The date of ``ts`` in UTC."""
     return f"date_from_unix_date(int({floor_div(f'unix_micros({ts})', DAY)}))"
 
 
 def utc_hour(ts: str) -> str:
+    """The hour of the day in UTC, 0 to 23."""
     return f"int(pmod(unix_micros({ts}), {DAY}L) div {HOUR}L)"
 
 
 def local_date(ts: str) -> str:
+    """The date of ``ts`` in local time."""
     return utc_date(shifted(ts, LOCAL_OFFSET))
 
 
 def local_hour(ts: str) -> str:
+    """The hour of the day in local time, 0 to 23."""
     return utc_hour(shifted(ts, LOCAL_OFFSET))
 
 

@@ -18,10 +18,12 @@ def centre(box: str) -> tuple[str, str]:
 
 
 def squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
+    """Exact on pixel coordinates, so the one to compare and rank by."""
     return f"(({x2} - {x1}) * ({x2} - {x1}) + ({y2} - {y1}) * ({y2} - {y1}))"
 
 
 def distance(x1: str, y1: str, x2: str, y2: str) -> str:
+    """Euclidean distance."""
     return f"sqrt({squared_distance(x1, y1, x2, y2)})"
 
 

@@ -50,15 +50,18 @@ def is_long(value: str) -> str:
 
 
 def is_int(value: str) -> str:
+    """Like :func:`is_long`, within 32 bits."""
     number = f"try_cast({value} AS bigint)"
     return f"({is_long(value)} AND {number} >= {INT32_MIN} AND {number} <= {INT32_MAX})"
 
 
 def is_number(value: str) -> str:
+    """Any number. Like all tests here it is false, not null, for a missing key."""
     return f"((substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')) IS TRUE)"
 
 
 def is_string(value: str) -> str:
+    """Text in quotes."""
     return f"(schema_of_variant({value}) <=> 'STRING')"
 
 

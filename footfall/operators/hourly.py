@@ -31,6 +31,7 @@ FULL_HOUR_OCCUPANCY = (
 
 
 def hour_number(ts: str) -> str:
+    """The number of the hour that holds ``ts``."""
     return clock.floor_div(f"unix_micros({ts})", HOUR)
 
 

@@ -30,6 +30,7 @@ class Table:
 
     @property
     def schema(self) -> str:
+        """The columns as a Spark schema string."""
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
     def named(self, name: str, **changes) -> Table:
@@ -45,6 +46,7 @@ class Table:
         return self.read(spark, f"{folder}/{self.name}.parquet")
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows. The optimiser removes it, and the joins and unions that it makes pointless."""
         nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self.columns.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
 

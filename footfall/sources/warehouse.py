@@ -14,6 +14,7 @@ are never disturbed. Nothing is deleted: :meth:`Warehouse.unused_paths` lists wh
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections import Counter
@@ -33,6 +34,8 @@ from footfall.session import prepare, scratch_folder
 from footfall.sources.files import Folder
 from footfall.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 # The name of the one partition of a table that has no folder levels.
 _WHOLE_TABLE = ""
 _VERSIONS = "_versions/*.json"
@@ -99,6 +102,7 @@ class Warehouse:
         return View(self, self._latest())
 
     def read(self, table: Table) -> DataFrame:
+        """A table's current rows."""
         return self.view().read(table)
 
     @contextmanager
@@ -144,6 +148,7 @@ class Warehouse:
                 except FileExistsError:
                     continue
                 self._version = version
+                _log.info("%s is at version %d; changed: %s", self.folder.root, version.number, [*tables, *marks])
                 return
 
 
@@ -156,6 +161,7 @@ class View:
         self.version = version
 
     def mark(self, name: str, default: Any = None) -> Any:
+        """What a job noted under ``name``, such as the last batch that it stored."""
         return self.version.marks.get(name, default)
 
     def written_partitions(self, table: Table) -> Counter[str]:
@@ -211,6 +217,7 @@ class Transaction(View):
         self._cached: list[DataFrame] = []
 
     def set_mark(self, name: str, value: Any) -> None:
+        """Note a small JSON value, which is committed together with the tables."""
         self.new_marks[name] = value
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -219,6 +226,7 @@ class Transaction(View):
         return rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table."""
         self._change(table, rows, self.version.contents(table))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
@@ -253,6 +261,7 @@ class Transaction(View):
         return {name: future.result() for name, future in running.items()}
 
     def release(self) -> None:
+        """Free what :meth:`cache` kept."""
         for rows in reversed(self._cached):
             rows.unpersist()
 

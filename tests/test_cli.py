@@ -12,7 +12,7 @@ from footfall.cli import main
 from footfall.sources import tables
 from footfall.streaming.aggregates import MINUTE_STATS
 from tests import made_up
-from tests.compare import rows
+from tests.compare import assert_same, rows
 from tests.made_up import SQUARE, at, box, detection, frame, queue, zone
 
 
@@ -40,6 +40,28 @@ def test_a_site_from_its_configuration_to_its_report(spark, tmp_path):
     assert text.splitlines()[1].startswith("- Saturday, 07:00: Ocupación Promedio: 0.5, Ocupación Máxima: 1")
 
 
+def test_the_sample_queues_through_the_other_commands(spark, tiny_dir, tmp_path):
+    for command in (
+        f"decode-frames --queue {tiny_dir}/frames_raw.parquet --export {tiny_dir}",
+        "track --date 2025-03-17",
+        "annotate",
+        "reprocess",
+        "lay-out",
+        f"catch-up --queue {tiny_dir}/detections_raw.parquet --last-hour 2025-03-10T04:00Z",
+        "check-alerts --now 2025-03-09T18:00Z",
+        "rebuild-reports --now 2025-03-09T18:00Z",
+        "report --today 2025-03-09 --summary",
+    ):
+        main([*command.split(), "--warehouse", str(tmp_path)])
+
+    stored = Warehouse(spark, tmp_path).view()
+    written = (tables.PICTURES, tables.FRAMES, tables.ANNOTATED_FRAMES, tables.FOOTAGE_HOURLY_METRICS)
+    written += (tables.HOURLY_METRICS, tables.ALERT_OUTBOX, tables.REPORT_SECTIONS, tables.SITE_SUMMARIES)
+    assert [table.name for table in written if stored.read_written(table).isEmpty()] == []
+    exported = tables.ZONE_EVENTS.read_export(spark, tiny_dir)
+    assert_same(stored.read_written(tables.ZONE_EVENTS).where("seq IS NULL"), exported)
+
+
 def test_continuous_jobs_can_be_run_once(spark, tmp_path):
     arrivals = {
         "queue": made_up.arrow(tables.DETECTIONS_RAW, queue(detection(), detection(), "broken")),
