@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import exprs
-from footfall.operators.ordered import footage_slice
 from footfall.session import materialize, write_down
 
 LINKS_PER_TASK = 100_000
@@ -29,7 +28,8 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
     """Give every node the first node of its chain (``start_us, start_number``) and its ``position`` from 1.
 
     A node is ``camera_id, us, number`` and names the one before it, which is earlier in time, in
-    ``previous_us, previous_number``; these are null for a first node.
+    ``previous_us, previous_number``; these are null for a first node. The result is the same for any
+    layout, but the more links lie within an Arrow batch, the less is left for the joins.
     """
 
     def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,21 +53,20 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
 
     keys = ["camera_id"]
     link_schema = "camera_id long, us long, number long, to_us long, to_number long"
-    time_slice = F.expr(footage_slice(nodes, "us"))
-    pointers = materialize(
-        nodes.selectExpr(
-            *keys,
-            "us",
-            "bigint(number) AS number",
-            "coalesce(previous_us, us) AS to_us",
-            "bigint(coalesce(previous_number, number)) AS to_number",
-        )
-        .repartition(*keys, time_slice)
-        .sortWithinPartitions(F.xxhash64(*keys, time_slice), "us")
-        .mapInPandas(shorten, f"{link_schema}, hops long, settled boolean, is_tail boolean")
-    ).selectExpr("*", "struct(us, number) AS node", "struct(to_us AS us, to_number AS number) AS target")
+    links = nodes.selectExpr(
+        *keys,
+        "us",
+        "bigint(number) AS number",
+        "coalesce(previous_us, us) AS to_us",
+        "bigint(coalesce(previous_number, number)) AS to_number",
+    )
+    shortened = links.mapInPandas(shorten, f"{link_schema}, hops long, settled boolean, is_tail boolean")
+    pointers = materialize(shortened).selectExpr(
+        "*", "struct(us, number) AS node", "struct(to_us AS us, to_number AS number) AS target"
+    )
     # A pointer that leaves its batch can only lead to a node that nothing followed in its own.
-    seams = _settle(pointers.where("is_tail"), keys)
+    pointed_at = pointers.where("NOT settled AND hops = 1").selectExpr(*keys, "target AS node")
+    seams = _settle(pointers.where("is_tail").join(pointed_at, [*keys, "node"], "left_semi"), keys)
     return _jump(pointers, seams, keys).selectExpr(
         *keys, "node.*", "target.us AS start_us", "target.number AS start_number", "hops + 1 AS position"
     )

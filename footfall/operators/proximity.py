@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from footfall.functions.geometry import squared_distance
-from footfall.operators.ordered import over
 from footfall.session import reused
 
 # The grid covers pictures of up to this many pixels a side. Anything outside shares the border
@@ -72,21 +71,3 @@ def close_pairs(points: DataFrame, keys: Sequence[str], identity: str, radius: f
         .where(f"(a_x < b_x OR a_x = b_x AND a < b) AND {is_close}")
         .drop("grid_x", "grid_y")
     )
-
-
-def mutual_best(
-    candidates: DataFrame, keys: Sequence[str], left: Sequence[str], right: Sequence[str], merit: str
-) -> DataFrame:
-    """The candidate pairs in which each side is the other's first choice.
-
-    ``left`` and ``right`` identify the sides and also break ties in ``merit``, an ``ORDER BY`` term.
-    """
-    return (
-        candidates.selectExpr(
-            "*",
-            f"row_number() {over([*left, *keys], [merit, *right])} AS _left_choice",
-            f"row_number() {over([*right, *keys], [merit, *left])} AS _right_choice",
-        )
-        .where("_left_choice = 1 AND _right_choice = 1")
-        .drop("_left_choice", "_right_choice")
-    )

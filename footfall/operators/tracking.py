@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from footfall.functions import clock, geometry
 from footfall.operators.footage import FRAME, distinct_boxes, frame_clock, frame_times
 from footfall.operators.graphs import chain_positions
-from footfall.operators.proximity import mutual_best, within_reach
+from footfall.operators.ordered import footage_slice, hashed, over
+from footfall.operators.proximity import within_reach
 from footfall.operators.walks import NEAR_PIXELS, RUN_GAP, runs
 from footfall.session import materialize, reused
 
@@ -60,7 +61,7 @@ def retrack_boxes(
         .selectExpr(*_LINK, f"{geometry.overlap_ratio('was', 'box')} AS overlap")
         .where(f"overlap >= {min_overlap}D")
     )
-    nodes = tracks.selectExpr("unix_micros(frame_ts) AS us", "box_no AS number", "camera_id").distinct()
+    nodes = tracks.selectExpr("unix_micros(frame_ts) AS us", "box_no AS number", "camera_id")
     return _chains(nodes, candidates, "overlap DESC").selectExpr(
         "camera_id",
         "timestamp_micros(us) AS frame_ts",
@@ -122,5 +123,19 @@ def stitch_tracks(
 
 
 def _chains(nodes: DataFrame, candidates: DataFrame, merit: str) -> DataFrame:
-    links = mutual_best(candidates, ["camera_id"], _PREVIOUS, _NODE, merit)
-    return chain_positions(nodes.join(links, [*_NODE, "camera_id"], "left"))
+    """Link the candidate pairs in which each side is the other's first choice by ``merit``, and follow the links.
+
+    Each node, repeated or not, stands behind its candidates as a last choice, so exactly one row per
+    node remains without a join. That shuffle also leaves the nodes of a time slice together for the chains.
+    """
+    forward = over(hashed("camera_id", *_PREVIOUS), [merit, *_NODE])
+    backward = over([*hashed("camera_id", "time_slice"), *_NODE], [f"{merit} NULLS LAST", *_PREVIOUS])
+    return chain_positions(
+        candidates.selectExpr("*", f"row_number() {forward} = 1 AS is_chosen")
+        .unionByName(nodes.selectExpr("camera_id", *_NODE), allowMissingColumns=True)
+        .selectExpr("*", f"{footage_slice(nodes, 'us')} AS time_slice")
+        .repartition("camera_id", "time_slice")
+        .selectExpr("*", f"row_number() {backward} AS choice")
+        .where("choice = 1")
+        .selectExpr("camera_id", *_NODE, *(f"IF(is_chosen, {name}, NULL) AS {name}" for name in _PREVIOUS))
+    )

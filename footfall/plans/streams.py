@@ -34,10 +34,10 @@ def _footage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.footage(*read_exports(spark, data_dir, FRAMES, TRACKS))
 
 
-def stream_detections_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detections_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The event table, empty at first, after the detection queue has streamed into it."""
     warehouse = Warehouse.scratch(spark)
-    feeds.replay(events.DetectionIngest(warehouse), DETECTIONS_RAW.read_export(spark, data_dir), "seq")
+    feeds.replay(events.DetectionIngest(warehouse), DETECTIONS_RAW.read_export(spark, data_dir), "seq", batches)
     return warehouse.read(ZONE_EVENTS).selectExpr("seq", *EVENT_COLUMNS)
 
 

@@ -5,11 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.files import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Spark does not cut files into pieces smaller than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 # A key written twice in a message is legal JSON, and its last value counts. Results depend on this.
 DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
@@ -95,9 +101,12 @@ def write_down(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input ahead of costly work per row. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
-    return rows.repartition(cores) if is_few_files and rows.rdd.getNumPartitions() < cores else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if 0 < len(files) < cores and sum(Folder(spark, unquote(name)).size() for name in files) < cores * MIN_SPLIT_BYTES:
+        return rows.repartition(cores)
+    return rows
 
 
 def reused(rows: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ class Folder:
     def exists(self, relative: str) -> bool:
         return self._files.exists(self._hadoop(relative))
 
+    def size(self) -> int:
+        """The bytes that lie at the root, be it a folder or a single file."""
+        return self._files.getContentSummary(self._hadoop("")).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._hadoop(pattern)) or []]
