@@ -9,6 +9,7 @@ import pytest
 from footfall.operators import footage, hourly, live, proximity, visits, walks
 from footfall.plans import named_queries
 from footfall.sources.tables import TRACKS
+from tests.compare import assert_same
 
 QUERIES = named_queries()
 
@@ -93,3 +94,14 @@ def test_one_track_that_holds_every_row_is_spread_over_the_tasks(spark, settings
     sizes = tasks.field("counts").to_pylist()
     assert len(sizes) > 24
     assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("name", ["box_retracking", "crowd_clusters", "hotspot_regions", "queue_to_hourly_refresh"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, tiny_dir, name):
+    result = QUERIES[name](spark, tiny_dir)
+    before = result.toArrow()
+    running = spark._jvm.org.apache.spark.SparkEnv.get()
+    running.mapOutputTracker().removeOutputsOnExecutor(running.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        running.blockManager().master().removeRdd(cached, True)
+    assert_same(result, before)
