@@ -56,16 +56,12 @@ def decode_frames(warehouse: Warehouse, options: Options) -> None:
 
 def track(warehouse: Warehouse, options: Options) -> None:
     """Find and follow people in the stored pictures."""
-    footage.detect_and_track(warehouse, _pictures(warehouse, options))
+    footage.detect_and_track(warehouse, footage.read_pictures(warehouse, options.date, options.camera))
 
 
 def annotate(warehouse: Warehouse, options: Options) -> None:
     """Draw boxes and zones on each camera's latest stored picture."""
-    footage.annotate_latest(warehouse, _pictures(warehouse, options))
-
-
-def _pictures(warehouse: Warehouse, options: Options) -> DataFrame:
-    return warehouse.view().read(tables.PICTURES, options.date and [f"frame_date={options.date}"])
+    footage.annotate_latest(warehouse, footage.read_pictures(warehouse, options.date, options.camera))
 
 
 def transitions(warehouse: Warehouse, options: Options) -> None:
@@ -195,7 +191,9 @@ def _add_batch_commands(commands) -> None:
 
     add(decode_frames).add_argument("--queue", required=True, help=queue_help)
     for run in (track, annotate):
-        add(run).add_argument("--date", type=date.fromisoformat, help="only the pictures of this UTC date")
+        command = add(run)
+        command.add_argument("--date", type=date.fromisoformat, help="only the pictures of this UTC date")
+        command.add_argument("--camera", type=int, help="only this camera")
     add(transitions).add_argument("--camera", type=int, help="only this camera")
     add(reprocess)
 

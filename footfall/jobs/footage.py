@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from footfall.functions import exprs
@@ -10,6 +12,7 @@ from footfall.session import materialize
 from footfall.sources.messages import format_detections, parse_frames
 from footfall.sources.tables import (
     ANNOTATED_FRAMES,
+    CAMERA_GROUPS,
     CAMERAS,
     DETECTION_MESSAGES,
     FOOTAGE_EVENTS,
@@ -27,10 +30,19 @@ def decode_frames(warehouse: Warehouse, queue: DataFrame) -> None:
     """Store the capture queue's pictures and frame times by date and camera, and quarantine other messages."""
     with warehouse.transaction() as change:
         messages = change.cache(parse_frames(queue, change.read(CAMERAS)))
-        change.append_new(PICTURES, messages.where("status = 'ok'"))
+        pictures = messages.where("status = 'ok'").selectExpr("*", f"pmod(camera_id, {CAMERA_GROUPS}) AS camera_group")
+        change.append_new(PICTURES, pictures)
         change.append_new(FRAME_QUARANTINE, messages.where("status != 'ok'"))
 
 
+def read_pictures(warehouse: Warehouse, day: date | None = None, camera_id: int | None = None) -> DataFrame:
+    """The stored pictures, or those of one UTC date or camera, for which only their folders are read."""
+    pictures = warehouse.view().read(PICTURES, day and [f"frame_date={day}"])
+    if camera_id is None:
+        return pictures
+    return pictures.where(f"camera_group = {camera_id % CAMERA_GROUPS} AND camera_id = {camera_id:d}L")
+
+
 def decoded_messages(warehouse: Warehouse) -> DataFrame:
     """What became of each message of the capture queue."""
     stored = warehouse.view()

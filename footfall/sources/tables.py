@@ -17,14 +17,14 @@ class Table:
 
     ``partitions`` maps each folder level to the expression that derives it from a row. These are the
     units that jobs read and replace, so their number follows the calendar, never the data.
-    ``subfolders`` divide a partition further in the same way.
+    ``subfolders`` are columns that divide a partition further.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
-    subfolders: Mapping[str, str] = field(default_factory=dict)
+    subfolders: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
     format: str = "parquet"
 
@@ -105,6 +105,7 @@ FRAMES_RAW = Table("frames_raw", QUEUE_COLUMNS)
 FRAME_QUARANTINE = Table(
     "frame_quarantine", dict(**QUEUE_COLUMNS, status="string"), key=("seq",), partitions={"status": "status"}
 )
+CAMERA_GROUPS = 16
 PICTURES = Table(
     "pictures",
     dict(
@@ -114,12 +115,13 @@ PICTURES = Table(
         image="binary",
         image_bytes="bigint",
         image_sha256="string",
+        camera_group="int",
     ),
     key=("seq",),
     partitions={"frame_date": clock.utc_date("frame_ts")},
     # A folder for each camera would mean millions of small files. Cameras share a fixed number of
     # folders instead, and lie together within the files, whose statistics let a reader skip the others.
-    subfolders={"camera_group": "pmod(camera_id, 16)"},
+    subfolders=("camera_group",),
     sorted_by=("camera_id", "frame_ts"),
 )
 FRAMES = Table("frames", dict(camera_id="bigint", frame_ts="timestamp"), partitions=PICTURES.partitions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 from itertools import groupby
 
 import pytest
@@ -209,6 +210,17 @@ def test_decoding_twice_stores_each_frame_message_once(stocked):
     assert rows(footage.decoded_messages(warehouse)) == decoded_by_hand(queue(*CAPTURED), {1})
 
 
+def test_one_cameras_pictures_of_one_day_are_read_from_their_folder(stocked, settings, capsys):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    messages = [captured(camera_id=camera_id, ts=ts) for camera_id in (-1, 2, 15) for ts in (0, at().timestamp())]
+    warehouse = stocked(cameras=[camera(-1), camera(2), camera(15)], frames_raw=queue(*messages))
+    footage.decode_frames(warehouse, warehouse.read(FRAMES_RAW))
+    chosen = footage.read_pictures(warehouse, at().date(), camera_id=-1)
+    assert rows(chosen, "camera_id", "frame_ts") == [(-1, at())]
+    chosen.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*camera_group#\d+ = 15", capsys.readouterr().out)
+
+
 def test_the_sample_frames_are_decoded(spark, data_dir):
     camera_ids = {row["id"] for row in by_hand.table(data_dir, "cameras")}
     expected = decoded_by_hand(by_hand.table(data_dir, "frames_raw"), camera_ids)
