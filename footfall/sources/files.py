@@ -56,12 +56,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, relative: str, text: str) -> None:
+    def publish(self, relative: str, content: bytes) -> None:
         """Create a small file that nobody sees half written. Raises ``FileExistsError`` if it is there."""
         draft = f"{relative}.{uuid.uuid4().hex}.draft"
         stream = self._files.create(self._hadoop(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, relative)

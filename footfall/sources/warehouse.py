@@ -144,7 +144,7 @@ class Warehouse:
                     raise ConcurrentChange(f"Changed by another job meanwhile: {', '.join(clashes)}")
                 version = Version(latest.number + 1, latest.export, latest.tables | tables, latest.marks | marks)
                 try:
-                    self.folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+                    self.folder.publish(_version_file(version.number), json.dumps(asdict(version)).encode())
                 except FileExistsError:
                     continue
                 self._version = version

@@ -61,7 +61,7 @@ def test_split_instants_and_stops_before_and_after_a_commit(spark, awkward_dir,
 
     commit_batch = job.StreamJob.process
     stops = {
-        1: (Folder, "publish_text", lose_power),
+        1: (Folder, "publish", lose_power),
         2: (job.StreamJob, "process", lambda *arguments: lose_power(commit_batch(*arguments))),
     }
     for number, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
