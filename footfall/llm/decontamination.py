@@ -13,7 +13,7 @@ Everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.runtime import attach, text_key
@@ -28,6 +28,8 @@ MIN_SKETCH_HITS = 2
 # Up to this many sketch hashes, of some 60 bytes each, are broadcast. Beyond that the join shuffles.
 MAX_BROADCAST_HASHES = 2_000_000
 
+_BLOCK_SHINGLES = 256
+
 
 def find_leaks(
     docs: DataFrame,
@@ -61,19 +63,18 @@ def drop_contaminated(
 def _leaking_texts(docs: DataFrame, items: DataFrame, width: int, share: float, max_broadcast: int) -> DataFrame:
     """``document, item, shared_shingles, item_shingles``, with texts named by their digests."""
     items = write_down(
-        _worded(items.select("text").distinct(), "item")
-        .select("item", F.array_distinct(_shingles(width)).alias("shingles"))
+        _shingled(items, "item", width)
+        .groupBy("item")
+        .agg(F.collect_set(F.struct("hash", "shingle")).alias("shingles"))
         .withColumn("item_shingles", F.size("shingles").cast("long"))
         .withColumn("required", F.expr(f"greatest(bigint(ceil(item_shingles * {share:f})), 1)"))
-    ).where("item_shingles > 0")
-    candidates = write_down(_candidates(docs, write_down(_item_sketches(items)), width, max_broadcast))
+    )
+    candidates = write_down(_candidates(docs, _item_sketches(items), width, max_broadcast))
 
-    suspects = write_down(candidates.selectExpr("document AS key").distinct())
-    texts = attach(docs.select("text"), text_key(), suspects, "semi").distinct()
-    held = _worded(texts, "document").select("document", F.explode(_shingles(width)).alias("shingle"))
-    sought = candidates.join(items, "item").withColumn("shingle", F.explode("shingles")).drop("shingles")
+    suspects = attach(docs.select("text"), text_key(), candidates.selectExpr("document AS key"), "semi").distinct()
+    sought = candidates.join(items, "item").withColumn("shingle", F.explode("shingles.shingle")).drop("shingles")
     return (
-        sought.join(held, ["document", "shingle"], "semi")
+        sought.join(_shingled(suspects, "document", width), ["document", "shingle"], "semi")
         .groupBy("document", "item", "item_shingles", "required")
         .agg(F.count("*").alias("shared_shingles"))
         .where("shared_shingles >= required")
@@ -85,29 +86,23 @@ def _item_sketches(items: DataFrame) -> DataFrame:
     """A row for each ``hash`` of each item's sketch, with the ``min_hits`` among them that any leak has."""
     items = items.withColumn("partition", F.ceil(2 * F.log2("item_shingles")))
     partitions = items.groupBy("partition").agg(F.expr(f"int(max(item_shingles - required)) + {MIN_SKETCH_HITS} AS k"))
-    return (
-        # There are two partitions to each doubling of the size, so never more than 63.
-        items.join(F.broadcast(partitions), "partition").selectExpr(
-            "item",
-            "partition",
-            "required",
-            "least(k, item_shingles) - (item_shingles - required) AS min_hits",
-            "explode(slice(sort_array(transform(shingles, shingle -> xxhash64(shingle))), 1, k)) AS hash",
-        )
+    # There are two partitions to each doubling of the size, so never more than 63.
+    return items.join(F.broadcast(partitions), "partition").selectExpr(
+        "item",
+        "partition",
+        "required",
+        "least(k, item_shingles) - (item_shingles - required) AS min_hits",
+        "explode(slice(sort_array(shingles.hash), 1, k)) AS hash",
     )
 
 
 def _candidates(docs: DataFrame, sketches: DataFrame, width: int, max_broadcast: int) -> DataFrame:
     """The pairs of ``document`` and ``item`` whose sketches overlap enough for a leak."""
     partitions = sketches.groupBy("partition").agg(F.min("required"), F.max("hash"), F.count("*")).collect()
-    lowest = F.lit(-(2**63))
-    ceilings = (F.when(F.col("n_words") >= required, F.lit(highest)) for _, required, highest, _ in partitions)
-    doc_sketches = (
-        _worded(docs, "document")
-        .select("document", F.size("words").alias("n_words"), F.explode(_shingles(width)).alias("shingle"))
-        .withColumn("hash", F.xxhash64("shingle"))
-        .where(F.col("hash") <= F.greatest(lowest, lowest, *ceilings))
-    )
+    ceiling = F.when(F.lit(False), 0)
+    for _, required, highest, _ in sorted(partitions, key=lambda partition: -partition[2]):
+        ceiling = ceiling.when(F.col("n_words") >= required, highest)
+    doc_sketches = _shingled(docs, "document", width).where(F.col("hash") <= ceiling)
     index = sketches.select("hash", "item", "min_hits")
     if sum(hashes for *_, hashes in partitions) <= max_broadcast:
         index = F.broadcast(index)
@@ -120,14 +115,21 @@ def _candidates(docs: DataFrame, sketches: DataFrame, width: int, max_broadcast:
     )
 
 
-def _worded(rows: DataFrame, key: str) -> DataFrame:
-    """Each text's digest and ``words``, which a generator keeps Spark from splitting again for every shingle."""
+def _shingled(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """Each ``shingle`` of each text and its ``hash``, with the text's digest as ``key`` and its ``n_words``.
+
+    Shingles are taken from overlapping blocks of words, so no row carries a long text's words along.
+    """
     # Upper case, unlike lower, also makes "ß" and "SS" equal.
     words = F.array_remove(F.split(F.upper("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
-    return rows.select(F.inline(F.array(F.struct(text_key().alias(key), words.alias("words")))))
-
-
-def _shingles(width: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, width)))
-    return F.when(F.size("words") > 0, shingles).otherwise(F.array())
+    starts = f"sequence(1, greatest(size(words) - {width - 1}, 1), {_BLOCK_SHINGLES})"
+    blocks = f"transform({starts}, start -> slice(words, start, {_BLOCK_SHINGLES + width - 1}))"
+    members = ", ".join(f"get(block, start + {place})" for place in range(width))
+    return (
+        # The generator keeps Spark from splitting the text again wherever the words are used.
+        rows.select(F.inline(F.array(F.struct(text_key().alias(key), words.alias("words")))))
+        .selectExpr(key, "size(words) AS n_words", "words")
+        .selectExpr(key, "n_words", f"explode(IF(n_words > 0, {blocks}, NULL)) AS block")
+        .selectExpr("*", f"explode(sequence(0, greatest(size(block) - {width}, 0))) AS start")
+        .selectExpr(key, "n_words", f"xxhash64({members}) AS hash", f"concat_ws(' ', {members}) AS shingle")
+    )
