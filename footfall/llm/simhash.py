@@ -113,7 +113,8 @@ def _shard_trees(nodes: DataFrame, reach: int, shard_rows: int) -> list[ShardTre
     shards = max(count / shard_rows, nodes.sparkSession.sparkContext.defaultParallelism)
     depth = min(math.ceil(math.log2(shards)), MAX_DEPTH)
     drawn = nodes.select("node").sample(min((SAMPLES_PER_SHARD << depth) / count, 1 / 8), SEED)
-    sample = np.random.default_rng(SEED).permutation(drawn.toArrow()["node"].to_numpy()).view(np.uint64)
+    sample = drawn.toArrow()["node"].to_numpy().astype(np.uint64)
+    np.random.default_rng(SEED).shuffle(sample)
     return [ShardTree.fit(sample, depth, bits, reach) for bits in HALVES]
 
 

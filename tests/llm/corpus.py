@@ -20,6 +20,11 @@ def prose(seed: int, words: int, letters: str = "abcdefghilmnoprstu") -> str:
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(words))
 
 
+def speech(seed: int, words: int, letters: str) -> str:
+    """A text in the made-up language whose three hundred words are spelled with the given letters."""
+    return " ".join(random.Random(seed).choices(prose(0, 300, letters).split(), k=words))
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows that begin with ``doc_id, text``, as documents that also have columns with clashing names."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENT.names, row, strict=False)) for row in rows], DOCUMENT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def test_a_hot_key_is_split_even_against_freshly_aggregated_facts(spark, setting
     thresholds = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     settings({"spark.sql.autoBroadcastJoinThreshold": -1} | {f"spark.sql.adaptive.{name}": "8k" for name in thresholds})
     skewed = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
-    counted = attach(skewed, F.col("key"), skewed.groupBy("key").count()).where("id % 20000 = count % 1000 + 1")
-    assert sorted(map(tuple, counted.collect())) == [(own, 1, 54_000) for own in (1, 20_001, 40_001)]
+    counted = attach(skewed, F.col("key"), skewed.groupBy("key").count())
+    assert Counter(counted.toArrow()["count"].to_pylist()) == {1: 6_000, 54_000: 54_000}
     counted.explain()
     assert "skew=true" in capsys.readouterr().out
