@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.runtime import attach, document_key
+from footfall.llm.runtime import attach
 from footfall.session import reused, write_down
 
 WILDCARD = "<*>"
@@ -27,6 +27,9 @@ MIN_SIMILARITY = 0.7
 # Ordinary sentences of one length often agree in a few words by chance.
 MIN_CONSTANT_TOKENS = 5
 
+# What happens to a document depends on its text alone. The salt, from its id, spreads the copies of one text.
+_DOCUMENT = ["salt", "digest"]
+
 _VARIABLE_SIGN = r"[\d@]|://"
 _VARIABLE_TOKEN = rf"(?<!\S)(?=\S*?(?:{_VARIABLE_SIGN}))\S++"
 
@@ -45,21 +48,22 @@ def drop_recurring_lines(
     variable tokens must recur literally. A null text stays null, and a text may end up empty. Every row comes back
     once, also with a null or repeated ``doc_id``.
     """
-    keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    keyed = docs.select(F.hash("doc_id").alias("salt"), F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
     suspects = write_down(_in_busy_leaves(_parsed(keyed, leading_tokens), min_docs))
 
-    # Both joins below read this one shuffle.
-    keyed = reused(keyed.repartition("document"))
+    # Both joins below read this one shuffle. The generator keeps Spark from narrowing it for one of them, and the
+    # key stays outside the generator, or Spark would forget how the rows are partitioned.
+    keyed = keyed.repartition(*_DOCUMENT).selectExpr(*_DOCUMENT, "inline(array(struct(row)))")
     templates = _templates(_shape_tokens(keyed, suspects), min_similarity)
     uses = reused(
         attach(suspects, F.col("shape"), templates).selectExpr(
-            "document", "line_no", "explode(array_compact(array(shape, template))) AS key"
+            *_DOCUMENT, "line_no", "explode(array_compact(array(shape, template))) AS key"
         )
     )
-    recurring = uses.groupBy("key").agg(F.countDistinct("document.digest").alias("docs")).where(f"docs >= {min_docs}")
+    recurring = uses.groupBy("key").agg(F.countDistinct("digest").alias("docs")).where(f"docs >= {min_docs}")
     dropped = (
         attach(uses, F.col("key"), recurring.select("key"), "semi")
-        .groupBy("document")
+        .groupBy(*_DOCUMENT)
         .agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
     )
     cleaned = (
@@ -68,7 +72,7 @@ def drop_recurring_lines(
         .withField("dropped_lines", F.coalesce("dropped", F.array()))
     )
     return (
-        keyed.join(dropped, "document", "left")
+        keyed.join(dropped, _DOCUMENT, "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .select(F.inline(F.array(cleaned)))
     )
@@ -82,13 +86,13 @@ def _tokens(line: Column) -> Column:
 
 
 def _parsed(keyed: DataFrame, leading_tokens: int) -> DataFrame:
-    """``document, line_no, leaf, shape`` for every line that is not blank."""
+    """Its document, ``line_no``, ``leaf`` and ``shape`` for every line that is not blank."""
     return (
-        keyed.select("document", F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
+        keyed.select(*_DOCUMENT, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
         .withColumn("tokens", _tokens(F.col("line")))
         .selectExpr(
-            "document",
+            *_DOCUMENT,
             "line_no",
             f"xxhash64(size(tokens), slice(tokens, 1, {leading_tokens})) AS leaf",
             "xxhash64(tokens) AS shape",
@@ -107,14 +111,14 @@ def _shape_tokens(keyed: DataFrame, lines: DataFrame) -> DataFrame:
     """``leaf, shape, tokens`` for each distinct shape, read from one of the lines that have it."""
     wanted = (
         lines.groupBy("leaf", "shape")
-        .agg(F.expr("min(struct(document, line_no)) AS example"))
-        .groupBy("example.document")
+        .agg(F.expr("min(struct(salt, digest, line_no)) AS example"))
+        .groupBy("example.salt", "example.digest")
         .agg(F.expr("collect_list(struct(example.line_no, leaf, shape)) AS wanted"))
     )
     return (
-        keyed.join(wanted, "document")
+        keyed.join(wanted, _DOCUMENT)
         .selectExpr("wanted", r"explode(array(split(row.text, '\n'))) AS lines")
-        .selectExpr("inline(transform(wanted, w -> struct(w.leaf AS leaf, w.shape AS shape, lines[w.line_no] AS line)))")
+        .selectExpr("inline(transform(wanted, w -> (w.leaf, w.shape, lines[w.line_no]))) AS (leaf, shape, line)")
         .dropDuplicates(["shape"])
         .select("leaf", "shape", _tokens(F.col("line")).alias("tokens"))
     )

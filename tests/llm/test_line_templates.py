@@ -60,8 +60,13 @@ def test_copies_and_odd_rows_come_back_as_they_were(cleaned):
     assert {row[name] for row in cleaned for name in CLASHING} == {"extra"}
 
 
-def test_an_empty_table_gives_no_rows_and_no_python_runs(spark, capsys):
-    result = drop_recurring_lines(documents(spark, [(1, "x")]).repartition(2).where("rand() > 1 - 1e-12"))
-    result.explain()
-    assert not re.search("Python|Arrow|Pandas|Cartesian", capsys.readouterr().out)
-    assert result.collect() == []
+def test_an_empty_table_gives_no_rows(spark):
+    assert drop_recurring_lines(documents(spark, [])).collect() == []
+
+
+def test_the_texts_are_shuffled_once_and_no_python_runs(spark, tiny_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    drop_recurring_lines(spark.read.parquet(f"{tiny_dir}/documents.parquet")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert not re.search("Python|Arrow|Pandas|Cartesian", plan)
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
