@@ -30,8 +30,10 @@ MIN_CONSTANT_TOKENS = 5
 # What happens to a document depends on its text alone. The salt, from its id, spreads the copies of one text.
 _DOCUMENT = ["salt", "digest"]
 
-_VARIABLE_SIGN = r"[\d@]|://"
-_VARIABLE_TOKEN = rf"(?<!\S)(?=\S*?(?:{_VARIABLE_SIGN}))\S++"
+_VARIABLE_TOKEN = r"(?<!\S)(?=\S*?(?:[\d@]|://))\S++"
+
+# A line without any of these characters has no variable token and no blank other than spaces.
+_NEEDS_A_LOOK = r"[0123456789@/\t\x0B\f\r]"
 
 
 def drop_recurring_lines(
@@ -78,24 +80,25 @@ def drop_recurring_lines(
     )
 
 
-def _tokens(line: Column) -> Column:
-    """The tokens of a line's shape."""
+def _shape(line: Column) -> Column:
+    """A line's tokens with single spaces between them, and the variable ones masked."""
     masked = F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)
-    shape = F.when(line.rlike(_VARIABLE_SIGN) & masked.rlike(r"\p{L}"), masked).otherwise(line)
-    return F.array_remove(F.split(shape, r"\s"), "")
+    tidied = F.regexp_replace(F.when(masked.rlike(r"\p{L}"), masked).otherwise(line), r"\s+", " ")
+    return F.trim(F.when(line.rlike(_NEEDS_A_LOOK) | line.contains("  "), tidied).otherwise(line))
 
 
 def _parsed(keyed: DataFrame, leading_tokens: int) -> DataFrame:
     """Its document, ``line_no``, ``leaf`` and ``shape`` for every line that is not blank."""
+    token_count = "octet_length(shape) - octet_length(replace(shape, ' ', '')) + 1"
     return (
         keyed.select(*_DOCUMENT, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("tokens", _tokens(F.col("line")))
+        .select(*_DOCUMENT, "line_no", F.explode(F.array(_shape(F.col("line")))).alias("shape"))
+        .where("shape != ''")
         .selectExpr(
             *_DOCUMENT,
             "line_no",
-            f"xxhash64(size(tokens), slice(tokens, 1, {leading_tokens})) AS leaf",
-            "xxhash64(tokens) AS shape",
+            f"xxhash64({token_count}, substring_index(shape, ' ', {leading_tokens})) AS leaf",
+            "xxhash64(shape) AS shape",
         )
     )
 
@@ -120,7 +123,7 @@ def _shape_tokens(keyed: DataFrame, lines: DataFrame) -> DataFrame:
         .selectExpr("wanted", r"explode(array(split(row.text, '\n'))) AS lines")
         .selectExpr("inline(transform(wanted, w -> (w.leaf, w.shape, lines[w.line_no]))) AS (leaf, shape, line)")
         .dropDuplicates(["shape"])
-        .select("leaf", "shape", _tokens(F.col("line")).alias("tokens"))
+        .select("leaf", "shape", F.split(_shape(F.col("line")), " ").alias("tokens"))
     )
 
 
