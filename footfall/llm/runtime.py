@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from footfall.session import prepare, scratch_folder, spread
+from footfall.session import prepare, scratch_folder
 from footfall.sources.files import Folder
 
 # Spark's default batch of ten thousand rows is too much memory when the rows are whole documents.
@@ -81,7 +81,8 @@ def text_key() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated: ``doc_id`` and a ``digest`` of the text."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    # The digest is nullable like one read back from a file, or a join of the two would cast and shuffle it again.
+    return F.expr("struct(doc_id AS doc_id, IF(text IS NULL, NULL, xxhash64(text)) AS digest)")
 
 
 def unused_name(rows: DataFrame) -> str:
