@@ -66,8 +66,8 @@ class Element:
 def parse(html: str) -> Element:
     """The page's body. What belongs in the head is part of it, as none of that is displayed anyway."""
     builder, position = _Builder(), 0
-    html = re.sub("\r\n?", "\n", html).replace("\0", "").removeprefix("﻿")
-    html = _ENDLESS_REFERENCE.sub("�", html)
+    html = re.sub("\r\n?", "\n", html).replace("\0", "").removeprefix("\ufeff")
+    html = _ENDLESS_REFERENCE.sub("\ufffd", html)
     while markup := _MARKUP.search(html, position):
         builder.text(unescape(html[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()

@@ -23,10 +23,11 @@ def tiled(members: DataFrame, tile_rows: int) -> DataFrame:
     )
     own_column = "sequence(x, height * width - 1, width)"
     own_row = "sequence(y * width, y * width + width - 1)"
+    roles = "at_home AND tile DIV width = y AS indexed", "tile % width = x AS probing"
     return (
         attach(members, F.col("cell"), write_down(grids.where("width > 1")))
         .withColumns({side: F.greatest(side, F.lit(1)) for side in ("height", "width")})
         .selectExpr("*", "pmod(xxhash64(node), height) AS y", "pmod(xxhash64(node), width) AS x")
         .selectExpr("*", f"explode(IF(at_home, array_union({own_column}, {own_row}), {own_column})) AS tile")
-        .selectExpr(*members.columns, "tile", "at_home AND tile DIV width = y AS indexed", "tile % width = x AS probing")
+        .selectExpr(*members.columns, "tile", *roles)
     )

@@ -15,7 +15,7 @@ from footfall.llm.segments import segments
 ID_BYTES = 4
 REMEMBERED_WORDS = 500_000
 
-_SPACING_PROBE = " It's  a\tprobe:\n\n12 345 , ́é (of)\r\nthe \x0b spacing\x0c . "
+_SPACING_PROBE = " It's  a\tprobe:\n\n12 345 , \u0301é (of)\r\nthe \x0b spacing\x0c . "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

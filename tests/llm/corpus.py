@@ -9,11 +9,16 @@ from itertools import combinations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-DOCUMENT = pa.schema(dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64()))
+DOCUMENT = pa.schema(
+    dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+)
 
 # Names that the operators use for their own working columns and results.
 CLASHING = ("_work", "KEY", "row", "document", "score", "node", "piece", "size", "lines", "rejected", "a.b")
 
+# The alphabets of three made-up languages.
+A_TO_M, N_TO_Z, GREEK = "abcdefghijklm", "nopqrstuvwxyz", "αβγδεζηθικλμν"
+
 
 def prose(seed: int, words: int, letters: str = "abcdefghilmnoprstu") -> str:
     chance = random.Random(seed)

@@ -14,7 +14,8 @@ from tests.compare import ordered, rows
 
 
 def test_a_long_chain_and_a_star_resolve_although_no_task_sees_them_whole(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 20})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
     chain = random.Random(1).sample(range(-100, 100), 200)
     links = [*zip(chain, chain[1:], strict=False), *((2000, leaf) for leaf in range(1000, 1100)), (5000, 5000)]
     found = lowest_relatives(spark.createDataFrame(links, "a long, b long"), links_in_memory=30)

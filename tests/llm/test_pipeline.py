@@ -8,18 +8,18 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from footfall.session import write_down
 from tests.compare import rows
-from tests.llm.corpus import DOCUMENT, documents, odd_rows, speech
+from tests.llm.corpus import A_TO_M, DOCUMENT, N_TO_Z, documents, odd_rows, speech
 
-FOOTER, ITEM = "kamel lane name", speech(500, 20, "aeklmn")
-CLEAN = [(n, speech(n, 2000 if n == 0 else 60, ("aeklmn", "iorstu")[n % 2]), "ab"[n % 2]) for n in range(20)]
+FOOTER, ITEM = speech(501, 9, A_TO_M), speech(500, 20, A_TO_M)
+CLEAN = [(n, speech(n, 2000 if n == 0 else 60, (A_TO_M, N_TO_Z)[n % 2]), "ab"[n % 2]) for n in range(20)]
 PLANTED = [
     (30, None),
     (31, "12 + 34"),
-    *((n, f"{speech(n, 60, 'aeklmn')}\n{FOOTER}") for n in (32, 33)),
+    *((n, f"{speech(n, 60, A_TO_M)}\n{FOOTER}") for n in (32, 33)),
     (34, FOOTER),
     (35, CLEAN[1][1]),
     (36, CLEAN[0][1] + " mane"),
-    (37, f"{speech(37, 60, 'aeklmn')} {ITEM}"),
+    (37, f"{speech(37, 60, A_TO_M)} {ITEM}"),
     CLEAN[2],
 ]
 
@@ -39,7 +39,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
         docs, left = write_down(stage(spark, docs, folder)), left - removed
         assert docs.dtypes == first.dtypes
         assert {doc_id for (doc_id,) in rows(docs, "doc_id")} == left
-    stripped = [(n, speech(n, 60, "aeklmn"), len(speech(n, 60, "aeklmn"))) for n in (32, 33)]
+    stripped = [(n, speech(n, 60, A_TO_M), len(speech(n, 60, A_TO_M))) for n in (32, 33)]
     assert rows(docs, "doc_id", "text", "n_chars") == [(*row[:2], None) for row in CLEAN] + stripped
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert [doc_id for (doc_id,) in rows(packed.where("piece = 0"), "doc_id")] == sorted(left)

@@ -17,7 +17,10 @@ VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4222222222222"],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "ssn": ["078-05-1120"],
-    "phone": ["+1 (136) 555-7479", "(202) 555-0143", "202.555.0143", "1-202-555-0143", "+49 30 5550123", "+593255501234"],
+    "phone": [
+        *("+1 (136) 555-7479", "(202) 555-0143", "202.555.0143", "1-202-555-0143"),
+        *("+49 30 5550123", "+593255501234"),
+    ],
     "ipv4": ["192.0.2.17", "1.2.3.4"],
     "date": ["2024-02-29", "3/4/1999", "25/12/2001", "01.02.2003", "7 May 1980", "Jan 5, 2020", "September 30, 1951"],
     "email": ["Jo.Doe+x7@mail.example.com", "a@example.org"],
@@ -72,7 +75,8 @@ def test_one_value_stays_linked_across_notations():
 
 def test_values_side_by_side_and_after_a_false_start_are_all_found():
     text = "2021 4111 1111 1111 1111 +1 (202) 555-0143 4111111111111111 1.2.3.4 a.1@example.org " * 300
-    assert [kind for kind, _, _ in pseudonymize_text(text, Cipher(KEY))[1]] == "card phone card ipv4 email".split() * 300
+    _, spans = pseudonymize_text(text, Cipher(KEY))
+    assert [kind for kind, _, _ in spans] == "card phone card ipv4 email".split() * 300
 
 
 @pytest.mark.parametrize("with_rows", [True, False])

@@ -38,7 +38,9 @@ def clustered(count: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("segment_chars", [1, 7, 1000])
-@pytest.mark.parametrize("text", [None, "", " \x0b", "One", "a\tB", "É é\xa0x\x1cy z\n", "a b a b a b", prose(1, 4), prose(2, 90)])
+@pytest.mark.parametrize(
+    "text", [None, "", " \x0b", "One", "a\tB", "É é\xa0x\x1cy z\n", "a b a b a b", prose(1, 4), prose(2, 90)]
+)
 def test_the_fingerprint_follows_its_definition(monkeypatch, segment_chars, text):
     monkeypatch.setattr(segments, "SEGMENT_CHARS", segment_chars)
     assert simhash.fingerprint(text) == by_definition(text)

@@ -17,9 +17,10 @@ from tests.compare import ordered, rows
 from tests.llm.corpus import documents, odd_rows
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 　᠎​\0",
-    *(" ", " ", "the", "The", "'s", "'LL", "12", "½", ".", "!?", "é", "é", "́", "ΟΔΟΣ", "İ", "文字"),
-    *("\U0001f600", "\U00011f04", "\U00016d43", "\U000323b0", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|"),
+    *" \n\t\r\x0b\x1c\x85\xa0\u2028\u3000\u180e\u200b\0",
+    *(" ", " ", "the", "The", "'s", "'LL", "12", "½", ".", "!?", "é", "e\u0301", "\u0301", "ΟΔΟΣ", "İ", "文字"),
+    *("\U0001f600", "\U00011f04", "\U00016d43", "\U000323b0"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|"),
 ]
 
 
@@ -27,7 +28,7 @@ def tricky_texts() -> list[str]:
     """Made-up jumbles of blanks, marks, new scripts and special strings, and of characters from all of Unicode."""
     chance = random.Random(1)
     anything = [chr(code) for code in range(0, sys.maxunicode, 97) if not 0xD800 <= code < 0xE000]
-    return ["".join(chance.choices(parts, k=chance.randrange(16))) for parts in (FRAGMENTS, anything) for _ in range(1500)]
+    return ["".join(chance.choices(parts, k=chance.randrange(16))) for parts in (FRAGMENTS, anything) * 1500]
 
 
 def library_ids(vocabulary: str, texts: list[str]) -> list[list[int]]:
