@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from footfall import plans
 from footfall.functions import clock
@@ -20,21 +20,35 @@ from footfall.sources.warehouse import Warehouse
 from footfall.streaming import feeds
 from footfall.streaming.aggregates import HourlyOccupancy, MinuteDwell, MinuteStats, TrailingDwell
 from footfall.streaming.events import DetectionIngest, EventDedup
-from footfall.streaming.footage import CameraOutages, FootageAlerts, ZoneTransitions
-from footfall.streaming.job import OrderedJob
-from footfall.streaming.live import GhostExpiries, LiveSnapshot, ThresholdAlerts
-
-EVENT_JOBS = (
-    EventDedup,
-    GhostExpiries,
-    HourlyOccupancy,
-    LiveSnapshot,
-    MinuteDwell,
-    MinuteStats,
-    ThresholdAlerts,
-    TrailingDwell,
-)
-FOOTAGE_JOBS = (ZoneTransitions, FootageAlerts)
+from footfall.streaming.footage import CameraOutages, CaptureIngest, QueuedTransitions, ZoneTransitions
+from footfall.streaming.live import GhostExpiries, LiveSnapshot, ThresholdAlerts, TimedFollower
+from footfall.streaming.rules import ChangingRuleAlerts, ConfiguredIngest
+
+# For each continuous job: the folders that it watches, and what makes its one stream of them.
+STREAMS = {
+    CaptureIngest: (dict(queue=tables.FRAMES_RAW), None),
+    ZoneTransitions: (dict(frames=tables.FRAMES, tracks=tables.TRACKS), feeds.footage),
+    QueuedTransitions: (dict(queue=tables.FOOTAGE_QUEUE), None),
+    DetectionIngest: (dict(queue=tables.DETECTIONS_RAW), None),
+    ConfiguredIngest: (dict(queue=tables.DETECTIONS_RAW, documents=tables.CONFIG_DOCS), feeds.messages_and_documents),
+    EventDedup: (dict(queue=tables.DETECTIONS_RAW), feeds.queued_events),
+    CameraOutages: (dict(frames=tables.FRAMES), None),
+}
+FOLLOWERS = {
+    job.name.replace("_", "-"): job
+    for job in (
+        LiveSnapshot,
+        ThresholdAlerts,
+        ChangingRuleAlerts,
+        GhostExpiries,
+        HourlyOccupancy,
+        MinuteStats,
+        MinuteDwell,
+        TrailingDwell,
+    )
+}
+# How to read the arguments that named queries take, by their type.
+QUERY_ARGUMENTS = {"datetime": clock.instant, "date": date.fromisoformat, "int": int, "int | None": int}
 
 Options = argparse.Namespace
 
@@ -55,8 +69,9 @@ def decode_frames(warehouse: Warehouse, options: Options) -> None:
 
 
 def track(warehouse: Warehouse, options: Options) -> None:
-    """Find and follow people in the stored pictures."""
-    footage.detect_and_track(warehouse, footage.read_pictures(warehouse, options.date, options.camera))
+    """Give a detector's boxes their track ids, and store them with their frames."""
+    frames = tables.FRAMES.read(warehouse.spark, options.frames)
+    footage.track_detections(warehouse, frames, tables.TRACKS.read(warehouse.spark, options.boxes))
 
 
 def annotate(warehouse: Warehouse, options: Options) -> None:
@@ -79,7 +94,8 @@ def ingest(warehouse: Warehouse, options: Options) -> None:
     if options.queue:
         queue = tables.DETECTIONS_RAW.read(warehouse.spark, options.queue)
     else:
-        queue = documents.as_queue(warehouse.read(tables.DETECTION_MESSAGES), options.transitions_after_seq)
+        messages = warehouse.read(tables.DETECTION_MESSAGES).select("value")
+        queue = documents.as_queue(messages, options.transitions_after_seq)
     events.ingest_detections(warehouse, queue)
 
 
@@ -118,6 +134,12 @@ def report(warehouse: Warehouse, options: Options) -> None:
     (reports.write_summary if options.summary else reports.write_report)(warehouse, options.today)
 
 
+def print_report(warehouse: Warehouse, options: Options) -> None:
+    """Print the whole text of a week's stored report."""
+    for part in reports.read_report(warehouse, options.monday, options.monday + timedelta(weeks=1)):
+        print(part, end="\n\n")
+
+
 def rebuild_reports(warehouse: Warehouse, options: Options) -> None:
     """Store the report of every due week that has data."""
     reports.rebuild_reports(warehouse, options.now)
@@ -136,20 +158,16 @@ def compact(warehouse: Warehouse, options: Options) -> None:
 
 def stream(warehouse: Warehouse, options: Options) -> None:
     """Run a continuous job on the Parquet files that arrive in a folder."""
-
-    def watch(folder: str, table: tables.Table) -> DataFrame:
-        return feeds.watch_folder(warehouse.spark, folder, table.schema, options.files_per_batch)
-
-    job = options.job(warehouse, **({"lateness": options.lateness} if "lateness" in options else {}))
-    if options.job in FOOTAGE_JOBS:
-        rows = feeds.footage(watch(options.frames, tables.FRAMES), watch(options.tracks, tables.TRACKS))
-    elif options.job in EVENT_JOBS:
-        rows = feeds.queued_events(watch(options.queue, tables.DETECTIONS_RAW))
-    elif options.job is CameraOutages:
-        rows = watch(options.frames, tables.FRAMES)
-    else:
-        rows = watch(options.queue, tables.DETECTIONS_RAW)
-
+    folders, combine = STREAMS[options.job]
+    watched = [
+        feeds.watch_folder(warehouse.spark, getattr(options, folder), table.schema, options.files_per_batch)
+        for folder, table in folders.items()
+    ]
+    followers = [
+        kept(warehouse, patience=options.patience) if issubclass(kept, TimedFollower) else kept(warehouse)
+        for kept in map(FOLLOWERS.get, options.keep)
+    ]
+    job, rows = options.job(warehouse, followers), combine(*watched) if combine else watched[0]
     if options.once:
         job.catch_up(rows)
     else:
@@ -161,10 +179,18 @@ def query(spark: SparkSession, options: Options) -> None:
     named = plans.named_queries()
     if options.name is None:
         print(*(f"{name}: {inspect.getdoc(plan)}" for name, plan in named.items()), sep="\n")
-    elif options.output:
-        named[options.name](spark, options.export).write.parquet(options.output)
+        return
+    plan = named[options.name]
+    result = plan(spark, options.export, **{name: getattr(options, name) for name in _query_arguments(plan)})
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        named[options.name](spark, options.export).show()
+        result.show()
+
+
+def _query_arguments(plan: Callable) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(plan).parameters
+    return {name: parameter for name, parameter in parameters.items() if name not in ("spark", "data_dir")}
 
 
 def _seconds(text: str) -> timedelta:
@@ -176,8 +202,7 @@ def _add_command(commands, run: Callable, name: str = "", about: str = "") -> ar
     command = commands.add_parser((name or run.__name__).replace("_", "-"), help=about, description=about)
     command.set_defaults(run=run)
     command.add_argument("--export", help="folder of <table>.parquet exports to start from; only read")
-    if run is not query:
-        command.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    command.add_argument("--warehouse", required=True, help="folder of the stored tables")
     return command
 
 
@@ -190,10 +215,12 @@ def _add_batch_commands(commands) -> None:
     source.add_argument("--documents", help="Parquet table of doc_id, loaded_at and body")
 
     add(decode_frames).add_argument("--queue", required=True, help=queue_help)
-    for run in (track, annotate):
-        command = add(run)
-        command.add_argument("--date", type=date.fromisoformat, help="only the pictures of this UTC date")
-        command.add_argument("--camera", type=int, help="only this camera")
+    command = add(track)
+    command.add_argument("--frames", required=True, help="Parquet table of camera_id and frame_ts, empty frames too")
+    command.add_argument("--boxes", required=True, help="Parquet table of camera_id, frame_ts, box_no and corners")
+    command = add(annotate)
+    command.add_argument("--date", type=date.fromisoformat, help="only the pictures of this UTC date")
+    command.add_argument("--camera", type=int, help="only this camera")
     add(transitions).add_argument("--camera", type=int, help="only this camera")
     add(reprocess)
 
@@ -218,6 +245,7 @@ def _add_batch_commands(commands) -> None:
     command = add(report)
     command.add_argument("--today", type=date.fromisoformat, help="default: the current local date")
     command.add_argument("--summary", action="store_true", help="write the executive summary")
+    add(print_report).add_argument("--monday", type=date.fromisoformat, required=True, help="the week's first day")
     add(rebuild_reports).add_argument("--now", type=clock.instant, help="default: the current time")
 
     add(lay_out)
@@ -226,17 +254,30 @@ def _add_batch_commands(commands) -> None:
 
 def _add_stream_commands(commands) -> None:
     jobs = commands.add_parser("stream", help=stream.__doc__).add_subparsers(required=True, metavar="job")
-    for job in (DetectionIngest, *EVENT_JOBS, *FOOTAGE_JOBS, CameraOutages):
+    for job, (folders, _) in STREAMS.items():
         command = _add_command(jobs, stream, job.name, job.__doc__)
-        command.set_defaults(job=job)
-        folders = ["frames", "tracks"] if job in FOOTAGE_JOBS else ["frames"] if job is CameraOutages else ["queue"]
+        command.set_defaults(job=job, keep=[])
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, help="folder to watch")
         command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
         command.add_argument("--every", type=_seconds, help="seconds between batches")
         command.add_argument("--once", action="store_true", help="handle what has arrived and stop")
-        if issubclass(job, (OrderedJob, MinuteDwell)):
-            command.add_argument("--lateness", type=_seconds, default="30", help="seconds to wait for late rows")
+        if issubclass(job, (DetectionIngest, ZoneTransitions)):
+            command.add_argument("--keep", nargs="+", choices=FOLLOWERS, help="what to keep current from the events")
+            command.add_argument("--patience", type=_seconds, default="30", help="seconds to wait for a silent zone")
+
+
+def _add_query_commands(commands) -> None:
+    listing = commands.add_parser("query", help=query.__doc__)
+    listing.set_defaults(run=query)
+    names = listing.add_subparsers(dest="name", metavar="name")
+    for name, plan in plans.named_queries().items():
+        command = names.add_parser(name, description=inspect.getdoc(plan))
+        command.add_argument("--export", required=True, help="folder of <table>.parquet exports; only read")
+        command.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
+        for argument, parameter in _query_arguments(plan).items():
+            flag, read = f"--{argument.replace('_', '-')}", QUERY_ARGUMENTS[parameter.annotation]
+            command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -245,13 +286,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="command")
     _add_batch_commands(commands)
     _add_stream_commands(commands)
-    command = _add_command(commands, query)
-    command.add_argument("name", nargs="?", choices=plans.named_queries(), metavar="name")
-    command.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
+    _add_query_commands(commands)
 
     options = parser.parse_args(arguments)
-    if options.run is query and options.name and not options.export:
-        parser.error("a query needs --export")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()

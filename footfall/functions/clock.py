@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta, timezone
 
 SECOND = 1_000_000
@@ -17,6 +18,10 @@ LOCAL_ZONE = timezone(timedelta(microseconds=LOCAL_OFFSET))
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 BEGINNING = datetime.min.replace(tzinfo=UTC)
 
+# A period runs from one microsecond until before another. These two lie beyond every time in a table.
+Period = tuple[int, int]
+EARLIEST, LATEST = -(2**58), 2**58
+
 
 def micros(value: datetime | timedelta) -> int:
     """A duration, or an instant's distance from the epoch, in microseconds."""
@@ -57,6 +62,22 @@ def literal(moment: datetime) -> str:
     return f"timestamp_micros({micros(moment)}L)"
 
 
+def during(ts: str, periods: Iterable[Period]) -> str:
+    """That ``ts`` lies in one of the periods, as few plain comparisons that Spark pushes down to the files."""
+    merged: list[list[int]] = []
+    for start, end in sorted(periods):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+
+    def within(start: int, end: int) -> str:
+        bounds = [(">=", start)] * (start > EARLIEST) + [("<", end)] * (end < LATEST)
+        return " AND ".join(f"{ts} {sign} timestamp_micros({bound}L)" for sign, bound in bounds) or "true"
+
+    return f"({' OR '.join(within(*period) for period in merged) or 'false'})"
+
+
 def floor_div(value: str, step: int) -> str:
     """Integer division that also goes down for negative values."""
     return f"((({value}) - pmod({value}, {step}L)) div {step}L)"

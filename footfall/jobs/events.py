@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -15,47 +17,61 @@ from footfall.sources.warehouse import Transaction, View, Warehouse
 LAST_SEQ = "zone_events.last_seq"
 LAST_ID = "zone_events.last_id"
 
-# Queue positions with gaps up to this size map straight to ids; wider ones would use the ids up.
-MAX_MEAN_SEQ_GAP = 100_000
-
 
 def ingest_detections(warehouse: Warehouse, queue: DataFrame) -> DataFrame:
     """Store a queue's messages, and give its events as they are now in the table."""
     with warehouse.transaction() as change:
-        store_detections(change, queue)
-    stored = warehouse.view().read_written(ZONE_EVENTS)
+        periods = store_detections(change, queue)
+    stored = warehouse.view().read_during(ZONE_EVENTS, periods)
     return stored.join(queue, "seq", "left_semi").selectExpr("seq", "id", *EVENT_COLUMNS)
 
 
-def store_detections(change: Transaction, queue: DataFrame) -> None:
-    """Append the valid messages to the event table and quarantine the rest. No ``seq`` is stored twice.
+def store_detections(change: Transaction, queue: DataFrame) -> list[clock.Period]:
+    """Append the valid messages to the event table and quarantine the rest. Gives the hours of the valid ones.
 
-    New ids lie above all stored ones and rise with ``seq``. Stored rows are looked at only if the queue
-    reaches back to positions that were handled before, and then only in the hours concerned.
+    No ``seq`` is stored twice. Stored rows are looked at only if the queue reaches back to positions that were
+    handled before, and then only in the hours concerned.
     """
-    count, first_seq, last_seq = queue.selectExpr("count(*)", "min(seq)", "max(seq)").first()
-    if not count:
-        return
     messages = change.cache(
         parse_detections(queue).selectExpr("seq", "reason", "IF(reason IS NULL, NULL, value) AS value", *EVENT_COLUMNS)
     )
+    hour = f"IF(reason IS NULL, unix_micros({clock.floor_to('ts', clock.HOUR)}), NULL) AS start"
+    hours = messages.groupBy(*exprs(hour)).agg(*exprs("count(*) AS n", "min(seq) AS low", "max(seq) AS high")).collect()
+    if not hours:
+        return []
+    valid = [row for row in hours if row.start is not None]
     accepted, refused = messages.where("reason IS NULL"), messages.where("reason IS NOT NULL")
+    count, first_seq = sum(row.n for row in valid), min(row.low for row in hours)
     handled = change.mark(LAST_SEQ, first_seq - 1)
     if first_seq <= handled:
         accepted, refused = change.new_rows(ZONE_EVENTS, accepted), change.new_rows(DETECTION_QUARANTINE, refused)
+        count = change.cache(accepted).count()
+    if count:
+        append_events(change, accepted.select("seq", *EVENT_COLUMNS), count, ["seq"])
+    if len(valid) < len(hours):
+        change.append(DETECTION_QUARANTINE, refused)
+    change.set_mark(LAST_SEQ, max(handled, *(row.high for row in hours)))
+    return [(row.start, row.start + clock.HOUR) for row in valid]
+
 
+def append_events(change: Transaction, events: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
+    """Append ``count`` events, numbered on from the table's last id in the given order, and give them with ids."""
     last_id = change.mark(LAST_ID)
     if last_id is None:
         last_id = change.read(ZONE_EVENTS).selectExpr("greatest(max(id), 0)").first()[0]
-    if last_seq - first_seq < count * MAX_MEAN_SEQ_GAP:
-        numbered, ids_used = accepted.selectExpr("*", f"seq - {first_seq}L + 1 AS place"), last_seq - first_seq + 1
-    else:
-        numbered, ids_used = with_positions(accepted, ["seq"], "place"), count
+    numbered = with_positions(events, order, "place").selectExpr(*events.columns, f"{last_id}L + place AS id")
+    change.append(ZONE_EVENTS, numbered)
+    change.set_mark(LAST_ID, last_id + count)
+    return numbered
+
 
-    change.append(ZONE_EVENTS, numbered.selectExpr("*", f"{last_id}L + place AS id"))
-    change.append(DETECTION_QUARANTINE, refused)
-    change.set_mark(LAST_ID, last_id + ids_used)
-    change.set_mark(LAST_SEQ, max(handled, last_seq))
+def event_changes(stored: View, since: int | None) -> DataFrame | None:
+    """The events that came (``weight`` 1) or went (-1) after a version, if any. Without a version, all came."""
+    if since is None:
+        return stored.read(ZONE_EVENTS).selectExpr("*", "1L AS weight")
+    found = {1: stored.appended_since(ZONE_EVENTS, since), -1: stored.appended_since(ZONE_EVENTS.withdrawn, since)}
+    parts = [rows.selectExpr("*", f"{weight}L AS weight") for weight, rows in found.items() if rows is not None]
+    return reduce(lambda a, b: a.union(b), parts) if parts else None
 
 
 def quarantine_detections(warehouse: Warehouse, queue: DataFrame) -> None:
@@ -73,19 +89,8 @@ def lay_out_by_hour(warehouse: Warehouse) -> None:
 
 def read_events(stored: View, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The events from ``start`` until before ``end``. Folders of other hours are neither listed nor read."""
-
-    def name_of(moment: datetime) -> str:
-        return clock.hour_of(moment).isoformat()[: len("2025-03-07T05")]
-
-    def overlaps(partition: str) -> bool:
-        day, hour = (level.split("=")[1] for level in partition.split("/"))
-        name = f"{day}T{hour:0>2}"
-        return (not start or name >= name_of(start)) and (not end or name <= name_of(end - timedelta.resolution))
-
-    hours = set(filter(overlaps, stored.written_partitions(ZONE_EVENTS)))
-    events = stored.read_written(ZONE_EVENTS, hours).union(stored.read_exported(ZONE_EVENTS))
-    bounds = [f"ts {sign} {clock.literal(bound)}" for sign, bound in ((">=", start), ("<", end)) if bound]
-    return events.where(" AND ".join(bounds) or "true")
+    period = clock.micros(start) if start else clock.EARLIEST, clock.micros(end) if end else clock.LATEST
+    return stored.read_during(ZONE_EVENTS, [period])
 
 
 def describe_hours(events: DataFrame) -> DataFrame:

@@ -2,79 +2,97 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from footfall.functions import exprs
-from footfall.operators import detection, footage, hourly, overlays
+from footfall.operators import footage, hourly, overlays, tracking
 from footfall.session import materialize
 from footfall.sources.messages import format_detections, parse_frames
 from footfall.sources.tables import (
     ANNOTATED_FRAMES,
-    CAMERA_GROUPS,
     CAMERAS,
+    CAPTURES,
     DETECTION_MESSAGES,
     FOOTAGE_EVENTS,
     FOOTAGE_HOURLY_METRICS,
-    FRAME_QUARANTINE,
     FRAMES,
-    PICTURES,
     TRACKS,
     ZONES,
+    Table,
 )
-from footfall.sources.warehouse import Warehouse, not_among, partitions_of
+from footfall.sources.warehouse import Transaction, View, Warehouse, not_among, partitions_of, periods_of
+
+CAMERAS_PER_GROUP = "spark.footfall.camerasPerGroup"
+LAST_SEQ = "captures.last_seq"
 
 
 def decode_frames(warehouse: Warehouse, queue: DataFrame) -> None:
-    """Store the capture queue's pictures and frame times by date and camera, and quarantine other messages."""
+    """Store the capture queue's pictures and frame times by date and camera, and quarantine other messages.
+
+    Each message is decoded once, on its way to the folder of its status.
+    """
     with warehouse.transaction() as change:
-        messages = change.cache(parse_frames(queue, change.read(CAMERAS)))
-        pictures = messages.where("status = 'ok'").selectExpr("*", f"pmod(camera_id, {CAMERA_GROUPS}) AS camera_group")
-        change.append_new(PICTURES, pictures)
-        change.append_new(FRAME_QUARANTINE, messages.where("status != 'ok'"))
+        store_captures(change, parse_frames(unhandled_captures(change, queue), change.read(CAMERAS)))
+
+
+def unhandled_captures(change: Transaction, queue: DataFrame) -> DataFrame:
+    """The messages that are not stored yet. Stored ones are looked at only if the queue reaches back to them."""
+    first_seq, last_seq = queue.selectExpr("min(seq)", "max(seq)").first()
+    if first_seq is None:
+        return queue
+    handled = change.mark(LAST_SEQ, first_seq - 1)
+    change.set_mark(LAST_SEQ, max(handled, last_seq))
+    if first_seq > handled:
+        return queue
+    return queue.join(change.read(CAPTURES).where(f"seq >= {first_seq}L").select("seq"), "seq", "left_anti")
+
+
+def store_captures(change: Transaction, messages: DataFrame) -> None:
+    """Append parsed messages of the capture queue."""
+    group = f"coalesce(pmod(camera_id, {_camera_groups(change, CAPTURES)}), 0) AS camera_group"
+    change.append(CAPTURES, messages.selectExpr("*", group))
+
+
+def pictures_like(stored: View, pictures: DataFrame) -> DataFrame:
+    """The stored pictures of the dates of the given ones."""
+    return stored.read(CAPTURES, partitions_of(CAPTURES, pictures))
 
 
 def read_pictures(warehouse: Warehouse, day: date | None = None, camera_id: int | None = None) -> DataFrame:
     """The stored pictures, or those of one UTC date or camera, for which only their folders are read."""
-    pictures = warehouse.view().read(PICTURES, day and [f"frame_date={day}"])
+    stored = warehouse.view()
+    pictures = stored.read(CAPTURES, day and [f"status=ok/frame_date={day}"]).where("status = 'ok'")
     if camera_id is None:
         return pictures
-    return pictures.where(f"camera_group = {camera_id % CAMERA_GROUPS} AND camera_id = {camera_id:d}L")
+    group = camera_id % stored.mark(f"{CAPTURES.name}.camera_groups", 1)
+    return pictures.where(f"camera_group = {group} AND camera_id = {camera_id:d}L")
 
 
 def decoded_messages(warehouse: Warehouse) -> DataFrame:
     """What became of each message of the capture queue."""
-    stored = warehouse.view()
-    pictures = stored.read(PICTURES).selectExpr(
-        "seq", "'ok' AS status", "camera_id", "frame_ts", "image_bytes", "image_sha256"
-    )
-    return pictures.unionByName(stored.read(FRAME_QUARANTINE).drop("value"), allowMissingColumns=True)
-
+    return warehouse.read(CAPTURES).select("seq", "status", "camera_id", "frame_ts", "image_bytes", "image_sha256")
 
-def detect_and_track(warehouse: Warehouse, pictures: DataFrame) -> DataFrame:
-    """Find and follow people in the pictures, and store the frames and boxes in place of earlier ones.
 
-    Gives one row per tracked box, and one with a null box for each frame without people.
-    """
-    small = materialize(detection.thumbnails(pictures))
-    frames = small.selectExpr(*FRAMES.columns)
-    boxes = materialize(detection.detect_people(small))
-    tracks = materialize(detection.track_boxes(frames, boxes).selectExpr(*TRACKS.columns))
+def track_detections(warehouse: Warehouse, frames: DataFrame, boxes: DataFrame) -> None:
+    """Follow a detector's boxes from frame to frame, and store frames and tracks in place of earlier ones."""
+    frames = materialize(footage.frame_times(frames, boxes).distinct().select(*FRAMES.columns))
+    tracks = tracking.track_boxes(frames, boxes.drop("track_id")).selectExpr(*TRACKS.columns)
     with warehouse.transaction() as change:
         dates = partitions_of(FRAMES, frames)
         for table, rows in ((FRAMES, frames), (TRACKS, tracks)):
             change.replace(table, not_among(change.read(table, dates), frames, footage.FRAME).union(rows), dates)
-    return frames.join(tracks, list(FRAMES.columns), "left")
 
 
 def annotate_latest(warehouse: Warehouse, pictures: DataFrame) -> None:
-    """Keep an overlay of each camera's latest picture. A stored overlay gives way only to a picture as new."""
-    small = materialize(detection.thumbnails(pictures))
-    boxes = detection.detect_people(detection.latest_scenes(small))
+    """Draw the stored boxes and zones on each camera's latest picture. An overlay gives way only to one as new."""
     with warehouse.transaction() as change:
+        latest = change.cache(overlays.latest_pictures(pictures))
+        boxes = change.read_during(TRACKS, periods_of(latest, "unix_micros(frame_ts)", "unix_micros(frame_ts)"))
         stored = change.read(ANNOTATED_FRAMES).selectExpr("struct(*) AS drawing", "false AS is_fresh")
-        fresh = overlays.annotate(pictures, small, boxes, change.read(ZONES)).selectExpr("struct(*)", "true")
+        fresh = overlays.annotate(latest, boxes, change.read(ZONES)).selectExpr("struct(*)", "true")
         newest = exprs("max_by(drawing, struct(drawing.frame_ts, is_fresh)) AS drawing")
         kept = stored.union(fresh).groupBy("drawing.camera_id").agg(*newest)
         change.replace(ANNOTATED_FRAMES, kept.selectExpr("drawing.*"))
@@ -83,16 +101,19 @@ def annotate_latest(warehouse: Warehouse, pictures: DataFrame) -> None:
 def emit_transitions(warehouse: Warehouse, camera_id: int | None = None) -> None:
     """Write the enter and exit events of the stored footage as detection messages, replacing earlier ones.
 
-    With ``camera_id``, only that camera's footage is read and only its messages are replaced.
+    With ``camera_id``, only that camera's footage is read and only the folder of its group is written again.
     """
     with warehouse.transaction() as change:
         chosen = "true" if camera_id is None else f"camera_id = {camera_id:d}L"
         frames, tracks, zones = (change.read(table).where(chosen) for table in (FRAMES, TRACKS, ZONES))
-        messages = format_detections(footage.zone_transitions(frames, tracks, zones))
+        groups = _camera_groups(change, DETECTION_MESSAGES)
+        events = footage.zone_transitions(frames, tracks, zones)
+        messages, folders = format_detections(events, f"pmod(camera_id, {groups}) AS camera_group"), None
         if camera_id is not None:
-            earlier = change.read(DETECTION_MESSAGES)
+            folders = [f"camera_group={camera_id % groups}"]
+            earlier = change.read(DETECTION_MESSAGES, folders)
             messages = messages.union(earlier.where(f"get_json_object(value, '$.camera_id') != '{camera_id:d}'"))
-        change.replace(DETECTION_MESSAGES, messages)
+        change.replace(DETECTION_MESSAGES, messages, folders)
 
 
 def reprocess_footage(warehouse: Warehouse) -> None:
@@ -102,3 +123,13 @@ def reprocess_footage(warehouse: Warehouse) -> None:
         events = materialize(footage.zone_transitions(frames, tracks, zones))
         change.replace(FOOTAGE_EVENTS, events)
         change.replace(FOOTAGE_HOURLY_METRICS, hourly.span_metrics(events, footage.filmed_hours(frames, tracks, zones)))
+
+
+def _camera_groups(change: Transaction, table: Table) -> int:
+    """Over how many folders a table spreads the cameras. Its first write settles that, from the fleet's size."""
+    setting = f"{table.name}.camera_groups"
+    if not (groups := change.mark(setting)):
+        per_group = int(change.spark.conf.get(CAMERAS_PER_GROUP, "32"))
+        groups = max(math.ceil(change.read(CAMERAS).count() / per_group), 1)
+        change.set_mark(setting, groups)
+    return groups

@@ -4,23 +4,38 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
+
 from footfall.functions import clock
 from footfall.jobs.config import stored_places
 from footfall.jobs.events import read_events
 from footfall.operators import alerts, live, notifications
-from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, SNAPSHOT, ZONE_EVENTS, ZONE_THRESHOLDS, ZONES
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.tables import (
+    ALERT_LOG,
+    ALERT_OUTBOX,
+    RAISED_ALERTS,
+    SNAPSHOT,
+    ZONE_EVENTS,
+    ZONE_THRESHOLDS,
+    ZONES,
+)
+from footfall.sources.warehouse import View, Warehouse
 
 
 def publish_snapshot(warehouse: Warehouse, now: datetime | str | None = None) -> None:
     """Write the dashboard's JSON for ``now``, by default the current time, in place of the previous one."""
     now = clock.instant(now)
     with warehouse.transaction() as change:
-        zones = change.read(ZONES)
-        reach = live.longest_timeout(zones)
-        events = read_events(change, start=clock.before(now, max(reach, live.DWELL_WINDOW)))
-        present = live.present_tracks(live.recent_last_events(events, reach, now), zones, now)
-        change.replace(SNAPSHOT, live.snapshot_documents(live.snapshot(present, live.recent_exits(events, now)), now))
+        change.replace(SNAPSHOT, live.snapshot_lines(snapshot_figures(change, now), now))
+
+
+def snapshot_figures(stored: View, now: datetime) -> DataFrame:
+    """Each zone's occupancy and recent dwell, from the events that are young enough to count."""
+    zones = stored.read(ZONES)
+    reach = live.longest_timeout(zones)
+    events = read_events(stored, start=clock.before(now, max(reach, live.DWELL_WINDOW)))
+    present = live.present_tracks(live.recent_last_events(events, reach, now), zones, now)
+    return live.snapshot(present, live.recent_exits(events, now))
 
 
 def check_once(warehouse: Warehouse, now: datetime | str | None = None) -> None:
@@ -41,4 +56,5 @@ def replay_alerts(
         values = alerts.readings(change.read(ZONE_EVENTS), thresholds, clock.instant(until), period)
         log = change.cache(alerts.state_changes(values, thresholds, stored_places(change)))
         change.replace(ALERT_LOG, log)
+        change.replace(RAISED_ALERTS, alerts.flipped(log))
         change.append_new(ALERT_OUTBOX, notifications.compose(log.where("state = 'triggered'")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -44,14 +45,26 @@ def rebuild_reports(warehouse: Warehouse, now: datetime | str | None = None) ->
         .groupBy(*reports.WEEK)
         .agg(*exprs("count(*) AS zone_sections", "sum(hour_lines) AS hour_lines"))
     )
-    return stored.read(WEEKLY_REPORTS).drop("report_text").join(sizes, list(reports.WEEK), "left")
+    return stored.read(WEEKLY_REPORTS).drop("report_text", "parts_table").join(sizes, list(reports.WEEK), "left")
+
+
+def read_report(warehouse: Warehouse, start: date, end: date) -> Iterator[str]:
+    """The whole text of a stored report, part by part and in order, without holding it all at once."""
+    stored = warehouse.view()
+    for entry in stored.read(WEEKLY_REPORTS).where(f"start_date = '{start}' AND end_date = '{end}'").collect():
+        if entry.parts_table is None:
+            yield entry.report_text or ""
+        else:
+            table = SITE_SUMMARIES if entry.parts_table == SITE_SUMMARIES.name else REPORT_SECTIONS
+            parts = stored.read(table, [f"start_date={start}"]).orderBy("position").select("report_text")
+            yield from (part.report_text for part in parts.toLocalIterator())
 
 
 def _store(change: Transaction, table: Table, parts: DataFrame, now: datetime) -> set[str]:
     weeks = partitions_of(table, change.cache(parts))
     if weeks:
         change.replace(table, parts, weeks)
-        change.upsert(WEEKLY_REPORTS, reports.whole_reports(parts, table.name, now))
+        change.upsert(WEEKLY_REPORTS, reports.report_entries(parts, table.name, now))
     return weeks
 
 

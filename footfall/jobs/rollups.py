@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
 from footfall.jobs.config import stored_places
-from footfall.jobs.events import ingest_detections
+from footfall.jobs.events import event_changes, ingest_detections
 from footfall.operators import hourly, reports, trends
-from footfall.session import materialize
-from footfall.sources.tables import HOURLY_METRICS, ZONE_EVENTS, ZONES
-from footfall.sources.warehouse import Warehouse
+from footfall.session import materialize, write_down
+from footfall.sources.tables import EVENT_TOTALS, HOURLY_METRICS, ZONE_EVENTS, ZONES
+from footfall.sources.warehouse import Transaction, Warehouse
+
+TOTALS_VERSION = "event_totals.followed"
 
 
 def roll_up_hour(warehouse: Warehouse, time: datetime | str | None = None) -> None:
@@ -23,10 +25,24 @@ def roll_up_hour(warehouse: Warehouse, time: datetime | str | None = None) -> No
 
 def backfill(warehouse: Warehouse, first_hour: datetime | str, last_hour: datetime | str) -> None:
     """Insert or replace every zone's rows from the first hour through the last. Other rows stay."""
-    first_hour, last_hour = clock.hour_of(first_hour), clock.hour_of(last_hour)
+    hours = hourly.hours_between(clock.hour_of(first_hour), clock.hour_of(last_hour))
     with warehouse.transaction() as change:
-        rows = hourly.hourly_metrics(change.read(ZONE_EVENTS), change.read(ZONES), first_hour, last_hour)
-        change.upsert(HOURLY_METRICS, rows)
+        change.upsert(HOURLY_METRICS, fresh_metrics(change, hourly.same_span(change.read(ZONES), hours), hours))
+
+
+def fresh_metrics(change: Transaction, spans: DataFrame, hours: range) -> DataFrame:
+    """The hourly rows for spans within ``hours``, from those hours' events and the stored totals of all others.
+
+    The totals are first brought up to date with the events that came or went since the last run, however old
+    these are. Only a warehouse's first run reads its whole history.
+    """
+    totals = change.read(EVENT_TOTALS)
+    if (events := event_changes(change, change.mark(TOTALS_VERSION))) is not None:
+        more = change.cache(hourly.event_totals(events, "weight"))
+        change.append(EVENT_TOTALS, more)
+        change.set_mark(TOTALS_VERSION, change.version.number)
+        totals = totals.unionByName(more)
+    return hourly.span_metrics(change.read_during(ZONE_EVENTS, [hourly.period_of(hours)]), spans, totals, hours)
 
 
 def stored_hours(warehouse: Warehouse, first_hour: datetime, last_hour: datetime) -> DataFrame:
@@ -55,7 +71,7 @@ def catch_up(warehouse: Warehouse, queue: DataFrame, last_hour: datetime | str)
             .join(change.read(ZONES).selectExpr("id AS zone_id"), "zone_id", "left_semi")
         )
         first = spans.selectExpr(f"least(min(first_hour), {last}L)").first()[0]
-        refreshed = materialize(hourly.span_metrics(change.read(ZONE_EVENTS), spans, range(first, last + 1)))
+        refreshed = materialize(fresh_metrics(change, spans, range(first, last + 1)))
         change.upsert(HOURLY_METRICS, refreshed)
     before = change.read(HOURLY_METRICS).where(f"hour_utc >= timestamp_micros({first * clock.HOUR}L)")
     matched = refreshed.join(before.selectExpr(*HOURLY_METRICS.key, "true AS held"), list(HOURLY_METRICS.key), "left")
@@ -64,9 +80,9 @@ def catch_up(warehouse: Warehouse, queue: DataFrame, last_hour: datetime | str)
 
 def running_week(warehouse: Warehouse, monday: date, fresh_from: datetime, last_hour: datetime) -> DataFrame:
     """Each site's week so far: stored rollups before ``fresh_from``, and from then on ones made from the events."""
-    stored = warehouse.view()
-    zones = stored.read(ZONES)
-    earlier = stored.read(HOURLY_METRICS).where(f"hour_utc < {clock.literal(clock.hour_of(fresh_from))}")
-    rows = earlier.unionByName(hourly.hourly_metrics(stored.read(ZONE_EVENTS), zones, fresh_from, last_hour))
-    week = reports.hours_of(rows, monday, monday + timedelta(weeks=1))
-    return trends.site_totals(week, stored_places(stored))
+    hours = hourly.hours_between(fresh_from, last_hour)
+    with warehouse.transaction() as change:
+        fresh = write_down(fresh_metrics(change, hourly.same_span(change.read(ZONES), hours), hours))
+    earlier = change.read(HOURLY_METRICS).where(f"hour_utc < {clock.literal(clock.hour_of(fresh_from))}")
+    week = reports.hours_of(earlier.unionByName(fresh), monday, monday + timedelta(weeks=1))
+    return trends.site_totals(week, stored_places(change))

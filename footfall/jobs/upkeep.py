@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from footfall.sources.tables import Table
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import Transaction, Warehouse
 
 
 def compact(warehouse: Warehouse, table: Table, min_folders: int = 8, leave: Collection[str] = ()) -> None:
     """Rewrite each partition that appends have spread over ``min_folders`` or more, except those to ``leave``."""
-    with warehouse.transaction() as change:
+
+    def rewrite(change: Transaction) -> None:
         folders = change.written_partitions(table)
         scattered = {name for name in folders if folders[name] >= min_folders and name not in leave}
         if scattered:
             change.replace(table, change.read(table, scattered), scattered)
+
+    warehouse.retrying(rewrite)

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
 from footfall.operators import live
+from footfall.operators.config import versions
 from footfall.operators.ordered import UP_TO_HERE, over
 from footfall.operators.visits import presence_changes
 
@@ -25,6 +27,7 @@ CHECK_PERIOD = timedelta(seconds=30)
 ALERT_TIMEOUT = timedelta(minutes=20)
 
 RULE = ("zone_id", "metric")
+_CAN_FIRE = "metric IN ('occupancy', 'dwell') AND threshold IS NOT NULL"
 
 
 def alert_rules(thresholds: DataFrame, places: DataFrame) -> DataFrame:
@@ -33,8 +36,7 @@ def alert_rules(thresholds: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _limits(thresholds: DataFrame) -> DataFrame:
-    usable = thresholds.where("metric IN ('occupancy', 'dwell') AND threshold IS NOT NULL")
-    return usable.selectExpr(*RULE, "threshold", "level")
+    return thresholds.where(_CAN_FIRE).selectExpr(*RULE, "threshold", "level")
 
 
 def _named(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -115,28 +117,57 @@ def _held_until_next(values: DataFrame, metric: str, checks: range) -> DataFrame
     )
 
 
-def state_changes(
-    values: DataFrame, thresholds: DataFrame, places: DataFrame, raised: DataFrame | None = None
-) -> DataFrame:
-    """The alert log: a row whenever a rule of an existing zone and camera becomes ``triggered`` or ``resolved``.
+def state_changes(values: DataFrame, thresholds: DataFrame, places: DataFrame) -> DataFrame:
+    """The alert log: a row whenever a rule of an existing zone and camera becomes ``triggered`` or ``resolved``."""
+    return _named(_log_entries(_judged(values.join(_limits(thresholds), list(RULE)))), places)
+
 
-    ``raised`` lists the rules (``zone_id, metric``) that were triggered before the first reading.
+def changes_while_in_force(values: DataFrame, rules: DataFrame, raised: DataFrame, period: timedelta) -> DataFrame:
+    """The alert log for named rules that each apply to a stretch of time. In between, their state holds.
+
+    A rule applies from ``rule_from_us`` and ``from_us`` until before ``rule_to_us`` and ``to_us``. ``raised`` lists
+    the rules that were triggered before the first reading.
     """
-    changes = _judged(values, thresholds, raised).where("above != was_above")
-    state = "IF(above, 'triggered', 'resolved') AS state"
-    log = changes.selectExpr(*RULE, "timestamp_micros(us) AS check_ts", state, "value", "threshold", "level")
-    return _named(log, places)
+    step = clock.micros(period)
+    first_check = f"greatest(us, {clock.ceil_to('greatest(rule_from_us, from_us)', step)})"
+    applying = (
+        values.join(rules, list(RULE))
+        .where(f"{first_check} < least(us + checks * {step}L, rule_to_us, to_us)")
+        .withColumn("us", *exprs(first_check))
+        .join(raised.selectExpr(*RULE, "true AS was_raised"), list(RULE), "left")
+    )
+    return _log_entries(_judged(applying, "was_raised IS NOT NULL"), "zone_name", "camera_name")
+
+
+def flipped(*entries: DataFrame) -> DataFrame:
+    """The rules that these raised rules and log entries name an odd number of times, and so leave raised."""
+    named = reduce(lambda a, b: a.union(b), (rows.select(*RULE) for rows in entries))
+    return named.groupBy(*RULE).count().where("count % 2 = 1").drop("count")
 
 
-def raised_after(raised: DataFrame, changes: DataFrame) -> DataFrame:
-    """``zone_id, metric, check_ts`` of the alerts that stand once ``changes`` have followed ``raised``."""
+def rules_over_time(
+    thresholds: DataFrame, zones: DataFrame, cameras: DataFrame, zone_entries: DataFrame, camera_entries: DataFrame
+) -> DataFrame:
+    """:func:`alert_rules` as documents change them, each in force from ``rule_from_us`` until before ``rule_to_us``."""
+    listed = thresholds.groupBy(*exprs("zone_id AS id"))
+    stored = zones.join(listed.agg(*exprs("collect_list(struct(metric, threshold, level)) AS thresholds")), "id")
+    limits = versions(stored, zone_entries, "name", "camera_id", "thresholds").selectExpr(
+        "id AS zone_id", "name AS zone_name", "camera_id", "from_us", "to_us", "inline(thresholds)"
+    )
+    names = versions(cameras, camera_entries, "name").selectExpr("id AS camera_id", "struct(*) AS camera")
     return (
-        raised.selectExpr(*RULE, "check_ts", "true AS is_raised")
-        .union(changes.selectExpr(*RULE, "check_ts", "state = 'triggered'"))
-        .groupBy(*RULE)
-        .agg(*exprs("max(check_ts) AS check_ts", "max_by(is_raised, check_ts) AS is_raised"))
-        .where("is_raised")
-        .drop("is_raised")
+        limits.where(_CAN_FIRE)
+        .join(names, "camera_id")
+        .selectExpr(
+            *RULE,
+            "threshold",
+            "level",
+            "zone_name",
+            "camera.name AS camera_name",
+            "greatest(from_us, camera.from_us) AS rule_from_us",
+            "least(to_us, camera.to_us) AS rule_to_us",
+        )
+        .where("rule_from_us < rule_to_us")
     )
 
 
@@ -145,7 +176,7 @@ def episodes(
 ) -> DataFrame:
     """One row per alert: when it fired and cleared, its peak, and its checks with and without a value."""
     return (
-        _judged(readings(events, thresholds, until, period), thresholds)
+        _judged(readings(events, thresholds, until, period).join(_limits(thresholds), list(RULE)))
         .selectExpr(
             "*",
             f"count_if(above AND NOT was_above) {over(RULE, ['us'], UP_TO_HERE)} AS episode",
@@ -201,14 +232,13 @@ def threshold_sweep(
     )
 
 
-def _judged(values: DataFrame, thresholds: DataFrame, raised: DataFrame | None = None) -> DataFrame:
-    limited = values.join(_limits(thresholds), list(RULE))
-    if raised is None:
-        limited = limited.selectExpr("*", "false AS was_raised")
-    else:
-        limited = limited.join(raised.selectExpr(*RULE, "true AS was_raised"), list(RULE), "left")
-    return limited.selectExpr(
-        "*",
-        "value > threshold AS above",
-        f"coalesce(lag(value > threshold) {over(RULE, ['us'])}, was_raised, false) AS was_above",
+def _judged(limited: DataFrame, was_raised: str = "false") -> DataFrame:
+    was_above = f"coalesce(lag(value > threshold) {over(RULE, ['us'])}, {was_raised})"
+    return limited.selectExpr("*", "value > threshold AS above", f"{was_above} AS was_above")
+
+
+def _log_entries(judged: DataFrame, *columns: str) -> DataFrame:
+    state = "IF(above, 'triggered', 'resolved') AS state"
+    return judged.where("above != was_above").selectExpr(
+        *RULE, "timestamp_micros(us) AS check_ts", state, "value", "threshold", "level", *columns
     )

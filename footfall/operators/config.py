@@ -10,9 +10,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from footfall.functions import exprs, once
+from footfall.functions import clock, exprs, once
 from footfall.functions import strict_json as js
 from footfall.functions.strict_json import field, typed
+from footfall.operators.ordered import over
 
 # What a key that is left out stands for. An explicit null stays null.
 DEFAULT_FPS = 30
@@ -95,11 +96,12 @@ def listed_tenants(parsed: DataFrame) -> DataFrame:
     return _last_entries(parsed, "tenant", name=typed(field("tenant", "name"), "string")).drop("created_at", "doc_id")
 
 
-def listed_cameras(parsed: DataFrame) -> DataFrame:
-    """The cameras as the usable documents leave them."""
+def listed_cameras(parsed: DataFrame, by_document: bool = False) -> DataFrame:
+    """The cameras as the usable documents leave them, or as each one does."""
     return _last_entries(
         parsed,
         "camera",
+        by_document,
         tenant_id="tenant_id",
         name=typed(field("camera", "name"), "string"),
         location=typed(field("camera", "location"), "string"),
@@ -107,8 +109,8 @@ def listed_cameras(parsed: DataFrame) -> DataFrame:
     )
 
 
-def listed_zones(parsed: DataFrame) -> DataFrame:
-    """The zones as the usable documents leave them, each with its list of ``thresholds``."""
+def listed_zones(parsed: DataFrame, by_document: bool = False) -> DataFrame:
+    """The zones as the usable documents leave them, or as each one does, with their lists of ``thresholds``."""
     vertices = typed(field("zone", "polygon"), "array<array<double>>")
     rule = ", ".join(
         f"{typed(field('t', key), sql_type)} AS {key}"
@@ -117,6 +119,7 @@ def listed_zones(parsed: DataFrame) -> DataFrame:
     return _last_entries(
         parsed,
         "zone",
+        by_document,
         tenant_id="tenant_id",
         camera_id="camera_id",
         name=typed(field("zone", "name"), "string"),
@@ -127,7 +130,7 @@ def listed_zones(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _last_entries(parsed: DataFrame, kind: str, **columns: str) -> DataFrame:
+def _last_entries(parsed: DataFrame, kind: str, by_document: bool = False, **columns: str) -> DataFrame:
     """Per id, ``columns`` and ``doc_id`` of its last entry, and the first document's load time as ``created_at``."""
     rows, parent, kept = parsed.where("status = 'ok'"), None, ["doc_id", "loaded_at"]
     for entry in LEVELS:
@@ -140,7 +143,7 @@ def _last_entries(parsed: DataFrame, kind: str, **columns: str) -> DataFrame:
     values = ", ".join(f"{value} AS {name}" for name, value in columns.items())
     written_order = ", ".join(name for name in kept if name.endswith("_place"))
     return (
-        rows.groupBy(*exprs(f"{kind}_id AS id"))
+        rows.groupBy(*exprs(f"{kind}_id AS id", *["doc_id"] * by_document))
         .agg(
             *exprs(
                 f"max_by(struct({values}, doc_id), struct(doc_id, {written_order})) AS entry",
@@ -171,6 +174,21 @@ def replace_thresholds(stored: DataFrame, zones: DataFrame) -> DataFrame:
     return kept.unionByName(zones.selectExpr("id AS zone_id", "inline(thresholds)", "doc_id"), allowMissingColumns=True)
 
 
+def versions(stored: DataFrame, entries: DataFrame, *columns: str) -> DataFrame:
+    """Each id's ``columns`` over time, in force from ``from_us`` until before ``to_us``.
+
+    ``entries`` are listed by document. One takes effect when it is loaded, unless a later document already was.
+    """
+    first = stored.selectExpr("id", *columns, "bigint(NULL) AS doc_id", f"{clock.EARLIEST}L AS from_us")
+    in_time = over(["id"], ["from_us"])
+    return (
+        first.union(entries.selectExpr("id", *columns, "doc_id", "unix_micros(created_at)"))
+        .selectExpr("*", f"max(doc_id) {in_time} AS latest_doc_id")
+        .where("doc_id <=> latest_doc_id")
+        .selectExpr("id", *columns, "from_us", f"lead(from_us, 1, {clock.LATEST}L) {in_time} AS to_us")
+    )
+
+
 def camera_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cameras after a merge, each marked ``inserted``, ``updated`` or ``unchanged``."""
     values = "struct(tenant_id, name, location, fps)"

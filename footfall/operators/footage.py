@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from footfall.functions import clock, exprs, geometry
 from footfall.functions.geometry import CENTRE_X, CENTRE_Y
 from footfall.operators.hourly import hour_number
-from footfall.operators.ordered import footage_slice, merge_runs, with_neighbours
+from footfall.operators.ordered import footage_slice, merge_runs, with_earlier_max, with_neighbours
 from footfall.operators.sites import zone_cameras
 
 FRAME = ("frame_ts", "camera_id")
@@ -34,6 +34,22 @@ def frame_times(frames: DataFrame, tracks: DataFrame) -> DataFrame:
     return frames.selectExpr(*FRAME).union(tracks.selectExpr(*FRAME))
 
 
+def unpack_messages(messages: DataFrame) -> DataFrame:
+    """The tracker's messages as rows of boxes, with one row without a box for a frame that has no whole one.
+
+    Only a frame's first message counts. It is ``late`` if an earlier message of its camera, or the camera's
+    ``newest_ts`` before these messages, is newer.
+    """
+    firsts = messages.groupBy(*FRAME).agg(*exprs("min(seq) AS seq"))
+    ranked = with_earlier_max(firsts, ["camera_id"], "seq", "frame_ts", "sent_ts").select("seq", "sent_ts")
+    is_whole = " AND ".join(f"box.{name} IS NOT NULL" for name in ("track_id", "x1", "y1", "x2", "y2"))
+    return (
+        messages.join(ranked, "seq")
+        .selectExpr("*", f"posexplode_outer(filter(boxes, box -> {is_whole})) AS (box_no, box)")
+        .selectExpr(*FRAME, "box_no", "box.*", "(frame_ts < greatest(sent_ts, newest_ts)) IS TRUE AS late")
+    )
+
+
 def frame_clock(frames: DataFrame) -> DataFrame:
     """Each camera's distinct frames with the time of the next one, ``next_ts``."""
     distinct = frames.selectExpr(*FRAME).distinct()
@@ -88,7 +104,7 @@ def zone_stays(
     )
 
 
-def stay_events(stays: DataFrame, zones: DataFrame) -> DataFrame:
+def stay_events(stays: DataFrame, zones: DataFrame, *stay_columns: str) -> DataFrame:
     """The enter of every new stay and the exit of every ended one, with dwell where the zone measures it."""
     settings = zones.selectExpr("id AS zone_id", "tenant_id", "array_contains(metrics, 'dwell') AS measures_dwell")
     dwell = f"IF(measures_dwell, {clock.seconds_between('enter_ts', 'exit_ts')}, NULL)"
@@ -101,6 +117,7 @@ def stay_events(stays: DataFrame, zones: DataFrame) -> DataFrame:
             "track_id",
             f"stack(2, 'enter', IF(is_new, enter_ts, NULL), double(NULL), 'exit', exit_ts, {dwell})"
             " AS (event, ts, dwell_seconds)",
+            *stay_columns,
         )
         .where("ts IS NOT NULL")
     )

@@ -43,6 +43,11 @@ def hours_between(first_hour: datetime, last_hour: datetime) -> range:
     return hours
 
 
+def period_of(hours: range) -> clock.Period:
+    """The time that the numbered hours cover."""
+    return hours.start * HOUR, hours.stop * HOUR
+
+
 def same_span(zones: DataFrame, hours: range) -> DataFrame:
     """A span table that asks for the same hours of every zone."""
     return zones.selectExpr("id AS zone_id", f"{hours[0]}L AS first_hour", f"{hours[-1]}L AS last_hour")
@@ -57,17 +62,40 @@ def starting_occupancy(events: DataFrame, start: datetime) -> DataFrame:
 def hourly_metrics(events: DataFrame, zones: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """The rows of the hourly table for every zone, silent ones too, from the first hour through the last."""
     hours = hours_between(first_hour, last_hour)
-    return span_metrics(events, same_span(zones, hours), hours)
+    inside = clock.during("ts", [period_of(hours)])
+    totals = event_totals(events.where(f"NOT {inside}"))
+    return span_metrics(events.where(inside), same_span(zones, hours), totals, hours)
+
+
+def event_totals(events: DataFrame, weight: str = "1L") -> DataFrame:
+    """Per zone, track and ``hour_utc`` the ``enters``, ``exits`` and ``net``: all that other hours depend on."""
+    counts = (f"sum(IF(event = '{word}', {weight}, 0)) AS {word}s" for word in ("enter", "exit"))
+    return (
+        events.where("zone_id IS NOT NULL")
+        .groupBy(*exprs(*TRACK, f"{clock.floor_to('ts', HOUR)} AS hour_utc"))
+        .agg(*exprs(*counts, f"sum({weight} * {EVENT_SIGN}) AS net"))
+    )
 
 
-def span_metrics(events: DataFrame, spans: DataFrame, hours: range | None = None) -> DataFrame:
+def span_metrics(
+    events: DataFrame, spans: DataFrame, totals: DataFrame | None = None, hours: range | None = None
+) -> DataFrame:
     """The rows of the hourly table for a span table.
 
-    ``hours``, if known, covers all spans, and lets the history outside shrink to a total before any shuffle.
+    ``events`` is the whole history. Or it is just that of ``hours``, which cover all spans, and ``totals`` are the
+    :func:`event_totals` of the other hours.
     """
-    shapes = hour_shapes(level_changes(events), hours)
+    changes, moves = level_changes(events), _moves(events)
+    if totals is not None:
+        # All earlier hours count as one, and so do all later ones.
+        earlier = totals.where(clock.during("hour_utc", [(clock.EARLIEST, hours.start * HOUR)]))
+        later = totals.where(clock.during("hour_utc", [(hours.stop * HOUR, clock.LATEST)]))
+        changes = changes.union(earlier.selectExpr("zone_id", f"{hours.start * HOUR - 1}L", "net", "0L", "0L"))
+        moves = moves.union(
+            earlier.where("enters != 0").selectExpr(*TRACK, f"{hours.start - 1}L", "enters", "0L", "0D")
+        ).union(later.where("exits != 0").selectExpr(*TRACK, f"{hours.stop}L", "0L", "exits", "0D"))
     figures = _on_every_hour(
-        shapes.unionByName(_dwell_pairs(events, hours), allowMissingColumns=True),
+        hour_shapes(changes).unionByName(_dwell_pairs(moves), allowMissingColumns=True),
         spans,
         start="net",
         open_pairs="opened_pairs",
@@ -86,7 +114,8 @@ def span_metrics(events: DataFrame, spans: DataFrame, hours: range | None = None
 def full_hour_occupancy(events: DataFrame, zones: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """Each zone's level at the start and end of every hour, with its mean and peak over all 3600 seconds."""
     hours = hours_between(first_hour, last_hour)
-    return _on_every_hour(hour_shapes(level_changes(events), hours), same_span(zones, hours), start="net").selectExpr(
+    changes = level_changes(events.where(clock.during("ts", [(clock.EARLIEST, hours.stop * HOUR)])))
+    return _on_every_hour(hour_shapes(changes, hours), same_span(zones, hours), start="net").selectExpr(
         HOUR_UTC,
         "zone_id",
         "start AS start_occupancy",
@@ -133,10 +162,14 @@ def paired_dwell(visits: DataFrame) -> DataFrame:
     )
 
 
-def level_changes(events: DataFrame) -> DataFrame:
-    """Events as ``zone_id, us, net, entries``."""
+def level_changes(events: DataFrame, weight: str = "1L") -> DataFrame:
+    """Events as ``zone_id, us, net, entries, events``, each counting ``weight`` times."""
     return events.where("zone_id IS NOT NULL").selectExpr(
-        "zone_id", "unix_micros(ts) AS us", f"{EVENT_SIGN} AS net", "IF(event = 'enter', 1L, 0L) AS entries"
+        "zone_id",
+        "unix_micros(ts) AS us",
+        f"{weight} * {EVENT_SIGN} AS net",
+        f"IF(event = 'enter', {weight}, 0L) AS entries",
+        f"{weight} AS events",
     )
 
 
@@ -180,7 +213,17 @@ def hour_shapes(changes: DataFrame, hours: range | None = None) -> DataFrame:
     )
 
 
-def _dwell_pairs(events: DataFrame, hours: range | None) -> DataFrame:
+def _moves(events: DataFrame) -> DataFrame:
+    return events.where("event IN ('enter', 'exit')").selectExpr(
+        *TRACK,
+        f"{hour_number('ts')} AS hour",
+        "bigint(event = 'enter') AS enters",
+        "bigint(event = 'exit') AS exits",
+        f"double({_offset('ts')}) AS offset",
+    )
+
+
+def _dwell_pairs(moves: DataFrame) -> DataFrame:
     """Per zone and hour, sums over all pairs of a track's enters before the hour's end and exits from its start.
 
     The pairs are never formed. With E such enters and X such exits there are E * X of them, whose
@@ -188,19 +231,15 @@ def _dwell_pairs(events: DataFrame, hours: range | None) -> DataFrame:
     enter has offset 0 and a later exit a full hour. A track without events in an hour adds a full hour
     for each pair that is open across it, which ``opened_pairs`` lets the caller count as a running sum.
     """
-    hour = hour_number("ts")
-    if hours is not None:
-        events = events.where(f"IF(event = 'enter', {hour} < {hours.stop}L, {hour} >= {hours.start}L)")
-        hour = f"least(greatest({hour}, {hours.start - 1}L), {hours.stop}L)"
     per_track_hour = (
-        events.where("event IN ('enter', 'exit') AND zone_id IS NOT NULL AND track_id IS NOT NULL")
-        .groupBy(*exprs(*TRACK, f"{hour} AS hour"))
+        moves.where("zone_id IS NOT NULL AND track_id IS NOT NULL")
+        .groupBy(*TRACK, "hour")
         .agg(
             *exprs(
-                "count_if(event = 'enter') AS enters",
-                "count_if(event = 'exit') AS exits",
-                f"sum(IF(event = 'enter', double({_offset('ts')}), 0D)) AS enter_offsets",
-                f"sum(IF(event = 'exit', double({_offset('ts')}), 0D)) AS exit_offsets",
+                "sum(enters) AS enters",
+                "sum(exits) AS exits",
+                "sum(enters * offset) AS enter_offsets",
+                "sum(exits * offset) AS exit_offsets",
             )
         )
     )

@@ -19,7 +19,7 @@ from footfall.operators.visits import (
 
 DWELL_WINDOW = timedelta(minutes=5)
 SNAPSHOT_PERIOD = timedelta(seconds=2)
-ZONES_PER_DOCUMENT = 10_000
+SNAPSHOT_METRICS = ("occupancy", "avg_dwell_seconds_5m")
 
 
 def longest_timeout(timeout: DataFrame | timedelta) -> timedelta:
@@ -73,30 +73,21 @@ def snapshot(present: DataFrame, exits: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_documents(figures: DataFrame, now: datetime, zones_per_document: int = ZONES_PER_DOCUMENT) -> DataFrame:
-    """A snapshot as the dashboard's JSON: ``{"timestamp": "...Z", "zones": {"<id>": {<metrics>}}}``.
+def snapshot_lines(figures: DataFrame, now: datetime) -> DataFrame:
+    """A snapshot as the dashboard's JSON lines: ``{"timestamp": "...Z", "zone": "<id>", <metrics>}`` for each zone.
 
-    Each document covers one range of zone ids, so none grows with the fleet. There is always at least
-    one, which tells a dashboard that all zones are empty.
+    One more line holds the timestamp alone, so that a snapshot in which every zone is empty still tells its time.
     """
-    entries = figures.selectExpr(
-        f"coalesce(zone_id div {zones_per_document}, 0) AS page",
-        "struct(coalesce(string(zone_id), 'null') AS key, struct(occupancy, avg_dwell_seconds_5m) AS value) AS entry",
-    )
-    first_page = figures.sparkSession.sql("SELECT 0L AS page")
     stamp = clock.from_micros(clock.micros(now)).isoformat().replace("+00:00", "Z")
-    return (
-        entries.unionByName(first_page, allowMissingColumns=True)
-        .groupBy("page")
-        .agg(*exprs("map_from_entries(sort_array(collect_list(entry))) AS zones"))
-        .selectExpr(f"'{stamp}' AS timestamp", "zones")
-    )
+    timestamp = f"'{stamp}' AS timestamp"
+    zones = figures.selectExpr(timestamp, "coalesce(string(zone_id), 'null') AS zone", *SNAPSHOT_METRICS)
+    return figures.sparkSession.sql(f"SELECT {timestamp}").unionByName(zones, allowMissingColumns=True)
 
 
-def snapshot_rows(documents: DataFrame) -> DataFrame:
-    """The inverse of :func:`snapshot_documents`, with the documents' time as ``snapshot_ts``."""
-    return documents.selectExpr("timestamp(`timestamp`) AS snapshot_ts", "explode(zones)").selectExpr(
-        "try_cast(key AS bigint) AS zone_id", "snapshot_ts", "value.*"
+def snapshot_rows(lines: DataFrame) -> DataFrame:
+    """The inverse of :func:`snapshot_lines`, with the snapshot's time as ``snapshot_ts``."""
+    return lines.where("zone IS NOT NULL").selectExpr(
+        "try_cast(zone AS bigint) AS zone_id", "timestamp(`timestamp`) AS snapshot_ts", *SNAPSHOT_METRICS
     )
 
 
@@ -123,15 +114,16 @@ def change_feed(events: DataFrame, zones: DataFrame, until: datetime, every: tim
     )
 
 
-def exit_groups(events: DataFrame, every: timedelta, window: timedelta = DWELL_WINDOW) -> DataFrame:
+def exit_groups(events: DataFrame, every: timedelta, window: timedelta = DWELL_WINDOW, weight: str = "1L") -> DataFrame:
     """Exits added up by the readings that see them: the multiples of ``every`` from ``from_us`` until before ``to_us``.
 
     Each zone's group has its number of ``exits``, their ``dwell_total``, and the time ``us`` of one of them.
+    Each exit counts ``weight`` times.
     """
     period = clock.micros(every)
     return (
         events.where(f"{IS_TIMED_EXIT} AND zone_id IS NOT NULL")
-        .selectExpr("zone_id", "dwell_seconds", "unix_micros(ts) AS us")
+        .selectExpr("zone_id", "dwell_seconds", "unix_micros(ts) AS us", f"{weight} AS weight")
         .groupBy(
             *exprs(
                 "zone_id",
@@ -139,7 +131,7 @@ def exit_groups(events: DataFrame, every: timedelta, window: timedelta = DWELL_W
                 f"{clock.ceil_to(f'us + {clock.micros(window)}L', period)} AS to_us",
             )
         )
-        .agg(*exprs("max(us) AS us", "count(*) AS exits", "sum(dwell_seconds) AS dwell_total"))
+        .agg(*exprs("max(us) AS us", "sum(weight) AS exits", "sum(weight * dwell_seconds) AS dwell_total"))
         .where("from_us < to_us")
     )
 

@@ -15,16 +15,16 @@ DWELL_FIGURES = (
     "max(dwell_seconds) AS max_dwell_seconds",
 )
 
-_BUCKET = f"{clock.floor_to('ts', clock.MINUTE)} AS bucket"
+BUCKET = f"{clock.floor_to('ts', clock.MINUTE)} AS bucket"
 
 
-def minute_totals(events: DataFrame) -> DataFrame:
+def minute_totals(events: DataFrame, weight: str = "1L") -> DataFrame:
     """Per owner and minute, the number of ``events`` and the sum of their offsets into the minute.
 
-    Both are whole numbers, so totals of different batches add up exactly.
+    Both are whole numbers, so totals of different batches add up exactly. Each event counts ``weight`` times.
     """
-    return events.groupBy(*exprs(*OWNER, _BUCKET)).agg(
-        *exprs("count(*) AS events", f"sum(pmod(unix_micros(ts), {clock.MINUTE}L)) AS offset_total_us")
+    return events.groupBy(*exprs(*OWNER, BUCKET)).agg(
+        *exprs(f"sum({weight}) AS events", f"sum({weight} * pmod(unix_micros(ts), {clock.MINUTE}L)) AS offset_total_us")
     )
 
 
@@ -35,4 +35,4 @@ def minute_stats(events: DataFrame) -> DataFrame:
 
 def minute_dwell(events: DataFrame) -> DataFrame:
     """Count, mean and maximum of the dwell that exits report, per owner and minute."""
-    return events.where(IS_TIMED_EXIT).groupBy(*exprs(*OWNER, _BUCKET)).agg(*exprs(*DWELL_FIGURES))
+    return events.where(IS_TIMED_EXIT).groupBy(*exprs(*OWNER, BUCKET)).agg(*exprs(*DWELL_FIGURES))

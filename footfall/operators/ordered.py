@@ -153,12 +153,12 @@ def running_level(changes: DataFrame, keys: Sequence[str], *counts: str) -> Data
 
 
 def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_bits: Sequence[int] = (24, 20)
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_bits: Sequence[int] = (20, 22)
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the (non-null) key's rows with a lower ``position``.
 
     Positions are unique 64-bit numbers. They are cut into blocks by their low bits, and the blocks into
-    larger ones, so no window holds more than 2^24 rows however the numbers are spread.
+    larger ones, so no window holds more than 2^22 rows however the numbers are spread.
     """
     if not block_bits:
         return rows.selectExpr("*", f"max({value}) {over(keys, [position], BEFORE_HERE)} AS {name}")

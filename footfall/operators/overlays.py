@@ -9,48 +9,40 @@ from pyspark.sql import DataFrame
 
 from footfall.functions import exprs, geometry
 from footfall.functions.text import filled, joined_in_order, markup_safe, pick
-from footfall.operators.footage import FRAME
+from footfall.operators.footage import FRAME, distinct_boxes
+from footfall.operators.ordered import top
 from footfall.operators.outlines import with_labels
 
-# Overlay colours of zones 1 to 6; all others are white.
-ZONE_COLOURS = ("lime", "blue", "orange", "cyan", "magenta", "yellow")
+# Zones take turns at these colours, which stand out on grey pictures and from the red boxes.
+ZONE_COLOURS = ("gold", "deepskyblue", "springgreen", "violet", "darkorange", "aquamarine", "hotpink")
 
 OVERLAY = (
     '<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 {} {}">'
     '<image width="100%" height="100%" preserveAspectRatio="none" href="data:image/jpeg;base64,{}"/>'
-    '{}<svg viewBox="0 0 {} {}" preserveAspectRatio="none">{}</svg></svg>'
+    "{}{}</svg>"
 )
 OUTLINE = '<polygon points="{}" fill="{}" fill-opacity="0.2" stroke="{}" stroke-width="2"/>'
 LABEL = '<text x="{}" y="{}" fill="{}" font-size="12">{}</text>'
-BOX = '<rect x="{}" y="{}" width="{}" height="{}" fill="none" stroke="red" vector-effect="non-scaling-stroke"/>'
+BOX = '<rect x="{}" y="{}" width="{}" height="{}" fill="none" stroke="red"/>'
 
 
-def annotate(
-    pictures: DataFrame, small: DataFrame, boxes: DataFrame, zones: DataFrame, width: int = 640, height: int = 360
-) -> DataFrame:
-    """Each camera's latest readable picture as an SVG, with its boxes, zone outlines and labels drawn on it.
+def latest_pictures(pictures: DataFrame) -> DataFrame:
+    """Each camera's newest frame, with its first picture. Every task passes on one picture per camera at most."""
+    return top(pictures.select(*FRAME, "seq", "image"), ["camera_id"], ["frame_ts DESC", "seq"], 1).drop("position")
 
-    Zones are in pixels of a ``width`` by ``height`` view, to which the picture and its boxes are scaled.
+
+def annotate(shown: DataFrame, tracks: DataFrame, zones: DataFrame, width: int = 640, height: int = 360) -> DataFrame:
+    """One picture per camera as an SVG, with its frame's boxes, the zone outlines and their labels drawn on it.
+
+    Boxes and zones are in pixels of a ``width`` by ``height`` view, to which the picture is scaled.
     """
-    latest = (
-        small.where("shades IS NOT NULL")
-        .groupBy("camera_id")
-        .agg(*exprs(*(f"max_by({name}, frame_ts) AS {name}" for name in ("frame_ts", "width", "height"))))
-    )
-    shown = (
-        pictures.join(latest, list(FRAME))
-        .groupBy(*FRAME, "width", "height")
-        .agg(*exprs("min(seq) AS seq", "min_by(image, seq) AS image"))
-    )
-    drawn_boxes = _box_shapes(boxes.join(latest, list(FRAME), "left_semi"))
+    drawn_boxes = _box_shapes(distinct_boxes(tracks.join(shown.select(*FRAME), list(FRAME), "left_semi")))
     svg = filled(
         OVERLAY,
         str(width),
         str(height),
         r"replace(base64(image), '\r\n', '')",
         "coalesce(zone_shapes, '')",
-        "width",
-        "height",
         "coalesce(box_shapes, '')",
     )
     counts = ("coalesce(boxes, 0) AS boxes", "coalesce(zones, 0) AS zones")
@@ -70,7 +62,7 @@ def _box_shapes(boxes: DataFrame) -> DataFrame:
 
 
 def _zone_shapes(zones: DataFrame) -> DataFrame:
-    colour = f"IF(id >= 1 AND id <= {len(ZONE_COLOURS)}, {pick(ZONE_COLOURS, 'int(id)')}, 'white')"
+    colour = pick(ZONE_COLOURS, f"int(pmod(id, {len(ZONE_COLOURS)})) + 1")
     points = "array_join(transform(polygon, v -> concat(v.x, ',', v.y)), ' ')"
     label = filled(LABEL, "label_x", "label_y", colour, markup_safe("label"))
     return (

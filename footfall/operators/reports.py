@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import clock, exprs
-from footfall.functions.text import filled, joined_in_order, one_decimal, pick, shown
+from footfall.functions.text import filled, joined_in_order, one_decimal, pick, quoted, shown
 from footfall.operators.ordered import with_positions
 
 # The fixed wording of a section: its header, the line of an hour, and the names of the days.
@@ -19,8 +19,8 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # Somebody came, or the mean occupancy prints as 0.1 or more.
 IS_ACTIVE = "(total_entries > 0 OR avg_occupancy >= 0.05D)"
 
+REPORT_REFERENCE = "Informe en {} secciones: véase la tabla {}, start_date = {}."
 WEEK = ("start_date", "end_date")
-MAX_INLINE_BYTES = 16 * 1024 * 1024
 
 
 def report_week(today: date) -> tuple[date, date]:
@@ -87,23 +87,20 @@ def zone_sections(hourly: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def whole_reports(
-    parts: DataFrame, kept_in: str, generated_at: datetime, max_inline_bytes: int = MAX_INLINE_BYTES
-) -> DataFrame:
-    """A row of the weekly reports table for each week of ``parts``, with their texts joined by ``position``.
+def report_entries(parts: DataFrame, kept_in: str, generated_at: datetime) -> DataFrame:
+    """A row of the weekly reports table for each week of ``parts``, which refers to them in the table ``kept_in``.
 
-    One value can hold only so much. A report of more than ``max_inline_bytes`` is not pulled into one
-    task; its text names the table ``kept_in``, where the parts lie complete and in order.
+    A report grows with the fleet, so it is never joined into one value.
     """
-    sizes = parts.groupBy(*WEEK).agg(
-        *exprs("count(*) AS parts", f"sum(octet_length(report_text)) <= {max_inline_bytes} AS fits")
-    )
-    text = joined_in_order("report_text", "position", "\n\n")
-    texts = parts.join(sizes.where("fits"), list(WEEK)).groupBy(*WEEK).agg(*exprs(f"{text} AS report_text"))
-    pointer = filled(f"Informe en {{}} secciones: véase la tabla {kept_in}, start_date = {{}}.", "parts", "start_date")
-    return sizes.join(texts, list(WEEK), "left").selectExpr(
-        *WEEK,
-        f"coalesce(report_text, {pointer}) AS report_text",
-        "'completed' AS status",
-        f"{clock.literal(generated_at)} AS generated_at",
+    reference = filled(REPORT_REFERENCE, "count", quoted(kept_in), "start_date")
+    return (
+        parts.groupBy(*WEEK)
+        .count()
+        .selectExpr(
+            *WEEK,
+            f"{reference} AS report_text",
+            "'completed' AS status",
+            f"{clock.literal(generated_at)} AS generated_at",
+            f"{quoted(kept_in)} AS parts_table",
+        )
     )

@@ -8,6 +8,7 @@ FIRST_HOUR = datetime(2025, 3, 7, 5, tzinfo=UTC)
 LAST_HOUR = datetime(2025, 3, 9, 17, tzinfo=UTC)
 ROLLUP_HOUR = datetime.fromisoformat("2025-03-08T13:00:00-05:00")
 LAST_BACKLOG_HOUR = datetime(2025, 3, 10, 4, tzinfo=UTC)
+QUEUE_END = datetime(2025, 3, 10, 5, tzinfo=UTC)
 
 FOOTAGE_END = datetime(2025, 3, 17, 5, tzinfo=UTC)
 

@@ -23,13 +23,8 @@ def frozen_camera_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return frozen_runs(_pictures(spark, data_dir))
 
 
-def detect_and_track_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracked boxes of the people in the queued pictures; a frame without any has one row with a null box."""
-    return footage.detect_and_track(Warehouse.scratch(spark), _pictures(spark, data_dir))
-
-
 def annotated_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each camera's latest picture as an SVG with boxes, zone outlines and zone labels."""
+    """Each camera's latest picture as an SVG with its stored boxes, zone outlines and zone labels."""
     warehouse = Warehouse.scratch(spark, data_dir)
     footage.annotate_latest(warehouse, parse_frames(FRAMES_RAW.read_export(spark, data_dir)).where("status = 'ok'"))
     return warehouse.read(ANNOTATED_FRAMES)

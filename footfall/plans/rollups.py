@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -167,9 +167,15 @@ SELECT *, (hour_utc, zone_id) IN (SELECT (hour_utc, zone_id) FROM hourly_metrics
 FROM ({_standard_rollup("(FROM zone_events UNION ALL BY NAME FROM accepted_events)", _BACKLOG_HOURS)})"""
 
 
-def events_to_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_to_weekly_summary(
+    spark: SparkSession,
+    data_dir: str,
+    monday: date = RUNNING_WEEK,
+    first_hour: datetime = FIRST_HOUR,
+    last_hour: datetime = LAST_HOUR,
+) -> DataFrame:
     """Each site's running week, from stored rollups and fresh ones made from the events."""
-    return rollups.running_week(Warehouse.scratch(spark, data_dir), RUNNING_WEEK, FIRST_HOUR, LAST_HOUR)
+    return rollups.running_week(Warehouse.scratch(spark, data_dir), monday, first_hour, last_hour)
 
 
 EVENTS_TO_WEEKLY_SUMMARY_SQL = f"""

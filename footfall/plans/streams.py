@@ -6,28 +6,55 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions import clock, exprs
 from footfall.functions.clock import HOUR, MINUTE, SECOND
-from footfall.operators.live import snapshot_rows
+from footfall.operators.live import SNAPSHOT_METRICS, snapshot_rows
 from footfall.plans import fragments as sql
 from footfall.plans.audits import FRAME_GAPS_SQL
-from footfall.plans.defaults import FOOTAGE_END, NOW
+from footfall.plans.defaults import FOOTAGE_END, NOW, QUEUE_END
+from footfall.plans.footage import ZONE_TRANSITIONS_SQL
+from footfall.sources.messages import parse_detections
 from footfall.sources.tables import (
     ALERT_LOG,
+    CAPTURES,
+    CONFIG_DOCS,
     DETECTIONS_RAW,
     EVENT_COLUMNS,
-    FOOTAGE_EVENTS,
+    FOOTAGE_QUEUE,
     FRAMES,
+    FRAMES_RAW,
     SNAPSHOT,
     TRACKS,
     ZONE_EVENTS,
     read_exports,
 )
-from footfall.sources.warehouse import Warehouse
-from footfall.streaming import aggregates, events, feeds, footage, live
+from footfall.sources.warehouse import View, Warehouse
+from footfall.streaming import aggregates, events, feeds, footage, live, rules
+
+_OCCUPANCY = ("hour_utc", "zone_id", "avg_occupancy", "max_occupancy", "end_occupancy", "total_entries")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ZONE_EVENTS.read_export(spark, data_dir).drop("seq")
+    return ZONE_EVENTS.read_export(spark, data_dir)
+
+
+def _without_events(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse that has the exported tables, but whose event table starts empty."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    with warehouse.transaction() as change:
+        change.replace(ZONE_EVENTS, None)
+    return warehouse
+
+
+def _event_origins(stored: View, *keys: str) -> DataFrame:
+    """Per key, how many of the table's events were exported (``stored_events``) and added since (``new_events``)."""
+    exported, written = stored.read_exported(ZONE_EVENTS), stored.read_written(ZONE_EVENTS)
+    return (
+        exported.selectExpr("*", "false AS is_new")
+        .union(written.selectExpr("*", "true"))
+        .groupBy(*exprs(*keys))
+        .agg(*exprs("count_if(NOT is_new) AS stored_events", "count_if(is_new) AS new_events"))
+    )
 
 
 def _footage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +83,22 @@ QUALIFY row_number() OVER (PARTITION BY camera_id, zone_id, track_id, event, ts
 def stream_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute aggregate after the events have streamed in, late ones included."""
     warehouse = Warehouse.scratch(spark)
-    feeds.replay(aggregates.MinuteStats(warehouse), _events(spark, data_dir), "id")
-    return warehouse.read(aggregates.MINUTE_STATS).drop("offset_total_us")
+    feeds.replay(events.EventFeed(aggregates.MinuteStats(warehouse)), _events(spark, data_dir), "id")
+    return warehouse.read(aggregates.MINUTE_STATS).select(*aggregates.MINUTE_STATS.key, "avg_ts", "events")
 
 
 def stream_minute_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dwell per minute, kept under a watermark, after the events have streamed in by their time."""
+    """Dwell per minute after the events have streamed in, late exits included."""
     warehouse = Warehouse.scratch(spark)
-    feeds.replay(aggregates.MinuteDwell(warehouse), _events(spark, data_dir), "ts")
-    return warehouse.read(aggregates.MINUTE_DWELL)
+    feeds.replay(events.EventFeed(aggregates.MinuteDwell(warehouse)), _events(spark, data_dir), "id")
+    figures = ("exits", "avg_dwell_seconds", "max_dwell_seconds")
+    return warehouse.read(aggregates.MINUTE_DWELL).select(*aggregates.MINUTE_DWELL.key, *figures)
 
 
 def stream_trailing_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's five-minute mean dwell at every half minute, after the events have streamed in."""
     warehouse = Warehouse.scratch(spark)
-    feeds.replay(aggregates.TrailingDwell(warehouse), _events(spark, data_dir), "id")
+    feeds.replay(events.EventFeed(aggregates.TrailingDwell(warehouse)), _events(spark, data_dir), "id")
     return warehouse.read(aggregates.TRAILING_DWELL).drop("dwell_total")
 
 
@@ -85,10 +113,8 @@ GROUP BY ALL"""
 def stream_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly occupancy and entries after the events have streamed in, late ones having corrected their hours."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    feeds.replay(aggregates.HourlyOccupancy(warehouse), _events(spark, data_dir), "id")
-    return warehouse.read(aggregates.HOURLY_OCCUPANCY).selectExpr(
-        "hour_utc", "zone_id", "avg_occupancy", "max_occupancy", "end_occupancy", "total_entries"
-    )
+    feeds.replay(events.EventFeed(aggregates.HourlyOccupancy(warehouse)), _events(spark, data_dir), "id")
+    return warehouse.read(aggregates.HOURLY_OCCUPANCY).select(*_OCCUPANCY)
 
 
 ACTIVE_HOURS_SQL = f"""
@@ -102,24 +128,37 @@ FROM (SELECT *, {sql.floor_to("ts", HOUR)} AS hour_utc, (sum({sql.SIGN}) OVER w)
 GROUP BY ALL"""
 
 
+def stream_queue_onto_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly occupancy over the stored events and the detection queue, kept current with minutes and snapshot."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    followers = [job(warehouse) for job in (aggregates.HourlyOccupancy, aggregates.MinuteStats, live.LiveSnapshot)]
+    feeds.replay(events.DetectionIngest(warehouse, followers), DETECTIONS_RAW.read_export(spark, data_dir), "seq")
+    stored = warehouse.view()
+    origins = _event_origins(stored, f"{clock.floor_to('ts', HOUR)} AS hour_utc", "zone_id")
+    return stored.read(aggregates.HOURLY_OCCUPANCY).select(*_OCCUPANCY).join(origins, ["hour_utc", "zone_id"])
+
+
 def stream_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last dashboard snapshot published while the events streamed in."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    feeds.replay(live.LiveSnapshot(warehouse), _events(spark, data_dir), "id")
+    warehouse = _without_events(spark, data_dir)
+    job = events.EventMirror(warehouse, [live.LiveSnapshot(warehouse)])
+    feeds.replay(job, _events(spark, data_dir), "id")
     return snapshot_rows(warehouse.read(SNAPSHOT))
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, until: datetime = NOW) -> DataFrame:
     """The alert log after the events have streamed in by their time."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    feeds.replay(live.ThresholdAlerts(warehouse, until=until), _events(spark, data_dir), "ts")
+    warehouse = _without_events(spark, data_dir)
+    job = events.EventMirror(warehouse, [live.ThresholdAlerts(warehouse, until=until)])
+    feeds.replay(job, _events(spark, data_dir), "ts")
     return warehouse.read(ALERT_LOG)
 
 
 def stream_ghost_expiries(spark: SparkSession, data_dir: str, until: datetime = NOW) -> DataFrame:
     """The notices of people who entered a zone and then stayed silent for its ghost timeout."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    feeds.replay(live.GhostExpiries(warehouse, until=until), _events(spark, data_dir), "ts")
+    warehouse = _without_events(spark, data_dir)
+    job = events.EventMirror(warehouse, [live.GhostExpiries(warehouse, until=until)])
+    feeds.replay(job, _events(spark, data_dir), "ts")
     return warehouse.read(live.GHOST_EXPIRIES)
 
 
@@ -131,20 +170,80 @@ WHERE ghost_timeout_minutes > 0 AND expired_ts <= {sql.at(NOW)}
   AND (next_us IS NULL OR next_us > epoch_us(expired_ts))"""
 
 
+def stream_alerts_changing_rules(
+    spark: SparkSession, data_dir: str, since: datetime = NOW, until: datetime = QUEUE_END
+) -> DataFrame:
+    """The alert log over stored and queued events, while configuration documents stream in and change the rules."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    queue, documents = read_exports(spark, data_dir, DETECTIONS_RAW, CONFIG_DOCS)
+    timed = parse_detections(queue).selectExpr(*queue.columns, f"coalesce(ts, {clock.literal(since)}) AS sent")
+    job = rules.ConfiguredIngest(warehouse, [rules.ChangingRuleAlerts(warehouse, since=since, until=until)])
+    feeds.replay(job, feeds.messages_and_documents(timed, documents.selectExpr("*", "loaded_at AS sent")), "sent")
+    return warehouse.read(ALERT_LOG)
+
+
 def stream_zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enter and exit events emitted while frames and boxes streamed in."""
+    job = footage.ZoneTransitions(_without_events(spark, data_dir))
+    feeds.replay(job, _footage(spark, data_dir), "frame_ts")
+    return job.events().drop("late")
+
+
+def stream_late_footage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enter and exit events after the tracker's queue has streamed in, late frames having corrected them."""
+    job = footage.QueuedTransitions(_without_events(spark, data_dir))
+    feeds.replay(job, FOOTAGE_QUEUE.read_export(spark, data_dir), "seq")
+    return job.events()
+
+
+QUEUED_TRANSITIONS_SQL = f"""
+WITH frames AS (
+    SELECT *, frame_ts < max(frame_ts) OVER (PARTITION BY camera_id ORDER BY seq) AS late
+    FROM footage_queue QUALIFY seq = min(seq) OVER (PARTITION BY camera_id, frame_ts)),
+tracks AS (
+    SELECT camera_id, frame_ts, box_no, b.track_id, b.x1, b.y1, b.x2, b.y2
+    FROM (SELECT *, unnest(boxes) AS b, generate_subscripts(boxes, 1) AS box_no FROM frames)
+    WHERE b.x1 + b.y1 + b.x2 + b.y2 IS NOT NULL)
+SELECT e.*, late FROM ({ZONE_TRANSITIONS_SQL}) e JOIN frames f ON f.camera_id = e.camera_id AND frame_ts = ts"""
+
+
+def stream_footage_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone in the last snapshot and the event table, after the tracker's queue has streamed into both."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    feeds.replay(footage.ZoneTransitions(warehouse), _footage(spark, data_dir), "frame_ts")
-    return warehouse.read(FOOTAGE_EVENTS)
+    job = footage.QueuedTransitions(warehouse, [live.LiveSnapshot(warehouse)])
+    feeds.replay(job, FOOTAGE_QUEUE.read_export(spark, data_dir), "seq")
+    stored = warehouse.view()
+    published = stored.read(SNAPSHOT).selectExpr("max(`timestamp`)").first()[0]
+    shown = snapshot_rows(stored.read(SNAPSHOT)).selectExpr("zone_id AS shown_id", *SNAPSHOT_METRICS)
+    zones = _event_origins(stored, "zone_id").join(shown, exprs("zone_id <=> shown_id"), "left")
+    snapshot_ts = f"try_cast('{published}' AS timestamp) AS snapshot_ts"
+    return zones.selectExpr("zone_id", snapshot_ts, *SNAPSHOT_METRICS, "stored_events", "new_events")
 
 
 def stream_frames_to_alerts(spark: SparkSession, data_dir: str, until: datetime = FOOTAGE_END) -> DataFrame:
     """The alert log of the whole live system, run from frames and boxes as one job."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    feeds.replay(footage.FootageAlerts(warehouse, until=until), _footage(spark, data_dir), "frame_ts")
+    warehouse = _without_events(spark, data_dir)
+    job = footage.ZoneTransitions(warehouse, [live.ThresholdAlerts(warehouse, until=until)])
+    feeds.replay(job, _footage(spark, data_dir), "frame_ts")
     return warehouse.read(ALERT_LOG)
 
 
+def stream_capture_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each camera's stored frames, repeats and latest picture after the capture queue has streamed in."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    feeds.replay(footage.CaptureIngest(warehouse), FRAMES_RAW.read_export(spark, data_dir), "seq")
+    stored = warehouse.view()
+    totals = exprs(
+        "count_if(status = 'ok') AS frame_count",
+        "count_if(status = 'repeat') AS repeats",
+        "sum(IF(status = 'ok', image_bytes, 0)) AS total_bytes",
+    )
+    latest = stored.read(footage.LATEST_PICTURES).selectExpr(
+        "camera_id", "frame_ts AS latest_ts", "seq AS latest_seq", "image_sha256 AS latest_sha256"
+    )
+    return stored.read(CAPTURES).groupBy("camera_id").agg(*totals).join(latest, "camera_id")
+
+
 def stream_camera_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaks of more than five seconds found while the frames streamed in."""
     warehouse = Warehouse.scratch(spark)

@@ -1,0 +1,124 @@
+"""The warehouse's record of which folders are current: one small numbered file for each commit."""
+
+from __future__ import annotations
+
+import json
+import logging
+import threading
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
+from typing import Any
+
+from footfall.sources.files import Folder
+
+# So many commits apart the whole state is saved too, so that opening a warehouse need not read every commit.
+SUMMARY_EVERY = 500
+
+_PUBLISHING = threading.Lock()
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Change:
+    """What a commit does to one table: the partitions of its ``write``, and those it replaces (``None``: all)."""
+
+    write: str
+    added: list[str]
+    replaced: list[str] | None
+
+
+@dataclass(frozen=True)
+class Contents:
+    """Where a table's current rows are."""
+
+    # For each write, its partitions that are still current.
+    writes: dict[str, list[str]] = field(default_factory=dict)
+    # Partitions that were replaced at some time, which hides the export's rows in them (None: all).
+    replaced: list[str] | None = field(default_factory=list)
+    last_append: int = 0
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        pairs = ((write, name) for write, held in self.writes.items() for name in held)
+        return [f"{write}/{name}" for write, name in pairs if partitions is None or name in partitions]
+
+    def after(self, change: Change, number: int) -> Contents:
+        added = {change.write: change.added} if change.added else {}
+        if change.replaced is None:
+            return Contents(added, None, self.last_append)
+        if not (gone := set(change.replaced)):
+            return Contents(self.writes | added, self.replaced, number)
+        kept = {write: left for write, held in self.writes.items() if (left := [p for p in held if p not in gone])}
+        hidden = None if self.replaced is None else sorted(gone.union(self.replaced))
+        return Contents(kept | added, hidden, self.last_append)
+
+
+@dataclass(frozen=True)
+class Version:
+    """The state of all tables after a commit, and the marks by which jobs remember their progress."""
+
+    number: int = 0
+    export: str | None = None
+    tables: dict[str, Contents] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
+
+    def contents(self, name: str) -> Contents:
+        return self.tables.get(name, Contents())
+
+    def after(self, export: str | None, tables: dict[str, Change], marks: dict[str, Any]) -> Version:
+        changed = {name: self.contents(name).after(change, self.number + 1) for name, change in tables.items()}
+        return Version(self.number + 1, export, self.tables | changed, self.marks | marks)
+
+
+class CommitLog:
+    """The commits under a folder. Each file records only its own change, and only one writer can create it."""
+
+    def __init__(self, folder: Folder, export: str | None):
+        self._folder, self._known = folder, Version(export=export)
+
+    def latest(self) -> Version:
+        version = self._known
+        if not self._folder.exists(_file("commits", version.number)):
+            if summary := self._folder.last_name("_summaries/*.json"):
+                version = Version(**self._read(f"_summaries/{summary}", Contents))
+        while self._folder.exists(following := _file("commits", version.number + 1)):
+            version = version.after(**self._read(following, Change))
+        self._known = version
+        return version
+
+    def changes(self, number: int) -> dict[str, Change]:
+        """What one commit did to each table."""
+        return self._read(_file("commits", number), Change)["tables"]
+
+    def add(self, tables: dict[str, Change], marks: dict[str, Any], check: Callable[[Version], None]) -> None:
+        """Commit on top of the latest version, which ``check`` may refuse by raising."""
+        with _PUBLISHING:
+            while True:
+                check(latest := self.latest())
+                commit = dict(export=latest.export, tables=tables, marks=marks)
+                try:
+                    self._write(_file("commits", latest.number + 1), commit)
+                    break
+                except FileExistsError:
+                    continue
+            version = self._known = latest.after(**commit)
+        if version.number % SUMMARY_EVERY == 0:
+            self._write(_file("summaries", version.number), version)
+        _log.info("%s is at version %d; changed: %s", self._folder.root, version.number, [*tables, *marks])
+
+    def superseded_files(self) -> list[str]:
+        """The commits and summaries before the last summary."""
+        last = self._folder.last_name("_summaries/*.json") or ""
+        files = self._folder.matching("_{commits,summaries}/*.json")
+        return [path for path in files if PurePosixPath(path).name < last]
+
+    def _read(self, name: str, kind: type) -> dict[str, Any]:
+        stored = json.loads(self._folder.read_text(name))
+        return stored | {"tables": {table: kind(**fields) for table, fields in stored["tables"].items()}}
+
+    def _write(self, name: str, content: Any) -> None:
+        self._folder.publish(name, json.dumps(content, default=asdict).encode())
+
+
+def _file(kind: str, number: int) -> str:
+    return f"_{kind}/{number:010d}.json"

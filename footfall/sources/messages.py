@@ -63,13 +63,14 @@ def _iso_instant(text: str) -> str:
     return f"IF({text} RLIKE r'{ISO_TIME}', {instant}, NULL)"
 
 
-def format_detections(events: DataFrame) -> DataFrame:
+def format_detections(events: DataFrame, *columns: str) -> DataFrame:
     """Events as message texts (``value``) that :func:`parse_detections` accepts. No dwell, no ``dwell`` key."""
     fields = f"{', '.join(ID_KEYS)}, event, {clock.iso_utc('ts')} AS ts"
     with_nulls = "map('ignoreNullFields', 'false')"
     return events.selectExpr(
         f"""IF(dwell_seconds IS NULL, to_json(struct({fields}), {with_nulls}),
-            to_json(struct({fields}, dwell_seconds AS dwell), {with_nulls})) AS value"""
+            to_json(struct({fields}, dwell_seconds AS dwell), {with_nulls})) AS value""",
+        *columns,
     )
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import clock
@@ -17,7 +18,11 @@ class Table:
 
     ``partitions`` maps each folder level to the expression that derives it from a row. These are the
     units that jobs read and replace, so their number follows the calendar, never the data.
-    ``subfolders`` are columns that divide a partition further.
+    ``time`` is the column that they derive from, if they are dates or hours. ``subfolders`` are columns that
+    divide a partition further.
+
+    Two kinds of table change without rewriting what they hold. In one, ``merge`` combines the appended rows
+    when they are read. From a ``revisable`` one, rows are taken back by appending them to :attr:`withdrawn`.
     """
 
     name: str
@@ -27,12 +32,31 @@ class Table:
     subfolders: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
     format: str = "parquet"
+    time: str | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    revisable: bool = False
 
     @property
     def schema(self) -> str:
         """The columns as a Spark schema string."""
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def withdrawn(self) -> Table:
+        """The rows that were taken back since their partition was last rewritten."""
+        return self.named(f"{self.name}_withdrawn", revisable=False)
+
+    def period(self, partition: str) -> clock.Period:
+        """The time that a date's or an hour's partition covers."""
+        day, *hour = (level.split("=")[1] for level in partition.split("/"))
+        # Unlike Python's dates, these reach the years 0 and 10000, which an offset can lead to.
+        start = int(np.datetime64(day, "D").astype(np.int64)) * clock.DAY + sum(map(int, hour)) * clock.HOUR
+        return start, start + (clock.HOUR if hour else clock.DAY)
+
+    def is_in(self, partitions: Collection[str]) -> str:
+        """The condition that an exported row belongs to one of the partitions."""
+        return clock.during(self.time, map(self.period, partitions)) if self.time else str(bool(partitions))
+
     def named(self, name: str, **changes) -> Table:
         """Another table like this one."""
         return replace(self, name=name, **changes)
@@ -56,8 +80,18 @@ def read_exports(spark: SparkSession, folder: str, *tables: Table) -> list[DataF
     return [table.read_export(spark, folder) for table in tables]
 
 
+def by_date(prefix: str, time: str) -> dict:
+    """The layout with a folder for each UTC date of a column."""
+    return dict(time=time, partitions={f"{prefix}_date": clock.utc_date(time)})
+
+
+def by_hour(prefix: str, time: str) -> dict:
+    """The layout with a folder for each UTC date and hour of a column."""
+    return dict(time=time, partitions={f"{prefix}_date": clock.utc_date(time), f"{prefix}_hour": clock.utc_hour(time)})
+
+
 POLYGON = "array<struct<x: double, y: double>>"
-BY_EVENT_HOUR = {"event_date": clock.utc_date("ts"), "event_hour": clock.utc_hour("ts")}
+BOXES = "array<struct<track_id: bigint, x1: double, y1: double, x2: double, y2: double>>"
 QUEUE_COLUMNS = dict(seq="bigint", value="string")
 EVENT_COLUMNS = dict(
     tenant_id="bigint",
@@ -102,14 +136,12 @@ ZONE_THRESHOLDS = Table(
 # Footage
 
 FRAMES_RAW = Table("frames_raw", QUEUE_COLUMNS)
-FRAME_QUARANTINE = Table(
-    "frame_quarantine", dict(**QUEUE_COLUMNS, status="string"), key=("seq",), partitions={"status": "status"}
-)
-CAMERA_GROUPS = 16
-PICTURES = Table(
-    "pictures",
+# Every message of the capture queue: the pictures of those that are "ok", and the text of those that were refused.
+CAPTURES = Table(
+    "captures",
     dict(
-        seq="bigint",
+        **QUEUE_COLUMNS,
+        status="string",
         camera_id="bigint",
         frame_ts="timestamp",
         image="binary",
@@ -117,20 +149,19 @@ PICTURES = Table(
         image_sha256="string",
         camera_group="int",
     ),
-    key=("seq",),
-    partitions={"frame_date": clock.utc_date("frame_ts")},
-    # A folder for each camera would mean millions of small files. Cameras share a fixed number of
-    # folders instead, and lie together within the files, whose statistics let a reader skip the others.
+    partitions={"status": "status", "frame_date": f"coalesce(string({clock.utc_date('frame_ts')}), 'none')"},
+    # A folder for each camera would mean millions of small files. A few cameras share a folder instead,
+    # and lie together within its files, whose statistics let a reader skip the others.
     subfolders=("camera_group",),
     sorted_by=("camera_id", "frame_ts"),
 )
-FRAMES = Table("frames", dict(camera_id="bigint", frame_ts="timestamp"), partitions=PICTURES.partitions)
-TRACKS = Table(
+FRAMES = Table("frames", dict(camera_id="bigint", frame_ts="timestamp"), **by_date("frame", "frame_ts"))
+TRACKS = FRAMES.named(
     "tracks",
-    dict(**FRAMES.columns, box_no="int", track_id="bigint", x1="double", y1="double", x2="double", y2="double"),
-    partitions=PICTURES.partitions,
+    columns=dict(**FRAMES.columns, box_no="int", track_id="bigint", x1="double", y1="double", x2="double", y2="double"),
     sorted_by=("camera_id", "frame_ts"),
 )
+FOOTAGE_QUEUE = Table("footage_queue", dict(seq="bigint", **FRAMES.columns, boxes=BOXES))
 ANNOTATED_FRAMES = Table(
     "annotated_frames",
     dict(**FRAMES.columns, seq="bigint", boxes="bigint", zones="bigint", svg="string"),
@@ -140,24 +171,30 @@ ANNOTATED_FRAMES = Table(
 # Events
 
 DETECTIONS_RAW = Table("detections_raw", QUEUE_COLUMNS)
-DETECTION_MESSAGES = Table("detection_messages", dict(value="string"), format="text")
+DETECTION_MESSAGES = Table(
+    "detection_messages",
+    dict(value="string", camera_group="int"),
+    partitions={"camera_group": "camera_group"},
+    format="text",
+)
 DETECTION_QUARANTINE = Table(
     "detection_quarantine",
     dict(seq="bigint", reason="string", value="string"),
     key=("seq",),
     partitions={"reason": "reason"},
 )
+_BY_EVENT_HOUR = by_hour("event", "ts")
 # An event that came from the queue keeps its queue position, by which a second delivery is recognised.
 ZONE_EVENTS = Table(
-    "zone_events", dict(id="bigint", **EVENT_COLUMNS, seq="bigint"), key=("seq",), partitions=BY_EVENT_HOUR
+    "zone_events", dict(id="bigint", **EVENT_COLUMNS, seq="bigint"), key=("seq",), revisable=True, **_BY_EVENT_HOUR
 )
-FOOTAGE_EVENTS = Table("footage_events", EVENT_COLUMNS, partitions=BY_EVENT_HOUR)
+FOOTAGE_EVENTS = Table("footage_events", EVENT_COLUMNS, **_BY_EVENT_HOUR)
 
 # Live figures and alerts
 
 SNAPSHOT = Table(
     "snapshot",
-    dict(timestamp="string", zones="map<string, struct<occupancy: bigint, avg_dwell_seconds_5m: double>>"),
+    dict(timestamp="string", zone="string", occupancy="bigint", avg_dwell_seconds_5m="double"),
     format="json",
 )
 ALERT_LOG = Table(
@@ -174,8 +211,11 @@ ALERT_LOG = Table(
         camera_name="string",
     ),
     key=("zone_id", "metric", "check_ts"),
-    partitions={"check_date": clock.utc_date("check_ts")},
+    revisable=True,
+    **by_date("check", "check_ts"),
 )
+# The rules whose last entry in the log is "triggered".
+RAISED_ALERTS = Table("raised_alerts", dict(zone_id="bigint", metric="string"))
 ALERT_OUTBOX = ALERT_LOG.named(
     "alert_outbox",
     columns=dict(
@@ -190,6 +230,7 @@ ALERT_OUTBOX = ALERT_LOG.named(
         recommendation="string",
         html="string",
     ),
+    revisable=False,
 )
 
 # Rollups and reports
@@ -205,12 +246,26 @@ HOURLY_METRICS = Table(
         total_entries="bigint",
     ),
     key=("hour_utc", "zone_id"),
-    partitions={"hour_date": clock.utc_date("hour_utc")},
+    **by_date("hour", "hour_utc"),
+)
+# All that a rollup needs to know of the hours outside it. Rows of one track and hour add up.
+EVENT_TOTALS = Table(
+    "event_totals",
+    dict(hour_utc="timestamp", zone_id="bigint", track_id="bigint", enters="bigint", exits="bigint", net="bigint"),
+    **by_date("hour", "hour_utc"),
 )
 FOOTAGE_HOURLY_METRICS = HOURLY_METRICS.named("footage_hourly_metrics")
+# A report written here is the ordered rows of its week in the table that parts_table names. An imported one has none.
 WEEKLY_REPORTS = Table(
     "weekly_reports",
-    dict(start_date="date", end_date="date", report_text="string", status="string", generated_at="timestamp"),
+    dict(
+        start_date="date",
+        end_date="date",
+        report_text="string",
+        status="string",
+        generated_at="timestamp",
+        parts_table="string",
+    ),
     key=("start_date", "end_date"),
 )
 REPORT_SECTIONS = Table(

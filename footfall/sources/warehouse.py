@@ -1,83 +1,43 @@
 """All-or-nothing writes to plain Parquet folders.
 
 Spark's ``overwrite`` deletes before it writes, and its ``append`` repeats rows when a job is run
-again. Here Spark writes every change to a new folder, and one small version file then says which
-folders are current::
+again. Here Spark writes every change to a new folder, and one small commit file then makes it count::
 
     <root>/zone_events/write=w3f9c.../event_date=2025-03-07/event_hour=5/part-....parquet
-    <root>/_versions/0000000012.json
+    <root>/_commits/0000000012.json
 
-A run that stops before its version file changes nothing, several tables change together, and readers
+A run that stops before its commit changes nothing, several tables change together, and readers
 are never disturbed. Nothing is deleted: :meth:`Warehouse.unused_paths` lists what can go.
 """
 
 from __future__ import annotations
 
-import json
-import logging
-import threading
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
 from functools import reduce
-from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions import clock
 from footfall.session import prepare, scratch_folder
+from footfall.sources.commits import Change, CommitLog, Version
 from footfall.sources.files import Folder
 from footfall.sources.tables import Table
 
-_log = logging.getLogger(__name__)
+MAX_ATTEMPTS = 10
 
 # The name of the one partition of a table that has no folder levels.
 _WHOLE_TABLE = ""
-_VERSIONS = "_versions/*.json"
-_PUBLISHING = threading.Lock()
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed the same table first. Nothing was changed; the job can be run again."""
-
-
-@dataclass(frozen=True)
-class Contents:
-    """Where a table's current rows are."""
-
-    # For each write, its partitions that are still current.
-    writes: dict[str, list[str]] = field(default_factory=dict)
-    # Partitions that were replaced at some time, which hides the export's rows in them.
-    replaced: list[str] = field(default_factory=list)
-    uses_export: bool = True
-
-    def without(self, partitions: Collection[str]) -> Contents:
-        gone = set(partitions)
-        kept = {write: [p for p in held if p not in gone] for write, held in self.writes.items()}
-        writes = {write: held for write, held in kept.items() if held}
-        return Contents(writes, sorted(gone.union(self.replaced)), self.uses_export)
-
-    def plus(self, write: str, partitions: list[str]) -> Contents:
-        added = {write: partitions} if partitions else {}
-        return Contents(self.writes | added, self.replaced, self.uses_export)
-
-
-@dataclass(frozen=True)
-class Version:
-    """The state of all tables after a commit, and the marks by which jobs remember their progress."""
-
-    number: int = 0
-    export: str | None = None
-    tables: dict[str, Contents] = field(default_factory=dict)
-    marks: dict[str, Any] = field(default_factory=dict)
-
-    def contents(self, table: Table) -> Contents:
-        return self.tables.get(table.name, Contents())
+    """Another job changed the same rows first. Nothing was changed; the job can be run again."""
 
 
 class Warehouse:
@@ -90,7 +50,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, export: str | None = None):
         self.spark = prepare(spark)
         self.folder = Folder(spark, root)
-        self._version = Version(export=export and Folder(spark, export).require())
+        self.log = CommitLog(self.folder, export and Folder(spark, export).require())
 
     @classmethod
     def scratch(cls, spark: SparkSession, export: str | None = None) -> Warehouse:
@@ -99,7 +59,7 @@ class Warehouse:
 
     def view(self) -> View:
         """All tables as they are now, unaffected by later commits."""
-        return View(self, self._latest())
+        return View(self)
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows."""
@@ -108,57 +68,38 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes; write and publish them together if the block ends without an error."""
-        transaction = Transaction(self, self._latest())
+        change = Transaction(self)
         try:
-            yield transaction
-            self._publish(transaction.version, transaction.write(), transaction.new_marks)
+            yield change
+            change.commit()
         finally:
-            transaction.release()
+            change.release()
+
+    def retrying(self, work: Callable[[Transaction], None]) -> Transaction:
+        """Do ``work`` in a transaction, and again on the newer version if another job got in its way."""
+        for attempts_left in reversed(range(MAX_ATTEMPTS)):
+            try:
+                with self.transaction() as change:
+                    work(change)
+                break
+            except ConcurrentChange:
+                if not attempts_left:
+                    raise
+        return change
 
     def unused_paths(self) -> list[str]:
-        """What the current version does not read: old versions, replaced rows, stopped runs and writes under way."""
-        latest = self._latest()
-        used = {write for contents in latest.tables.values() for write in contents.writes}
+        """What the current version does not read: old commits, replaced rows, stopped runs and writes under way."""
+        used = {write for contents in self.log.latest().tables.values() for write in contents.writes}
         folders = [path for path in self.folder.matching("*/write=*") if path.rsplit("/", 1)[1] not in used]
-        return folders + [path for path in self.folder.matching(_VERSIONS) if _version_number(path) < latest.number]
-
-    def _latest(self) -> Version:
-        known = self._version
-        if self.folder.exists(_version_file(known.number)) and not self.folder.exists(_version_file(known.number + 1)):
-            return known
-        number = _version_number(self.folder.last_name(_VERSIONS) or "0")
-        if number > known.number:
-            stored = json.loads(self.folder.read_text(_version_file(number)))
-            stored["tables"] = {name: Contents(**contents) for name, contents in stored["tables"].items()}
-            known = self._version = Version(**stored)
-        return known
-
-    def _publish(self, base: Version, tables: dict[str, Contents], marks: dict[str, Any]) -> None:
-        """Put the changes on top of the latest version, which may be another job's if it changed other tables."""
-        with _PUBLISHING:
-            while tables or marks:
-                latest = self._latest()
-                clashes = [name for name in tables if latest.tables.get(name) != base.tables.get(name)]
-                clashes += [name for name in marks if latest.marks.get(name) != base.marks.get(name)]
-                if clashes:
-                    raise ConcurrentChange(f"Changed by another job meanwhile: {', '.join(clashes)}")
-                version = Version(latest.number + 1, latest.export, latest.tables | tables, latest.marks | marks)
-                try:
-                    self.folder.publish(_version_file(version.number), json.dumps(asdict(version)).encode())
-                except FileExistsError:
-                    continue
-                self._version = version
-                _log.info("%s is at version %d; changed: %s", self.folder.root, version.number, [*tables, *marks])
-                return
+        return folders + self.log.superseded_files()
 
 
 class View:
     """One version of the warehouse."""
 
-    def __init__(self, warehouse: Warehouse, version: Version):
-        self.spark = warehouse.spark
-        self.folder = warehouse.folder
-        self.version = version
+    def __init__(self, warehouse: Warehouse):
+        self.spark, self.folder, self._log = warehouse.spark, warehouse.folder, warehouse.log
+        self.version = warehouse.log.latest()
 
     def mark(self, name: str, default: Any = None) -> Any:
         """What a job noted under ``name``, such as the last batch that it stored."""
@@ -166,59 +107,82 @@ class View:
 
     def written_partitions(self, table: Table) -> Counter[str]:
         """Each written partition with the number of folders that it is spread over."""
-        return Counter(p for held in self.version.contents(table).writes.values() for p in held)
+        return Counter(p for held in self.version.contents(table.name).writes.values() for p in held)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or only those of some partitions; other folders are not even listed."""
-        written, exported = self._written(table, partitions), self._exported(table)
+        exported = self._exported(table)
         if exported is not None and partitions is not None:
-            exported = exported.where(_is_in(table, partitions))
-        return self._together(table, written, exported)
+            exported = exported.where(table.is_in(partitions))
+        return self._together(table, self._written(table, partitions), exported)
 
-    def read_written(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+    def read_during(self, table: Table, periods: Collection[clock.Period]) -> DataFrame:
+        """The rows whose time lies in one of the periods. Folders of other times are neither listed nor read."""
+        spans = {name: table.period(name) for name in self.written_partitions(table)}
+        wanted = {name for name, (start, end) in spans.items() if any(a < end and start < b for a, b in periods)}
+        rows = self._together(table, self._written(table, wanted), self._exported(table))
+        return rows.where(clock.during(table.time, periods))
+
+    def read_written(self, table: Table) -> DataFrame:
         """The part of a table that jobs have written."""
-        return self._together(table, self._written(table, partitions))
+        return self._together(table, self._written(table, None))
 
     def read_exported(self, table: Table) -> DataFrame:
         """The part of a table that still lies in the export."""
         return self._together(table, self._exported(table))
 
+    def appended_since(self, table: Table, version: int) -> DataFrame | None:
+        """The rows that were appended after an earlier version, if any."""
+        later = range(version + 1, self.version.contents(table.name).last_append + 1)
+        changes = (self._log.changes(number).get(table.name) for number in later)
+        appends = (change for change in changes if change and change.replaced == [])
+        return self._load(table, [f"{change.write}/{name}" for change in appends for name in change.added])
+
     def _together(self, table: Table, *parts: DataFrame | None) -> DataFrame:
         present = [part for part in parts if part is not None]
-        return reduce(lambda a, b: a.union(b), present) if present else table.empty(self.spark)
+        rows = reduce(lambda a, b: a.union(b), present) if present else table.empty(self.spark)
+        return table.merge(rows) if table.merge else rows
 
     def _written(self, table: Table, partitions: Collection[str] | None) -> DataFrame | None:
-        paths = [
-            self.folder.path(f"{table.name}/{write}/{partition}")
-            for write, held in self.version.contents(table).writes.items()
-            for partition in held
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
+        rows = self._load(table, self.version.contents(table.name).folders(partitions))
+        if rows is None or not table.revisable or (gone := self._written(table.withdrawn, partitions)) is None:
+            return rows
+        return not_among(rows, gone, ["id"]) if "id" in table.columns else rows.exceptAll(gone)
+
+    def _load(self, table: Table, folders: list[str]) -> DataFrame | None:
+        if not folders:
             return None
+        paths = [self.folder.path(f"{table.name}/{folder}") for folder in folders]
         rows = self.spark.read.load(paths, table.format, table.schema, basePath=self.folder.path(table.name))
         return rows.selectExpr(*table.columns)
 
     def _exported(self, table: Table) -> DataFrame | None:
-        contents, export = self.version.contents(table), self.version.export
-        if not (export and contents.uses_export and Folder(self.spark, export).exists(f"{table.name}.parquet")):
+        hidden, export = self.version.contents(table.name).replaced, self.version.export
+        if hidden is None or not export or not Folder(self.spark, export).exists(f"{table.name}.parquet"):
             return None
         rows = table.read_export(self.spark, export)
-        return rows.where(f"NOT {_is_in(table, contents.replaced)}") if contents.replaced else rows
+        return rows.where(f"NOT {table.is_in(hidden)}") if hidden else rows
 
 
 class Transaction(View):
-    """Changes on top of one version. Reads see that version, not the changes."""
+    """Changes on top of one version. Reads see that version, not the changes.
 
-    def __init__(self, warehouse: Warehouse, version: Version):
-        super().__init__(warehouse, version)
-        self.new_marks: dict[str, Any] = {}
-        self._changes: dict[str, tuple[Table, DataFrame, Contents]] = {}
+    It fails if another job has meanwhile changed a partition that it replaces or has searched, or a mark that it
+    sets. Plain appends never conflict.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.tables: dict[str, Table] = {}
+        self._marks: dict[str, Any] = {}
+        self._writes: dict[str, tuple[DataFrame | None, list[str] | None]] = {}
+        self._relied_on: dict[str, Collection[str] | None] = {}
         self._cached: list[DataFrame] = []
 
     def set_mark(self, name: str, value: Any) -> None:
         """Note a small JSON value, which is committed together with the tables."""
-        self.new_marks[name] = value
+        if value != self.mark(name):
+            self._marks[name] = value
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several writes need until the transaction ends; lost blocks are recomputed."""
@@ -227,14 +191,14 @@ class Transaction(View):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._change(table, rows, self.version.contents(table))
+        self._change(table, rows, [])
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Put ``rows`` in the place of the whole table, or of the given partitions."""
-        if partitions is None:
-            self._change(table, rows, Contents(uses_export=False))
-        else:
-            self._change(table, rows, self.version.contents(table).without(partitions))
+    def replace(self, table: Table, rows: DataFrame | None, partitions: Collection[str] | None = None) -> None:
+        """Put ``rows``, or nothing, in the place of the whole table or of the given partitions."""
+        self._change(table, rows, None if partitions is None else sorted(partitions))
+        self._relied_on[table.name] = partitions
+        if table.revisable:
+            self.replace(table.withdrawn, None, partitions)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace rows by the table's key, rewriting only the partitions they fall in."""
@@ -242,6 +206,16 @@ class Transaction(View):
         partitions = partitions_of(table, rows)
         self.replace(table, not_among(self.read(table, partitions), rows, table.key).union(rows), partitions)
 
+    def revise(self, table: Table, old: DataFrame, new: DataFrame) -> DataFrame | None:
+        """Let ``new`` rows stand for some ``old`` ones, writing only those that differ. Gives these, if any."""
+        differing = self.cache(difference(old, new, list(table.columns)))
+        added, withdrawn = differing.selectExpr("count_if(weight > 0)", "count_if(weight < 0)").first()
+        if added:
+            self.append(table, differing.where("weight > 0"))
+        if withdrawn:
+            self.append(table.withdrawn, differing.where("weight < 0"))
+        return differing if added or withdrawn else None
+
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key the table does not hold yet, looking only at the partitions they fall in."""
         self.append(table, self.new_rows(table, rows))
@@ -249,29 +223,43 @@ class Transaction(View):
     def new_rows(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold yet."""
         partitions = partitions_of(table, self.cache(rows)) if self.written_partitions(table) else None
+        self._relied_on[table.name] = partitions
         return not_among(rows, self.read(table, partitions), table.key)
 
-    def write(self) -> dict[str, Contents]:
-        """Run the writes as concurrent Spark jobs, and give each table's contents afterwards."""
-        with ThreadPoolExecutor(max_workers=len(self._changes) or 1) as pool:
+    def commit(self) -> None:
+        """Run the writes as concurrent Spark jobs, and publish them unless they change nothing."""
+        with ThreadPoolExecutor(max_workers=len(self._writes) or 1) as pool:
             running = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), *change)
-                for name, change in self._changes.items()
+                name: pool.submit(inheritable_thread_target(self.spark)(self._write), self.tables[name], *write)
+                for name, write in self._writes.items()
             }
-        return {name: future.result() for name, future in running.items()}
+        written = {name: future.result() for name, future in running.items()}
+        changes = {name: change for name, change in written.items() if change.added or change.replaced != []}
+        if changes or self._marks:
+            self._log.add(changes, self._marks, self._require_unchanged)
 
     def release(self) -> None:
         """Free what :meth:`cache` kept."""
         for rows in reversed(self._cached):
             rows.unpersist()
 
-    def _change(self, table: Table, rows: DataFrame, kept: Contents) -> None:
-        if table.name in self._changes:
+    def _change(self, table: Table, rows: DataFrame | None, replaced: list[str] | None) -> None:
+        if table.name in self.tables:
             raise ValueError(f"A transaction can change {table.name} only once")
-        self._changes[table.name] = (table, rows, kept)
+        self.tables[table.name], self._writes[table.name] = table, (rows, replaced)
 
-    def _write(self, table: Table, rows: DataFrame, kept: Contents) -> Contents:
+    def _require_unchanged(self, latest: Version) -> None:
+        clashes = [name for name in self._marks if latest.marks.get(name) != self.mark(name)]
+        for name, partitions in self._relied_on.items():
+            if latest.contents(name).folders(partitions) != self.version.contents(name).folders(partitions):
+                clashes.append(name)
+        if clashes:
+            raise ConcurrentChange(f"Changed by another job meanwhile: {', '.join(clashes)}")
+
+    def _write(self, table: Table, rows: DataFrame | None, replaced: list[str] | None) -> Change:
         write = f"write=w{uuid.uuid4().hex}"
+        if rows is None:
+            return Change(write, [], replaced)
         levels = [*table.partitions, *table.subfolders]
         rows = rows.selectExpr(
             *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items()),
@@ -282,9 +270,9 @@ class Transaction(View):
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *table.sorted_by)
         rows.write.save(self.folder.path(f"{table.name}/{write}"), table.format, partitionBy=levels)
         if not table.partitions:
-            return kept.plus(write, [_WHOLE_TABLE])
+            return Change(write, [_WHOLE_TABLE], replaced)
         found = self.folder.matching("/".join([table.name, write, *(f"{name}=*" for name in table.partitions)]))
-        return kept.plus(write, [path.split(f"/{write}/")[1] for path in found])
+        return Change(write, [path.split(f"/{write}/")[1] for path in found], replaced)
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
@@ -296,25 +284,20 @@ def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     return {"/".join(row) for row in paths.collect()}
 
 
+def periods_of(rows: DataFrame, first_us: str, last_us: str) -> list[clock.Period]:
+    """Periods that cover each row's stretch from its first microsecond through its last: at most one per hour."""
+    hourly = rows.groupBy(F.expr(clock.floor_div(first_us, clock.HOUR)))
+    stretches = hourly.agg(F.expr(f"min({first_us})"), F.expr(f"max({last_us})")).collect()
+    return [(start, last + 1) for _, start, last in stretches]
+
+
 def not_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key none of ``others`` has, nulls being equal."""
     other_keys = others.selectExpr(*(f"{name} AS other_{name}" for name in key))
     return rows.join(other_keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key)), "left_anti")
 
 
-def _is_in(table: Table, partitions: Collection[str]) -> str:
-    """The condition that a row belongs to one of the partitions."""
-
-    def belongs(partition: str) -> str:
-        levels = (level.split("=") for level in partition.split("/") if level)
-        return " AND ".join(f"{table.partitions[name]} = '{value}'" for name, value in levels) or "true"
-
-    return f"({' OR '.join(map(belongs, sorted(partitions))) or 'false'})"
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
-def _version_number(path: str) -> int:
-    return int(PurePosixPath(path).stem)
+def difference(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that only one side has, with ``weight`` 1 if that is the new side and -1 if it is the old."""
+    both = old.selectExpr(*columns, "-1L AS weight").union(new.selectExpr(*columns, "1L"))
+    return both.groupBy(*columns).agg(F.sum("weight").alias("weight")).where("weight != 0")

@@ -1,45 +1,64 @@
-"""Continuous aggregates of the event stream.
+"""Continuous aggregates of the events, which write in proportion to each batch however late its events are.
 
-Most keep sums in the stored table itself and add each batch to the partitions that it touches. An event
-therefore counts however late it is, and no state grows beside the table.
+Most append each batch's partial sums to their table, which adds them up when it is read or compacted.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions import clock, exprs
 from footfall.operators import hourly, live, minutes
 from footfall.operators.alerts import CHECK_PERIOD
 from footfall.operators.ordered import BEFORE_HERE, over
 from footfall.operators.visits import IS_TIMED_EXIT
-from footfall.sources.tables import HOURLY_METRICS, ZONES, Table
-from footfall.sources.warehouse import Transaction, Warehouse, partitions_of
-from footfall.streaming.job import StreamJob
+from footfall.sources.tables import HOURLY_METRICS, ZONES, Table, by_date
+from footfall.sources.warehouse import Transaction, partitions_of
+from footfall.streaming.job import Follower
+
+
+def _table_of_sums(name: str, key: Mapping[str, str], sums: Mapping[str, str], *derived: str, **layout) -> Table:
+    """A table whose rows of one key add up. A key is gone when the first sum is zero."""
+
+    def merge(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*key).agg(*exprs(*(f"sum({column}) AS {column}" for column in sums)))
+        return totals.where(f"{next(iter(sums))} != 0").selectExpr("*", *derived)
+
+    return Table(name, {**key, **sums}, key=tuple(key), merge=merge, **layout)
+
+
+def _merge_dwell(parts: DataFrame) -> DataFrame:
+    figures = ("sum(exits) AS exits", "sum(dwell_total) AS dwell_total", "max(max_dwell_seconds) AS max_dwell_seconds")
+    return parts.groupBy(*_MINUTE_KEY).agg(*exprs(*figures)).selectExpr("*", _MEAN_DWELL)
+
 
 _MINUTE_KEY = dict(tenant_id="bigint", camera_id="bigint", zone_id="bigint", bucket="timestamp")
+_DWELL_SUMS = dict(exits="bigint", dwell_total="double")
+_MEAN_DWELL = "try_divide(dwell_total, exits) AS avg_dwell_seconds"
+_SHAPE = dict(net="bigint", peak="bigint", first_offset="bigint", area="double")
 
-MINUTE_STATS = Table(
+MINUTE_STATS = _table_of_sums(
     "minute_stats",
-    dict(**_MINUTE_KEY, avg_ts="double", events="bigint", offset_total_us="bigint"),
-    key=tuple(_MINUTE_KEY),
-    partitions={"bucket_date": clock.utc_date("bucket"), "bucket_hour": clock.utc_hour("bucket")},
+    _MINUTE_KEY,
+    dict(events="bigint", offset_total_us="bigint"),
+    minutes.MEAN_EVENT_TIME,
+    sorted_by=("bucket",),
+    **by_date("bucket", "bucket"),
 )
 MINUTE_DWELL = MINUTE_STATS.named(
-    "minute_dwell", columns=dict(**_MINUTE_KEY, exits="bigint", avg_dwell_seconds="double", max_dwell_seconds="double")
+    "minute_dwell", columns=dict(**_MINUTE_KEY, **_DWELL_SUMS, max_dwell_seconds="double"), merge=_merge_dwell
 )
-TRAILING_DWELL = Table(
+TRAILING_DWELL = _table_of_sums(
     "trailing_dwell",
-    dict(zone_id="bigint", tick_ts="timestamp", exits="bigint", avg_dwell_seconds="double", dwell_total="double"),
-    key=("zone_id", "tick_ts"),
-    partitions={"tick_date": clock.utc_date("tick_ts"), "tick_hour": clock.utc_hour("tick_ts")},
+    dict(zone_id="bigint", tick_ts="timestamp"),
+    _DWELL_SUMS,
+    _MEAN_DWELL,
+    sorted_by=("tick_ts",),
+    **by_date("tick", "tick_ts"),
 )
-
-_SHAPE = dict(net="bigint", peak="bigint", first_offset="bigint", area="double")
-
 HOURLY_OCCUPANCY = HOURLY_METRICS.named(
     "hourly_occupancy",
     columns=dict(
@@ -51,118 +70,99 @@ HOURLY_OCCUPANCY = HOURLY_METRICS.named(
         total_entries="bigint",
         **_SHAPE,
     ),
+    revisable=True,
 )
 LEVEL_CHANGES = Table(
-    "level_changes",
-    dict(zone_id="bigint", us="bigint", net="bigint", entries="bigint", hour="bigint"),
+    "hourly_occupancy_changes",
+    dict(zone_id="bigint", us="bigint", net="bigint", entries="bigint", events="bigint", hour="bigint"),
     partitions={"hour": "hour"},
 )
-ZONE_LEVELS = Table("zone_levels", dict(zone_id="bigint", level="bigint"))
+ZONE_LEVELS = _table_of_sums("hourly_occupancy_levels", dict(zone_id="bigint"), dict(level="bigint"))
 
 
-class MinuteStats(StreamJob):
+class MinuteStats(Follower):
     """Keep the number of events and their mean time per tenant, camera, zone and minute."""
 
     name = "minute_stats"
-    trigger_period = timedelta(minutes=1)
 
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        _add_up(change, MINUTE_STATS, change.cache(minutes.minute_totals(batch)), minutes.MEAN_EVENT_TIME)
+    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
+        change.append(MINUTE_STATS, minutes.minute_totals(events, "weight"))
 
 
-class TrailingDwell(StreamJob):
+class TrailingDwell(Follower):
     """Keep each zone's trailing mean dwell as a series with a point every half minute."""
 
     name = "trailing_dwell"
-    trigger_period = CHECK_PERIOD
-
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        totals = live.dwell_series(change.cache(live.exit_groups(batch, CHECK_PERIOD)), CHECK_PERIOD)
-        _add_up(change, TRAILING_DWELL, totals, "dwell_total / exits AS avg_dwell_seconds")
-
 
-def _add_up(change: Transaction, table: Table, totals: DataFrame, derived: str) -> None:
-    partitions = partitions_of(table, totals)
-    sums = (f"sum({name}) AS {name}" for name in totals.columns if name not in table.key)
-    both = change.read(table, partitions).selectExpr(*totals.columns).union(totals)
-    change.replace(table, both.groupBy(*table.key).agg(*exprs(*sums)).selectExpr("*", derived), partitions)
+    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
+        points = live.dwell_series(live.exit_groups(events, CHECK_PERIOD, weight="weight"), CHECK_PERIOD)
+        sums = exprs(*(f"sum({name}) AS {name}" for name in _DWELL_SUMS))
+        change.append(TRAILING_DWELL, points.groupBy(*TRAILING_DWELL.key).agg(*sums))
 
 
-class MinuteDwell(StreamJob):
-    """Keep count, mean and maximum of dwell per minute, under a watermark.
-
-    A minute is final once an exit more than ``lateness`` after it has been seen, and later arrivals for
-    it are ignored. That suits readers who must not see old figures change.
-    """
+class MinuteDwell(Follower):
+    """Keep count, mean and maximum of dwell per minute. The maximum also remembers exits that were withdrawn."""
 
     name = "minute_dwell"
-    trigger_period = timedelta(minutes=1)
-
-    def __init__(self, warehouse: Warehouse, lateness: timedelta = timedelta(minutes=10)):
-        super().__init__(warehouse)
-        self.lateness = lateness
-
-    def before_batches(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(IS_TIMED_EXIT)
-            .withWatermark("ts", f"{clock.micros(self.lateness)} microseconds")
-            .groupBy(*minutes.OWNER, F.window("ts", "1 minute"))
-            .agg(*exprs(*minutes.DWELL_FIGURES))
-        )
-
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        change.upsert(MINUTE_DWELL, batch.selectExpr("*", "window.start AS bucket"))
 
-    def skip(self, batch: DataFrame) -> None:
-        # Spark saves the windows' state only for a batch that has been read to the end.
-        batch.write.format("noop").mode("append").save()
+    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
+        exits = events.where(IS_TIMED_EXIT).selectExpr(
+            *minutes.OWNER,
+            minutes.BUCKET,
+            "weight AS exits",
+            "weight * dwell_seconds AS dwell_total",
+            "dwell_seconds AS max_dwell_seconds",
+        )
+        change.append(MINUTE_DWELL, _merge_dwell(exits))
 
 
-class HourlyOccupancy(StreamJob):
+class HourlyOccupancy(Follower):
     """Keep hourly occupancy and entries current, and correct written hours when late events arrive.
 
-    Only the zone-hours that a batch has events in are worked out again from their events. Later hours
-    keep their shape and are merely moved to their new level, counted back from the zone's present one.
+    Only the zone-hours that a batch has events in are worked out again from their events. The zone's later hours
+    keep their shape and are merely moved to their new level, counted back from its present one. Other zones'
+    rows are not written again.
     """
 
     name = "hourly_occupancy"
-    trigger_period = timedelta(minutes=1)
-    logs = (LEVEL_CHANGES,)
 
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        zone_hour = ["zone_id", "hour"]
+    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
         arrived = change.cache(
-            hourly.level_changes(batch)
+            hourly.level_changes(events, "weight")
             .join(change.read(ZONES).selectExpr("id AS zone_id"), "zone_id", "left_semi")
             .selectExpr("*", f"{clock.floor_div('us', clock.HOUR)} AS hour")
         )
         hours = partitions_of(LEVEL_CHANGES, arrived)
         if not hours:
             return
+        zone_hour = ["zone_id", "hour"]
         touched = arrived.selectExpr(*zone_hour).distinct()
-        earlier = change.read(LEVEL_CHANGES, hours).join(touched, zone_hour, "left_semi")
-        redone = hourly.hour_shapes(earlier.unionByName(arrived).drop("hour"))
-
-        dates = partitions_of(HOURLY_OCCUPANCY, arrived.selectExpr(hourly.HOUR_UTC))
-        dates |= {date for date in change.written_partitions(HOURLY_OCCUPANCY) if date > min(dates)}
-        kept = (
-            change.read(HOURLY_OCCUPANCY, dates)
-            .selectExpr("zone_id", f"{hourly.hour_number('hour_utc')} AS hour", "total_entries AS entries", *_SHAPE)
-            .join(touched, zone_hour, "left_anti")
+        instants = (
+            change.read(LEVEL_CHANGES, hours)
+            .join(touched, zone_hour, "left_semi")
+            .unionByName(arrived)
+            .groupBy("zone_id", "us")
+            .agg(*exprs("sum(net) AS net", "sum(entries) AS entries", "sum(events) AS events"))
         )
-        levels = (
-            change.read(ZONE_LEVELS)
-            .union(arrived.selectExpr("zone_id", "net"))
-            .groupBy("zone_id")
-            .agg(*exprs("sum(level) AS level"))
+        redone = hourly.hour_shapes(instants.where("events > 0"))
+
+        moved = arrived.groupBy("zone_id").agg(*exprs("min(hour) AS first_hour", "sum(net) AS level"))
+        oldest = min(int(name.removeprefix("hour=")) for name in hours) * clock.HOUR
+        old = change.cache(
+            change.read_during(HOURLY_OCCUPANCY, [(oldest, clock.LATEST)])
+            .selectExpr("*", f"{hourly.hour_number('hour_utc')} AS hour", "total_entries AS entries")
+            .join(moved.drop("level"), "zone_id")
+            .where("hour >= first_hour")
         )
+        levels = moved.join(change.read(ZONE_LEVELS).withColumnRenamed("level", "before"), "zone_id", "left")
         later_net = f"coalesce(sum(net) {over(['zone_id'], ['hour DESC'], BEFORE_HERE)}, 0)"
-        rows = (
-            kept.unionByName(redone)
+        new = (
+            redone.unionByName(old.select(*redone.columns).join(touched, zone_hour, "left_anti"))
             .join(levels, "zone_id")
-            .selectExpr("*", f"level - {later_net} AS end_occupancy", f"level - {later_net} - net AS start")
+            .selectExpr("*", f"coalesce(before, 0) + level - {later_net} AS end_occupancy")
+            .selectExpr("*", "end_occupancy - net AS start")
             .selectExpr("*", hourly.HOUR_UTC, *hourly.STANDARD_OCCUPANCY, "entries AS total_entries")
         )
         change.append(LEVEL_CHANGES, arrived)
-        change.replace(ZONE_LEVELS, levels)
-        change.replace(HOURLY_OCCUPANCY, rows, dates)
+        change.append(ZONE_LEVELS, moved)
+        change.revise(HOURLY_OCCUPANCY, old, new)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from footfall.jobs.events import store_detections
 from footfall.operators.health import EVENT_IDENTITY, first_deliveries
-from footfall.sources.tables import BY_EVENT_HOUR, DETECTION_QUARANTINE, EVENT_COLUMNS, ZONE_EVENTS, Table
+from footfall.sources.tables import EVENT_COLUMNS, ZONE_EVENTS, Table, by_hour
 from footfall.sources.warehouse import Transaction
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import Follower, StreamJob
 
-CLEAN_EVENTS = Table("clean_events", dict(id="bigint", **EVENT_COLUMNS), key=EVENT_IDENTITY, partitions=BY_EVENT_HOUR)
+CLEAN_EVENTS = Table("clean_events", dict(id="bigint", **EVENT_COLUMNS), key=EVENT_IDENTITY, **by_hour("event", "ts"))
 
 
 class DetectionIngest(StreamJob):
@@ -20,12 +20,31 @@ class DetectionIngest(StreamJob):
 
     name = "detection_ingest"
     trigger_period = timedelta(milliseconds=200)
-    logs = (ZONE_EVENTS, DETECTION_QUARANTINE)
 
     def step(self, change: Transaction, batch: DataFrame) -> None:
         store_detections(change, batch)
 
 
+class EventMirror(StreamJob):
+    """Fill the event table from a stream of events that have their ids already, such as another table's."""
+
+    name = "event_mirror"
+
+    def step(self, change: Transaction, batch: DataFrame) -> None:
+        change.append(ZONE_EVENTS, batch)
+
+
+class EventFeed(StreamJob):
+    """Give a stream of events straight to an aggregate, where the events themselves need not be stored."""
+
+    def __init__(self, aggregate: Follower):
+        super().__init__(aggregate.warehouse)
+        self.name, self.aggregate = aggregate.name, aggregate
+
+    def step(self, change: Transaction, batch: DataFrame) -> None:
+        self.aggregate.update(change, batch.selectExpr("*", "1L AS weight"), None)
+
+
 class EventDedup(StreamJob):
     """Append each event's first delivery to the clean event table.
 
@@ -34,7 +53,6 @@ class EventDedup(StreamJob):
     """
 
     name = "event_dedup"
-    logs = (CLEAN_EVENTS,)
 
     def step(self, change: Transaction, batch: DataFrame) -> None:
         change.append_new(CLEAN_EVENTS, first_deliveries(batch.selectExpr(*CLEAN_EVENTS.columns)))

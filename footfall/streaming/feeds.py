@@ -27,6 +27,11 @@ def footage(frames: DataFrame, tracks: DataFrame) -> DataFrame:
     return tracks.unionByName(frames, allowMissingColumns=True)
 
 
+def messages_and_documents(queue: DataFrame, documents: DataFrame) -> DataFrame:
+    """A queue's messages and configuration documents, batch or streaming, as one table."""
+    return queue.unionByName(documents, allowMissingColumns=True)
+
+
 def queued_events(queue: DataFrame) -> DataFrame:
     """A queue's valid messages as events, with the queue position as ``id``."""
     return parse_detections(queue).where("reason IS NULL").selectExpr("seq AS id", *EVENT_COLUMNS)

@@ -1,4 +1,4 @@
-"""Continuous jobs on frames and tracked boxes."""
+"""Continuous jobs on pictures, frames and tracked boxes."""
 
 from __future__ import annotations
 
@@ -7,72 +7,151 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
+from footfall.jobs.events import append_events
+from footfall.jobs.footage import pictures_like, store_captures, unhandled_captures
 from footfall.operators import footage, health
-from footfall.operators.alerts import CHECK_PERIOD
-from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, FOOTAGE_EVENTS, FRAMES, TRACKS, ZONES, Table
-from footfall.sources.warehouse import Transaction
-from footfall.streaming.job import OrderedJob, StreamJob
-from footfall.streaming.live import run_checks
-
+from footfall.operators.footage import FRAME, STAY
+from footfall.session import materialize
+from footfall.sources.messages import parse_frames
+from footfall.sources.tables import CAMERAS, EVENT_COLUMNS, FRAMES, TRACKS, ZONE_EVENTS, ZONES, Table, by_date, by_hour
+from footfall.sources.warehouse import Transaction, difference, periods_of
+from footfall.streaming.job import StreamJob
+
+# The state of a job that makes events: the footage so far, its events, who is inside, and each camera's last frame.
+FOOTAGE = Table(
+    "footage", dict(**TRACKS.columns, late="boolean"), sorted_by=("camera_id",), **by_hour("frame", "frame_ts")
+)
+MADE_EVENTS = Table(
+    "events",
+    dict(id="bigint", **EVENT_COLUMNS, late="boolean", enter_ts="timestamp"),
+    sorted_by=("ts",),
+    revisable=True,
+    **by_date("event", "ts"),
+)
 OPEN_STAYS = Table("open_stays", dict(camera_id="bigint", zone_id="bigint", track_id="bigint", enter_ts="timestamp"))
-LAST_FRAMES = Table("last_frames", FRAMES.columns)
+PROGRESS = Table("progress", dict(camera_id="bigint", newest_ts="timestamp"))
+
 CAMERA_OUTAGES = Table(
     "camera_outages",
     dict(camera_id="bigint", last_frame_ts="timestamp", resumed_ts="timestamp", outage_seconds="double"),
-    partitions={"resumed_date": clock.utc_date("resumed_ts")},
+    **by_date("resumed", "resumed_ts"),
 )
+LATEST_PICTURES = Table("latest_pictures", dict(**FRAMES.columns, seq="bigint", image="binary", image_sha256="string"))
 
 
-class ZoneTransitions(OrderedJob):
-    """Append enter and exit events as frames and boxes arrive.
+class ZoneTransitions(StreamJob):
+    """Add enter and exit events to the event table as frames and boxes arrive, each camera at its own pace.
 
-    They come as one stream, see :func:`footfall.streaming.feeds.footage`. The job remembers who is
-    inside which zone and since when, and forgets a track once it has left.
+    They come as one stream, see :func:`footfall.streaming.feeds.footage`. The job remembers who is inside which
+    zone, and how far each camera has come. A row at or before that point makes it go over that one camera's footage
+    from there on again, and add or withdraw the events that differ. So in whatever order rows arrive, the events
+    are those of a batch run over all of them.
     """
 
     name = "zone_transitions"
-    logs = (FOOTAGE_EVENTS,)
-    columns = dict(TRACKS.columns)
-    time_column = "frame_ts"
 
-    def advance(self, change: Transaction, ready: DataFrame, since: datetime | None, through: datetime) -> None:
-        self.emit_events(change, ready)
+    def new_footage(self, batch: DataFrame, known: DataFrame) -> DataFrame:
+        """The rows to store, saying if they are ``late``. The batch has its cameras' ``newest_ts`` so far."""
+        return batch.selectExpr(*TRACKS.columns, "(frame_ts < newest_ts) IS TRUE AS late")
+
+    def step(self, change: Transaction, batch: DataFrame) -> None:
+        progress = change.read(self.own(PROGRESS))
+        sent = batch.groupBy("camera_id").agg(*exprs("min(frame_ts) AS from_ts", "max(frame_ts) AS to_ts"))
+        cameras = change.cache(sent.join(progress, "camera_id", "full"))
+        rewound = cameras.where("from_ts <= newest_ts")
+        periods = periods_of(rewound, "unix_micros(from_ts)", "unix_micros(newest_ts)")
+
+        def since_rewind(table: Table) -> DataFrame:
+            stored = change.read_during(self.own(table), periods)
+            return stored.join(rewound, "camera_id").where(f"{table.time} >= from_ts")
+
+        known, made = since_rewind(FOOTAGE).select(*FOOTAGE.columns), since_rewind(MADE_EVENTS)
+        arrived = change.cache(self.new_footage(batch.join(progress, "camera_id", "left"), known))
+        inside = (
+            change.read(self.own(OPEN_STAYS))
+            .join(rewound, "camera_id", "left")
+            .select(*STAY, "enter_ts", "from_ts")
+            .union(made.where("event = 'exit'").select(*STAY, "enter_ts", "from_ts"))
+            .where("from_ts IS NULL OR enter_ts < from_ts")
+        )
+        rows, zones = known.unionByName(arrived), change.read(ZONES)
+        stays = materialize(footage.zone_stays(rows, rows, zones, inside))
+        frames = rows.groupBy(*exprs("camera_id", "frame_ts AS ts")).agg(*exprs("bool_and(late) AS late"))
+        self._revise(change, made, footage.stay_events(stays, zones, "enter_ts").join(frames, ["camera_id", "ts"]))
+        change.append(self.own(FOOTAGE), arrived)
+        change.replace(self.own(OPEN_STAYS), stays.where("exit_ts IS NULL"))
+        change.replace(self.own(PROGRESS), cameras.selectExpr("camera_id", "greatest(newest_ts, to_ts) AS newest_ts"))
+
+    def reached(self) -> datetime | None:
+        newest = self.warehouse.read(self.own(PROGRESS)).selectExpr("unix_micros(max(newest_ts))").first()[0]
+        return None if newest is None else clock.from_micros(newest)
+
+    def events(self) -> DataFrame:
+        """The events that this job has made and not withdrawn, each saying whether its frame came ``late``."""
+        return self.warehouse.read(self.own(MADE_EVENTS)).select(*EVENT_COLUMNS, "late")
 
-    def emit_events(self, change: Transaction, ready: DataFrame) -> DataFrame:
-        """Append the events of whole frames, and give them."""
-        zones = change.read(ZONES)
-        stays = change.cache(footage.zone_stays(ready, ready, zones, change.read(OPEN_STAYS)))
-        events = footage.stay_events(stays, zones)
-        change.append(FOOTAGE_EVENTS, events)
-        change.replace(OPEN_STAYS, stays.where("exit_ts IS NULL"))
-        return events
+    def _revise(self, change: Transaction, old: DataFrame, new: DataFrame) -> None:
+        differing = change.cache(difference(old, new, [name for name in MADE_EVENTS.columns if name != "id"]))
+        added, withdrawn = differing.selectExpr("count_if(weight > 0)", "count_if(weight < 0)").first()
+        key = ["ts", "zone_id", "track_id"]
+        if added:
+            events = differing.where("weight > 0").selectExpr("*", "bigint(NULL) AS seq")
+            change.append(self.own(MADE_EVENTS), append_events(change, events, added, key))
+        if withdrawn:
+            gone = change.cache(old.join(differing.where("weight < 0").select(*key), key, "left_semi"))
+            change.append(self.own(MADE_EVENTS).withdrawn, gone)
+            change.append(ZONE_EVENTS.withdrawn, gone.selectExpr("*", "bigint(NULL) AS seq"))
 
 
-class FootageAlerts(ZoneTransitions):
-    """The whole live system in one job: footage becomes stored events, and those raise threshold alerts."""
+class QueuedTransitions(ZoneTransitions):
+    """Add enter and exit events to the event table from the tracker's queue, which has one message for each frame."""
 
-    name = "footage_alerts"
-    logs = (FOOTAGE_EVENTS, ALERT_LOG, ALERT_OUTBOX)
+    name = "queued_transitions"
 
-    def advance(self, change: Transaction, ready: DataFrame, since: datetime | None, through: datetime) -> None:
-        # A track has at most one event per zone and frame, so no id is needed to break ties.
-        run_checks(change, self.emit_events(change, ready).selectExpr("*", "0L AS id"), since, through, CHECK_PERIOD)
+    def new_footage(self, batch: DataFrame, known: DataFrame) -> DataFrame:
+        return footage.unpack_messages(batch.join(known.select(*FRAME).distinct(), list(FRAME), "left_anti"))
 
 
 class CameraOutages(StreamJob):
     """Append each break in a camera's frames when the camera resumes. The job remembers one frame per camera."""
 
     name = "camera_outages"
-    logs = (CAMERA_OUTAGES,)
 
     def step(self, change: Transaction, batch: DataFrame) -> None:
-        last = change.read(LAST_FRAMES)
-        frames = last.union(batch.selectExpr(*FRAMES.columns))
+        last = change.read(self.own(PROGRESS))
+        frames = batch.selectExpr(*FRAMES.columns).union(last)
         # A frame from before the camera's last one cannot begin a break that is still to be reported.
         outages = (
             health.camera_outages(frames)
             .join(last, "camera_id", "left")
-            .where("frame_ts IS NULL OR last_frame_ts >= frame_ts")
+            .where("newest_ts IS NULL OR last_frame_ts >= newest_ts")
         )
         change.append(CAMERA_OUTAGES, outages)
-        change.replace(LAST_FRAMES, frames.groupBy("camera_id").agg(*exprs("max(frame_ts) AS frame_ts")))
+        change.replace(self.own(PROGRESS), frames.groupBy("camera_id").agg(*exprs("max(frame_ts) AS newest_ts")))
+
+
+class CaptureIngest(StreamJob):
+    """Store the capture queue's pictures as they arrive, and keep each camera's latest one ready for the live view.
+
+    A second message for a frame is noted as a ``repeat``, without its picture. A late frame is stored, but never
+    replaces a newer one as the latest.
+    """
+
+    name = "capture_ingest"
+
+    def step(self, change: Transaction, batch: DataFrame) -> None:
+        messages = change.cache(parse_frames(unhandled_captures(change, batch), change.read(CAMERAS)))
+        pictures = messages.where("status = 'ok'")
+        frames = change.cache(
+            pictures.groupBy(*FRAME)
+            .agg(*exprs("min(seq) AS seq"))
+            .join(pictures_like(change, pictures).select(*FRAME), list(FRAME), "left_anti")
+        )
+        marked = messages.join(frames.selectExpr("seq", "true AS is_first"), "seq", "left")
+        status, image = exprs("IF(status = 'ok' AND is_first IS NULL, 'repeat', status)", "IF(is_first, image, NULL)")
+        store_captures(change, marked.withColumns({"status": status, "image": image}))
+
+        shown = change.read(LATEST_PICTURES)
+        latest = frames.unionByName(shown.select(*frames.columns)).groupBy("camera_id")
+        chosen = latest.agg(*exprs("max_by(seq, frame_ts) AS seq")).select("seq")
+        change.replace(LATEST_PICTURES, shown.union(pictures.select(*shown.columns)).join(chosen, "seq", "left_semi"))

@@ -1,15 +1,19 @@
-"""What all continuous jobs share: exactly-once batches and, for some, event-time order.
+"""What continuous jobs share.
 
-A job runs the batch operators on each micro-batch together with the little that it must remember, and
-keeps that in warehouse tables. Unlike per-key state, which would hand a hot camera's whole batch to
-one Python task, this spreads like any other join or window and stays in the JVM. Outputs, memory and
-the batch number are committed together, so a batch that Spark delivers again is skipped.
+A :class:`StreamJob` takes Spark's micro-batches and stores them. A :class:`Follower` keeps something current from
+the event table, whoever fills that. Both run the batch operators, and keep the little that they must remember in
+tables. Unlike per-key state, which would hand a hot camera's whole batch to one Python task, this spreads like any
+other join or window and stays in the JVM. Outputs, memory and progress are committed together, so nothing counts
+twice after a stop.
+
+No row is ever too late. A job writes what it knows as soon as it can, and corrects that when older rows arrive.
 """
 
 from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import ClassVar
 
@@ -17,25 +21,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions import clock
+from footfall.jobs.events import event_changes
 from footfall.jobs.upkeep import compact
-from footfall.sources.tables import Table
+from footfall.sources.tables import ZONE_EVENTS, Table
 from footfall.sources.warehouse import Transaction, View, Warehouse
 
-# How many folders a log's partition may have before they are merged: when it rests, and while it grows.
+# How many folders a partition may have before they are merged: when it rests, and while its hour or date lasts.
 MIN_FOLDERS = 50
 MAX_FOLDERS = 1000
 
 
-class StreamJob(ABC):
-    """A continuous job on a warehouse. Starting it again on the same warehouse carries on where it stopped."""
-
+class _Job(ABC):
     name: ClassVar[str]
-    trigger_period: ClassVar[timedelta] = timedelta(seconds=2)
-    # The tables that the job appends to, whose small folders it merges now and then.
-    logs: ClassVar[tuple[Table, ...]] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self._written: dict[str, Table] = {}
+
+    def own(self, table: Table) -> Table:
+        """The job's own copy of a table of state, which no other job touches."""
+        return table.named(f"{self.name}_{table.name}")
+
+    def commit(self, work: Callable[[Transaction], None]) -> None:
+        """Commit what ``work`` declares, and merge the folders that small appends have piled up."""
+        before = self.warehouse.retrying(work)
+        self._written |= before.tables
+        after = self.warehouse.view()
+        for table in self._written.values():
+            folders = after.written_partitions(table)
+            if max(folders.values(), default=0) >= MIN_FOLDERS:
+                growing = folders - before.written_partitions(table) if table.time else ()
+                compact(self.warehouse, table, MIN_FOLDERS, [name for name in growing if folders[name] < MAX_FOLDERS])
+
+
+class Follower(_Job):
+    """Keeps tables current from the event table. It starts with the whole history, and then sees each change once."""
+
+    @abstractmethod
+    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
+        """Declare what follows from events with ``weight`` 1, which are new, and -1, which were withdrawn."""
+
+    def idle(self, change: Transaction, now: datetime) -> None:
+        """Declare what the mere passing of time changes; nothing by default."""
+
+    def follow(self, now: datetime | None = None, is_idle: bool = False) -> None:
+        """Catch up with the event table. ``now`` is the time of the input, if that knows better than its events."""
+
+        def work(change: Transaction) -> None:
+            events = self.news(change, change.mark(f"{self.name}.followed"))
+            if events is None and not is_idle:
+                events = ZONE_EVENTS.empty(change.spark).selectExpr("*", "1L AS weight")
+            if events is not None:
+                self.update(change, events, now)
+                change.set_mark(f"{self.name}.followed", change.version.number)
+            elif now:
+                self.idle(change, now)
+
+        self.commit(work)
+
+    def news(self, stored: View, since: int | None) -> DataFrame | None:
+        """The weighted events that the follower has not seen yet, if any."""
+        return event_changes(stored, since)
+
+    def finish(self) -> None:
+        """Say that the input has ended."""
+        self.follow(is_idle=True)
+
+
+class StreamJob(_Job):
+    """A continuous job on a warehouse. Starting it again on the same warehouse carries on where it stopped.
+
+    Its ``followers`` are brought up to date after every batch.
+    """
+
+    trigger_period: ClassVar[timedelta] = timedelta(seconds=2)
+
+    def __init__(self, warehouse: Warehouse, followers: Sequence[Follower] = ()):
+        super().__init__(warehouse)
+        self.followers = followers
         self.is_live = False
         self._working = threading.Lock()
 
@@ -43,17 +106,14 @@ class StreamJob(ABC):
     def step(self, change: Transaction, batch: DataFrame) -> None:
         """Declare what one batch changes."""
 
-    def before_batches(self, stream: DataFrame) -> DataFrame:
-        """Streaming operators to run ahead of :meth:`step`; none by default."""
-        return stream
-
-    def idle(self, change: Transaction, now: datetime) -> None:
-        """Declare what the mere passing of time changes; nothing by default."""
+    def reached(self) -> datetime | None:
+        """How far the input's own time has come, if it tells more than the events made from it."""
+        return None
 
     def run(self, stream: DataFrame, every: timedelta | None = None) -> None:
         """Work until the query is stopped, looking for new rows at the given period or the job's own.
 
-        Spark starts no batch without rows. So whenever all that has arrived is handled, the job is told
+        Spark starts no batch without rows. So whenever all that has arrived is handled, the followers are told
         the time on the wall clock, and timeouts pass even if every camera is silent.
         """
         self.is_live = True
@@ -63,9 +123,9 @@ class StreamJob(ABC):
             while query.isActive:
                 now = clock.instant()
                 query.processAllAvailable()
-                if query.isActive:
-                    with self._working, self.warehouse.transaction() as change:
-                        self.idle(change, now)
+                with self._working:
+                    for follower in self.followers if query.isActive else ():
+                        follower.follow(now, is_idle=True)
             query.awaitTermination()
         finally:
             query.stop()
@@ -76,93 +136,25 @@ class StreamJob(ABC):
         self._writer(stream).trigger(availableNow=True).start().awaitTermination()
 
     def process(self, batch: DataFrame, number: int) -> None:
-        """Commit one numbered batch, unless that has been done."""
-        last_batch = f"{self.name}.last_batch"
-        with self._working:
-            with self.warehouse.transaction() as change:
-                if number > change.mark(last_batch, -1):
-                    self.step(change, batch)
-                    change.set_mark(last_batch, number)
-                else:
-                    self.skip(batch)
-            self._compact_logs(before=change)
+        """Commit one numbered batch, unless that has been done, and let the followers catch up."""
 
-    def skip(self, batch: DataFrame) -> None:
-        """Pass over a batch whose changes were committed before a stop."""
+        def work(change: Transaction) -> None:
+            if number > change.mark(f"{self.name}.last_batch", -1):
+                self.step(change, batch)
+                change.set_mark(f"{self.name}.last_batch", number)
 
-    def finish(self) -> None:
-        """Say that the input has ended, for jobs that hold rows back."""
+        with self._working:
+            self.commit(work)
+            for follower in self.followers:
+                follower.follow(clock.instant() if self.is_live else self.reached())
 
-    def _compact_logs(self, before: View) -> None:
-        after = self.warehouse.view()
-        for table in self.logs:
-            folders = after.written_partitions(table)
-            growing = [name for name in folders - before.written_partitions(table) if folders[name] < MAX_FOLDERS]
-            compact(self.warehouse, table, MIN_FOLDERS, leave=growing)
+    def finish(self) -> None:
+        """Say that the input has ended."""
+        for follower in self.followers:
+            follower.finish()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         folder, progress = self.warehouse.folder, f"_streams/{self.name}"
         if self.warehouse.view().mark(f"{self.name}.last_batch") is not None and not folder.exists(progress):
             raise RuntimeError(f"{folder.path(progress)} is gone, so new batches would pass for ones already done")
-        writer = self.before_batches(stream).writeStream.outputMode("update").foreachBatch(self.process)
-        return writer.option("checkpointLocation", folder.path(progress))
-
-
-class OrderedJob(StreamJob):
-    """A job that needs its input in event-time order.
-
-    Its *horizon* is the newest time seen, less ``lateness``. Rows are released once the horizon has
-    passed them, so an instant whose rows straddle two batches is handled whole. Rows that arrive behind
-    the horizon are kept in :attr:`late_rows` for a batch job to redo. With ``until``, the job's clock
-    ends there.
-    """
-
-    columns: ClassVar[dict[str, str]]
-    time_column: ClassVar[str]
-    uses_late_rows: ClassVar[bool] = False
-
-    def __init__(self, warehouse: Warehouse, lateness: timedelta = timedelta(0), until: datetime | None = None):
-        super().__init__(warehouse)
-        self.lateness = lateness
-        self.until = until
-        self.held_rows = Table(f"{self.name}_held", self.columns)
-        self.late_rows = Table(f"{self.name}_late", self.columns)
-
-    @abstractmethod
-    def advance(self, change: Transaction, ready: DataFrame, since: datetime | None, through: datetime) -> None:
-        """Handle the released rows and move the clock on; ``since`` and ``through`` are both included."""
-
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        batch = batch.selectExpr(*self.columns)
-        time = f"unix_micros({self.time_column})"
-        oldest, newest = batch.selectExpr(f"min({time})", f"max({time})").first()
-        if newest is None:
-            return
-        horizon = change.mark(f"{self.name}.horizon")
-        if horizon is not None and oldest < horizon and not self.uses_late_rows:
-            change.append(self.late_rows, batch.where(f"{time} < {horizon}L"))
-            batch = batch.where(f"{time} >= {horizon}L")
-        change.set_mark(f"{self.name}.newest", max(newest, change.mark(f"{self.name}.newest", newest)))
-        # One camera whose clock runs ahead must not make all the others late.
-        reached = min(newest, clock.micros(clock.instant()))
-        self._release(change, change.read(self.held_rows).union(batch), reached - clock.micros(self.lateness))
-
-    def idle(self, change: Transaction, now: datetime) -> None:
-        self._release(change, change.read(self.held_rows), clock.micros(now - self.lateness))
-
-    def finish(self) -> None:
-        """Release the rows that were held back, and run the clock to its end."""
-        with self.warehouse.transaction() as change:
-            ends = [change.mark(f"{self.name}.newest"), self.until and clock.micros(self.until)]
-            if ends != [None, None]:
-                self._release(change, change.read(self.held_rows), max(end for end in ends if end is not None) + 1)
-
-    def _release(self, change: Transaction, rows: DataFrame, horizon: int) -> None:
-        previous = change.mark(f"{self.name}.horizon")
-        since = None if previous is None else clock.from_micros(previous)
-        horizon = horizon if previous is None else max(horizon, previous)
-        through = clock.from_micros(horizon - 1)
-        is_ready = f"{self.time_column} <= {clock.literal(through)}"
-        self.advance(change, rows.where(is_ready), since, min(through, self.until or through))
-        change.replace(self.held_rows, rows.where(f"NOT {is_ready}"))
-        change.set_mark(f"{self.name}.horizon", horizon)
+        return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", folder.path(progress))

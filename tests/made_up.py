@@ -28,12 +28,13 @@ EXPORTED = (
     tables.FRAMES_RAW,
     tables.FRAMES,
     tables.TRACKS,
+    tables.FOOTAGE_QUEUE,
     tables.DETECTIONS_RAW,
     tables.ZONE_EVENTS,
     tables.HOURLY_METRICS,
     tables.WEEKLY_REPORTS,
 )
-NOT_IN_EXPORTS = {("zone_events", "seq"), ("zone_thresholds", "doc_id")}
+NOT_IN_EXPORTS = {("zone_events", "seq"), ("zone_thresholds", "doc_id"), ("weekly_reports", "parts_table")}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -44,6 +45,9 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
     tables.POLYGON: pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})),
+    tables.BOXES: pa.list_(
+        pa.struct({"track_id": pa.int64(), **dict.fromkeys(("x1", "y1", "x2", "y2"), pa.float64())})
+    ),
 }
 
 _event_ids = count(1)
@@ -178,6 +182,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             dict(start_date=date(2025, 2, 24), end_date=date(2025, 3, 3), status="draft"),
             dict(start_date=date(2025, 2, 24), end_date=date(2025, 2, 27), report_text="kept", generated_at=at()),
         ],
+        footage_queue=_awkward_queue(chance, frames, tracks),
     )
 
 
@@ -227,6 +232,17 @@ def _awkward_footage(chance: random.Random) -> tuple[list[dict], list[dict]]:
     return frames, tracks
 
 
+def _awkward_queue(chance: random.Random, frames: list[dict], tracks: list[dict]) -> list[dict]:
+    """The frames as messages, a fifth of them anywhere in the queue. Repeats of a frame may hold other boxes."""
+    messages = []
+    for place, sent in enumerate(frames):
+        seen = [row for row in tracks if sent.items() <= row.items() and chance.random() < 0.95]
+        broken = chance.choice([[]] * 8 + [[None], [row | {"y2": None} for row in seen[:1]]])
+        arrival = place if chance.random() < 0.8 else chance.uniform(0, len(frames))
+        messages.append((arrival, sent | dict(boxes=chance.choice([seen + broken] * 30 + [None]))))
+    return [row | dict(seq=3 * seq + 2**40) for seq, (_, row) in enumerate(sorted(messages, key=lambda m: m[0]))]
+
+
 def _awkward_hours(chance: random.Random) -> list[dict]:
     monday = datetime(2025, 2, 17, 5, tzinfo=UTC)
     return [

@@ -13,10 +13,10 @@ from footfall.sources import tables
 from footfall.streaming.aggregates import MINUTE_STATS
 from tests import made_up
 from tests.compare import assert_same, rows
-from tests.made_up import SQUARE, at, box, detection, frame, queue, zone
+from tests.made_up import SQUARE, at, box, camera, detection, event, frame, queue, zone
 
 
-def test_a_site_from_its_configuration_to_its_report(spark, tmp_path):
+def test_a_site_from_its_configuration_to_its_report(spark, tmp_path, capsys):
     till = dict(id=1, name="Till", metrics=["dwell"], polygon=SQUARE, thresholds=[dict(metric="dwell", threshold=60)])
     (tmp_path / "site.json").write_text(json.dumps({"tenants": [{"id": 1, "cameras": [{"id": 1, "zones": [till]}]}]}))
     export = made_up.export(tmp_path / "export", tracks=[box(at(), 50, 50)], frames=[frame(at(minutes=30))])
@@ -30,20 +30,20 @@ def test_a_site_from_its_configuration_to_its_report(spark, tmp_path):
         "backfill --first-hour 2025-03-08T06:00 --last-hour 2025-03-08T08:00",
         "report --today 2025-03-09",
         "compact",
+        "print-report --monday 2025-03-03",
     ):
         main([*command.split(), "--warehouse", str(tmp_path / "warehouse")])
 
     stored = Warehouse(spark, tmp_path / "warehouse")
-    assert rows(stored.read(tables.SNAPSHOT), "zones['1'].avg_dwell_seconds_5m") == [(1800.0,)]
+    assert rows(stored.read(tables.SNAPSHOT), "zone", "avg_dwell_seconds_5m") == [(None, None), ("1", 1800.0)]
     assert rows(stored.read(tables.ALERT_OUTBOX), "subject") == [("⚠️ Alerta de Permanencia: 30m 0s en Till",)]
-    ((text,),) = rows(stored.read(tables.WEEKLY_REPORTS), "report_text")
-    assert text.splitlines()[1].startswith("- Saturday, 07:00: Ocupación Promedio: 0.5, Ocupación Máxima: 1")
+    assert "**\n- Saturday, 07:00: Ocupación Promedio: 0.5, Ocupación Máxima: 1" in capsys.readouterr().out
 
 
 def test_the_sample_queues_through_the_other_commands(spark, tiny_dir, tmp_path):
     for command in (
         f"decode-frames --queue {tiny_dir}/frames_raw.parquet --export {tiny_dir}",
-        "track --date 2025-03-17",
+        f"track --frames {tiny_dir}/frames.parquet --boxes {tiny_dir}/tracks.parquet",
         "annotate",
         "reprocess",
         "lay-out",
@@ -55,7 +55,7 @@ def test_the_sample_queues_through_the_other_commands(spark, tiny_dir, tmp_path)
         main([*command.split(), "--warehouse", str(tmp_path)])
 
     stored = Warehouse(spark, tmp_path).view()
-    written = (tables.PICTURES, tables.FRAMES, tables.ANNOTATED_FRAMES, tables.FOOTAGE_HOURLY_METRICS)
+    written = (tables.CAPTURES, tables.FRAMES, tables.ANNOTATED_FRAMES, tables.FOOTAGE_HOURLY_METRICS)
     written += (tables.HOURLY_METRICS, tables.ALERT_OUTBOX, tables.REPORT_SECTIONS, tables.SITE_SUMMARIES)
     assert [table.name for table in written if stored.read_written(table).isEmpty()] == []
     exported = tables.ZONE_EVENTS.read_export(spark, tiny_dir)
@@ -73,16 +73,15 @@ def test_continuous_jobs_can_be_run_once(spark, tmp_path):
         pq.write_table(table, tmp_path / name / "0.parquet")
     export = made_up.export(tmp_path / "export", zones=[zone()])
     for command in (
-        f"detection-ingest --queue {tmp_path}/queue",
-        f"minute-stats --queue {tmp_path}/queue --files-per-batch 1",
-        f"zone-transitions --frames {tmp_path}/frames --tracks {tmp_path}/tracks",
+        f"detection-ingest --queue {tmp_path}/queue --keep minute-stats --files-per-batch 1",
+        f"zone-transitions --frames {tmp_path}/frames --tracks {tmp_path}/tracks --keep minute-stats",
     ):
         main(["stream", *command.split(), "--once", "--warehouse", str(tmp_path / "warehouse"), "--export", export])
 
     stored = Warehouse(spark, tmp_path / "warehouse")
-    assert rows(stored.read(tables.ZONE_EVENTS), "seq") == [(1,), (2,)]
-    assert rows(stored.read(MINUTE_STATS), "bucket", "events") == [(at(), 2)]
-    assert rows(stored.read(tables.FOOTAGE_EVENTS), "event") == [("enter",)]
+    made, queued = [(None, "enter"), (None, "exit")], [(1, "enter"), (2, "enter")]
+    assert rows(stored.read(tables.ZONE_EVENTS), "seq", "event") == made + queued
+    assert rows(stored.read(MINUTE_STATS), "bucket", "events") == [(at(), 1), (at(), 2), (at(60), 1)]
 
 
 def test_named_queries_can_be_listed_and_saved(spark, tiny_dir, tmp_path, capsys):
@@ -92,3 +91,16 @@ def test_named_queries_can_be_listed_and_saved(spark, tiny_dir, tmp_path, capsys
     assert pq.read_table(tmp_path / "labels").num_rows == pq.read_table(f"{tiny_dir}/zones.parquet").num_rows
     with pytest.raises(SystemExit):
         main(["query", "zone_flows"])
+
+
+def test_named_queries_take_their_times(spark, tmp_path):
+    start, rule = at(days=365), dict(zone_id=1, metric="occupancy", threshold=0.0)
+    stock = dict(cameras=[camera()], zones=[zone()], zone_thresholds=[rule], zone_events=[event("enter", start)])
+    export = made_up.export(tmp_path / "export", **stock)
+    hours = "--first-hour 2026-03-08T06:00 --last-hour 2026-03-08T07:00"
+    for name, times, column, expected in (
+        ("alert_episodes", "--until 2026-03-08T12:01Z", "checks_above", [3]),
+        ("hourly_occupancy_full_hour", hours, "avg_occupancy", [0, 1]),
+    ):
+        main(["query", name, *times.split(), "--export", export, "--output", str(tmp_path / name)])
+        assert sorted(pq.read_table(tmp_path / name)[column].to_pylist()) == expected

@@ -44,7 +44,7 @@ def test_a_run_for_one_camera_replaces_only_its_messages(spark, stocked):
     with warehouse.transaction() as change:
         change.append(FRAMES, frame_of(spark, FRAMES, [frame(at(1), 1), frame(at(1), 2)]))
     jobs.emit_transitions(warehouse, camera_id=2)
-    messages = [json.loads(text) for (text,) in rows(warehouse.read(DETECTION_MESSAGES))]
+    messages = [json.loads(text) for (text,) in rows(warehouse.read(DETECTION_MESSAGES), "value")]
     assert [(m["camera_id"], m["event"], m.get("dwell")) for m in messages] == [
         (1, "enter", None),
         (2, "enter", None),

@@ -8,6 +8,7 @@ import pytest
 
 from footfall.functions import clock
 from footfall.jobs import rollups
+from footfall.jobs.events import ingest_detections
 from footfall.operators import hourly
 from footfall.operators.visits import complete_visits
 from footfall.plans.rollups import REFRESHED_HOURS_SQL, queue_to_hourly_refresh
@@ -73,6 +74,21 @@ def test_rolling_an_hour_up_twice_replaces_its_rows_and_no_others(stocked):
     assert rows(warehouse.read(HOURLY_METRICS)) == [(at(), 1, 1.0, 1, 0.0, 1), *(tuple(r.values()) for r in others)]
 
 
+def test_an_hour_needs_only_its_own_events_and_a_late_one_still_corrects_it(spark, stocked):
+    warehouse, hours = stocked(zones=[zone()]), hourly.hours_between(at(), at())
+    history = [detection(track_id=day, ts=f"2025-03-0{day}T12:00:00Z") for day in range(1, 9)]
+    late = [detection(track_id=1, event="exit", ts="2025-03-01T13:00:00Z")]
+    late += [detection(track_id=5, event="exit", ts="2025-03-09T00:00:00Z")]
+    for messages, figures in ((queue(*history), (8.0, 8, 0.0, 1)), (queue(*late, first_seq=9), (7.0, 7, 3600.0, 1))):
+        ingest_detections(warehouse, frame_of(spark, DETECTIONS_RAW, messages))
+        rollups.roll_up_hour(warehouse, at())
+        assert rows(warehouse.read(HOURLY_METRICS)) == [(at(), 1, *figures)]
+    with warehouse.transaction() as change:
+        files = rollups.fresh_metrics(change, hourly.same_span(change.read(ZONES), hours), hours).inputFiles()
+    folders = [path.split("/")[-3:-1] for path in files if "/zone_events/" in path]
+    assert folders == [["event_date=2025-03-08", "event_hour=12"]]
+
+
 def test_the_previous_hour_is_the_default(stocked):
     warehouse = stocked(zones=[zone()])
     started = clock.instant()

@@ -34,23 +34,31 @@ def test_the_snapshot_is_json_without_the_absent_metrics(stocked):
     ]
     warehouse = stocked(zones=[zone(1), zone(2, ghost_timeout_minutes=2**31 - 1)], zone_events=events)
     jobs.publish_snapshot(warehouse, at())
-    zones = {"1": {"occupancy": 2}, "2": {"avg_dwell_seconds_5m": 4.5}, "null": {"avg_dwell_seconds_5m": -1.0}}
-    assert published(warehouse) == [{"timestamp": "2025-03-08T12:00:00Z", "zones": zones}]
+    assert sorted(published(warehouse), key=lambda line: line.get("zone", "")) == [
+        {"timestamp": "2025-03-08T12:00:00Z"} | figures
+        for figures in (
+            {},
+            {"zone": "1", "occupancy": 2},
+            {"zone": "2", "avg_dwell_seconds_5m": 4.5},
+            {"zone": "null", "avg_dwell_seconds_5m": -1.0},
+        )
+    ]
 
 
 def test_an_empty_site_still_publishes_a_snapshot(stocked):
     warehouse = stocked(zones=[zone()], zone_events=[event("enter", at())])
     jobs.publish_snapshot(warehouse)
-    (document,) = published(warehouse)
-    assert document["zones"] == {}
-    assert document["timestamp"].endswith("Z")
+    (line,) = published(warehouse)
+    assert line.keys() == {"timestamp"}
+    assert line["timestamp"].endswith("Z")
 
 
-def test_a_large_fleet_is_spread_over_documents(spark):
-    figures = spark.range(25).selectExpr("id AS zone_id", "id AS occupancy", "double(NULL) AS avg_dwell_seconds_5m")
-    documents = live.snapshot_documents(figures, at(), zones_per_document=10)
-    assert rows(documents, "size(zones)") == [(5,), (10,), (10,)]
-    assert_same(live.snapshot_rows(documents).drop("snapshot_ts"), figures)
+@pytest.mark.parametrize("gap", [1, 2**33 + 1], ids=["dense", "sparse"])
+def test_a_snapshot_has_one_line_per_zone_however_the_ids_are_spread(spark, gap):
+    figures = spark.range(25).selectExpr(f"id * {gap} AS zone_id", "id AS occupancy", "1D AS avg_dwell_seconds_5m")
+    lines = live.snapshot_lines(figures, at())
+    assert lines.count() == 25 + 1
+    assert_same(live.snapshot_rows(lines).drop("snapshot_ts"), figures)
 
 
 # The one check at which the enter of second 100 is over 20 minutes old and that of second 151 is not.

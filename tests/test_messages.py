@@ -13,7 +13,7 @@ import pytest
 from footfall.jobs import events, footage
 from footfall.plans.events import detections_ingest, detections_quarantine
 from footfall.plans.pictures import frame_queue_decode, frozen_camera_runs
-from footfall.plans.streams import stream_detections_ingest
+from footfall.plans.streams import stream_capture_queue, stream_detections_ingest
 from footfall.sources.messages import format_detections, parse_detections, parse_frames
 from footfall.sources.tables import (
     CAMERAS,
@@ -150,13 +150,13 @@ def test_the_rest_of_the_sample_queue_is_quarantined(spark, data_dir):
     assert rows(detections_quarantine(spark, data_dir)) == ordered(row for row in judged if isinstance(row[1], str))
 
 
-@pytest.mark.parametrize("positions", [(7, 8, 300), (-(2**63), 0, 2**63 - 1)])
+@pytest.mark.parametrize("positions", [(7, 8, 9), (7, 2**33, 2**50), (-(2**63), 0, 2**63 - 1)])
 def test_new_ids_lie_above_the_stored_ones_and_rise_with_the_queue(spark, stocked, positions):
     warehouse = stocked(zone_events=[event("enter", at(), id=2**40)])
     messages = [dict(seq=seq, value=detection()) for seq in positions]
     stored = rows(events.ingest_detections(warehouse, frame_of(spark, DETECTIONS_RAW, messages)), "seq", "id")
     assert [seq for seq, _ in stored] == list(positions)
-    assert 2**40 < stored[0][1] < stored[1][1] < stored[2][1]
+    assert [event_id - 2**40 for _, event_id in stored] == [1, 2, 3]
 
 
 def test_a_queue_that_is_delivered_again_adds_only_what_is_new(spark, stocked):
@@ -165,8 +165,7 @@ def test_a_queue_that_is_delivered_again_adds_only_what_is_new(spark, stocked):
     for delivered in (messages[1:3], messages[1:3], messages):
         events.ingest_detections(warehouse, frame_of(spark, DETECTIONS_RAW, delivered))
     stored = rows(warehouse.read(ZONE_EVENTS), "seq", "id")
-    assert [seq for seq, _ in stored] == [None, 1, 3, 4]
-    assert len({event_id for _, event_id in stored}) == 4
+    assert stored == [(None, 50), (1, 52), (3, 51), (4, 53)]
     assert rows(warehouse.read(DETECTION_QUARANTINE)) == [(2, "malformed", "broken"), (5, "missing_key", "{}")]
 
 
@@ -211,14 +210,14 @@ def test_decoding_twice_stores_each_frame_message_once(stocked):
 
 
 def test_one_cameras_pictures_of_one_day_are_read_from_their_folder(stocked, settings, capsys):
-    settings({"spark.sql.maxMetadataStringLength": 1000})
+    settings({"spark.sql.maxMetadataStringLength": 1000, footage.CAMERAS_PER_GROUP: 1})
     messages = [captured(camera_id=camera_id, ts=ts) for camera_id in (-1, 2, 15) for ts in (0, at().timestamp())]
     warehouse = stocked(cameras=[camera(-1), camera(2), camera(15)], frames_raw=queue(*messages))
     footage.decode_frames(warehouse, warehouse.read(FRAMES_RAW))
     chosen = footage.read_pictures(warehouse, at().date(), camera_id=-1)
     assert rows(chosen, "camera_id", "frame_ts") == [(-1, at())]
     chosen.explain()
-    assert re.search(r"PartitionFilters: \[[^]]*camera_group#\d+ = 15", capsys.readouterr().out)
+    assert re.search(r"PartitionFilters: \[[^]]*camera_group#\d+ = 2", capsys.readouterr().out)
 
 
 def test_the_sample_frames_are_decoded(spark, data_dir):
@@ -237,3 +236,17 @@ def test_frozen_runs_of_the_sample_frames(spark, data_dir):
     expected = [(*run[0], run[-1][1], len(run)) for run in runs if len(run) >= 3]
     assert expected
     assert rows(frozen_camera_runs(spark, data_dir)) == expected
+
+
+def test_the_streamed_capture_queue_keeps_each_frame_once_and_each_cameras_latest(spark, data_dir):
+    camera_ids = {row["id"] for row in by_hand.table(data_dir, "cameras")}
+    decoded = decoded_by_hand(by_hand.table(data_dir, "frames_raw"), camera_ids)
+    expected = []
+    for camera_id in {row[2] for row in decoded} - {None}:
+        sent = [row for row in decoded if row[2] == camera_id]
+        frames = {ts: (seq, size, digest) for seq, _, _, ts, size, digest in reversed(sent)}
+        seq, _, digest = frames[max(frames)]
+        total_bytes = sum(size for _, size, _ in frames.values())
+        expected.append((camera_id, len(frames), len(sent) - len(frames), total_bytes, max(frames), seq, digest))
+    assert any(row[2] for row in expected)
+    assert rows(stream_capture_queue(spark, data_dir)) == ordered(expected)

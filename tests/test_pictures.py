@@ -1,114 +1,57 @@
-"""Reading pictures, and finding and following made-up figures that walk through them."""
+"""Following a detector's boxes, and drawing them on the latest pictures."""
 
 from __future__ import annotations
 
 import base64
-import struct
 from xml.etree import ElementTree
 
-import numpy as np
-import pytest
-
-from footfall.functions import jpeg
 from footfall.jobs import footage as jobs
-from footfall.operators import detection
-from footfall.plans.pictures import annotated_frames, detect_and_track_people
-from footfall.sources.tables import ANNOTATED_FRAMES, FOOTAGE_EVENTS, PICTURES, TRACKS
+from footfall.operators import tracking
+from footfall.plans.pictures import annotated_frames
+from footfall.sources.tables import ANNOTATED_FRAMES, CAPTURES, FOOTAGE_EVENTS, FRAMES, TRACKS
 from tests import by_hand
 from tests.compare import rows
-from tests.made_up import at, box, frame_of, zone
-
-FRAME_COUNT = 60
-
-
-def encode(spark, shades: np.ndarray) -> bytes:
-    """A colour JPEG of a tinted grey picture, written by the JVM's encoder."""
-    java = spark._jvm
-    height, width = shades.shape
-    pixels = np.clip(shades[::-1, :, None] + [-8, 0, 3], 0, 255).astype(np.uint8).tobytes()
-    header = struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + len(pixels), 54, 40, width, height, 1, 24)
-    picture = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(header + pixels))
-    written = java.java.io.ByteArrayOutputStream()
-    java.javax.imageio.ImageIO.write(picture, "jpeg", written)
-    return bytes(written.toByteArray())
-
-
-def test_a_thumbnail_holds_the_mean_of_each_block(spark):
-    chance = np.random.default_rng(1)
-    shades = np.kron(chance.integers(50, 200, (5, 9)), np.ones((8, 8), int)) + chance.integers(-30, 30, (40, 72))
-    (small,) = jpeg.thumbnails([encode(spark, shades)])
-    assert (small.width, small.height) == (72, 40)
-    np.testing.assert_allclose(small.shades, shades.reshape(5, 8, 9, 8).mean(axis=(1, 3)).ravel(), atol=1.5)
-
+from tests.made_up import at, box, frame, frame_of, zone
 
-def test_damaged_pictures_never_raise(spark):
-    whole = encode(spark, np.random.default_rng(2).integers(20, 230, (16, 16)))
-    # Corrupted on purpose: cut off at every length, and with each byte changed in turn.
-    cut_off = [whole[:length] for length in range(len(whole) - 8)]
-    changed = [whole[:place] + bytes([whole[place] ^ 0x93]) + whole[place + 1 :] for place in range(len(whole))]
-    assert all(small.shades is None for small in jpeg.thumbnails(cut_off))
-    assert len(list(jpeg.thumbnails(changed))) == len(changed)
 
-
-def figures(step: int) -> list[tuple[int, int]]:
-    """The top left corners of two 32 by 48 figures that walk past each other, after five empty frames."""
-    return [(8 * (step - 5), 8), (480 - 8 * (step - 5), 72)] if step >= 5 else []
-
-
-@pytest.fixture(scope="module")
-def scene(spark):
-    chance = np.random.default_rng(3)
-    floor = np.kron(chance.integers(130, 200, (16, 64)), np.ones((8, 8), int))
-    pictures = []
-    for step in range(FRAME_COUNT):
-        shades = floor + chance.integers(-10, 10, floor.shape)
-        for x, y in figures(step):
-            shades[y : y + 48, x : x + 32] = 40
-        pictures.append(dict(seq=step, camera_id=1, frame_ts=at(step / 5), image=encode(spark, shades)))
-    unreadable = dict(seq=99, camera_id=1, frame_ts=at(20), image=b"\xff\xd8\xff\xd9")
-    return frame_of(spark, PICTURES, [*pictures, pictures[9] | dict(seq=98), unreadable])
-
-
-def test_walking_figures_become_tracks_and_zone_events(scene, stocked):
-    warehouse = stocked(zones=[zone(1, [(100, 0), (200, 0), (200, 60), (100, 60)])])
+def test_a_walking_and_a_standing_figure_become_tracks_and_zone_events(spark, stocked):
+    seen = [box(at(n / 5), x, y, None, no) for n in range(20) for no, (x, y) in enumerate([(52 + 4 * n, 20), (50, 80)])]
+    warehouse = stocked(zones=[zone()])
     for _ in range(2):
-        jobs.detect_and_track(warehouse, scene)
-    tracks = warehouse.read(TRACKS)
-    expected = [(at(step / 5), y, x, y + 48, x + 32) for step in range(FRAME_COUNT) for x, y in figures(step)]
-    assert rows(tracks, "frame_ts", "y1", "x1", "y2", "x2") == expected
-    assert rows(tracks.groupBy("track_id", "y1").count(), "y1", "count") == [(8, 55), (72, 55)]
-    assert tracks.select("track_id").distinct().count() == 2
-
+        jobs.track_detections(warehouse, frame_of(spark, FRAMES, [frame(at(4))]), frame_of(spark, TRACKS, seen))
+    assert rows(warehouse.read(TRACKS).groupBy("track_id").count(), "count") == [(20,), (20,)]
     jobs.reprocess_footage(warehouse)
-    assert rows(warehouse.read(FOOTAGE_EVENTS), "event", "ts") == [("enter", at(3.2)), ("exit", at(5.6))]
+    exits = [("exit", at(2.4)), ("exit", at(4))]
+    assert rows(warehouse.read(FOOTAGE_EVENTS), "event", "ts") == [("enter", at(0))] * 2 + exits
 
 
 def test_a_box_that_lasts_two_frames_gets_no_track(spark):
     seen = [box(at(step), x, 50, box_no=place) for place, x in enumerate((50, 300)) for step in range(2 + place)]
     boxes = frame_of(spark, TRACKS, seen).drop("track_id")
-    tracked = detection.track_boxes(boxes, boxes)
+    tracked = tracking.track_boxes(boxes, boxes)
     assert rows(tracked, "box_no", "track_id IS NULL") == [(0, True)] * 2 + [(1, False)] * 3
 
 
-def test_the_overlay_shows_the_latest_picture_with_boxes_and_zones(scene, stocked):
-    warehouse = stocked(zones=[zone(2, name="<Till> & co"), zone(3, None)])
-    jobs.annotate_latest(warehouse, scene)
-    jobs.annotate_latest(warehouse, scene.where("seq < 30"))
+def test_the_overlay_shows_the_latest_picture_with_its_boxes_and_the_zones(spark, stocked):
+    boxes = [box(at(1), 200, 200), box(at(2), 50, 50), box(at(2), 50, 50), box(at(2), 80, 60, None, box_no=1)]
+    warehouse = stocked(zones=[zone(2, name="<Till> & co"), zone(3, None), zone(700)], tracks=boxes)
+    # The pictures are made-up bytes, since nothing decodes them.
+    sent = [frame(at(second)) | dict(seq=seq, image=bytes([seq]) * 90) for seq, second in enumerate((1, 2, 2, 0))]
+    jobs.annotate_latest(warehouse, frame_of(spark, CAPTURES, sent))
+    jobs.annotate_latest(warehouse, frame_of(spark, CAPTURES, sent[:1]))
     ((seq, svg),) = rows(warehouse.read(ANNOTATED_FRAMES), "seq", "svg")
     drawing = ElementTree.fromstring(svg)
-    assert seq == FRAME_COUNT - 1
-    shown = base64.b64decode(drawing.find("{*}image").get("href").split(",")[1], validate=True)
-    assert [(shown,)] == rows(scene.where(f"seq = {seq}"), "image")
-    corners = [(float(box.get("x")), float(box.get("y"))) for box in drawing.iterfind(".//{*}rect")]
-    assert sorted(corners) == sorted(figures(seq))
-    assert [outline.get("stroke") for outline in drawing.iterfind("{*}polygon")] == ["blue"]
-    assert [(label.get("x"), label.text) for label in drawing.iterfind("{*}text")] == [("50", "Zone 2: <Till> & co")]
+    assert seq == 1
+    assert base64.b64decode(drawing.find("{*}image").get("href").split(",")[1], validate=True) == sent[1]["image"]
+    corners = [(float(shape.get("x")), float(shape.get("y"))) for shape in drawing.iterfind("{*}rect")]
+    assert corners == [(40, 30), (70, 40)]
+    assert [outline.get("stroke") for outline in drawing.iterfind("{*}polygon")] == ["springgreen", "gold"]
+    assert (drawing.find("{*}text").get("x"), drawing.find("{*}text").text) == ("50", "Zone 2: <Till> & co")
 
 
-def test_every_sample_frame_is_looked_at_and_every_camera_drawn(spark, tiny_dir):
+def test_every_sample_camera_is_drawn_on_its_latest_picture(spark, tiny_dir):
     camera_ids = {row["id"] for row in by_hand.table(tiny_dir, "cameras")}
     decoded = (by_hand.captured_frame(row["value"], camera_ids) for row in by_hand.table(tiny_dir, "frames_raw"))
     frames = {outcome[:2] for outcome in decoded if not isinstance(outcome, str)}
-    assert set(rows(detect_and_track_people(spark, tiny_dir), "camera_id", "frame_ts")) == frames
     latest = dict(rows(annotated_frames(spark, tiny_dir), "camera_id", "frame_ts"))
     assert {camera_id: ts for camera_id, ts in latest.items() if camera_id in camera_ids} == dict(sorted(frames))

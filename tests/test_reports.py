@@ -50,8 +50,11 @@ def test_a_report_replaces_its_week_and_no_other(warehouse):
         "Total Entradas: 3"
     )
     kept, written = rows(warehouse.read(WEEKLY_REPORTS))
-    assert kept == (MONDAY, date(2025, 3, 5), "kept", "draft", None)
-    assert written[:4] == (MONDAY, NEXT_MONDAY, expected, "completed")
+    assert kept == (MONDAY, date(2025, 3, 5), "kept", "draft", None, None)
+    reference = "Informe en 2 secciones: véase la tabla report_sections, start_date = 2025-03-03."
+    assert written[:4] == (MONDAY, NEXT_MONDAY, reference, "completed")
+    assert "\n\n".join(jobs.read_report(warehouse, MONDAY, NEXT_MONDAY)) == expected
+    assert list(jobs.read_report(warehouse, MONDAY, date(2025, 3, 5))) == ["kept"]
     assert written[4] > at()
     assert rows(warehouse.read(REPORT_SECTIONS), "position", "zone_id") == [(1, 2), (2, 1)]
 
@@ -68,12 +71,13 @@ def test_a_week_is_not_rebuilt_before_its_sunday(warehouse):
     assert rows(warehouse.read(WEEKLY_REPORTS).where("status IS NULL"), "report_text") == [("old",)]
 
 
-def test_a_report_too_large_for_one_value_points_to_its_sections(warehouse):
+def test_a_report_of_twenty_megabytes_reads_back_whole_and_in_order(stocked):
+    names = [f"{number:03} {'x' * 200_000}" for number in range(100)]
+    zones = [zone(number, name=name) for number, name in enumerate(reversed(names))]
+    warehouse = stocked(cameras=[camera()], zones=zones, hourly_metrics=[hour_row(at(), row["id"]) for row in zones])
     jobs.write_report(warehouse, SUNDAY)
-    whole = reports.whole_reports(warehouse.read(REPORT_SECTIONS), REPORT_SECTIONS.name, at(), max_inline_bytes=100)
-    assert rows(whole, "report_text") == [
-        ("Informe en 2 secciones: véase la tabla report_sections, start_date = 2025-03-03.",)
-    ]
+    headers = [part.split("\n")[0] for part in jobs.read_report(warehouse, MONDAY, NEXT_MONDAY)]
+    assert headers == [f"**Zona: {name} (Camera 1)**" for name in names]
 
 
 def test_the_summary_states_the_weeks_figures(warehouse):
@@ -89,7 +93,7 @@ def test_the_summary_states_the_weeks_figures(warehouse):
         "promoción el viernes a las 07:00",
     ):
         assert statement in text
-    assert rows(warehouse.read(WEEKLY_REPORTS).where("status = 'completed'"), "report_text") == [(text,)]
+    assert list(jobs.read_report(warehouse, MONDAY, NEXT_MONDAY)) == [text]
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])

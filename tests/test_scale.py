@@ -6,9 +6,12 @@ import re
 
 import pytest
 
+from footfall.jobs.rollups import fresh_metrics
 from footfall.operators import footage, hourly, live, proximity, visits, walks
 from footfall.plans import named_queries
-from footfall.sources.tables import TRACKS
+from footfall.plans.defaults import ROLLUP_HOUR
+from footfall.sources.tables import TRACKS, ZONES
+from footfall.sources.warehouse import Transaction, Warehouse
 from tests.compare import assert_same
 
 QUERIES = named_queries()
@@ -32,6 +35,16 @@ SINGLE_PLANS = [
     "track_paths",
     "zone_flows",
 ]
+WRITING_JOBS = [
+    "config_sync",
+    "frame_queue_decode",
+    "zone_transitions",
+    "detections_ingest",
+    "live_snapshot",
+    "threshold_alerts_replay",
+    "hourly_rollup_upsert",
+    "weekly_report",
+]
 
 
 @pytest.fixture
@@ -57,6 +70,25 @@ def test_live_occupancy_reads_only_recent_events_and_five_columns(spark, tiny_di
     assert scan.endswith("struct<id:bigint,zone_id:bigint,track_id:bigint,event:string,ts:timestamp>")
 
 
+def test_a_rollup_pushes_its_hour_down_to_every_scan_of_the_events(spark, tiny_dir, explain):
+    warehouse, hours = Warehouse.scratch(spark, tiny_dir), hourly.hours_between(ROLLUP_HOUR, ROLLUP_HOUR)
+    for _ in range(2):
+        with warehouse.transaction() as change:
+            plan = explain(fresh_metrics(change, hourly.same_span(change.read(ZONES), hours), hours))
+    scans = re.findall(r"FileScan.*zone_events.*", plan)
+    assert scans
+    assert all("GreaterThanOrEqual(ts," in scan and "LessThan(ts," in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_jobs_write_without_cross_joins_broadcasts_or_single_tasks(spark, tiny_dir, explain, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(Transaction, "_change", lambda _, table, rows, replaced: rows and plans.append(explain(rows)))
+    QUERIES[name](spark, tiny_dir)
+    assert plans
+    assert not re.findall("Cartesian|Broadcast|SinglePartition|BatchEvalPython", "".join(plans))
+
+
 def test_a_table_that_a_query_uses_twice_is_scanned_once(spark, tiny_dir, explain):
     seen = footage.sightings(TRACKS.read_export(spark, tiny_dir))
     for table, frame in (

@@ -24,6 +24,7 @@ STATEMENTS = {
     "stream_frames_to_alerts": alerts.FOOTAGE_ALERT_LOG_SQL,
     "stream_ghost_expiries": streams.GHOST_EXPIRIES_SQL,
     "stream_hourly_occupancy": streams.ACTIVE_HOURS_SQL,
+    "stream_late_footage": streams.QUEUED_TRANSITIONS_SQL,
     "stream_live_snapshot": live.NEWEST_SNAPSHOT_SQL,
     "stream_minute_dwell": events.MINUTE_DWELL_STATS_SQL,
     "stream_minute_stats": events.MINUTE_STATS_SQL,

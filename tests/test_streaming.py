@@ -1,11 +1,13 @@
-"""Continuous jobs give the batch answer however their input is cut and wherever they are stopped."""
+"""Continuous jobs give the batch answer however their input is ordered or cut and wherever they are stopped."""
 
 from __future__ import annotations
 
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,33 +15,53 @@ from pyspark.errors import StreamingQueryException
 
 from footfall import Warehouse
 from footfall.functions import clock
+from footfall.jobs.events import ingest_detections
+from footfall.jobs.upkeep import compact
 from footfall.operators.live import snapshot_rows
+from footfall.plans import streams
 from footfall.plans.defaults import FOOTAGE_END, NOW
 from footfall.sources import tables
 from footfall.sources.files import Folder
-from footfall.streaming import aggregates, events, feeds, footage, job, live
-from tests import made_up
-from tests.compare import assert_same, rows, run_sql
-from tests.made_up import at, box, camera, detection, event, frame_of, queue, zone
+from footfall.streaming import aggregates, events, feeds, footage, job, live, rules
+from tests import by_hand, made_up
+from tests.compare import assert_same, ordered, rows, run_sql
+from tests.made_up import at, box, camera, config_docs, detection, event, frame_of, queue, zone
 from tests.test_statements import STATEMENTS
 
 EVENTS_BY_ID = "FROM zone_events ORDER BY id"
 EVENTS_BY_TIME = "FROM zone_events ORDER BY ts, hash(id)"
 FOOTAGE = "FROM (FROM tracks UNION ALL BY NAME FROM frames) ORDER BY frame_ts, hash(box_no)"
+ANY_ORDER = "FROM zone_events ORDER BY hash(id)"
 
-# For each named query: its job, the job's options, its input in order of arrival, and its output.
+
+def fed(aggregate):
+    return lambda warehouse: events.EventFeed(aggregate(warehouse))
+
+
+def followed(stream_job, follower, **options):
+    return lambda warehouse: stream_job(warehouse, [follower(warehouse, **options)])
+
+
+ALERTING = followed(events.EventMirror, live.ThresholdAlerts, until=NOW)
+EXPIRING = followed(events.EventMirror, live.GhostExpiries, until=NOW)
+FOOTAGE_ALERTING = followed(footage.ZoneTransitions, live.ThresholdAlerts, until=FOOTAGE_END)
+
+# For each named query: its job, its input in order of arrival, and its output unless that is the job's events.
 CASES = {
-    "stream_event_dedup": (events.EventDedup, {}, EVENTS_BY_ID, events.CLEAN_EVENTS),
-    "stream_minute_stats": (aggregates.MinuteStats, {}, EVENTS_BY_ID, aggregates.MINUTE_STATS),
-    "stream_minute_dwell": (aggregates.MinuteDwell, {}, EVENTS_BY_TIME, aggregates.MINUTE_DWELL),
-    "stream_trailing_dwell": (aggregates.TrailingDwell, {}, EVENTS_BY_ID, aggregates.TRAILING_DWELL),
-    "stream_hourly_occupancy": (aggregates.HourlyOccupancy, {}, EVENTS_BY_ID, aggregates.HOURLY_OCCUPANCY),
-    "stream_live_snapshot": (live.LiveSnapshot, {}, EVENTS_BY_ID, tables.SNAPSHOT),
-    "stream_threshold_alerts": (live.ThresholdAlerts, {"until": NOW}, EVENTS_BY_TIME, tables.ALERT_LOG),
-    "stream_ghost_expiries": (live.GhostExpiries, {"until": NOW}, EVENTS_BY_TIME, live.GHOST_EXPIRIES),
-    "stream_zone_transitions": (footage.ZoneTransitions, {}, FOOTAGE, tables.FOOTAGE_EVENTS),
-    "stream_frames_to_alerts": (footage.FootageAlerts, {"until": FOOTAGE_END}, FOOTAGE, tables.ALERT_LOG),
-    "stream_camera_outages": (footage.CameraOutages, {}, "FROM frames ORDER BY frame_ts", footage.CAMERA_OUTAGES),
+    "stream_event_dedup": (events.EventDedup, EVENTS_BY_ID, events.CLEAN_EVENTS),
+    "stream_minute_stats": (fed(aggregates.MinuteStats), EVENTS_BY_ID, aggregates.MINUTE_STATS),
+    "stream_minute_dwell": (fed(aggregates.MinuteDwell), EVENTS_BY_ID, aggregates.MINUTE_DWELL),
+    "stream_trailing_dwell": (fed(aggregates.TrailingDwell), EVENTS_BY_ID, aggregates.TRAILING_DWELL),
+    "stream_hourly_occupancy": (fed(aggregates.HourlyOccupancy), EVENTS_BY_ID, aggregates.HOURLY_OCCUPANCY),
+    "stream_live_snapshot": (followed(events.EventMirror, live.LiveSnapshot), EVENTS_BY_ID, tables.SNAPSHOT),
+    "stream_threshold_alerts": (ALERTING, EVENTS_BY_TIME, tables.ALERT_LOG),
+    "stream_threshold_alerts shuffled": (ALERTING, ANY_ORDER, tables.ALERT_LOG),
+    "stream_ghost_expiries": (EXPIRING, EVENTS_BY_TIME, live.GHOST_EXPIRIES),
+    "stream_ghost_expiries shuffled": (EXPIRING, ANY_ORDER, live.GHOST_EXPIRIES),
+    "stream_zone_transitions": (footage.ZoneTransitions, FOOTAGE, None),
+    "stream_late_footage": (footage.QueuedTransitions, "FROM footage_queue ORDER BY seq", None),
+    "stream_frames_to_alerts": (FOOTAGE_ALERTING, FOOTAGE, tables.ALERT_LOG),
+    "stream_camera_outages": (footage.CameraOutages, "FROM frames ORDER BY frame_ts", footage.CAMERA_OUTAGES),
 }
 
 
@@ -49,7 +71,7 @@ def lose_power(*_):
 
 @pytest.mark.parametrize("name", CASES)
 def test_split_instants_and_stops_before_and_after_a_commit(spark, awkward_dir, tmp_path, monkeypatch, name):
-    job_type, options, arrivals, output = CASES[name]
+    make_job, arrivals, output = CASES[name]
     arriving = run_sql(awkward_dir, arrivals)
     schema = spark.createDataFrame(arriving).schema
     cuts = [0, *sorted(random.Random(name).sample(range(1, arriving.num_rows), 3)), arriving.num_rows]
@@ -57,8 +79,9 @@ def test_split_instants_and_stops_before_and_after_a_commit(spark, awkward_dir,
     inbox.mkdir()
 
     def restarted():
-        return job_type(Warehouse(spark, tmp_path / "warehouse", awkward_dir), **options)
+        return make_job(Warehouse(spark, tmp_path / "warehouse", awkward_dir))
 
+    restarted().commit(lambda change: change.replace(tables.ZONE_EVENTS, None))
     commit_batch = job.StreamJob.process
     stops = {
         1: (Folder, "publish", lose_power),
@@ -73,8 +96,8 @@ def test_split_instants_and_stops_before_and_after_a_commit(spark, awkward_dir,
         restarted().catch_up(feeds.watch_folder(spark, inbox, schema))
     restarted().finish()
 
-    stored = restarted().warehouse.read(output)
-    expected = run_sql(awkward_dir, STATEMENTS[name])
+    stored = restarted().warehouse.read(output) if output else restarted().events()
+    expected = run_sql(awkward_dir, STATEMENTS[name.split()[0]])
     if output is tables.SNAPSHOT:
         stored = snapshot_rows(stored)
     assert_same(stored.select(expected.column_names), expected)
@@ -93,58 +116,156 @@ def test_ingest_takes_its_batch_size_flushes_the_rest_and_compacts(spark, stocke
     assert rows(warehouse.read(tables.ZONE_EVENTS), "seq") == [(seq,) for seq in range(1, 17)]
     assert rows(warehouse.read(tables.DETECTION_QUARANTINE), "seq") == [(17,)]
     assert list(warehouse.view().written_partitions(tables.ZONE_EVENTS).values()) == [1]
-    # Just the nine batches' own folders are left over, so nothing was merged while the hour still grew.
-    assert sum("/zone_events/" in path for path in warehouse.unused_paths()) == 9
+    # Just the eight appended folders are left over, so nothing was merged while the hour still grew.
+    assert sum("/zone_events/" in path for path in warehouse.unused_paths()) == 8
 
 
-def test_footage_waits_for_stragglers_sets_later_ones_aside_and_forgets_who_left(spark, stocked):
-    transitions = footage.ZoneTransitions(stocked(zones=[zone()]), lateness=timedelta(seconds=10))
-    inside, outside = (50, 50), (150, 50)
-    batches = [[(0, inside), (8, outside)], [(4, outside), (30, outside)], [(2, outside), (31, outside)]]
-    for number, batch in enumerate(batches):
-        boxes = [box(at(second), *place) for second, place in batch]
+def test_a_camera_an_hour_behind_loses_nothing_and_a_late_frame_corrects_the_events(spark, stocked):
+    warehouse = stocked(zones=[zone(1), zone(2, camera_id=2)])
+    followers = [aggregates.MinuteStats(warehouse), aggregates.HourlyOccupancy(warehouse)]
+    transitions = footage.ZoneTransitions(warehouse, followers)
+    batches = [
+        [box(at(hours=1), 50, 50, camera_id=2)],
+        [box(at(0), 50, 50), box(at(hours=2), 150, 50)],
+        [box(at(minutes=30), 150, 50)],
+    ]
+    for number, boxes in enumerate(batches):
         transitions.process(frame_of(spark, tables.TRACKS, boxes), number)
-    stored = transitions.warehouse.view()
-    assert rows(stored.read(tables.FOOTAGE_EVENTS), "event", "ts") == [("enter", at(0)), ("exit", at(4))]
-    assert rows(stored.read(transitions.late_rows), "frame_ts") == [(at(2),)]
-    assert rows(stored.read(footage.OPEN_STAYS)) == []
+    assert rows(warehouse.read(tables.ZONE_EVENTS), "id", "zone_id", "event", "ts", "dwell_seconds") == [
+        (1, 2, "enter", at(hours=1), None),
+        (2, 1, "enter", at(0), None),
+        (4, 1, "exit", at(minutes=30), 1800.0),
+    ]
+    assert rows(warehouse.read(transitions.own(footage.OPEN_STAYS)), "zone_id") == [(2,)]
+    assert rows(warehouse.read(aggregates.MINUTE_STATS), "bucket") == [(at(minutes=n),) for n in (0, 30, 60)]
+    hours = rows(warehouse.read(aggregates.HOURLY_OCCUPANCY), "hour_utc", "zone_id", "avg_occupancy")
+    assert hours == [(at(), 1, 0.5), (at(hours=1), 2, 1.0)]
+    compact(warehouse, tables.ZONE_EVENTS, min_folders=1)
+    assert rows(warehouse.read(tables.ZONE_EVENTS), "id") == [(1,), (2,), (4,)]
+
+
+@pytest.mark.parametrize(
+    ("aggregate", "most_rows"),
+    [(aggregates.MinuteStats, 1), (aggregates.TrailingDwell, 10), (aggregates.HourlyOccupancy, 6)],
+)
+def test_an_event_sixty_hours_late_writes_only_its_own_zones_rows(spark, stocked, tmp_path, aggregate, most_rows):
+    feed = fed(aggregate)(stocked(zones=[zone(number) for number in range(100)]))
+    fleet = [event("exit", at(hours=hours), zone_id=n, dwell_seconds=5.0) for hours in (-60, 0) for n in range(100)]
+    feed.process(frame_of(spark, tables.ZONE_EVENTS, fleet), 0)
+    before = set(tmp_path.rglob("part-*"))
+    feed.process(frame_of(spark, tables.ZONE_EVENTS, fleet[:1]), 1)
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("part-*")) - before) <= most_rows
+
+
+def test_a_stream_carries_on_when_another_job_stores_events_at_the_same_time(spark, stocked):
+    warehouse, rivals = stocked(), [frame_of(spark, tables.DETECTIONS_RAW, queue(detection()))]
+
+    class Disturbed(events.DetectionIngest):
+        def step(self, change, batch):
+            super().step(change, batch)
+            if rivals:
+                ingest_detections(Warehouse(spark, warehouse.folder.root), rivals.pop())
+
+    Disturbed(warehouse).process(frame_of(spark, tables.DETECTIONS_RAW, queue(detection(), detection())), 0)
+    assert rows(warehouse.read(tables.ZONE_EVENTS), "seq", "id") == [(1, 1), (2, 2)]
+
+
+def test_time_that_changes_nothing_writes_nothing(stocked, tmp_path):
+    warehouse = stocked(cameras=[camera()], zones=[zone()], zone_events=[event("enter", at())])
+    followers = [kind(warehouse) for kind in (live.LiveSnapshot, live.ThresholdAlerts, live.GhostExpiries)]
+    for follower in followers:
+        follower.follow(at())
+    before = set(tmp_path.rglob("*"))
+    for follower in followers:
+        follower.follow(at(minutes=5), is_idle=True)
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_queue_streamed_onto_history_gives_the_batch_answer_over_both(spark, tiny_dir):
+    queued = made_up.arrow(tables.ZONE_EVENTS, by_hand.accepted_detections(by_hand.table(tiny_dir, "detections_raw")))
+    history = run_sql(tiny_dir, "FROM zone_events UNION ALL BY NAME FROM queued", queued=queued)
+    expected = run_sql(tiny_dir, f"WITH zone_events AS (FROM history) {streams.ACTIVE_HOURS_SQL}", history=history)
+    found = streams.stream_queue_onto_history(spark, tiny_dir).toArrow()
+    assert_same(found.select(expected.column_names), expected)
+    counts = Counter((clock.hour_of(row["ts"]), row["zone_id"], row["seq"] is None) for row in history.to_pylist())
+    for row in found.to_pylist():
+        origins = [counts[row["hour_utc"], row["zone_id"], is_stored] for is_stored in (True, False)]
+        assert [row["stored_events"], row["new_events"]] == origins
+
+
+def test_streamed_footage_reaches_the_snapshot_through_the_event_table(spark, tiny_dir):
+    made = f"SELECT *, (SELECT max(id) + 1 FROM zone_events) AS id FROM ({streams.QUEUED_TRANSITIONS_SQL})"
+    history = run_sql(tiny_dir, f"FROM zone_events UNION ALL BY NAME {made} ORDER BY ts, id").to_pylist()
+    now = max(row["frame_ts"] for row in by_hand.table(tiny_dir, "footage_queue"))
+    timeouts = {row["id"]: row["ghost_timeout_minutes"] for row in by_hand.table(tiny_dir, "zones")}
+    expected = []
+    for zone_id in {row["zone_id"] for row in history}:
+        own = [row | dict(age=(now - row["ts"]) / timedelta(minutes=1)) for row in history if row["zone_id"] == zone_id]
+        last = {row["track_id"]: row for row in own if timeouts.get(zone_id) is not None}.values()
+        people = sum(row["event"] == "enter" and row["age"] < timeouts[zone_id] for row in last)
+        exits = [row["dwell_seconds"] for row in own if row["event"] == "exit" and row["age"] < 5]
+        dwell = pytest.approx(fmean(timed)) if (timed := [value for value in exits if value is not None]) else None
+        stored = sum(row["late"] is None for row in own)
+        expected.append((zone_id, now, people or None, dwell, stored, len(own) - stored))
+    assert rows(streams.stream_footage_to_snapshot(spark, tiny_dir)) == ordered(expected)
+
 
+def test_each_check_takes_the_rules_of_its_time_and_a_rule_keeps_its_state_while_deleted(spark, stocked):
+    def document(limit: float | None, camera_name: str = "Door") -> dict:
+        limits = [] if limit is None else [dict(metric="occupancy", threshold=limit)]
+        return {"tenants": [dict(id=1, cameras=[dict(id=1, name=camera_name, zones=[dict(id=1, thresholds=limits)])])]}
 
-def test_a_clock_that_runs_ahead_makes_no_other_camera_late(spark, stocked):
-    transitions = footage.ZoneTransitions(stocked(zones=[zone()]), lateness=timedelta(hours=1))
-    now = clock.instant()
-    for number, row in enumerate([box(now + timedelta(days=400), 50, 50, camera_id=2), box(now, 50, 50)]):
-        transitions.process(frame_of(spark, tables.TRACKS, [row]), number)
-    transitions.finish()
-    assert rows(transitions.warehouse.read(tables.FOOTAGE_EVENTS), "event", "ts") == [("enter", now)]
+    # One document a minute: a lower limit, none, the lower one again, a broken one, a higher one, a lower one.
+    documents = config_docs(document(1), document(None), document(1), "{", document(2, "Hall"), document(0))
+    warehouse = stocked(
+        cameras=[camera()],
+        zones=[zone()],
+        zone_thresholds=[dict(zone_id=1, metric="occupancy", threshold=5.0)],
+        zone_events=[event("enter", at(-60))],
+    )
+    sent = queue(detection(), detection(ts="2025-03-08T12:08:00Z"))
+    batches = [(sent[:1], documents[:2]), (sent[1:], documents[2:4]), ([], documents[4:])]
+    for number, (messages, loaded) in enumerate(batches):
+        ingest = followed(rules.ConfiguredIngest, rules.ChangingRuleAlerts, since=at(), until=at(minutes=10))(warehouse)
+        parts = frame_of(spark, tables.DETECTIONS_RAW, messages), frame_of(spark, tables.CONFIG_DOCS, loaded)
+        ingest.process(feeds.messages_and_documents(*parts), number)
+    ingest.finish()
+    assert rows(warehouse.read(tables.ALERT_LOG), "check_ts", "state", "value", "threshold", "camera_name") == [
+        (at(minutes=1), "triggered", 2.0, 1.0, "Door"),
+        (at(minutes=5), "resolved", 2.0, 2.0, "Hall"),
+        (at(minutes=6), "triggered", 2.0, 0.0, "Door"),
+    ]
+    assert rows(warehouse.read(tables.ALERT_OUTBOX), "check_ts") == [(at(minutes=1),), (at(minutes=6),)]
+    assert rows(warehouse.read(tables.REFUSED_CONFIG_DOCS), "doc_id", "reason") == [(4, "malformed")]
 
 
 def test_a_job_whose_progress_folder_is_gone_refuses_to_start(spark, stocked, tmp_path):
-    stats = aggregates.MinuteStats(stocked())
+    stats = fed(aggregates.MinuteStats)(stocked())
     stats.process(frame_of(spark, tables.ZONE_EVENTS, [event("enter", at())]), 0)
     with pytest.raises(RuntimeError, match="is gone"):
         stats.catch_up(feeds.watch_folder(spark, tmp_path, tables.ZONE_EVENTS.schema))
 
 
-def test_a_raised_alert_is_sent_once_and_old_events_are_forgotten(spark, stocked):
+def test_a_raised_alert_is_sent_once_across_restarts(spark, stocked):
     rule = dict(zone_id=1, metric="occupancy", threshold=0.0)
     warehouse = stocked(cameras=[camera()], zones=[zone()], zone_thresholds=[rule])
     for number, minute in enumerate((0, 1, 60, 61)):
         batch = frame_of(spark, tables.ZONE_EVENTS, [event("enter", at(minutes=minute), number)])
-        live.ThresholdAlerts(warehouse).process(batch, number)
+        ALERTING(warehouse).process(batch, number)
     assert rows(warehouse.read(tables.ALERT_OUTBOX), "check_ts") == [(at(),)]
-    assert rows(warehouse.read(live.ALERT_EVENTS), "ts") == [(at(minutes=60),)]
+    assert rows(warehouse.read(tables.RAISED_ALERTS)) == [(1, "occupancy")]
 
 
 def test_a_running_job_expires_a_track_although_no_event_follows(spark, stocked, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    entered = event("enter", clock.instant() - timedelta(seconds=58))
-    pq.write_table(made_up.arrow(tables.ZONE_EVENTS, [entered]), inbox / "0.parquet")
+    entered, last = event("enter", clock.instant() - timedelta(seconds=58)), event("exit", clock.instant(), track_id=2)
+    pq.write_table(made_up.arrow(tables.ZONE_EVENTS, [entered, last]), inbox / "0.parquet")
     warehouse = stocked(zones=[zone(ghost_timeout_minutes=1)])
+    expiring = followed(events.EventMirror, live.GhostExpiries, patience=timedelta(0))(warehouse)
     stream = feeds.watch_folder(spark, inbox, tables.ZONE_EVENTS.schema)
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(live.GhostExpiries(warehouse).run, stream, timedelta(seconds=1))
+        running = pool.submit(expiring.run, stream, timedelta(seconds=1))
         deadline = time.monotonic() + 90
         try:
             while not running.done() and time.monotonic() < deadline and warehouse.read(live.GHOST_EXPIRIES).isEmpty():

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from footfall import Warehouse
+from footfall.functions import clock
 from footfall.jobs.upkeep import compact
+from footfall.sources import commits
 from footfall.sources.tables import HOURLY_METRICS, TENANTS, ZONE_EVENTS
 from footfall.sources.warehouse import ConcurrentChange
 from tests.compare import rows
@@ -41,7 +43,8 @@ def test_a_reader_keeps_its_version(spark, stocked):
     assert [rows(version, "id") for version in seen] == [[(0,)], [(1,)], [(2,)]]
 
 
-def test_a_reopened_warehouse_finds_its_latest_version_and_its_export(spark, stocked):
+def test_a_reopened_warehouse_finds_its_latest_version_and_its_export(spark, stocked, monkeypatch):
+    monkeypatch.setattr(commits, "SUMMARY_EVERY", 4)
     warehouse = stocked(tenants=[dict(id=1)])
     for number in range(1, 12):
         with warehouse.transaction() as change:
@@ -50,7 +53,8 @@ def test_a_reopened_warehouse_finds_its_latest_version_and_its_export(spark, sto
     assert rows(Warehouse(spark, warehouse.folder.root).read(TENANTS), "id") == [(1,)]
 
 
-def test_nothing_that_is_listed_as_unused_is_needed(spark, stocked, tmp_path):
+def test_nothing_that_is_listed_as_unused_is_needed(spark, stocked, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "SUMMARY_EVERY", 3)
     warehouse = stocked()
     for tenant_id in range(3):
         with warehouse.transaction() as change:
@@ -87,6 +91,23 @@ def test_jobs_on_different_tables_both_commit_and_on_the_same_table_the_second_f
     assert second.read(ZONE_EVENTS).count() == 1
 
 
+def test_appends_never_conflict_and_a_commit_records_only_its_own_change(spark, stocked):
+    first = stocked()
+    with first.transaction() as slow:
+        slow.append(ZONE_EVENTS, frame_of(spark, ZONE_EVENTS, [event("enter", at())]))
+        with Warehouse(spark, first.folder.root).transaction() as quick:
+            quick.append(ZONE_EVENTS, frame_of(spark, ZONE_EVENTS, [event("enter", at(hours=n)) for n in range(5)]))
+    assert first.read(ZONE_EVENTS).count() == 6
+    (change,) = first.log.changes(2).values()
+    assert (change.added, change.replaced) == (["event_date=2025-03-08/event_hour=12"], [])
+
+
+def test_a_year_of_hours_is_one_range_of_times():
+    hours = [f"event_date={at(days=day).date()}/event_hour={hour}" for day in range(365) for hour in range(24)]
+    start, end = (clock.literal(at(days=day, hours=-12)) for day in (0, 365))
+    assert ZONE_EVENTS.is_in(hours) == f"(ts >= {start} AND ts < {end})"
+
+
 def test_compaction_merges_folders_and_keeps_every_row(spark, stocked):
     warehouse = stocked(zone_events=[event("enter", at(), id=0), event("enter", at(hours=5), id=9)])
     for number in (1, 2, 3):
