@@ -31,7 +31,7 @@ class EventMirror(StreamJob):
     name = "event_mirror"
 
     def step(self, change: Transaction, batch: DataFrame) -> None:
-        change.append(ZONE_EVENTS, batch)
+        change.append(ZONE_EVENTS, batch.selectExpr("id", *EVENT_COLUMNS, "NULL AS seq"))
 
 
 class EventFeed(StreamJob):

@@ -6,8 +6,10 @@ import base64
 import binascii
 import json
 import re
+from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from statistics import fmean
 
 import pyarrow.parquet as pq
 
@@ -129,8 +131,8 @@ def document_status(body: str) -> str:
     return "ok" if is_valid else "invalid"
 
 
-def applied_config(folder: str) -> dict[str, list[dict]]:
-    """The four configuration tables after the folder's documents, entry by entry."""
+def applied_config(folder: str, until: datetime | None = None) -> dict[str, list[dict]]:
+    """The four configuration tables after the folder's documents, or those loaded by a time, entry by entry."""
     stored = {name: {row["id"]: row for row in table(folder, name)} for name in ("tenants", "cameras", "zones")}
     rules = [row | {"doc_id": None} for row in table(folder, "zone_thresholds")]
 
@@ -138,7 +140,8 @@ def applied_config(folder: str) -> dict[str, list[dict]]:
         row = stored[name].setdefault(entry["id"], {"id": entry["id"], "created_at": loaded_at})
         row.update(values, name=entry.get("name"))
 
-    for row in sorted(table(folder, "config_docs"), key=lambda row: row["doc_id"]):
+    loaded = [row for row in table(folder, "config_docs") if not until or row["loaded_at"] <= until]
+    for row in sorted(loaded, key=lambda row: row["doc_id"]):
         for tenant in strict_object(row["body"])["tenants"] if document_status(row["body"]) == "ok" else []:
             put("tenants", tenant, row["loaded_at"])
             for camera in tenant.get("cameras", []):
@@ -161,6 +164,38 @@ def applied_config(folder: str) -> dict[str, list[dict]]:
     return {name: list(rows.values()) for name, rows in stored.items()} | {"zone_thresholds": rules}
 
 
+def alerts_under_changing_rules(folder: str, first: datetime, last: datetime) -> list[tuple]:
+    """The alert log over the stored and the queued events, check by check."""
+    queued = accepted_detections(table(folder, "detections_raw"))
+    events = [row for row in table(folder, "zone_events") + queued if row["ts"] > first - timedelta(minutes=20)]
+    events.sort(key=lambda row: (row["ts"], "seq" in row, row.get("seq", row.get("id"))))
+    load_times = [row["loaded_at"] for row in table(folder, "config_docs")]
+    step, raised, log = timedelta(seconds=30), set(), []
+    for check in (first + step * number for number in range((last - first) // step + 1)):
+        if check == first or any(check - step < loaded <= check for loaded in load_times):
+            config = applied_config(folder, check)
+            zones, cameras = ({row["id"]: row for row in config[name]} for name in ("zones", "cameras"))
+        values = _alert_values([row for row in events if check - 40 * step < row["ts"] <= check], check)
+        for rule in config["zone_thresholds"]:
+            key, zone = (rule["zone_id"], rule["metric"]), zones.get(rule["zone_id"])
+            can_fire = key in values and rule["threshold"] is not None and zone and zone["camera_id"] in cameras
+            if can_fire and (values[key] > rule["threshold"]) != (key in raised):
+                raised ^= {key}
+                change = check, "triggered" if key in raised else "resolved", values[key], rule["threshold"]
+                log.append((*key, *change, rule.get("level"), zone["name"], cameras[zone["camera_id"]]["name"]))
+    return log
+
+
+def _alert_values(events: list[dict], check: datetime) -> dict[tuple, float]:
+    last_words = {(row["zone_id"], row["track_id"]): row["event"] for row in events}
+    people = Counter((zone_id, "occupancy") for (zone_id, _), word in last_words.items() if word == "enter")
+    dwells = defaultdict(list)
+    for row in events:
+        if row["event"] == "exit" and row["dwell_seconds"] is not None and row["ts"] > check - timedelta(minutes=5):
+            dwells[row["zone_id"], "dwell"].append(row["dwell_seconds"])
+    return dict(people) | {key: fmean(seconds) for key, seconds in dwells.items()}
+
+
 def is_inside(polygon: list | None, x: float, y: float) -> bool:
     """Strict containment by the even-odd rule, with a ray straight up."""
     if not polygon or any(vertex is None or None in vertex.values() for vertex in polygon):

@@ -19,7 +19,7 @@ from footfall.jobs.events import ingest_detections
 from footfall.jobs.upkeep import compact
 from footfall.operators.live import snapshot_rows
 from footfall.plans import streams
-from footfall.plans.defaults import FOOTAGE_END, NOW
+from footfall.plans.defaults import FOOTAGE_END, NOW, QUEUE_END
 from footfall.sources import tables
 from footfall.sources.files import Folder
 from footfall.streaming import aggregates, events, feeds, footage, job, live, rules
@@ -239,6 +239,13 @@ def test_each_check_takes_the_rules_of_its_time_and_a_rule_keeps_its_state_while
     assert rows(warehouse.read(tables.REFUSED_CONFIG_DOCS), "doc_id", "reason") == [(4, "malformed")]
 
 
+def test_the_sample_alerts_under_changing_rules_are_those_of_checking_one_by_one(spark, tiny_dir):
+    log = ordered(by_hand.alerts_under_changing_rules(tiny_dir, NOW, QUEUE_END))
+    assert log
+    expected = [(*row[:4], pytest.approx(row[4]), *row[5:]) for row in log]
+    assert rows(streams.stream_alerts_changing_rules(spark, tiny_dir)) == expected
+
+
 def test_a_job_whose_progress_folder_is_gone_refuses_to_start(spark, stocked, tmp_path):
     stats = fed(aggregates.MinuteStats)(stocked())
     stats.process(frame_of(spark, tables.ZONE_EVENTS, [event("enter", at())]), 0)
