@@ -19,15 +19,12 @@ from tokenizers.normalizers import Replace
 
 from footfall.llm.runtime import map_texts
 from footfall.llm.segments import segments
-from footfall.llm.token_ids import REMEMBERED_WORDS, load_tokenizer
+from footfall.llm.token_ids import REMEMBERED_WORDS, TO_VOCABULARY, UNSETTLED, in_vocabulary_spelling, load_tokenizer
 
 # How byte-level tokenizers cut a text into pre-tokens, across which nothing is merged.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# A vocabulary writes a printable byte as its Latin-1 character, and the others, in order, from U+0100 on.
-_UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
-_TO_VOCABULARY = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
-_FROM_VOCABULARY = {character: byte for byte, character in _TO_VOCABULARY.items()}
+_FROM_VOCABULARY = {character: byte for byte, character in TO_VOCABULARY.items()}
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -68,7 +65,7 @@ class TokenCounter:
         whole, merged = len(parts) - 1, 0
         for part in parts:
             for segment in segments(part):
-                if self.disputed.search(segment):
+                if UNSETTLED.search(segment) and self.disputed.search(segment):
                     merged += len(self._tokenizer.encode(segment, add_special_tokens=False))
                     continue
                 pre_tokens = PRE_TOKEN.findall(segment, concurrent=False)
@@ -87,7 +84,7 @@ class TokenCounter:
 
         @lru_cache(REMEMBERED_WORDS)
         def length(pre_token: str) -> int:
-            return len(merge(pre_token.encode().decode("latin-1").translate(_TO_VOCABULARY)))
+            return len(merge(in_vocabulary_spelling(pre_token)))
 
         return length
 

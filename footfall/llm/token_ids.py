@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from pathlib import Path
 
+import regex
 from tokenizers import Tokenizer
 
 from footfall.llm.segments import segments
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 750_000
 
-_SPACING_PROBE = " It's  a\tprobe:\n\n12 345 , \u0301é (of)\r\nthe \x0b spacing\x0c . "
+# A byte-level vocabulary writes a printable byte as its Latin-1 character, and the others, in order, from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
+TO_VOCABULARY = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
+
+# Anything but Latin, Cyrillic and common punctuation, which are in normal form and alike in every Unicode version.
+UNSETTLED = re.compile(r"[^\t\n\r -~\xa0-\U0000024f\U00000400-\U0000045f\U00002010-\U00002027]")
+
+# The steps of the lower-casing tokenizers whose words can be found without the library.
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_CUTTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_find_words = regex.compile(_WORD).findall
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,38 +58,61 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def in_vocabulary_spelling(pre_token: str) -> str:
+    """A pre-token's bytes as the characters that a byte-level vocabulary has for them."""
+    return pre_token.encode().decode("latin-1").translate(TO_VOCABULARY)
+
+
 class Encoder:
     """Gives the tokenizer's own ids, without added special tokens. The file is read where the job is submitted.
 
-    A tokenizer that discards white space encodes each word by itself, so its words are remembered, up to a bound.
-    Any other one is given whole texts.
+    Where it is certain how the tokenizer cuts a text into words, each distinct word is merged only once. All other
+    text is left to the library.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
+        settings = json.loads(self._definition)
+        self._special = [token["content"] for token in settings["added_tokens"]]
+        self._knows_words = (
+            (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+            and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_CUTTERS
+            and not any(token["normalized"] for token in settings["added_tokens"])
+        )
 
     def encode(self, text: str) -> bytes:
-        if not self._discards_spacing:
-            return id_bytes(self._ids([text])[0])
-        return b"".join(self._encode_words(segment.encode().split()) for segment in segments(text))
+        return b"".join(map(self._by_words, segments(text))) if self._knows_words else self._by_library(text)
 
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = list(set(words).difference(self._known))
-        self._known.update(zip(new, map(id_bytes, self._ids([word.decode() for word in new])), strict=True))
-        return b"".join(map(self._known.__getitem__, words))
+    def _by_words(self, text: str) -> bytes:
+        if UNSETTLED.search(text) or any(special in text for special in self._special):
+            return self._by_library(text)
+        return b"".join(map(self._known.__getitem__, text.lower().split()))
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _by_library(self, text: str) -> bytes:
+        return id_bytes(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return load_tokenizer(self._definition)
 
     @cached_property
-    def _discards_spacing(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = _SPACING_PROBE + " ".join(token.content for token in added)
-        return self._encode_words(probe.encode().split()) == id_bytes(self._ids([probe])[0])
+    def _known(self) -> _KnownWords:
+        return _KnownWords(self._tokenizer.model.tokenize)
+
+
+class _KnownWords(dict):
+    """The ids of what stands between two blanks, worked out when first asked for, up to a bounded number."""
+
+    def __init__(self, merge: Callable):
+        super().__init__()
+        self._merge = merge
+
+    def __missing__(self, unspaced: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if unspaced.isalpha() or len(words := _find_words(unspaced)) == 1:
+            ids = id_bytes([token.id for token in self._merge(in_vocabulary_spelling(unspaced))])
+        else:
+            ids = b"".join(map(self.__getitem__, words))
+        self[unspaced] = ids
+        return ids

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from footfall.llm import segments
 from footfall.llm.queries import COUNTING_VOCABULARY, PACKING_VOCABULARY
 from footfall.llm.token_counts import TokenCounter, count_tokens, whole_tokens
-from footfall.llm.token_ids import Encoder, id_bytes, tokenizer_file
+from footfall.llm.token_ids import UNSETTLED, Encoder, id_bytes, tokenizer_file
 from tests.compare import ordered, rows
 from tests.llm.corpus import documents, odd_rows
 
@@ -28,7 +28,8 @@ def tricky_texts() -> list[str]:
     """Made-up jumbles of blanks, marks, new scripts and special strings, and of characters from all of Unicode."""
     chance = random.Random(1)
     anything = [chr(code) for code in range(0, sys.maxunicode, 97) if not 0xD800 <= code < 0xE000]
-    return ["".join(chance.choices(parts, k=chance.randrange(16))) for parts in (FRAGMENTS, anything) * 1500]
+    settled = [chr(code) for code in range(0x3000) if not UNSETTLED.match(chr(code))]
+    return ["".join(chance.choices(parts, k=chance.randrange(16))) for parts in (FRAGMENTS, anything, settled) * 1500]
 
 
 def library_ids(vocabulary: str, texts: list[str]) -> list[list[int]]:
