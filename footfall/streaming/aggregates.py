@@ -30,14 +30,14 @@ def _table_of_sums(name: str, key: Mapping[str, str], sums: Mapping[str, str], *
     return Table(name, {**key, **sums}, key=tuple(key), merge=merge, **layout)
 
 
-def _merge_dwell(parts: DataFrame) -> DataFrame:
+def _dwell_totals(parts: DataFrame) -> DataFrame:
     figures = ("sum(exits) AS exits", "sum(dwell_total) AS dwell_total", "max(max_dwell_seconds) AS max_dwell_seconds")
-    return parts.groupBy(*_MINUTE_KEY).agg(*exprs(*figures)).selectExpr("*", _MEAN_DWELL)
+    return parts.groupBy(*_MINUTE_KEY).agg(*exprs(*figures))
 
 
 _MINUTE_KEY = dict(tenant_id="bigint", camera_id="bigint", zone_id="bigint", bucket="timestamp")
 _DWELL_SUMS = dict(exits="bigint", dwell_total="double")
-_MEAN_DWELL = "try_divide(dwell_total, exits) AS avg_dwell_seconds"
+_MEAN_DWELL = "dwell_total / exits AS avg_dwell_seconds"
 _SHAPE = dict(net="bigint", peak="bigint", first_offset="bigint", area="double")
 
 MINUTE_STATS = _table_of_sums(
@@ -49,7 +49,9 @@ MINUTE_STATS = _table_of_sums(
     **by_date("bucket", "bucket"),
 )
 MINUTE_DWELL = MINUTE_STATS.named(
-    "minute_dwell", columns=dict(**_MINUTE_KEY, **_DWELL_SUMS, max_dwell_seconds="double"), merge=_merge_dwell
+    "minute_dwell",
+    columns=dict(**_MINUTE_KEY, **_DWELL_SUMS, max_dwell_seconds="double"),
+    merge=lambda parts: _dwell_totals(parts).where("exits != 0").selectExpr("*", _MEAN_DWELL),
 )
 TRAILING_DWELL = _table_of_sums(
     "trailing_dwell",
@@ -113,7 +115,7 @@ class MinuteDwell(Follower):
             "weight * dwell_seconds AS dwell_total",
             "dwell_seconds AS max_dwell_seconds",
         )
-        change.append(MINUTE_DWELL, _merge_dwell(exits))
+        change.append(MINUTE_DWELL, _dwell_totals(exits))
 
 
 class HourlyOccupancy(Follower):
