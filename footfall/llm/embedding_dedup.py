@@ -66,7 +66,7 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.93, tile_rows:
     found = write_down(tiles.groupBy("cell", "tile").applyInArrow(join, "a long, b long, partners long"))
 
     partners = found.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
-    verdicts = (
+    outcomes = (
         label_components(nodes.select("node", "first_id"), found)
         .join(partners, "node", "left")
         .join(nodes.select("node", "point", "copies"), "node")
@@ -74,7 +74,7 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.93, tile_rows:
     )
     alone = rows.where("point IS NULL").selectExpr("*", "0L AS n_links", "vec_id AS component_id")
     return (
-        attach(comparable, F.col("point"), verdicts)
+        attach(comparable, F.col("point"), outcomes)
         .unionByName(alone)
         .selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
     )
