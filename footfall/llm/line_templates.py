@@ -122,7 +122,7 @@ def _shape_tokens(keyed: DataFrame, lines: DataFrame) -> DataFrame:
         keyed.join(wanted, _DOCUMENT)
         .selectExpr("wanted", r"explode(array(split(row.text, '\n'))) AS lines")
         .selectExpr("inline(transform(wanted, w -> (w.leaf, w.shape, lines[w.line_no]))) AS (leaf, shape, line)")
-        .dropDuplicates(["shape"])
+        .distinct()
         .select("leaf", "shape", F.split(_shape(F.col("line")), " ").alias("tokens"))
     )
 
@@ -133,12 +133,11 @@ def _templates(shapes: DataFrame, min_similarity: float) -> DataFrame:
     A token's support is the number of the leaf's shapes that have it at that position. The bar is the support
     that the required share of a shape's tokens reach, and a token with at most half of that is a variable field.
     """
-    fields = reused(
-        reused(shapes).selectExpr(
-            "shape",
-            f"int(greatest(ceil(size(tokens) * {min_similarity}), {MIN_CONSTANT_TOKENS})) AS required",
-            "explode(transform(tokens, (token, position) -> xxhash64(leaf, position, token))) AS field",
-        )
+    required = f"int(greatest(ceil(size(tokens) * {min_similarity}), {MIN_CONSTANT_TOKENS})) AS required"
+    fields = (
+        reused(shapes.selectExpr("*", required))
+        .selectExpr("leaf", "shape", "required", "posexplode(tokens) AS (position, token)")
+        .selectExpr("shape", "required", "xxhash64(leaf, position, token) AS field")
     )
     shared = fields.groupBy(F.col("field").alias("key")).agg(F.count("*").alias("support")).where("support > 1")
     return (
