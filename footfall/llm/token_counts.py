@@ -19,12 +19,14 @@ from tokenizers.normalizers import Replace
 
 from footfall.llm.runtime import map_texts
 from footfall.llm.segments import segments
-from footfall.llm.token_ids import REMEMBERED_WORDS, TO_VOCABULARY, UNSETTLED, in_vocabulary_spelling, load_tokenizer
+from footfall.llm.token_ids import BYTE_SPELLING, UNSETTLED, in_vocabulary_spelling, load_tokenizer
 
 # How byte-level tokenizers cut a text into pre-tokens, across which nothing is merged.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-_FROM_VOCABULARY = {character: byte for byte, character in TO_VOCABULARY.items()}
+REMEMBERED_PRE_TOKENS = 750_000
+
+_FROM_VOCABULARY = {ord(character): byte for byte, character in enumerate(BYTE_SPELLING)}
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -82,7 +84,7 @@ class TokenCounter:
     def _merged_length(self) -> Callable[[str], int]:
         merge = self._tokenizer.model.tokenize
 
-        @lru_cache(REMEMBERED_WORDS)
+        @lru_cache(REMEMBERED_PRE_TOKENS)
         def length(pre_token: str) -> int:
             return len(merge(in_vocabulary_spelling(pre_token)))
 

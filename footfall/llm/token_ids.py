@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -16,11 +17,13 @@ from tokenizers import Tokenizer
 from footfall.llm.segments import segments
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 750_000
+
+# Some 250 MB in each Python worker.
+REMEMBERED_WORDS = 1_390_000
 
 # A byte-level vocabulary writes a printable byte as its Latin-1 character, and the others, in order, from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
-TO_VOCABULARY = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
+BYTE_SPELLING = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 # Anything but Latin, Cyrillic and common punctuation, which are in normal form and alike in every Unicode version.
 UNSETTLED = re.compile(r"[^\t\n\r -~\xa0-\U0000024f\U00000400-\U0000045f\U00002010-\U00002027]")
@@ -60,7 +63,7 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 def in_vocabulary_spelling(pre_token: str) -> str:
     """A pre-token's bytes as the characters that a byte-level vocabulary has for them."""
-    return pre_token.encode().decode("latin-1").translate(TO_VOCABULARY)
+    return codecs.charmap_decode(pre_token.encode(), "strict", BYTE_SPELLING)[0]
 
 
 class Encoder:
@@ -97,21 +100,22 @@ class Encoder:
 
     @cached_property
     def _known(self) -> _KnownWords:
-        return _KnownWords(self._tokenizer.model.tokenize)
+        return _KnownWords(self._tokenizer)
 
 
 class _KnownWords(dict):
     """The ids of what stands between two blanks, worked out when first asked for, up to a bounded number."""
 
-    def __init__(self, merge: Callable):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._merge = merge
+        self._merge = tokenizer.model.tokenize
+        self._packed = [id_bytes([number]) for number in range(max(tokenizer.get_vocab().values()) + 1)]
 
     def __missing__(self, unspaced: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         if unspaced.isalpha() or len(words := _find_words(unspaced)) == 1:
-            ids = id_bytes([token.id for token in self._merge(in_vocabulary_spelling(unspaced))])
+            ids = b"".join([self._packed[token.id] for token in self._merge(in_vocabulary_spelling(unspaced))])
         else:
             ids = b"".join(map(self.__getitem__, words))
         self[unspaced] = ids
