@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.packing_plan import Pattern, plan_sequences
-from footfall.llm.runtime import map_texts
+from footfall.llm.runtime import map_text_batches
 from footfall.llm.token_ids import ID_BYTES, Encoder, id_bytes
 from footfall.session import write_down
 
@@ -29,12 +30,14 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
 
-    def cut(text: str | None) -> tuple[list[bytes]]:
-        ids, step = encoder.value.encode(text or "") + id_bytes([end_id]), capacity * ID_BYTES
-        return ([ids[start : start + step] for start in range(0, len(ids), step)],)
+    def cut(texts: Iterable[str | None]) -> Iterator[tuple[list[bytes]]]:
+        end, step = id_bytes([end_id]), capacity * ID_BYTES
+        for encoded in encoder.value.encode(text or "" for text in texts):
+            ids = encoded + end
+            yield ([ids[start : start + step] for start in range(0, len(ids), step)],)
 
     return (
-        map_texts(docs.select("doc_id", "text"), "text", "pieces array<binary>", cut)
+        map_text_batches(docs.select("doc_id", "text"), "text", "pieces array<binary>", cut)
         .selectExpr("doc_id", "posexplode(pieces) AS (piece, ids)")
         .selectExpr("doc_id", "piece", f"piece * {capacity}L AS start", f"length(ids) DIV {ID_BYTES} AS length", "ids")
     )

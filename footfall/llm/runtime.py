@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -43,15 +44,24 @@ def map_texts(rows: DataFrame, text: str, schema: str, compute: Callable[..., tu
     ``compute`` turns one row's values into a tuple of new ones. A null text reaches it as ``None``, and bytes that
     are not UTF-8 as U+FFFD. Values cross in Arrow batches, and the other columns stay in the JVM.
     """
+    return map_text_batches(rows, text, schema, partial(map, compute), *others)
+
+
+def map_text_batches(
+    rows: DataFrame, text: str, schema: str, compute: Callable[..., Iterable[tuple]], *others: str
+) -> DataFrame:
+    """Like :func:`map_texts`, but ``compute`` gets a batch's values by column, and gives a tuple for each row."""
     prepare_workers(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(result)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Arrow's own allocator keeps what it frees to itself, for as long as Spark reuses the worker.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             raw, *rest = (field.to_pylist() for field in batch.flatten())
             texts = (None if value is None else value.decode(errors="replace") for value in raw)
-            yield pa.array(list(map(compute, texts, *rest)), arrow_type)
+            yield pa.array(list(compute(texts, *rest)), arrow_type)
 
     # Unless told that it may vary, Spark runs a function again for each filter on its result.
     once = F.arrow_udf(apply, result).asNondeterministic()

@@ -7,10 +7,13 @@ import json
 import os
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import chain, islice
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -18,8 +21,14 @@ from footfall.llm.segments import segments
 
 ID_BYTES = 4
 
-# Some 250 MB in each Python worker.
-REMEMBERED_WORDS = 1_390_000
+# In each Python worker; enough for about a million words.
+REMEMBERED_BYTES = 40 * 1024 * 1024
+
+# Every portion costs a pass over the remembered words, and several times its own size in working memory.
+PORTION_CHARS = 1 << 20
+
+_MAX_CHUNKS = 4096
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # A byte-level vocabulary writes a printable byte as its Latin-1 character, and the others, in order, from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
@@ -83,13 +92,19 @@ class Encoder:
             and not any(token["normalized"] for token in settings["added_tokens"])
         )
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._by_words, segments(text))) if self._knows_words else self._by_library(text)
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text. Many texts in one call are much faster than one at a time."""
+        if not self._knows_words:
+            return list(map(self._by_library, texts))
+        parts = [list(segments(text)) for text in texts]
+        encoded = chain.from_iterable(map(self._by_words, _portions(chain.from_iterable(parts))))
+        return [b"".join(islice(encoded, len(own))) for own in parts]
 
-    def _by_words(self, text: str) -> bytes:
-        if UNSETTLED.search(text) or any(special in text for special in self._special):
-            return self._by_library(text)
-        return b"".join(map(self._known.__getitem__, text.lower().split()))
+    def _by_words(self, texts: list[str]) -> list[bytes]:
+        unsure = [bool(UNSETTLED.search(text)) or any(special in text for special in self._special) for text in texts]
+        lowered = pa.array(["" if skip else text.lower() for text, skip in zip(texts, unsure, strict=True)])
+        found = self._known.joined_ids(pc.ascii_split_whitespace(lowered)).to_pylist()
+        return [self._by_library(text) if skip else ids for text, skip, ids in zip(texts, unsure, found, strict=True)]
 
     def _by_library(self, text: str) -> bytes:
         return id_bytes(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
@@ -103,20 +118,53 @@ class Encoder:
         return _KnownWords(self._tokenizer)
 
 
-class _KnownWords(dict):
-    """The ids of what stands between two blanks, worked out when first asked for, up to a bounded number."""
+class _KnownWords:
+    """The ids of what stands between two blanks, worked out when first asked for, up to a bounded size.
+
+    They lie in an Arrow table, which is far smaller than a dictionary and is searched for many words at once.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self._merge = tokenizer.model.tokenize
-        self._packed = [id_bytes([number]) for number in range(max(tokenizer.get_vocab().values()) + 1)]
-
-    def __missing__(self, unspaced: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if unspaced.isalpha() or len(words := _find_words(unspaced)) == 1:
-            ids = b"".join([self._packed[token.id] for token in self._merge(in_vocabulary_spelling(unspaced))])
-        else:
-            ids = b"".join(map(self.__getitem__, words))
-        self[unspaced] = ids
-        return ids
+        self._table = _WORD_IDS.empty_table()
+
+    def joined_ids(self, lists: pa.ListArray) -> pa.Array:
+        """For each list of strings without blanks, the ids of all of them in order."""
+        words = lists.flatten()
+        distinct = words.unique()
+        known = self._table.filter(pc.is_in(self._table["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        known = pa.concat_tables([known, *self._learn(new.to_pylist())])
+        ids = known["ids"].combine_chunks().take(pc.index_in(words, known["word"]))
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"")
+
+    def _learn(self, new: list[str]) -> Iterator[pa.Table]:
+        """Single words are merged. The rest, such as a word with its comma, are put together from their words."""
+        cut = ((unspaced, _find_words(unspaced)) for unspaced in new if not unspaced.isalpha())
+        compound = {unspaced: words for unspaced, words in cut if words != [unspaced]}
+        if single := [word for word in new if word not in compound]:
+            merged = map(self._merge, map(in_vocabulary_spelling, single))
+            yield self._remember(single, [id_bytes([token.id for token in tokens]) for tokens in merged])
+        if compound:
+            parts = pa.array(list(compound.values()), pa.list_(pa.string()))
+            yield self._remember(list(compound), self.joined_ids(parts))
+
+    def _remember(self, words: list[str], ids: Sequence[bytes] | pa.Array) -> pa.Table:
+        learned = pa.table([words, ids], schema=_WORD_IDS)
+        if self._table.get_total_buffer_size() > REMEMBERED_BYTES or self._table["word"].num_chunks > _MAX_CHUNKS:
+            self._table = _WORD_IDS.empty_table()
+        self._table = pa.concat_tables([self._table, learned])
+        return learned
+
+
+def _portions(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Consecutive runs of the texts, each of about ``PORTION_CHARS``."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text)
+        size += len(text)
+        if size >= PORTION_CHARS:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion

@@ -9,12 +9,12 @@ import sys
 import pytest
 from tokenizers import Tokenizer
 
-from footfall.llm import segments
+from footfall.llm import segments, token_ids
 from footfall.llm.queries import COUNTING_VOCABULARY, PACKING_VOCABULARY
 from footfall.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from footfall.llm.token_ids import UNSETTLED, Encoder, id_bytes, tokenizer_file
 from tests.compare import ordered, rows
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0\u2028\u3000\u180e\u200b\0",
@@ -49,7 +49,17 @@ def test_counts_equal_the_librarys(monkeypatch, segment_chars):
 def test_ids_equal_the_librarys(monkeypatch, vocabulary):
     monkeypatch.setattr(segments, "SEGMENT_CHARS", 9)
     encoder, texts = Encoder(tokenizer_file(vocabulary)), tricky_texts()
-    assert list(map(encoder.encode, texts)) == list(map(id_bytes, library_ids(vocabulary, texts)))
+    assert encoder.encode(texts) == list(map(id_bytes, library_ids(vocabulary, texts)))
+    assert encoder.encode([]) == []
+
+
+@pytest.mark.parametrize("remembered_bytes", [0, 5000, 1 << 20])
+def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", remembered_bytes)
+    monkeypatch.setattr(token_ids, "PORTION_CHARS", 200)
+    monkeypatch.setattr(segments, "SEGMENT_CHARS", 9)
+    encoder, texts = Encoder(tokenizer_file(PACKING_VOCABULARY)), [*tricky_texts(), prose(1, 500)] * 2
+    assert encoder.encode(texts) == list(map(id_bytes, library_ids(PACKING_VOCABULARY, texts)))
 
 
 def test_a_vocabulary_string_that_the_merges_never_reach_is_no_shortcut():
