@@ -39,8 +39,9 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
-    return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the benchmark, or held one before they lost their recurring lines."""
+    originals, items = (queries.read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.drop_ever_contaminated(docs, originals, items)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

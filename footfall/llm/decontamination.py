@@ -13,7 +13,7 @@ Everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.runtime import attach, text_key
@@ -60,6 +60,53 @@ def drop_contaminated(
     return attach(docs, text_key(), write_down(leaks.selectExpr("document AS key").distinct()), "anti")
 
 
+def drop_ever_contaminated(
+    docs: DataFrame,
+    originals: DataFrame,
+    items: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_containment: float = MIN_CONTAINMENT,
+) -> DataFrame:
+    """The rows of ``docs`` that hold no item, and held none as ``originals``, before lines were removed from them.
+
+    Removing lines can leave too little of an item to be found, or join its parts, so both texts are searched. Ids may
+    be null or repeated: unless a row is among the originals itself, it stems from those of its id with all its lines.
+    """
+    texts = docs.select("text").union(originals.select("text"))
+    leaks = _leaking_texts(texts, items, shingle_words, min_containment, MAX_BROADCAST_HASHES)
+    leaks = write_down(leaks.selectExpr("document AS key").distinct())
+    now, before = write_down(_outlines(docs)), write_down(_outlines(originals))
+    holding, held = (attach(outlines, F.col("document"), leaks, "semi") for outlines in (now, before))
+    shortened = attach(now, F.col("key"), before.select("key"), "anti")
+    unwanted = holding.select("key").union(_remnants(shortened, held))
+    return attach(docs, _row_key(), write_down(unwanted.distinct()), "anti")
+
+
+def _row_key() -> Column:
+    """A 128-bit digest of a row's id and text."""
+    return F.unhex(F.md5(F.concat_ws(" ", F.hex(text_key()), F.col("doc_id").cast("string"))))
+
+
+def _outlines(docs: DataFrame) -> DataFrame:
+    """Each row's ``key``, its text's digest as ``document``, and its non-blank ``lines``, each hashed with the id."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(F.col("doc_id").cast("string"), line)))
+    return docs.select(_row_key().alias("key"), text_key().alias("document"), hashes.alias("lines"))
+
+
+def _remnants(outlines: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``key`` of each of the ``outlines`` whose lines all lie in one of the ``sources``."""
+    lines = outlines.selectExpr("key AS remnant", "size(lines) AS n_lines", "explode(lines) AS line")
+    known = sources.selectExpr("key AS source", "explode(lines) AS key").distinct()
+    return (
+        attach(lines, F.col("line"), known, "inner")
+        .groupBy("remnant", "source", "n_lines")
+        .agg(F.countDistinct("line").alias("shared"))
+        .where("shared = n_lines")
+        .selectExpr("remnant AS key")
+    )
+
+
 def _leaking_texts(docs: DataFrame, items: DataFrame, width: int, share: float, max_broadcast: int) -> DataFrame:
     """``document, item, shared_shingles, item_shingles``, with texts named by their digests."""
     items = write_down(

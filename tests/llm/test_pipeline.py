@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from footfall.session import write_down
-from tests.compare import rows
+from tests.compare import ordered, rows
 from tests.llm.corpus import A_TO_M, DOCUMENT, N_TO_Z, documents, odd_rows, speech
 
 FOOTER, ITEM = speech(501, 9, A_TO_M), speech(500, 20, A_TO_M)
@@ -24,10 +25,10 @@ PLANTED = [
 ]
 
 
-def export(folder, docs: list[tuple]) -> str:
+def export(folder, docs: list[tuple], item: str = ITEM) -> str:
     table = pa.Table.from_pylist([dict(zip(DOCUMENT.names, row, strict=False)) for row in docs], DOCUMENT)
     pq.write_table(table, folder / "documents.parquet")
-    pq.write_table(pa.table(dict(item_id=[1], text=[ITEM])), folder / "benchmark.parquet")
+    pq.write_table(pa.table(dict(item_id=[1], text=[item])), folder / "benchmark.parquet")
     return str(folder)
 
 
@@ -45,6 +46,23 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
     assert [doc_id for (doc_id,) in rows(packed.where("piece = 0"), "doc_id")] == sorted(left)
 
 
+@pytest.mark.parametrize("line_words", [(38, 2, 7, 1), (9, 12, 9)])
+def test_a_leak_goes_even_if_the_line_stage_took_part_of_it(spark, tmp_path, line_words):
+    # The item and the documents are made up for the test.
+    item = "\n".join(speech(600 + n, words, A_TO_M) for n, words in enumerate(line_words))
+    ids = (40, 41, None)
+    leaked = [(i, f"{speech(610 + n, 30, A_TO_M)} {item} {speech(620 + n, 30, A_TO_M)}") for n, i in enumerate(ids)]
+    clean = [(i, speech(630 + n, 30, A_TO_M)) for n, i in enumerate(ids)]
+    words = item.split()
+    interrupted = (42, f"\n{FOOTER}\n".join(" ".join(words[n : n + 6]) for n in range(0, len(words), 6)))
+    given = [*leaked, interrupted, *((i, f"{text}\n{FOOTER}") for i, text in clean), *odd_rows()]
+    folder = export(tmp_path, given, item)
+    stripped = write_down(corpus_pipeline.strip_boilerplate(spark, documents(spark, given), folder))
+    assert stripped.count() == len(given)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, stripped, folder)
+    assert rows(kept, "doc_id", "text") == ordered([*clean, *odd_rows()])
+
+
 def test_the_line_stage_keeps_texts_that_were_null_or_blank_already(spark):
     docs = documents(spark, odd_rows())
     assert rows(corpus_pipeline.strip_boilerplate(spark, docs, "")) == rows(docs)
