@@ -7,6 +7,7 @@ This is the tree of the log parser Drain (He et al., 2017), in a form that does
 3. Within a leaf, the tokens that a shape shares with others at the same position are constant. If enough of them
    are, the rest are variable fields, and the shape becomes a *template*, such as ``Posted by <*> in <*> about it``.
 4. Lines go whose shape or template occurs in enough documents.
+5. A line too short for step 3 may still have one variable field, as in ``Posted by <*>``, on stronger evidence.
 
 Everything runs as built-in Spark expressions. Lines travel as 64-bit hashes, and the texts are shuffled once.
 """
@@ -27,6 +28,9 @@ MIN_SIMILARITY = 0.7
 # Ordinary sentences of one length often agree in a few words by chance.
 MIN_CONSTANT_TOKENS = 5
 
+# A template with fewer constant tokens must therefore occur in this many documents.
+MIN_SHORT_DOCS = 10
+
 # What happens to a document depends on its text alone. The salt, from its id, spreads the copies of one text.
 _DOCUMENT = ["salt", "digest"]
 
@@ -41,6 +45,7 @@ def drop_recurring_lines(
     min_docs: int = MIN_DOCS,
     leading_tokens: int = LEADING_TOKENS,
     min_similarity: float = MIN_SIMILARITY,
+    min_short_docs: int = MIN_SHORT_DOCS,
 ) -> DataFrame:
     """Remove from ``text`` every line whose template occurs in ``min_docs`` or more documents; add ``dropped_lines``.
 
@@ -49,9 +54,14 @@ def drop_recurring_lines(
     than all emptied, and a line that repeats within one document counts once. A line with no letter outside its
     variable tokens must recur literally. A null text stays null, and a text may end up empty. Every row comes back
     once, also with a null or repeated ``doc_id``.
+
+    In a line of at most five tokens, one after the leading ones may vary, whatever ``min_similarity`` is. Its template
+    must occur in ``min_short_docs`` documents, filled in ``min_docs`` different ways.
     """
     keyed = docs.select(F.hash("doc_id").alias("salt"), F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
-    suspects = write_down(_in_busy_leaves(_parsed(keyed, leading_tokens), min_docs))
+    lines = write_down(_parsed(keyed, leading_tokens))
+    suspects = write_down(_in_busy_leaves(lines, min_docs))
+    short = write_down(_in_short_templates(suspects, lines, leading_tokens, min_docs, max(min_docs, min_short_docs)))
 
     # Both joins below read this one shuffle. The generator keeps Spark from narrowing it for one of them, and the
     # key stays outside the generator, or Spark would forget how the rows are partitioned.
@@ -65,6 +75,8 @@ def drop_recurring_lines(
     recurring = uses.groupBy("key").agg(F.countDistinct("digest").alias("docs")).where(f"docs >= {min_docs}")
     dropped = (
         attach(uses, F.col("key"), recurring.select("key"), "semi")
+        .select(*_DOCUMENT, "line_no")
+        .union(short)
         .groupBy(*_DOCUMENT)
         .agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
     )
@@ -88,8 +100,10 @@ def _shape(line: Column) -> Column:
 
 
 def _parsed(keyed: DataFrame, leading_tokens: int) -> DataFrame:
-    """Its document, ``line_no``, ``leaf`` and ``shape`` for every line that is not blank."""
+    """Its document, ``line_no``, ``leaf``, ``shape`` and, if short, ``fields`` for every line that is not blank."""
     token_count = "octet_length(shape) - octet_length(replace(shape, ' ', '')) + 1"
+    field = rf"struct(xxhash64({token_count}, place, token) AS field, token RLIKE r'\p{{L}}' AS has_letter)"
+    fields = f"transform(split(shape, ' '), (token, place) -> {field})"
     return (
         keyed.select(*_DOCUMENT, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
         .select(*_DOCUMENT, "line_no", F.explode(F.array(_shape(F.col("line")))).alias("shape"))
@@ -98,6 +112,7 @@ def _parsed(keyed: DataFrame, leading_tokens: int) -> DataFrame:
             *_DOCUMENT,
             "line_no",
             f"xxhash64({token_count}, substring_index(shape, ' ', {leading_tokens})) AS leaf",
+            f"IF({token_count} <= {MIN_CONSTANT_TOKENS}, {fields}, NULL) AS fields",
             "xxhash64(shape) AS shape",
         )
     )
@@ -105,11 +120,42 @@ def _parsed(keyed: DataFrame, leading_tokens: int) -> DataFrame:
 
 def _in_busy_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
     """The lines whose leaf has enough lines for anything in it to recur. Most prose is alone in its leaf."""
-    lines = write_down(lines)
     busy = lines.groupBy(F.col("leaf").alias("key")).count().where(f"count >= {min_docs}")
     return attach(lines, F.col("leaf"), busy.select("key"), "semi")
 
 
+def _in_short_templates(
+    suspects: DataFrame, lines: DataFrame, leading_tokens: int, min_shapes: int, min_docs: int
+) -> DataFrame:
+    """Its document and ``line_no`` for each short suspect that agrees with enough others in all but one position.
+
+    Common words meet by chance ever more often as a corpus grows. A template must therefore also account for at least
+    half of the shapes of its length that have its rarest constant token at that position.
+    """
+    constants = f"transform(slice(fields, {leading_tokens + 1}, size(fields)), open -> array_remove(fields, open))"
+    uses = (
+        suspects.where("fields IS NOT NULL")
+        .selectExpr(*_DOCUMENT, "line_no", "shape", f"explode({constants}) AS constants")
+        .where("array_contains(constants.has_letter, true)")
+        .withColumn("template", F.xxhash64("constants.field"))
+    )
+    recurring = (
+        uses.groupBy("template", "constants")
+        .agg(F.countDistinct("digest").alias("docs"), F.countDistinct("shape").alias("shapes"))
+        .where(f"docs >= {min_docs} AND shapes >= {min_shapes}")
+        .selectExpr("template", "shapes", "explode(constants.field) AS field")
+    )
+    fields = lines.selectExpr("shape", "explode(fields.field) AS key")
+    support = fields.groupBy("key").agg(F.countDistinct("shape").alias("support"))
+    templates = (
+        attach(recurring, F.col("field"), support, "inner")
+        .groupBy(F.col("template").alias("key"), "shapes")
+        .agg(F.min("support").alias("rarest"))
+        .where("2 * shapes >= rarest")
+    )
+    return attach(uses, F.col("template"), templates.select("key"), "semi").select(*_DOCUMENT, "line_no")
+
+
 def _shape_tokens(keyed: DataFrame, lines: DataFrame) -> DataFrame:
     """``leaf, shape, tokens`` for each distinct shape, read from one of the lines that have it."""
     wanted = (

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from footfall.llm.line_templates import drop_recurring_lines
-from tests.compare import ordered
+from tests.compare import ordered, rows
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 
 NAMES = ("ana", "bo", "chidi")
@@ -54,6 +54,25 @@ def test_a_line_goes_exactly_if_its_template_recurs(cleaned, case):
         assert found == [(expected, [1] if goes else [])]
 
 
+def test_a_short_line_with_one_variable_word_goes_if_many_documents_have_it(spark):
+    # The names and lines are made up for the test.
+    names = [f"{letter}ara" for letter in "bcdfghklmn"]
+    common = ("the", "of", "and", "to")
+    forms = ("Posted by {}", "Filed under {}", "Share this {} with friends")
+    boilerplate = [form.format(name) for form in forms for name in names]
+    others = [
+        *(f"We went to {name}" for name in names[1:]),
+        *(f"{first} {second} {name}" for first in common for second in common for name in names),
+        *(f"They saw {name} {name[::-1]}" for name in names),
+        *(f"1 2 {n}" for n in range(10)),
+        *(f"1 2 {name}" for name in names),
+        "\n".join(f"Sing along {name}" for name in names),
+    ]
+    docs = [(n, f"{prose(n, 12)}\n{line}") for n, line in enumerate(boilerplate + others)]
+    expected = [(n, prose(n, 12) if n < len(boilerplate) else text) for n, text in docs]
+    assert rows(drop_recurring_lines(documents(spark, docs)), "doc_id", "text") == ordered(expected)
+
+
 def test_copies_and_odd_rows_come_back_as_they_were(cleaned):
     others = [(row["doc_id"], row["text"]) for row in cleaned if (row["doc_id"] or 7000) >= 7000]
     assert ordered(others) == ordered([*COPIES, *odd_rows(), (7000, ""), (None, "")])
