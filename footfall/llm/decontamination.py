@@ -40,8 +40,8 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id, item_id, shared_shingles, item_shingles, containment`` for each document and item leaked into it.
 
-    Words are runs of letters and digits, whatever their case. A text of fewer words than a shingle is one shingle,
-    so such an item matches only a document of just those words. Null texts, and texts without a word, match nothing.
+    Words are runs of letters and digits, whatever their case. An item of fewer words than a shingle is one shingle,
+    and matches any document that has those words in a row. Null texts, and texts without a word, match nothing.
     Ids may be null, and repeated rows give one pair. Other columns are ignored.
     """
     leaks = _leaking_texts(docs, items, shingle_words, min_containment, max_broadcast_hashes)
@@ -110,18 +110,19 @@ def _remnants(outlines: DataFrame, sources: DataFrame) -> DataFrame:
 def _leaking_texts(docs: DataFrame, items: DataFrame, width: int, share: float, max_broadcast: int) -> DataFrame:
     """``document, item, shared_shingles, item_shingles``, with texts named by their digests."""
     items = write_down(
-        _shingled(items, "item", width)
-        .groupBy("item")
+        _shingled(items, "item", [width])
+        .groupBy("item", F.least("n_words", F.lit(width)).alias("width"))
         .agg(F.collect_set(F.struct("hash", "shingle")).alias("shingles"))
         .withColumn("item_shingles", F.size("shingles").cast("long"))
         .withColumn("required", F.expr(f"greatest(bigint(ceil(item_shingles * {share:f})), 1)"))
     )
-    candidates = write_down(_candidates(docs, _item_sketches(items), width, max_broadcast))
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [width]
+    candidates = write_down(_candidates(docs, _item_sketches(items), widths, max_broadcast))
 
     suspects = attach(docs.select("text"), text_key(), candidates.selectExpr("document AS key"), "semi").distinct()
     sought = candidates.join(items, "item").withColumn("shingle", F.explode("shingles.shingle")).drop("shingles")
     return (
-        sought.join(_shingled(suspects, "document", width), ["document", "shingle"], "semi")
+        sought.join(_shingled(suspects, "document", widths), ["document", "shingle"], "semi")
         .groupBy("document", "item", "item_shingles", "required")
         .agg(F.count("*").alias("shared_shingles"))
         .where("shared_shingles >= required")
@@ -143,13 +144,13 @@ def _item_sketches(items: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(docs: DataFrame, sketches: DataFrame, width: int, max_broadcast: int) -> DataFrame:
+def _candidates(docs: DataFrame, sketches: DataFrame, widths: list[int], max_broadcast: int) -> DataFrame:
     """The pairs of ``document`` and ``item`` whose sketches overlap enough for a leak."""
     partitions = sketches.groupBy("partition").agg(F.min("required"), F.max("hash"), F.count("*")).collect()
     ceiling = F.when(F.lit(False), 0)
     for _, required, highest, _ in sorted(partitions, key=lambda partition: -partition[2]):
         ceiling = ceiling.when(F.col("n_words") >= required, highest)
-    doc_sketches = _shingled(docs, "document", width).where(F.col("hash") <= ceiling)
+    doc_sketches = _shingled(docs, "document", widths).where(F.col("hash") <= ceiling)
     index = sketches.select("hash", "item", "min_hits")
     if sum(hashes for *_, hashes in partitions) <= max_broadcast:
         index = F.broadcast(index)
@@ -162,21 +163,23 @@ def _candidates(docs: DataFrame, sketches: DataFrame, width: int, max_broadcast:
     )
 
 
-def _shingled(rows: DataFrame, key: str, width: int) -> DataFrame:
+def _shingled(rows: DataFrame, key: str, widths: list[int]) -> DataFrame:
     """Each ``shingle`` of each text and its ``hash``, with the text's digest as ``key`` and its ``n_words``.
 
-    Shingles are taken from overlapping blocks of words, so no row carries a long text's words along.
+    Shingles of all ``widths`` are taken from overlapping blocks of words, so no row carries a long text's words along.
     """
+    widest = max(widths)
     # Upper case, unlike lower, also makes "ß" and "SS" equal.
     words = F.array_remove(F.split(F.upper("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
-    starts = f"sequence(1, greatest(size(words) - {width - 1}, 1), {_BLOCK_SHINGLES})"
-    blocks = f"transform({starts}, start -> slice(words, start, {_BLOCK_SHINGLES + width - 1}))"
-    members = ", ".join(f"get(block, start + {place})" for place in range(width))
+    starts = f"sequence(1, greatest(size(words) - {widest - 1}, 1), {_BLOCK_SHINGLES})"
+    blocks = f"transform({starts}, start -> slice(words, start, {_BLOCK_SHINGLES + widest - 1}))"
+    members = ", ".join(f"IF({place} < width, get(block, start + {place}), NULL)" for place in range(widest))
     return (
         # The generator keeps Spark from splitting the text again wherever the words are used.
         rows.select(F.inline(F.array(F.struct(text_key().alias(key), words.alias("words")))))
         .selectExpr(key, "size(words) AS n_words", "words")
         .selectExpr(key, "n_words", f"explode(IF(n_words > 0, {blocks}, NULL)) AS block")
-        .selectExpr("*", f"explode(sequence(0, greatest(size(block) - {width}, 0))) AS start")
+        .withColumn("width", F.explode(F.lit(widths)))
+        .selectExpr("*", "explode(sequence(0, greatest(size(block) - width, 0))) AS start")
         .selectExpr(key, "n_words", f"xxhash64({members}) AS hash", f"concat_ws(' ', {members}) AS shingle")
     )

@@ -30,14 +30,14 @@ def planted_documents() -> list[tuple]:
     return [*enumerate(texts), (None, ITEMS[7][1]), (40, texts[40]), *odd_rows()]
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").upper())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} if words else set()
 
 
 def all_pairs() -> list[tuple]:
     sought = [(item_id, own) for item_id, text in ITEMS + ODD_ITEMS if (own := shingles(text))]
-    held = [(doc_id, shingles(text)) for doc_id, text in planted_documents()]
+    held = [(doc_id, {s for n in range(1, 6) for s in shingles(text, n)}) for doc_id, text in planted_documents()]
     pairs = {(doc_id, item_id, len(own & found), len(own)) for doc_id, found in held for item_id, own in sought}
     return ordered((*pair, pair[2] / pair[3]) for pair in pairs if 5 * pair[2] >= 4 * pair[3])
 
@@ -58,12 +58,25 @@ def test_the_leaks_are_those_of_comparing_all_pairs(spark, settings, capsys, max
     assert rows(leaks) == expected
 
 
+def test_an_item_shorter_than_a_shingle_is_found_anywhere_in_a_longer_document(spark):
+    # The items and the documents are made up for the test.
+    items = [(1, "Zyx"), (2, "kiwi jazz"), (3, "wax vex quiz"), (4, "jay key wok yew"), (5, prose(5, 20))]
+    places = [(0, 300), (254, 300), (255, 300), (258, 0), (259, 0), (600, 0), (1, 0)]
+    planted = [(i, f"{prose(7, lead)} {item}, {prose(8, tail)}") for i, item in items[:4] for lead, tail in places]
+    texts = [text for _, text in planted] + ["jazz kiwi zyxw wax vex or quiz jay key wok", "kiwi"]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert rows(leaks) == ordered((n, item_id, 1, 1, 1.0) for n, (item_id, _) in enumerate(planted))
+
+
 def test_only_the_contaminated_row_goes_even_if_its_id_repeats(spark):
     clean = [(1, prose(1000, 40)), *odd_rows()]
     docs = documents(spark, [*clean, (1, f"So {ITEMS[6][1]}."), (None, ITEMS[6][1])])
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text") == ordered(clean)
+    # The very long text happens to hold the item of one word, and no other.
+    (holder,) = [row for row in clean if ITEMS[0][1] in (row[1] or "").split()]
+    assert rows(kept, "doc_id", "text") == ordered(row for row in clean if row != holder)
+    assert rows(drop_contaminated(docs, benchmark(spark, ITEMS[1:])), "doc_id", "text") == ordered(clean)
 
 
 @pytest.mark.parametrize(("docs", "items"), [([], ITEMS), (ITEMS, [])])
