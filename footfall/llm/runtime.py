@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +22,9 @@ ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerB
 
 _ARCHIVE = "footfall-library.zip"
 
+# Into how many parts a key's rows are split at each step of finding its first ones.
+_SALTS = (4096, 256, 16)
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python tasks import this library, and keep their batches small unless the session says otherwise."""
@@ -84,6 +87,19 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") ->
     return _unpack(joined, name, [column for column in facts.columns if column != "key"])
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, salt: Column) -> DataFrame:
+    """Each key's first ``count`` rows in ``order``, where one key may hold any share of the rows.
+
+    A plain window would get ``count`` rows of a key from every input partition. Here a key is first split by ``salt``
+    into many parts, and each later step takes the winners of only sixteen of those.
+    """
+    place = unused_name(rows)
+    for parts in (*([F.pmod(F.xxhash64(salt), salts)] for salts in _SALTS), []):
+        ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order)))
+        rows = ranked.where(F.col(place) <= count).drop(place)
+    return rows
+
+
 def text_key() -> Column:
     """A 128-bit digest of the column ``text``, by which copies are handled once. Null counts as empty."""
     return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit(""))))
