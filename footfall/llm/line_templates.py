@@ -9,6 +9,9 @@ This is the tree of the log parser Drain (He et al., 2017), in a form that does
 4. Lines go whose shape or template occurs in enough documents.
 5. A line too short for step 3 may still have one variable field, as in ``Posted by <*>``, on stronger evidence.
 
+Versions of one document share their content, not boilerplate. So the *near copies*, texts of which nearly all is also
+found in others, count as one document between them.
+
 Everything runs as built-in Spark expressions. Lines travel as 64-bit hashes, and the texts are shuffled once.
 """
 
@@ -31,6 +34,15 @@ MIN_CONSTANT_TOKENS = 5
 # A template with fewer constant tokens must therefore occur in this many documents.
 MIN_SHORT_DOCS = 10
 
+# A text is a near copy if this share of it lies in lines that begin or end, for so many tokens, like one of another
+# text. An edit seldom touches both ends of a line.
+MIN_COPIED_SHARE = 0.8
+END_TOKENS = 8
+
+# In a large family a few versions differ too much to be known as such. They must not empty all the others, so near
+# copies keep a line unless there is an unrelated document with it for every so many of them.
+COPIES_PER_DOCUMENT = 20
+
 # What happens to a document depends on its text alone. The salt, from its id, spreads the copies of one text.
 _DOCUMENT = ["salt", "digest"]
 
@@ -50,17 +62,19 @@ def drop_recurring_lines(
     """Remove from ``text`` every line whose template occurs in ``min_docs`` or more documents; add ``dropped_lines``.
 
     ``dropped_lines`` lists the numbers, from 0, that the removed lines had. All else in a text stays as it is, blank
-    lines too. Documents with the same text count as one, so that copies are left for document deduplication rather
+    lines too. Exact and near copies count as one, so that they are left whole for document deduplication rather
     than all emptied, and a line that repeats within one document counts once. A line with no letter outside its
-    variable tokens must recur literally. A null text stays null, and a text may end up empty. Every row comes back
-    once, also with a null or repeated ``doc_id``.
+    variable tokens must recur literally. A null text stays null, and a text of nothing but boilerplate ends up empty.
+    Every row comes back once, also with a null or repeated ``doc_id`` and a text of any length, and an empty table
+    gives no rows. An input column named ``dropped_lines`` is replaced.
 
     In a line of at most five tokens, one after the leading ones may vary, whatever ``min_similarity`` is. Its template
     must occur in ``min_short_docs`` documents, filled in ``min_docs`` different ways.
     """
     keyed = docs.select(F.hash("doc_id").alias("salt"), F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
     lines = write_down(_parsed(keyed, leading_tokens))
-    suspects = write_down(_in_busy_leaves(lines, min_docs))
+    suspects = _in_busy_leaves(lines.drop("opening", "ending", "length"), min_docs)
+    suspects = write_down(attach(suspects, F.col("digest"), write_down(_near_copies(lines))).fillna(False, "is_copy"))
     short = write_down(_in_short_templates(suspects, lines, leading_tokens, min_docs, max(min_docs, min_short_docs)))
 
     # Both joins below read this one shuffle. The generator keeps Spark from narrowing it for one of them, and the
@@ -69,14 +83,11 @@ def drop_recurring_lines(
     templates = _templates(_shape_tokens(keyed, suspects), min_similarity)
     uses = reused(
         attach(suspects, F.col("shape"), templates).selectExpr(
-            *_DOCUMENT, "line_no", "explode(array_compact(array(shape, template))) AS key"
+            *_DOCUMENT, "is_copy", "line_no", "explode(array_compact(array(shape, template))) AS key"
         )
     )
-    recurring = uses.groupBy("key").agg(F.countDistinct("digest").alias("docs")).where(f"docs >= {min_docs}")
     dropped = (
-        attach(uses, F.col("key"), recurring.select("key"), "semi")
-        .select(*_DOCUMENT, "line_no")
-        .union(short)
+        _recurring(uses.union(short), min_docs)
         .groupBy(*_DOCUMENT)
         .agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
     )
@@ -100,7 +111,7 @@ def _shape(line: Column) -> Column:
 
 
 def _parsed(keyed: DataFrame, leading_tokens: int) -> DataFrame:
-    """Its document, ``line_no``, ``leaf``, ``shape`` and, if short, ``fields`` for every line that is not blank."""
+    """Its document, ``line_no``, ``leaf``, ``shape``, ends and, if short, ``fields`` for every line with a token."""
     token_count = "octet_length(shape) - octet_length(replace(shape, ' ', '')) + 1"
     field = rf"struct(xxhash64({token_count}, place, token) AS field, token RLIKE r'\p{{L}}' AS has_letter)"
     fields = f"transform(split(shape, ' '), (token, place) -> {field})"
@@ -113,11 +124,39 @@ def _parsed(keyed: DataFrame, leading_tokens: int) -> DataFrame:
             "line_no",
             f"xxhash64({token_count}, substring_index(shape, ' ', {leading_tokens})) AS leaf",
             f"IF({token_count} <= {MIN_CONSTANT_TOKENS}, {fields}, NULL) AS fields",
+            f"xxhash64(substring_index(shape, ' ', {END_TOKENS})) AS opening",
+            f"xxhash64(substring_index(shape, ' ', {-END_TOKENS})) AS ending",
+            "octet_length(shape) AS length",
             "xxhash64(shape) AS shape",
         )
     )
 
 
+def _near_copies(lines: DataFrame) -> DataFrame:
+    """The digest, as ``key``, of each text that ``is_copy``."""
+    ends = lines.selectExpr("explode(array(opening, ending)) AS key", "hash(digest) AS text")
+    shared = write_down(ends.groupBy("key").agg(F.expr("min(text) != max(text) AS is_shared")).where("is_shared"))
+    marked = lines.select("digest", "length", "opening", "ending")
+    for end in ("opening", "ending"):
+        marked = attach(marked, F.col(end), shared.withColumnRenamed("is_shared", end))
+    copied_share = "sum(IF(opening OR ending, length, 0)) / sum(length)"
+    texts = marked.groupBy(F.col("digest").alias("key")).agg(F.expr(f"{copied_share} >= {MIN_COPIED_SHARE} AS is_copy"))
+    return texts.where("is_copy")
+
+
+def _recurring(uses: DataFrame, min_docs: int) -> DataFrame:
+    """The uses of those shapes and templates, named by ``key``, that enough unrelated documents have."""
+    keys = (
+        uses.select("key", "digest", "is_copy")
+        .distinct()
+        .groupBy("key")
+        .agg(F.count_if(~F.col("is_copy")).alias("unrelated"), F.count_if("is_copy").alias("copies"))
+        .where(f"unrelated + least(copies, 1) >= {min_docs}")
+        .selectExpr("key", f"unrelated * {COPIES_PER_DOCUMENT} >= copies AS goes_from_copies")
+    )
+    return attach(uses, F.col("key"), keys, "inner").where("goes_from_copies OR NOT is_copy")
+
+
 def _in_busy_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
     """The lines whose leaf has enough lines for anything in it to recur. Most prose is alone in its leaf."""
     busy = lines.groupBy(F.col("leaf").alias("key")).count().where(f"count >= {min_docs}")
@@ -127,7 +166,7 @@ def _in_busy_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
 def _in_short_templates(
     suspects: DataFrame, lines: DataFrame, leading_tokens: int, min_shapes: int, min_docs: int
 ) -> DataFrame:
-    """Its document and ``line_no`` for each short suspect that agrees with enough others in all but one position.
+    """The uses of the templates in which enough short suspects agree in all but one position.
 
     Common words meet by chance ever more often as a corpus grows. A template must therefore also account for at least
     half of the shapes of its length that have its rarest constant token at that position.
@@ -135,7 +174,7 @@ def _in_short_templates(
     constants = f"transform(slice(fields, {leading_tokens + 1}, size(fields)), open -> array_remove(fields, open))"
     uses = (
         suspects.where("fields IS NOT NULL")
-        .selectExpr(*_DOCUMENT, "line_no", "shape", f"explode({constants}) AS constants")
+        .selectExpr(*_DOCUMENT, "is_copy", "line_no", "shape", f"explode({constants}) AS constants")
         .where("array_contains(constants.has_letter, true)")
         .withColumn("template", F.xxhash64("constants.field"))
     )
@@ -153,7 +192,8 @@ def _in_short_templates(
         .agg(F.min("support").alias("rarest"))
         .where("2 * shapes >= rarest")
     )
-    return attach(uses, F.col("template"), templates.select("key"), "semi").select(*_DOCUMENT, "line_no")
+    found = attach(uses, F.col("template"), templates.select("key"), "semi")
+    return found.selectExpr(*_DOCUMENT, "is_copy", "line_no", "template AS key")
 
 
 def _shape_tokens(keyed: DataFrame, lines: DataFrame) -> DataFrame:

@@ -30,6 +30,19 @@ def speech(seed: int, words: int, letters: str) -> str:
     return " ".join(random.Random(seed).choices(prose(0, 300, letters).split(), k=words))
 
 
+def versions(seed: int, count: int, letters: str = A_TO_M) -> list[str]:
+    """A made-up article and near copies of it, which differ in line ends, in a date line, or in a word or two."""
+    chance, article = random.Random(seed), [speech(1000 * seed + n, 40 + n, letters) for n in range(10)]
+    texts = ["\n".join(article)]
+    for number in range(1, count):
+        lines = [line.split() for line in article]
+        words, place = chance.choice(lines), chance.randrange(40)
+        words[place : place + chance.randrange(2)] = prose(number, chance.randrange(3), letters).split()
+        ending = ("\n" * number, f"\nUpdated {number} March", "")[number % 3]
+        texts.append("\n".join(map(" ".join, lines)) + ending)
+    return texts
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows that begin with ``doc_id, text``, as documents that also have columns with clashing names."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENT.names, row, strict=False)) for row in rows], DOCUMENT)

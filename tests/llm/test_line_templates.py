@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from footfall.llm.line_templates import drop_recurring_lines
+from tests import by_hand
 from tests.compare import ordered, rows
-from tests.llm.corpus import CLASHING, documents, odd_rows, prose
+from tests.llm.corpus import CLASHING, documents, odd_rows, prose, versions
 
 NAMES = ("ana", "bo", "chidi")
 PASSAGE = prose(50, 80)
@@ -73,6 +76,62 @@ def test_a_short_line_with_one_variable_word_goes_if_many_documents_have_it(spar
     assert rows(drop_recurring_lines(documents(spark, docs)), "doc_id", "text") == ordered(expected)
 
 
+def test_families_of_near_copies_stay_whole_but_lose_a_footer_that_unrelated_documents_have(spark):
+    kept = [*versions(1, 3), *versions(2, 50), *(prose(3, 90) + "\n" * n for n in range(3))]
+    footed = [*versions(4, 30), prose(5, 40), prose(6, 40)]
+    docs = documents(spark, enumerate(kept + [f"{text}\nAll rights reserved." for text in footed]))
+    assert rows(drop_recurring_lines(docs), "doc_id", "text") == list(enumerate(kept + footed))
+
+
+def dropped_by_hand(texts: set[str]) -> dict[str, list[int]]:
+    """The rules for all but the short templates, with dictionaries in place of joins."""
+
+    def shape(line: str) -> tuple[str, ...]:
+        tokens = re.findall(r"\S+", line, re.ASCII)
+        masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
+        return tuple(masked if any(map(str.isalpha, "".join(masked))) else tokens)
+
+    def fields(tokens: tuple) -> list[tuple]:
+        return [(len(tokens), tokens[:2], *field) for field in enumerate(tokens)]
+
+    lines = {text: {n: own for n, line in enumerate(text.split("\n")) if (own := shape(line))} for text in texts}
+    shapes = {own for held in lines.values() for own in held.values()}
+    support = Counter(field for own in shapes for field in fields(own))
+
+    def keys(tokens: tuple) -> set:
+        ranked = sorted((support[field] for field in fields(tokens) if support[field] > 1), reverse=True)
+        bar = ranked[max(math.ceil(len(tokens) * 7 / 10), 5) - 1 :][:1]
+        return {tokens, *(frozenset(field for field in fields(tokens) if 2 * support[field] > least) for least in bar)}
+
+    ending_so, having = defaultdict(set), defaultdict(set)
+    for text, own in ((text, own) for text in texts for own in lines[text].values()):
+        for index, marks in ((ending_so, (own[:8], own[-8:])), (having, keys(own))):
+            for mark in marks:
+                index[mark].add(text)
+
+    def is_copy(text: str) -> bool:
+        held = lines[text].values()
+        sizes = [(len(" ".join(own).encode()), ending_so[own[:8]] | ending_so[own[-8:]]) for own in held]
+        return sum(size for size, holders in sizes if len(holders) > 1) >= 0.8 * sum(size for size, _ in sizes)
+
+    copies = set(filter(is_copy, texts))
+
+    def goes(key, text: str) -> bool:
+        unrelated, copied = len(having[key] - copies), len(having[key] & copies)
+        return unrelated + min(copied, 1) >= 3 and (text not in copies or 20 * unrelated >= copied)
+
+    return {text: [n for n, own in lines[text].items() if any(goes(key, text) for key in keys(own))] for text in texts}
+
+
+def test_the_sample_documents_lose_the_lines_that_a_plain_version_drops(spark, data_dir):
+    given = by_hand.table(data_dir, "documents")
+    dropped = dropped_by_hand({row["text"] or "" for row in given})
+    assert sum(map(len, dropped.values())) > 100
+    cleaned = drop_recurring_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    expected = [(row["doc_id"], dropped[row["text"] or ""]) for row in given]
+    assert rows(cleaned, "doc_id", "dropped_lines") == sorted(expected)
+
+
 def test_copies_and_odd_rows_come_back_as_they_were(cleaned):
     others = [(row["doc_id"], row["text"]) for row in cleaned if (row["doc_id"] or 7000) >= 7000]
     assert ordered(others) == ordered([*COPIES, *odd_rows(), (7000, ""), (None, "")])
