@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -15,6 +16,34 @@ MONTHS = "January February March April May June July August September October No
 
 # International calling codes of one and of two digits; all others have three.
 _COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+# The calling codes whose full national numbers usually have at least so many digits; for all others, eight.
+_CODES_BY_LENGTH = {
+    9: "27 31 33 34 40 41 46 48 49 56 61 84 212 254 351 353 380 420 421 966",
+    10: "1 7 44 52 54 55 57 58 63 86 90 91 92 98 234",
+}
+_NATIONAL_LENGTHS = {code: length for length, codes in _CODES_BY_LENGTH.items() for code in codes.split()}
+# The countries whose IBANs have so many characters. Those of others are told by their check digits alone.
+_COUNTRIES_BY_LENGTH = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+_IBAN_LENGTHS = {country: length for length, countries in _COUNTRIES_BY_LENGTH.items() for country in countries.split()}
+# The code points of accented Latin, of Greek and of Cyrillic letters.
+_SCRIPTS = ([*range(0xC0, 0x250), *range(0x1E00, 0x1F00)], range(0x370, 0x400), range(0x400, 0x530))
+# Blanks and hyphens that typesetters put within numbers, so that no line breaks there.
+_TYPESET = re.compile("[\u00a0\u2007\u2009\u202f]|([\u2010-\u2012])")
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials in which social security numbers are issued.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -22,18 +51,41 @@ _MONTH = "|".join([*MONTHS, *(month[:3] for month in MONTHS)])
 
 
 class Format(NamedTuple):
-    """A pattern for candidates, and the function that gives a candidate's image, or ``None`` if it is not valid."""
+    """A pattern for candidates, and the function that gives a candidate's image, or ``None`` if it is not valid.
+
+    A pattern for groups of any number may run on into the next word. ``readings`` gives the beginnings of a match that
+    can be the value.
+    """
 
     pattern: str
     permute: Callable[[str, Cipher], str | None]
+    readings: Callable[[str], Iterator[str]] = lambda found: iter([found])
+    has_checksum: bool = False
+
+
+def plainly(text: str) -> str:
+    """The text, at the same length, with ordinary spaces and hyphens for the typeset ones."""
+    return _TYPESET.sub(lambda found: "-" if found[1] else " ", text)
+
+
+def permute(kind: str, value: str, cipher: Cipher) -> tuple[str, str] | None:
+    """A valid value's image, with the value's own spaces and hyphens, and the kind as which it is restored."""
+    plain = plainly(value)
+    image = _spelled_out_date(plain, cipher) if kind == SPELLED_OUT_DATE else FORMATS[kind].permute(plain, cipher)
+    if image is None:
+        return None
+    if kind == "date" and "May" in image and re.search("[a-z]{3}", plain):
+        kind = SPELLED_OUT_DATE
+    return _in_layout(image, "[ -]", (own for own, seen in zip(value, plain, strict=True) if seen in " -")), kind
 
 
 def _card(value: str, cipher: Cipher) -> str | None:
-    """Keeps the first digit, which tells the card's network, and a valid Luhn check digit."""
+    """Keeps the first digit or two, which tell the card's network, and a valid Luhn check digit."""
     number = _digits(value)
     if _luhn_digit(number[:-1]) != number[-1]:
         return None
-    body = number[0] + _permute_characters(number[1:-1], cipher, f"card {number[0]}")
+    network = number[: 2 if number[0] == "2" else 1]
+    body = network + _permute_characters(number[len(network) : -1], cipher, f"card {network}")
     return _in_layout(value, r"\d", body + _luhn_digit(body))
 
 
@@ -46,6 +98,27 @@ def _iban(value: str, cipher: Cipher) -> str | None:
     return _in_layout(value, r"\w", country + _iban_check(country, account) + account)
 
 
+def _iban_readings(found: str) -> Iterator[str]:
+    """Those of the country's length if there are any, and otherwise all."""
+    readings = list(_up_to_each_blank(found))
+    return iter([own for own in readings if len(own.replace(" ", "")) == _IBAN_LENGTHS.get(found[:2])] or readings)
+
+
+def _phone_readings(found: str) -> Iterator[str]:
+    """An international number ends at a blank, at the latest once it is as long as its country's usually are."""
+    country = _COUNTRY_CODE.match(_digits(found))[0]
+    for reading in _up_to_each_blank(found) if found.startswith("+") else [found]:
+        length = len(_digits(reading.replace("(0)", "")))
+        if length >= 8 and reading[-1].isdigit():
+            yield reading
+            if length - len(country) >= _NATIONAL_LENGTHS.get(country, 8):
+                return
+
+
+def _up_to_each_blank(found: str) -> Iterator[str]:
+    return (found[: word.end()] for word in re.finditer(r"\S+", found))
+
+
 def _phone(value: str, cipher: Cipher) -> str:
     """Keeps the country code. A North American number has the same image with and without it."""
     number = _digits(value)
@@ -76,8 +149,8 @@ def _email(value: str, cipher: Cipher) -> str:
     return f"{_permute_characters(mailbox, cipher, f'email {domain.lower()}')}@{domain}"
 
 
-def _date(value: str, cipher: Cipher) -> str | None:
-    """Keeps the notation. One day has the same image in every notation."""
+def _date(value: str, cipher: Cipher, spells_out: bool = False) -> str | None:
+    """Keeps the notation, taking "May" for a short name. One day has the same image in every notation."""
     parts = re.findall(r"\w+", value)
     order = _field_order(value, parts)
     fields = {
@@ -93,14 +166,19 @@ def _date(value: str, cipher: Cipher) -> str | None:
         return _spelling(FIRST_DATE + timedelta(offset)) == _spelling(day)
 
     image = FIRST_DATE + timedelta(cipher.number((day - FIRST_DATE).days, (END_DATE - FIRST_DATE).days, "date", alike))
-    name = MONTHS[image.month - 1]
+    name = MONTHS[image.month - 1][: None if spells_out or re.search("[a-z]{3}", value) else 3]
     written = [
-        f"{getattr(image, field):0{len(part)}}" if part.isdigit() else name if part in MONTHS else name[:3]
+        f"{getattr(image, field):0{len(part)}}" if part.isdigit() else name
         for field, part in zip(order, parts, strict=True)
     ]
     return _in_layout(value, r"\w+", written)
 
 
+# Where a month's full name has become "May", the span's kind says that it was not a short one.
+SPELLED_OUT_DATE = "spelled_out_date"
+_spelled_out_date = partial(_date, spells_out=True)
+
+
 def _field_order(value: str, parts: list[str]) -> tuple[str, str, str]:
     """With slashes the month comes first where it can; with dots and hyphens the day does."""
     if parts[0].isdigit() and len(parts[0]) == 4:
@@ -115,15 +193,24 @@ def _field_order(value: str, parts: list[str]) -> tuple[str, str, str]:
 def _spelling(day: date) -> tuple[bool, ...]:
     """What a date must share with its image for every notation to read back the same way.
 
-    That is the width of day and month, whether the day could be a month, and whether the month has a short name.
+    That is the width of day and month, and whether the day could be a month.
     """
-    return day.day < 10, day.month < 10, day.day <= 12, day.month == 5
+    return day.day < 10, day.month < 10, day.day <= 12
+
+
+def _alphabets() -> Iterator[str]:
+    yield from (digits, ascii_lowercase, ascii_uppercase)
+    for script in _SCRIPTS:
+        lower = "".join(letter for letter in map(chr, script) if letter.upper() != letter == letter.upper().lower())
+        yield from (lower, lower.upper())
+
+
+_ALPHABET_OF = {character: alphabet for alphabet in _alphabets() for character in alphabet}
 
 
 def _permute_characters(text: str, cipher: Cipher, tweak: str) -> str:
-    """Digits stay digits and ASCII letters keep their case. Other characters stay as they are."""
-    classes = (digits, ascii_lowercase, ascii_uppercase)
-    alphabets = [next((members for members in classes if character in members), character) for character in text]
+    """Digits stay digits, and letters keep their script and case. Other characters stay as they are."""
+    alphabets = [_ALPHABET_OF.get(character, character) for character in text]
     return "".join(cipher.symbols(text, alphabets, tweak))
 
 
@@ -150,16 +237,31 @@ def _alone(pattern: str) -> str:
     return rf"(?<!\w)(?<!\d\.)(?:{pattern})(?!\w|\.\d)"
 
 
+_LETTER = r"\w\u00c0-\u024f\u0300-\u052f\u1e00-\u1eff"
+_FIRST_GROUP = r"(?<!\d[-/])(?:2[2-7]|[3-9]\d)\d\d"
 _YEAR = r"(?:19|20)\d\d"
 _NUMERIC_DATES = "|".join(
     rf"{_YEAR}{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}{_YEAR}" for mark in ("-", "/", r"\.")
 )
 
-# To be matched as ASCII. Where several start at the same place, the first valid one counts.
+# To be matched as ASCII.
 FORMATS = {
-    "email": Format(r"(?<![\w.%+-])[\w%+-][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,16}[A-Za-z]{2,}", _email),
-    "iban": Format(_alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
-    "card": Format(_alone(r"4\d{12}|\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
+    "email": Format(
+        rf"(?<![{_LETTER}.%+-])[{_LETTER}%+-][{_LETTER}.%+-]{{0,63}}+"
+        rf"@(?:[{_LETTER}-]{{1,63}}+\.){{1,16}}(?!\d)[{_LETTER}]{{2,}}",
+        _email,
+    ),
+    "iban": Format(
+        _alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"),
+        _iban,
+        _iban_readings,
+        has_checksum=True,
+    ),
+    "card": Format(
+        _alone(rf"4\d{{12}}|\d{{14,19}}|{_FIRST_GROUP}(?:(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}})"),
+        _card,
+        has_checksum=True,
+    ),
     "ssn": Format(_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": Format(_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     "date": Format(
@@ -168,6 +270,8 @@ FORMATS = {
         _date,
     ),
     "phone": Format(
-        _alone(r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}"), _phone
+        _alone(r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}"),
+        _phone,
+        _phone_readings,
     ),
 }

@@ -9,12 +9,13 @@ linked across documents and runs, and different ones never merge, without any lo
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from footfall.llm.feistel import Cipher
-from footfall.llm.personal_formats import FORMATS
+from footfall.llm.personal_formats import FORMATS, permute, plainly
 from footfall.llm.runtime import map_texts
 
 SPANS = "pii_spans array<struct<kind: string, start: int, end: int>>"
@@ -31,8 +32,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal values in ``text``, and add ``pii_spans``: their kinds and places in the new text.
 
     Places count code points from 0, and the end is exclusive. A text without such values, an empty one and a null one
-    stay as they are, with no spans. Rows are handled one by one, so repeats and other columns do not matter. Anyone
-    who has ``key`` can undo the replacement.
+    stay as they are, with no spans. Rows are handled one by one, in time proportional to their length, so repeats,
+    very long texts and empty tables need no care. An input column named ``pii_spans`` is replaced. Anyone who has
+    ``key`` can undo the replacement.
     """
     cipher = Cipher(key)
     return map_texts(docs, "text", f"text string, {SPANS}", lambda text: pseudonymize_text(text, cipher))
@@ -44,7 +46,7 @@ def restore(docs: DataFrame, key: bytes) -> DataFrame:
 
     def undo(text: str | None, spans: list[dict] | None) -> tuple[str | None]:
         places = ((span["kind"], span["start"], span["end"]) for span in spans or ())
-        images = ((kind, start, end, FORMATS[kind].permute(text[start:end], cipher)) for kind, start, end in places)
+        images = ((kind, start, end, permute(kind, text[start:end], cipher)[0]) for kind, start, end in places)
         return _splice(text, images)[:1]
 
     return map_texts(docs, "text", "text string", undo, "pii_spans").drop("pii_spans")
@@ -56,18 +58,36 @@ def pseudonymize_text(text: str | None, cipher: Cipher) -> tuple[str | None, lis
 
 
 def _images(text: str, cipher: Cipher) -> Iterator[tuple[str, int, int, str]]:
-    """Kind, start, end and pseudonym of each valid value, from left to right."""
-    position = 0
-    for clue in _CLUE.finditer(text):
+    """Kind, start, end and pseudonym of each value, from left to right.
+
+    Numbers in a row can be read in several ways. Of the valid readings, those are taken that cover the most characters
+    without overlapping, where a character under a checksum counts double.
+    """
+    readings = sorted(_readings(text, cipher), key=lambda reading: reading[2])
+    ends, best = [end for _, _, end, _ in readings], [0]
+    for kind, start, end, _ in readings:
+        weight = 2 if kind in FORMATS and FORMATS[kind].has_checksum else 1
+        best.append(max(best[-1], best[bisect_right(ends, start)] + weight * (end - start)))
+    chosen, count = [], len(readings)
+    while count:
+        if best[count] == best[count - 1]:
+            count -= 1
+        else:
+            chosen.append(readings[count - 1])
+            count = bisect_right(ends, chosen[-1][1])
+    return reversed(chosen)
+
+
+def _readings(text: str, cipher: Cipher) -> Iterator[tuple[str, int, int, str]]:
+    plain, position = text if text.isascii() else plainly(text), 0
+    for clue in _CLUE.finditer(plain):
         position = max(position, clue.start() - _LEAD)
-        while candidate := _CANDIDATE.search(text, position, clue.end()):
-            position = candidate.start() + 1
+        while candidate := _CANDIDATE.search(plain, position, clue.end()):
+            start, position = candidate.start(), candidate.start() + 1
             for kind, pattern in _PATTERNS.items():
-                found = pattern.match(text, candidate.start())
-                if found and (image := FORMATS[kind].permute(found[0], cipher)):
-                    yield kind, found.start(), found.end(), image
-                    position = found.end()
-                    break
+                for reading in FORMATS[kind].readings(found[0]) if (found := pattern.match(plain, start)) else ():
+                    if replacement := permute(kind, text[start : start + len(reading)], cipher):
+                        yield replacement[1], start, start + len(reading), replacement[0]
 
 
 def _splice(text: str | None, images: Iterator[tuple[str, int, int, str]]) -> tuple[str | None, list]:

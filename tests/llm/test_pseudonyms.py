@@ -14,8 +14,14 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 KEY = b"test key"
 VALUES = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4222222222222"],
-    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    "card": [
+        *("4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4222222222222"),
+        *("4111\xa01111\xa01111\u202f1111", "2223 0000 4840 0011"),
+    ],
+    "iban": [
+        *("DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"),
+        *("BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"),
+    ],
     "ssn": ["078-05-1120"],
     "phone": [
         *("+1 (136) 555-7479", "(202) 555-0143", "202.555.0143", "1-202-555-0143"),
@@ -79,6 +85,29 @@ def test_values_side_by_side_and_after_a_false_start_are_all_found():
     assert [kind for kind, _, _ in spans] == "card phone card ipv4 email".split() * 300
 
 
+def test_a_value_has_one_pseudonym_beside_any_word_number_or_other_value():
+    images = {value: pseudonym(value) for values in VALUES.values() for value in values}
+    words = ("IBAN", "BIC GKCCBEBB", "EUR", "24 hours", "7", "2024", "REF1", "é")
+    for value, image in images.items():
+        for other, other_image in [*images.items(), *zip(words, words, strict=True)]:
+            assert pseudonym(f"{value} {other}") == f"{image} {other_image}"
+            assert pseudonym(f"{other} {value}") == f"{other_image} {image}"
+
+
+@pytest.mark.parametrize("address", ["josé@example.com", "müller@example.de", "Иван@пример.example"])
+def test_a_mailbox_with_other_letters_is_permuted_whole(address):
+    images = [pseudonym(address, bytes([key])) for key in range(1, 9)]
+    assert all(len({image[place] for image in images}) > 1 for place in range(address.index("@")))
+    assert pseudonymize_text(images[0], Cipher(b"\1", backwards=True)) == (address, [("email", 0, len(address))])
+
+
+def test_may_is_not_given_away_and_every_spelling_is_restored(spark):
+    assert len({pseudonym(f"{year}-05-20")[5:7] for year in range(1950, 2000)}) > 5
+    days = [date(1990, 1, 1) + timedelta(7 * n) for n in range(200)]
+    docs = documents(spark, [(1, "; ".join(day.strftime(form) for day in days for form in ("%d %b %Y", "%B %d, %Y")))])
+    assert rows(restore(pseudonymize(docs, KEY), KEY)) == rows(docs)
+
+
 @pytest.mark.parametrize("with_rows", [True, False])
 def test_documents_make_the_round_trip(spark, with_rows):
     personal = [(number, " and\n".join(values)) for number, values in enumerate(VALUES.values())] * with_rows
