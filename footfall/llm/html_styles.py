@@ -1,10 +1,12 @@
-"""How an element is displayed: by the browser's defaults, the page's simple style rules and its own attributes."""
+"""How an element is displayed: by the browser's defaults, the page's rules for a screen and its own attributes."""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from operator import eq, ge, gt, le, lt
+from typing import NamedTuple
 
 from footfall.llm.html_tree import BLOCKS, TABLE_PARTS, Element, tags
 
@@ -16,49 +18,129 @@ PREFORMATTED = tags("pre textarea xmp")
 
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]++)\s*+(!\s*important)?", re.I)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_SIMPLE_SELECTOR = re.compile(r"[\w-]*+(?:[.#][\w-]++)?")
-_INLINE = 1000
+_PART = re.compile(r"""[.#]?[\w-]++|\[[\w-]++(?:=["']?[\w-]*+["']?)?\]|\*""")
+_FEATURE = re.compile(r"\( ?(min-|max-)?(width|height) ?(:|[<>]?=?) ?(\d{1,9}(?:\.\d+)?)(px|r?em)? ?\)")
+_COMPARISONS = {"min-:": ge, "max-:": le, ":": eq, "=": eq, ">=": ge, "<=": le, ">": gt, "<": lt}
+_INHERITED = ("visibility", "white-space")
+
+# The screen that pages are laid out for, in pixels, and the pixels of its em.
+SCREEN, EM = dict(width=1280, height=800), 16
+
+# What an element's own style, and an id, class, attribute or tag in a selector, weigh in the cascade.
+_INLINE, _SPECIFICITY = 10**9, {"#": 10**6, ".": 10**3, "[": 10**3, "*": 0}
+
+
+class Style(NamedTuple):
+    """An element's properties, and the numbers of the selector steps that it, or it and its ancestors, match."""
+
+    properties: dict[str, str]
+    own_steps: frozenset[int] = frozenset()
+    steps_above: frozenset[int] = frozenset()
+
+
+class _Step(NamedTuple):
+    """What a selector asks of one element, and how that is tied to the step before. The last has the declarations."""
+
+    number: int
+    marks: frozenset[str]
+    combinator: str | None
+    declarations: dict
 
 
 class Styles:
-    """The rules of a page's style sheets that select by a tag, a class or an id, outside any at-rule.
+    """The rules of a page's style sheets that apply on a screen.
 
-    Other rules are ignored, which errs towards keeping text.
+    Selectors may name tags, classes, ids and attributes, of an element and of its parents or ancestors. Rules with
+    other selectors, such as states and siblings, are ignored.
     """
 
-    def __init__(self, sheets: Iterable[str]):
-        self._rules: dict[str, dict[tuple[str, bool], tuple]] = defaultdict(dict)
-        depth, selectors, content = 0, "", ""
-        for order, part in enumerate(re.split("([{}])", "".join(_COMMENT.sub("", sheet) for sheet in sheets))):
-            if part == "{":
-                depth, selectors = depth + 1, "" if depth else content.rpartition(";")[2]
-            elif part == "}":
-                self._add(selectors, content, order)
-                depth, selectors = max(depth - 1, 0), ""
-            else:
-                content = part
+    def __init__(self, sheets: Iterable[Element]):
+        self._steps: dict[str, list[_Step]] = defaultdict(list)
+        self._selectors: dict[str, dict] = {}
+        self._n_steps = self._n_rules = 0
+        for sheet in sheets:
+            if is_for_screen(sheet.attributes.get("media", "")):
+                self._read(_COMMENT.sub("", "".join(sheet.children)))
 
-    def of(self, element: Element) -> dict[str, str]:
-        """The element's ``display``, and its ``visibility`` and ``white-space`` unless it inherits them."""
+    def of(self, element: Element, parent: Style) -> Style:
+        """The element's ``display``, and its ``visibility`` and ``white-space`` if it has or inherits them."""
         tag, attributes = element.tag, element.attributes
-        style = {"display": "block" if tag in BLOCKS or tag in TABLE_PARTS else "inline"}
+        style = {name: parent.properties[name] for name in _INHERITED if name in parent.properties}
+        style["display"] = "block" if tag in BLOCKS or tag in TABLE_PARTS else "inline"
         if tag in PREFORMATTED:
             style["white-space"] = "pre"
-        if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
+        if "hidden" in attributes or tag in NEVER_SHOWN or tag == "dialog" and "open" not in attributes:
             style["display"] = "none"
-        if self._rules or "style" in attributes:
-            marks = ["", f"#{attributes.get('id')}", *(f".{name}" for name in attributes.get("class", "").split())]
-            matching = (self._rules.get(prefix + mark, {}) for prefix in ("", tag) for mark in marks)
-            cascade = [rule for rules in matching for rule in rules.values()]
-            cascade += _declarations(attributes.get("style", ""), _INLINE, 0).values()
-            style.update(declaration for _, declaration in sorted(cascade))
-        return {"display": "none"} if tag in NEVER_SHOWN else style
-
-    def _add(self, selectors: str, block: str, order: int) -> None:
-        for selector in map(str.strip, selectors.split(",") if _DECLARATION.search(block) else ()):
-            if selector and _SIMPLE_SELECTOR.fullmatch(selector):
-                specificity = 100 * ("#" in selector) + 10 * ("." in selector) + selector[0].isalpha()
-                self._rules[selector].update(_declarations(block, specificity, order))
+        if tag in NEVER_SHOWN or not (self._steps or "style" in attributes):
+            return Style(style)
+
+        marks = {"*", tag, f"#{attributes.get('id')}", *(f".{name}" for name in attributes.get("class", "").split())}
+        marks.update(mark for name, value in attributes.items() for mark in (f"[{name}]", f"[{name}={value}]"))
+        before = {">": parent.own_steps, " ": parent.steps_above}
+        candidates = (step for mark in marks for step in self._steps.get(mark, ()) if step.marks <= marks)
+        matched = [step for step in candidates if not step.combinator or step.number - 1 in before[step.combinator]]
+        cascade = [rule for step in matched for rule in step.declarations.values()]
+        cascade += _declarations(attributes.get("style", ""), _INLINE, 0).values()
+        style.update(declaration for _, declaration in sorted(cascade))
+        own = frozenset(step.number for step in matched if not step.declarations)
+        return Style(style, own, parent.steps_above if own <= parent.steps_above else parent.steps_above | own)
+
+    def _read(self, sheet: str) -> None:
+        # For each open block, what stands before its brace if the block applies, and otherwise None.
+        preludes: list[str | None] = ["@media"]
+        content = ""
+        for part in re.split("([{}])", sheet):
+            if part == "{":
+                prelude = content.rpartition(";")[2].strip()
+                preludes.append(prelude if (preludes[-1] or "").startswith("@") and _applies(prelude) else None)
+            elif part != "}":
+                content = part
+            elif len(preludes) > 1 and (selectors := preludes.pop()) and _DECLARATION.search(content):
+                self._n_rules += 1
+                for selector in selectors.split(",") if "(" not in selectors else _outside_brackets(selectors):
+                    self._add(selector.replace(">", " > ").split(), content)
+
+    def _add(self, words: list[str], block: str) -> None:
+        if not words or ">" in (words[0], words[-1]) or any(_PART.sub("", word) for word in words if word != ">"):
+            return
+        compounds = [(before, _marks(word)) for before, word in zip([None, *words], words, strict=False) if word != ">"]
+        if (selector := " ".join(words)) not in self._selectors:
+            for before, marks in compounds:
+                step = _Step(self._n_steps, frozenset(marks), before if before in (None, ">") else " ", {})
+                self._steps[marks[-1]].append(step)
+                self._selectors[selector], self._n_steps = step.declarations, self._n_steps + 1
+        specificity = sum(_SPECIFICITY.get(mark[0], 1) for _, marks in compounds for mark in marks)
+        self._selectors[selector].update(_declarations(block, specificity, self._n_rules))
+
+
+def is_for_screen(media: str) -> bool:
+    """Whether one of a list of media queries holds. Of the features, only width and height can."""
+
+    def holds(term: str) -> bool:
+        if not (feature := _FEATURE.fullmatch(term)):
+            return term in ("", "all", "screen")
+        bound, side, sign, number, unit = feature.groups("")
+        compare = _COMPARISONS.get(bound + sign)
+        return bool(compare) and compare(SCREEN[side], float(number) * (EM if unit.endswith("em") else 1))
+
+    queries = (" ".join(query.split()).removeprefix("only ") for query in media.lower().split(","))
+    return any(own.startswith("not ") != all(map(holds, own.removeprefix("not ").split(" and "))) for own in queries)
+
+
+def _applies(prelude: str) -> bool:
+    if not (at_rule := re.match(r"@([\w-]*)\s*(.*)", prelude.lower(), re.DOTALL)):
+        return True
+    name, condition = at_rule.groups()
+    return is_for_screen(condition) if name == "media" else name in ("layer", "supports") and condition[:4] != "not "
+
+
+def _outside_brackets(selectors: str) -> list[str]:
+    """The selectors of a list in which a comma may also lie within brackets, as in ``:is(a, b)``."""
+    return re.sub(r"\([^)]*+\)?", "()", selectors).split(",")
+
+
+def _marks(compound: str) -> list[str]:
+    return [part.lower() if part[0].isalpha() else re.sub("[\"']", "", part) for part in _PART.findall(compound)]
 
 
 def _declarations(block: str, specificity: int, order: int) -> dict[tuple[str, bool], tuple]:

@@ -9,7 +9,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
-from footfall.llm.html_styles import Styles
+from footfall.llm.html_styles import Style, Styles
 from footfall.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, descendants, parse, tags
 from footfall.llm.runtime import map_texts
 
@@ -18,44 +18,68 @@ SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table")
 INDENTED = tags("blockquote dd")
 BULLET, INDENT, COLUMN_GAP = "* ", "  ", "  "
 
-# Columns are padded to this width and this far right at most. Longer cells stick out, and nothing is cut.
-MAX_COLUMN_WIDTH, MAX_ALIGNED_COLUMNS = 80, 64
+# Blanks indent and align text up to this far from the left. Without a bound, a small page could ask for gigabytes.
+PAGE_WIDTH = 2000
+
+# The HTML standard takes any larger colspan for this one.
+_MAX_COLSPAN = 1000
 
 _BLANKS = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_INHERITED = ("visibility", "white-space")
+
+# Laying an element out yields the work on each of its children, which is finished before it goes on.
+type _Work = Iterator[_Work]
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, page_width: int | None = PAGE_WIDTH) -> DataFrame:
     """Add the ``title`` and all visible ``text`` of each page's ``html``, navigation and footers included.
 
     Paragraphs and headings are set off by blank lines, list items get markers and indentation, and table cells
-    line up in columns. Broken markup is repaired, never refused. A null page gives null text, one that shows
-    nothing gives empty text, and one without a title a null title. Rows are handled one by one, so repeats and
-    other columns do not matter.
+    line up in columns. Beyond ``page_width`` nothing is padded, and nothing cut; ``None`` aligns exactly at any width.
+    Broken markup is repaired, never refused, and pages may be of any length and depth. A null page gives null text, one
+    that shows nothing gives empty text, and one without a title a null title. Rows are handled one by one, so repeats
+    and empty tables need no care. Input columns named ``title`` or ``text`` are replaced.
     """
-    return map_texts(pages, "html", "title string, text string", render)
+    return map_texts(pages, "html", "title string, text string", lambda html: render(html, page_width))
 
 
-def render(html: str | None) -> tuple[str | None, str | None]:
+def render(html: str | None, page_width: int | None = PAGE_WIDTH) -> tuple[str | None, str | None]:
     """The title and the text of one page."""
     if html is None:
         return None, None
-    body, raw = parse(html), {"style": [], "title": []}
-    for element in descendants(body):
-        if element.tag in raw:
-            raw[element.tag].append("".join(element.children))
-    layout = _Layout(Styles(raw["style"]))
-    layout.contents(body, {})
-    return " ".join(raw["title"][0].split()) if raw["title"] else None, "\n".join(layout.page.finish())
+    root = parse(html)
+    styles = Styles(element for element in descendants(root, tags("template")) if element.tag == "style")
+    layout = _Layout(styles, page_width)
+    # A stack of its own, where recursion would limit the depth of a page.
+    unfinished = [layout.contents(Element("", children=[root]), Style({}))]
+    while unfinished:
+        if (work := next(unfinished[-1], None)) is None:
+            unfinished.pop()
+        else:
+            unfinished.append(work)
+    titles = (element for element in descendants(root, tags("svg template")) if element.tag == "title")
+    return next((" ".join("".join(title.children).split()) for title in titles), None), "\n".join(layout.page.finish())
 
 
 class _Page:
     """Lines of text. Breaks and spaces are written only once text follows, so neighbouring ones collapse."""
 
-    def __init__(self):
+    def __init__(self, width: int | None):
+        self.width = width
         self.lines: list[list[str]] = []
-        self.margins: list[str] = []
         self._breaks, self._space = 1, False
+        # Where the text of each open block starts, and the margins that no line has shown yet.
+        self._indents, self._markers = [0], []
+
+    def indent(self, margin: str) -> None:
+        self._indents.append(self._indents[-1] + len(margin))
+        self._markers.append(margin)
+
+    def dedent(self) -> None:
+        self._indents.pop()
+        del self._markers[-1:]
+
+    def padding(self, columns: int) -> int:
+        return columns if self.width is None else min(columns, self.width)
 
     def block(self, breaks: int) -> None:
         self._breaks = max(self._breaks, breaks)
@@ -76,6 +100,11 @@ class _Page:
                 self._append(line.strip(" "))
                 self._space |= line.endswith(" ")
 
+    def paste(self, lines: list[str]) -> None:
+        """Add lines that are laid out already as one piece, so that nested tables do not handle each line again."""
+        self.block(1)
+        self._append(("\n" + " " * self.padding(self._indents[-1])).join(filter(None, lines)))
+
     def finish(self) -> list[str]:
         text = "\n".join("".join(parts).replace("\xa0", " ").rstrip(" ") for parts in self.lines).strip("\n")
         return text.split("\n") if text else []
@@ -84,9 +113,10 @@ class _Page:
         if not text:
             return
         if self._breaks:
-            self.lines += [[] for _ in range(self._breaks - 1)] + [["".join(self.margins)]]
+            margin = " " * self.padding(self._indents[-1 - len(self._markers)])
+            self.lines += [[] for _ in range(self._breaks - 1)] + [[margin, *self._markers]]
             # A list item's marker stands on its first line only.
-            self.margins = [" " * len(margin) for margin in self.margins]
+            self._markers = []
         elif self._space:
             self.lines[-1].append(" ")
         self.lines[-1].append(text)
@@ -94,53 +124,56 @@ class _Page:
 
 
 class _Layout:
-    def __init__(self, styles: Styles):
-        self.styles, self.page = styles, _Page()
+    def __init__(self, styles: Styles, page_width: int | None):
+        self.styles, self.page = styles, _Page(page_width)
         # For each open list the number of its next item, or None if it has bullets.
         self._numbers: list[int | None] = []
 
-    def contents(self, element: Element, style: dict[str, str]) -> None:
+    def contents(self, element: Element, style: Style) -> _Work:
         for child, child_style in self._displayed(element, style):
-            self._node(child, child_style)
+            if work := self._node(child, child_style):
+                yield work
 
-    def _displayed(self, element: Element, style: dict[str, str]) -> Iterator[tuple[Element | str, dict[str, str]]]:
-        inherited = {name: style[name] for name in _INHERITED if name in style}
+    def _displayed(self, element: Element, style: Style) -> Iterator[tuple[Element | str, Style]]:
         collapsed = element.tag == "details" and "open" not in element.attributes
         for child in element.children:
             if isinstance(child, str):
-                if not collapsed and style.get("visibility") not in ("hidden", "collapse"):
+                if not collapsed and style.properties.get("visibility") not in ("hidden", "collapse"):
                     yield child, style
-            elif (not collapsed or child.tag == "summary") and (own := self.styles.of(child))["display"] != "none":
-                yield child, inherited | own
+            elif not collapsed or child.tag == "summary":
+                if (own := self.styles.of(child, style)).properties["display"] != "none":
+                    yield child, own
 
-    def _node(self, node: Element | str, style: dict[str, str]) -> None:
+    def _node(self, node: Element | str, style: Style) -> _Work | None:
         if isinstance(node, str):
-            self.page.write(node, style.get("white-space", "normal"))
-        elif node.tag == "br":
-            self.page.line_break()
-        elif node.tag in ("button", "option"):
-            self.page.write(" ")
-            self.contents(node, style)
-            self.page.write(" ")
-        elif style["display"].startswith(("inline", "contents")) and node.tag != "table":
-            self.contents(node, style)
-        else:
-            self._block(node, style)
-
-    def _block(self, element: Element, style: dict[str, str]) -> None:
+            return self.page.write(node, style.properties.get("white-space", "normal"))
+        if node.tag == "br":
+            return self.page.line_break()
+        if node.tag in ("button", "option"):
+            return self._set_apart(node, style)
+        if style.properties["display"].startswith(("inline", "contents")) and node.tag != "table":
+            return self.contents(node, style)
+        return self._block(node, style)
+
+    def _set_apart(self, element: Element, style: Style) -> _Work:
+        self.page.write(" ")
+        yield self.contents(element, style)
+        self.page.write(" ")
+
+    def _block(self, element: Element, style: Style) -> _Work:
         tag = element.tag
         breaks = 2 if tag in SPACED and not (tag in LISTS and self._numbers) else 1
         self.page.block(breaks)
-        self.page.margins.append(self._marker(element) if tag == "li" else INDENT if tag in INDENTED else "")
+        self.page.indent(self._marker(element) if tag == "li" else INDENT if tag in INDENTED else "")
         if tag == "table":
-            self._table(element, style)
+            yield self._table(element, style)
         elif tag in LISTS:
             self._numbers.append(_integer(element, "start", 1) if tag == "ol" else None)
-            self.contents(element, style)
+            yield self.contents(element, style)
             self._numbers.pop()
         else:
-            self.contents(element, style)
-        self.page.margins.pop()
+            yield self.contents(element, style)
+        self.page.dedent()
         self.page.block(breaks)
 
     def _marker(self, item: Element) -> str:
@@ -150,50 +183,58 @@ class _Layout:
         self._numbers[-1] = number + 1
         return f"{number}. "
 
-    def _table(self, table: Element, style: dict[str, str]) -> None:
+    def _table(self, table: Element, style: Style) -> _Work:
         rows: list[dict[int, list[str]]] = []
         widths, covered_until = Counter(), Counter()
-        for number, (row, row_style) in enumerate(self._parts(table, style, {"tr"})):
+        yield self._gather(table, style, {"tr"}, row_elements := [])
+        for number, (row, row_style) in enumerate(row_elements):
             rows.append({})
             column = 0
-            for cell, cell_style in self._parts(row, row_style, CELLS):
-                while column < MAX_ALIGNED_COLUMNS and covered_until[column] > number:
+            yield self._gather(row, row_style, CELLS, cells := [])
+            for cell, cell_style in cells:
+                while covered_until[column] > number:
                     column += 1
-                inner = _Layout(self.styles)
-                inner.contents(cell, cell_style)
+                inner = _Layout(self.styles, self.page.width)
+                yield inner.contents(cell, cell_style)
                 rows[-1][column] = lines = inner.page.finish()
-                span = max(min(_integer(cell, "colspan", 1), MAX_ALIGNED_COLUMNS - column), 1)
-                if span == 1 and column < MAX_ALIGNED_COLUMNS:
-                    widths[column] = min(max([widths[column], *map(len, lines)]), MAX_COLUMN_WIDTH)
-                for covered in range(column, column + span):
-                    covered_until[covered] = number + _integer(cell, "rowspan", 1)
+                span = max(min(_integer(cell, "colspan", 1), _MAX_COLSPAN), 1)
+                if span == 1:
+                    widths[column] = max([widths[column], *map(len, lines)])
+                if (height := _integer(cell, "rowspan", 1)) > 1:
+                    for covered in range(column, self.page.padding(column + span)):
+                        covered_until[covered] = number + height
                 column += span
+        starts, start = {}, 0
+        for column in sorted({column for cells in rows for column in cells}):
+            starts[column] = self.page.padding(start)
+            start += widths[column] and widths[column] + len(COLUMN_GAP)
         for cells in rows:
-            for line in _side_by_side(cells, widths):
-                self.page.block(1)
-                self.page.write(line, "pre")
+            self.page.paste(_side_by_side(cells, starts))
 
-    def _parts(self, parent: Element, style: dict[str, str], wanted) -> Iterator[tuple[Element, dict[str, str]]]:
-        """A table's rows or a row's cells. Anything else in there, such as a caption, goes above the table."""
+    def _gather(self, parent: Element, style: Style, wanted, found: list[tuple[Element, Style]]) -> _Work:
+        """List a table's rows or a row's cells. Anything else in there, such as a caption, goes above the table."""
         for child, child_style in self._displayed(parent, style):
             if isinstance(child, Element) and child.tag in wanted:
-                yield child, child_style
+                found.append((child, child_style))
             elif isinstance(child, Element) and (child.tag in ROW_GROUPS or child.tag == "form"):
-                yield from self._parts(child, child_style, wanted)
-            else:
-                self._node(child, child_style)
+                yield self._gather(child, child_style, wanted, found)
+            elif work := self._node(child, child_style):
+                yield work
 
 
-def _side_by_side(cells: dict[int, list[str]], widths: Counter[int]) -> Iterator[str]:
+def _side_by_side(cells: dict[int, list[str]], starts: dict[int, int]) -> list[str]:
     """The lines of one table row, each cell starting where its column does."""
     filled = {column: lines for column, lines in cells.items() if lines}
-    starts = [sum(width + len(COLUMN_GAP) for left, width in widths.items() if left < own and width) for own in filled]
+    if [starts[column] for column in filled] == [0]:
+        return filled.popitem()[1]
+    row = []
     for texts in zip_longest(*filled.values()):
         line = ""
-        for start, text in zip(starts, texts, strict=True):
+        for column, text in zip(filled, texts, strict=True):
             if text:
-                line = (line and line + COLUMN_GAP).ljust(start) + text
-        yield line
+                line = (line and line + COLUMN_GAP).ljust(starts[column]) + text
+        row.append(line)
+    return row
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:

@@ -7,9 +7,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-# As in browsers, elements nested deeper than a limit become siblings. Their text is kept.
-MAX_DEPTH = 128
-
 
 def tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -30,6 +27,7 @@ BLOCKS = HEADINGS | LISTS | tags(
 _SCOPE = CELLS | tags("button caption object table template")
 _ITEM_SCOPE = _SCOPE | BLOCKS - tags("address div p")
 _TABLE_SCOPE = tags("table template")
+_FOREIGN = tags("math svg")
 
 # A start tag ends the open elements of the first set, unless one of the second lies in between.
 _ENDS = {
@@ -64,7 +62,7 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The page's body. What belongs in the head is part of it, as none of that is displayed anyway."""
+    """The page's root, whose one child is the body. What belongs in the head is in there too, and is not displayed."""
     builder, position = _Builder(), 0
     html = re.sub("\r\n?", "\n", html).replace("\0", "").removeprefix("\ufeff")
     html = _ENDLESS_REFERENCE.sub("\ufffd", html)
@@ -85,17 +83,22 @@ def parse(html: str) -> Element:
     return builder.open[0]
 
 
-def descendants(element: Element) -> Iterator[Element]:
-    """The element and all below it, in document order."""
+def descendants(element: Element, outside: frozenset[str]) -> Iterator[Element]:
+    """The element and all below it that are ``outside`` some kinds of element, in document order."""
     waiting = [element]
     while waiting:
         yield (element := waiting.pop())
-        waiting += (child for child in reversed(element.children) if isinstance(child, Element))
+        waiting += (own for own in reversed(element.children) if isinstance(own, Element) and own.tag not in outside)
 
 
 class _Builder:
+    """Knows where each tag is among the open elements, so that no step takes longer when they are many."""
+
     def __init__(self):
-        self.open = [Element("body")]
+        body = Element("body")
+        # An element that has ended while one inside it is still open leaves None in its place.
+        self.open: list[Element | None] = [Element("html", children=[body]), body]
+        self._places: dict[str, list[int]] = {}
 
     def text(self, content: str) -> None:
         parent = self.open[-1]
@@ -105,19 +108,21 @@ class _Builder:
             parent.children.append(content)
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
+        if tag in ("html", "body"):
+            element = self.open[tag == "body"]
+            element.attributes = attributes | element.attributes
         if tag in ("html", "head", "body") or tag in TABLE_PARTS and not self._find({"table"}):
             return
         while tag in _ENDS and (place := self._find(*_ENDS[tag])):
-            del self.open[place:]
+            self._close_from(place)
         if tag in BLOCKS and (place := self._find({"p"}, _SCOPE)):
-            del self.open[place:]
+            self._close_from(place)
         if tag in CELLS and not self._find({"tr"}, _TABLE_SCOPE):
             self.start("tr", {})
-        del self.open[MAX_DEPTH:]
         self.open[-1].children.append(element := Element(tag, attributes))
-        self.open.append(element)
-        if tag in VOID or self_closing and self._find({"math", "svg"}):
-            self.open.pop()
+        if not (tag in VOID or self_closing and (tag in _FOREIGN or self._find(_FOREIGN))):
+            self._places.setdefault(tag, []).append(len(self.open))
+            self.open.append(element)
 
     def end(self, tag: str) -> None:
         scope = _TABLE_SCOPE if tag in TABLE_PARTS or tag == "table" else frozenset() if tag == "template" else _SCOPE
@@ -126,16 +131,28 @@ class _Builder:
             if tag in ("br", "p"):
                 self.open[-1].children.append(Element(tag))
         elif tag in BLOCKS or tag in TABLE_PARTS or tag in _SCOPE or self._find({tag}, BLOCKS):
-            del self.open[place:]
+            self._close_from(place)
         else:
             # An inline element that ends inside a block leaves the block open.
-            del self.open[place]
+            self._forget(tag)
+            self.open[place] = None
+
+    def _close_from(self, place: int) -> None:
+        while len(self.open) > place or self.open[-1] is None:
+            if element := self.open.pop():
+                self._forget(element.tag)
+
+    def _forget(self, tag: str) -> None:
+        self._places[tag].pop()
+        if not self._places[tag]:
+            del self._places[tag]
 
     def _find(self, wanted, scope=frozenset()) -> int:
         """The place of the innermost open element that is wanted, or 0 if there is none within the scope."""
-        for place in range(len(self.open) - 1, 0, -1):
-            if self.open[place].tag in wanted:
-                return place
-            if self.open[place].tag in scope:
-                break
-        return 0
+        if self.open[-1].tag in wanted:
+            return len(self.open) - 1 if len(self.open) > 2 else 0
+        place = self._innermost(wanted)
+        return place if place and place >= self._innermost(scope) else 0
+
+    def _innermost(self, among) -> int:
+        return max([self._places[tag][-1] for tag in self._places.keys() & among], default=0)

@@ -36,6 +36,16 @@ PAGES = {
     "<a title='a > b' href=x/>link</a><svg><title/><text>!</text></svg>": "link!",
     "<b><p>one</b> two</p>three": "one two\n\nthree",
     "shown<a href='never closed>lost": "shown",
+    "<style media=print>p{display:none}</style><p>text": "text",
+    "<style media='print, screen'>p{display:none}</style><p>no": "",
+    "<template><style>p{display:none}</style></template><p>text": "text",
+    "<style>.w{display:none} @media only screen and (min-width: 48em){.w{display:block}}</style><p class=w>yes": "yes",
+    "<style>@media (max-width:600px){p{display:none}} @media not print{b{display:none}}</style><p>yes<b>no": "yes",
+    "<style>.m .s{display:none}</style><div class=m><p><b class=s>no</b></div><b class=s>yes</b>": "yes",
+    "<style>body>.m > B{display:none}</style><div class=m><b>no</b><i><b>yes</b></i></div>": "yes",
+    "<style>.a.b,[data-x='1'],:is(i,u,s),a:hover{display:none}</style><u class='b a'>no</u><u data-x=1>no</u>"
+    "<u class=a>yes</u> <a>too</a>": "yes too",
+    "<body hidden>no": "",
     "": "",
 }
 
@@ -58,6 +68,29 @@ def test_endless_nesting_loses_no_text(markup):
     assert render("<table>" + f"{markup}x " * 5000)[1].count("x") == 5000
 
 
+@pytest.mark.parametrize("unclosed", ["<font>", "<div>", "<x-{}>"])
+def test_a_page_reads_the_same_inside_ten_and_five_thousand_unclosed_tags(unclosed):
+    page = "<style>.m .s{display:none}</style><p hidden>no<div class=m><b class=s>no</b></div>"
+    page += "<table><tr><td>a<td>b<tr><td>c<td>d</table><ol><li>one<li>two</ol>"
+    for depth in (10, 5000):
+        assert render("".join(map(unclosed.format, range(depth))) + page)[1] == "a  b\nc  d\n\n1. one\n2. two"
+
+
+def test_a_drawings_title_is_not_the_pages():
+    assert render("<svg><title>Icon</title></svg>")[0] is None
+    assert render("<svg><title>Icon</title></svg><title>Page</title>")[0] == "Page"
+
+
+@pytest.mark.parametrize(("columns", "page_width"), [(12, 2000), (200, None)])
+def test_a_table_is_padded_like_a_plain_grid_however_wide(columns, page_width):
+    chance = random.Random(columns)
+    grid = [["x" * chance.randint(1, 150) for _ in range(columns)] for _ in range(5)]
+    widths = [max(map(len, column)) for column in zip(*grid, strict=True)]
+    page = "<table>" + "".join("<tr><td>" + "<td>".join(row) for row in grid)
+    assert render(page, page_width)[1] == "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in grid)
+    assert render(page, 40)[1].split() == [cell for row in grid for cell in row]
+
+
 @pytest.mark.parametrize("fragment", ["<", "<a ", "<!--", "<a b='", "&#9", "9", "<style>{", "<script>"])
 def test_endless_broken_markup_is_read_without_fail(fragment):
     assert render("start &#" + fragment * 50_000)[1].startswith("start")
