@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.runtime import first_rows, map_texts
+from footfall.llm.runtime import least_hashes, map_texts
 from footfall.llm.segments import segments
 
 SKETCH_SIZE = 128
@@ -58,11 +58,11 @@ def sketch(text: str | None, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_
 def merge_sketches(sketched: DataFrame, *keys: str, k: int = SKETCH_SIZE) -> DataFrame:
     """Per value of ``keys``, the ``sketch`` of all the shingles of its rows, such as a source's or a book's.
 
-    Null is a key like any other, and a null sketch counts as empty. Every task passes on at most ``k`` hashes of a
-    key, so one key may hold any share of the rows.
+    Null is a key like any other, and a null sketch counts as empty. No task gathers more than a few times ``k``
+    hashes of a key, so one key may hold any share of the rows.
     """
-    hashes = sketched.select(F.struct(*keys).alias("key"), F.explode_outer("sketch").alias("hash")).distinct()
-    least = first_rows(hashes, ["key"], [F.asc_nulls_last("hash")], k, F.col("hash"))
+    hashes = sketched.select(F.struct(*keys).alias("key"), F.explode_outer("sketch").alias("hash"))
+    least = least_hashes(hashes, "key", "hash", k)
     return least.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("sketch")).select("key.*", "sketch")
 
 

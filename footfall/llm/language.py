@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.runtime import map_texts
+from footfall.llm.runtime import least_hashes, map_texts
 from footfall.llm.sampling import fetch_texts, text_index
 from footfall.llm.segments import segments
 from footfall.session import write_down
@@ -80,11 +80,9 @@ def train(
     Each language, however rare or common, is learned from a sample of at most ``docs_per_language`` whole, distinct
     texts and ``bytes_per_language``. More than ``MAX_LANGUAGES`` values of ``lang`` raise ``ValueError``.
     """
-    labelled = text_index(docs.where("lang IS NOT NULL"), "lang").withColumnRenamed("lang", "label").distinct()
-    # Spark applies this limit in every task before it shuffles, so a common language is never sorted in one place.
-    place = F.row_number().over(Window.partitionBy("label").orderBy("digest"))
-    drawn = write_down(labelled.withColumn("place", place).where(F.col("place") <= docs_per_language))
-    if drawn.where("place = 1").count() > MAX_LANGUAGES:
+    labelled = write_down(text_index(docs.where("lang IS NOT NULL"), "lang").withColumnRenamed("lang", "label"))
+    drawn = write_down(least_hashes(labelled, "label", "digest", docs_per_language))
+    if drawn.select("label").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     return LanguageModel.fit(fetch_texts(docs, drawn, bytes_per_language))
 
@@ -94,7 +92,8 @@ def identify(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARG
 
     A rejected text still names its best language, and a tie names the first by alphabet. A text that is null or has
     no letter is ``und`` with score 0, as is every text if the model knows no language. If it knows one, the score is
-    1. Nothing but ``text`` counts, so equal texts get equal results.
+    1. Nothing but ``text`` counts, so equal texts get equal results. A very long text is read in portions, an empty
+    table gives no rows, and input columns with the names of the three results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(LanguageModel(model.dictionaries))
     predicted = map_texts(docs, "text", "lang_pred string, score double", lambda text: shared.value.predict(text))

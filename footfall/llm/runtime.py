@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -22,9 +22,6 @@ ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerB
 
 _ARCHIVE = "footfall-library.zip"
 
-# Into how many parts a key's rows are split at each step of finding its first ones.
-_SALTS = (4096, 256, 16)
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python tasks import this library, and keep their batches small unless the session says otherwise."""
@@ -87,17 +84,18 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") ->
     return _unpack(joined, name, [column for column in facts.columns if column != "key"])
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, salt: Column) -> DataFrame:
-    """Each key's first ``count`` rows in ``order``, where one key may hold any share of the rows.
+def least_hashes(rows: DataFrame, key: str, hashed: str, count: int) -> DataFrame:
+    """Each key's ``count`` distinct rows with the least values of a hash, where one key may hold any share of the rows.
 
-    A plain window would get ``count`` rows of a key from every input partition. Here a key is first split by ``salt``
-    into many parts, and each later step takes the winners of only sixteen of those.
+    A plain window would get ``count`` rows of a key from every input partition. Here the least hash of each of many
+    parts of a key is found first. The ``count``-th of those is a ceiling that lets few more rows pass than are wanted.
     """
-    place = unused_name(rows)
-    for parts in (*([F.pmod(F.xxhash64(salt), salts)] for salts in _SALTS), []):
-        ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order)))
-        rows = ranked.where(F.col(place) <= count).drop(place)
-    return rows
+    minima = rows.groupBy(key, F.pmod(hashed, 8 * count)).agg(F.min(hashed).alias("least"))
+    ceiling = F.get(F.sort_array(F.collect_list("least")), count - 1)
+    bounded = attach(rows, F.col(key), minima.groupBy(F.col(key).alias("key")).agg(ceiling.alias("ceiling")))
+    few = bounded.where(f"({hashed} > ceiling) IS NOT TRUE").select(*rows.columns).distinct()
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_last(hashed)))
+    return few.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
 def text_key() -> Column:
