@@ -22,6 +22,9 @@ from footfall.session import write_down
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
+# A document that holds a shorter item than this has not been shown to come from the benchmark.
+MIN_EVIDENCE_WORDS = 8
+
 # Sketches are this much longer than what a leak may lack, so that one stock phrase does not make a candidate.
 MIN_SKETCH_HITS = 2
 
@@ -42,7 +45,8 @@ def find_leaks(
 
     Words are runs of letters and digits, whatever their case. An item of fewer words than a shingle is one shingle,
     and matches any document that has those words in a row. Null texts, and texts without a word, match nothing.
-    Ids may be null, and repeated rows give one pair. Other columns are ignored.
+    Ids may be null, and repeated rows give one pair. Other columns are ignored, and an empty table gives no rows. A
+    very long text is shingled in blocks.
     """
     leaks = _leaking_texts(docs, items, shingle_words, min_containment, max_broadcast_hashes)
     named = leaks.join(items.select(text_key().alias("item"), "item_id").distinct(), "item")
@@ -69,19 +73,37 @@ def drop_ever_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that hold no item, and held none as ``originals``, before lines were removed from them.
 
-    Removing lines can leave too little of an item to be found, or join its parts, so both texts are searched. Ids may
-    be null or repeated: unless a row is among the originals itself, it stems from those of its id with all its lines.
+    Removing lines can leave too little of an item to be found, or join its parts, so where a text has changed both
+    are searched. Ids may be null or repeated: unless a row is among the originals itself, it stems from those of its id
+    with all its lines.
     """
-    texts = docs.select("text").union(originals.select("text"))
+    now = write_down(_outlines(docs))
+    shortened = write_down(attach(now, F.col("key"), originals.select(_row_key().alias("key")), "anti"))
+    changed_ids = write_down(shortened.selectExpr("id_hash AS key").distinct())
+    sources = write_down(attach(originals.select("doc_id", "text"), _id_hash(), changed_ids, "semi"))
+    texts = docs.select("text").union(sources.select("text"))
     leaks = _leaking_texts(texts, items, shingle_words, min_containment, MAX_BROADCAST_HASHES)
     leaks = write_down(leaks.selectExpr("document AS key").distinct())
-    now, before = write_down(_outlines(docs)), write_down(_outlines(originals))
-    holding, held = (attach(outlines, F.col("document"), leaks, "semi") for outlines in (now, before))
-    shortened = attach(now, F.col("key"), before.select("key"), "anti")
+    holding, held = attach(now, F.col("document"), leaks, "semi"), _outlines(attach(sources, text_key(), leaks, "semi"))
     unwanted = holding.select("key").union(_remnants(shortened, held))
     return attach(docs, _row_key(), write_down(unwanted.distinct()), "anti")
 
 
+def split_by_evidence(items: DataFrame, min_words: int = MIN_EVIDENCE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The items that are long enough to drop a document for, and the others, which any text may hold by chance."""
+    is_evidence = F.coalesce(F.array_size(_words()), F.lit(0)) >= min_words
+    return items.where(is_evidence), items.where(~is_evidence)
+
+
+def _words() -> Column:
+    # Upper case, unlike lower, also makes "ß" and "SS" equal.
+    return F.array_remove(F.split(F.upper("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def _id_hash() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("string"))
+
+
 def _row_key() -> Column:
     """A 128-bit digest of a row's id and text."""
     return F.unhex(F.md5(F.concat_ws(" ", F.hex(text_key()), F.col("doc_id").cast("string"))))
@@ -91,7 +113,8 @@ def _outlines(docs: DataFrame) -> DataFrame:
     """Each row's ``key``, its text's digest as ``document``, and its non-blank ``lines``, each hashed with the id."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(F.col("doc_id").cast("string"), line)))
-    return docs.select(_row_key().alias("key"), text_key().alias("document"), hashes.alias("lines"))
+    keys = _row_key().alias("key"), _id_hash().alias("id_hash"), text_key().alias("document")
+    return docs.select(*keys, hashes.alias("lines"))
 
 
 def _remnants(outlines: DataFrame, sources: DataFrame) -> DataFrame:
@@ -169,14 +192,12 @@ def _shingled(rows: DataFrame, key: str, widths: list[int]) -> DataFrame:
     Shingles of all ``widths`` are taken from overlapping blocks of words, so no row carries a long text's words along.
     """
     widest = max(widths)
-    # Upper case, unlike lower, also makes "ß" and "SS" equal.
-    words = F.array_remove(F.split(F.upper("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
     starts = f"sequence(1, greatest(size(words) - {widest - 1}, 1), {_BLOCK_SHINGLES})"
     blocks = f"transform({starts}, start -> slice(words, start, {_BLOCK_SHINGLES + widest - 1}))"
     members = ", ".join(f"IF({place} < width, get(block, start + {place}), NULL)" for place in range(widest))
     return (
         # The generator keeps Spark from splitting the text again wherever the words are used.
-        rows.select(F.inline(F.array(F.struct(text_key().alias(key), words.alias("words")))))
+        rows.select(F.inline(F.array(F.struct(text_key().alias(key), _words().alias("words")))))
         .selectExpr(key, "size(words) AS n_words", "words")
         .selectExpr(key, "n_words", f"explode(IF(n_words > 0, {blocks}, NULL)) AS block")
         .withColumn("width", F.explode(F.lit(widths)))
