@@ -10,25 +10,39 @@ them, as it does empty tables, repeated rows, null ids and further columns of an
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import decontamination, language, line_templates, queries, simhash
-from footfall.session import build_session, spread, write_down
+from footfall.session import build_session, scratch_folder, spread, write_down
+
+log = logging.getLogger(__name__)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that no language compresses clearly better than the next."""
+    """Drop the documents that have no letter, or that no language compresses clearly better than the next.
+
+    Raises ``ValueError`` if there are texts but no ``lang`` to learn from, as all of them would be dropped.
+    """
+    model = queries.language_model(spark, sf_dir)
+    if not model.dictionaries and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No language can be identified, because no training document has both text and lang")
     wrapped = spread(docs).select("text", F.struct("*").alias("row"))
-    return language.identify(wrapped, queries.language_model(spark, sf_dir)).where("NOT rejected").select("row.*")
+    return language.identify(wrapped, model).where("NOT rejected").select("row.*")
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines and correct ``n_chars``. A document that held nothing else goes."""
+    """Remove recurring lines and correct any numeric ``n_chars``. A document that held nothing else goes.
+
+    Versions of one document keep the lines that they share, and are left to the next stage.
+    """
     cleaned = line_templates.drop_recurring_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.size("dropped_lines") == 0
-    shortened = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    shortened = F.col("row").withField("text", F.col("text"))
+    if (length_type := dict(docs.dtypes).get("n_chars")) in ("int", "bigint", "double"):
+        shortened = shortened.withField("n_chars", F.length("text").cast(length_type))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
     return kept.select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
 
@@ -39,9 +53,15 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark, or held one before they lost their recurring lines."""
-    originals, items = (queries.read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.drop_ever_contaminated(docs, originals, items)
+    """Drop the documents that hold an item of the benchmark, or held one before they lost their recurring lines.
+
+    Items of fewer than eight words drop nothing. They are saved in the shared folder instead, and a warning says where.
+    """
+    items, too_short = decontamination.split_by_evidence(queries.read_table(spark, sf_dir, "benchmark"))
+    if count := too_short.count():
+        too_short.write.parquet(report := scratch_folder(spark, "short-benchmark-items"))
+        log.warning("%d benchmark items are too short to drop documents for; see %s", count, report)
+    return decontamination.drop_ever_contaminated(docs, queries.read_table(spark, sf_dir, "documents"), items)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
