@@ -47,7 +47,8 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.93, tile_rows:
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Copies, repeated
     rows included, link with each other and are joined only once. A null id never names a component. Other columns
-    are ignored. A task holds about ``2 * tile_rows`` vectors at most, however large a label or a cell is.
+    are ignored, and an empty table gives no rows. A task holds about ``2 * tile_rows`` vectors at most, however large
+    a label or a cell is.
     """
     prepare_workers(embeddings.sparkSession)
     rows = embeddings.selectExpr("vec_id", f"IF({_COMPARABLE}, struct(label, embedding), NULL) AS point")

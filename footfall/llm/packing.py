@@ -49,7 +49,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Only the histogram of lengths leaves the cluster, and only the plan comes back: a few rows for each possible
     length, however many pieces there are. The n-th piece of a length takes the n-th place that the plan has for it.
     Repeated rows each get a place, and the same rows give the same result in any order. No rows give none. A
-    length that is null or not from 1 to ``capacity`` raises ``ValueError``.
+    length that is null or not from 1 to ``capacity`` raises ``ValueError``. Input columns named ``sequence_id`` or
+    ``offset`` are replaced.
     """
     pieces = write_down(pieces.selectExpr("bigint(length) AS size", "struct(*) AS piece"))
     sizes = pieces.groupBy(F.expr(f"IF(size BETWEEN 1 AND {capacity}, size, 0)")).count()

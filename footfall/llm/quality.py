@@ -108,6 +108,8 @@ def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``, which is 1 from one half up.
 
     Nothing but ``text`` counts, so equal texts get equal scores. A null or empty text scores by the biases alone.
+    A very long one is read in portions, and an empty table gives no rows. Input columns named ``score`` or
+    ``predicted`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -11,7 +11,10 @@ _WORD_END = re.compile(r"\S(?=[ \n])")
 
 
 def segments(text: str) -> Iterator[str]:
-    """Consecutive parts of ``text`` that join up to all of it, each cut between a word and the blank after it."""
+    """Consecutive parts of ``text`` that join up to all of it, each cut between a word and the blank after it.
+
+    A word is never cut, so a part is longer than ``SEGMENT_CHARS`` by as much as its last word needs.
+    """
     start = 0
     while start < len(text):
         word_end = _WORD_END.search(text, start + SEGMENT_CHARS)

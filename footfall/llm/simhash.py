@@ -54,7 +54,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Documents link if their fingerprints differ in at most ``max_distance`` bits; ``component_id`` is the least
     ``doc_id`` that links lead to. Null and empty texts share fingerprint zero, which links like any other. Repeated
     rows each get a row. A null id never names a component, so one of only null ids has a null name. Other
-    columns are ignored.
+    columns are ignored, a very long text is read in portions, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select("document.doc_id", "fingerprint", "component_id")
 

@@ -34,7 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     The count is the tokenizer's own, without added begin or end tokens, truncation or padding. A special token's
     string inside a text is that one token. A null text counts as empty. Rows are counted one by one, without a
-    shuffle, so repeats and nulls in other columns do not matter.
+    shuffle, so repeats and nulls in other columns do not matter, and an empty table gives no rows. A very long text
+    is read in portions. Input columns with the names of the three results are replaced.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter.from_file(tokenizer_path))
     counted = map_texts(docs, "text", "n_tokens long, n_whole long", lambda text: counter.value.count(text))

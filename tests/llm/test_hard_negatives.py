@@ -38,7 +38,7 @@ def test_a_block_is_searched_exactly_at_any_magnitude(size):
         windows = [(-(2**63), 2**63 - 1), (1, 0), *(sorted(chance.choice(scores, 2).tolist()) for _ in range(4))]
         ranked = sorted(np.flatnonzero(eligible).tolist(), key=lambda row: -scores[row])
         for sought in (windows, windows[1:], windows[2:3]):
-            expected = [[(row, scores[row]) for row in ranked if low <= scores[row] <= high][:3] for low, high in sought]
+            expected = [[(n, scores[n]) for n in ranked if low <= scores[n] <= high][:3] for low, high in sought]
             assert block.search(anchor, eligible, sought, 3) == expected
 
 

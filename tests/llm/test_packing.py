@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from footfall.llm import packing
+from footfall.llm import packing, packing_plan
 from footfall.llm.packing_plan import knapsack, plan_sequences, solve_fractional
 from footfall.llm.queries import PACKING_VOCABULARY
 from footfall.llm.token_ids import id_bytes, tokenizer_file
@@ -26,6 +26,29 @@ def test_the_program_finds_the_optimum_where_best_fit_decreasing_needs_two_ninth
     assert plan_sequences(histogram, 100) == {((51, 1), (26, 1), (23, 1)): 600, ((27, 2), (23, 2)): 300}
 
 
+def fewest_by_hand(lengths: list[int], capacity: int) -> int:
+    """For every subset of the pieces, the fewest sequences and then the emptiest last one over all their orders."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        before = ((*best[subset ^ 1 << n], size) for n, size in enumerate(lengths) if subset >> n & 1)
+        best.append(min((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in before))
+    return best[-1][0]
+
+
+def test_small_plans_need_hardly_more_sequences_than_trying_every_order():
+    cases = [np.random.default_rng(seed).integers(12, 60, 11).tolist() for seed in range(40)]
+    extra = [plan_sequences(dict(Counter(lengths)), 100).total() - fewest_by_hand(lengths, 100) for lengths in cases]
+    assert set(extra) <= {0, 1}
+    assert sum(extra) <= 4
+
+
+def test_the_weights_save_sequences_where_few_pieces_fit_together(monkeypatch):
+    histogram = dict(Counter(np.random.default_rng(1).integers(100, 260, 20_000).tolist()))
+    with_weights = plan_sequences(histogram, 512).total()
+    monkeypatch.setattr(packing_plan, "LEARNING_RATE", 0)
+    assert with_weights < plan_sequences(histogram, 512).total()
+
+
 def test_the_fractional_solution_covers_the_demand_with_little_waste():
     demand = np.bincount(np.random.default_rng(1).integers(1, 120, 500), minlength=257)
     solution, covered = solve_fractional(demand), np.zeros(257)

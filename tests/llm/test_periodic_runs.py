@@ -73,7 +73,8 @@ def test_documents_get_their_runs_and_lose_the_repeats(spark, with_rows):
     looping = [(1, f"{prose(1, 9)}\n" + "buy  now\t" * 7 + "end"), (2, "No no " * 6), (3, "a\xa0b " * 12)] * with_rows
     plain = odd_rows() * with_rows
     found = collapse_runs(documents(spark, looping + plain).selectExpr("*", "1 AS runs"))
-    expected = [(1, [[9, 14, 2]], f"{prose(1, 9)} buy now end"), (2, [[0, 12, 2]], "No no"), (3, [[0, 12, 1]], "a\xa0b")]
+    expected = [(1, [[9, 14, 2]], f"{prose(1, 9)} buy now end"), (2, [[0, 12, 2]], "No no")]
+    expected.append((3, [[0, 12, 1]], "a\xa0b"))
     expected = expected * with_rows + [(doc_id, [], " ".join((text or "").split())) for doc_id, text in plain]
     listed = "transform(runs, run -> array(run.start, run.length, run.period))"
     assert rows(found, "doc_id", listed, "collapsed_text") == ordered(expected)

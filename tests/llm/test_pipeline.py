@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from footfall.session import write_down
 from tests.compare import ordered, rows
-from tests.llm.corpus import A_TO_M, DOCUMENT, N_TO_Z, documents, odd_rows, speech
+from tests.llm.corpus import A_TO_M, DOCUMENT, N_TO_Z, documents, odd_rows, speech, versions
 
 FOOTER, ITEM = speech(501, 9, A_TO_M), speech(500, 20, A_TO_M)
 CLEAN = [(n, speech(n, 2000 if n == 0 else 60, (A_TO_M, N_TO_Z)[n % 2]), "ab"[n % 2]) for n in range(20)]
@@ -68,5 +68,33 @@ def test_the_line_stage_keeps_texts_that_were_null_or_blank_already(spark):
     assert rows(corpus_pipeline.strip_boilerplate(spark, docs, "")) == rows(docs)
 
 
+def test_every_family_of_near_copies_leaves_a_whole_text(spark):
+    families = [versions(1, 3), versions(2, 50), [speech(3, 500, A_TO_M) + "\n" * n for n in range(3)]]
+    docs = documents(spark, enumerate(text for family in families for text in family))
+    stripped = write_down(corpus_pipeline.strip_boilerplate(spark, docs, ""))
+    kept = {text for (text,) in rows(corpus_pipeline.keep_one_of_each_copy(spark, stripped, ""), "text")}
+    survivors = [len(kept.intersection(family)) for family in families]
+    assert sum(survivors) == len(kept) < 30
+    assert min(survivors) == survivors[2] == 1
+
+
+@pytest.mark.parametrize("n_chars", [[], ["'many' AS n_chars"]])
+def test_the_line_stage_needs_no_numeric_length(spark, n_chars):
+    docs = documents(spark, PLANTED[2:5]).selectExpr("doc_id", "text", *n_chars)
+    expected = [(n, speech(n, 60, A_TO_M), *["many"] * len(n_chars)) for n in (32, 33)]
+    assert rows(corpus_pipeline.strip_boilerplate(spark, docs, "")) == expected
+
+
+def test_an_item_of_one_word_is_reported_and_drops_nothing(spark, tmp_path, caplog):
+    folder = export(tmp_path, CLEAN, CLEAN[0][1].split()[0])
+    assert corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, CLEAN), folder).count() == len(CLEAN)
+    assert rows(spark.read.parquet(caplog.messages[0].split()[-1]), "item_id") == [(1,)]
+
+
+def test_a_corpus_without_language_labels_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="No language"):
+        corpus_pipeline.run(spark, export(tmp_path, [row[:2] for row in CLEAN]))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, export(tmp_path, [])).collect() == []
