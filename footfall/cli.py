@@ -13,16 +13,21 @@ from pyspark.sql import SparkSession
 
 from footfall import plans
 from footfall.functions import clock
-from footfall.jobs import config, events, footage, live, reports, rollups, upkeep
+from footfall.functions.hours import DEFAULT_TIME_ZONE
+from footfall.jobs import config, events, footage, live, reports, retention, rollups
 from footfall.session import build_session
 from footfall.sources import documents, tables
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import feeds
 from footfall.streaming.aggregates import HourlyOccupancy, MinuteDwell, MinuteStats, TrailingDwell
+from footfall.streaming.alerts import ThresholdAlerts
 from footfall.streaming.events import DetectionIngest, EventDedup
 from footfall.streaming.footage import CameraOutages, CaptureIngest, QueuedTransitions, ZoneTransitions
-from footfall.streaming.live import GhostExpiries, LiveSnapshot, ThresholdAlerts, TimedFollower
+from footfall.streaming.ghosts import GhostExpiries
+from footfall.streaming.job import Follower
+from footfall.streaming.live import LiveSnapshot
 from footfall.streaming.rules import ChangingRuleAlerts, ConfiguredIngest
+from footfall.streaming.timed import TimedFollower
 
 # For each continuous job: the folders that it watches, and what makes its one stream of them.
 STREAMS = {
@@ -48,18 +53,18 @@ FOLLOWERS = {
     )
 }
 # How to read the arguments that named queries take, by their type.
-QUERY_ARGUMENTS = {"datetime": clock.instant, "date": date.fromisoformat, "int": int, "int | None": int}
+QUERY_ARGUMENTS = {"datetime": clock.instant, "date": date.fromisoformat, "int": int, "int | None": int, "str": str}
 
 Options = argparse.Namespace
 
 
 def sync_config(warehouse: Warehouse, options: Options) -> None:
-    """Apply configuration documents to tenants, cameras, zones and thresholds."""
+    """Apply configuration documents to tenants, cameras, zones and thresholds, and note the zones' versions."""
     if options.files:
         listed = documents.read_config_files(warehouse.spark, options.files)
     else:
         listed = tables.CONFIG_DOCS.read(warehouse.spark, options.documents)
-    config.sync_config(warehouse, listed)
+    config.sync_config(warehouse, listed, [*config.CONFIG_TABLES, tables.ZONE_HISTORY])
     warehouse.read(tables.REFUSED_CONFIG_DOCS).groupBy("reason").count().show()
 
 
@@ -145,15 +150,24 @@ def rebuild_reports(warehouse: Warehouse, options: Options) -> None:
     reports.rebuild_reports(warehouse, options.now)
 
 
+def business_days(warehouse: Warehouse, options: Options) -> None:
+    """Roll a range of time up into the local hours and days of a named time zone."""
+    rollups.roll_up_business_days(warehouse, options.start, options.end, options.time_zone)
+
+
 def lay_out(warehouse: Warehouse, options: Options) -> None:
-    """Rewrite the event history, exported rows included, with one folder per hour."""
+    """Copy the exported events into the warehouse, with one folder per hour."""
     events.lay_out_by_hour(warehouse)
 
 
-def compact(warehouse: Warehouse, options: Options) -> None:
-    """Merge the event table's small folders, and print all paths that are no longer read."""
-    upkeep.compact(warehouse, tables.ZONE_EVENTS)
-    print(*warehouse.unused_paths(), sep="\n")
+def repair_events(warehouse: Warehouse, options: Options) -> None:
+    """Write a copy of the events in which lost enters and exits are made up for."""
+    events.repair_history(warehouse, options.now)
+
+
+def archive(warehouse: Warehouse, options: Options) -> None:
+    """Move old events from the event table to the archive, without changing later rollups and snapshots."""
+    retention.archive_events(warehouse, options.before)
 
 
 def stream(warehouse: Warehouse, options: Options) -> None:
@@ -163,17 +177,34 @@ def stream(warehouse: Warehouse, options: Options) -> None:
         feeds.watch_folder(warehouse.spark, getattr(options, folder), table.schema, options.files_per_batch)
         for folder, table in folders.items()
     ]
-    followers = [
-        kept(warehouse, patience=options.patience) if issubclass(kept, TimedFollower) else kept(warehouse)
-        for kept in map(FOLLOWERS.get, options.keep)
-    ]
-    job, rows = options.job(warehouse, followers), combine(*watched) if combine else watched[0]
+    followers = [_follower(FOLLOWERS[name], warehouse, options) for name in options.keep]
+    sizing = dict(batch_size=options.messages_per_batch) if issubclass(options.job, DetectionIngest) else {}
+    job, rows = options.job(warehouse, followers, **sizing), combine(*watched) if combine else watched[0]
     if options.once:
         job.catch_up(rows)
+        if options.final:
+            job.finish(rows)
     else:
         job.run(rows, options.every)
 
 
+def follow(warehouse: Warehouse, options: Options) -> None:
+    """Run a job that follows the event table on its own, whichever other jobs fill that."""
+    job = _follower(options.job, warehouse, options)
+    if options.once:
+        job.catch_up()
+        if options.final:
+            job.finish()
+    else:
+        job.run(options.every)
+
+
+def _follower(job: type[Follower], warehouse: Warehouse, options: Options) -> Follower:
+    taken = ["lateness", "patience", "until"] * issubclass(job, TimedFollower)
+    taken += ["since", "in_id_order"] * issubclass(job, ThresholdAlerts)
+    return job(warehouse, **{name: getattr(options, name) for name in taken})
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a folder of exported tables; without a name, list the queries."""
     named = plans.named_queries()
@@ -248,8 +279,14 @@ def _add_batch_commands(commands) -> None:
     add(print_report).add_argument("--monday", type=date.fromisoformat, required=True, help="the week's first day")
     add(rebuild_reports).add_argument("--now", type=clock.instant, help="default: the current time")
 
+    command = add(business_days)
+    command.add_argument("--start", type=clock.instant, required=True)
+    command.add_argument("--end", type=clock.instant, required=True)
+    command.add_argument("--time-zone", default=DEFAULT_TIME_ZONE, help="default: %(default)s")
+
     add(lay_out)
-    add(compact)
+    add(repair_events).add_argument("--now", type=clock.instant, help="default: the current time")
+    add(archive).add_argument("--before", type=clock.instant, required=True, help="a time in the first hour to keep")
 
 
 def _add_stream_commands(commands) -> None:
@@ -260,11 +297,37 @@ def _add_stream_commands(commands) -> None:
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, help="folder to watch")
         command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
-        command.add_argument("--every", type=_seconds, help="seconds between batches")
-        command.add_argument("--once", action="store_true", help="handle what has arrived and stop")
-        if issubclass(job, (DetectionIngest, ZoneTransitions)):
-            command.add_argument("--keep", nargs="+", choices=FOLLOWERS, help="what to keep current from the events")
-            command.add_argument("--patience", type=_seconds, default="30", help="seconds to wait for a silent zone")
+        if issubclass(job, DetectionIngest):
+            command.add_argument("--messages-per-batch", type=int, help="default: all that have arrived")
+        if issubclass(job, (DetectionIngest, ZoneTransitions, QueuedTransitions)):
+            command.add_argument("--keep", nargs="+", choices=FOLLOWERS, help="followers to run in this process too")
+            _add_clock_options(command, ThresholdAlerts)
+        _add_trigger_options(command)
+
+
+def _add_follow_commands(commands) -> None:
+    jobs = commands.add_parser("follow", help=follow.__doc__).add_subparsers(required=True, metavar="job")
+    for job in FOLLOWERS.values():
+        command = _add_command(jobs, follow, job.name, job.__doc__)
+        command.set_defaults(job=job)
+        _add_clock_options(command, job)
+        _add_trigger_options(command)
+
+
+def _add_trigger_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", type=_seconds, help="seconds between batches")
+    command.add_argument("--once", action="store_true", help="handle what has arrived and stop")
+    command.add_argument("--final", action="store_true", help="with --once: nothing more will arrive, so wait for none")
+
+
+def _add_clock_options(command: argparse.ArgumentParser, job: type[Follower]) -> None:
+    if issubclass(job, TimedFollower):
+        command.add_argument("--lateness", type=_seconds, default="0", help="seconds to wait for older events")
+        command.add_argument("--patience", type=_seconds, default="30", help="seconds more to wait while none come")
+        command.add_argument("--until", type=clock.instant, help="the last time to write anything for")
+    if issubclass(job, ThresholdAlerts):
+        command.add_argument("--since", type=clock.instant, help="the first check; default: that of the first event")
+        command.add_argument("--in-id-order", action="store_true", help="close checks message by message")
 
 
 def _add_query_commands(commands) -> None:
@@ -286,6 +349,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="command")
     _add_batch_commands(commands)
     _add_stream_commands(commands)
+    _add_follow_commands(commands)
     _add_query_commands(commands)
 
     options = parser.parse_args(arguments)

@@ -1 +1 @@
-"""Batch jobs: each reads a warehouse, runs operators and commits its tables. All are safe to run again."""
+"""Batch jobs: each reads a warehouse, runs operators and writes its tables. All are safe to run again."""

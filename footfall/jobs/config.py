@@ -7,46 +7,58 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from footfall.functions import exprs
-from footfall.operators import config
+from footfall.operators import config, zone_history
 from footfall.operators.sites import zone_places
-from footfall.sources.tables import CAMERAS, REFUSED_CONFIG_DOCS, TENANTS, ZONE_THRESHOLDS, ZONES, Table
-from footfall.sources.warehouse import View, Warehouse
+from footfall.session import cached
+from footfall.sources.tables import CAMERAS, REFUSED_CONFIG_DOCS, TENANTS, ZONE_HISTORY, ZONE_THRESHOLDS, ZONES, Table
+from footfall.sources.warehouse import Warehouse, merged_by_key
 
 CONFIG_TABLES = (TENANTS, CAMERAS, ZONES, ZONE_THRESHOLDS, REFUSED_CONFIG_DOCS)
 
 
 def sync_config(warehouse: Warehouse, documents: DataFrame, tables: Collection[Table] = CONFIG_TABLES) -> None:
-    """Apply the usable documents in ``doc_id`` order and list the others with a reason, all in one commit."""
-    with warehouse.transaction() as change:
-        parsed = change.cache(config.parse_documents(documents))
+    """Apply the usable documents in ``doc_id`` order and list the others with a reason, as one new edition.
+
+    If ``tables`` include the zone history, that is extended by the versions which the documents bring.
+    """
+    read = warehouse.read
+    with cached(config.parse_documents(documents)) as parsed:
+        edition = with_refused(warehouse, parsed) if REFUSED_CONFIG_DOCS in tables else {}
         if TENANTS in tables:
-            change.replace(TENANTS, config.upsert_by_id(change.read(TENANTS), config.listed_tenants(parsed)))
+            edition[TENANTS] = config.upsert_by_id(read(TENANTS), config.listed_tenants(parsed))
         if CAMERAS in tables:
-            change.replace(CAMERAS, config.upsert_by_id(change.read(CAMERAS), config.listed_cameras(parsed)))
+            edition[CAMERAS] = config.upsert_by_id(read(CAMERAS), config.listed_cameras(parsed))
         if ZONES in tables:
-            change.replace(ZONES, config.upsert_by_id(change.read(ZONES), config.listed_zones(parsed)))
+            edition[ZONES] = config.upsert_by_id(read(ZONES), config.listed_zones(parsed))
         if ZONE_THRESHOLDS in tables:
-            thresholds = config.replace_thresholds(change.read(ZONE_THRESHOLDS), config.listed_zones(parsed))
-            change.replace(ZONE_THRESHOLDS, thresholds)
-        if REFUSED_CONFIG_DOCS in tables:
-            change.upsert(REFUSED_CONFIG_DOCS, parsed.where("status != 'ok'").withColumnRenamed("status", "reason"))
+            edition[ZONE_THRESHOLDS] = config.replace_thresholds(read(ZONE_THRESHOLDS), config.listed_zones(parsed))
+        if ZONE_HISTORY in tables:
+            stored = zone_history.stored_versions(read(ZONES), read(ZONE_THRESHOLDS))
+            entries = config.listed_zones(parsed, by_document=True)
+            edition[ZONE_HISTORY] = zone_history.extend(read(ZONE_HISTORY), stored, entries)
+        warehouse.replace(edition)
+
+
+def with_refused(warehouse: Warehouse, parsed: DataFrame) -> dict[Table, DataFrame]:
+    """The start of an edition of the configuration: all refused documents, those among the parsed ones too."""
+    refused = parsed.where("status != 'ok'").withColumnRenamed("status", "reason")
+    return {REFUSED_CONFIG_DOCS: merged_by_key(REFUSED_CONFIG_DOCS, warehouse.read(REFUSED_CONFIG_DOCS), refused)}
 
 
-def stored_places(stored: View) -> DataFrame:
+def stored_places(warehouse: Warehouse) -> DataFrame:
     """The names and sites of the stored zones whose camera exists."""
-    return zone_places(stored.read(ZONES), stored.read(CAMERAS))
+    return zone_places(warehouse.read(ZONES), warehouse.read(CAMERAS))
 
 
 def configured_zones(warehouse: Warehouse) -> DataFrame:
     """Every stored zone with the names of its tenant and camera and its number of thresholds."""
-    stored = warehouse.view()
-    counts = stored.read(ZONE_THRESHOLDS).groupBy("zone_id").agg(*exprs("count(*) AS threshold_count"))
+    counts = warehouse.read(ZONE_THRESHOLDS).groupBy("zone_id").agg(*exprs("count(*) AS threshold_count"))
     return (
-        stored.read(ZONES)
+        warehouse.read(ZONES)
         .withColumnsRenamed({"id": "zone_id", "name": "zone_name"})
         .join(counts, "zone_id", "left")
-        .join(stored.read(CAMERAS).selectExpr("id AS camera_id", "name AS camera_name"), "camera_id", "left")
-        .join(stored.read(TENANTS).selectExpr("id AS tenant_id", "name AS tenant_name"), "tenant_id", "left")
+        .join(warehouse.read(CAMERAS).selectExpr("id AS camera_id", "name AS camera_name"), "camera_id", "left")
+        .join(warehouse.read(TENANTS).selectExpr("id AS tenant_id", "name AS tenant_name"), "tenant_id", "left")
         .selectExpr(
             "zone_id",
             "tenant_id",

@@ -1,101 +1,204 @@
-"""The event table: filling it from the queue, laying it out by hour, and reading a range of it."""
+"""The event table: filling it from the queue, laying it out by hour, reading a range of it, and repairing it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 from datetime import datetime
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from footfall.functions import clock, exprs
-from footfall.operators.ordered import with_positions
+from footfall.operators import lost_events
+from footfall.session import cached
 from footfall.sources.messages import parse_detections
-from footfall.sources.tables import DETECTION_QUARANTINE, EVENT_COLUMNS, ZONE_EVENTS
-from footfall.sources.warehouse import Transaction, View, Warehouse
+from footfall.sources.tables import (
+    ARCHIVED_EVENTS,
+    CARRIED_EVENTS,
+    DETECTION_QUARANTINE,
+    EVENT_COLUMNS,
+    REPAIRED_EVENTS,
+    UNREPAIRABLE_EVENTS,
+    ZONE_EVENTS,
+    ZONES,
+)
+from footfall.sources.warehouse import EXPORT_BATCH, Warehouse, number_of, numbered
 
-LAST_SEQ = "zone_events.last_seq"
-LAST_ID = "zone_events.last_id"
+# Which quarters of the ids above the stored ones each source of events draws on, so that none need ask another.
+ID_QUARTERS = {"queue": (0, 2), "zone_transitions": (2, 3), "queued_transitions": (3, 4)}
+
+_QUEUE_BATCHES = f"{ZONE_EVENTS.name}/batch=queue-*"
+
+# A batch is parsed and written once, with a folder for each outcome. Those then become parts of two tables.
+_ACCEPTED = "accepted"
+_PARSED = ZONE_EVENTS.named(
+    "parsed", columns=dict(**ZONE_EVENTS.columns, value="string", reason="string"), partitions={"reason": "reason"}
+)
+_WITHOUT_TIME = "/".join(f"{level}=__HIVE_DEFAULT_PARTITION__" for level in ZONE_EVENTS.subfolders)
+
+_log = logging.getLogger(__name__)
+
+
+class Receipt(NamedTuple):
+    """What a batch of messages held, as counted while it was written. The times are those of its events."""
+
+    accepted: int
+    refused: int
+    first_seq: int | None
+    last_seq: int | None
+    first_us: int | None
+    last_us: int | None
+
+    @property
+    def period(self) -> clock.Period:
+        return (self.first_us, self.last_us + 1) if self.accepted else (clock.LATEST, clock.LATEST)
 
 
 def ingest_detections(warehouse: Warehouse, queue: DataFrame) -> DataFrame:
     """Store a queue's messages, and give its events as they are now in the table."""
-    with warehouse.transaction() as change:
-        periods = store_detections(change, queue)
-    stored = warehouse.view().read_during(ZONE_EVENTS, periods)
+    stored = _stored_like(warehouse, store_detections(warehouse, queue))
     return stored.join(queue, "seq", "left_semi").selectExpr("seq", "id", *EVENT_COLUMNS)
 
 
-def store_detections(change: Transaction, queue: DataFrame) -> list[clock.Period]:
-    """Append the valid messages to the event table and quarantine the rest. Gives the hours of the valid ones.
+def store_detections(warehouse: Warehouse, queue: DataFrame) -> Receipt:
+    """Append the valid messages to the event table as one batch, and quarantine the rest.
 
-    No ``seq`` is stored twice. Stored rows are looked at only if the queue reaches back to positions that were
-    handled before, and then only in the hours concerned.
+    No ``seq`` is stored twice. A fresh batch takes one pass. Only if it turns out to reach back to positions that
+    were handled before, as after a stop, is it compared with the stored rows of its hours.
     """
-    messages = change.cache(
-        parse_detections(queue).selectExpr("seq", "reason", "IF(reason IS NULL, NULL, value) AS value", *EVENT_COLUMNS)
+    folder = warehouse.folder
+    previous = folder.last(_QUEUE_BATCHES)
+    handled = folder.notes(previous).get("highest_seq")
+    with folder.staging() as staged:
+        parsed = f"{staged}/all"
+        delivered = new = _write_parsed(_as_events(warehouse, queue), folder.path(parsed))
+        if None not in (handled, delivered.first_seq) and delivered.first_seq <= handled:
+            refused = warehouse.read(DETECTION_QUARANTINE).where(f"seq >= {delivered.first_seq}L")
+            known = _stored_like(warehouse, delivered).select("seq").union(refused.select("seq"))
+            unknown = _PARSED.read(warehouse.spark, folder.path(parsed)).join(known, "seq", "left_anti")
+            new = _write_parsed(unknown, folder.path(parsed := f"{staged}/new"))
+        if new.accepted or new.refused:
+            highest = new.last_seq if handled is None else max(handled, new.last_seq)
+            batch = numbered("queue-", number_of(previous) + 1)
+            _publish(warehouse, parsed, batch, highest_seq=highest, **new._asdict())
+    return delivered
+
+
+def free_ids(warehouse: Warehouse, source: str) -> range:
+    """The ids that a source may give its events. They lie above all that the table held when the first was given."""
+
+    def highest_id() -> int:
+        return warehouse.read(ZONE_EVENTS).selectExpr("greatest(max(id), 0)").first()[0]
+
+    lowest = warehouse.setting("highest_imported_id", highest_id) + 1
+    return range(*(lowest + (2**63 - lowest) // 4 * quarters for quarters in ID_QUARTERS[source]))
+
+
+def _as_events(warehouse: Warehouse, queue: DataFrame) -> DataFrame:
+    """An id is a fixed number plus ``seq``, so ids rise with the queue in whatever order its messages are stored."""
+    ids = free_ids(warehouse, "queue")
+    room = len(ids) // 2
+    reason = f"coalesce(reason, IF(seq >= {-room}L AND seq < {room}L, '{_ACCEPTED}', 'bad_seq'))"
+    is_accepted = f"outcome = '{_ACCEPTED}'"
+    return (
+        parse_detections(queue.select("seq", "value"))
+        .selectExpr("*", f"{reason} AS outcome")
+        .selectExpr(
+            "seq",
+            f"IF({is_accepted}, {ids.start + room}L + seq, NULL) AS id",
+            *(f"IF({is_accepted}, {name}, NULL) AS {name}" for name in EVENT_COLUMNS),
+            "NULL AS late",
+            "NULL AS weight",
+            f"IF({is_accepted}, NULL, value) AS value",
+            "outcome AS reason",
+        )
+    )
+
+
+def _write_parsed(messages: DataFrame, path: str) -> Receipt:
+    observation = Observation()
+    figures = exprs(
+        f"count_if(reason = '{_ACCEPTED}') AS accepted",
+        f"count_if(reason != '{_ACCEPTED}') AS refused",
+        "min(seq) AS first_seq",
+        "max(seq) AS last_seq",
+        "min(unix_micros(ts)) AS first_us",
+        "max(unix_micros(ts)) AS last_us",
     )
-    hour = f"IF(reason IS NULL, unix_micros({clock.floor_to('ts', clock.HOUR)}), NULL) AS start"
-    hours = messages.groupBy(*exprs(hour)).agg(*exprs("count(*) AS n", "min(seq) AS low", "max(seq) AS high")).collect()
-    if not hours:
-        return []
-    valid = [row for row in hours if row.start is not None]
-    accepted, refused = messages.where("reason IS NULL"), messages.where("reason IS NOT NULL")
-    count, first_seq = sum(row.n for row in valid), min(row.low for row in hours)
-    handled = change.mark(LAST_SEQ, first_seq - 1)
-    if first_seq <= handled:
-        accepted, refused = change.new_rows(ZONE_EVENTS, accepted), change.new_rows(DETECTION_QUARANTINE, refused)
-        count = change.cache(accepted).count()
-    if count:
-        append_events(change, accepted.select("seq", *EVENT_COLUMNS), count, ["seq"])
-    if len(valid) < len(hours):
-        change.append(DETECTION_QUARANTINE, refused)
-    change.set_mark(LAST_SEQ, max(handled, *(row.high for row in hours)))
-    return [(row.start, row.start + clock.HOUR) for row in valid]
-
-
-def append_events(change: Transaction, events: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
-    """Append ``count`` events, numbered on from the table's last id in the given order, and give them with ids."""
-    last_id = change.mark(LAST_ID)
-    if last_id is None:
-        last_id = change.read(ZONE_EVENTS).selectExpr("greatest(max(id), 0)").first()[0]
-    numbered = with_positions(events, order, "place").selectExpr(*events.columns, f"{last_id}L + place AS id")
-    change.append(ZONE_EVENTS, numbered)
-    change.set_mark(LAST_ID, last_id + count)
-    return numbered
-
-
-def event_changes(stored: View, since: int | None) -> DataFrame | None:
-    """The events that came (``weight`` 1) or went (-1) after a version, if any. Without a version, all came."""
-    if since is None:
-        return stored.read(ZONE_EVENTS).selectExpr("*", "1L AS weight")
-    found = {1: stored.appended_since(ZONE_EVENTS, since), -1: stored.appended_since(ZONE_EVENTS.withdrawn, since)}
-    parts = [rows.selectExpr("*", f"{weight}L AS weight") for weight, rows in found.items() if rows is not None]
-    return reduce(lambda a, b: a.union(b), parts) if parts else None
+    _PARSED.writer(messages, observation, *figures).save(path)
+    return Receipt(**observation.get)
+
+
+def _publish(warehouse: Warehouse, parsed: str, batch: str, **receipt: int | None) -> None:
+    """The events go first, with the receipt. A run that stops after them is then seen to reach back when repeated."""
+    folder = warehouse.folder
+    folder.note(f"{parsed}/reason={_ACCEPTED}", receipt)
+    folder.move(f"{parsed}/reason={_ACCEPTED}", f"{ZONE_EVENTS.name}/batch={batch}")
+    for refused in folder.matching(f"{parsed}/reason=*"):
+        reason = refused.removeprefix(f"{parsed}/")
+        folder.move(f"{refused}/{_WITHOUT_TIME}", f"{DETECTION_QUARANTINE.name}/{reason}/batch={batch}")
+    _log.info("Stored %s: %s", batch, receipt)
+
+
+def _stored_like(warehouse: Warehouse, receipt: Receipt) -> DataFrame:
+    """The stored events within a receipt's hours and positions, archived ones too if those hours reach back so far."""
+    in_hours = events_during(warehouse, receipt.period)
+    return in_hours.where(in_hours.seq.between(receipt.first_seq, receipt.last_seq))
 
 
 def quarantine_detections(warehouse: Warehouse, queue: DataFrame) -> None:
     """Store only the messages that cannot become events, by reason, to be repaired and sent again."""
-    with warehouse.transaction() as change:
-        refused = parse_detections(queue).where("reason IS NOT NULL").selectExpr(*DETECTION_QUARANTINE.columns)
-        change.append_new(DETECTION_QUARANTINE, refused)
+    refused = parse_detections(queue).where("reason IS NOT NULL").selectExpr(*DETECTION_QUARANTINE.columns)
+    warehouse.append_new(DETECTION_QUARANTINE, refused)
 
 
 def lay_out_by_hour(warehouse: Warehouse) -> None:
-    """Rewrite the whole event history, exported rows included, with one folder per UTC date and hour."""
-    with warehouse.transaction() as change:
-        change.replace(ZONE_EVENTS, change.read(ZONE_EVENTS))
+    """Copy the exported events into the table, by UTC date and hour like all others, unless that has been done."""
+    if not warehouse.folder.exists(f"{ZONE_EVENTS.name}/batch={EXPORT_BATCH}"):
+        warehouse.append(ZONE_EVENTS, warehouse.read_exported(ZONE_EVENTS), EXPORT_BATCH)
 
 
-def read_events(stored: View, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """The events from ``start`` until before ``end``. Folders of other hours are neither listed nor read."""
+def read_events(warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """The events from ``start`` until before ``end``. Files of other hours are not opened."""
     period = clock.micros(start) if start else clock.EARLIEST, clock.micros(end) if end else clock.LATEST
-    return stored.read_during(ZONE_EVENTS, [period])
+    return warehouse.read_during(ZONE_EVENTS, [period])
+
+
+def archived_until(warehouse: Warehouse) -> int:
+    """The microsecond before which events have been archived, or one before all time."""
+    last_run = warehouse.folder.last(f"{CARRIED_EVENTS.editions}/edition=*")
+    return warehouse.folder.notes(last_run).get("cut_off_us", clock.EARLIEST)
+
+
+def events_during(warehouse: Warehouse, period: clock.Period) -> DataFrame:
+    """All events of a period. The archive is needed, and read, only if that begins before the cut-off."""
+    events = warehouse.read_during(ZONE_EVENTS, [period])
+    if period[0] >= archived_until(warehouse):
+        return events
+    warehouse.folder.require(ARCHIVED_EVENTS.name)
+    return events.union(warehouse.read_during(ARCHIVED_EVENTS, [period]))
+
+
+def recent_events(warehouse: Warehouse, start: datetime) -> DataFrame:
+    """What live figures need of the events from ``start`` on, also if some of those have been archived."""
+    events = read_events(warehouse, start).select(*CARRIED_EVENTS.columns)
+    if not warehouse.location(CARRIED_EVENTS):
+        return events
+    carried = warehouse.read(CARRIED_EVENTS).where(f"ts >= {clock.literal(start)}")
+    return events.unionByName(carried.join(events, "id", "left_anti"))
+
+
+def repair_history(warehouse: Warehouse, now: datetime | str | None = None) -> None:
+    """Write a copy of the events in which lost partners are made up for, and list those left out with a reason."""
+    events = warehouse.read(ZONE_EVENTS).select("id", *EVENT_COLUMNS)
+    with cached(lost_events.judge_events(events, warehouse.read(ZONES))) as judged:
+        repaired = lost_events.with_lost_partners(judged.where("reason IS NULL"), clock.instant(now))
+        warehouse.replace({REPAIRED_EVENTS: repaired, UNREPAIRABLE_EVENTS: judged.where("reason IS NOT NULL")})
 
 
 def describe_hours(events: DataFrame) -> DataFrame:
-    """What each hour's folder holds: its events and zones, and their range of times and ids."""
-    return events.groupBy(*exprs(*(f"{value} AS {name}" for name, value in ZONE_EVENTS.partitions.items()))).agg(
+    """What each hour's folders hold: their events and zones, and the range of times and ids."""
+    return events.groupBy(*exprs(*(f"{value} AS {name}" for name, value in ZONE_EVENTS.levels.items()))).agg(
         *exprs(
             "count(*) AS events",
             "count(DISTINCT zone_id) AS zones",

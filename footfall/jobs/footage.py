@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from footfall.functions import exprs
+from footfall.functions import clock, exprs
 from footfall.operators import footage, hourly, overlays, tracking
-from footfall.session import materialize
+from footfall.session import cached, materialize
 from footfall.sources.messages import format_detections, parse_frames
 from footfall.sources.tables import (
     ANNOTATED_FRAMES,
@@ -23,10 +23,9 @@ from footfall.sources.tables import (
     ZONES,
     Table,
 )
-from footfall.sources.warehouse import Transaction, View, Warehouse, not_among, partitions_of, periods_of
+from footfall.sources.warehouse import Warehouse, not_among, partitions_of, periods_of
 
 CAMERAS_PER_GROUP = "spark.footfall.camerasPerGroup"
-LAST_SEQ = "captures.last_seq"
 
 
 def decode_frames(warehouse: Warehouse, queue: DataFrame) -> None:
@@ -34,40 +33,48 @@ def decode_frames(warehouse: Warehouse, queue: DataFrame) -> None:
 
     Each message is decoded once, on its way to the folder of its status.
     """
-    with warehouse.transaction() as change:
-        store_captures(change, parse_frames(unhandled_captures(change, queue), change.read(CAMERAS)))
+    messages = parse_frames(unhandled_captures(warehouse, queue)[0], warehouse.read(CAMERAS))
+    warehouse.append(CAPTURES, in_camera_groups(warehouse, messages))
 
 
-def unhandled_captures(change: Transaction, queue: DataFrame) -> DataFrame:
-    """The messages that are not stored yet. Stored ones are looked at only if the queue reaches back to them."""
-    first_seq, last_seq = queue.selectExpr("min(seq)", "max(seq)").first()
-    if first_seq is None:
-        return queue
-    handled = change.mark(LAST_SEQ, first_seq - 1)
-    change.set_mark(LAST_SEQ, max(handled, last_seq))
-    if first_seq > handled:
-        return queue
-    return queue.join(change.read(CAPTURES).where(f"seq >= {first_seq}L").select("seq"), "seq", "left_anti")
+def unhandled_captures(
+    warehouse: Warehouse, queue: DataFrame, highest: int | None = None
+) -> tuple[DataFrame, int | None]:
+    """The messages that are not stored yet, and the highest ``seq`` once they are.
+
+    Given the ``highest`` so far, stored ones are looked at only if the queue reaches back to them.
+    """
+    first, last = queue.selectExpr("min(seq)", "max(seq)").first()
+    if highest is None and warehouse.location(CAPTURES):
+        highest = warehouse.read(CAPTURES).where(f"seq >= {first or 0}L").selectExpr("max(seq)").first()[0]
+    if first is None:
+        return queue, highest
+    if highest is None or first > highest:
+        return queue, last
+    return queue.join(warehouse.read(CAPTURES).where(f"seq >= {first}L"), "seq", "left_anti"), max(highest, last)
 
 
-def store_captures(change: Transaction, messages: DataFrame) -> None:
-    """Append parsed messages of the capture queue."""
-    group = f"coalesce(pmod(camera_id, {_camera_groups(change, CAPTURES)}), 0) AS camera_group"
-    change.append(CAPTURES, messages.selectExpr("*", group))
+def in_camera_groups(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add the ``camera_group`` in whose folder a message of the capture queue lies."""
+    return rows.selectExpr("*", f"coalesce(pmod(camera_id, {_camera_groups(warehouse, CAPTURES)}), 0) AS camera_group")
 
 
-def pictures_like(stored: View, pictures: DataFrame) -> DataFrame:
-    """The stored pictures of the dates of the given ones."""
-    return stored.read(CAPTURES, partitions_of(CAPTURES, pictures))
+def pictures_like(warehouse: Warehouse, frames: DataFrame) -> DataFrame:
+    """The stored pictures within the range of time that some frames span in each hour, of their camera groups."""
+    if not (periods := periods_of(frames, "unix_micros(frame_ts)", "unix_micros(frame_ts)")):
+        return CAPTURES.empty(warehouse.spark)
+    places = ("collect_set(camera_group)", f"collect_set({CAPTURES.partitions['frame_date']})")
+    groups, dates = in_camera_groups(warehouse, frames).selectExpr(*places).first()
+    pictures = warehouse.read_written(CAPTURES, [f"status=ok/frame_date={day}" for day in dates])
+    return pictures.where(pictures.camera_group.isin(groups)).where(clock.during("frame_ts", periods))
 
 
 def read_pictures(warehouse: Warehouse, day: date | None = None, camera_id: int | None = None) -> DataFrame:
     """The stored pictures, or those of one UTC date or camera, for which only their folders are read."""
-    stored = warehouse.view()
-    pictures = stored.read(CAPTURES, day and [f"status=ok/frame_date={day}"]).where("status = 'ok'")
+    pictures = warehouse.read_written(CAPTURES, day and [f"status=ok/frame_date={day}"]).where("status = 'ok'")
     if camera_id is None:
         return pictures
-    group = camera_id % stored.mark(f"{CAPTURES.name}.camera_groups", 1)
+    group = camera_id % (warehouse.setting(f"{CAPTURES.name}_camera_groups") or 1)
     return pictures.where(f"camera_group = {group} AND camera_id = {camera_id:d}L")
 
 
@@ -80,22 +87,22 @@ def track_detections(warehouse: Warehouse, frames: DataFrame, boxes: DataFrame)
     """Follow a detector's boxes from frame to frame, and store frames and tracks in place of earlier ones."""
     frames = materialize(footage.frame_times(frames, boxes).distinct().select(*FRAMES.columns))
     tracks = tracking.track_boxes(frames, boxes.drop("track_id")).selectExpr(*TRACKS.columns)
-    with warehouse.transaction() as change:
-        dates = partitions_of(FRAMES, frames)
-        for table, rows in ((FRAMES, frames), (TRACKS, tracks)):
-            change.replace(table, not_among(change.read(table, dates), frames, footage.FRAME).union(rows), dates)
+    dates = partitions_of(FRAMES, frames)
+    no_boxes = frames.groupBy(*exprs(clock.utc_date("frame_ts"))).agg(*exprs("min(frame_ts) AS frame_ts"))
+    tracks = tracks.unionByName(no_boxes.select("frame_ts"), allowMissingColumns=True)
+    for table, rows in ((TRACKS, tracks), (FRAMES, frames)):
+        warehouse.overwrite(table, not_among(warehouse.read(table, dates), frames, footage.FRAME).union(rows))
 
 
 def annotate_latest(warehouse: Warehouse, pictures: DataFrame) -> None:
     """Draw the stored boxes and zones on each camera's latest picture. An overlay gives way only to one as new."""
-    with warehouse.transaction() as change:
-        latest = change.cache(overlays.latest_pictures(pictures))
-        boxes = change.read_during(TRACKS, periods_of(latest, "unix_micros(frame_ts)", "unix_micros(frame_ts)"))
-        stored = change.read(ANNOTATED_FRAMES).selectExpr("struct(*) AS drawing", "false AS is_fresh")
-        fresh = overlays.annotate(latest, boxes, change.read(ZONES)).selectExpr("struct(*)", "true")
+    with cached(overlays.latest_pictures(pictures)) as latest:
+        boxes = warehouse.read_during(TRACKS, periods_of(latest, "unix_micros(frame_ts)", "unix_micros(frame_ts)"))
+        stored = warehouse.read(ANNOTATED_FRAMES).selectExpr("struct(*) AS drawing", "false AS is_fresh")
+        fresh = overlays.annotate(latest, boxes, warehouse.read(ZONES)).selectExpr("struct(*)", "true")
         newest = exprs("max_by(drawing, struct(drawing.frame_ts, is_fresh)) AS drawing")
         kept = stored.union(fresh).groupBy("drawing.camera_id").agg(*newest)
-        change.replace(ANNOTATED_FRAMES, kept.selectExpr("drawing.*"))
+        warehouse.replace({ANNOTATED_FRAMES: kept.selectExpr("drawing.*")})
 
 
 def emit_transitions(warehouse: Warehouse, camera_id: int | None = None) -> None:
@@ -103,33 +110,32 @@ def emit_transitions(warehouse: Warehouse, camera_id: int | None = None) -> None
 
     With ``camera_id``, only that camera's footage is read and only the folder of its group is written again.
     """
-    with warehouse.transaction() as change:
-        chosen = "true" if camera_id is None else f"camera_id = {camera_id:d}L"
-        frames, tracks, zones = (change.read(table).where(chosen) for table in (FRAMES, TRACKS, ZONES))
-        groups = _camera_groups(change, DETECTION_MESSAGES)
-        events = footage.zone_transitions(frames, tracks, zones)
-        messages, folders = format_detections(events, f"pmod(camera_id, {groups}) AS camera_group"), None
-        if camera_id is not None:
-            folders = [f"camera_group={camera_id % groups}"]
-            earlier = change.read(DETECTION_MESSAGES, folders)
-            messages = messages.union(earlier.where(f"get_json_object(value, '$.camera_id') != '{camera_id:d}'"))
-        change.replace(DETECTION_MESSAGES, messages, folders)
+    chosen = "true" if camera_id is None else f"camera_id = {camera_id:d}L"
+    frames, tracks, zones = (warehouse.read(table).where(chosen) for table in (FRAMES, TRACKS, ZONES))
+    groups = _camera_groups(warehouse, DETECTION_MESSAGES)
+    events = footage.zone_transitions(frames, tracks, zones)
+    messages = format_detections(events, f"pmod(camera_id, {groups}) AS camera_group")
+    blank_lines = warehouse.spark.range(groups, numPartitions=1).selectExpr("'' AS value", "id AS camera_group")
+    if camera_id is not None:
+        blank_lines = blank_lines.where(f"camera_group = {camera_id % groups}")
+        earlier = warehouse.read_written(DETECTION_MESSAGES, [f"camera_group={camera_id % groups}"])
+        messages = messages.union(earlier.where(f"get_json_object(value, '$.camera_id') != '{camera_id:d}'"))
+    warehouse.overwrite(DETECTION_MESSAGES, messages.union(blank_lines))
 
 
 def reprocess_footage(warehouse: Warehouse) -> None:
     """Derive events from the stored footage and roll them up by hour, replacing both outputs together."""
-    with warehouse.transaction() as change:
-        frames, tracks, zones = map(change.read, (FRAMES, TRACKS, ZONES))
-        events = materialize(footage.zone_transitions(frames, tracks, zones))
-        change.replace(FOOTAGE_EVENTS, events)
-        change.replace(FOOTAGE_HOURLY_METRICS, hourly.span_metrics(events, footage.filmed_hours(frames, tracks, zones)))
+    frames, tracks, zones = map(warehouse.read, (FRAMES, TRACKS, ZONES))
+    events = materialize(footage.zone_transitions(frames, tracks, zones))
+    hours = hourly.span_metrics(events, footage.filmed_hours(frames, tracks, zones))
+    warehouse.replace({FOOTAGE_EVENTS: events, FOOTAGE_HOURLY_METRICS: hours})
 
 
-def _camera_groups(change: Transaction, table: Table) -> int:
+def _camera_groups(warehouse: Warehouse, table: Table) -> int:
     """Over how many folders a table spreads the cameras. Its first write settles that, from the fleet's size."""
-    setting = f"{table.name}.camera_groups"
-    if not (groups := change.mark(setting)):
-        per_group = int(change.spark.conf.get(CAMERAS_PER_GROUP, "32"))
-        groups = max(math.ceil(change.read(CAMERAS).count() / per_group), 1)
-        change.set_mark(setting, groups)
-    return groups
+
+    def for_the_fleet() -> int:
+        per_group = int(warehouse.spark.conf.get(CAMERAS_PER_GROUP, "32"))
+        return max(math.ceil(warehouse.read(CAMERAS).count() / per_group), 1)
+
+    return warehouse.setting(f"{table.name}_camera_groups", for_the_fleet)

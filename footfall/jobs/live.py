@@ -8,53 +8,39 @@ from pyspark.sql import DataFrame
 
 from footfall.functions import clock
 from footfall.jobs.config import stored_places
-from footfall.jobs.events import read_events
+from footfall.jobs.events import recent_events
 from footfall.operators import alerts, live, notifications
-from footfall.sources.tables import (
-    ALERT_LOG,
-    ALERT_OUTBOX,
-    RAISED_ALERTS,
-    SNAPSHOT,
-    ZONE_EVENTS,
-    ZONE_THRESHOLDS,
-    ZONES,
-)
-from footfall.sources.warehouse import View, Warehouse
+from footfall.sources.tables import ALERT_OUTBOX, REPLAYED_ALERTS, SNAPSHOT, ZONE_EVENTS, ZONE_THRESHOLDS, ZONES
+from footfall.sources.warehouse import Warehouse
 
 
 def publish_snapshot(warehouse: Warehouse, now: datetime | str | None = None) -> None:
     """Write the dashboard's JSON for ``now``, by default the current time, in place of the previous one."""
     now = clock.instant(now)
-    with warehouse.transaction() as change:
-        change.replace(SNAPSHOT, live.snapshot_lines(snapshot_figures(change, now), now))
+    warehouse.replace({SNAPSHOT: live.snapshot_lines(snapshot_figures(warehouse, now), now)})
 
 
-def snapshot_figures(stored: View, now: datetime) -> DataFrame:
+def snapshot_figures(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Each zone's occupancy and recent dwell, from the events that are young enough to count."""
-    zones = stored.read(ZONES)
-    reach = live.longest_timeout(zones)
-    events = read_events(stored, start=clock.before(now, max(reach, live.DWELL_WINDOW)))
-    present = live.present_tracks(live.recent_last_events(events, reach, now), zones, now)
-    return live.snapshot(present, live.recent_exits(events, now))
+    zones = warehouse.read(ZONES)
+    reach = max(live.longest_timeout(zones), live.DWELL_WINDOW)
+    return live.snapshot_of(recent_events(warehouse, clock.before(now, reach)), zones, now)
 
 
 def check_once(warehouse: Warehouse, now: datetime | str | None = None) -> None:
     """Put a message in the outbox for every rule that is exceeded at ``now``, whatever fired before."""
     now = clock.instant(now)
-    with warehouse.transaction() as change:
-        rules = alerts.alert_rules(change.read(ZONE_THRESHOLDS), stored_places(change))
-        exceeded = alerts.exceeded_now(read_events(change, start=now - alerts.ALERT_TIMEOUT), rules, now)
-        change.append_new(ALERT_OUTBOX, notifications.compose(exceeded))
+    rules = alerts.alert_rules(warehouse.read(ZONE_THRESHOLDS), stored_places(warehouse))
+    exceeded = alerts.exceeded_now(recent_events(warehouse, now - alerts.ALERT_TIMEOUT), rules, now)
+    warehouse.append_new(ALERT_OUTBOX, notifications.compose(exceeded))
 
 
 def replay_alerts(
     warehouse: Warehouse, until: datetime | str | None = None, period: timedelta = alerts.CHECK_PERIOD
 ) -> None:
-    """Rebuild the alert log from the whole history, and add a message for each alert that has none yet."""
-    with warehouse.transaction() as change:
-        thresholds = change.read(ZONE_THRESHOLDS)
-        values = alerts.readings(change.read(ZONE_EVENTS), thresholds, clock.instant(until), period)
-        log = change.cache(alerts.state_changes(values, thresholds, stored_places(change)))
-        change.replace(ALERT_LOG, log)
-        change.replace(RAISED_ALERTS, alerts.flipped(log))
-        change.append_new(ALERT_OUTBOX, notifications.compose(log.where("state = 'triggered'")))
+    """Write the alert log that the whole event table gives, and add a message for each alert that has none yet."""
+    thresholds = warehouse.read(ZONE_THRESHOLDS)
+    values = alerts.readings(warehouse.read(ZONE_EVENTS), thresholds, clock.instant(until), period)
+    warehouse.replace({REPLAYED_ALERTS: alerts.state_changes(values, thresholds, stored_places(warehouse))})
+    triggered = warehouse.read(REPLAYED_ALERTS).where("state = 'triggered'")
+    warehouse.append_new(ALERT_OUTBOX, notifications.compose(triggered))

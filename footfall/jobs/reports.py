@@ -10,23 +10,22 @@ from pyspark.sql import DataFrame
 from footfall.functions import clock, exprs
 from footfall.jobs.config import stored_places
 from footfall.operators import narrative, reports
+from footfall.session import cached
 from footfall.sources.tables import HOURLY_METRICS, REPORT_SECTIONS, SITE_SUMMARIES, WEEKLY_REPORTS, Table
-from footfall.sources.warehouse import Transaction, Warehouse, partitions_of
+from footfall.sources.warehouse import Warehouse, merged_by_key, partitions_of
 
 
 def write_report(warehouse: Warehouse, today: date | None = None) -> None:
     """Store the last full week's report, one section per zone. A week without rows changes nothing."""
-    with warehouse.transaction() as change:
-        week = reports.hours_of(change.read(HOURLY_METRICS), *reports.report_week(today or _local_date()))
-        _store(change, REPORT_SECTIONS, reports.zone_sections(week, stored_places(change)), clock.instant())
+    week = reports.hours_of(warehouse.read(HOURLY_METRICS), *reports.report_week(today or _local_date()))
+    _store(warehouse, REPORT_SECTIONS, reports.zone_sections(week, stored_places(warehouse)), clock.instant())
 
 
 def write_summary(warehouse: Warehouse, today: date | None = None) -> None:
     """Store the last full week's executive summaries, one per site, as that week's report."""
     start, _ = reports.report_week(today or _local_date())
-    with warehouse.transaction() as change:
-        summaries = narrative.site_summaries(change.read(HOURLY_METRICS), stored_places(change), start)
-        _store(change, SITE_SUMMARIES, summaries, clock.instant())
+    summaries = narrative.site_summaries(warehouse.read(HOURLY_METRICS), stored_places(warehouse), start)
+    _store(warehouse, SITE_SUMMARIES, summaries, clock.instant())
 
 
 def rebuild_reports(warehouse: Warehouse, now: datetime | str | None = None) -> DataFrame:
@@ -36,35 +35,34 @@ def rebuild_reports(warehouse: Warehouse, now: datetime | str | None = None) ->
     """
     now = clock.instant(now)
     _, due_until = reports.report_week(_local_date(now))
-    with warehouse.transaction() as change:
-        due = reports.hours_of(change.read(HOURLY_METRICS), None, due_until)
-        rebuilt = _store(change, REPORT_SECTIONS, reports.zone_sections(due, stored_places(change)), now)
-    stored = warehouse.view()
+    due = reports.hours_of(warehouse.read(HOURLY_METRICS), None, due_until)
+    rebuilt = _store(warehouse, REPORT_SECTIONS, reports.zone_sections(due, stored_places(warehouse)), now)
     sizes = (
-        stored.read(REPORT_SECTIONS, rebuilt)
+        warehouse.read(REPORT_SECTIONS, rebuilt)
         .groupBy(*reports.WEEK)
         .agg(*exprs("count(*) AS zone_sections", "sum(hour_lines) AS hour_lines"))
     )
-    return stored.read(WEEKLY_REPORTS).drop("report_text", "parts_table").join(sizes, list(reports.WEEK), "left")
+    return warehouse.read(WEEKLY_REPORTS).drop("report_text", "parts_table").join(sizes, list(reports.WEEK), "left")
 
 
 def read_report(warehouse: Warehouse, start: date, end: date) -> Iterator[str]:
     """The whole text of a stored report, part by part and in order, without holding it all at once."""
-    stored = warehouse.view()
-    for entry in stored.read(WEEKLY_REPORTS).where(f"start_date = '{start}' AND end_date = '{end}'").collect():
+    for entry in warehouse.read(WEEKLY_REPORTS).where(f"start_date = '{start}' AND end_date = '{end}'").collect():
         if entry.parts_table is None:
             yield entry.report_text or ""
         else:
             table = SITE_SUMMARIES if entry.parts_table == SITE_SUMMARIES.name else REPORT_SECTIONS
-            parts = stored.read(table, [f"start_date={start}"]).orderBy("position").select("report_text")
+            parts = warehouse.read(table, [f"start_date={start}"]).orderBy("position").select("report_text")
             yield from (part.report_text for part in parts.toLocalIterator())
 
 
-def _store(change: Transaction, table: Table, parts: DataFrame, now: datetime) -> set[str]:
-    weeks = partitions_of(table, change.cache(parts))
-    if weeks:
-        change.replace(table, parts, weeks)
-        change.upsert(WEEKLY_REPORTS, reports.report_entries(parts, table.name, now))
+def _store(warehouse: Warehouse, table: Table, parts: DataFrame, now: datetime) -> set[str]:
+    """The parts go first, so that a stored report never refers to missing ones."""
+    with cached(parts):
+        if weeks := partitions_of(table, parts):
+            warehouse.overwrite(table, parts)
+            old, new = warehouse.read(WEEKLY_REPORTS, weeks), reports.report_entries(parts, table.name, now)
+            warehouse.overwrite(WEEKLY_REPORTS, merged_by_key(WEEKLY_REPORTS, old, new))
     return weeks
 
 

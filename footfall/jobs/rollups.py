@@ -7,14 +7,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
+from footfall.functions.hours import DEFAULT_TIME_ZONE
 from footfall.jobs.config import stored_places
-from footfall.jobs.events import event_changes, ingest_detections
-from footfall.operators import hourly, reports, trends
-from footfall.session import materialize, write_down
-from footfall.sources.tables import EVENT_TOTALS, HOURLY_METRICS, ZONE_EVENTS, ZONES
-from footfall.sources.warehouse import Transaction, Warehouse
-
-TOTALS_VERSION = "event_totals.followed"
+from footfall.jobs.events import events_during, ingest_detections
+from footfall.operators import business_days, hourly, reports, trends
+from footfall.session import cached, materialize, write_down
+from footfall.sources.tables import BUSINESS_DAYS, HOURLY_METRICS, LOCAL_HOURLY_METRICS, ZONES
+from footfall.sources.warehouse import Warehouse
+from footfall.streaming.totals import EventTotals
 
 
 def roll_up_hour(warehouse: Warehouse, time: datetime | str | None = None) -> None:
@@ -26,32 +26,25 @@ def roll_up_hour(warehouse: Warehouse, time: datetime | str | None = None) -> No
 def backfill(warehouse: Warehouse, first_hour: datetime | str, last_hour: datetime | str) -> None:
     """Insert or replace every zone's rows from the first hour through the last. Other rows stay."""
     hours = hourly.hours_between(clock.hour_of(first_hour), clock.hour_of(last_hour))
-    with warehouse.transaction() as change:
-        change.upsert(HOURLY_METRICS, fresh_metrics(change, hourly.same_span(change.read(ZONES), hours), hours))
+    warehouse.upsert(HOURLY_METRICS, fresh_metrics(warehouse, hourly.same_span(warehouse.read(ZONES), hours), hours))
 
 
-def fresh_metrics(change: Transaction, spans: DataFrame, hours: range) -> DataFrame:
-    """The hourly rows for spans within ``hours``, from those hours' events and the stored totals of all others.
+def fresh_metrics(warehouse: Warehouse, spans: DataFrame, hours: range) -> DataFrame:
+    """The hourly rows for spans within ``hours``, from those hours' events and the running totals from there on.
 
-    The totals are first brought up to date with the events that came or went since the last run, however old
-    these are. Only a warehouse's first run reads its whole history.
+    The totals first take in the events that came or went since the last run, however old these are. Only a
+    warehouse's first run reads its whole history.
     """
-    totals = change.read(EVENT_TOTALS)
-    if (events := event_changes(change, change.mark(TOTALS_VERSION))) is not None:
-        more = change.cache(hourly.event_totals(events, "weight"))
-        change.append(EVENT_TOTALS, more)
-        change.set_mark(TOTALS_VERSION, change.version.number)
-        totals = totals.unionByName(more)
-    return hourly.span_metrics(change.read_during(ZONE_EVENTS, [hourly.period_of(hours)]), spans, totals, hours)
+    totals = EventTotals(warehouse)
+    totals.catch_up()
+    return hourly.span_metrics(events_during(warehouse, hourly.period_of(hours)), spans, totals.around(hours))
 
 
 def stored_hours(warehouse: Warehouse, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """The stored rows of the existing zones from the first hour through the last."""
-    stored = warehouse.view()
     return (
-        stored.read(HOURLY_METRICS)
-        .where(f"hour_utc >= {clock.literal(first_hour)} AND hour_utc <= {clock.literal(last_hour)}")
-        .join(stored.read(ZONES).selectExpr("id AS zone_id"), "zone_id", "left_semi")
+        warehouse.read_during(HOURLY_METRICS, [(clock.micros(first_hour), clock.micros(last_hour) + 1)])
+        .join(warehouse.read(ZONES).selectExpr("id AS zone_id"), "zone_id", "left_semi")
         .selectExpr(*HOURLY_METRICS.columns)
     )
 
@@ -59,30 +52,43 @@ def stored_hours(warehouse: Warehouse, first_hour: datetime, last_hour: datetime
 def catch_up(warehouse: Warehouse, queue: DataFrame, last_hour: datetime | str) -> DataFrame:
     """Store a queue backlog, then redo each zone's hours from its earliest message through ``last_hour``.
 
-    The events are committed first. If the job stops after that, a rerun finds them stored and goes on
+    The events are stored first. If the job stops after that, a rerun finds them there and goes on
     with the hours. Gives the refreshed rows, each saying whether it ``replaced`` a stored one.
     """
     last = clock.micros(clock.hour_of(last_hour)) // clock.HOUR
-    backlog = ingest_detections(warehouse, queue)
-    with warehouse.transaction() as change:
-        spans = change.cache(
-            backlog.groupBy("zone_id")
-            .agg(*exprs(f"{hourly.hour_number('min(ts)')} AS first_hour", f"{last}L AS last_hour"))
-            .join(change.read(ZONES).selectExpr("id AS zone_id"), "zone_id", "left_semi")
-        )
-        first = spans.selectExpr(f"least(min(first_hour), {last}L)").first()[0]
-        refreshed = materialize(fresh_metrics(change, spans, range(first, last + 1)))
-        change.upsert(HOURLY_METRICS, refreshed)
-    before = change.read(HOURLY_METRICS).where(f"hour_utc >= timestamp_micros({first * clock.HOUR}L)")
-    matched = refreshed.join(before.selectExpr(*HOURLY_METRICS.key, "true AS held"), list(HOURLY_METRICS.key), "left")
-    return matched.selectExpr(*HOURLY_METRICS.columns, "held IS NOT NULL AS replaced")
+    spans = write_down(
+        ingest_detections(warehouse, queue)
+        .groupBy("zone_id")
+        .agg(*exprs(f"{hourly.hour_number('min(ts)')} AS first_hour", f"{last}L AS last_hour"))
+        .join(warehouse.read(ZONES).selectExpr("id AS zone_id"), "zone_id", "left_semi")
+    )
+    hours = range(spans.selectExpr(f"least(min(first_hour), {last}L)").first()[0], last + 1)
+    held = warehouse.read_during(HOURLY_METRICS, [hourly.period_of(hours)]).selectExpr(*HOURLY_METRICS.key, "1 AS held")
+    matched = fresh_metrics(warehouse, spans, hours).join(held, list(HOURLY_METRICS.key), "left")
+    refreshed = materialize(matched.selectExpr(*HOURLY_METRICS.columns, "held IS NOT NULL AS replaced"))
+    warehouse.upsert(HOURLY_METRICS, refreshed)
+    return refreshed
 
 
 def running_week(warehouse: Warehouse, monday: date, fresh_from: datetime, last_hour: datetime) -> DataFrame:
     """Each site's week so far: stored rollups before ``fresh_from``, and from then on ones made from the events."""
     hours = hourly.hours_between(fresh_from, last_hour)
-    with warehouse.transaction() as change:
-        fresh = write_down(fresh_metrics(change, hourly.same_span(change.read(ZONES), hours), hours))
-    earlier = change.read(HOURLY_METRICS).where(f"hour_utc < {clock.literal(clock.hour_of(fresh_from))}")
-    week = reports.hours_of(earlier.unionByName(fresh), monday, monday + timedelta(weeks=1))
-    return trends.site_totals(week, stored_places(change))
+    fresh = fresh_metrics(warehouse, hourly.same_span(warehouse.read(ZONES), hours), hours)
+    earlier = warehouse.read(HOURLY_METRICS).where(f"hour_utc < {clock.literal(clock.hour_of(fresh_from))}")
+    week = reports.hours_of(earlier.unionByName(write_down(fresh)), monday, monday + timedelta(weeks=1))
+    return trends.site_totals(week, stored_places(warehouse))
+
+
+def roll_up_business_days(
+    warehouse: Warehouse, start: datetime | str, end: datetime | str, time_zone: str = DEFAULT_TIME_ZONE
+) -> None:
+    """Insert or replace a time zone's local hours that overlap ``start`` until before ``end``, and their days.
+
+    Other time zones' rows stay. An unknown name raises ``ValueError`` before anything is written. Local hours need
+    not line up with those of the running totals, so this reads the whole history.
+    """
+    events = events_during(warehouse, (clock.EARLIEST, clock.LATEST))
+    hours = business_days.local_hours(events, warehouse.read(ZONES), *map(clock.instant, (start, end)), time_zone)
+    with cached(hours):
+        warehouse.upsert(BUSINESS_DAYS, business_days.business_days(hours, time_zone))
+        warehouse.upsert(LOCAL_HOURLY_METRICS, hours)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +19,7 @@ from footfall.functions import clock, exprs
 from footfall.operators import live
 from footfall.operators.config import versions
 from footfall.operators.ordered import UP_TO_HERE, over
-from footfall.operators.visits import presence_changes
+from footfall.operators.visits import TRACK, presence_changes
 
 CHECK_PERIOD = timedelta(seconds=30)
 # Checks use this one timeout for every zone, where the dashboard uses each zone's own.
@@ -61,12 +60,53 @@ def readings(
     since: datetime | None = None,
 ) -> DataFrame:
     """The watched metrics at the checks from ``since`` through ``until``. A check sees events up to its time."""
+    checks = _checks(since, until, period)
+    people = _occupancy_readings(_watched(events, thresholds, "occupancy"), checks)
+    return people.union(_dwell_readings(_watched(events, thresholds, "dwell"), checks))
 
-    def watched(metric: str) -> DataFrame:
-        return events.join(_limits(thresholds).where(f"metric = '{metric}'"), "zone_id", "left_semi")
 
-    checks = _checks(since, until, period)
-    return _occupancy_readings(watched("occupancy"), checks).union(_dwell_readings(watched("dwell"), checks))
+def readings_as_seen(events: DataFrame, thresholds: DataFrame, checks: range) -> DataFrame:
+    """The watched metrics at the checks of the given microseconds, where an event can come too late for some.
+
+    An event is ``id, zone_id, track_id, us, is_enter``, an exit's ``dwell_seconds``, and ``seen_us``, from which on
+    checks know of it. A track's events are first reduced to the last one for each check that newly sees any.
+    """
+
+    def first_check(us: str) -> str:
+        return f"least(greatest({clock.ceil_to(us, checks.step)}, {checks.start}L), {checks.stop}L)"
+
+    seen = events.selectExpr("*", f"{first_check('seen_us')} AS from_us").where(f"from_us < {checks.stop}L")
+    presences = (
+        _watched(seen, thresholds, "occupancy")
+        .groupBy(*TRACK, "from_us")
+        .agg(*exprs("max(struct(us, id, is_enter)) AS newest"))
+        .selectExpr(
+            "zone_id",
+            "from_us",
+            f"max(newest) {over(TRACK, ['from_us'], UP_TO_HERE)} AS last",
+            f"lead(from_us) {over(TRACK, ['from_us'])} AS next_us",
+        )
+        .selectExpr("*", f"least(next_us, {first_check(f'last.us + {clock.micros(ALERT_TIMEOUT)}L')}) AS to_us")
+        .where("last.is_enter AND from_us < to_us")
+        .selectExpr("zone_id", "stack(2, from_us, 1L, to_us, -1L) AS (us, net)")
+    )
+    exits = (
+        _watched(seen.where("dwell_seconds IS NOT NULL"), thresholds, "dwell")
+        .groupBy(*exprs("zone_id", "from_us", f"{first_check(f'us + {clock.micros(live.DWELL_WINDOW)}L')} AS to_us"))
+        .agg(*exprs("count(*) AS exits", "sum(dwell_seconds) AS dwell_total"))
+        .where("from_us < to_us")
+    )
+    means = (
+        live.dwell_series(exits, timedelta(microseconds=checks.step))
+        .groupBy("zone_id", "tick_ts")
+        .agg(*exprs("sum(dwell_total) / sum(exits) AS value"))
+    )
+    dwell = means.selectExpr("zone_id", "'dwell'", "unix_micros(tick_ts)", "1L", "value")
+    return _headcounts(presences, checks).union(dwell)
+
+
+def _watched(events: DataFrame, thresholds: DataFrame, metric: str) -> DataFrame:
+    return events.join(_limits(thresholds).where(f"metric = '{metric}'"), "zone_id", "left_semi")
 
 
 def _checks(since: datetime | None, until: datetime, period: timedelta) -> range:
@@ -80,9 +120,12 @@ def _checks(since: datetime | None, until: datetime, period: timedelta) -> range
 
 def _occupancy_readings(events: DataFrame, checks: range) -> DataFrame:
     seen = events.where(f"ts < timestamp_micros({checks.stop}L)")
+    return _headcounts(presence_changes(seen, ALERT_TIMEOUT, timedelta(microseconds=checks.step)), checks)
+
+
+def _headcounts(changes: DataFrame, checks: range) -> DataFrame:
     levels = (
-        presence_changes(seen, ALERT_TIMEOUT, timedelta(microseconds=checks.step))
-        .groupBy(*exprs("zone_id", f"greatest(us, {checks.start}L) AS us"))
+        changes.groupBy(*exprs("zone_id", f"greatest(us, {checks.start}L) AS us"))
         .agg(*exprs("sum(net) AS net"))
         .where("net != 0")
         .selectExpr("*", f"nullif(double(sum(net) {over(['zone_id'], ['us'], UP_TO_HERE)}), 0) AS value")
@@ -119,30 +162,28 @@ def _held_until_next(values: DataFrame, metric: str, checks: range) -> DataFrame
 
 def state_changes(values: DataFrame, thresholds: DataFrame, places: DataFrame) -> DataFrame:
     """The alert log: a row whenever a rule of an existing zone and camera becomes ``triggered`` or ``resolved``."""
-    return _named(_log_entries(_judged(values.join(_limits(thresholds), list(RULE)))), places)
+    changes = _judged(values.join(_limits(thresholds), list(RULE))).where("above != was_above")
+    return _named(log_entries(changes), places)
+
+
+def log_entries(changes: DataFrame, *columns: str) -> DataFrame:
+    """The entries of the alert log for readings that change their rule's state."""
+    state = "IF(value > threshold, 'triggered', 'resolved') AS state"
+    return changes.selectExpr(*RULE, "timestamp_micros(us) AS check_ts", state, "value", "threshold", "level", *columns)
 
 
-def changes_while_in_force(values: DataFrame, rules: DataFrame, raised: DataFrame, period: timedelta) -> DataFrame:
-    """The alert log for named rules that each apply to a stretch of time. In between, their state holds.
+def while_in_force(values: DataFrame, rules: DataFrame, period: timedelta) -> DataFrame:
+    """Each reading with each rule that is in force at one of its checks, at the first such check.
 
-    A rule applies from ``rule_from_us`` and ``from_us`` until before ``rule_to_us`` and ``to_us``. ``raised`` lists
-    the rules that were triggered before the first reading.
+    A rule is in force from ``rule_from_us`` until before ``rule_to_us``.
     """
     step = clock.micros(period)
-    first_check = f"greatest(us, {clock.ceil_to('greatest(rule_from_us, from_us)', step)})"
-    applying = (
+    first_check = f"greatest(us, {clock.ceil_to('rule_from_us', step)})"
+    return (
         values.join(rules, list(RULE))
-        .where(f"{first_check} < least(us + checks * {step}L, rule_to_us, to_us)")
+        .where(f"{first_check} < least(us + checks * {step}L, rule_to_us)")
         .withColumn("us", *exprs(first_check))
-        .join(raised.selectExpr(*RULE, "true AS was_raised"), list(RULE), "left")
     )
-    return _log_entries(_judged(applying, "was_raised IS NOT NULL"), "zone_name", "camera_name")
-
-
-def flipped(*entries: DataFrame) -> DataFrame:
-    """The rules that these raised rules and log entries name an odd number of times, and so leave raised."""
-    named = reduce(lambda a, b: a.union(b), (rows.select(*RULE) for rows in entries))
-    return named.groupBy(*RULE).count().where("count % 2 = 1").drop("count")
 
 
 def rules_over_time(
@@ -232,13 +273,6 @@ def threshold_sweep(
     )
 
 
-def _judged(limited: DataFrame, was_raised: str = "false") -> DataFrame:
-    was_above = f"coalesce(lag(value > threshold) {over(RULE, ['us'])}, {was_raised})"
+def _judged(limited: DataFrame) -> DataFrame:
+    was_above = f"lag(value > threshold, 1, false) {over(RULE, ['us'])}"
     return limited.selectExpr("*", "value > threshold AS above", f"{was_above} AS was_above")
-
-
-def _log_entries(judged: DataFrame, *columns: str) -> DataFrame:
-    state = "IF(above, 'triggered', 'resolved') AS state"
-    return judged.where("above != was_above").selectExpr(
-        *RULE, "timestamp_micros(us) AS check_ts", state, "value", "threshold", "level", *columns
-    )

@@ -46,7 +46,7 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.join(ranked, "seq")
         .selectExpr("*", f"posexplode_outer(filter(boxes, box -> {is_whole})) AS (box_no, box)")
-        .selectExpr(*FRAME, "box_no", "box.*", "(frame_ts < greatest(sent_ts, newest_ts)) IS TRUE AS late")
+        .selectExpr(*FRAME, "box_no", "box.*", "newest_ts", "(frame_ts < greatest(sent_ts, newest_ts)) IS TRUE AS late")
     )
 
 
@@ -75,24 +75,17 @@ def zone_membership(tracks: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_stays(
-    frames: DataFrame, tracks: DataFrame, zones: DataFrame, open_stays: DataFrame | None = None
-) -> DataFrame:
+def zone_stays(frames: DataFrame, tracks: DataFrame, zones: DataFrame) -> DataFrame:
     """Each unbroken stay of a track in a zone: ``enter_ts``, and ``exit_ts`` unless it is still open.
 
     ``frames`` holds every frame time. A sighting lasts until the camera's next frame, and sightings that
-    follow on without a break form a stay. ``open_stays`` are those left open by earlier footage; they
-    last until the camera's first frame here, and come out again with ``is_new`` false.
+    follow on without a break form a stay.
     """
     pieces = (
         zone_membership(tracks, zones)
         .join(frame_clock(frames), list(FRAME))
-        .selectExpr(*STAY, "frame_ts AS enter_ts", "next_ts AS exit_ts", "true AS is_new")
+        .selectExpr(*STAY, "frame_ts AS enter_ts", "next_ts AS exit_ts")
     )
-    if open_stays is not None:
-        resumed = frames.groupBy("camera_id").agg(*exprs("min(frame_ts) AS exit_ts"))
-        carried = open_stays.selectExpr(*STAY, "enter_ts").join(resumed, "camera_id", "left")
-        pieces = pieces.union(carried.selectExpr(*STAY, "enter_ts", "exit_ts", "false"))
     return merge_runs(
         pieces,
         STAY,
@@ -100,12 +93,12 @@ def zone_stays(
         footage_slice(tracks, "unix_micros(enter_ts)"),
         remember=["exit_ts"],
         continues="previous_exit_ts = enter_ts",
-        totals={"enter_ts": "min(enter_ts)", "exit_ts": "max_by(exit_ts, enter_ts)", "is_new": "bool_and(is_new)"},
+        totals={"enter_ts": "min(enter_ts)", "exit_ts": "max_by(exit_ts, enter_ts)"},
     )
 
 
-def stay_events(stays: DataFrame, zones: DataFrame, *stay_columns: str) -> DataFrame:
-    """The enter of every new stay and the exit of every ended one, with dwell where the zone measures it."""
+def stay_events(stays: DataFrame, zones: DataFrame) -> DataFrame:
+    """The enter of every stay and the exit of every ended one, with dwell where the zone measures it."""
     settings = zones.selectExpr("id AS zone_id", "tenant_id", "array_contains(metrics, 'dwell') AS measures_dwell")
     dwell = f"IF(measures_dwell, {clock.seconds_between('enter_ts', 'exit_ts')}, NULL)"
     return (
@@ -115,9 +108,7 @@ def stay_events(stays: DataFrame, zones: DataFrame, *stay_columns: str) -> DataF
             "camera_id",
             "zone_id",
             "track_id",
-            f"stack(2, 'enter', IF(is_new, enter_ts, NULL), double(NULL), 'exit', exit_ts, {dwell})"
-            " AS (event, ts, dwell_seconds)",
-            *stay_columns,
+            f"stack(2, 'enter', enter_ts, double(NULL), 'exit', exit_ts, {dwell}) AS (event, ts, dwell_seconds)",
         )
         .where("ts IS NOT NULL")
     )

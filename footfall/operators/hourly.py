@@ -8,36 +8,51 @@ counted from the epoch, and become ``hour_utc`` on the way out. A *span* table
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
 from footfall.functions.clock import HOUR
+from footfall.functions.hours import UTC_HOURS, HourGrid
 from footfall.operators.ordered import BEFORE_HERE, UP_TO_HERE, event_slice, hashed, over
 from footfall.operators.visits import EVENT_SIGN, TRACK, presence_changes
 
 HOUR_UTC = f"timestamp_micros(hour * {HOUR}L) AS hour_utc"
 
-# The standard figures begin at the hour's first event, and fall back to the starting level without one.
-STANDARD_OCCUPANCY = (
-    f"coalesce((start * double({HOUR}L - first_offset) + area) / {HOUR}D, start) AS avg_occupancy",
-    "start + coalesce(peak, 0) AS max_occupancy",
-)
-# These also cover the stretch before the first event.
+# Unlike the standard figures, these also cover the stretch before the hour's first event.
 FULL_HOUR_OCCUPANCY = (
     f"(start * {HOUR}D + coalesce(area, 0)) / {HOUR}D AS avg_occupancy",
     "start + IF(first_offset = 0, peak, greatest(peak, 0)) AS max_occupancy",
 )
 
 
+class Surroundings(NamedTuple):
+    """All that a range of ``hours`` needs to know of the events outside it."""
+
+    hours: range
+    # Rows of ``zone_id, net`` that add up to each zone's level before the range.
+    levels: DataFrame
+    # ``zone_id, track_id, earlier_enters, later_exits``, at least of the tracks with an exit from the range's start on.
+    tracks: DataFrame
+
+
+def standard_occupancy(grid: HourGrid = UTC_HOURS) -> tuple[str, str]:
+    """The standard figures begin at the hour's first event, and fall back to the starting level without one."""
+    return (
+        f"coalesce((start * double({grid.length('hour')} - first_offset) + area) / {HOUR}D, start) AS avg_occupancy",
+        "start + coalesce(peak, 0) AS max_occupancy",
+    )
+
+
 def hour_number(ts: str) -> str:
     """The number of the hour that holds ``ts``."""
     return clock.floor_div(f"unix_micros({ts})", HOUR)
 
 
-def hours_between(first_hour: datetime, last_hour: datetime) -> range:
+def hours_between(first_hour: datetime, last_hour: datetime, grid: HourGrid = UTC_HOURS) -> range:
     """The numbers of the hours that hold the two instants, and of all hours in between."""
-    hours = range(clock.micros(first_hour) // HOUR, clock.micros(last_hour) // HOUR + 1)
+    hours = range(grid.number_at(first_hour), grid.number_at(last_hour) + 1)
     if not hours:
         raise ValueError(f"The first hour, {first_hour}, is after the last, {last_hour}")
     return hours
@@ -59,53 +74,69 @@ def starting_occupancy(events: DataFrame, start: datetime) -> DataFrame:
     return earlier.groupBy("zone_id").agg(*exprs(f"sum({EVENT_SIGN}) AS occupancy"))
 
 
-def hourly_metrics(events: DataFrame, zones: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
-    """The rows of the hourly table for every zone, silent ones too, from the first hour through the last."""
-    hours = hours_between(first_hour, last_hour)
-    inside = clock.during("ts", [period_of(hours)])
-    totals = event_totals(events.where(f"NOT {inside}"))
-    return span_metrics(events.where(inside), same_span(zones, hours), totals, hours)
+def hourly_metrics(
+    events: DataFrame, zones: DataFrame, first_hour: datetime, last_hour: datetime, tz: str | None = None
+) -> DataFrame:
+    """The rows of the hourly table for every zone, silent ones too, from the first hour through the last.
 
+    With ``tz``, hours start whenever that time zone's clock shows a whole hour.
+    """
+    grid = HourGrid.of_zone(events.sparkSession, tz, first_hour, last_hour) if tz is not None else UTC_HOURS
+    hours = hours_between(first_hour, last_hour, grid)
+    start, end = (f"timestamp_micros({grid.start(f'{hour}L')})" for hour in (hours.start, hours.stop))
+    levels = events.where(f"ts < {start}").selectExpr("zone_id", f"{EVENT_SIGN} AS net")
+    tracks = events.where(f"event = 'enter' AND ts < {start} OR event = 'exit' AND ts >= {end}").selectExpr(
+        *TRACK, "bigint(event = 'enter') AS earlier_enters", "bigint(event = 'exit') AS later_exits"
+    )
+    inside = events.where(f"ts >= {start} AND ts < {end}")
+    return span_metrics(inside, same_span(zones, hours), Surroundings(hours, levels, tracks), grid)
 
-def event_totals(events: DataFrame, weight: str = "1L") -> DataFrame:
-    """Per zone, track and ``hour_utc`` the ``enters``, ``exits`` and ``net``: all that other hours depend on."""
-    counts = (f"sum(IF(event = '{word}', {weight}, 0)) AS {word}s" for word in ("enter", "exit"))
-    return (
-        events.where("zone_id IS NOT NULL")
-        .groupBy(*exprs(*TRACK, f"{clock.floor_to('ts', HOUR)} AS hour_utc"))
-        .agg(*exprs(*counts, f"sum({weight} * {EVENT_SIGN}) AS net"))
+
+def counted_back(totals: DataFrame, levels: DataFrame, hours: range) -> Surroundings:
+    """The surroundings of some hours from running totals, without anything that is dated before them.
+
+    ``levels`` has each zone's ``level`` after all events. ``totals`` has the ``enters``, ``exits`` and ``net`` of
+    each track and ``hour_utc`` from the first of the hours on, and in a track's row of the latest ``revision`` its
+    enters of all time, ``all_enters``. Taking the former from the latter leaves what came before. A track without such
+    a row has no exit that could pair with its enters.
+    """
+    later = f"hour_utc >= timestamp_micros({hours.stop * HOUR}L)"
+    tracks = totals.groupBy(*TRACK).agg(
+        *exprs(
+            "max_by(all_enters, IF(all_enters IS NULL, NULL, revision)) - sum(enters) AS earlier_enters",
+            f"sum(IF({later}, exits, 0)) AS later_exits",
+        )
     )
+    changes = totals.selectExpr("zone_id", "-net AS net").union(levels.select("zone_id", "level"))
+    return Surroundings(hours, changes, tracks)
 
 
 def span_metrics(
-    events: DataFrame, spans: DataFrame, totals: DataFrame | None = None, hours: range | None = None
+    events: DataFrame, spans: DataFrame, around: Surroundings | None = None, grid: HourGrid = UTC_HOURS
 ) -> DataFrame:
     """The rows of the hourly table for a span table.
 
-    ``events`` is the whole history. Or it is just that of ``hours``, which cover all spans, and ``totals`` are the
-    :func:`event_totals` of the other hours.
+    ``events`` is the whole history, or just that of some hours which cover all spans and have the rest ``around`` them.
     """
-    changes, moves = level_changes(events), _moves(events)
-    if totals is not None:
+    changes, moves, length = level_changes(events), _moves(events, grid), f"double({grid.length('hour')})"
+    if around is not None:
         # All earlier hours count as one, and so do all later ones.
-        earlier = totals.where(clock.during("hour_utc", [(clock.EARLIEST, hours.start * HOUR)]))
-        later = totals.where(clock.during("hour_utc", [(hours.stop * HOUR, clock.LATEST)]))
-        changes = changes.union(earlier.selectExpr("zone_id", f"{hours.start * HOUR - 1}L", "net", "0L", "0L"))
-        moves = moves.union(
-            earlier.where("enters != 0").selectExpr(*TRACK, f"{hours.start - 1}L", "enters", "0L", "0D")
-        ).union(later.where("exits != 0").selectExpr(*TRACK, f"{hours.stop}L", "0L", "exits", "0D"))
+        before, after = f"{around.hours.start - 1}L", f"{around.hours.stop}L"
+        changes = changes.union(around.levels.selectExpr("zone_id", grid.start(before), "net", "0L", "0L"))
+        outside = f"stack(2, {before}, earlier_enters, 0L, {after}, 0L, later_exits) AS (hour, enters, exits)"
+        moves = moves.union(around.tracks.selectExpr(*TRACK, outside, "0D").where("enters + exits != 0"))
     figures = _on_every_hour(
-        hour_shapes(changes).unionByName(_dwell_pairs(moves), allowMissingColumns=True),
+        hour_shapes(changes, grid=grid).unionByName(_dwell_pairs(moves, length), allowMissingColumns=True),
         spans,
         start="net",
         open_pairs="opened_pairs",
     )
     idle_pairs = "(open_pairs - coalesce(active_open_pairs, 0))"
-    total = f"coalesce(pair_us, 0) + {HOUR}D * {idle_pairs}"
+    total = f"coalesce(pair_us, 0) + {length} * {idle_pairs}"
     return figures.selectExpr(
-        HOUR_UTC,
+        f"timestamp_micros({grid.start('hour')}) AS hour_utc",
         "zone_id",
-        *STANDARD_OCCUPANCY,
+        *standard_occupancy(grid),
         f"coalesce(try_divide({total}, 1e6D * (coalesce(pairs, 0) + {idle_pairs})), 0D) AS avg_dwell_seconds",
         "coalesce(entries, 0) AS total_entries",
     )
@@ -173,7 +204,7 @@ def level_changes(events: DataFrame, weight: str = "1L") -> DataFrame:
     )
 
 
-def hour_shapes(changes: DataFrame, hours: range | None = None) -> DataFrame:
+def hour_shapes(changes: DataFrame, hours: range | None = None, grid: HourGrid = UTC_HOURS) -> DataFrame:
     """Describe each zone's hours relative to the level they start from, which a late event can shift.
 
     ``net`` is the change over the hour and ``peak`` the highest change after any instant. ``area`` is the
@@ -192,8 +223,8 @@ def hour_shapes(changes: DataFrame, hours: range | None = None) -> DataFrame:
         .agg(*exprs(*sums))
         .selectExpr(
             "*",
-            f"{clock.floor_div('us', HOUR)} AS hour",
-            f"pmod(us, {HOUR}L) AS offset",
+            f"{grid.number('us')} AS hour",
+            f"{grid.offset('us')} AS offset",
             f"{event_slice(changes, 'us')} AS time_slice",
         )
         .repartition(*in_slice)
@@ -204,7 +235,7 @@ def hour_shapes(changes: DataFrame, hours: range | None = None) -> DataFrame:
                 *sums,
                 "max(level) AS peak",
                 "min(offset) AS first_offset",
-                f"sum(net * double({HOUR}L - offset)) AS area",
+                f"sum(net * double({grid.length('hour')} - offset)) AS area",
             )
         )
         .selectExpr("*", f"sum(net) {over(in_hour, ['time_slice'], UP_TO_HERE)} - net + peak AS level")
@@ -213,17 +244,17 @@ def hour_shapes(changes: DataFrame, hours: range | None = None) -> DataFrame:
     )
 
 
-def _moves(events: DataFrame) -> DataFrame:
+def _moves(events: DataFrame, grid: HourGrid) -> DataFrame:
     return events.where("event IN ('enter', 'exit')").selectExpr(
         *TRACK,
-        f"{hour_number('ts')} AS hour",
+        f"{grid.number('unix_micros(ts)')} AS hour",
         "bigint(event = 'enter') AS enters",
         "bigint(event = 'exit') AS exits",
-        f"double({_offset('ts')}) AS offset",
+        f"double({grid.offset('unix_micros(ts)')}) AS offset",
     )
 
 
-def _dwell_pairs(moves: DataFrame) -> DataFrame:
+def _dwell_pairs(moves: DataFrame, length: str) -> DataFrame:
     """Per zone and hour, sums over all pairs of a track's enters before the hour's end and exits from its start.
 
     The pairs are never formed. With E such enters and X such exits there are E * X of them, whose
@@ -256,7 +287,7 @@ def _dwell_pairs(moves: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "sum(entered * (exits + later_exits)) AS pairs",
-                f"sum(entered * (exit_offsets + later_exits * {HOUR}D) - (exits + later_exits) * enter_offsets)"
+                f"sum(entered * (exit_offsets + later_exits * {length}) - (exits + later_exits) * enter_offsets)"
                 " AS pair_us",
                 "sum((entered - enters) * (exits + later_exits)) AS active_open_pairs",
                 "sum(entered * later_exits - (entered - enters) * (exits + later_exits)) AS opened_pairs",

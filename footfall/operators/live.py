@@ -73,6 +73,22 @@ def snapshot(present: DataFrame, exits: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_of(events: DataFrame, zones: DataFrame, now: datetime) -> DataFrame:
+    """The :func:`snapshot` of some events at ``now``."""
+    return snapshot(present_tracks(last_events(events), zones, now), recent_exits(events, now))
+
+
+def still_relevant(events: DataFrame, reach: timedelta, now: datetime) -> DataFrame:
+    """All that snapshots from ``now`` on need of some events, where no timeout is longer than ``reach``.
+
+    Those of the dwell window stay as they are, marked ``is_recent``. Of the older ones each track's last is enough.
+    """
+    is_recent = f"ts > {clock.literal(clock.before(now, DWELL_WINDOW))}"
+    columns = ("id", "zone_id", "track_id", "event", "ts")
+    older = recent_last_events(events.where(f"NOT {is_recent}"), reach, now).selectExpr(*columns, "NULL", "false")
+    return events.where(is_recent).selectExpr(*columns, "dwell_seconds", "true AS is_recent").distinct().union(older)
+
+
 def snapshot_lines(figures: DataFrame, now: datetime) -> DataFrame:
     """A snapshot as the dashboard's JSON lines: ``{"timestamp": "...Z", "zone": "<id>", <metrics>}`` for each zone.
 

@@ -15,7 +15,15 @@ from footfall.plans.defaults import FOOTAGE_END, NOW
 from footfall.plans.events import LAST_EVENT_PER_TRACK_SQL
 from footfall.plans.footage import ZONE_TRANSITIONS_SQL
 from footfall.plans.live import TRAILING_DWELL_SQL
-from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, CAMERAS, ZONE_EVENTS, ZONE_THRESHOLDS, ZONES, read_exports
+from footfall.sources.tables import (
+    ALERT_OUTBOX,
+    CAMERAS,
+    REPLAYED_ALERTS,
+    ZONE_EVENTS,
+    ZONE_THRESHOLDS,
+    ZONES,
+    read_exports,
+)
 from footfall.sources.warehouse import Warehouse
 
 _PERIOD = 30 * SECOND
@@ -90,7 +98,7 @@ def threshold_alerts_replay(spark: SparkSession, data_dir: str, until: datetime
     """The alert log of half-minute checks over the whole history; each alert also goes to the outbox."""
     warehouse = Warehouse.scratch(spark, data_dir)
     replay_alerts(warehouse, until)
-    return warehouse.read(ALERT_LOG)
+    return warehouse.read(REPLAYED_ALERTS)
 
 
 ALERT_LOG_SQL = _log_until(NOW)

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.config import configured_zones, sync_config
 from footfall.operators import config, outlines
 from footfall.plans.fragments import IS_DRAWN, points_in_zones, ring_edges
-from footfall.sources.tables import CAMERAS, CONFIG_DOCS, TRACKS, ZONE_THRESHOLDS, ZONES
+from footfall.sources.tables import (
+    CAMERAS,
+    CONFIG_DOCS,
+    REFUSED_CONFIG_DOCS,
+    TRACKS,
+    ZONE_HISTORY,
+    ZONE_THRESHOLDS,
+    ZONES,
+)
 from footfall.sources.warehouse import Warehouse
 
 
@@ -38,6 +46,13 @@ def config_thresholds_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(ZONE_THRESHOLDS)
 
 
+def zone_config_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each zone and its thresholds, with the time in which it was in force and what it changed."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    sync_config(warehouse, CONFIG_DOCS.read_export(spark, data_dir), [ZONE_HISTORY, REFUSED_CONFIG_DOCS])
+    return warehouse.read(ZONE_HISTORY)
+
+
 def zone_redraw_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many recorded boxes each zone would gain or lose if the documents' outlines went live."""
     redrawn = config.listed_zones(config.parse_documents(CONFIG_DOCS.read_export(spark, data_dir)))

@@ -12,9 +12,10 @@ from footfall.jobs.footage import reprocess_footage
 from footfall.operators import hourly
 from footfall.operators.visits import complete_visits
 from footfall.plans import fragments as sql
-from footfall.plans.defaults import FIRST_HOUR, LAST_BACKLOG_HOUR, LAST_HOUR, ROLLUP_HOUR, RUNNING_WEEK
+from footfall.plans.defaults import FIRST_HOUR, LAST_BACKLOG_HOUR, LAST_HOUR, NOW, ROLLUP_HOUR, RUNNING_WEEK
 from footfall.plans.footage import ZONE_TRANSITIONS_SQL
 from footfall.sources.tables import (
+    BUSINESS_DAYS,
     DETECTIONS_RAW,
     FOOTAGE_HOURLY_METRICS,
     HOURLY_METRICS,
@@ -187,3 +188,17 @@ FROM (SELECT * FROM hourly_metrics
       WHERE hour_utc >= {sql.at(local_midnight(RUNNING_WEEK))} AND hour_utc < {sql.at(FIRST_HOUR)}
       UNION ALL BY NAME SELECT * FROM ({HOURLY_METRICS_BACKFILL_SQL}))
 JOIN ({sql.PLACES}) USING (zone_id) GROUP BY ALL"""
+
+
+def business_days_by_time_zone(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = FIRST_HOUR,
+    end: datetime = NOW,
+    time_zones: str = "America/Guayaquil,America/St_Johns",
+) -> DataFrame:
+    """Each zone's entries, mean occupancy and fullest hour on every local date, in each of some named time zones."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    for time_zone in time_zones.split(","):
+        rollups.roll_up_business_days(warehouse, start, end, time_zone)
+    return warehouse.read(BUSINESS_DAYS)

@@ -13,6 +13,7 @@ from footfall.plans import fragments as sql
 from footfall.plans.audits import FRAME_GAPS_SQL
 from footfall.plans.defaults import FOOTAGE_END, NOW, QUEUE_END
 from footfall.plans.footage import ZONE_TRANSITIONS_SQL
+from footfall.session import concurrently
 from footfall.sources.messages import parse_detections
 from footfall.sources.tables import (
     ALERT_LOG,
@@ -28,8 +29,8 @@ from footfall.sources.tables import (
     ZONE_EVENTS,
     read_exports,
 )
-from footfall.sources.warehouse import View, Warehouse
-from footfall.streaming import aggregates, events, feeds, footage, live, rules
+from footfall.sources.warehouse import Warehouse
+from footfall.streaming import aggregates, alerts, events, feeds, footage, ghosts, live, rules
 
 _OCCUPANCY = ("hour_utc", "zone_id", "avg_occupancy", "max_occupancy", "end_occupancy", "total_entries")
 
@@ -40,15 +41,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _without_events(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse that has the exported tables, but whose event table starts empty."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    with warehouse.transaction() as change:
-        change.replace(ZONE_EVENTS, None)
-    return warehouse
+    return Warehouse.scratch(spark, data_dir, without=[ZONE_EVENTS])
 
 
-def _event_origins(stored: View, *keys: str) -> DataFrame:
+def _event_origins(warehouse: Warehouse, *keys: str) -> DataFrame:
     """Per key, how many of the table's events were exported (``stored_events``) and added since (``new_events``)."""
-    exported, written = stored.read_exported(ZONE_EVENTS), stored.read_written(ZONE_EVENTS)
+    exported, written = warehouse.read_exported(ZONE_EVENTS), warehouse.read_written(ZONE_EVENTS)
     return (
         exported.selectExpr("*", "false AS is_new")
         .union(written.selectExpr("*", "true"))
@@ -133,9 +131,29 @@ def stream_queue_onto_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     followers = [job(warehouse) for job in (aggregates.HourlyOccupancy, aggregates.MinuteStats, live.LiveSnapshot)]
     feeds.replay(events.DetectionIngest(warehouse, followers), DETECTIONS_RAW.read_export(spark, data_dir), "seq")
-    stored = warehouse.view()
-    origins = _event_origins(stored, f"{clock.floor_to('ts', HOUR)} AS hour_utc", "zone_id")
-    return stored.read(aggregates.HOURLY_OCCUPANCY).select(*_OCCUPANCY).join(origins, ["hour_utc", "zone_id"])
+    origins = _event_origins(warehouse, f"{clock.floor_to('ts', HOUR)} AS hour_utc", "zone_id")
+    return warehouse.read(aggregates.HOURLY_OCCUPANCY).select(*_OCCUPANCY).join(origins, ["hour_utc", "zone_id"])
+
+
+def stream_separate_services(
+    spark: SparkSession, data_dir: str, since: datetime = NOW, until: datetime = QUEUE_END, batch_size: int = 10_000
+) -> DataFrame:
+    """The alert log and the last snapshot, after ingest, dashboard and alerter have each run at their own pace."""
+    root = Warehouse.scratch(spark, data_dir).folder.root
+    ingest = events.DetectionIngest(Warehouse(spark, root), batch_size=batch_size)
+    dashboard = live.LiveSnapshot(Warehouse(spark, root))
+    alerter = alerts.ThresholdAlerts(Warehouse(spark, root), since=since, until=until, in_id_order=True)
+    queue = feeds.arrivals(DETECTIONS_RAW.read_export(spark, data_dir), "seq")
+    for stream, awake in zip(queue, ([alerter], [dashboard], [alerter, dashboard]), strict=True):
+        ingest.catch_up(stream)
+        concurrently(spark, [service.catch_up for service in awake])
+    alerter.finish()
+
+    metrics = "stack(2, 'occupancy', double(occupancy), 'dwell', avg_dwell_seconds_5m) AS (metric, value)"
+    shown = snapshot_rows(dashboard.warehouse.read(SNAPSHOT))
+    shown = shown.selectExpr("'snapshot' AS kind", "zone_id", "snapshot_ts AS ts", metrics).where("value IS NOT NULL")
+    log = alerter.warehouse.read(ALERT_LOG).selectExpr("state AS kind", "zone_id", "metric", "check_ts AS ts", "value")
+    return log.unionByName(shown)
 
 
 def stream_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +167,7 @@ def stream_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, until: datetime = NOW) -> DataFrame:
     """The alert log after the events have streamed in by their time."""
     warehouse = _without_events(spark, data_dir)
-    job = events.EventMirror(warehouse, [live.ThresholdAlerts(warehouse, until=until)])
+    job = events.EventMirror(warehouse, [alerts.ThresholdAlerts(warehouse, until=until)])
     feeds.replay(job, _events(spark, data_dir), "ts")
     return warehouse.read(ALERT_LOG)
 
@@ -157,9 +175,9 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, until: datetime
 def stream_ghost_expiries(spark: SparkSession, data_dir: str, until: datetime = NOW) -> DataFrame:
     """The notices of people who entered a zone and then stayed silent for its ghost timeout."""
     warehouse = _without_events(spark, data_dir)
-    job = events.EventMirror(warehouse, [live.GhostExpiries(warehouse, until=until)])
+    job = events.EventMirror(warehouse, [ghosts.GhostExpiries(warehouse, until=until)])
     feeds.replay(job, _events(spark, data_dir), "ts")
-    return warehouse.read(live.GHOST_EXPIRIES)
+    return warehouse.read(ghosts.GHOST_EXPIRIES)
 
 
 GHOST_EXPIRIES_SQL = f"""
@@ -212,10 +230,9 @@ def stream_footage_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     job = footage.QueuedTransitions(warehouse, [live.LiveSnapshot(warehouse)])
     feeds.replay(job, FOOTAGE_QUEUE.read_export(spark, data_dir), "seq")
-    stored = warehouse.view()
-    published = stored.read(SNAPSHOT).selectExpr("max(`timestamp`)").first()[0]
-    shown = snapshot_rows(stored.read(SNAPSHOT)).selectExpr("zone_id AS shown_id", *SNAPSHOT_METRICS)
-    zones = _event_origins(stored, "zone_id").join(shown, exprs("zone_id <=> shown_id"), "left")
+    published = warehouse.read(SNAPSHOT).selectExpr("max(`timestamp`)").first()[0]
+    shown = snapshot_rows(warehouse.read(SNAPSHOT)).selectExpr("zone_id AS shown_id", *SNAPSHOT_METRICS)
+    zones = _event_origins(warehouse, "zone_id").join(shown, exprs("zone_id <=> shown_id"), "left")
     snapshot_ts = f"try_cast('{published}' AS timestamp) AS snapshot_ts"
     return zones.selectExpr("zone_id", snapshot_ts, *SNAPSHOT_METRICS, "stored_events", "new_events")
 
@@ -223,7 +240,7 @@ def stream_footage_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_frames_to_alerts(spark: SparkSession, data_dir: str, until: datetime = FOOTAGE_END) -> DataFrame:
     """The alert log of the whole live system, run from frames and boxes as one job."""
     warehouse = _without_events(spark, data_dir)
-    job = footage.ZoneTransitions(warehouse, [live.ThresholdAlerts(warehouse, until=until)])
+    job = footage.ZoneTransitions(warehouse, [alerts.ThresholdAlerts(warehouse, until=until)])
     feeds.replay(job, _footage(spark, data_dir), "frame_ts")
     return warehouse.read(ALERT_LOG)
 
@@ -232,16 +249,15 @@ def stream_capture_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's stored frames, repeats and latest picture after the capture queue has streamed in."""
     warehouse = Warehouse.scratch(spark, data_dir)
     feeds.replay(footage.CaptureIngest(warehouse), FRAMES_RAW.read_export(spark, data_dir), "seq")
-    stored = warehouse.view()
     totals = exprs(
         "count_if(status = 'ok') AS frame_count",
         "count_if(status = 'repeat') AS repeats",
         "sum(IF(status = 'ok', image_bytes, 0)) AS total_bytes",
     )
-    latest = stored.read(footage.LATEST_PICTURES).selectExpr(
+    latest = warehouse.read(footage.LATEST_PICTURES).selectExpr(
         "camera_id", "frame_ts AS latest_ts", "seq AS latest_seq", "image_sha256 AS latest_sha256"
     )
-    return stored.read(CAPTURES).groupBy("camera_id").agg(*totals).join(latest, "camera_id")
+    return warehouse.read(CAPTURES).groupBy("camera_id").agg(*totals).join(latest, "camera_id")
 
 
 def stream_camera_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names that begin with an underscore.
+_NOTES = "_notes.json"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Paths given to methods are relative to it."""
@@ -14,15 +21,21 @@ class Folder:
         self.root = str(root).rstrip("/")
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_type(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._disposable: set[str] = set()
 
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}".rstrip("/")
 
-    def require(self) -> str:
-        """The folder's absolute name. Raises ``FileNotFoundError`` if there is no such folder."""
-        if not self.exists(""):
-            raise FileNotFoundError(self.root)
-        return self._files.makeQualified(self._hadoop("")).toString()
+    def require(self, relative: str = "") -> str:
+        """The absolute name of a folder. Raises ``FileNotFoundError`` if there is no such folder."""
+        if not self.exists(relative):
+            raise FileNotFoundError(self.path(relative))
+        return self._files.makeQualified(self._hadoop(relative)).toString()
+
+    def make(self, relative: str) -> str:
+        """The path of a folder, which is created if need be."""
+        self._files.mkdirs(self._hadoop(relative))
+        return self.path(relative)
 
     def exists(self, relative: str) -> bool:
         return self._files.exists(self._hadoop(relative))
@@ -32,30 +45,60 @@ class Folder:
         return self._files.getContentSummary(self._hadoop("")).getLength()
 
     def matching(self, pattern: str) -> list[str]:
-        """The full paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self._files.globStatus(self._hadoop(pattern)) or []]
+        """The relative paths that match a glob pattern, in order."""
+        return [_relative(status, pattern) for status in self._files.globStatus(self._hadoop(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among those that match a glob pattern."""
+    def last(self, pattern: str) -> str | None:
+        """The last of the paths that match a glob pattern."""
         found = self._files.globStatus(self._hadoop(pattern))
-        return found[-1].getPath().getName() if found else None
+        return _relative(found[-1], pattern) if found else None
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A new folder to write in unseen. Whatever has not been moved out of it in the end is discarded."""
+        staged = f"_staging/{uuid.uuid4().hex}"
+        self.make(staged)
+        self._disposable.add(staged)
+        try:
+            yield staged
+        finally:
+            self.discard(staged)
+
+    def move(self, source: str, target: str, disposable: bool = False) -> None:
+        """Make a finished file or folder appear under a new name, all at once.
 
-    def move(self, source: str, target: str) -> None:
-        """Make a finished file or folder appear under a new name, all at once."""
-        self._files.mkdirs(self._hadoop(target).getParent())
-        if self.exists(target):
+        A staging folder that is moved as ``disposable`` can still be discarded under that name.
+        """
+        source_path, target_path = self._hadoop(source), self._hadoop(target)
+        self._files.mkdirs(target_path.getParent())
+        if self._files.exists(target_path):
             raise FileExistsError(self.path(target))
-        if not self._files.rename(self._hadoop(source), self._hadoop(target)):
+        if not self._files.rename(source_path, target_path):
             error = FileExistsError if self.exists(target) else OSError
             raise error(f"Could not move {self.path(source)} to {self.path(target)}")
-
-    def read_text(self, relative: str) -> str:
-        stream = self._files.open(self._hadoop(relative))
+        if disposable and source in self._disposable:
+            self._disposable.add(target)
+
+    def discard(self, relative: str | None) -> None:
+        """Delete a folder if this very object made it by :meth:`staging`. Any other is left alone."""
+        if relative in self._disposable:
+            self._disposable.remove(relative)
+            self._files.delete(self._hadoop(relative), True)
+
+    def notes(self, relative: str | None) -> dict[str, Any]:
+        """The few values that were noted in a folder, if any."""
+        if relative is None or not self.exists(f"{relative}/{_NOTES}"):
+            return {}
+        stream = self._files.open(self._hadoop(f"{relative}/{_NOTES}"))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
+    def note(self, relative: str, notes: dict[str, Any]) -> None:
+        """Note a few JSON values in a folder, once."""
+        self.publish(f"{relative}/{_NOTES}", json.dumps(notes).encode())
+
     def publish(self, relative: str, content: bytes) -> None:
         """Create a small file that nobody sees half written. Raises ``FileExistsError`` if it is there."""
         draft = f"{relative}.{uuid.uuid4().hex}.draft"
@@ -68,3 +111,7 @@ class Folder:
 
     def _hadoop(self, relative: str):
         return self._path_type(self.path(relative))
+
+
+def _relative(status, pattern: str) -> str:
+    return "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])

@@ -6,35 +6,34 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from footfall.functions import clock
 from footfall.session import prepare
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A stored table.
 
-    ``partitions`` maps each folder level to the expression that derives it from a row. These are the
-    units that jobs read and replace, so their number follows the calendar, never the data.
-    ``time`` is the column that they derive from, if they are dates or hours. ``subfolders`` are columns that
-    divide a partition further.
+    ``partitions`` maps each folder level to the expression that derives it from a row. These are the units that jobs
+    look up and overwrite, so their number follows the calendar, never the data. An appended batch has a folder in
+    each, which ``subfolders`` divide further. ``time`` is the column that the levels derive from, if they are dates
+    and hours. A table that is only ever replaced whole names the folder of its ``editions``.
 
-    Two kinds of table change without rewriting what they hold. In one, ``merge`` combines the appended rows
-    when they are read. From a ``revisable`` one, rows are taken back by appending them to :attr:`withdrawn`.
+    ``merge`` turns the written rows into those that the table stands for, as by adding up partial sums.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
-    subfolders: tuple[str, ...] = ()
+    subfolders: Mapping[str, str] = field(default_factory=dict)
     sorted_by: tuple[str, ...] = ()
     format: str = "parquet"
     time: str | None = None
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    revisable: bool = False
+    editions: str | None = None
+    merge: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows)
 
     @property
     def schema(self) -> str:
@@ -42,9 +41,15 @@ class Table:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
     @property
-    def withdrawn(self) -> Table:
-        """The rows that were taken back since their partition was last rewritten."""
-        return self.named(f"{self.name}_withdrawn", revisable=False)
+    def levels(self) -> dict[str, str]:
+        """All folder levels that derive from the rows."""
+        return {**self.partitions, **self.subfolders}
+
+    @property
+    def stored_schema(self) -> str:
+        """The schema with the date and hour that the folders tell."""
+        calendar = zip(self.levels, ("date", "int"), strict=False) if self.time else ()
+        return ", ".join([self.schema, *map(" ".join, calendar)])
 
     def period(self, partition: str) -> clock.Period:
         """The time that a date's or an hour's partition covers."""
@@ -55,7 +60,32 @@ class Table:
 
     def is_in(self, partitions: Collection[str]) -> str:
         """The condition that an exported row belongs to one of the partitions."""
-        return clock.during(self.time, map(self.period, partitions)) if self.time else str(bool(partitions))
+        if self.time or not partitions:
+            return clock.during(self.time, map(self.period, partitions))
+        own = ", ".join(f"concat('{name}=', string({value}))" for name, value in self.partitions.items())
+        return f"(concat_ws('/', {own}) IN ({', '.join(map(repr, partitions))}))"
+
+    def folders_during(self, periods: Collection[clock.Period]) -> str:
+        """The condition on the folders' date and hour by which Spark prunes a read of some periods."""
+        day, *hour = self.levels
+        length = clock.HOUR if hour else clock.DAY
+        start = " + ".join([f"unix_date({day}) * {clock.DAY}L", *(f"{name} * {clock.HOUR}L" for name in hour)])
+        return clock.during(f"timestamp_micros({start})", [(first - length + 1, end) for first, end in periods])
+
+    def writer(self, rows: DataFrame, *observed: Observation | Column) -> DataFrameWriter:
+        """Rows in the table's types and layout, ready to be saved. An observation of them may follow."""
+        rows = rows.selectExpr(
+            *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.columns.items()),
+            *(f"{value} AS {name}" for name, value in self.levels.items() if name not in self.columns),
+        )
+        if self.levels:
+            # Small partitions get one file each, and a large one is split over many tasks.
+            rows = rows.hint("rebalance", *self.levels)
+        if observed:
+            rows = rows.observe(*observed)
+        if self.levels:
+            rows = rows.sortWithinPartitions(*self.levels, *self.sorted_by)
+        return rows.write.format(self.format).partitionBy(*self.levels)
 
     def named(self, name: str, **changes) -> Table:
         """Another table like this one."""
@@ -90,8 +120,14 @@ def by_hour(prefix: str, time: str) -> dict:
     return dict(time=time, partitions={f"{prefix}_date": clock.utc_date(time), f"{prefix}_hour": clock.utc_hour(time)})
 
 
+def standing(rows: DataFrame, key: str = "id") -> DataFrame:
+    """What stands of a ledger, in which a row with ``weight`` -1 takes back the earlier one with its ``key``."""
+    return rows.join(rows.where("weight < 0").select(key), key, "left_anti").select(*rows.columns)
+
+
 POLYGON = "array<struct<x: double, y: double>>"
 BOXES = "array<struct<track_id: bigint, x1: double, y1: double, x2: double, y2: double>>"
+THRESHOLD_LIST = "array<struct<metric: string, threshold: double, level: string>>"
 QUEUE_COLUMNS = dict(seq="bigint", value="string")
 EVENT_COLUMNS = dict(
     tenant_id="bigint",
@@ -106,12 +142,15 @@ EVENT_COLUMNS = dict(
 # Configuration
 
 CONFIG_DOCS = Table("config_docs", dict(doc_id="bigint", loaded_at="timestamp", body="string"))
-REFUSED_CONFIG_DOCS = Table("refused_config_docs", dict(**CONFIG_DOCS.columns, reason="string"), key=("doc_id",))
-TENANTS = Table("tenants", dict(id="bigint", name="string"), key=("id",))
+REFUSED_CONFIG_DOCS = Table(
+    "refused_config_docs", dict(**CONFIG_DOCS.columns, reason="string"), key=("doc_id",), editions="config"
+)
+TENANTS = Table("tenants", dict(id="bigint", name="string"), key=("id",), editions="config")
 CAMERAS = Table(
     "cameras",
     dict(id="bigint", tenant_id="bigint", name="string", location="string", fps="int", created_at="timestamp"),
     key=("id",),
+    editions="config",
 )
 ZONES = Table(
     "zones",
@@ -126,11 +165,28 @@ ZONES = Table(
         created_at="timestamp",
     ),
     key=("id",),
+    editions="config",
 )
 ZONE_THRESHOLDS = Table(
     "zone_thresholds",
     dict(zone_id="bigint", metric="string", threshold="double", level="string", doc_id="bigint"),
     key=("zone_id", "metric"),
+    editions="config",
+)
+ZONE_HISTORY = Table(
+    "zone_history",
+    dict(
+        zone_id="bigint",
+        version="bigint",
+        doc_id="bigint",
+        valid_from="timestamp",
+        valid_to="timestamp",
+        changed="array<string>",
+        **{name: sql_type for name, sql_type in ZONES.columns.items() if name not in ("id", "created_at")},
+        thresholds=THRESHOLD_LIST,
+    ),
+    key=("zone_id", "version"),
+    editions="config",
 )
 
 # Footage
@@ -152,7 +208,7 @@ CAPTURES = Table(
     partitions={"status": "status", "frame_date": f"coalesce(string({clock.utc_date('frame_ts')}), 'none')"},
     # A folder for each camera would mean millions of small files. A few cameras share a folder instead,
     # and lie together within its files, whose statistics let a reader skip the others.
-    subfolders=("camera_group",),
+    subfolders={"camera_group": "camera_group"},
     sorted_by=("camera_id", "frame_ts"),
 )
 FRAMES = Table("frames", dict(camera_id="bigint", frame_ts="timestamp"), **by_date("frame", "frame_ts"))
@@ -160,12 +216,15 @@ TRACKS = FRAMES.named(
     "tracks",
     columns=dict(**FRAMES.columns, box_no="int", track_id="bigint", x1="double", y1="double", x2="double", y2="double"),
     sorted_by=("camera_id", "frame_ts"),
+    # Spark overwrites only partitions that get a row, so each written date also has one without a box.
+    merge=lambda rows: rows.where("box_no IS NOT NULL"),
 )
 FOOTAGE_QUEUE = Table("footage_queue", dict(seq="bigint", **FRAMES.columns, boxes=BOXES))
 ANNOTATED_FRAMES = Table(
     "annotated_frames",
     dict(**FRAMES.columns, seq="bigint", boxes="bigint", zones="bigint", svg="string"),
     key=("camera_id",),
+    editions="annotated_frames",
 )
 
 # Events
@@ -176,6 +235,8 @@ DETECTION_MESSAGES = Table(
     dict(value="string", camera_group="int"),
     partitions={"camera_group": "camera_group"},
     format="text",
+    # Likewise, each written group has a blank line.
+    merge=lambda rows: rows.where("value != ''"),
 )
 DETECTION_QUARANTINE = Table(
     "detection_quarantine",
@@ -184,11 +245,37 @@ DETECTION_QUARANTINE = Table(
     partitions={"reason": "reason"},
 )
 _BY_EVENT_HOUR = by_hour("event", "ts")
-# An event that came from the queue keeps its queue position, by which a second delivery is recognised.
+# An event from the queue keeps its position there, by which a second delivery is recognised. One made from footage
+# says whether its frame came late, and is taken back by a copy with weight -1 if a later frame disproves it.
+# The hours lie inside their batch's folder, so that a batch appears all at once to the jobs that watch the table.
 ZONE_EVENTS = Table(
-    "zone_events", dict(id="bigint", **EVENT_COLUMNS, seq="bigint"), key=("seq",), revisable=True, **_BY_EVENT_HOUR
+    "zone_events",
+    dict(id="bigint", **EVENT_COLUMNS, seq="bigint", late="boolean", weight="bigint"),
+    key=("seq",),
+    subfolders=_BY_EVENT_HOUR["partitions"],
+    time="ts",
+    merge=standing,
+)
+ARCHIVED_EVENTS = ZONE_EVENTS.named("archived_events", subfolders={}, **_BY_EVENT_HOUR)
+# What the live figures still need to know of the last archived minutes.
+CARRIED_EVENTS = Table(
+    "carried_events",
+    dict(id="bigint", zone_id="bigint", track_id="bigint", event="string", ts="timestamp", dwell_seconds="double"),
+    editions="carried_events",
+)
+FOOTAGE_EVENTS = Table("footage_events", EVENT_COLUMNS, editions="reprocessed", **_BY_EVENT_HOUR)
+REPAIRED_EVENTS = Table(
+    "repaired_events",
+    dict(id="bigint", **EVENT_COLUMNS, source_id="bigint", added="boolean"),
+    editions="repaired",
+    **_BY_EVENT_HOUR,
+)
+UNREPAIRABLE_EVENTS = Table(
+    "unrepairable_events",
+    dict(id="bigint", **EVENT_COLUMNS, reason="string"),
+    partitions={"reason": "reason"},
+    editions="repaired",
 )
-FOOTAGE_EVENTS = Table("footage_events", EVENT_COLUMNS, **_BY_EVENT_HOUR)
 
 # Live figures and alerts
 
@@ -196,6 +283,7 @@ SNAPSHOT = Table(
     "snapshot",
     dict(timestamp="string", zone="string", occupancy="bigint", avg_dwell_seconds_5m="double"),
     format="json",
+    editions="snapshot",
 )
 ALERT_LOG = Table(
     "alert_log",
@@ -211,11 +299,10 @@ ALERT_LOG = Table(
         camera_name="string",
     ),
     key=("zone_id", "metric", "check_ts"),
-    revisable=True,
     **by_date("check", "check_ts"),
 )
-# The rules whose last entry in the log is "triggered".
-RAISED_ALERTS = Table("raised_alerts", dict(zone_id="bigint", metric="string"))
+# The log is what the running alerter saw, and is never rewritten. A replay tells what the whole history gives.
+REPLAYED_ALERTS = ALERT_LOG.named("replayed_alerts", editions="replayed_alerts")
 ALERT_OUTBOX = ALERT_LOG.named(
     "alert_outbox",
     columns=dict(
@@ -230,7 +317,6 @@ ALERT_OUTBOX = ALERT_LOG.named(
         recommendation="string",
         html="string",
     ),
-    revisable=False,
 )
 
 # Rollups and reports
@@ -248,13 +334,32 @@ HOURLY_METRICS = Table(
     key=("hour_utc", "zone_id"),
     **by_date("hour", "hour_utc"),
 )
-# All that a rollup needs to know of the hours outside it. Rows of one track and hour add up.
-EVENT_TOTALS = Table(
-    "event_totals",
-    dict(hour_utc="timestamp", zone_id="bigint", track_id="bigint", enters="bigint", exits="bigint", net="bigint"),
-    **by_date("hour", "hour_utc"),
+FOOTAGE_HOURLY_METRICS = HOURLY_METRICS.named("footage_hourly_metrics", editions="reprocessed")
+_BY_LOCAL_DATE = {"clock": "translate(time_zone, '/', '.')", "local_date": "local_date"}
+LOCAL_HOURLY_METRICS = Table(
+    "local_hourly_metrics",
+    dict(time_zone="string", local_date="date", hour_local="timestamp_ntz", **HOURLY_METRICS.columns),
+    key=("time_zone", *HOURLY_METRICS.key),
+    partitions=_BY_LOCAL_DATE,
+)
+BUSINESS_DAYS = Table(
+    "business_days",
+    dict(
+        time_zone="string",
+        zone_id="bigint",
+        local_date="date",
+        day_start="timestamp",
+        day_end="timestamp",
+        hours="bigint",
+        entries="bigint",
+        mean_occupancy="double",
+        peak_occupancy="bigint",
+        peak_dwell_seconds="double",
+        peak_hour_local="string",
+    ),
+    key=("time_zone", "zone_id", "local_date"),
+    partitions=_BY_LOCAL_DATE,
 )
-FOOTAGE_HOURLY_METRICS = HOURLY_METRICS.named("footage_hourly_metrics")
 # A report written here is the ordered rows of its week in the table that parts_table names. An imported one has none.
 WEEKLY_REPORTS = Table(
     "weekly_reports",
@@ -267,6 +372,7 @@ WEEKLY_REPORTS = Table(
         parts_table="string",
     ),
     key=("start_date", "end_date"),
+    partitions={"start_date": "start_date"},
 )
 REPORT_SECTIONS = Table(
     "report_sections",

@@ -1,284 +1,187 @@
-"""All-or-nothing writes to plain Parquet folders.
+"""The stored tables: plain partitioned folders that Spark lists, prunes and writes itself.
 
-Spark's ``overwrite`` deletes before it writes, and its ``append`` repeats rows when a job is run
-again. Here Spark writes every change to a new folder, and one small commit file then makes it count::
+A table is written in one of three ways, each of which can be repeated after a stop::
 
-    <root>/zone_events/write=w3f9c.../event_date=2025-03-07/event_hour=5/part-....parquet
-    <root>/_commits/0000000012.json
-
-A run that stops before its commit changes nothing, several tables change together, and readers
-are never disturbed. Nothing is deleted: :meth:`Warehouse.unused_paths` lists what can go.
+    hourly_metrics/hour_date=2025-03-07/                                   upserted by dynamic partition overwrite
+    zone_events/batch=queue-000000000012/event_date=.../event_hour=.../    appended to, a folder for each batch
+    config/edition=000000000003/zones/                                     replaced whole; the last edition counts
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
-from footfall.session import prepare, scratch_folder
-from footfall.sources.commits import Change, CommitLog, Version
+from footfall.session import cached, concurrently, prepare, scratch_folder
 from footfall.sources.files import Folder
 from footfall.sources.tables import Table
 
-MAX_ATTEMPTS = 10
-
-# The name of the one partition of a table that has no folder levels.
-_WHOLE_TABLE = ""
-
-
-class ConcurrentChange(RuntimeError):
-    """Another job changed the same rows first. Nothing was changed; the job can be run again."""
+# The batch that holds a copy of a table's export, which is then no longer read.
+EXPORT_BATCH = "export-0"
 
 
 class Warehouse:
     """The stored tables under ``root``.
 
-    ``export`` names a folder of ``<table>.parquet`` exports to start from. They are read in place,
-    never copied or changed, and the warehouse remembers the folder from its first commit on.
+    ``export`` names a folder of ``<table>.parquet`` exports to start from, ``without`` some tables if need be. They
+    are read in place and never changed, and the warehouse remembers them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, export: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, export: str | None = None, without: Collection[Table] = ()):
         self.spark = prepare(spark)
         self.folder = Folder(spark, root)
-        self.log = CommitLog(self.folder, export and Folder(spark, export).require())
+        self._settings: dict[str, Any] = {}
+        if export:
+            origin = dict(folder=Folder(spark, export).require(), without=[table.name for table in without])
+            self.setting("export", lambda: origin)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, export: str | None = None) -> Warehouse:
+    def scratch(cls, spark: SparkSession, export: str | None = None, without: Collection[Table] = ()) -> Warehouse:
         """A new warehouse in the cluster's shared folder, for trying jobs on exported tables."""
-        return cls(spark, scratch_folder(spark, "warehouse"), export)
-
-    def view(self) -> View:
-        """All tables as they are now, unaffected by later commits."""
-        return View(self)
-
-    def read(self, table: Table) -> DataFrame:
-        """A table's current rows."""
-        return self.view().read(table)
-
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Collect changes; write and publish them together if the block ends without an error."""
-        change = Transaction(self)
-        try:
-            yield change
-            change.commit()
-        finally:
-            change.release()
-
-    def retrying(self, work: Callable[[Transaction], None]) -> Transaction:
-        """Do ``work`` in a transaction, and again on the newer version if another job got in its way."""
-        for attempts_left in reversed(range(MAX_ATTEMPTS)):
-            try:
-                with self.transaction() as change:
-                    work(change)
-                break
-            except ConcurrentChange:
-                if not attempts_left:
-                    raise
-        return change
-
-    def unused_paths(self) -> list[str]:
-        """What the current version does not read: old commits, replaced rows, stopped runs and writes under way."""
-        used = {write for contents in self.log.latest().tables.values() for write in contents.writes}
-        folders = [path for path in self.folder.matching("*/write=*") if path.rsplit("/", 1)[1] not in used]
-        return folders + self.log.superseded_files()
-
-
-class View:
-    """One version of the warehouse."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.spark, self.folder, self._log = warehouse.spark, warehouse.folder, warehouse.log
-        self.version = warehouse.log.latest()
-
-    def mark(self, name: str, default: Any = None) -> Any:
-        """What a job noted under ``name``, such as the last batch that it stored."""
-        return self.version.marks.get(name, default)
-
-    def written_partitions(self, table: Table) -> Counter[str]:
-        """Each written partition with the number of folders that it is spread over."""
-        return Counter(p for held in self.version.contents(table.name).writes.values() for p in held)
+        return cls(spark, scratch_folder(spark, "warehouse"), export, without)
+
+    def setting(self, name: str, first_value: Callable[[], Any] | None = None) -> Any:
+        """A value that the first job to need it settles for good."""
+        if self._settings.get(name) is None:
+            place = f"_settings/{name}"
+            if first_value and not self.folder.notes(place):
+                with suppress(FileExistsError):
+                    self.folder.note(place, dict(value=first_value()))
+            self._settings[name] = self.folder.notes(place).get("value")
+        return self._settings[name]
+
+    def location(self, table: Table) -> str | None:
+        """The folder of the rows that jobs have written to a table, if any have."""
+        return self.folder.last(f"{table.editions}/edition=*/{table.name}" if table.editions else table.name)
+
+    def export_path(self, table: Table) -> str | None:
+        """Where a table's export lies, if it starts from one."""
+        export, name = self.setting("export"), f"{table.name}.parquet"
+        if export and table.name not in export["without"] and Folder(self.spark, export["folder"]).exists(name):
+            return f"{export['folder']}/{name}"
+        return None
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or only those of some partitions; other folders are not even listed."""
-        exported = self._exported(table)
-        if exported is not None and partitions is not None:
-            exported = exported.where(table.is_in(partitions))
-        return self._together(table, self._written(table, partitions), exported)
+        written = self.read_written(table, partitions)
+        if not self.export_path(table):
+            return written
+        return written.union(self.read_exported(table).where("true" if partitions is None else table.is_in(partitions)))
 
     def read_during(self, table: Table, periods: Collection[clock.Period]) -> DataFrame:
-        """The rows whose time lies in one of the periods. Folders of other times are neither listed nor read."""
-        spans = {name: table.period(name) for name in self.written_partitions(table)}
-        wanted = {name for name, (start, end) in spans.items() if any(a < end and start < b for a, b in periods)}
-        rows = self._together(table, self._written(table, wanted), self._exported(table))
+        """The rows whose time lies in one of the periods. Spark passes over the folders of other times."""
+        written = self.read_written(table, where=table.folders_during(periods))
+        rows = written.union(self.read_exported(table)) if self.export_path(table) else written
         return rows.where(clock.during(table.time, periods))
 
-    def read_written(self, table: Table) -> DataFrame:
+    def read_written(self, table: Table, partitions: Collection[str] | None = None, where: str = "true") -> DataFrame:
         """The part of a table that jobs have written."""
-        return self._together(table, self._written(table, None))
+        folders = [home] if (home := self.location(table)) else []
+        if folders and partitions is not None:
+            folders = [f"{home}/{name}" for name in partitions if self.folder.exists(f"{home}/{name}")]
+        if not folders:
+            return table.merge(table.empty(self.spark))
+        paths = [self.folder.path(folder) for folder in folders]
+        rows = self.spark.read.load(paths, table.format, table.stored_schema, basePath=self.folder.path(home))
+        return table.merge(rows.where(where).select(*table.columns))
 
     def read_exported(self, table: Table) -> DataFrame:
         """The part of a table that still lies in the export."""
-        return self._together(table, self._exported(table))
-
-    def appended_since(self, table: Table, version: int) -> DataFrame | None:
-        """The rows that were appended after an earlier version, if any."""
-        later = range(version + 1, self.version.contents(table.name).last_append + 1)
-        changes = (self._log.changes(number).get(table.name) for number in later)
-        appends = (change for change in changes if change and change.replaced == [])
-        return self._load(table, [f"{change.write}/{name}" for change in appends for name in change.added])
-
-    def _together(self, table: Table, *parts: DataFrame | None) -> DataFrame:
-        present = [part for part in parts if part is not None]
-        rows = reduce(lambda a, b: a.union(b), present) if present else table.empty(self.spark)
-        return table.merge(rows) if table.merge else rows
-
-    def _written(self, table: Table, partitions: Collection[str] | None) -> DataFrame | None:
-        rows = self._load(table, self.version.contents(table.name).folders(partitions))
-        if rows is None or not table.revisable or (gone := self._written(table.withdrawn, partitions)) is None:
-            return rows
-        return not_among(rows, gone, ["id"]) if "id" in table.columns else rows.exceptAll(gone)
-
-    def _load(self, table: Table, folders: list[str]) -> DataFrame | None:
-        if not folders:
-            return None
-        paths = [self.folder.path(f"{table.name}/{folder}") for folder in folders]
-        rows = self.spark.read.load(paths, table.format, table.schema, basePath=self.folder.path(table.name))
-        return rows.selectExpr(*table.columns)
-
-    def _exported(self, table: Table) -> DataFrame | None:
-        hidden, export = self.version.contents(table.name).replaced, self.version.export
-        if hidden is None or not export or not Folder(self.spark, export).exists(f"{table.name}.parquet"):
-            return None
-        rows = table.read_export(self.spark, export)
-        return rows.where(f"NOT {table.is_in(hidden)}") if hidden else rows
-
-
-class Transaction(View):
-    """Changes on top of one version. Reads see that version, not the changes.
-
-    It fails if another job has meanwhile changed a partition that it replaces or has searched, or a mark that it
-    sets. Plain appends never conflict.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.tables: dict[str, Table] = {}
-        self._marks: dict[str, Any] = {}
-        self._writes: dict[str, tuple[DataFrame | None, list[str] | None]] = {}
-        self._relied_on: dict[str, Collection[str] | None] = {}
-        self._cached: list[DataFrame] = []
-
-    def set_mark(self, name: str, value: Any) -> None:
-        """Note a small JSON value, which is committed together with the tables."""
-        if value != self.mark(name):
-            self._marks[name] = value
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several writes need until the transaction ends; lost blocks are recomputed."""
-        self._cached.append(rows.persist())
-        return rows
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        self._change(table, rows, [])
-
-    def replace(self, table: Table, rows: DataFrame | None, partitions: Collection[str] | None = None) -> None:
-        """Put ``rows``, or nothing, in the place of the whole table or of the given partitions."""
-        self._change(table, rows, None if partitions is None else sorted(partitions))
-        self._relied_on[table.name] = partitions
-        if table.revisable:
-            self.replace(table.withdrawn, None, partitions)
+        path = self.export_path(table)
+        home = path and self.location(table)
+        if not path or home and (table.editions or self.folder.exists(f"{home}/batch={EXPORT_BATCH}")):
+            return table.empty(self.spark)
+        overwritten = self._partitions_in(table, home) if home and table.partitions else []
+        rows = table.read(self.spark, path)
+        return rows.where(f"NOT {table.is_in(overwritten)}") if overwritten else rows
+
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Put rows in the place of the partitions that they fall in. Spark swaps those in once all are written."""
+        if not table.partitions:
+            raise ValueError(f"{table.name} has no partitions, so Spark would delete it before writing")
+        table.writer(rows).save(self.folder.path(table.name), mode="overwrite", partitionOverwriteMode="dynamic")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace rows by the table's key, rewriting only the partitions they fall in."""
-        rows = self.cache(rows.selectExpr(*table.columns))
-        partitions = partitions_of(table, rows)
-        self.replace(table, not_among(self.read(table, partitions), rows, table.key).union(rows), partitions)
-
-    def revise(self, table: Table, old: DataFrame, new: DataFrame) -> DataFrame | None:
-        """Let ``new`` rows stand for some ``old`` ones, writing only those that differ. Gives these, if any."""
-        differing = self.cache(difference(old, new, list(table.columns)))
-        added, withdrawn = differing.selectExpr("count_if(weight > 0)", "count_if(weight < 0)").first()
-        if added:
-            self.append(table, differing.where("weight > 0"))
-        if withdrawn:
-            self.append(table.withdrawn, differing.where("weight < 0"))
-        return differing if added or withdrawn else None
+        """Insert or replace rows by the table's key, rewriting only the partitions that they fall in."""
+        with cached(rows.select(*table.columns)) as fresh:
+            if partitions := partitions_of(table, fresh):
+                self.overwrite(table, merged_by_key(table, self.read(table, partitions), fresh))
+
+    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows to a table, in folders that are named for their batch."""
+        with self.folder.staging() as staged:
+            self.write_to(staged, {table: rows})
+            self.publish(table, staged, batch or f"run-{uuid.uuid4().hex}")
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows whose key the table does not hold yet, looking only at the partitions they fall in."""
-        self.append(table, self.new_rows(table, rows))
+        """Append the rows whose key the table does not hold yet."""
+        if not self.location(table):
+            self.append(table, rows)
+            return
+        with cached(rows):
+            self.append(table, self.new_rows(table, rows))
 
     def new_rows(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
-        partitions = partitions_of(table, self.cache(rows)) if self.written_partitions(table) else None
-        self._relied_on[table.name] = partitions
-        return not_among(rows, self.read(table, partitions), table.key)
-
-    def commit(self) -> None:
-        """Run the writes as concurrent Spark jobs, and publish them unless they change nothing."""
-        with ThreadPoolExecutor(max_workers=len(self._writes) or 1) as pool:
-            running = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), self.tables[name], *write)
-                for name, write in self._writes.items()
-            }
-        written = {name: future.result() for name, future in running.items()}
-        changes = {name: change for name, change in written.items() if change.added or change.replaced != []}
-        if changes or self._marks:
-            self._log.add(changes, self._marks, self._require_unchanged)
-
-    def release(self) -> None:
-        """Free what :meth:`cache` kept."""
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
-    def _change(self, table: Table, rows: DataFrame | None, replaced: list[str] | None) -> None:
-        if table.name in self.tables:
-            raise ValueError(f"A transaction can change {table.name} only once")
-        self.tables[table.name], self._writes[table.name] = table, (rows, replaced)
-
-    def _require_unchanged(self, latest: Version) -> None:
-        clashes = [name for name in self._marks if latest.marks.get(name) != self.mark(name)]
-        for name, partitions in self._relied_on.items():
-            if latest.contents(name).folders(partitions) != self.version.contents(name).folders(partitions):
-                clashes.append(name)
-        if clashes:
-            raise ConcurrentChange(f"Changed by another job meanwhile: {', '.join(clashes)}")
-
-    def _write(self, table: Table, rows: DataFrame | None, replaced: list[str] | None) -> Change:
-        write = f"write=w{uuid.uuid4().hex}"
-        if rows is None:
-            return Change(write, [], replaced)
-        levels = [*table.partitions, *table.subfolders]
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items()),
-            *(f"{value} AS {name}" for name, value in table.partitions.items() if name not in table.columns),
-        )
-        if levels:
-            # Small partitions get one file each, and a large one is split over many tasks.
-            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *table.sorted_by)
-        rows.write.save(self.folder.path(f"{table.name}/{write}"), table.format, partitionBy=levels)
-        if not table.partitions:
-            return Change(write, [_WHOLE_TABLE], replaced)
-        found = self.folder.matching("/".join([table.name, write, *(f"{name}=*" for name in table.partitions)]))
-        return Change(write, [path.split(f"/{write}/")[1] for path in found], replaced)
+        """The rows whose key no job has written to the table, looking only at the partitions that they fall in."""
+        if not self.location(table):
+            return rows
+        partitions = partitions_of(table, rows) if table.partitions else None
+        return not_among(rows, self.read_written(table, partitions), table.key)
+
+    def replace(self, contents: Mapping[Table, DataFrame], keep: int | None = None, **notes: Any) -> None:
+        """Replace whole tables that share their editions, all at once and without disturbing any reader.
+
+        With ``keep``, editions that this object has made are deleted once so many newer ones exist.
+        """
+        (editions,) = {table.editions for table in contents}
+        with self.folder.staging() as staged:
+            self.write_to(staged, contents, **notes)
+            number = number_of(self.folder.last(f"{editions}/edition=*")) + 1
+            self.folder.move(staged, numbered(f"{editions}/edition=", number), disposable=bool(keep))
+        if keep:
+            self.folder.discard(numbered(f"{editions}/edition=", number - keep))
+
+    def write_to(self, folder: str, contents: Mapping[Table, DataFrame], **notes: Any) -> None:
+        """Write each table's rows below a new folder, as concurrent Spark jobs, and a few values beside them."""
+        path = self.folder.path(folder)
+        writes = [partial(table.writer(rows).save, f"{path}/{table.name}") for table, rows in contents.items()]
+        concurrently(self.spark, writes)
+        if notes:
+            self.folder.note(folder, notes)
+
+    def publish(self, table: Table, folder: str, batch: str) -> None:
+        """Move what is left of a table's rows below a folder into the table. Doing that twice adds nothing."""
+        written = f"{folder}/{table.name}"
+        if table.partitions:
+            for partition in self._partitions_in(table, written):
+                self.folder.move(f"{written}/{partition}", f"{table.name}/{partition}/batch={batch}")
+        elif self.folder.last(f"{written}/[a-z]*"):
+            self.folder.move(written, f"{table.name}/batch={batch}")
+
+    def _partitions_in(self, table: Table, folder: str) -> list[str]:
+        found = self.folder.matching("/".join([folder, *(f"{name}=*" for name in table.partitions)]))
+        return [path.removeprefix(f"{folder}/") for path in found]
+
+
+def numbered(prefix: str, number: int) -> str:
+    """A name that sorts by its number."""
+    return f"{prefix}{number:012d}"
+
+
+def number_of(name: str | None) -> int:
+    """The inverse of :func:`numbered`; -1 for no name."""
+    return int(name[-12:]) if name else -1
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of ``table`` that ``rows`` fall in: at most one per hour of the calendar."""
-    if not table.partitions:
-        return {_WHOLE_TABLE}
     levels = rows.selectExpr(*(f"{value} AS {name}" for name, value in table.partitions.items())).distinct()
     paths = levels.selectExpr(*(f"concat('{name}=', string({name}))" for name in table.partitions))
     return {"/".join(row) for row in paths.collect()}
@@ -297,7 +200,6 @@ def not_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return rows.join(other_keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key)), "left_anti")
 
 
-def difference(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that only one side has, with ``weight`` 1 if that is the new side and -1 if it is the old."""
-    both = old.selectExpr(*columns, "-1L AS weight").union(new.selectExpr(*columns, "1L"))
-    return both.groupBy(*columns).agg(F.sum("weight").alias("weight")).where("weight != 0")
+def merged_by_key(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The new rows, and the old ones whose key is not among them."""
+    return not_among(old, new, table.key).union(new.select(*table.columns))

@@ -1,12 +1,13 @@
 """Continuous aggregates of the events, which write in proportion to each batch however late its events are.
 
-Most append each batch's partial sums to their table, which adds them up when it is read or compacted.
+Most append each batch's partial sums to their table, which adds them up when it is read. An event that is taken
+back has weight -1, and so cancels its own share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,9 @@ from footfall.operators.alerts import CHECK_PERIOD
 from footfall.operators.ordered import BEFORE_HERE, over
 from footfall.operators.visits import IS_TIMED_EXIT
 from footfall.sources.tables import HOURLY_METRICS, ZONES, Table, by_date
-from footfall.sources.warehouse import Transaction, partitions_of
-from footfall.streaming.job import Follower
+from footfall.sources.warehouse import partitions_of
+from footfall.streaming.job import Batch, Follower
+from footfall.streaming.totals import ZONE_LEVELS, levels_after
 
 
 def _table_of_sums(name: str, key: Mapping[str, str], sums: Mapping[str, str], *derived: str, **layout) -> Table:
@@ -30,9 +32,18 @@ def _table_of_sums(name: str, key: Mapping[str, str], sums: Mapping[str, str], *
     return Table(name, {**key, **sums}, key=tuple(key), merge=merge, **layout)
 
 
-def _dwell_totals(parts: DataFrame) -> DataFrame:
-    figures = ("sum(exits) AS exits", "sum(dwell_total) AS dwell_total", "max(max_dwell_seconds) AS max_dwell_seconds")
-    return parts.groupBy(*_MINUTE_KEY).agg(*exprs(*figures))
+def _dwell_figures(counts: DataFrame) -> DataFrame:
+    """A maximum cannot be taken back, but the count of each dwell time can."""
+    standing = counts.groupBy(*_MINUTE_KEY, "dwell_seconds").agg(*exprs("sum(exits) AS times")).where("times > 0")
+    mean = "sum(times * dwell_seconds) / sum(times) AS avg_dwell_seconds"
+    figures = exprs("sum(times) AS exits", mean, "max(dwell_seconds) AS max_dwell_seconds")
+    return standing.groupBy(*_MINUTE_KEY).agg(*figures)
+
+
+def _latest_hours(rows: DataFrame) -> DataFrame:
+    """A zone's hour is what it was last written as, and is gone if all its events were taken back."""
+    latest = rows.groupBy(*HOURLY_METRICS.key).agg(*exprs("max_by(struct(*), revision) AS hour"))
+    return latest.select("hour.*").where("first_offset IS NOT NULL")
 
 
 _MINUTE_KEY = dict(tenant_id="bigint", camera_id="bigint", zone_id="bigint", bucket="timestamp")
@@ -49,9 +60,7 @@ MINUTE_STATS = _table_of_sums(
     **by_date("bucket", "bucket"),
 )
 MINUTE_DWELL = MINUTE_STATS.named(
-    "minute_dwell",
-    columns=dict(**_MINUTE_KEY, **_DWELL_SUMS, max_dwell_seconds="double"),
-    merge=lambda parts: _dwell_totals(parts).where("exits != 0").selectExpr("*", _MEAN_DWELL),
+    "minute_dwell", columns=dict(**_MINUTE_KEY, dwell_seconds="double", exits="bigint"), merge=_dwell_figures
 )
 TRAILING_DWELL = _table_of_sums(
     "trailing_dwell",
@@ -71,54 +80,55 @@ HOURLY_OCCUPANCY = HOURLY_METRICS.named(
         end_occupancy="bigint",
         total_entries="bigint",
         **_SHAPE,
+        revision="bigint",
     ),
-    revisable=True,
+    merge=_latest_hours,
 )
 LEVEL_CHANGES = Table(
     "hourly_occupancy_changes",
     dict(zone_id="bigint", us="bigint", net="bigint", entries="bigint", events="bigint", hour="bigint"),
     partitions={"hour": "hour"},
 )
-ZONE_LEVELS = _table_of_sums("hourly_occupancy_levels", dict(zone_id="bigint"), dict(level="bigint"))
 
 
-class MinuteStats(Follower):
+class _Aggregate(Follower):
+    trigger_period = timedelta(minutes=1)
+
+
+class MinuteStats(_Aggregate):
     """Keep the number of events and their mean time per tenant, camera, zone and minute."""
 
     name = "minute_stats"
+    outputs = (MINUTE_STATS,)
 
-    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
-        change.append(MINUTE_STATS, minutes.minute_totals(events, "weight"))
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        batch.write(MINUTE_STATS, minutes.minute_totals(rows, "weight"))
 
 
-class TrailingDwell(Follower):
+class TrailingDwell(_Aggregate):
     """Keep each zone's trailing mean dwell as a series with a point every half minute."""
 
     name = "trailing_dwell"
+    outputs = (TRAILING_DWELL,)
 
-    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
-        points = live.dwell_series(live.exit_groups(events, CHECK_PERIOD, weight="weight"), CHECK_PERIOD)
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        points = live.dwell_series(live.exit_groups(rows, CHECK_PERIOD, weight="weight"), CHECK_PERIOD)
         sums = exprs(*(f"sum({name}) AS {name}" for name in _DWELL_SUMS))
-        change.append(TRAILING_DWELL, points.groupBy(*TRAILING_DWELL.key).agg(*sums))
+        batch.write(TRAILING_DWELL, points.groupBy(*TRAILING_DWELL.key).agg(*sums))
 
 
-class MinuteDwell(Follower):
-    """Keep count, mean and maximum of dwell per minute. The maximum also remembers exits that were withdrawn."""
+class MinuteDwell(_Aggregate):
+    """Keep count, mean and maximum of dwell per minute."""
 
     name = "minute_dwell"
+    outputs = (MINUTE_DWELL,)
 
-    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
-        exits = events.where(IS_TIMED_EXIT).selectExpr(
-            *minutes.OWNER,
-            minutes.BUCKET,
-            "weight AS exits",
-            "weight * dwell_seconds AS dwell_total",
-            "dwell_seconds AS max_dwell_seconds",
-        )
-        change.append(MINUTE_DWELL, _dwell_totals(exits))
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        values = rows.where(IS_TIMED_EXIT).groupBy(*exprs(*minutes.OWNER, minutes.BUCKET, "dwell_seconds"))
+        batch.write(MINUTE_DWELL, values.agg(*exprs("sum(weight) AS exits")))
 
 
-class HourlyOccupancy(Follower):
+class HourlyOccupancy(_Aggregate):
     """Keep hourly occupancy and entries current, and correct written hours when late events arrive.
 
     Only the zone-hours that a batch has events in are worked out again from their events. The zone's later hours
@@ -127,11 +137,12 @@ class HourlyOccupancy(Follower):
     """
 
     name = "hourly_occupancy"
+    outputs = (LEVEL_CHANGES, HOURLY_OCCUPANCY)
 
-    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
-        arrived = change.cache(
-            hourly.level_changes(events, "weight")
-            .join(change.read(ZONES).selectExpr("id AS zone_id"), "zone_id", "left_semi")
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        arrived = batch.cache(
+            hourly.level_changes(rows, "weight")
+            .join(self.warehouse.read(ZONES).selectExpr("id AS zone_id"), "zone_id", "left_semi")
             .selectExpr("*", f"{clock.floor_div('us', clock.HOUR)} AS hour")
         )
         hours = partitions_of(LEVEL_CHANGES, arrived)
@@ -140,31 +151,32 @@ class HourlyOccupancy(Follower):
         zone_hour = ["zone_id", "hour"]
         touched = arrived.selectExpr(*zone_hour).distinct()
         instants = (
-            change.read(LEVEL_CHANGES, hours)
+            self.warehouse.read_written(LEVEL_CHANGES, hours)
             .join(touched, zone_hour, "left_semi")
             .unionByName(arrived)
             .groupBy("zone_id", "us")
             .agg(*exprs("sum(net) AS net", "sum(entries) AS entries", "sum(events) AS events"))
         )
-        redone = hourly.hour_shapes(instants.where("events > 0"))
+        redone = touched.join(hourly.hour_shapes(instants.where("events > 0")), zone_hour, "left")
 
-        moved = arrived.groupBy("zone_id").agg(*exprs("min(hour) AS first_hour", "sum(net) AS level"))
         oldest = min(int(name.removeprefix("hour=")) for name in hours) * clock.HOUR
-        old = change.cache(
-            change.read_during(HOURLY_OCCUPANCY, [(oldest, clock.LATEST)])
+        later = (
+            self.warehouse.read_during(HOURLY_OCCUPANCY, [(oldest, clock.LATEST)])
             .selectExpr("*", f"{hourly.hour_number('hour_utc')} AS hour", "total_entries AS entries")
-            .join(moved.drop("level"), "zone_id")
-            .where("hour >= first_hour")
+            .join(touched.groupBy("zone_id").agg(*exprs("min(hour) AS first_hour")), "zone_id")
+            .where("hour > first_hour")
+            .join(touched, zone_hour, "left_anti")
         )
-        levels = moved.join(change.read(ZONE_LEVELS).withColumnRenamed("level", "before"), "zone_id", "left")
+        levels = levels_after(self.recall(ZONE_LEVELS), arrived)
         later_net = f"coalesce(sum(net) {over(['zone_id'], ['hour DESC'], BEFORE_HERE)}, 0)"
-        new = (
-            redone.unionByName(old.select(*redone.columns).join(touched, zone_hour, "left_anti"))
+        figures = (hourly.HOUR_UTC, *hourly.standard_occupancy(), "entries AS total_entries")
+        revised = (
+            redone.unionByName(later.select(*redone.columns))
             .join(levels, "zone_id")
-            .selectExpr("*", f"coalesce(before, 0) + level - {later_net} AS end_occupancy")
+            .selectExpr("*", f"level - {later_net} AS end_occupancy")
             .selectExpr("*", "end_occupancy - net AS start")
-            .selectExpr("*", hourly.HOUR_UTC, *hourly.STANDARD_OCCUPANCY, "entries AS total_entries")
+            .selectExpr("*", *figures, f"{batch.number}L AS revision")
         )
-        change.append(LEVEL_CHANGES, arrived)
-        change.append(ZONE_LEVELS, moved)
-        change.revise(HOURLY_OCCUPANCY, old, new)
+        batch.write(LEVEL_CHANGES, arrived)
+        batch.write(HOURLY_OCCUPANCY, revised)
+        batch.write(ZONE_LEVELS, levels)

@@ -2,36 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from footfall.jobs.events import store_detections
 from footfall.operators.health import EVENT_IDENTITY, first_deliveries
-from footfall.sources.tables import EVENT_COLUMNS, ZONE_EVENTS, Table, by_hour
-from footfall.sources.warehouse import Transaction
-from footfall.streaming.job import Follower, StreamJob
+from footfall.operators.ordered import with_positions
+from footfall.sources.tables import DETECTIONS_RAW, EVENT_COLUMNS, QUEUE_COLUMNS, ZONE_EVENTS, Table, by_hour
+from footfall.sources.warehouse import Warehouse
+from footfall.streaming.job import Batch, Follower, StreamJob
 
 CLEAN_EVENTS = Table("clean_events", dict(id="bigint", **EVENT_COLUMNS), key=EVENT_IDENTITY, **by_hour("event", "ts"))
 
 
 class DetectionIngest(StreamJob):
-    """Move a queue's messages into the event table, each once, and quarantine the bad ones."""
+    """Move a queue's messages into the event table, each once, and quarantine the bad ones.
+
+    With a ``batch_size``, what has arrived is stored so many messages at a time, in the order of the queue, even if it
+    is all one file. Followers see each portion as soon as it is stored.
+    """
 
     name = "detection_ingest"
     trigger_period = timedelta(milliseconds=200)
 
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        store_detections(change, batch)
+    def __init__(self, warehouse: Warehouse, followers: Sequence[Follower] = (), batch_size: int | None = None):
+        if batch_size is not None and batch_size < 1:
+            raise ValueError("The batch size must be positive")
+        super().__init__(warehouse, followers)
+        self.batch_size = batch_size
+
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        queue, folder = rows.select(*QUEUE_COLUMNS), self.warehouse.folder
+        if self.batch_size is None or (count := queue.count()) <= self.batch_size:
+            store_detections(self.warehouse, queue)
+            return
+        backlog = DETECTIONS_RAW.named("backlog", partitions={"portion": f"(place - 1) div {self.batch_size}L"})
+        with folder.staging() as staged:
+            self.warehouse.write_to(staged, {backlog: with_positions(queue, ["seq"], "place")})
+            for portion in range(-(-count // self.batch_size)):
+                path = folder.path(f"{staged}/{backlog.name}/portion={portion}")
+                store_detections(self.warehouse, backlog.read(self.warehouse.spark, path))
 
 
 class EventMirror(StreamJob):
     """Fill the event table from a stream of events that have their ids already, such as another table's."""
 
     name = "event_mirror"
+    outputs = (ZONE_EVENTS,)
 
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        change.append(ZONE_EVENTS, batch.selectExpr("id", *EVENT_COLUMNS, "NULL AS seq"))
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        batch.write(ZONE_EVENTS, rows.selectExpr("id", *EVENT_COLUMNS, "NULL AS seq", "NULL AS late", "NULL AS weight"))
 
 
 class EventFeed(StreamJob):
@@ -39,10 +61,10 @@ class EventFeed(StreamJob):
 
     def __init__(self, aggregate: Follower):
         super().__init__(aggregate.warehouse)
-        self.name, self.aggregate = aggregate.name, aggregate
+        self.name, self.outputs, self.aggregate = aggregate.name, aggregate.outputs, aggregate
 
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        self.aggregate.update(change, batch.selectExpr("*", "1L AS weight"), None)
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        self.aggregate.step(batch, rows.drop("weight").selectExpr("*", "1L AS weight"))
 
 
 class EventDedup(StreamJob):
@@ -53,6 +75,8 @@ class EventDedup(StreamJob):
     """
 
     name = "event_dedup"
+    outputs = (CLEAN_EVENTS,)
 
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        change.append_new(CLEAN_EVENTS, first_deliveries(batch.selectExpr(*CLEAN_EVENTS.columns)))
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        firsts = batch.cache(first_deliveries(rows.selectExpr(*CLEAN_EVENTS.columns)))
+        batch.write(CLEAN_EVENTS, self.warehouse.new_rows(CLEAN_EVENTS, firsts))

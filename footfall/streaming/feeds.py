@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,10 +40,16 @@ def queued_events(queue: DataFrame) -> DataFrame:
 
 
 def replay(job: StreamJob, rows: DataFrame, order: str, batches: int = 3) -> None:
-    """Feed stored rows to a job as a stream in the order of a column, then finish it.
+    """Feed stored rows to a job as a stream in the order of a column, restarting it for each batch, and finish it."""
+    for stream in arrivals(rows, order, batches):
+        job.catch_up(stream)
+    job.finish(stream)
+
+
+def arrivals(rows: DataFrame, order: str, batches: int = 3) -> Iterator[DataFrame]:
+    """The stream of a watched folder, each time that another batch of stored rows has appeared in it.
 
-    The rows are cut into batches of similar size, which Spark writes in parallel to the shared folder.
-    They appear in the watched folder one by one, and the job is stopped and restarted in between.
+    The rows are cut by a column into batches of similar size, which Spark writes in parallel to the shared folder.
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
@@ -54,5 +62,4 @@ def replay(job: StreamJob, rows: DataFrame, order: str, batches: int = 3) -> Non
     for number in range(batches):
         if folder.exists(f"waiting/batch={number}"):
             folder.move(f"waiting/batch={number}", f"inbox/{number}")
-            job.catch_up(watch_folder(spark, folder.path("inbox"), rows.schema))
-    job.finish()
+        yield watch_folder(spark, folder.make("inbox"), rows.schema)

@@ -6,152 +6,216 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from footfall.functions import clock, exprs
-from footfall.jobs.events import append_events
-from footfall.jobs.footage import pictures_like, store_captures, unhandled_captures
-from footfall.operators import footage, health
-from footfall.operators.footage import FRAME, STAY
+from footfall.functions import clock, exprs, intervals
+from footfall.jobs.events import free_ids
+from footfall.jobs.footage import in_camera_groups, pictures_like, unhandled_captures
+from footfall.operators import footage, health, stay_updates
+from footfall.operators.footage import FRAME
 from footfall.session import materialize
 from footfall.sources.messages import parse_frames
-from footfall.sources.tables import CAMERAS, EVENT_COLUMNS, FRAMES, TRACKS, ZONE_EVENTS, ZONES, Table, by_date, by_hour
-from footfall.sources.warehouse import Transaction, difference, periods_of
-from footfall.streaming.job import StreamJob
+from footfall.sources.tables import (
+    CAMERAS,
+    CAPTURES,
+    EVENT_COLUMNS,
+    FRAMES,
+    TRACKS,
+    ZONE_EVENTS,
+    ZONES,
+    Table,
+    by_date,
+    standing,
+)
+from footfall.streaming.job import Batch, StreamJob
+from footfall.streaming.live import KEPT_EDITIONS
 
-# The state of a job that makes events: the footage so far, its events, who is inside, and each camera's last frame.
-FOOTAGE = Table(
-    "footage", dict(**TRACKS.columns, late="boolean"), sorted_by=("camera_id",), **by_hour("frame", "frame_ts")
+# What a job that makes events carries over: who is inside, and each camera's last frame.
+OPEN_STAYS = Table("open_stays", stay_updates.STAY_COLUMNS)
+PROGRESS = Table("progress", dict(camera_id="bigint", newest_ts="timestamp"))
+UNFINISHED_FRAMES = Table("unfinished_frames", TRACKS.columns)
+
+# Rows that came out of order to the job that needs them in order, to be reprocessed.
+LATE_FOOTAGE = Table("late_footage", TRACKS.columns, **by_date("frame", "frame_ts"))
+
+# The queue's frame times and ended stays. Each lies in the folder for its stretch of time, so that a late frame finds
+# its next frame and the stays around that in nine folders, however late it is.
+QUEUED_FRAMES = Table(
+    "queued_frames",
+    dict(**FRAMES.columns, previous_ts="timestamp", late="boolean"),
+    partitions={"bin": intervals.bin_of("previous_ts", "frame_ts", clock.HOUR)},
+    sorted_by=("camera_id", "frame_ts"),
 )
-MADE_EVENTS = Table(
-    "events",
-    dict(id="bigint", **EVENT_COLUMNS, late="boolean", enter_ts="timestamp"),
-    sorted_by=("ts",),
-    revisable=True,
-    **by_date("event", "ts"),
+ENDED_STAYS = Table(
+    "ended_stays",
+    dict(**OPEN_STAYS.columns, weight="bigint"),
+    partitions={"bin": intervals.bin_of("enter_ts", "exit_ts", clock.HOUR)},
+    sorted_by=("camera_id",),
+    merge=lambda rows: standing(rows, "exit_id"),
 )
-OPEN_STAYS = Table("open_stays", dict(camera_id="bigint", zone_id="bigint", track_id="bigint", enter_ts="timestamp"))
-PROGRESS = Table("progress", dict(camera_id="bigint", newest_ts="timestamp"))
 
 CAMERA_OUTAGES = Table(
     "camera_outages",
     dict(camera_id="bigint", last_frame_ts="timestamp", resumed_ts="timestamp", outage_seconds="double"),
     **by_date("resumed", "resumed_ts"),
 )
-LATEST_PICTURES = Table("latest_pictures", dict(**FRAMES.columns, seq="bigint", image="binary", image_sha256="string"))
-
-
-class ZoneTransitions(StreamJob):
-    """Add enter and exit events to the event table as frames and boxes arrive, each camera at its own pace.
-
-    They come as one stream, see :func:`footfall.streaming.feeds.footage`. The job remembers who is inside which
-    zone, and how far each camera has come. A row at or before that point makes it go over that one camera's footage
-    from there on again, and add or withdraw the events that differ. So in whatever order rows arrive, the events
-    are those of a batch run over all of them.
-    """
-
-    name = "zone_transitions"
+LATEST_PICTURES = Table(
+    "latest_pictures",
+    dict(**FRAMES.columns, seq="bigint", image="binary", image_sha256="string"),
+    editions="latest_pictures",
+)
 
-    def new_footage(self, batch: DataFrame, known: DataFrame) -> DataFrame:
-        """The rows to store, saying if they are ``late``. The batch has its cameras' ``newest_ts`` so far."""
-        return batch.selectExpr(*TRACKS.columns, "(frame_ts < newest_ts) IS TRUE AS late")
-
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        progress = change.read(self.own(PROGRESS))
-        sent = batch.groupBy("camera_id").agg(*exprs("min(frame_ts) AS from_ts", "max(frame_ts) AS to_ts"))
-        cameras = change.cache(sent.join(progress, "camera_id", "full"))
-        rewound = cameras.where("from_ts <= newest_ts")
-        periods = periods_of(rewound, "unix_micros(from_ts)", "unix_micros(newest_ts)")
-
-        def since_rewind(table: Table) -> DataFrame:
-            stored = change.read_during(self.own(table), periods)
-            return stored.join(rewound, "camera_id").where(f"{table.time} >= from_ts")
-
-        known, made = since_rewind(FOOTAGE).select(*FOOTAGE.columns), since_rewind(MADE_EVENTS)
-        arrived = change.cache(self.new_footage(batch.join(progress, "camera_id", "left"), known))
-        inside = (
-            change.read(self.own(OPEN_STAYS))
-            .join(rewound, "camera_id", "left")
-            .select(*STAY, "enter_ts", "from_ts")
-            .union(made.where("event = 'exit'").select(*STAY, "enter_ts", "from_ts"))
-            .where("from_ts IS NULL OR enter_ts < from_ts")
-        )
-        rows, zones = known.unionByName(arrived), change.read(ZONES)
-        stays = materialize(footage.zone_stays(rows, rows, zones, inside))
-        frames = rows.groupBy(*exprs("camera_id", "frame_ts AS ts")).agg(*exprs("bool_and(late) AS late"))
-        self._revise(change, made, footage.stay_events(stays, zones, "enter_ts").join(frames, ["camera_id", "ts"]))
-        change.append(self.own(FOOTAGE), arrived)
-        change.replace(self.own(OPEN_STAYS), stays.where("exit_ts IS NULL"))
-        change.replace(self.own(PROGRESS), cameras.selectExpr("camera_id", "greatest(newest_ts, to_ts) AS newest_ts"))
+# monotonically_increasing_id is the partition number followed by this many bits.
+_ROW_BITS = 33
+
+
+class _Transitions(StreamJob):
+    """Adds enter and exit events to the event table. A track is forgotten as soon as it has left."""
+
+    def advance(self, batch: Batch, frames: DataFrame, boxes: DataFrame, stays: DataFrame) -> DataFrame:
+        """Write what some placed frames and their boxes do to the stays that they can touch, and give those changes."""
+        redone = stay_updates.redo_stays(frames, boxes, self.warehouse.read(ZONES), stays)
+        redone = materialize(redone.selectExpr("*", "monotonically_increasing_id() AS serial"))
+        # The partitions' own row numbers are interleaved, which gives unique ids without a sort.
+        part, row = f"shiftright(serial, {_ROW_BITS})", f"serial % {1 << _ROW_BITS}L"
+        parts, rows = redone.selectExpr(f"coalesce(max({part}), 0) + 1", f"coalesce(max({row}), -1) + 1").first()
+        first_id = batch.notes.get("next_id") or free_ids(self.warehouse, self.name).start
+        after = stay_updates.with_ids(redone, f"{first_id}L + 2 * ({row} * {parts}L + {part})")
+        changes = stay_updates.stay_changes(after)
+        batch.write(ZONE_EVENTS, stay_updates.event_changes(changes).selectExpr("*", "NULL AS seq"))
+        batch.write(OPEN_STAYS, after.where("new IS NOT NULL AND new.exit_ts IS NULL").select("new.*"))
+        batch.write(PROGRESS, _progress_after(self.recall(PROGRESS), frames))
+        batch.notes["next_id"] = first_id + 2 * parts * rows
+        return changes
 
     def reached(self) -> datetime | None:
-        newest = self.warehouse.read(self.own(PROGRESS)).selectExpr("unix_micros(max(newest_ts))").first()[0]
+        newest = self.recall(PROGRESS).selectExpr("unix_micros(max(newest_ts))").first()[0]
         return None if newest is None else clock.from_micros(newest)
 
     def events(self) -> DataFrame:
-        """The events that this job has made and not withdrawn, each saying whether its frame came ``late``."""
-        return self.warehouse.read(self.own(MADE_EVENTS)).select(*EVENT_COLUMNS, "late")
+        """The events that this job has made and not taken back, each saying whether its frame came ``late``."""
+        ids = free_ids(self.warehouse, self.name)
+        own = self.warehouse.read_written(ZONE_EVENTS).where(f"id BETWEEN {ids[0]}L AND {ids[-1]}L")
+        return own.select(*EVENT_COLUMNS, "late")
 
-    def _revise(self, change: Transaction, old: DataFrame, new: DataFrame) -> None:
-        differing = change.cache(difference(old, new, [name for name in MADE_EVENTS.columns if name != "id"]))
-        added, withdrawn = differing.selectExpr("count_if(weight > 0)", "count_if(weight < 0)").first()
-        key = ["ts", "zone_id", "track_id"]
-        if added:
-            events = differing.where("weight > 0").selectExpr("*", "bigint(NULL) AS seq")
-            change.append(self.own(MADE_EVENTS), append_events(change, events, added, key))
-        if withdrawn:
-            gone = change.cache(old.join(differing.where("weight < 0").select(*key), key, "left_semi"))
-            change.append(self.own(MADE_EVENTS).withdrawn, gone)
-            change.append(ZONE_EVENTS.withdrawn, gone.selectExpr("*", "bigint(NULL) AS seq"))
 
+class ZoneTransitions(_Transitions):
+    """Add enter and exit events to the event table as frames and boxes arrive, each camera's in the order of time.
 
-class QueuedTransitions(ZoneTransitions):
-    """Add enter and exit events to the event table from the tracker's queue, which has one message for each frame."""
+    They come as one stream, see :func:`footfall.streaming.feeds.footage`. A batch may end in the middle of a frame, so
+    its newest instant waits for the next one. A row from before its camera's last frame is set aside in
+    ``late_footage``; where frames come out of order, use :class:`QueuedTransitions`.
+    """
 
-    name = "queued_transitions"
+    name = "zone_transitions"
+    outputs = (ZONE_EVENTS, LATE_FOOTAGE)
+    is_timed = True
+
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        waiting = self.recall(UNFINISHED_FRAMES).selectExpr("*", "true AS has_waited")
+        sent = waiting.union(rows.selectExpr(*TRACKS.columns, "false"))
+        arrived = sent.join(self.recall(PROGRESS), "camera_id", "left")
+        new, waited, late, newest_us = arrived.selectExpr(
+            "count_if(NOT has_waited)",
+            "count_if(has_waited)",
+            "count_if(frame_ts <= newest_ts)",
+            "unix_micros(max(frame_ts))",
+        ).first()
+        if not new and not (waited and (self.is_live or self.has_ended)):
+            return
+        in_order = arrived.where("newest_ts IS NULL OR frame_ts > newest_ts")
+        must_wait = f"frame_ts = timestamp_micros({newest_us}L)" if new and not self.has_ended else "false"
+        boxes = in_order.where(f"NOT {must_wait}")
+        frames = boxes.selectExpr(*FRAME, "newest_ts", "false AS late").distinct()
+        placed = stay_updates.place_frames(frames, QUEUED_FRAMES.empty(self.warehouse.spark))
+        self.advance(batch, batch.cache(placed), boxes, self.recall(OPEN_STAYS))
+        batch.write(UNFINISHED_FRAMES, in_order.where(must_wait))
+        if late:
+            batch.write(LATE_FOOTAGE, arrived.where("frame_ts <= newest_ts"))
+
+
+class QueuedTransitions(_Transitions):
+    """Add enter and exit events to the event table from the tracker's queue, which has one message for each frame.
+
+    Each camera goes at its own pace, and no frame is too late. One that comes out of order redoes only the stays
+    that reach the frame after it, and takes back the events that it disproves.
+    """
 
-    def new_footage(self, batch: DataFrame, known: DataFrame) -> DataFrame:
-        return footage.unpack_messages(batch.join(known.select(*FRAME).distinct(), list(FRAME), "left_anti"))
+    name = "queued_transitions"
+    outputs = (QUEUED_FRAMES, ENDED_STAYS, ZONE_EVENTS)
+
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        messages = rows.join(self.recall(PROGRESS), "camera_id", "left")
+        known = batch.cache(self._holding(QUEUED_FRAMES, messages.where("frame_ts <= newest_ts"), "frame_ts"))
+        boxes = batch.cache(footage.unpack_messages(messages.join(known, list(FRAME), "left_anti")))
+        frames = materialize(stay_updates.place_frames(boxes.select(*FRAME, "newest_ts", "late").distinct(), known))
+        ended = self._holding(ENDED_STAYS, frames.where("frame_ts < newest_ts"), "next_ts")
+        changes = self.advance(batch, frames, boxes, self.recall(OPEN_STAYS).union(ended.select(*OPEN_STAYS.columns)))
+        batch.write(QUEUED_FRAMES, frames)
+        batch.write(ENDED_STAYS, changes.where("exit_ts IS NOT NULL"))
+
+    def _holding(self, table: Table, sought: DataFrame, ts: str) -> DataFrame:
+        """At least those stretches of a binned table that hold one of some cameras' times."""
+        places = sought.selectExpr("camera_id", f"explode({intervals.bins_at(ts, clock.HOUR)}) AS bin")
+        bins, lowest, highest = places.selectExpr("collect_set(bin)", "min(camera_id)", "max(camera_id)").first()
+        stored = self.warehouse.read_written(table, [f"bin={number}" for number in bins])
+        cameras = sought.select("camera_id").distinct()
+        return stored.where(stored.camera_id.between(lowest, highest)).join(cameras, "camera_id", "left_semi")
 
 
 class CameraOutages(StreamJob):
-    """Append each break in a camera's frames when the camera resumes. The job remembers one frame per camera."""
+    """Append each break in a camera's frames when the camera resumes. The job remembers one frame per camera.
+
+    A break is one in the frames as they arrived, so it stays reported even if some from within it turn up later.
+    """
 
     name = "camera_outages"
+    outputs = (CAMERA_OUTAGES,)
 
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        last = change.read(self.own(PROGRESS))
-        frames = batch.selectExpr(*FRAMES.columns).union(last)
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        last = self.recall(PROGRESS)
         # A frame from before the camera's last one cannot begin a break that is still to be reported.
         outages = (
-            health.camera_outages(frames)
+            health.camera_outages(rows.selectExpr(*FRAMES.columns).union(last))
             .join(last, "camera_id", "left")
             .where("newest_ts IS NULL OR last_frame_ts >= newest_ts")
         )
-        change.append(CAMERA_OUTAGES, outages)
-        change.replace(self.own(PROGRESS), frames.groupBy("camera_id").agg(*exprs("max(frame_ts) AS newest_ts")))
+        batch.write(CAMERA_OUTAGES, outages)
+        batch.write(PROGRESS, _progress_after(last, rows))
 
 
 class CaptureIngest(StreamJob):
     """Store the capture queue's pictures as they arrive, and keep each camera's latest one ready for the live view.
 
-    A second message for a frame is noted as a ``repeat``, without its picture. A late frame is stored, but never
-    replaces a newer one as the latest.
+    A second message for a frame is noted as a ``repeat``, without its picture. Only a frame that is no newer than its
+    camera's latest can be one, and is looked up by its time and camera. A late frame is stored, but never replaces a
+    newer one as the latest.
     """
 
     name = "capture_ingest"
-
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        messages = change.cache(parse_frames(unhandled_captures(change, batch), change.read(CAMERAS)))
-        pictures = messages.where("status = 'ok'")
-        frames = change.cache(
-            pictures.groupBy(*FRAME)
-            .agg(*exprs("min(seq) AS seq"))
-            .join(pictures_like(change, pictures).select(*FRAME), list(FRAME), "left_anti")
-        )
-        marked = messages.join(frames.selectExpr("seq", "true AS is_first"), "seq", "left")
+    outputs = (CAPTURES,)
+
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        warehouse, cameras = self.warehouse, self.warehouse.read(CAMERAS)
+        progress = self.recall(PROGRESS)
+        if not batch.notes:
+            progress = batch.cache(_progress_after(progress, warehouse.read(CAPTURES).where("status = 'ok'")))
+        queue, batch.notes["highest_seq"] = unhandled_captures(warehouse, rows, batch.notes.get("highest_seq"))
+        messages = parse_frames(queue, cameras)
+
+        sent = messages.where("status = 'ok'").groupBy(*FRAME).agg(*exprs("min(seq) AS seq"))
+        sent = batch.cache(sent.join(progress, "camera_id", "left"))
+        firsts = sent.join(pictures_like(warehouse, sent.where("frame_ts <= newest_ts")), list(FRAME), "left_anti")
+        marked = messages.join(firsts.selectExpr("seq", "true AS is_first"), "seq", "left")
         status, image = exprs("IF(status = 'ok' AND is_first IS NULL, 'repeat', status)", "IF(is_first, image, NULL)")
-        store_captures(change, marked.withColumns({"status": status, "image": image}))
+        batch.write(CAPTURES, in_camera_groups(warehouse, marked.withColumns({"status": status, "image": image})))
+        batch.write(PROGRESS, _progress_after(progress, sent))
+
+        newer = sent.where("newest_ts IS NULL OR frame_ts > newest_ts").groupBy("camera_id")
+        latest = newer.agg(*exprs("max_by(seq, frame_ts) AS seq"))
+        pictures = parse_frames(queue.join(latest, "seq", "left_semi")).select(*LATEST_PICTURES.columns)
+        others = warehouse.read(LATEST_PICTURES).join(latest, "camera_id", "left_anti")
+        warehouse.replace({LATEST_PICTURES: others.unionByName(pictures)}, KEPT_EDITIONS)
+
 
-        shown = change.read(LATEST_PICTURES)
-        latest = frames.unionByName(shown.select(*frames.columns)).groupBy("camera_id")
-        chosen = latest.agg(*exprs("max_by(seq, frame_ts) AS seq")).select("seq")
-        change.replace(LATEST_PICTURES, shown.union(pictures.select(*shown.columns)).join(chosen, "seq", "left_semi"))
+def _progress_after(progress: DataFrame, frames: DataFrame) -> DataFrame:
+    newest = exprs("max(newest_ts) AS newest_ts")
+    return progress.union(frames.select(*FRAMES.columns)).groupBy("camera_id").agg(*newest)

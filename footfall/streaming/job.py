@@ -1,160 +1,190 @@
 """What continuous jobs share.
 
-A :class:`StreamJob` takes Spark's micro-batches and stores them. A :class:`Follower` keeps something current from
-the event table, whoever fills that. Both run the batch operators, and keep the little that they must remember in
-tables. Unlike per-key state, which would hand a hot camera's whole batch to one Python task, this spreads like any
-other join or window and stays in the JVM. Outputs, memory and progress are committed together, so nothing counts
-twice after a stop.
+Every job is one streaming query with its own checkpoint, so Spark keeps its offsets, triggers and keyed state. A
+:class:`StreamJob` reads a stream that it is given. A :class:`Follower` reads the event table's folder as a file
+source, so it starts, stops and lags on its own, and never holds up the job that fills the table.
 
-No row is ever too late. A job writes what it knows as soon as it can, and corrects that when older rows arrive.
+A job runs the batch operators on each micro-batch, which spreads a hot camera like any other join or window. It writes
+a folder for each batch id, holding its output and what it carries over, and a batch that Spark repeats finds it there.
 """
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime, timedelta
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import clock
-from footfall.jobs.events import event_changes
-from footfall.jobs.upkeep import compact
+from footfall.session import cached, concurrently
 from footfall.sources.tables import ZONE_EVENTS, Table
-from footfall.sources.warehouse import Transaction, View, Warehouse
+from footfall.sources.warehouse import EXPORT_BATCH, Warehouse, number_of, numbered
 
-# How many folders a partition may have before they are merged: when it rests, and while its hour or date lasts.
-MIN_FOLDERS = 50
-MAX_FOLDERS = 1000
 
+class Batch(ExitStack):
+    """What one micro-batch writes. If that is anything, it must include all that the job wants to recall later."""
 
-class _Job(ABC):
-    name: ClassVar[str]
+    def __init__(self, number: int, notes: dict):
+        super().__init__()
+        self.number, self.notes = number, notes
+        self.tables: dict[Table, DataFrame] = {}
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self._written: dict[str, Table] = {}
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Append rows to one of the job's outputs, or carry those of any other table over to the next batch."""
+        self.tables[table] = rows
 
-    def own(self, table: Table) -> Table:
-        """The job's own copy of a table of state, which no other job touches."""
-        return table.named(f"{self.name}_{table.name}")
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that several writes need until the batch ends."""
+        return self.enter_context(cached(rows))
 
-    def commit(self, work: Callable[[Transaction], None]) -> None:
-        """Commit what ``work`` declares, and merge the folders that small appends have piled up."""
-        before = self.warehouse.retrying(work)
-        self._written |= before.tables
-        after = self.warehouse.view()
-        for table in self._written.values():
-            folders = after.written_partitions(table)
-            if max(folders.values(), default=0) >= MIN_FOLDERS:
-                growing = folders - before.written_partitions(table) if table.time else ()
-                compact(self.warehouse, table, MIN_FOLDERS, [name for name in growing if folders[name] < MAX_FOLDERS])
 
+class _Job(ABC):
+    name: str
+    outputs: tuple[Table, ...] = ()
+    output_mode: ClassVar[str] = "append"
+    trigger_period: timedelta = timedelta(seconds=2)
+    # Whether the mere passing of time matters, so that a batch must run even if no row has arrived.
+    is_timed: ClassVar[bool] = False
 
-class Follower(_Job):
-    """Keeps tables current from the event table. It starts with the whole history, and then sees each change once."""
+    def __init__(self, warehouse: Warehouse, followers: Sequence[Follower] = ()):
+        self.warehouse, self.followers = warehouse, followers
+        self.is_live = self.has_ended = False
 
     @abstractmethod
-    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
-        """Declare what follows from events with ``weight`` 1, which are new, and -1, which were withdrawn."""
-
-    def idle(self, change: Transaction, now: datetime) -> None:
-        """Declare what the mere passing of time changes; nothing by default."""
-
-    def follow(self, now: datetime | None = None, is_idle: bool = False) -> None:
-        """Catch up with the event table. ``now`` is the time of the input, if that knows better than its events."""
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        """Declare what some new rows lead to. Whatever it writes by itself must be safe to write twice."""
 
-        def work(change: Transaction) -> None:
-            events = self.news(change, change.mark(f"{self.name}.followed"))
-            if events is None and not is_idle:
-                events = ZONE_EVENTS.empty(change.spark).selectExpr("*", "1L AS weight")
-            if events is not None:
-                self.update(change, events, now)
-                change.set_mark(f"{self.name}.followed", change.version.number)
-            elif now:
-                self.idle(change, now)
+    def recall(self, table: Table) -> DataFrame:
+        """The rows that the last batch carried over."""
+        spark, last = self.warehouse.spark, self._last_batch()
+        return table.read(spark, self.warehouse.folder.path(f"{last}/{table.name}")) if last else table.empty(spark)
 
-        self.commit(work)
+    def reached(self) -> datetime | None:
+        """How far the input's own time has come, if it tells the followers more than the events made from it."""
+        return None
 
-    def news(self, stored: View, since: int | None) -> DataFrame | None:
-        """The weighted events that the follower has not seen yet, if any."""
-        return event_changes(stored, since)
-
-    def finish(self) -> None:
-        """Say that the input has ended."""
-        self.follow(is_idle=True)
+    def process(self, rows: DataFrame, number: int) -> None:
+        """Write one numbered batch, unless that has been done, and move what is left of its output into the tables."""
+        folder, last = self.warehouse.folder, self._last_batch()
+        if number < number_of(last):
+            raise RuntimeError(f"The checkpoint of {self.name} is behind what the job has written")
+        own = numbered(f"{self._home}/batch=", number)
+        if own == last:
+            # Spark insists that a repeated batch passes through its keyed state again.
+            rows.write.format("noop").mode("append").save()
+        else:
+            with Batch(number, folder.notes(last)) as batch:
+                self.step(batch, rows)
+                if not batch.tables:
+                    return
+                with folder.staging() as staged:
+                    self.warehouse.write_to(staged, batch.tables, **batch.notes)
+                    folder.move(staged, own, disposable=True)
+            folder.discard(last)
+        for table in self.outputs:
+            self.warehouse.publish(table, own, numbered(f"{self.name}-", number))
+
+    def heartbeat(self) -> DataFrame:
+        """A stream that has one row for every trigger."""
+        return self.warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+    @property
+    def _home(self) -> str:
+        return f"_streams/{self.name}"
+
+    def _last_batch(self) -> str | None:
+        return self.warehouse.folder.last(f"{self._home}/batch=*")
+
+    def _query(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        folder, checkpoint = self.warehouse.folder, f"{self._home}/checkpoint"
+        if self._last_batch() and not folder.exists(checkpoint):
+            raise RuntimeError(f"{folder.path(checkpoint)} is gone, so new batches would pass for ones already done")
+        if self.is_timed:
+            stream = stream.unionByName(self.heartbeat().where("value < 0").select(), allowMissingColumns=True)
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process).trigger(**trigger)
+        return writer.start(checkpointLocation=folder.path(checkpoint))
+
+    def _catch_up(self, stream: DataFrame) -> None:
+        self._query(stream, availableNow=True).awaitTermination()
+        concurrently(self.warehouse.spark, [partial(job.catch_up, self.reached()) for job in self.followers])
+
+    def _finish(self, stream: DataFrame) -> None:
+        if self.is_timed:
+            self.has_ended = True
+            self._catch_up(stream)
+        concurrently(self.warehouse.spark, [job.finish for job in self.followers])
+
+    def _start(self, stream: DataFrame, every: timedelta | None, running: ExitStack) -> list[StreamingQuery]:
+        query = self._query(stream, processingTime=f"{clock.micros(every or self.trigger_period) // 1000} milliseconds")
+        running.callback(query.stop)
+        queries = [query]
+        for job in self.followers:
+            job.is_live = True
+            queries += job._start(job.stream(), None, running)
+        return queries
+
+    def _run(self, stream: DataFrame, every: timedelta | None) -> None:
+        with ExitStack() as running:
+            queries = self._start(stream, every, running)
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
 
 
 class StreamJob(_Job):
-    """A continuous job on a warehouse. Starting it again on the same warehouse carries on where it stopped.
+    """A continuous job on a given stream. Starting it again on the same warehouse carries on where it stopped.
 
-    Its ``followers`` are brought up to date after every batch.
+    Its ``followers`` are started and stopped with it, as queries of their own.
     """
 
-    trigger_period: ClassVar[timedelta] = timedelta(seconds=2)
-
-    def __init__(self, warehouse: Warehouse, followers: Sequence[Follower] = ()):
-        super().__init__(warehouse)
-        self.followers = followers
-        self.is_live = False
-        self._working = threading.Lock()
-
-    @abstractmethod
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        """Declare what one batch changes."""
-
-    def reached(self) -> datetime | None:
-        """How far the input's own time has come, if it tells more than the events made from it."""
-        return None
-
     def run(self, stream: DataFrame, every: timedelta | None = None) -> None:
-        """Work until the query is stopped, looking for new rows at the given period or the job's own.
-
-        Spark starts no batch without rows. So whenever all that has arrived is handled, the followers are told
-        the time on the wall clock, and timeouts pass even if every camera is silent.
-        """
+        """Work, at the given period or the job's own, until one of the queries is stopped or fails."""
         self.is_live = True
-        period = clock.micros(every or self.trigger_period) // 1000
-        query = self._writer(stream).trigger(processingTime=f"{period} milliseconds").start()
-        try:
-            while query.isActive:
-                now = clock.instant()
-                query.processAllAvailable()
-                with self._working:
-                    for follower in self.followers if query.isActive else ():
-                        follower.follow(now, is_idle=True)
-            query.awaitTermination()
-        finally:
-            query.stop()
-            self.is_live = False
+        self._run(stream, every)
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Handle everything that has arrived, a short last batch included, and stop."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+        """Handle everything that has arrived, a short last batch included, let the followers do so, and stop."""
+        self._catch_up(stream)
+
+    def finish(self, stream: DataFrame) -> None:
+        """Say, after catching up, that nothing more will arrive."""
+        self._finish(stream)
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        """Commit one numbered batch, unless that has been done, and let the followers catch up."""
 
-        def work(change: Transaction) -> None:
-            if number > change.mark(f"{self.name}.last_batch", -1):
-                self.step(change, batch)
-                change.set_mark(f"{self.name}.last_batch", number)
+class Follower(_Job):
+    """Keeps tables current from the event table. It starts with the whole history, and then sees each new row once."""
+
+    # The time of the input, if the caller knows it better than the events tell.
+    told_time: datetime | None = None
+
+    def stream(self) -> DataFrame:
+        """The events with ``weight`` 1, or -1 where one is taken back, and whether each ``is_history``, as exported."""
+        reader = self.warehouse.spark.readStream.schema(ZONE_EVENTS.schema).option("recursiveFileLookup", "true")
+        written = reader.parquet(self.warehouse.folder.make(ZONE_EVENTS.name))
+        is_copy = f"contains(_metadata.file_path, '/batch={EXPORT_BATCH}/')"
+        events = written.where(f"NOT {is_copy}").selectExpr("*", "false AS is_history")
+        if export := self.warehouse.export_path(ZONE_EVENTS):
+            # As a pattern, the path may name a single file as well as a folder.
+            events = events.union(reader.parquet(f"{export[:-1]}[{export[-1]}]").selectExpr("*", "true"))
+        return events.fillna(1, "weight")
+
+    def now(self) -> datetime | None:
+        """The time on the wall clock while the job runs live, and otherwise the one that it was told, if any."""
+        return clock.instant() if self.is_live else self.told_time
+
+    def run(self, every: timedelta | None = None) -> None:
+        """Work by the wall clock, at the given period or the job's own, until the query is stopped or fails."""
+        self.is_live = True
+        self._run(self.stream(), every)
 
-        with self._working:
-            self.commit(work)
-            for follower in self.followers:
-                follower.follow(clock.instant() if self.is_live else self.reached())
+    def catch_up(self, now: datetime | None = None) -> None:
+        """Handle all that the event table has gained, and stop."""
+        self.told_time = now
+        self._catch_up(self.stream())
 
     def finish(self) -> None:
-        """Say that the input has ended."""
-        for follower in self.followers:
-            follower.finish()
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        folder, progress = self.warehouse.folder, f"_streams/{self.name}"
-        if self.warehouse.view().mark(f"{self.name}.last_batch") is not None and not folder.exists(progress):
-            raise RuntimeError(f"{folder.path(progress)} is gone, so new batches would pass for ones already done")
-        return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", folder.path(progress))
+        """Say, after catching up, that no more events will come. Only a job that waits for some has to act on it."""

@@ -1,205 +1,53 @@
-"""Followers of the event table that tell people what is happening now."""
+"""The dashboard: a follower of the event table that publishes what is happening now."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 
-from footfall.functions import clock, exprs
-from footfall.jobs.config import stored_places
-from footfall.jobs.live import snapshot_figures
-from footfall.operators import alerts, live, notifications
-from footfall.sources.tables import (
-    ALERT_LOG,
-    ALERT_OUTBOX,
-    RAISED_ALERTS,
-    SNAPSHOT,
-    ZONE_EVENTS,
-    ZONE_THRESHOLDS,
-    ZONES,
-    Table,
-    by_date,
-)
-from footfall.sources.warehouse import Transaction, View, Warehouse, difference, periods_of
-from footfall.streaming.job import Follower
+from footfall.functions import clock
+from footfall.jobs.events import recent_events
+from footfall.operators import live
+from footfall.sources.tables import CARRIED_EVENTS, SNAPSHOT, ZONES, Table
+from footfall.streaming.job import Batch, Follower
 
-PATIENCE = timedelta(seconds=30)
+# So many of a running job's latest editions stay, for readers that are still at one of them.
+KEPT_EDITIONS = 30
 
-ZONE_CLOCKS = Table("clocks", dict(zone_id="bigint", newest_us="bigint", lag_us="bigint", done_us="bigint"))
-GHOST_EXPIRIES = Table(
-    "ghost_expiries",
-    dict(enter_id="bigint", zone_id="bigint", track_id="bigint", enter_ts="timestamp", expired_ts="timestamp"),
-    revisable=True,
-    **by_date("expired", "expired_ts"),
-)
+SHOWN_EVENTS = Table("shown_events", CARRIED_EVENTS.columns)
 
 
 class LiveSnapshot(Follower):
-    """Publish the dashboard's JSON after every batch, and while idle whenever a figure changes.
+    """Publish the dashboard's JSON every two seconds, or whenever catching up brings news.
 
-    It reads only the event table's last hours. Unless it is told the time, that is the newest event's.
+    Unless it runs live or is told the time, that is the newest event's. It carries over the enters of those who are
+    present and the last five minutes of events, so an ordinary batch reads no stored event. It goes back to the
+    table's last hours only for an enter older than that, for an event that is taken back, or for a longer timeout.
     """
 
     name = "live_snapshot"
-
-    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
-        newest = clock.micros(now) if now else events.selectExpr("unix_micros(max(ts))").first()[0]
-        if newest is not None:
-            now = self._not_backwards(change, newest)
-            self._publish(change, snapshot_figures(change, now), now)
-
-    def idle(self, change: Transaction, now: datetime) -> None:
-        now = self._not_backwards(change, clock.micros(now))
-        shown = live.snapshot_rows(change.read(SNAPSHOT))
-        if not shown.isEmpty():
-            figures = change.cache(snapshot_figures(change, now))
-            if not difference(shown, figures, figures.columns).isEmpty():
-                self._publish(change, figures, now)
-
-    def _not_backwards(self, stored: View, now_us: int) -> datetime:
-        return clock.from_micros(max(now_us, stored.mark(f"{self.name}.published", now_us)))
-
-    def _publish(self, change: Transaction, figures: DataFrame, now: datetime) -> None:
-        change.replace(SNAPSHOT, live.snapshot_lines(figures, now))
-        change.set_mark(f"{self.name}.published", clock.micros(now))
-
-
-class TimedFollower(Follower):
-    """A follower for which the passing of time matters. Every zone has its own clock, a row in a table.
-
-    A zone's clock stands just before its newest event, however far that is behind the other zones. Once the zone
-    has been silent for ``patience``, its clock runs on, as far behind as it was. An event behind the clock makes
-    the job go over that one zone's time from there on again, and correct what it wrote. Nothing is worked out for
-    times before ``since`` or after ``until``.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        patience: timedelta = PATIENCE,
-        since: datetime | None = None,
-        until: datetime | None = None,
-    ):
-        super().__init__(warehouse)
-        self.patience, self.since, self.until = patience, since, until
-
-    @abstractmethod
-    def reach(self, stored: View) -> timedelta:
-        """For how long an event can matter."""
-
-    @abstractmethod
-    def redo(self, change: Transaction, events: DataFrame, spans: DataFrame, overall: clock.Period) -> bool:
-        """Work out each zone's span, from ``from_us`` until before ``to_us``, and say whether that changes anything."""
-
-    def update(self, change: Transaction, events: DataFrame, now: datetime | None) -> None:
-        heard = events.where("zone_id IS NOT NULL").selectExpr("*", "unix_micros(ts) AS us").groupBy("zone_id")
-        times = heard.agg(*exprs("min(us) AS first_us", "max(us) FILTER (WHERE weight > 0) AS last_us"))
-        zones = change.cache(change.read(self.own(ZONE_CLOCKS)).join(times, "zone_id", "full"))
-        now_us = clock.micros(now) if now else zones.selectExpr("max(greatest(newest_us, last_us))").first()[0]
-        if now_us is not None:
-            # One camera whose clock runs ahead must not run everybody's timeouts out.
-            now_us = min(now_us, clock.micros(clock.instant()))
-            lag = f"IF(last_us > coalesce(newest_us, {clock.EARLIEST}L), greatest({now_us}L - last_us, 0), lag_us)"
-            moved = ("greatest(newest_us, last_us) AS newest_us", f"{lag} AS lag_us")
-            self._advance(change, zones.selectExpr("zone_id", *moved, "done_us", "first_us"), self._running(now_us))
-
-    def idle(self, change: Transaction, now: datetime) -> None:
-        self._advance(change, self._silent_zones(change), self._running(clock.micros(now)), is_idle=True)
-
-    def finish(self) -> None:
-        """Run every zone's clock to ``until``, if there is one."""
-        super().finish()
-        if self.until:
-            self.commit(lambda change: self._advance(change, self._silent_zones(change), f"{clock.LATEST}L", True))
-
-    def _running(self, now_us: int) -> str:
-        return f"{now_us - clock.micros(self.patience)}L - lag_us"
-
-    def _silent_zones(self, stored: View) -> DataFrame:
-        return stored.read(self.own(ZONE_CLOCKS)).selectExpr("*", "bigint(NULL) AS first_us")
-
-    def _advance(self, change: Transaction, zones: DataFrame, running: str, is_idle: bool = False) -> None:
-        reach = clock.micros(self.reach(change))
-        start = clock.micros(self.since or clock.BEGINNING)
-        end = min(clock.micros(moment) for moment in (self.until, clock.instant()) if moment)
-        # Beyond its last event's reach nothing can happen in a zone, so there its clock rests.
-        due = f"least(greatest(newest_us - 1, {running}), newest_us + {reach}L, {end}L)"
-        zones = zones.where("newest_us IS NOT NULL").selectExpr(
-            "*",
-            f"greatest(least(first_us, done_us + 1), {start}L) AS from_us",
-            f"greatest(done_us, {due}) + 1 AS to_us",
+    trigger_period = live.SNAPSHOT_PERIOD
+    is_timed = True
+
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        shown_us, known_reach_us = batch.notes.get("now_us", clock.EARLIEST), batch.notes.get("reach_us", clock.LATEST)
+        is_disturbing = f"weight < 0 OR event = 'enter' AND us <= {shown_us - clock.micros(live.DWELL_WINDOW)}L"
+        count, newest_us, disturbing = (
+            rows.selectExpr("*", "unix_micros(ts) AS us")
+            .where(f"us > {shown_us - known_reach_us}L")
+            .selectExpr("count(*)", f"coalesce(max(us), {shown_us}L)", f"count_if({is_disturbing})")
+            .first()
         )
-        spans = zones.where("from_us < to_us")
-        periods = periods_of(spans, f"from_us - {reach}L", "to_us - 1")
-        changed = False
-        if periods:
-            limits = spans.select("zone_id", "from_us", "to_us")
-            events = change.read_during(ZONE_EVENTS, periods).join(limits, "zone_id")
-            in_reach = events.where(f"unix_micros(ts) >= from_us - {reach}L AND unix_micros(ts) < to_us")
-            overall = min(first for first, _ in periods) + reach, max(stop for _, stop in periods)
-            changed = self.redo(change, in_reach.select(*ZONE_EVENTS.columns), limits, overall)
-        # Time that passed without effect is noted only once, when all clocks come to rest.
-        if changed or not is_idle or periods and spans.where(f"to_us <= newest_us + {reach}L").isEmpty():
-            change.replace(self.own(ZONE_CLOCKS), zones.drop("done_us").selectExpr("*", "to_us - 1 AS done_us"))
-
-
-class ThresholdAlerts(TimedFollower):
-    """Run the threshold checks as each zone's time passes, for zones without new events too.
-
-    Changes go to the alert log and one message per alert to the outbox. A late event corrects the log; a message
-    that is in the outbox stays there.
-    """
-
-    name = "threshold_alerts"
-
-    def __init__(self, warehouse: Warehouse, period: timedelta = alerts.CHECK_PERIOD, **options):
-        super().__init__(warehouse, **options)
-        self.period = period
-
-    def rules(self, stored: View) -> DataFrame:
-        """The rules that can fire, each in force from ``rule_from_us`` until before ``rule_to_us``."""
-        current = alerts.alert_rules(stored.read(ZONE_THRESHOLDS), stored_places(stored))
-        return current.selectExpr("*", f"{clock.EARLIEST}L AS rule_from_us", f"{clock.LATEST}L AS rule_to_us")
-
-    def reach(self, stored: View) -> timedelta:
-        return alerts.ALERT_TIMEOUT
-
-    def redo(self, change: Transaction, events: DataFrame, spans: DataFrame, overall: clock.Period) -> bool:
-        rules = change.cache(self.rules(change).join(spans, "zone_id"))
-        first, last = clock.from_micros(overall[0]), clock.from_micros(overall[1] - 1)
-        values = alerts.readings(events, rules, last, self.period, first)
-        old = _written_since(change, ALERT_LOG, spans, overall)
-        # States alternate, so taking entries of the log back flips a rule just as adding them does.
-        raised = alerts.flipped(change.read(RAISED_ALERTS), old)
-        differing = change.revise(ALERT_LOG, old, alerts.changes_while_in_force(values, rules, raised, self.period))
-        if differing is not None:
-            change.replace(RAISED_ALERTS, alerts.flipped(change.read(RAISED_ALERTS), differing))
-            triggered = differing.where("weight > 0 AND state = 'triggered'")
-            change.append_new(ALERT_OUTBOX, notifications.compose(triggered))
-        return differing is not None
-
-
-class GhostExpiries(TimedFollower):
-    """Append a notice when a track that entered a zone has been silent for the zone's ghost timeout.
-
-    A notice is withdrawn if an event from before its time turns up after all.
-    """
-
-    name = "ghost_expiries"
-
-    def reach(self, stored: View) -> timedelta:
-        return live.longest_timeout(stored.read(ZONES))
-
-    def redo(self, change: Transaction, events: DataFrame, spans: DataFrame, overall: clock.Period) -> bool:
-        silent = live.unanswered_enters(events, change.read(ZONES)).join(spans, "zone_id")
-        expired = silent.where("unix_micros(expired_ts) >= from_us AND unix_micros(expired_ts) < to_us")
-        old = _written_since(change, GHOST_EXPIRIES, spans, overall)
-        return change.revise(GHOST_EXPIRIES, old, expired) is not None
-
-
-def _written_since(stored: View, table: Table, spans: DataFrame, overall: clock.Period) -> DataFrame:
-    """The table's rows from the start of their zone's span on."""
-    later = stored.read_during(table, [(overall[0], clock.LATEST)])
-    return later.join(spans, "zone_id").where(f"unix_micros({table.time}) >= from_us")
+        now_us = max(shown_us, clock.micros(told) if (told := self.now()) else newest_us)
+        if not count and now_us == shown_us:
+            return
+
+        now, zones = clock.from_micros(now_us), self.warehouse.read(ZONES)
+        reach = max(live.longest_timeout(zones), live.DWELL_WINDOW)
+        if disturbing or clock.micros(reach) > known_reach_us:
+            known = recent_events(self.warehouse, clock.before(now, reach))
+        else:
+            known = self.recall(SHOWN_EVENTS).union(rows.select(*SHOWN_EVENTS.columns))
+        shown = batch.cache(live.still_relevant(known, reach, now).where("is_recent OR event = 'enter'"))
+        self.warehouse.replace({SNAPSHOT: live.snapshot_lines(live.snapshot_of(shown, zones, now), now)}, KEPT_EDITIONS)
+        batch.write(SHOWN_EVENTS, shown)
+        batch.notes.update(now_us=now_us, reach_us=clock.micros(reach))

@@ -3,29 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.functions import clock
+from footfall.jobs.config import with_refused
 from footfall.operators import alerts, config
-from footfall.sources.tables import (
-    CAMERAS,
-    CONFIG_DOCS,
-    QUEUE_COLUMNS,
-    REFUSED_CONFIG_DOCS,
-    ZONE_THRESHOLDS,
-    ZONES,
-    Table,
-)
-from footfall.sources.warehouse import Transaction, View
+from footfall.sources.tables import CAMERAS, CONFIG_DOCS, THRESHOLD_LIST, ZONE_THRESHOLDS, ZONES, Table
+from footfall.streaming.alerts import ThresholdAlerts
 from footfall.streaming.events import DetectionIngest
-from footfall.streaming.live import ZONE_CLOCKS, ThresholdAlerts
-
-_ENTRY = dict(id="bigint", doc_id="bigint", created_at="timestamp", name="string")
+from footfall.streaming.job import Batch
 
-CAMERA_ENTRIES = Table("camera_entries", _ENTRY)
-ZONE_ENTRIES = Table(
-    "zone_entries",
-    dict(**_ENTRY, camera_id="bigint", thresholds="array<struct<metric: string, threshold: double, level: string>>"),
+CAMERA_ENTRIES = Table(
+    "camera_entries", dict(id="bigint", doc_id="bigint", created_at="timestamp", name="string"), key=("id", "doc_id")
+)
+ZONE_ENTRIES = CAMERA_ENTRIES.named(
+    "zone_entries", columns=dict(**CAMERA_ENTRIES.columns, camera_id="bigint", thresholds=THRESHOLD_LIST)
 )
 
 
@@ -38,14 +28,15 @@ class ConfiguredIngest(DetectionIngest):
 
     name = "configured_ingest"
 
-    def step(self, change: Transaction, batch: DataFrame) -> None:
-        super().step(change, batch.where("doc_id IS NULL").select(*QUEUE_COLUMNS))
-        documents = batch.where("doc_id IS NOT NULL").select(*CONFIG_DOCS.columns)
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        # The documents go first, so that no check closes on this batch's messages without knowing its rules.
+        documents = rows.where("doc_id IS NOT NULL").select(*CONFIG_DOCS.columns)
         if not documents.isEmpty():
-            parsed = change.cache(config.parse_documents(documents))
-            change.append(CAMERA_ENTRIES, config.listed_cameras(parsed, by_document=True))
-            change.append(ZONE_ENTRIES, config.listed_zones(parsed, by_document=True))
-            change.append_new(REFUSED_CONFIG_DOCS, parsed.where("status != 'ok'").withColumnRenamed("status", "reason"))
+            parsed = batch.cache(config.parse_documents(documents))
+            self.warehouse.append_new(CAMERA_ENTRIES, config.listed_cameras(parsed, by_document=True))
+            self.warehouse.append_new(ZONE_ENTRIES, config.listed_zones(parsed, by_document=True))
+            self.warehouse.replace(with_refused(self.warehouse, parsed))
+        super().step(batch, rows.where("doc_id IS NULL"))
 
 
 class ChangingRuleAlerts(ThresholdAlerts):
@@ -56,21 +47,6 @@ class ChangingRuleAlerts(ThresholdAlerts):
 
     name = "changing_rule_alerts"
 
-    def rules(self, stored: View) -> DataFrame:
+    def rules(self) -> DataFrame:
         tables = (ZONE_THRESHOLDS, ZONES, CAMERAS, ZONE_ENTRIES, CAMERA_ENTRIES)
-        return alerts.rules_over_time(*map(stored.read, tables))
-
-    def news(self, stored: View, since: int | None) -> DataFrame | None:
-        """Adds a weightless event to every zone at the time of the earliest new document, in case that is late."""
-        events = super().news(stored, since)
-        # A document that lists a zone also lists its camera.
-        entries = None if since is None else stored.appended_since(CAMERA_ENTRIES, since)
-        if entries is None or (loaded_us := entries.selectExpr("unix_micros(min(created_at))").first()[0]) is None:
-            return events
-        zones = stored.read(self.own(ZONE_CLOCKS))
-        nudges = zones.selectExpr("zone_id", f"timestamp_micros({loaded_us}L) AS ts", "0L AS weight")
-        return nudges if events is None else events.unionByName(nudges, allowMissingColumns=True)
-
-    def redo(self, change: Transaction, events: DataFrame, spans: DataFrame, overall: clock.Period) -> bool:
-        # Messages that come in the order of their time may get their ids out of queue order, which settles ties.
-        return super().redo(change, events.withColumn("id", F.struct("seq", "id")), spans, overall)
+        return alerts.rules_over_time(*map(self.warehouse.read, tables))

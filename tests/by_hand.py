@@ -186,6 +186,26 @@ def alerts_under_changing_rules(folder: str, first: datetime, last: datetime) ->
     return log
 
 
+def alerts_as_messages_arrive(folder: str, first: datetime, last: datetime) -> list[tuple]:
+    """``state, zone_id, metric, ts, value`` of the alerts where each check closes at the first later message."""
+    stored = [row for row in table(folder, "zone_events") if row["ts"] > first - timedelta(minutes=20)]
+    known = sorted(stored, key=lambda row: row["id"])
+    waiting = sorted(accepted_detections(table(folder, "detections_raw")), key=lambda row: -row["seq"])
+    cameras = {row["id"] for row in table(folder, "cameras")}
+    zones = {row["id"] for row in table(folder, "zones") if row["camera_id"] in cameras}
+    limits = {(row["zone_id"], row["metric"]): row["threshold"] for row in table(folder, "zone_thresholds")}
+    step, raised, log = timedelta(seconds=30), set(), []
+    for check in (first + step * number for number in range((last - first) // step + 1)):
+        while waiting and not check < waiting[-1]["ts"] <= last:
+            known.append(waiting.pop())
+        seen = sorted((row for row in known if check - 40 * step < row["ts"] <= check), key=lambda row: row["ts"])
+        for rule, value in _alert_values(seen, check).items():
+            if rule[0] in zones and limits.get(rule) is not None and (value > limits[rule]) != (rule in raised):
+                raised ^= {rule}
+                log.append(("triggered" if rule in raised else "resolved", *rule, check, value))
+    return log
+
+
 def _alert_values(events: list[dict], check: datetime) -> dict[tuple, float]:
     last_words = {(row["zone_id"], row["track_id"]): row["event"] for row in events}
     people = Counter((zone_id, "occupancy") for (zone_id, _), word in last_words.items() if word == "enter")

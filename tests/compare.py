@@ -31,6 +31,14 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return ordered(tuple(row.values()) for row in table.to_pylist())
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows a plan takes from its files. Adaptive execution must be off, as it hides the scans."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if scan.nodeName().startswith("Scan"))
+
+
 def ordered(tuples) -> list[tuple]:
     """Sorted, with None first."""
     return sorted(tuples, key=lambda row: [(value is not None, _sortable(value)) for value in row])

@@ -34,13 +34,18 @@ EXPORTED = (
     tables.HOURLY_METRICS,
     tables.WEEKLY_REPORTS,
 )
-NOT_IN_EXPORTS = {("zone_events", "seq"), ("zone_thresholds", "doc_id"), ("weekly_reports", "parts_table")}
+NOT_IN_EXPORTS = {
+    *(("zone_events", name) for name in ("seq", "late", "weight")),
+    ("zone_thresholds", "doc_id"),
+    ("weekly_reports", "parts_table"),
+}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),

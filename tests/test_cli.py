@@ -29,7 +29,9 @@ def test_a_site_from_its_configuration_to_its_report(spark, tmp_path, capsys):
         "rollup --hour 2025-03-08T07:10",
         "backfill --first-hour 2025-03-08T06:00 --last-hour 2025-03-08T08:00",
         "report --today 2025-03-09",
-        "compact",
+        "business-days --start 2025-03-08T06:00 --end 2025-03-08T09:00 --time-zone Asia/Kolkata",
+        "repair-events",
+        "archive --before 2025-03-09T00:00Z",
         "print-report --monday 2025-03-03",
     ):
         main([*command.split(), "--warehouse", str(tmp_path / "warehouse")])
@@ -37,6 +39,9 @@ def test_a_site_from_its_configuration_to_its_report(spark, tmp_path, capsys):
     stored = Warehouse(spark, tmp_path / "warehouse")
     assert rows(stored.read(tables.SNAPSHOT), "zone", "avg_dwell_seconds_5m") == [(None, None), ("1", 1800.0)]
     assert rows(stored.read(tables.ALERT_OUTBOX), "subject") == [("⚠️ Alerta de Permanencia: 30m 0s en Till",)]
+    assert rows(stored.read(tables.BUSINESS_DAYS), "hours", "entries") == [(4, 1)]
+    sizes = {tables.ZONE_HISTORY: 1, tables.REPAIRED_EVENTS: 2, tables.ARCHIVED_EVENTS: 2, tables.ZONE_EVENTS: 0}
+    assert [stored.read(table).count() for table in sizes] == list(sizes.values())
     assert "**\n- Saturday, 07:00: Ocupación Promedio: 0.5, Ocupación Máxima: 1" in capsys.readouterr().out
 
 
@@ -54,7 +59,7 @@ def test_the_sample_queues_through_the_other_commands(spark, tiny_dir, tmp_path)
     ):
         main([*command.split(), "--warehouse", str(tmp_path)])
 
-    stored = Warehouse(spark, tmp_path).view()
+    stored = Warehouse(spark, tmp_path)
     written = (tables.CAPTURES, tables.FRAMES, tables.ANNOTATED_FRAMES, tables.FOOTAGE_HOURLY_METRICS)
     written += (tables.HOURLY_METRICS, tables.ALERT_OUTBOX, tables.REPORT_SECTIONS, tables.SITE_SUMMARIES)
     assert [table.name for table in written if stored.read_written(table).isEmpty()] == []
@@ -73,10 +78,11 @@ def test_continuous_jobs_can_be_run_once(spark, tmp_path):
         pq.write_table(table, tmp_path / name / "0.parquet")
     export = made_up.export(tmp_path / "export", zones=[zone()])
     for command in (
-        f"detection-ingest --queue {tmp_path}/queue --keep minute-stats --files-per-batch 1",
-        f"zone-transitions --frames {tmp_path}/frames --tracks {tmp_path}/tracks --keep minute-stats",
+        f"stream detection-ingest --queue {tmp_path}/queue --keep minute-stats --messages-per-batch 2",
+        f"stream zone-transitions --frames {tmp_path}/frames --tracks {tmp_path}/tracks --files-per-batch 1 --final",
+        "follow minute-stats",
     ):
-        main(["stream", *command.split(), "--once", "--warehouse", str(tmp_path / "warehouse"), "--export", export])
+        main([*command.split(), "--once", "--warehouse", str(tmp_path / "warehouse"), "--export", export])
 
     stored = Warehouse(spark, tmp_path / "warehouse")
     made, queued = [(None, "enter"), (None, "exit")], [(1, "enter"), (2, "enter")]

@@ -41,8 +41,7 @@ def test_a_run_for_one_camera_replaces_only_its_messages(spark, stocked):
     boxes = [box(at(), 50, 50, camera_id=camera_id) for camera_id in (1, 2)]
     warehouse = stocked(tracks=boxes, zones=[zone(1), zone(2, camera_id=2)])
     jobs.emit_transitions(warehouse)
-    with warehouse.transaction() as change:
-        change.append(FRAMES, frame_of(spark, FRAMES, [frame(at(1), 1), frame(at(1), 2)]))
+    warehouse.overwrite(FRAMES, frame_of(spark, FRAMES, [frame(at(1), 1), frame(at(1), 2)]))
     jobs.emit_transitions(warehouse, camera_id=2)
     messages = [json.loads(text) for (text,) in rows(warehouse.read(DETECTION_MESSAGES), "value")]
     assert [(m["camera_id"], m["event"], m.get("dwell")) for m in messages] == [
@@ -52,6 +51,15 @@ def test_a_run_for_one_camera_replaces_only_its_messages(spark, stocked):
     ]
 
 
+def test_a_rerun_that_finds_no_events_leaves_no_messages(spark, stocked):
+    warehouse = stocked(tracks=[box(at(), 50, 50)], zones=[zone()])
+    jobs.emit_transitions(warehouse)
+    assert warehouse.read(DETECTION_MESSAGES).count() == 1
+    jobs.track_detections(warehouse, frame_of(spark, FRAMES, [frame(at())]), frame_of(spark, TRACKS, []))
+    jobs.emit_transitions(warehouse)
+    assert warehouse.read(DETECTION_MESSAGES).count() == 0
+
+
 def test_reprocessing_twice_doubles_nothing(stocked):
     warehouse = stocked(tracks=[box(at(), 50, 50)], frames=[frame(at(minutes=90))], zones=[zone()])
     for _ in range(2):

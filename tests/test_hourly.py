@@ -6,15 +6,16 @@ from datetime import timedelta
 
 import pytest
 
+from footfall import Warehouse
 from footfall.functions import clock
 from footfall.jobs import rollups
-from footfall.jobs.events import ingest_detections
+from footfall.jobs.events import ingest_detections, lay_out_by_hour
 from footfall.operators import hourly
 from footfall.operators.visits import complete_visits
 from footfall.plans.rollups import REFRESHED_HOURS_SQL, queue_to_hourly_refresh
 from footfall.sources.tables import DETECTIONS_RAW, HOURLY_METRICS, ZONE_EVENTS, ZONES, read_exports
 from tests import by_hand, made_up
-from tests.compare import assert_same, rows, run_sql
+from tests.compare import assert_same, rows, rows_scanned, run_sql
 from tests.made_up import at, detection, event, frame_of, hour_row, queue, zone
 
 
@@ -74,8 +75,8 @@ def test_rolling_an_hour_up_twice_replaces_its_rows_and_no_others(stocked):
     assert rows(warehouse.read(HOURLY_METRICS)) == [(at(), 1, 1.0, 1, 0.0, 1), *(tuple(r.values()) for r in others)]
 
 
-def test_an_hour_needs_only_its_own_events_and_a_late_one_still_corrects_it(spark, stocked):
-    warehouse, hours = stocked(zones=[zone()]), hourly.hours_between(at(), at())
+def test_an_hour_needs_only_its_own_events_and_a_late_one_still_corrects_it(spark, stocked, tmp_path):
+    warehouse = stocked(zones=[zone()])
     history = [detection(track_id=day, ts=f"2025-03-0{day}T12:00:00Z") for day in range(1, 9)]
     late = [detection(track_id=1, event="exit", ts="2025-03-01T13:00:00Z")]
     late += [detection(track_id=5, event="exit", ts="2025-03-09T00:00:00Z")]
@@ -83,10 +84,25 @@ def test_an_hour_needs_only_its_own_events_and_a_late_one_still_corrects_it(spar
         ingest_detections(warehouse, frame_of(spark, DETECTIONS_RAW, messages))
         rollups.roll_up_hour(warehouse, at())
         assert rows(warehouse.read(HOURLY_METRICS)) == [(at(), 1, *figures)]
-    with warehouse.transaction() as change:
-        files = rollups.fresh_metrics(change, hourly.same_span(change.read(ZONES), hours), hours).inputFiles()
-    folders = [path.split("/")[-3:-1] for path in files if "/zone_events/" in path]
-    assert folders == [["event_date=2025-03-08", "event_hour=12"]]
+        for path in (tmp_path / "warehouse" / "zone_events").rglob("part-*"):
+            if "event_date=2025-03-08/event_hour=12/" not in str(path):
+                path.write_text("Corrupted on purpose, so that opening this file again fails the test.")
+
+
+@pytest.mark.parametrize("reuses_ids", [False, True])
+def test_an_hour_reads_as_many_rows_with_a_hundred_times_the_history(spark, tmp_path, settings, reuses_ids):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    hours, scanned = hourly.hours_between(at(), at()), []
+    recent = [event(word, at(minutes=3 * n), n % 12) for n in range(30) for word in ("enter", "exit")[n % 2 :]]
+    for days in (1, 100):
+        tracks = [(day, n if reuses_ids else 20 * day + n) for day in range(days) for n in range(20)]
+        history = recent + [event("enter", at(days=-1 - day), track_id) for day, track_id in tracks]
+        export = made_up.export(tmp_path / f"export{days}", zones=[zone()], zone_events=history)
+        lay_out_by_hour(warehouse := Warehouse(spark, tmp_path / f"warehouse{days}", export))
+        figures = rollups.fresh_metrics(warehouse, hourly.same_span(warehouse.read(ZONES), hours), hours)
+        scanned.append(rows_scanned(figures))
+        assert rows(figures)[0][2:] == pytest.approx(noon_figures(spark, history))
+    assert 0 < scanned[0] == scanned[1] < 4 * len(recent)
 
 
 def test_the_previous_hour_is_the_default(stocked):

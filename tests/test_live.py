@@ -13,7 +13,7 @@ from footfall.jobs import live as jobs
 from footfall.jobs.config import stored_places
 from footfall.operators import alerts, live
 from footfall.plans.alerts import EXCEEDED_RULES_SQL, alert_messages
-from footfall.sources.tables import ALERT_LOG, ALERT_OUTBOX, SNAPSHOT, ZONE_EVENTS, ZONE_THRESHOLDS
+from footfall.sources.tables import ALERT_OUTBOX, REPLAYED_ALERTS, SNAPSHOT, ZONE_EVENTS, ZONE_THRESHOLDS
 from tests.compare import assert_same, rows, run_sql
 from tests.made_up import at, camera, event, zone
 
@@ -81,7 +81,7 @@ def coming_and_going(stocked):
 def test_an_emptied_zone_holds_its_alert_and_a_rerun_sends_nothing_twice(coming_and_going):
     for until in (at(100), at(hours=1), at(hours=1)):
         jobs.replay_alerts(coming_and_going, until)
-    log = rows(coming_and_going.read(ALERT_LOG), "check_ts", "state", "value")
+    log = rows(coming_and_going.read(REPLAYED_ALERTS), "check_ts", "state", "value")
     assert log == [
         (at(0), "triggered", 2.0),
         (at(150), "resolved", 1.0),
@@ -93,12 +93,12 @@ def test_an_emptied_zone_holds_its_alert_and_a_rerun_sends_nothing_twice(coming_
 
 def test_another_period_sees_other_moments(coming_and_going):
     jobs.replay_alerts(coming_and_going, at(hours=1), timedelta(minutes=2))
-    log = rows(coming_and_going.read(ALERT_LOG), "check_ts", "state")
+    log = rows(coming_and_going.read(REPLAYED_ALERTS), "check_ts", "state")
     assert log == [(at(0), "triggered"), (ONE_TIMED_OUT, "resolved")]
 
 
 def test_episodes_count_the_checks_with_and_without_a_value(coming_and_going):
-    stored = coming_and_going.view()
+    stored = coming_and_going
     found = alerts.episodes(stored.read(ZONE_EVENTS), stored.read(ZONE_THRESHOLDS), stored_places(stored), at(245))
     assert rows(found) == [(1, "occupancy", at(0), at(150), 3, 2, 2.0), (1, "occupancy", at(180), None, 3, 0, 2.0)]
 

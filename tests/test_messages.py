@@ -10,6 +10,7 @@ from itertools import groupby
 
 import pytest
 
+from footfall.functions import clock
 from footfall.jobs import events, footage
 from footfall.plans.events import detections_ingest, detections_quarantine
 from footfall.plans.pictures import frame_queue_decode, frozen_camera_runs
@@ -150,13 +151,28 @@ def test_the_rest_of_the_sample_queue_is_quarantined(spark, data_dir):
     assert rows(detections_quarantine(spark, data_dir)) == ordered(row for row in judged if isinstance(row[1], str))
 
 
-@pytest.mark.parametrize("positions", [(7, 8, 9), (7, 2**33, 2**50), (-(2**63), 0, 2**63 - 1)])
+@pytest.mark.parametrize("positions", [(7, 8, 9), (7, 2**33, 2**50), (-(2**60), 0, 2**60)])
 def test_new_ids_lie_above_the_stored_ones_and_rise_with_the_queue(spark, stocked, positions):
     warehouse = stocked(zone_events=[event("enter", at(), id=2**40)])
     messages = [dict(seq=seq, value=detection()) for seq in positions]
     stored = rows(events.ingest_detections(warehouse, frame_of(spark, DETECTIONS_RAW, messages)), "seq", "id")
     assert [seq for seq, _ in stored] == list(positions)
-    assert [event_id - 2**40 for _, event_id in stored] == [1, 2, 3]
+    assert 2**40 < stored[0][1] < stored[1][1] < stored[2][1]
+
+
+def test_a_position_too_large_for_an_id_blocks_no_other_message(spark, stocked):
+    warehouse, messages = stocked(), [dict(seq=seq, value=detection()) for seq in (-(2**63), 0, 2**63 - 1)]
+    assert rows(events.ingest_detections(warehouse, frame_of(spark, DETECTIONS_RAW, messages)), "seq") == [(0,)]
+    assert rows(warehouse.read(DETECTION_QUARANTINE), "reason") == [("bad_seq",)] * 2
+
+
+def test_a_fresh_batch_is_counted_while_it_is_written(spark, stocked, monkeypatch):
+    warehouse = stocked()
+    assert events.store_detections(warehouse, frame_of(spark, DETECTIONS_RAW, queue("{}")))[:4] == (0, 1, 1, 1)
+    fresh = frame_of(spark, DETECTIONS_RAW, queue(detection(), "broken", detection(), first_seq=5))
+    for action in ("persist", "collect", "count", "checkpoint"):
+        monkeypatch.setattr(type(fresh), action, None)
+    assert events.store_detections(warehouse, fresh) == (2, 1, 5, 7, clock.micros(at()), clock.micros(at()))
 
 
 def test_a_queue_that_is_delivered_again_adds_only_what_is_new(spark, stocked):
@@ -165,18 +181,19 @@ def test_a_queue_that_is_delivered_again_adds_only_what_is_new(spark, stocked):
     for delivered in (messages[1:3], messages[1:3], messages):
         events.ingest_detections(warehouse, frame_of(spark, DETECTIONS_RAW, delivered))
     stored = rows(warehouse.read(ZONE_EVENTS), "seq", "id")
-    assert stored == [(None, 50), (1, 52), (3, 51), (4, 53)]
+    assert [seq for seq, _ in sorted(stored, key=lambda row: row[1])] == [None, 1, 3, 4]
     assert rows(warehouse.read(DETECTION_QUARANTINE)) == [(2, "malformed", "broken"), (5, "missing_key", "{}")]
 
 
-def test_a_time_range_reads_only_its_hours(stocked):
+def test_a_time_range_reads_only_its_hours(stocked, tmp_path):
     warehouse = stocked(zone_events=[event("enter", at(minutes=30 * step), id=step) for step in range(-3, 8)])
     for _ in range(2):
         events.lay_out_by_hour(warehouse)
     assert warehouse.read(ZONE_EVENTS).count() == 11
-    chosen = events.read_events(warehouse.view(), at(minutes=30), at(hours=2))
-    assert rows(chosen, "id") == [(1,), (2,), (3,)]
-    assert {path.split("/")[-2] for path in chosen.inputFiles()} == {"event_hour=12", "event_hour=13"}
+    for path in (tmp_path / "warehouse").rglob("part-*"):
+        if path.parent.name not in ("event_hour=12", "event_hour=13"):
+            path.write_text("Corrupted on purpose, so that opening this file fails the test.")
+    assert rows(events.read_events(warehouse, at(minutes=30), at(hours=2)), "id") == [(1,), (2,), (3,)]
 
 
 def test_times_at_the_ends_of_the_calendar_do_not_block_the_table(stocked):
@@ -185,7 +202,7 @@ def test_times_at_the_ends_of_the_calendar_do_not_block_the_table(stocked):
     for _ in range(2):
         events.ingest_detections(warehouse, warehouse.read(DETECTIONS_RAW))
     assert rows(warehouse.read(ZONE_EVENTS), "seq") == [(1,), (2,), (3,)]
-    assert rows(events.read_events(warehouse.view(), at(), at(1)), "seq") == [(2,)]
+    assert rows(events.read_events(warehouse, at(), at(1)), "seq") == [(2,)]
 
 
 def decoded_by_hand(messages: list[dict], camera_ids: set[int]) -> list[tuple]:

@@ -62,7 +62,7 @@ def test_a_report_replaces_its_week_and_no_other(warehouse):
 @pytest.mark.parametrize("job", [jobs.write_report, jobs.write_summary])
 def test_a_week_without_rows_writes_nothing(warehouse, job):
     job(warehouse, date(2025, 1, 1))
-    assert warehouse.view().version.number == 0
+    assert warehouse.folder.matching("[a-z]*") == []
 
 
 def test_a_week_is_not_rebuilt_before_its_sunday(warehouse):

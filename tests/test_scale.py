@@ -10,8 +10,8 @@ from footfall.jobs.rollups import fresh_metrics
 from footfall.operators import footage, hourly, live, proximity, visits, walks
 from footfall.plans import named_queries
 from footfall.plans.defaults import ROLLUP_HOUR
-from footfall.sources.tables import TRACKS, ZONES
-from footfall.sources.warehouse import Transaction, Warehouse
+from footfall.sources.tables import TRACKS, ZONES, Table
+from footfall.sources.warehouse import Warehouse
 from tests.compare import assert_same
 
 QUERIES = named_queries()
@@ -73,8 +73,7 @@ def test_live_occupancy_reads_only_recent_events_and_five_columns(spark, tiny_di
 def test_a_rollup_pushes_its_hour_down_to_every_scan_of_the_events(spark, tiny_dir, explain):
     warehouse, hours = Warehouse.scratch(spark, tiny_dir), hourly.hours_between(ROLLUP_HOUR, ROLLUP_HOUR)
     for _ in range(2):
-        with warehouse.transaction() as change:
-            plan = explain(fresh_metrics(change, hourly.same_span(change.read(ZONES), hours), hours))
+        plan = explain(fresh_metrics(warehouse, hourly.same_span(warehouse.read(ZONES), hours), hours))
     scans = re.findall(r"FileScan.*zone_events.*", plan)
     assert scans
     assert all("GreaterThanOrEqual(ts," in scan and "LessThan(ts," in scan for scan in scans)
@@ -82,8 +81,13 @@ def test_a_rollup_pushes_its_hour_down_to_every_scan_of_the_events(spark, tiny_d
 
 @pytest.mark.parametrize("name", WRITING_JOBS)
 def test_jobs_write_without_cross_joins_broadcasts_or_single_tasks(spark, tiny_dir, explain, monkeypatch, name):
-    plans = []
-    monkeypatch.setattr(Transaction, "_change", lambda _, table, rows, replaced: rows and plans.append(explain(rows)))
+    plans, writer = [], Table.writer
+
+    def explaining(table, rows, *observed):
+        plans.append(explain(rows))
+        return writer(table, rows, *observed)
+
+    monkeypatch.setattr(Table, "writer", explaining)
     QUERIES[name](spark, tiny_dir)
     assert plans
     assert not re.findall("Cartesian|Broadcast|SinglePartition|BatchEvalPython", "".join(plans))

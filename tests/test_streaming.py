@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -16,13 +17,15 @@ from pyspark.errors import StreamingQueryException
 from footfall import Warehouse
 from footfall.functions import clock
 from footfall.jobs.events import ingest_detections
-from footfall.jobs.upkeep import compact
+from footfall.jobs.live import replay_alerts
 from footfall.operators.live import snapshot_rows
+from footfall.operators.minutes import minute_dwell
 from footfall.plans import streams
 from footfall.plans.defaults import FOOTAGE_END, NOW, QUEUE_END
+from footfall.plans.live import NEWEST_SNAPSHOT_SQL
 from footfall.sources import tables
 from footfall.sources.files import Folder
-from footfall.streaming import aggregates, events, feeds, footage, job, live, rules
+from footfall.streaming import aggregates, alerts, events, feeds, footage, ghosts, live, rules
 from tests import by_hand, made_up
 from tests.compare import assert_same, ordered, rows, run_sql
 from tests.made_up import at, box, camera, config_docs, detection, event, frame_of, queue, zone
@@ -33,6 +36,8 @@ EVENTS_BY_TIME = "FROM zone_events ORDER BY ts, hash(id)"
 FOOTAGE = "FROM (FROM tracks UNION ALL BY NAME FROM frames) ORDER BY frame_ts, hash(box_no)"
 ANY_ORDER = "FROM zone_events ORDER BY hash(id)"
 
+ANYBODY = dict(zone_id=1, metric="occupancy", threshold=0.0)
+
 
 def fed(aggregate):
     return lambda warehouse: events.EventFeed(aggregate(warehouse))
@@ -42,9 +47,13 @@ def followed(stream_job, follower, **options):
     return lambda warehouse: stream_job(warehouse, [follower(warehouse, **options)])
 
 
-ALERTING = followed(events.EventMirror, live.ThresholdAlerts, until=NOW)
-EXPIRING = followed(events.EventMirror, live.GhostExpiries, until=NOW)
-FOOTAGE_ALERTING = followed(footage.ZoneTransitions, live.ThresholdAlerts, until=FOOTAGE_END)
+ALERTING = followed(events.EventMirror, alerts.ThresholdAlerts, until=NOW)
+EXPIRING = followed(events.EventMirror, ghosts.GhostExpiries, until=NOW)
+# What is written is never taken back, so events in any order need a lateness that covers their disorder.
+PATIENTLY = dict(until=NOW, lateness=timedelta(days=3))
+LATE_ALERTING = followed(events.EventMirror, alerts.ThresholdAlerts, **PATIENTLY)
+LATE_EXPIRING = followed(events.EventMirror, ghosts.GhostExpiries, **PATIENTLY)
+FOOTAGE_ALERTING = followed(footage.ZoneTransitions, alerts.ThresholdAlerts, until=FOOTAGE_END)
 
 # For each named query: its job, its input in order of arrival, and its output unless that is the job's events.
 CASES = {
@@ -55,9 +64,9 @@ CASES = {
     "stream_hourly_occupancy": (fed(aggregates.HourlyOccupancy), EVENTS_BY_ID, aggregates.HOURLY_OCCUPANCY),
     "stream_live_snapshot": (followed(events.EventMirror, live.LiveSnapshot), EVENTS_BY_ID, tables.SNAPSHOT),
     "stream_threshold_alerts": (ALERTING, EVENTS_BY_TIME, tables.ALERT_LOG),
-    "stream_threshold_alerts shuffled": (ALERTING, ANY_ORDER, tables.ALERT_LOG),
-    "stream_ghost_expiries": (EXPIRING, EVENTS_BY_TIME, live.GHOST_EXPIRIES),
-    "stream_ghost_expiries shuffled": (EXPIRING, ANY_ORDER, live.GHOST_EXPIRIES),
+    "stream_threshold_alerts shuffled": (LATE_ALERTING, ANY_ORDER, tables.ALERT_LOG),
+    "stream_ghost_expiries": (EXPIRING, EVENTS_BY_TIME, ghosts.GHOST_EXPIRIES),
+    "stream_ghost_expiries shuffled": (LATE_EXPIRING, ANY_ORDER, ghosts.GHOST_EXPIRIES),
     "stream_zone_transitions": (footage.ZoneTransitions, FOOTAGE, None),
     "stream_late_footage": (footage.QueuedTransitions, "FROM footage_queue ORDER BY seq", None),
     "stream_frames_to_alerts": (FOOTAGE_ALERTING, FOOTAGE, tables.ALERT_LOG),
@@ -65,36 +74,70 @@ CASES = {
 }
 
 
-def lose_power(*_):
-    raise OSError("simulated stop")
+def stopping_at(place: str, after: bool):
+    """A version of ``Folder.move`` that loses power just before or after it moves something to such a place."""
+    move = Folder.move
+
+    def stopping(folder, source, target, **options):
+        if after or place not in target:
+            move(folder, source, target, **options)
+        if place in target:
+            raise OSError("simulated stop")
+
+    return stopping
+
+
+def store(warehouse: Warehouse, *given: dict) -> None:
+    warehouse.append(tables.ZONE_EVENTS, frame_of(warehouse.spark, tables.ZONE_EVENTS, list(given)))
+
+
+def sent_frames(spark, *boxes: dict):
+    """A message of the tracker's queue for each box."""
+    messages = [dict(row, seq=seq, boxes=[row]) for seq, row in enumerate(boxes)]
+    return frame_of(spark, tables.FOOTAGE_QUEUE, messages)
+
+
+def keyed_state(job) -> list[tuple]:
+    checkpoint = job.warehouse.folder.path(f"_streams/{job.name}/checkpoint")
+    return rows(job.warehouse.spark.read.format("statestore").load(checkpoint), "key.*")
+
+
+@pytest.fixture
+def opened(monkeypatch) -> Counter:
+    """Counts, by table, the rows in the files that jobs look into."""
+    counts, read = Counter(), Warehouse.read_written
+
+    def counting(warehouse, table, *arguments, **options):
+        found = read(warehouse, table, *arguments, **options)
+        files = found.inputFiles() if table.format == "parquet" else []
+        counts[table.name] += sum(pq.read_metadata(path).num_rows for path in files)
+        return found
+
+    monkeypatch.setattr(Warehouse, "read_written", counting)
+    return counts
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_split_instants_and_stops_before_and_after_a_commit(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_split_instants_and_stops_before_and_while_publishing(spark, awkward_dir, tmp_path, monkeypatch, name):
     make_job, arrivals, output = CASES[name]
     arriving = run_sql(awkward_dir, arrivals)
-    schema = spark.createDataFrame(arriving).schema
     cuts = [0, *sorted(random.Random(name).sample(range(1, arriving.num_rows), 3)), arriving.num_rows]
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+    (inbox := tmp_path / "inbox").mkdir()
+    stream = feeds.watch_folder(spark, inbox, spark.createDataFrame(arriving).schema)
 
     def restarted():
-        return make_job(Warehouse(spark, tmp_path / "warehouse", awkward_dir))
-
-    restarted().commit(lambda change: change.replace(tables.ZONE_EVENTS, None))
-    commit_batch = job.StreamJob.process
-    stops = {
-        1: (Folder, "publish", lose_power),
-        2: (job.StreamJob, "process", lambda *arguments: lose_power(commit_batch(*arguments))),
-    }
+        return make_job(Warehouse(spark, tmp_path / "warehouse", awkward_dir, without=[tables.ZONE_EVENTS]))
+
+    # The first stop comes before a batch counts, the second when the first folder of its output is in place.
+    stops = {1: stopping_at("_streams/", False), 2: stopping_at(f"/batch={restarted().name}-", True)}
     for number, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
         pq.write_table(arriving[start:end], inbox / f"{number}.parquet")
         if number in stops:
             with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="simulated stop"):
-                broken.setattr(*stops[number])
-                restarted().catch_up(feeds.watch_folder(spark, inbox, schema))
-        restarted().catch_up(feeds.watch_folder(spark, inbox, schema))
-    restarted().finish()
+                broken.setattr(Folder, "move", stops[number])
+                restarted().catch_up(stream)
+        restarted().catch_up(stream)
+    restarted().finish(stream)
 
     stored = restarted().warehouse.read(output) if output else restarted().events()
     expected = run_sql(awkward_dir, STATEMENTS[name.split()[0]])
@@ -103,45 +146,85 @@ def test_split_instants_and_stops_before_and_after_a_commit(spark, awkward_dir,
     assert_same(stored.select(expected.column_names), expected)
 
 
-def test_ingest_takes_its_batch_size_flushes_the_rest_and_compacts(spark, stocked, tmp_path, monkeypatch):
-    monkeypatch.setattr(job, "MIN_FOLDERS", 3)
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    for message in queue(*[detection()] * 16, "broken"):
-        pq.write_table(made_up.arrow(tables.DETECTIONS_RAW, [message]), inbox / f"{message['seq']:02d}.parquet")
-    warehouse = stocked()
+def test_ingest_cuts_one_file_into_batches_and_a_stop_midway_loses_and_repeats_nothing(
+    spark, stocked, tmp_path, monkeypatch
+):
+    (inbox := tmp_path / "inbox").mkdir()
+    messages = [dict(seq=n * n, value="broken" if n % 5 == 0 else detection()) for n in range(11, 0, -1)]
+    pq.write_table(made_up.arrow(tables.DETECTIONS_RAW, messages), inbox / "backlog.parquet")
+    warehouse, stream = stocked(), feeds.watch_folder(spark, inbox, tables.DETECTIONS_RAW.schema)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="simulated stop"):
+        broken.setattr(Folder, "move", stopping_at(tables.DETECTION_QUARANTINE.name, False))
+        events.DetectionIngest(warehouse, batch_size=4).catch_up(stream)
     for _ in range(2):
-        events.DetectionIngest(warehouse).catch_up(feeds.watch_folder(spark, inbox, tables.DETECTIONS_RAW.schema, 2))
-    assert warehouse.view().mark("detection_ingest.last_batch") == 8
-    assert rows(warehouse.read(tables.ZONE_EVENTS), "seq") == [(seq,) for seq in range(1, 17)]
-    assert rows(warehouse.read(tables.DETECTION_QUARANTINE), "seq") == [(17,)]
-    assert list(warehouse.view().written_partitions(tables.ZONE_EVENTS).values()) == [1]
-    # Just the eight appended folders are left over, so nothing was merged while the hour still grew.
-    assert sum("/zone_events/" in path for path in warehouse.unused_paths()) == 8
+        events.DetectionIngest(warehouse, batch_size=4).catch_up(stream)
+    batches = spark.read.parquet(warehouse.folder.path("zone_events")).groupBy("batch").agg({"seq": "collect_list"})
+    assert [sorted(positions) for _, positions in rows(batches)] == [[1, 4, 9, 16], [36, 49, 64], [81, 121]]
+    assert rows(warehouse.read(tables.DETECTION_QUARANTINE), "seq") == [(25,), (100,)]
 
 
 def test_a_camera_an_hour_behind_loses_nothing_and_a_late_frame_corrects_the_events(spark, stocked):
     warehouse = stocked(zones=[zone(1), zone(2, camera_id=2)])
-    followers = [aggregates.MinuteStats(warehouse), aggregates.HourlyOccupancy(warehouse)]
-    transitions = footage.ZoneTransitions(warehouse, followers)
+    kinds = (aggregates.MinuteStats, aggregates.MinuteDwell, aggregates.HourlyOccupancy, live.LiveSnapshot)
+    transitions = footage.QueuedTransitions(warehouse)
     batches = [
         [box(at(hours=1), 50, 50, camera_id=2)],
-        [box(at(0), 50, 50), box(at(hours=2), 150, 50)],
+        [box(at(0), 50, 50), box(at(hours=2, seconds=50), 150, 50)],
+        [box(at(hours=2), 150, 50)],
         [box(at(minutes=30), 150, 50)],
     ]
     for number, boxes in enumerate(batches):
-        transitions.process(frame_of(spark, tables.TRACKS, boxes), number)
-    assert rows(warehouse.read(tables.ZONE_EVENTS), "id", "zone_id", "event", "ts", "dwell_seconds") == [
-        (1, 2, "enter", at(hours=1), None),
-        (2, 1, "enter", at(0), None),
-        (4, 1, "exit", at(minutes=30), 1800.0),
+        transitions.process(sent_frames(spark, *boxes), number)
+        for kind in kinds if number else ():
+            kind(warehouse).catch_up()
+        if number == 2:
+            assert rows(warehouse.read(aggregates.MINUTE_DWELL), "exits", "max_dwell_seconds") == [(1, 7200.0)]
+            assert rows(snapshot_rows(warehouse.read(tables.SNAPSHOT)), "avg_dwell_seconds_5m") == [(7200.0,)]
+    assert rows(warehouse.read(tables.ZONE_EVENTS), "zone_id", "event", "ts", "dwell_seconds") == [
+        (1, "enter", at(0), None),
+        (1, "exit", at(minutes=30), 1800.0),
+        (2, "enter", at(hours=1), None),
     ]
-    assert rows(warehouse.read(transitions.own(footage.OPEN_STAYS)), "zone_id") == [(2,)]
+    assert rows(transitions.recall(footage.OPEN_STAYS), "zone_id") == [(2,)]
     assert rows(warehouse.read(aggregates.MINUTE_STATS), "bucket") == [(at(minutes=n),) for n in (0, 30, 60)]
+    assert_same(warehouse.read(aggregates.MINUTE_DWELL), minute_dwell(warehouse.read(tables.ZONE_EVENTS)))
     hours = rows(warehouse.read(aggregates.HOURLY_OCCUPANCY), "hour_utc", "zone_id", "avg_occupancy")
     assert hours == [(at(), 1, 0.5), (at(hours=1), 2, 1.0)]
-    compact(warehouse, tables.ZONE_EVENTS, min_folders=1)
-    assert rows(warehouse.read(tables.ZONE_EVENTS), "id") == [(1,), (2,), (4,)]
+    assert rows(snapshot_rows(warehouse.read(tables.SNAPSHOT))) == []
+
+
+def test_a_late_frame_costs_the_same_however_late_it_is(spark, stocked, opened):
+    warehouse = stocked(zones=[zone()])
+    transitions = footage.QueuedTransitions(warehouse)
+    # For thirty hours, somebody is inside for three frames in every four.
+    filmed = [box(at(minutes=n), 150 if n % 4 == 3 else 50, 50) for n in range(30 * 60)]
+    transitions.process(sent_frames(spark, *filmed), 0)
+    costs = []
+    for number, hour in enumerate((28, 2), 1):
+        opened.clear()
+        transitions.process(sent_frames(spark, box(at(30, hours=hour, minutes=20), 150, 50)), number)
+        written = spark.read.parquet(warehouse.folder.path(warehouse.folder.last("zone_events/batch=*")))
+        assert rows(written, "ts", "weight", "event", "dwell_seconds") == [
+            (at(30, hours=hour, minutes=20), 1, "exit", 30.0),
+            (at(hours=hour, minutes=21), 1, "enter", None),
+            (at(hours=hour, minutes=23), -1, "exit", 180.0),
+            (at(hours=hour, minutes=23), 1, "exit", 120.0),
+        ]
+        costs.append(opened.total())
+    assert 0 < costs[0] == costs[1] < len(filmed) / 10
+    assert rows(warehouse.read(tables.ZONE_EVENTS), "count(*)", "count(DISTINCT id)") == [(904, 904)]
+
+
+def test_the_ordered_job_forgets_who_has_left_and_sets_late_rows_aside(spark, stocked, tmp_path):
+    warehouse = stocked(zones=[zone()])
+    transitions = footage.ZoneTransitions(warehouse)
+    passing = [box(at(n), 50, 50, track_id=n) for n in range(50)]
+    for number, boxes in enumerate((passing, [box(at(7.5), 50, 50), box(at(50), 50, 50, track_id=49)])):
+        transitions.process(frame_of(spark, tables.TRACKS, boxes), number)
+    assert rows(transitions.recall(footage.OPEN_STAYS), "track_id") == [(49,)]
+    # One row each for that stay, the camera's progress, and the frame that may not be whole yet.
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("warehouse/_streams/**/part-*")) == 3
+    assert rows(warehouse.read(footage.LATE_FOOTAGE), "frame_ts") == [(at(7.5),)]
 
 
 @pytest.mark.parametrize(
@@ -152,33 +235,38 @@ def test_an_event_sixty_hours_late_writes_only_its_own_zones_rows(spark, stocked
     feed = fed(aggregate)(stocked(zones=[zone(number) for number in range(100)]))
     fleet = [event("exit", at(hours=hours), zone_id=n, dwell_seconds=5.0) for hours in (-60, 0) for n in range(100)]
     feed.process(frame_of(spark, tables.ZONE_EVENTS, fleet), 0)
-    before = set(tmp_path.rglob("part-*"))
+    before = set(tmp_path.glob("warehouse/[a-z]*/**/part-*"))
     feed.process(frame_of(spark, tables.ZONE_EVENTS, fleet[:1]), 1)
-    assert 0 < sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("part-*")) - before) <= most_rows
+    written = set(tmp_path.glob("warehouse/[a-z]*/**/part-*")) - before
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written) <= most_rows
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("warehouse/_streams/**/part-*")) <= 100
 
 
 def test_a_stream_carries_on_when_another_job_stores_events_at_the_same_time(spark, stocked):
     warehouse, rivals = stocked(), [frame_of(spark, tables.DETECTIONS_RAW, queue(detection()))]
 
     class Disturbed(events.DetectionIngest):
-        def step(self, change, batch):
-            super().step(change, batch)
-            if rivals:
-                ingest_detections(Warehouse(spark, warehouse.folder.root), rivals.pop())
+        def step(self, batch, arrived):
+            ingest_detections(Warehouse(spark, warehouse.folder.root), rivals.pop())
+            super().step(batch, arrived)
 
     Disturbed(warehouse).process(frame_of(spark, tables.DETECTIONS_RAW, queue(detection(), detection())), 0)
-    assert rows(warehouse.read(tables.ZONE_EVENTS), "seq", "id") == [(1, 1), (2, 2)]
+    assert rows(warehouse.read(tables.ZONE_EVENTS), "seq") == [(1,), (2,)]
 
 
-def test_time_that_changes_nothing_writes_nothing(stocked, tmp_path):
-    warehouse = stocked(cameras=[camera()], zones=[zone()], zone_events=[event("enter", at())])
-    followers = [kind(warehouse) for kind in (live.LiveSnapshot, live.ThresholdAlerts, live.GhostExpiries)]
-    for follower in followers:
-        follower.follow(at())
-    before = set(tmp_path.rglob("*"))
-    for follower in followers:
-        follower.follow(at(minutes=5), is_idle=True)
-    assert set(tmp_path.rglob("*")) == before
+def test_timed_jobs_read_no_stored_events_and_write_nothing_while_nothing_is_due(stocked, tmp_path, opened):
+    warehouse = stocked(cameras=[camera()], zones=[zone()], zone_thresholds=[ANYBODY])
+    followers = [kind(warehouse) for kind in (live.LiveSnapshot, alerts.ThresholdAlerts)]
+    for seconds in (1, 65):
+        store(warehouse, event("enter", at(seconds), seconds))
+        for follower in followers:
+            follower.catch_up()
+    before = set(tmp_path.rglob("part-*"))
+    followers[0].catch_up()
+    followers[1].catch_up(at(110))
+    assert set(tmp_path.rglob("part-*")) == before
+    assert opened[tables.ZONE_EVENTS.name] == 0
+    assert rows(snapshot_rows(warehouse.read(tables.SNAPSHOT)), "occupancy") == [(2,)]
 
 
 def test_a_queue_streamed_onto_history_gives_the_batch_answer_over_both(spark, tiny_dir):
@@ -225,11 +313,13 @@ def test_each_check_takes_the_rules_of_its_time_and_a_rule_keeps_its_state_while
     )
     sent = queue(detection(), detection(ts="2025-03-08T12:08:00Z"))
     batches = [(sent[:1], documents[:2]), (sent[1:], documents[2:4]), ([], documents[4:])]
+    timing = dict(since=at(), until=at(minutes=10), lateness=timedelta(minutes=3))
     for number, (messages, loaded) in enumerate(batches):
-        ingest = followed(rules.ConfiguredIngest, rules.ChangingRuleAlerts, since=at(), until=at(minutes=10))(warehouse)
+        ingest = followed(rules.ConfiguredIngest, rules.ChangingRuleAlerts, **timing)(warehouse)
         parts = frame_of(spark, tables.DETECTIONS_RAW, messages), frame_of(spark, tables.CONFIG_DOCS, loaded)
         ingest.process(feeds.messages_and_documents(*parts), number)
-    ingest.finish()
+        ingest.followers[0].catch_up()
+    ingest.followers[0].finish()
     assert rows(warehouse.read(tables.ALERT_LOG), "check_ts", "state", "value", "threshold", "camera_name") == [
         (at(minutes=1), "triggered", 2.0, 1.0, "Door"),
         (at(minutes=5), "resolved", 2.0, 2.0, "Hall"),
@@ -253,14 +343,86 @@ def test_a_job_whose_progress_folder_is_gone_refuses_to_start(spark, stocked, tm
         stats.catch_up(feeds.watch_folder(spark, tmp_path, tables.ZONE_EVENTS.schema))
 
 
-def test_a_raised_alert_is_sent_once_across_restarts(spark, stocked):
-    rule = dict(zone_id=1, metric="occupancy", threshold=0.0)
-    warehouse = stocked(cameras=[camera()], zones=[zone()], zone_thresholds=[rule])
+def test_the_separate_services_give_the_rows_of_checking_message_by_message(spark, tiny_dir):
+    queued = made_up.arrow(tables.ZONE_EVENTS, by_hand.accepted_detections(by_hand.table(tiny_dir, "detections_raw")))
+    with_ids = "SELECT * REPLACE (seq + (SELECT max(id) FROM zone_events) AS id) FROM queued"
+    history = run_sql(tiny_dir, f"FROM zone_events UNION ALL BY NAME {with_ids}", queued=queued)
+    expected = by_hand.alerts_as_messages_arrive(tiny_dir, NOW, QUEUE_END)
+    snapshot = run_sql(tiny_dir, f"WITH zone_events AS (FROM history) {NEWEST_SNAPSHOT_SQL}", history=history)
+    for row in snapshot.to_pylist():
+        values = dict(occupancy=row["occupancy"], dwell=row["avg_dwell_seconds_5m"])
+        expected += [("snapshot", row["zone_id"], name, row["snapshot_ts"], value) for name, value in values.items()]
+    expected = [(*row[:4], pytest.approx(row[4])) for row in ordered(expected) if row[4] is not None]
+    assert {row[0] for row in expected} == {"triggered", "resolved", "snapshot"}
+    assert rows(streams.stream_separate_services(spark, tiny_dir, batch_size=400)) == expected
+
+
+def test_a_raised_alert_is_sent_once_across_restarts_and_stops(stocked, monkeypatch):
+    warehouse = stocked(cameras=[camera()], zones=[zone()], zone_thresholds=[ANYBODY])
+    stops = {1: stopping_at(tables.ALERT_LOG.name, True), 2: stopping_at(alerts.ALERT_READINGS.name, True)}
     for number, minute in enumerate((0, 1, 60, 61)):
-        batch = frame_of(spark, tables.ZONE_EVENTS, [event("enter", at(minutes=minute), number)])
-        ALERTING(warehouse).process(batch, number)
+        store(warehouse, event("enter", at(minutes=minute), number))
+        if number in stops:
+            with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="simulated stop"):
+                broken.setattr(Folder, "move", stops[number])
+                alerts.ThresholdAlerts(warehouse).catch_up()
+        alerts.ThresholdAlerts(warehouse).catch_up()
+    assert rows(warehouse.read(tables.ALERT_LOG), "check_ts") == [(at(),)]
     assert rows(warehouse.read(tables.ALERT_OUTBOX), "check_ts") == [(at(),)]
-    assert rows(warehouse.read(tables.RAISED_ALERTS)) == [(1, "occupancy")]
+    assert keyed_state(alerts.AlertStates(warehouse)) == [(1, "occupancy")]
+
+
+def test_the_alerter_starts_with_the_alerts_that_history_left_raised(stocked):
+    history = [event("enter", at(-100), track_id) for track_id in (1, 2)]
+    limit = ANYBODY | dict(threshold=1.0)
+    warehouse = stocked(cameras=[camera()], zones=[zone()], zone_thresholds=[limit], zone_events=history)
+    replay_alerts(warehouse, at(-1))
+    store(warehouse, event("exit", at(45)), event("exit", at(100), 3))
+    alerts.ThresholdAlerts(warehouse, since=at()).catch_up()
+    assert rows(warehouse.read(tables.ALERT_LOG), "check_ts", "state") == [(at(60), "resolved")]
+    assert rows(warehouse.read(tables.ALERT_OUTBOX), "check_ts") == [(at(-90),)]
+
+
+def test_timers_survive_restarts_ended_tracks_leave_and_no_late_enter_is_dropped(stocked, monkeypatch):
+    warehouse = stocked(zones=[zone(ghost_timeout_minutes=10)])
+    store(warehouse, event("enter", at(0), 1), event("exit", at(5), 1), event("enter", at(9), 2, id=2))
+    ghosts.GhostExpiries(warehouse).catch_up()
+    assert keyed_state(ghosts.GhostExpiries(warehouse)) == [(1, 2)]
+    store(warehouse, event("enter", at(hours=-60), 3, id=3))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="simulated stop"):
+        broken.setattr(Folder, "move", stopping_at("/batch=ghost_expiries-", True))
+        ghosts.GhostExpiries(warehouse).catch_up()
+    ghosts.GhostExpiries(warehouse).catch_up(at(hours=1))
+    notices = rows(warehouse.read(ghosts.GHOST_EXPIRIES), "enter_id", "expired_ts")
+    assert notices == [(2, at(609)), (3, at(600, hours=-60))]
+    assert keyed_state(ghosts.GhostExpiries(warehouse)) == []
+
+
+def test_a_follower_that_hangs_does_not_hold_up_ingest(spark, stocked, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    warehouse, is_stuck, may_go_on = stocked(), threading.Event(), threading.Event()
+
+    class Hanging(live.LiveSnapshot):
+        def step(self, batch, arrived):
+            is_stuck.set()
+            may_go_on.wait(120)
+
+    ingest = events.DetectionIngest(warehouse, [Hanging(warehouse)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(ingest.run, feeds.watch_folder(spark, inbox, tables.DETECTIONS_RAW.schema))
+        try:
+            assert is_stuck.wait(90)
+            pq.write_table(made_up.arrow(tables.DETECTIONS_RAW, queue(detection())), tmp_path / "0.parquet")
+            (tmp_path / "0.parquet").rename(inbox / "0.parquet")
+            deadline = time.monotonic() + 90
+            while time.monotonic() < deadline and not warehouse.folder.last("zone_events/batch=*"):
+                time.sleep(0.2)
+            assert rows(warehouse.read(tables.ZONE_EVENTS), "seq") == [(1,)]
+        finally:
+            may_go_on.set()
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
 
 
 def test_a_running_job_expires_a_track_although_no_event_follows(spark, stocked, tmp_path):
@@ -269,16 +431,16 @@ def test_a_running_job_expires_a_track_although_no_event_follows(spark, stocked,
     entered, last = event("enter", clock.instant() - timedelta(seconds=58)), event("exit", clock.instant(), track_id=2)
     pq.write_table(made_up.arrow(tables.ZONE_EVENTS, [entered, last]), inbox / "0.parquet")
     warehouse = stocked(zones=[zone(ghost_timeout_minutes=1)])
-    expiring = followed(events.EventMirror, live.GhostExpiries, patience=timedelta(0))(warehouse)
+    expiring = followed(events.EventMirror, ghosts.GhostExpiries, patience=timedelta(0))(warehouse)
     stream = feeds.watch_folder(spark, inbox, tables.ZONE_EVENTS.schema)
     with ThreadPoolExecutor() as pool:
         running = pool.submit(expiring.run, stream, timedelta(seconds=1))
         deadline = time.monotonic() + 90
         try:
-            while not running.done() and time.monotonic() < deadline and warehouse.read(live.GHOST_EXPIRIES).isEmpty():
+            while not running.done() and time.monotonic() < deadline and not warehouse.folder.last("ghost_*/*/*"):
                 time.sleep(0.5)
         finally:
             for query in spark.streams.active:
                 query.stop()
         running.result()
-    assert rows(warehouse.read(live.GHOST_EXPIRIES), "enter_id") == [(entered["id"],)]
+    assert rows(warehouse.read(ghosts.GHOST_EXPIRIES), "enter_id") == [(entered["id"],)]

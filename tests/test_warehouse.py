@@ -1,105 +1,96 @@
-"""Commits are whole, isolated and leave the export alone."""
+"""Writes are whole, can be repeated, leave the export alone, and give folders that any Spark reader understands."""
 
 from __future__ import annotations
 
-import shutil
-
 import pytest
 from pyspark.errors import PySparkException
 
 from footfall import Warehouse
 from footfall.functions import clock
-from footfall.jobs.upkeep import compact
-from footfall.sources import commits
-from footfall.sources.tables import HOURLY_METRICS, TENANTS, ZONE_EVENTS
-from footfall.sources.warehouse import ConcurrentChange
+from footfall.sources.tables import CAMERAS, HOURLY_METRICS, TENANTS, ZONE_EVENTS
 from tests.compare import rows
-from tests.made_up import at, event, frame_of, hour_row
+from tests.made_up import at, camera, event, frame_of, hour_row
 
 
 def tenants(spark, *ids):
     return frame_of(spark, TENANTS, [dict(id=tenant_id) for tenant_id in ids])
 
 
-def test_a_failed_write_changes_no_table(spark, stocked):
+def failing(frame):
+    return frame.repartition(2).where(f"raise_error(string({frame.columns[0]})) IS NULL")
+
+
+def test_a_failed_write_changes_no_table_of_its_edition_and_leaves_nothing_behind(spark, stocked):
     warehouse = stocked(tenants=[dict(id=1)])
-    failing = frame_of(spark, ZONE_EVENTS, [event("enter", at())]).repartition(2).where("raise_error(event) IS NULL")
-    with pytest.raises(PySparkException), warehouse.transaction() as change:
-        change.replace(TENANTS, tenants(spark, 2))
-        change.append(ZONE_EVENTS, failing)
-        change.set_mark("done", True)
+    with pytest.raises(PySparkException):
+        warehouse.replace({TENANTS: tenants(spark, 2), CAMERAS: failing(frame_of(spark, CAMERAS, [camera()]))})
     assert rows(warehouse.read(TENANTS), "id") == [(1,)]
-    assert warehouse.view().mark("done") is None
-    assert any("/tenants/" in folder for folder in warehouse.unused_paths())
+    assert warehouse.folder.matching("*/*/tenants") == []
 
 
-def test_a_reader_keeps_its_version(spark, stocked):
+def test_a_reader_keeps_its_edition(spark, stocked):
     warehouse = stocked()
     seen = []
     for tenant_id in range(3):
-        with warehouse.transaction() as change:
-            change.replace(TENANTS, tenants(spark, tenant_id))
+        warehouse.replace({TENANTS: tenants(spark, tenant_id)})
         seen.append(warehouse.read(TENANTS))
-    assert [rows(version, "id") for version in seen] == [[(0,)], [(1,)], [(2,)]]
+    assert [rows(edition, "id") for edition in seen] == [[(0,)], [(1,)], [(2,)]]
 
 
-def test_a_reopened_warehouse_finds_its_latest_version_and_its_export(spark, stocked, monkeypatch):
-    monkeypatch.setattr(commits, "SUMMARY_EVERY", 4)
-    warehouse = stocked(tenants=[dict(id=1)])
-    for number in range(1, 12):
-        with warehouse.transaction() as change:
-            change.set_mark("number", number)
-        assert Warehouse(spark, warehouse.folder.root).view().mark("number") == number
-    assert rows(Warehouse(spark, warehouse.folder.root).read(TENANTS), "id") == [(1,)]
+def test_a_run_deletes_only_old_editions_of_its_own(spark, stocked):
+    earlier = stocked()
+    earlier.replace({TENANTS: tenants(spark, 0)}, keep=1)
+    later = Warehouse(spark, earlier.folder.root)
+    for tenant_id in (1, 2):
+        later.replace({TENANTS: tenants(spark, tenant_id)}, keep=1)
+    later.folder.discard("config")
+    assert [name[-1] for name in later.folder.matching("config/*")] == ["0", "2"]
 
 
-def test_nothing_that_is_listed_as_unused_is_needed(spark, stocked, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "SUMMARY_EVERY", 3)
-    warehouse = stocked()
-    for tenant_id in range(3):
-        with warehouse.transaction() as change:
-            change.replace(TENANTS, tenants(spark, tenant_id))
-    unused = [path.rsplit("/", 1)[1] for path in warehouse.unused_paths()]
-    assert len(unused) == 4
-    shutil.copytree(warehouse.folder.root, tmp_path / "copy", ignore=shutil.ignore_patterns(*unused))
-    assert rows(Warehouse(spark, tmp_path / "copy").read(TENANTS), "id") == [(2,)]
+def test_a_reopened_warehouse_finds_its_export_and_each_tables_last_edition(spark, stocked):
+    warehouse = stocked(tenants=[dict(id=1)], hourly_metrics=[hour_row(at())])
+    warehouse.replace({TENANTS: tenants(spark, 2)})
+    warehouse.replace({CAMERAS: frame_of(spark, CAMERAS, [camera()])})
+    reopened = Warehouse(spark, warehouse.folder.root)
+    assert rows(reopened.read(TENANTS), "id") == [(2,)]
+    assert reopened.read(HOURLY_METRICS).count() == 1
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, stocked):
     warehouse = stocked(hourly_metrics=[hour_row(at(days=-1)), hour_row(at()), hour_row(at(), 2)])
+    warehouse.upsert(HOURLY_METRICS, frame_of(spark, HOURLY_METRICS, [hour_row(at(days=1))]))
+    untouched = warehouse.folder.matching("hourly_metrics/*/part-*")
     for entries in (7, 8):
-        with warehouse.transaction() as change:
-            fresh = [hour_row(at(hours=hours), total_entries=entries) for hours in (0, 1)]
-            change.upsert(HOURLY_METRICS, frame_of(spark, HOURLY_METRICS, fresh))
+        fresh = [hour_row(at(hours=hours), total_entries=entries) for hours in (0, 1)]
+        warehouse.upsert(HOURLY_METRICS, frame_of(spark, HOURLY_METRICS, fresh))
     stored = rows(warehouse.read(HOURLY_METRICS), "hour_utc", "zone_id", "total_entries")
-    assert stored == [(at(days=-1), 1, 3), (at(), 1, 8), (at(), 2, 3), (at(hours=1), 1, 8)]
-    assert warehouse.view().written_partitions(HOURLY_METRICS) == {"hour_date=2025-03-08": 1}
+    assert stored == [(at(days=-1), 1, 3), (at(), 1, 8), (at(), 2, 3), (at(hours=1), 1, 8), (at(days=1), 1, 3)]
+    assert warehouse.folder.matching("hourly_metrics/*/part-*")[1:] == untouched
+    plain = spark.read.parquet(warehouse.folder.path("hourly_metrics"))
+    assert rows(plain, "hour_utc", "zone_id", "total_entries") == stored[1:]
 
 
-def test_jobs_on_different_tables_both_commit_and_on_the_same_table_the_second_fails(spark, stocked):
-    first = stocked()
-    second = Warehouse(spark, first.folder.root)
-    with first.transaction() as slow:
-        slow.append(ZONE_EVENTS, frame_of(spark, ZONE_EVENTS, [event("enter", at())]))
-        with second.transaction() as quick:
-            quick.replace(TENANTS, tenants(spark, 1))
-    with pytest.raises(ConcurrentChange), first.transaction() as slow:
-        slow.replace(TENANTS, tenants(spark, 3))
-        with second.transaction() as quick:
-            quick.append(TENANTS, tenants(spark, 2))
-    assert rows(first.read(TENANTS), "id") == [(1,), (2,)]
-    assert second.read(ZONE_EVENTS).count() == 1
-
-
-def test_appends_never_conflict_and_a_commit_records_only_its_own_change(spark, stocked):
+def test_a_failed_overwrite_leaves_the_old_rows_readable(spark, stocked):
+    warehouse, old = stocked(), frame_of(spark, HOURLY_METRICS, [hour_row(at())])
+    warehouse.upsert(HOURLY_METRICS, old)
+    with pytest.raises(PySparkException):
+        warehouse.overwrite(HOURLY_METRICS, failing(old))
+    assert rows(warehouse.read(HOURLY_METRICS)) == rows(old)
+    with pytest.raises(ValueError, match="no partitions"):
+        warehouse.overwrite(TENANTS, tenants(spark, 1))
+
+
+def test_jobs_append_side_by_side_each_in_folders_of_its_own(spark, stocked):
     first = stocked()
-    with first.transaction() as slow:
-        slow.append(ZONE_EVENTS, frame_of(spark, ZONE_EVENTS, [event("enter", at())]))
-        with Warehouse(spark, first.folder.root).transaction() as quick:
-            quick.append(ZONE_EVENTS, frame_of(spark, ZONE_EVENTS, [event("enter", at(hours=n)) for n in range(5)]))
-    assert first.read(ZONE_EVENTS).count() == 6
-    (change,) = first.log.changes(2).values()
-    assert (change.added, change.replaced) == (["event_date=2025-03-08/event_hour=12"], [])
+    with first.folder.staging() as staged:
+        first.write_to(staged, {ZONE_EVENTS: frame_of(spark, ZONE_EVENTS, [event("enter", at())])})
+        quick = frame_of(spark, ZONE_EVENTS, [event("enter", at(hours=n)) for n in range(5)])
+        Warehouse(spark, first.folder.root).append(ZONE_EVENTS, quick)
+        assert first.read(ZONE_EVENTS).count() == 5
+        for _ in range(2):
+            first.publish(ZONE_EVENTS, staged, "slow")
+    assert spark.read.parquet(first.folder.path("zone_events")).count() == 6
+    assert first.folder.matching("*/batch=slow/*/*") == ["zone_events/batch=slow/event_date=2025-03-08/event_hour=12"]
 
 
 def test_a_year_of_hours_is_one_range_of_times():
@@ -108,16 +99,6 @@ def test_a_year_of_hours_is_one_range_of_times():
     assert ZONE_EVENTS.is_in(hours) == f"(ts >= {start} AND ts < {end})"
 
 
-def test_compaction_merges_folders_and_keeps_every_row(spark, stocked):
-    warehouse = stocked(zone_events=[event("enter", at(), id=0), event("enter", at(hours=5), id=9)])
-    for number in (1, 2, 3):
-        with warehouse.transaction() as change:
-            change.append(ZONE_EVENTS, frame_of(spark, ZONE_EVENTS, [event("exit", at(number), id=number)]))
-    compact(warehouse, ZONE_EVENTS, min_folders=3)
-    assert list(warehouse.view().written_partitions(ZONE_EVENTS).values()) == [1]
-    assert rows(warehouse.read(ZONE_EVENTS), "id") == [(0,), (1,), (2,), (3,), (9,)]
-
-
 def test_scratch_warehouses_lie_in_the_folder_that_the_session_names(spark):
     root = Warehouse.scratch(spark).folder.root
     assert root.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
