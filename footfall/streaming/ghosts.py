@@ -1,4 +1,4 @@
-"""Noticing people whose exit never came, with a timer for each track in Spark's state store."""
+"""Noticing people whose exit never came, with timers in Spark's state store."""
 
 from __future__ import annotations
 
@@ -21,6 +21,9 @@ GHOST_EXPIRIES = Table(
     **by_date("expired", "expired_ts"),
 )
 
+# Spark spends milliseconds on each key that it hands to Python, so a zone's tracks with neighbouring ids share one.
+TRACKS_PER_KEY = 256
+
 _NOTICE = ("zone_id", "track_id", "enter_us", "enter_id", "expired_us")
 
 
@@ -38,8 +41,9 @@ class GhostExpiries(TimedFollower):
         events = super().stream()
         tracked = with_timeout(events, self.warehouse.read(ZONES)).where("timeout_us > 0")
         expired_us = "IF(event = 'enter', unix_micros(ts) + timeout_us, unix_micros(ts))"
-        packed = tracked.selectExpr("zone_id", "track_id", f"array(unix_micros(ts), id, {expired_us}, weight) AS event")
-        tracks = self._watermark(events).unionByName(packed, allowMissingColumns=True).groupBy("zone_id", "track_id")
+        event = f"array(coalesce(track_id, 0), unix_micros(ts), id, {expired_us}, weight) AS event"
+        packed = tracked.selectExpr("zone_id", f"track_id div {TRACKS_PER_KEY} AS tracks", event)
+        tracks = self._watermark(events).unionByName(packed, allowMissingColumns=True).groupBy("zone_id", "tracks")
         return tracks.applyInPandasWithState(
             expiry_handler(self.until_us),
             ", ".join(f"{name} bigint" for name in _NOTICE),
@@ -65,29 +69,30 @@ class GhostExpiries(TimedFollower):
 
 
 def expiry_handler(until_us: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """What to do when a track has events or its timer fires.
+    """What to do when a key has events, or its timer fires, which is set to the earliest time that it waits for.
 
-    A track's state lists ``us, id, expired_us`` of the events that still matter; only an enter expires after its own
-    time. The function is made here so that Spark sends it whole, and the executors need not have this library.
+    The state lists ``track_id, us, id, expired_us`` of the events that still matter; only an enter expires after its
+    own time. The function is made here so that Spark sends it whole, and the executors need not have this library.
     """
 
-    def settle(track: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def settle(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arrived = [] if state.hasTimedOut else [event.tolist() for part in parts for event in part["event"]]
-        known = {tuple(event[:3]) for event in (*(state.get[0] if state.exists else ()), *arrived)}
-        events = sorted(known - {tuple(event[:3]) for event in arrived if event[3] < 0})
+        known = {tuple(event[:4]) for event in (*(state.get[0] if state.exists else ()), *arrived)}
+        events = sorted(known - {tuple(event[:4]) for event in arrived if event[4] < 0})
         past_us = state.getCurrentWatermarkMs() * 1000
 
         notices, pending, due_us = [], [], []
         for event, following in zip_longest(events, events[1:]):
-            us, _, expired_us = event
-            is_unanswered = us < expired_us <= until_us and (following is None or following[0] > expired_us)
+            track_id, us, event_id, expired_us = event
+            is_answered = following is not None and following[:2] <= (track_id, expired_us)
+            may_expire = us < expired_us <= until_us and not is_answered
             # Until its own time is past, any event may yet answer an enter that is still on its way.
-            matters_until = expired_us if is_unanswered else us
+            matters_until = expired_us if may_expire else us
             if matters_until >= past_us:
                 pending.append(event)
                 due_us.append(matters_until)
-            elif is_unanswered:
-                notices.append([*(None if pd.isna(key) else int(key) for key in track), *event])
+            elif may_expire:
+                notices.append((int(key[0]), None if pd.isna(key[1]) else track_id, us, event_id, expired_us))
         if pending:
             state.update((pending,))
             state.setTimeoutTimestamp(max(min(due_us) // 1000, 1))

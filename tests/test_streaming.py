@@ -97,9 +97,9 @@ def sent_frames(spark, *boxes: dict):
     return frame_of(spark, tables.FOOTAGE_QUEUE, messages)
 
 
-def keyed_state(job) -> list[tuple]:
+def keyed_state(job, columns: str = "key.*") -> list[tuple]:
     checkpoint = job.warehouse.folder.path(f"_streams/{job.name}/checkpoint")
-    return rows(job.warehouse.spark.read.format("statestore").load(checkpoint), "key.*")
+    return rows(job.warehouse.spark.read.format("statestore").load(checkpoint), columns)
 
 
 @pytest.fixture
@@ -387,7 +387,7 @@ def test_timers_survive_restarts_ended_tracks_leave_and_no_late_enter_is_dropped
     warehouse = stocked(zones=[zone(ghost_timeout_minutes=10)])
     store(warehouse, event("enter", at(0), 1), event("exit", at(5), 1), event("enter", at(9), 2, id=2))
     ghosts.GhostExpiries(warehouse).catch_up()
-    assert keyed_state(ghosts.GhostExpiries(warehouse)) == [(1, 2)]
+    assert keyed_state(ghosts.GhostExpiries(warehouse), "transform(value.groupState.events, e -> e[0])") == [([2],)]
     store(warehouse, event("enter", at(hours=-60), 3, id=3))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="simulated stop"):
         broken.setattr(Folder, "move", stopping_at("/batch=ghost_expiries-", True))
