@@ -40,6 +40,10 @@ class Folder:
     def exists(self, relative: str) -> bool:
         return self._files.exists(self._hadoop(relative))
 
+    def is_empty(self, relative: str) -> bool:
+        """Whether a folder is missing or holds nothing. Of a large one, only the beginning is listed."""
+        return not (self.exists(relative) and self._files.listStatusIterator(self._hadoop(relative)).hasNext())
+
     def size(self) -> int:
         """The bytes that lie at the root, be it a folder or a single file."""
         return self._files.getContentSummary(self._hadoop("")).getLength()

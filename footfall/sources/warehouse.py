@@ -59,7 +59,9 @@ class Warehouse:
 
     def location(self, table: Table) -> str | None:
         """The folder of the rows that jobs have written to a table, if any have."""
-        return self.folder.last(f"{table.editions}/edition=*/{table.name}" if table.editions else table.name)
+        if table.editions:
+            return self.folder.last(f"{table.editions}/edition=*/{table.name}")
+        return None if self.folder.is_empty(table.name) else table.name
 
     def export_path(self, table: Table) -> str | None:
         """Where a table's export lies, if it starts from one."""
@@ -77,9 +79,9 @@ class Warehouse:
 
     def read_during(self, table: Table, periods: Collection[clock.Period]) -> DataFrame:
         """The rows whose time lies in one of the periods. Spark passes over the folders of other times."""
-        written = self.read_written(table, where=table.folders_during(periods))
-        rows = written.union(self.read_exported(table)) if self.export_path(table) else written
-        return rows.where(clock.during(table.time, periods))
+        during = clock.during(table.time, periods)
+        written = self.read_written(table, where=f"{table.folders_during(periods)} AND {during}")
+        return written.union(self.read_exported(table).where(during)) if self.export_path(table) else written
 
     def read_written(self, table: Table, partitions: Collection[str] | None = None, where: str = "true") -> DataFrame:
         """The part of a table that jobs have written."""
