@@ -92,7 +92,9 @@ def least_hashes(rows: DataFrame, key: str, hashed: str, count: int) -> DataFram
     """
     minima = rows.groupBy(key, F.pmod(hashed, 8 * count)).agg(F.min(hashed).alias("least"))
     ceiling = F.get(F.sort_array(F.collect_list("least")), count - 1)
-    bounded = attach(rows, F.col(key), minima.groupBy(F.col(key).alias("key")).agg(ceiling.alias("ceiling")))
+    # Once they are written, Spark knows before it shuffles any row whether the ceilings are few enough to broadcast.
+    ceilings = write_down(minima.groupBy(F.col(key).alias("key")).agg(ceiling.alias("ceiling")))
+    bounded = attach(rows, F.col(key), ceilings)
     few = bounded.where(f"({hashed} > ceiling) IS NOT TRUE").select(*rows.columns).distinct()
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_last(hashed)))
     return few.withColumn("place", place).where(F.col("place") <= count).drop("place")
