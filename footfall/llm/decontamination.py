@@ -73,18 +73,16 @@ def drop_ever_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that hold no item, and held none as ``originals``, before lines were removed from them.
 
-    Removing lines can leave too little of an item to be found, or join its parts, so where a text has changed both
-    are searched. Ids may be null or repeated: unless a row is among the originals itself, it stems from those of its id
-    with all its lines.
+    Removing lines can leave too little of an item to be found, or join its parts, so both texts are searched. Sparing
+    the unchanged originals that search would cost a shuffle of them all. Ids may be null or repeated: unless a row is
+    among the originals itself, it stems from those of its id with all its lines.
     """
-    now = write_down(_outlines(docs))
-    shortened = write_down(attach(now, F.col("key"), originals.select(_row_key().alias("key")), "anti"))
-    changed_ids = write_down(shortened.selectExpr("id_hash AS key").distinct())
-    sources = write_down(attach(originals.select("doc_id", "text"), _id_hash(), changed_ids, "semi"))
-    texts = docs.select("text").union(sources.select("text"))
+    texts = docs.select("text").union(originals.select("text"))
     leaks = _leaking_texts(texts, items, shingle_words, min_containment, MAX_BROADCAST_HASHES)
     leaks = write_down(leaks.selectExpr("document AS key").distinct())
-    holding, held = attach(now, F.col("document"), leaks, "semi"), _outlines(attach(sources, text_key(), leaks, "semi"))
+    now, before = write_down(_outlines(docs)), write_down(_outlines(originals))
+    holding, held = (attach(outlines, F.col("document"), leaks, "semi") for outlines in (now, before))
+    shortened = attach(now, F.col("key"), before.select("key"), "anti")
     unwanted = holding.select("key").union(_remnants(shortened, held))
     return attach(docs, _row_key(), write_down(unwanted.distinct()), "anti")
 
@@ -100,10 +98,6 @@ def _words() -> Column:
     return F.array_remove(F.split(F.upper("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _id_hash() -> Column:
-    return F.xxhash64(F.col("doc_id").cast("string"))
-
-
 def _row_key() -> Column:
     """A 128-bit digest of a row's id and text."""
     return F.unhex(F.md5(F.concat_ws(" ", F.hex(text_key()), F.col("doc_id").cast("string"))))
@@ -113,8 +107,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
     """Each row's ``key``, its text's digest as ``document``, and its non-blank ``lines``, each hashed with the id."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(F.col("doc_id").cast("string"), line)))
-    keys = _row_key().alias("key"), _id_hash().alias("id_hash"), text_key().alias("document")
-    return docs.select(*keys, hashes.alias("lines"))
+    return docs.select(_row_key().alias("key"), text_key().alias("document"), hashes.alias("lines"))
 
 
 def _remnants(outlines: DataFrame, sources: DataFrame) -> DataFrame:
