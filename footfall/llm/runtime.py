@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from footfall.session import prepare, scratch_folder
+from footfall.session import prepare, scratch_folder, write_down
 from footfall.sources.files import Folder
 
 # Spark's default batch of ten thousand rows is too much memory when the rows are whole documents.
