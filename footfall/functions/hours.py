@@ -58,6 +58,15 @@ class HourGrid:
         regular = self.numbers[place] + (us - self.starts[place]) // HOUR
         return min([regular, *(number - 1 for number in self.numbers[place + 1 :])])
 
+    def utc_hours(self, hours: range) -> range:
+        """The numbers of the fewest hours of UTC that cover some numbered hours."""
+
+        def start_us(hour: int) -> int:
+            place = max(bisect_right(self.numbers, hour) - 1, 0)
+            return self.starts[place] + (hour - self.numbers[place]) * HOUR
+
+        return range(start_us(hours.start) // HOUR, -(-start_us(hours.stop) // HOUR))
+
     def number(self, us: str) -> str:
         """The number of the hour that holds an epoch microsecond."""
         regular = [

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
-from footfall.functions.hours import DEFAULT_TIME_ZONE
+from footfall.functions.hours import DEFAULT_TIME_ZONE, HourGrid
 from footfall.jobs.config import stored_places
 from footfall.jobs.events import events_during, ingest_detections
 from footfall.operators import business_days, hourly, reports, trends
@@ -35,9 +35,8 @@ def fresh_metrics(warehouse: Warehouse, spans: DataFrame, hours: range) -> DataF
     The totals first take in the events that came or went since the last run, however old these are. Only a
     warehouse's first run reads its whole history.
     """
-    totals = EventTotals(warehouse)
-    totals.catch_up()
-    return hourly.span_metrics(events_during(warehouse, hourly.period_of(hours)), spans, totals.around(hours))
+    events, around = _events_and_surroundings(warehouse, hours)
+    return hourly.span_metrics(events, spans, around)
 
 
 def stored_hours(warehouse: Warehouse, first_hour: datetime, last_hour: datetime) -> DataFrame:
@@ -74,7 +73,8 @@ def running_week(warehouse: Warehouse, monday: date, fresh_from: datetime, last_
     """Each site's week so far: stored rollups before ``fresh_from``, and from then on ones made from the events."""
     hours = hourly.hours_between(fresh_from, last_hour)
     fresh = fresh_metrics(warehouse, hourly.same_span(warehouse.read(ZONES), hours), hours)
-    earlier = warehouse.read(HOURLY_METRICS).where(f"hour_utc < {clock.literal(clock.hour_of(fresh_from))}")
+    stored_period = clock.micros(clock.local_midnight(monday)), hours.start * clock.HOUR
+    earlier = warehouse.read_during(HOURLY_METRICS, [stored_period])
     week = reports.hours_of(earlier.unionByName(write_down(fresh)), monday, monday + timedelta(weeks=1))
     return trends.site_totals(week, stored_places(warehouse))
 
@@ -84,11 +84,29 @@ def roll_up_business_days(
 ) -> None:
     """Insert or replace a time zone's local hours that overlap ``start`` until before ``end``, and their days.
 
-    Other time zones' rows stay. An unknown name raises ``ValueError`` before anything is written. Local hours need
-    not line up with those of the running totals, so this reads the whole history.
+    A day adds up all its stored hours, so it may be rolled up in any number of runs. Other time zones' rows stay. An
+    unknown name raises ``ValueError`` before anything is written.
+    """
+    fresh = fresh_local_hours(warehouse, clock.instant(start), clock.instant(end), time_zone)
+    if dates := warehouse.upsert(LOCAL_HOURLY_METRICS, fresh):
+        days = business_days.business_days(warehouse.read(LOCAL_HOURLY_METRICS, dates), time_zone)
+        warehouse.overwrite(BUSINESS_DAYS, days)
+
+
+def fresh_local_hours(warehouse: Warehouse, start: datetime, end: datetime, time_zone: str) -> DataFrame:
+    """The rows of a time zone's hours that overlap ``start`` until before ``end``, without reading older history.
+
+    Local hours need not line up with those of the running totals, so up to an hour more of events is read at each end.
     """
-    events = events_during(warehouse, (clock.EARLIEST, clock.LATEST))
-    hours = business_days.local_hours(events, warehouse.read(ZONES), *map(clock.instant, (start, end)), time_zone)
-    with cached(hours):
-        warehouse.upsert(BUSINESS_DAYS, business_days.business_days(hours, time_zone))
-        warehouse.upsert(LOCAL_HOURLY_METRICS, hours)
+    last = end - timedelta.resolution
+    grid = HourGrid.of_zone(warehouse.spark, time_zone, start, last)
+    hours = hourly.hours_between(start, last, grid)
+    events, beyond = _events_and_surroundings(warehouse, grid.utc_hours(hours))
+    rows = hourly.grid_metrics(events, warehouse.read(ZONES), hours, grid, beyond)
+    return business_days.with_local_starts(rows, time_zone)
+
+
+def _events_and_surroundings(warehouse: Warehouse, hours: range) -> tuple[DataFrame, hourly.Surroundings]:
+    totals = EventTotals(warehouse)
+    totals.catch_up()
+    return events_during(warehouse, hourly.period_of(hours)), totals.around(hours)

@@ -15,8 +15,13 @@ def local_hours(events: DataFrame, zones: DataFrame, start: datetime, end: datet
 
     An hour that the clock skips does not exist, and one that it repeats is two rows with the same ``hour_local``.
     """
+    return with_local_starts(hourly_metrics(events, zones, start, end - timedelta.resolution, time_zone), time_zone)
+
+
+def with_local_starts(hourly: DataFrame, time_zone: str) -> DataFrame:
+    """Put ``time_zone``, and the ``local_date`` and ``hour_local`` at which each hourly row starts, before the rest."""
     shown = f"timestamp_micros({hours.wall_clock('unix_micros(hour_utc)', time_zone)})"
-    return hourly_metrics(events, zones, start, end - timedelta(microseconds=1), time_zone).selectExpr(
+    return hourly.selectExpr(
         f"'{time_zone}' AS time_zone",
         f"{clock.utc_date(shown)} AS local_date",
         f"TIMESTAMP_NTZ '1970-01-01' + unix_seconds({shown}) * INTERVAL 1 SECOND AS hour_local",

@@ -82,12 +82,24 @@ def hourly_metrics(
     With ``tz``, hours start whenever that time zone's clock shows a whole hour.
     """
     grid = HourGrid.of_zone(events.sparkSession, tz, first_hour, last_hour) if tz is not None else UTC_HOURS
-    hours = hours_between(first_hour, last_hour, grid)
+    return grid_metrics(events, zones, hours_between(first_hour, last_hour, grid), grid)
+
+
+def grid_metrics(
+    events: DataFrame, zones: DataFrame, hours: range, grid: HourGrid, beyond: Surroundings | None = None
+) -> DataFrame:
+    """Every zone's rows for some numbered hours of any clock.
+
+    ``events`` is the whole history, or just that of some hours of UTC which cover those and have the rest ``beyond``
+    them. What sticks out at either end then joins that rest.
+    """
     start, end = (f"timestamp_micros({grid.start(f'{hour}L')})" for hour in (hours.start, hours.stop))
     levels = events.where(f"ts < {start}").selectExpr("zone_id", f"{EVENT_SIGN} AS net")
     tracks = events.where(f"event = 'enter' AND ts < {start} OR event = 'exit' AND ts >= {end}").selectExpr(
         *TRACK, "bigint(event = 'enter') AS earlier_enters", "bigint(event = 'exit') AS later_exits"
     )
+    if beyond is not None:
+        levels, tracks = levels.unionByName(beyond.levels), tracks.unionByName(beyond.tracks)
     inside = events.where(f"ts >= {start} AND ts < {end}")
     return span_metrics(inside, same_span(zones, hours), Surroundings(hours, levels, tracks), grid)
 

@@ -110,11 +110,12 @@ class Warehouse:
             raise ValueError(f"{table.name} has no partitions, so Spark would delete it before writing")
         table.writer(rows).save(self.folder.path(table.name), mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace rows by the table's key, rewriting only the partitions that they fall in."""
+    def upsert(self, table: Table, rows: DataFrame) -> set[str]:
+        """Insert or replace rows by the table's key. Only their partitions are rewritten, and those are returned."""
         with cached(rows.select(*table.columns)) as fresh:
             if partitions := partitions_of(table, fresh):
                 self.overwrite(table, merged_by_key(table, self.read(table, partitions), fresh))
+        return partitions
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows to a table, in folders that are named for their batch."""

@@ -10,13 +10,16 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from footfall.jobs.rollups import roll_up_business_days
+from footfall import Warehouse
+from footfall.jobs.events import lay_out_by_hour
+from footfall.jobs.retention import archive_events
+from footfall.jobs.rollups import fresh_local_hours, roll_up_business_days
 from footfall.operators import business_days, hourly
 from footfall.plans.defaults import FIRST_HOUR, LAST_HOUR
 from footfall.session import materialize
 from footfall.sources.tables import BUSINESS_DAYS, LOCAL_HOURLY_METRICS, ZONE_EVENTS, ZONES, read_exports
-from tests.compare import assert_same, rows
-from tests.made_up import at, event, frame_of, zone
+from tests.compare import assert_same, rows, rows_scanned
+from tests.made_up import at, event, export, frame_of, zone
 
 QUARTER = timedelta(minutes=15)
 
@@ -89,3 +92,42 @@ def test_a_rerun_replaces_its_own_rows_and_an_unknown_zone_writes_nothing(stocke
         roll_up_business_days(warehouse, at(), at(hours=hours), name)
     assert rows(warehouse.read(BUSINESS_DAYS), "time_zone", "hours") == [("Asia/Kolkata", 2), ("Etc/GMT+3", 3)]
     assert warehouse.read(LOCAL_HOURLY_METRICS).count() == 5
+
+
+@pytest.mark.parametrize(("time_zone", "day"), [DAYS[0][:2], DAYS[2][:2]])
+def test_local_hours_from_the_running_totals_equal_those_of_the_whole_history(stocked, time_zone, day):
+    rules, chance = ZoneInfo(time_zone), random.Random(time_zone)
+    midnight = datetime(day.year, day.month, day.day, tzinfo=rules).astimezone(UTC)
+    quarters = [midnight + n * QUARTER for n in range(-24, 48)]
+    events = [event(chance.choice(["enter", "exit"]), ts, chance.randrange(20)) for ts in 3 * quarters]
+    start, end = midnight + QUARTER, midnight + 21 * QUARTER
+    whole = [ts for ts in quarters if ts.astimezone(rules).minute == 0]
+    hours = [(a, *hour_by_hand(events, a, b)) for a, b in pairwise(whole) if a < end and b > start]
+
+    found = fresh_local_hours(stocked(zones=[zone()], zone_events=events), start, end, time_zone)
+    listed = rows(found.select("hour_utc", *found.columns[-4:]))
+    assert [row[0] for row in listed] == [row[0] for row in hours]
+    assert [row[1:] for row in listed] == [pytest.approx(row[1:]) for row in hours]
+
+
+def test_a_local_hour_reads_as_many_rows_with_thirty_times_the_history(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    recent, scanned = [event(("enter", "exit")[n % 2], at(minutes=5 * n), n % 7) for n in range(30)], []
+    for days in (1, 30):
+        history = recent + [event("enter", at(days=-1 - day), n) for day in range(days) for n in range(20)]
+        tables = export(tmp_path / f"export{days}", zones=[zone()], zone_events=history)
+        lay_out_by_hour(warehouse := Warehouse(spark, tmp_path / f"warehouse{days}", tables))
+        scanned.append(rows_scanned(fresh_local_hours(warehouse, at(minutes=30), at(minutes=90), "Asia/Kolkata")))
+    assert 0 < scanned[0] == scanned[1]
+
+
+def test_a_day_is_built_up_hour_by_hour_without_the_archive(stocked, tmp_path):
+    events = [event("enter", at(days=-3), 1), event("enter", at(minutes=30), 2), event("exit", at(minutes=100), 1)]
+    warehouse = stocked(zones=[zone()], zone_events=events)
+    archive_events(warehouse, at(days=-1))
+    (archived,) = (tmp_path / "warehouse" / "archived_events").rglob("part-*")
+    archived.write_text("Corrupted on purpose, so that opening this file fails the test.")
+    for minutes in (30, 90):
+        roll_up_business_days(warehouse, at(minutes=minutes), at(minutes=minutes + 60), "Asia/Kolkata")
+    day = warehouse.read(BUSINESS_DAYS)
+    assert rows(day, "hours", "entries", "peak_occupancy", "peak_dwell_seconds") == [(2, 1, 2, 3600.0)]
