@@ -53,7 +53,7 @@ FOLLOWERS = {
     )
 }
 # How to read the arguments that named queries take, by their type.
-QUERY_ARGUMENTS = {"datetime": clock.instant, "date": date.fromisoformat, "int": int, "int | None": int, "str": str}
+QUERY_ARGUMENTS = {"datetime": clock.instant, "date": date.fromisoformat, "int": int, "str": str}
 
 Options = argparse.Namespace
 
@@ -136,7 +136,7 @@ def catch_up(warehouse: Warehouse, options: Options) -> None:
 
 def report(warehouse: Warehouse, options: Options) -> None:
     """Store last week's report: a section per zone, or an executive summary per site."""
-    (reports.write_summary if options.summary else reports.write_report)(warehouse, options.today)
+    (reports.write_summary if options.summary else reports.write_report)(warehouse, options.today, options.time_zone)
 
 
 def print_report(warehouse: Warehouse, options: Options) -> None:
@@ -147,7 +147,7 @@ def print_report(warehouse: Warehouse, options: Options) -> None:
 
 def rebuild_reports(warehouse: Warehouse, options: Options) -> None:
     """Store the report of every due week that has data."""
-    reports.rebuild_reports(warehouse, options.now)
+    reports.rebuild_reports(warehouse, options.now, options.time_zone)
 
 
 def business_days(warehouse: Warehouse, options: Options) -> None:
@@ -240,6 +240,7 @@ def _add_command(commands, run: Callable, name: str = "", about: str = "") -> ar
 def _add_batch_commands(commands) -> None:
     add = partial(_add_command, commands)
     queue_help = "Parquet table of seq and value"
+    time_zone_help = "a name such as Europe/Madrid; default: UTC-5 all year"
 
     source = add(sync_config).add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="JSON or YAML files, applied in the order of their names")
@@ -276,8 +277,11 @@ def _add_batch_commands(commands) -> None:
     command = add(report)
     command.add_argument("--today", type=date.fromisoformat, help="default: the current local date")
     command.add_argument("--summary", action="store_true", help="write the executive summary")
+    command.add_argument("--time-zone", help=time_zone_help)
     add(print_report).add_argument("--monday", type=date.fromisoformat, required=True, help="the week's first day")
-    add(rebuild_reports).add_argument("--now", type=clock.instant, help="default: the current time")
+    command = add(rebuild_reports)
+    command.add_argument("--now", type=clock.instant, help="default: the current time")
+    command.add_argument("--time-zone", help=time_zone_help)
 
     command = add(business_days)
     command.add_argument("--start", type=clock.instant, required=True)
@@ -339,7 +343,8 @@ def _add_query_commands(commands) -> None:
         command.add_argument("--export", required=True, help="folder of <table>.parquet exports; only read")
         command.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
         for argument, parameter in _query_arguments(plan).items():
-            flag, read = f"--{argument.replace('_', '-')}", QUERY_ARGUMENTS[parameter.annotation]
+            flag = f"--{argument.replace('_', '-')}"
+            read = QUERY_ARGUMENTS[parameter.annotation.removesuffix(" | None")]
             command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
 
 

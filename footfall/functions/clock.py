@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta, timezone
 
@@ -11,7 +12,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-# Business ("local") time is five hours behind UTC all year.
+# Unless a time zone is named, business ("local") time is five hours behind UTC all year.
 LOCAL_OFFSET = -5 * HOUR
 LOCAL_ZONE = timezone(timedelta(microseconds=LOCAL_OFFSET))
 
@@ -123,24 +124,41 @@ def utc_hour(ts: str) -> str:
     return f"int(pmod(unix_micros({ts}), {DAY}L) div {HOUR}L)"
 
 
-def local_date(ts: str) -> str:
+def zone_name(tz: str) -> str:
+    """The name of a time zone as a constant. Raises ``ValueError`` if no zone could have it."""
+    if not re.fullmatch(r"[A-Za-z][\w/+-]*", tz):
+        raise ValueError(f"Unknown time zone: {tz!r}")
+    return f"'{tz}'"
+
+
+def as_shown(ts: str, tz: str | None = None) -> str:
+    """``ts`` moved so that UTC shows what the local clock does: that of the named time zone, or business time."""
+    return shifted(ts, LOCAL_OFFSET) if tz is None else f"from_utc_timestamp({ts}, {zone_name(tz)})"
+
+
+def local_date(ts: str, tz: str | None = None) -> str:
     """The date of ``ts`` in local time."""
-    return utc_date(shifted(ts, LOCAL_OFFSET))
+    return utc_date(as_shown(ts, tz))
 
 
-def local_hour(ts: str) -> str:
+def local_hour(ts: str, tz: str | None = None) -> str:
     """The hour of the day in local time, 0 to 23."""
-    return utc_hour(shifted(ts, LOCAL_OFFSET))
+    return utc_hour(as_shown(ts, tz))
+
+
+def local_minute(ts: str, tz: str | None = None) -> str:
+    """The minute of the hour in local time, 0 to 59."""
+    return f"int(pmod(unix_micros({as_shown(ts, tz)}), {HOUR}L) div {MINUTE}L)"
 
 
-def local_weekday(ts: str) -> str:
+def local_weekday(ts: str, tz: str | None = None) -> str:
     """1 for Monday to 7 for Sunday."""
-    return f"(weekday({local_date(ts)}) + 1)"
+    return f"(weekday({local_date(ts, tz)}) + 1)"
 
 
-def week_start(ts: str) -> str:
+def week_start(ts: str, tz: str | None = None) -> str:
     """The local Monday on or before ``ts``."""
-    return f"date_sub({local_date(ts)}, weekday({local_date(ts)}))"
+    return f"date_sub({local_date(ts, tz)}, weekday({local_date(ts, tz)}))"
 
 
 def iso_utc(ts: str) -> str:

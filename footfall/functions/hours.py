@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from itertools import accumulate, pairwise
 
 from pyspark.errors import DateTimeException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from footfall.functions import clock
 from footfall.functions.clock import HOUR
@@ -43,10 +42,7 @@ class HourGrid:
             .selectExpr("us", f"NOT {is_whole(f'us - {HOUR}L')} AS opens", f"NOT {is_whole(f'us + {HOUR}L')} AS closes")
             .where(f"{is_whole('us')} AND (opens OR closes)")
         )
-        try:
-            found = sorted(set(edges.collect()))
-        except DateTimeException as error:
-            raise ValueError(f"Unknown time zone: {time_zone!r}") from error
+        found = sorted(set(_look_up(edges, time_zone)))
         starts, ends = [row.us for row in found if row.opens], [row.us for row in found if row.closes]
         counts = [(end - start) // HOUR + 1 for start, end in zip(starts, ends, strict=True)]
         return cls(tuple(accumulate(counts[:-1], initial=starts[0] // HOUR)), tuple(starts))
@@ -97,12 +93,20 @@ UTC_HOURS = HourGrid()
 
 def wall_clock(us: str, time_zone: str) -> str:
     """What a time zone's clock shows at an epoch microsecond, in microseconds since it showed 1970."""
-    return f"unix_micros(from_utc_timestamp(timestamp_micros({us}), {_named(time_zone)}))"
+    return f"unix_micros({clock.as_shown(f'timestamp_micros({us})', time_zone)})"
+
+
+def date_at(spark: SparkSession, moment: datetime, time_zone: str | None = None) -> date:
+    """The local date at an instant. Raises ``ValueError`` if there is no such time zone."""
+    if time_zone is None:
+        return moment.astimezone(clock.LOCAL_ZONE).date()
+    ((day,),) = _look_up(spark.sql(f"SELECT {clock.local_date(clock.literal(moment), time_zone)}"), time_zone)
+    return day
 
 
 def day_start(day: str, time_zone: str) -> str:
     """The first instant of a local date, also where a clock change skips or repeats its midnight."""
-    return f"to_utc_timestamp(timestamp_micros(unix_date({day}) * {clock.DAY}L), {_named(time_zone)})"
+    return f"to_utc_timestamp(timestamp_micros(unix_date({day}) * {clock.DAY}L), {clock.zone_name(time_zone)})"
 
 
 def clock_text(ts: str, time_zone: str) -> str:
@@ -114,10 +118,11 @@ def clock_text(ts: str, time_zone: str) -> str:
     return f"format_string('%02d:%02d%s%02d:%02d', {minute} div 60, {minute} % 60, {offset})"
 
 
-def _named(time_zone: str) -> str:
-    if not re.fullmatch(r"[A-Za-z][\w/+-]*", time_zone):
-        raise ValueError(f"Unknown time zone: {time_zone!r}")
-    return f"'{time_zone}'"
+def _look_up(times: DataFrame, time_zone: str) -> list[Row]:
+    try:
+        return times.collect()
+    except DateTimeException as error:
+        raise ValueError(f"Unknown time zone: {time_zone!r}") from error
 
 
 def _piecewise(value: str, bounds: tuple[int, ...], pieces: list[str]) -> str:

@@ -1,13 +1,18 @@
-"""Writing weekly reports from the hourly table."""
+"""Writing weekly reports from the hourly table.
+
+A ``time_zone`` says on which clock a week is cut and worded; an unknown one raises ``ValueError`` before anything is
+written. A week has one report, so writing it on another clock replaces it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
+from footfall.functions.hours import date_at
 from footfall.jobs.config import stored_places
 from footfall.operators import narrative, reports
 from footfall.session import cached
@@ -15,28 +20,30 @@ from footfall.sources.tables import HOURLY_METRICS, REPORT_SECTIONS, SITE_SUMMAR
 from footfall.sources.warehouse import Warehouse, merged_by_key, partitions_of
 
 
-def write_report(warehouse: Warehouse, today: date | None = None) -> None:
+def write_report(warehouse: Warehouse, today: date | None = None, time_zone: str | None = None) -> None:
     """Store the last full week's report, one section per zone. A week without rows changes nothing."""
-    week = reports.hours_of(warehouse.read(HOURLY_METRICS), *reports.report_week(today or _local_date()))
-    _store(warehouse, REPORT_SECTIONS, reports.zone_sections(week, stored_places(warehouse)), clock.instant())
+    week = stored_dates(warehouse, *_due_week(warehouse, today, time_zone), time_zone)
+    sections = reports.zone_sections(week, stored_places(warehouse), time_zone)
+    _store(warehouse, REPORT_SECTIONS, sections, clock.instant())
 
 
-def write_summary(warehouse: Warehouse, today: date | None = None) -> None:
+def write_summary(warehouse: Warehouse, today: date | None = None, time_zone: str | None = None) -> None:
     """Store the last full week's executive summaries, one per site, as that week's report."""
-    start, _ = reports.report_week(today or _local_date())
-    summaries = narrative.site_summaries(warehouse.read(HOURLY_METRICS), stored_places(warehouse), start)
+    start, end = _due_week(warehouse, today, time_zone)
+    two_weeks = stored_dates(warehouse, start - timedelta(weeks=1), end, time_zone)
+    summaries = narrative.site_summaries(two_weeks, stored_places(warehouse), start, time_zone)
     _store(warehouse, SITE_SUMMARIES, summaries, clock.instant())
 
 
-def rebuild_reports(warehouse: Warehouse, now: datetime | str | None = None) -> DataFrame:
+def rebuild_reports(warehouse: Warehouse, now: datetime | str | None = None, time_zone: str | None = None) -> DataFrame:
     """Write the report of every due week that has rows, in one pass.
 
     Gives all stored reports afterwards, the rebuilt ones with their numbers of sections and lines.
     """
     now = clock.instant(now)
-    _, due_until = reports.report_week(_local_date(now))
-    due = reports.hours_of(warehouse.read(HOURLY_METRICS), None, due_until)
-    rebuilt = _store(warehouse, REPORT_SECTIONS, reports.zone_sections(due, stored_places(warehouse)), now)
+    _, due_until = reports.report_week(date_at(warehouse.spark, now, time_zone))
+    due = stored_dates(warehouse, None, due_until, time_zone)
+    rebuilt = _store(warehouse, REPORT_SECTIONS, reports.zone_sections(due, stored_places(warehouse), time_zone), now)
     sizes = (
         warehouse.read(REPORT_SECTIONS, rebuilt)
         .groupBy(*reports.WEEK)
@@ -56,6 +63,13 @@ def read_report(warehouse: Warehouse, start: date, end: date) -> Iterator[str]:
             yield from (part.report_text for part in parts.toLocalIterator())
 
 
+def stored_dates(warehouse: Warehouse, start: date | None, end: date, time_zone: str | None = None) -> DataFrame:
+    """The hourly rows from the local date ``start``, if any, until ``end``. Only folders near those dates are read."""
+    first = clock.micros(clock.local_midnight(start)) - clock.DAY if start else clock.EARLIEST
+    near = warehouse.read_during(HOURLY_METRICS, [(first, clock.micros(clock.local_midnight(end)) + clock.DAY)])
+    return reports.hours_of(near, start, end, time_zone)
+
+
 def _store(warehouse: Warehouse, table: Table, parts: DataFrame, now: datetime) -> set[str]:
     """The parts go first, so that a stored report never refers to missing ones."""
     with cached(parts):
@@ -66,5 +80,7 @@ def _store(warehouse: Warehouse, table: Table, parts: DataFrame, now: datetime)
     return weeks
 
 
-def _local_date(now: datetime | None = None) -> date:
-    return clock.instant(now).astimezone(clock.LOCAL_ZONE).date()
+def _due_week(warehouse: Warehouse, today: date | None, time_zone: str | None) -> tuple[date, date]:
+    # The clock is asked even if a date is given, since that is what refuses an unknown time zone.
+    current = date_at(warehouse.spark, clock.instant(), time_zone)
+    return reports.report_week(today or current)

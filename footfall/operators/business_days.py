@@ -20,7 +20,7 @@ def local_hours(events: DataFrame, zones: DataFrame, start: datetime, end: datet
 
 def with_local_starts(hourly: DataFrame, time_zone: str) -> DataFrame:
     """Put ``time_zone``, and the ``local_date`` and ``hour_local`` at which each hourly row starts, before the rest."""
-    shown = f"timestamp_micros({hours.wall_clock('unix_micros(hour_utc)', time_zone)})"
+    shown = clock.as_shown("hour_utc", time_zone)
     return hourly.selectExpr(
         f"'{time_zone}' AS time_zone",
         f"{clock.utc_date(shown)} AS local_date",

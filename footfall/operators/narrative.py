@@ -43,16 +43,16 @@ STAFFING = "- Refuerce el turno {}, la hora de mayor ocupación."
 PROMOTION = "- Pruebe una promoción {}, la hora abierta más tranquila entre semana."
 
 
-def site_summaries(hourly: DataFrame, places: DataFrame, start: date) -> DataFrame:
+def site_summaries(hourly: DataFrame, places: DataFrame, start: date, tz: str | None = None) -> DataFrame:
     """One summary per site with rows in the week from Monday ``start``: trend, peaks, stays and advice."""
     end = start + timedelta(weeks=1)
-    week = hours_of(hourly, start, end)
+    week = hours_of(hourly, start, end, tz)
     sites = places.selectExpr("zone_id", *SITE)
     findings = [
-        _rhythm(week, places),
-        _trend(hours_of(hourly, start - timedelta(weeks=1), end), sites),
-        _peaks(week, places),
-        _stays(week, places, sites),
+        _rhythm(week, places, tz),
+        _trend(hours_of(hourly, start - timedelta(weeks=1), end, tz), sites, tz),
+        _peaks(week, places, tz),
+        _stays(week, places, sites, tz),
     ]
     # Stacking the findings and grouping again matches sites with a null tenant or location too.
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), findings)
@@ -76,38 +76,40 @@ def site_summaries(hourly: DataFrame, places: DataFrame, start: date) -> DataFra
 
 
 def _when(slot: str) -> str:
-    return filled("el {} a las {}", pick(DAY_NAMES, f"{slot}.weekday"), clock_time(f"{slot}.local_hour"))
+    time = clock_time(f"{slot}.local_hour", f"{slot}.local_minute")
+    return filled("el {} a las {}", pick(DAY_NAMES, f"{slot}.weekday"), time)
 
 
 def _zone(row: str) -> str:
     return f"coalesce(trim({row}.zone_name), concat('zona ', {row}.zone_id))"
 
 
-def _rhythm(week: DataFrame, places: DataFrame) -> DataFrame:
+def _rhythm(week: DataFrame, places: DataFrame, tz: str | None) -> DataFrame:
     overview = filled(
         OVERVIEW, "entries", one_decimal("mean_occupancy"), _when("busiest"), one_decimal("busiest.mean_occupancy")
     )
     advice = f"concat_ws('\\n', {filled(STAFFING, _when('busiest'))}, {filled(PROMOTION, _when('quietest'))})"
+    slot = "mean_occupancy, weekday, local_hour, local_minute"
     return (
-        trends.site_slots(week, places)
+        trends.site_slots(week, places, tz)
         .groupBy(*SITE)
         .agg(
             *exprs(
                 "sum(entries) AS entries",
                 "sum(mean_occupancy * zone_hours) / sum(zone_hours) AS mean_occupancy",
-                "min(struct(-mean_occupancy AS depth, weekday, local_hour, mean_occupancy)) AS busiest",
-                "min(IF(weekday <= 5 AND entries > 0, struct(mean_occupancy, weekday, local_hour), NULL)) AS quietest",
+                f"min(struct(-mean_occupancy AS depth, {slot})) AS busiest",
+                f"min(IF(weekday <= 5 AND entries > 0, struct({slot}), NULL)) AS quietest",
             )
         )
         .selectExpr(*SITE, f"{overview} AS overview", f"IF(entries > 0, {advice}, NULL) AS advice")
     )
 
 
-def _trend(two_weeks: DataFrame, sites: DataFrame) -> DataFrame:
+def _trend(two_weeks: DataFrame, sites: DataFrame, tz: str | None) -> DataFrame:
     moved = filled("{} un {}%", "IF(change > 0, 'subieron', 'bajaron')", one_decimal("abs(change * 100)"))
     sentence = filled(TREND, f"IF(change = 0, 'no cambiaron', {moved})")
     return (
-        trends.week_over_week(two_weeks)
+        trends.week_over_week(two_weeks, tz)
         .join(sites, "zone_id")
         .groupBy(*SITE)
         .agg(*exprs("try_divide(sum(entries - previous_entries), sum(previous_entries)) AS change"))
@@ -115,22 +117,22 @@ def _trend(two_weeks: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _peaks(week: DataFrame, places: DataFrame) -> DataFrame:
+def _peaks(week: DataFrame, places: DataFrame, tz: str | None) -> DataFrame:
     line = filled(PEAK, "peak.position", _zone("peak"), _when("peak"), "peak.max_occupancy")
     return (
-        trends.peak_moments(week.where("max_occupancy > 0"), places)
-        .selectExpr(*SITE, f"struct(*, {trends.WEEKDAY}, {trends.LOCAL_HOUR}) AS peak")
+        trends.peak_moments(week.where("max_occupancy > 0"), places, tz=tz)
+        .selectExpr(*SITE, f"struct(*, {', '.join(trends.slot_of_hour(tz))}) AS peak")
         .groupBy(*SITE)
         .agg(*exprs(f"{joined_in_order(line, 'peak.position')} AS peaks"))
     )
 
 
-def _stays(week: DataFrame, places: DataFrame, sites: DataFrame) -> DataFrame:
+def _stays(week: DataFrame, places: DataFrame, sites: DataFrame, tz: str | None) -> DataFrame:
     longest = filled(LONGEST_STAY, _zone("longest"), one_decimal("longest.stay_minutes"))
     shortest = filled(SHORTEST_STAY, _zone("shortest"), one_decimal("shortest.stay_minutes"))
     zone = "struct(stay_minutes, zone_id, zone_name)"
     return (
-        trends.stay_profile(week, places)
+        trends.stay_profile(week, places, tz)
         .where("stay_minutes > 0")
         .join(sites, "zone_id")
         .groupBy(*SITE)

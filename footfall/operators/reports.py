@@ -1,4 +1,8 @@
-"""The weekly report: which week is due, one section of text per zone, and the stored report."""
+"""The weekly report: which week is due, one section of text per zone, and the stored report.
+
+With ``tz``, weeks and times follow the clock of that time zone. An hour belongs to the date on which it starts, so
+a week in which the clock changes has 167 or 169 of them, and in some zones they start at half past.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import clock, exprs
+from footfall.functions.hours import day_start
 from footfall.functions.text import filled, joined_in_order, one_decimal, pick, quoted, shown
 from footfall.operators.ordered import with_positions
 
@@ -30,23 +35,27 @@ def report_week(today: date) -> tuple[date, date]:
     return end - timedelta(weeks=1), end
 
 
-def hours_of(hourly: DataFrame, start: date | None, end: date) -> DataFrame:
+def hours_of(hourly: DataFrame, start: date | None, end: date, tz: str | None = None) -> DataFrame:
     """The hourly rows from the local date ``start``, if there is one, until ``end`` begins."""
-    rows = hourly.where(f"hour_utc < {clock.literal(clock.local_midnight(end))}")
-    return rows.where(f"hour_utc >= {clock.literal(clock.local_midnight(start))}") if start else rows
+
+    def midnight(day: date) -> str:
+        return clock.literal(clock.local_midnight(day)) if tz is None else day_start(f"DATE '{day}'", tz)
+
+    rows = hourly.where(f"hour_utc < {midnight(end)}")
+    return rows.where(f"hour_utc >= {midnight(start)}") if start else rows
 
 
-def clock_time(hour: str) -> str:
-    """An hour of the day as ``HH:MM``."""
-    return f"concat(lpad(string({hour}), 2, '0'), ':00')"
+def clock_time(hour: str, minute: str) -> str:
+    """A time of day as ``HH:MM``."""
+    return f"concat(lpad(string({hour}), 2, '0'), ':', lpad(string({minute}), 2, '0'))"
 
 
-def with_hour_lines(hourly: DataFrame) -> DataFrame:
+def with_hour_lines(hourly: DataFrame, tz: str | None = None) -> DataFrame:
     """Add each hourly row's ``line`` of the report; null for an hour in which nothing happened."""
     line = filled(
         HOUR_LINE,
-        pick(WEEKDAYS, clock.local_weekday("hour_utc")),
-        clock_time(clock.local_hour("hour_utc")),
+        pick(WEEKDAYS, clock.local_weekday("hour_utc", tz)),
+        clock_time(clock.local_hour("hour_utc", tz), clock.local_minute("hour_utc", tz)),
         one_decimal("avg_occupancy"),
         "max_occupancy",
         one_decimal("(avg_dwell_seconds / 60)"),
@@ -55,24 +64,24 @@ def with_hour_lines(hourly: DataFrame) -> DataFrame:
     return hourly.selectExpr("*", f"IF({IS_ACTIVE}, {line}, NULL) AS line")
 
 
-def report_rows(hourly: DataFrame, places: DataFrame) -> DataFrame:
+def report_rows(hourly: DataFrame, places: DataFrame, tz: str | None = None) -> DataFrame:
     """The hourly rows with their zone and camera names and their line, sorted by zone name and time."""
     figures = ["avg_occupancy", "max_occupancy", "avg_dwell_seconds", "total_entries"]
     named = hourly.join(places, "zone_id").selectExpr("zone_id", "zone_name", "camera_name", "hour_utc", *figures)
-    return with_hour_lines(named.orderBy(F.asc_nulls_last("zone_name"), "zone_id", "hour_utc"))
+    return with_hour_lines(named.orderBy(F.asc_nulls_last("zone_name"), "zone_id", "hour_utc"), tz)
 
 
-def zone_sections(hourly: DataFrame, places: DataFrame) -> DataFrame:
-    """Per week and zone with rows, its section: a header and the active hours, at most 168 lines.
+def zone_sections(hourly: DataFrame, places: DataFrame, tz: str | None = None) -> DataFrame:
+    """Per week and zone with rows, its section: a header and a line for each active hour.
 
     ``position`` orders a week's sections by zone name.
     """
     header = filled(SECTION_HEADER, shown("zone_name"), shown("camera_name"))
-    section = exprs("zone_id", f"{clock.week_start('hour_utc')} AS start_date")
+    section = exprs("zone_id", f"{clock.week_start('hour_utc', tz)} AS start_date")
     listed = hourly.select(*section).distinct().join(places, "zone_id")
     # Only the names are sorted, and the numbers are worded after their shuffle, so little text is moved.
     return (
-        with_hour_lines(hourly.repartition("zone_id"))
+        with_hour_lines(hourly.repartition("zone_id"), tz)
         .groupBy(*section)
         .agg(*exprs(f"{joined_in_order('line', 'hour_utc')} AS lines", "count(line) AS hour_lines"))
         .join(with_positions(listed, ["zone_name", "zone_id"], "position", ["start_date"]), ["zone_id", "start_date"])

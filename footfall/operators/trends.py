@@ -1,7 +1,7 @@
 """Patterns in the hourly table: peaks, busy and quiet hours, stays, and change from week to week.
 
 Where a site or tenant is the group, the rows are first added up per zone, so that the joins and the
-large groups see a fraction of the table.
+large groups see a fraction of the table. With ``tz``, hours, dates and weeks are those of that time zone's clock.
 """
 
 from __future__ import annotations
@@ -9,35 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
+from footfall.operators.hourly import hour_number
 from footfall.operators.ordered import over, top
 from footfall.operators.sites import SITE
 
-WEEK_START = f"{clock.week_start('hour_utc')} AS week_start"
-LOCAL_HOUR = f"{clock.local_hour('hour_utc')} AS local_hour"
-WEEKDAY = f"{clock.local_weekday('hour_utc')} AS weekday"
+HOURS_A_WEEK = clock.WEEK // clock.HOUR
 
 
-def peak_moments(hourly: DataFrame, places: DataFrame, count: int = 5) -> DataFrame:
+def slot_of_hour(tz: str | None = None) -> tuple[str, ...]:
+    """The ``weekday``, ``local_hour`` and ``local_minute`` at which an hourly row starts."""
+    parts = dict(weekday=clock.local_weekday, local_hour=clock.local_hour, local_minute=clock.local_minute)
+    return tuple(f"{part('hour_utc', tz)} AS {name}" for name, part in parts.items())
+
+
+def peak_moments(hourly: DataFrame, places: DataFrame, count: int = 5, tz: str | None = None) -> DataFrame:
     """Each site's most congested zone-hours of every week."""
     order = ["max_occupancy DESC", "hour_utc", "zone_id"]
-    rows = top(hourly.selectExpr("*", WEEK_START), ["zone_id", "week_start"], order, count).drop("position")
+    rows = top(hourly.selectExpr("*", _week_start(tz)), ["zone_id", "week_start"], order, count).drop("position")
     rows = rows.join(places, "zone_id")
     return top(rows, [*SITE, "week_start"], order, count).selectExpr(
         *SITE, "week_start", "position", "zone_id", "zone_name", "hour_utc", "max_occupancy"
     )
 
 
-def zone_slots(hourly: DataFrame) -> DataFrame:
+def zone_slots(hourly: DataFrame, tz: str | None = None) -> DataFrame:
     """Totals per zone, local weekday and local hour."""
-    return hourly.groupBy(*exprs("zone_id", WEEKDAY, LOCAL_HOUR)).agg(
-        *exprs("count(*) AS zone_hours", "sum(avg_occupancy) AS person_hours", "sum(total_entries) AS entries")
-    )
+    totals = ("count(*) AS zone_hours", "sum(avg_occupancy) AS person_hours", "sum(total_entries) AS entries")
+    slots = hourly.selectExpr("zone_id", "avg_occupancy", "total_entries", *slot_of_hour(tz))
+    return slots.groupBy("zone_id", "weekday", "local_hour").agg(*exprs(*totals, "min(local_minute) AS local_minute"))
 
 
-def site_slots(hourly: DataFrame, places: DataFrame) -> DataFrame:
+def site_slots(hourly: DataFrame, places: DataFrame, tz: str | None = None) -> DataFrame:
     """Mean occupancy and entries per site, local weekday and local hour."""
     return (
-        zone_slots(hourly)
+        zone_slots(hourly, tz)
         .join(places, "zone_id")
         .groupBy(*SITE, "weekday", "local_hour")
         .agg(
@@ -45,22 +50,24 @@ def site_slots(hourly: DataFrame, places: DataFrame) -> DataFrame:
                 "sum(person_hours) / sum(zone_hours) AS mean_occupancy",
                 "sum(zone_hours) AS zone_hours",
                 "sum(entries) AS entries",
+                "min(local_minute) AS local_minute",
             )
         )
     )
 
 
-def busiest_slots(hourly: DataFrame, places: DataFrame, count: int = 5) -> DataFrame:
+def busiest_slots(hourly: DataFrame, places: DataFrame, count: int = 5, tz: str | None = None) -> DataFrame:
     """The weekdays and hours at which each site is fullest on average."""
-    return top(site_slots(hourly, places), SITE, ["mean_occupancy DESC", "weekday", "local_hour"], count).selectExpr(
+    order = ["mean_occupancy DESC", "weekday", "local_hour"]
+    return top(site_slots(hourly, places, tz), SITE, order, count).selectExpr(
         *SITE, "position", "weekday", "local_hour", "mean_occupancy", "zone_hours"
     )
 
 
-def quiet_slots(hourly: DataFrame, zones: DataFrame, count: int = 5) -> DataFrame:
+def quiet_slots(hourly: DataFrame, zones: DataFrame, count: int = 5, tz: str | None = None) -> DataFrame:
     """Each zone's emptiest hours from Monday to Friday, among those in which anyone comes at all."""
     open_slots = (
-        zone_slots(hourly)
+        zone_slots(hourly, tz)
         .where("weekday <= 5 AND entries > 0")
         .selectExpr("*", "person_hours / zone_hours AS mean_occupancy")
     )
@@ -71,10 +78,10 @@ def quiet_slots(hourly: DataFrame, zones: DataFrame, count: int = 5) -> DataFram
     )
 
 
-def stay_profile(hourly: DataFrame, places: DataFrame) -> DataFrame:
+def stay_profile(hourly: DataFrame, places: DataFrame, tz: str | None = None) -> DataFrame:
     """Each zone's weekly stay time and traffic relative to occupancy: do people pass through it, or stay?"""
     return (
-        hourly.groupBy(*exprs("zone_id", WEEK_START))
+        hourly.groupBy(*exprs("zone_id", _week_start(tz)))
         .agg(
             *exprs(
                 "sum(total_entries) AS entries",
@@ -96,12 +103,12 @@ def stay_profile(hourly: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def daily_levels(hourly: DataFrame, places: DataFrame) -> DataFrame:
+def daily_levels(hourly: DataFrame, places: DataFrame, tz: str | None = None) -> DataFrame:
     """Daily totals at three grains: ``camera``, ``site`` and ``tenant``."""
     group = ["local_date", *SITE, "camera_id"]
     totals = {"zone_hours": "sum", "entries": "sum", "person_hours": "sum", "peak_zone_occupancy": "max"}
     return (
-        hourly.groupBy(*exprs("zone_id", f"{clock.local_date('hour_utc')} AS local_date"))
+        hourly.groupBy(*exprs("zone_id", f"{clock.local_date('hour_utc', tz)} AS local_date"))
         .agg(
             *exprs(
                 "count(*) AS zone_hours",
@@ -123,13 +130,18 @@ def daily_levels(hourly: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def week_over_week(hourly: DataFrame) -> DataFrame:
-    """Each zone's week against the one before, over just the hours that both weeks have."""
-    same_slot = over(["zone_id", f"pmod(unix_micros(hour_utc), {clock.WEEK}L)"], ["hour_utc"])
+def week_over_week(hourly: DataFrame, tz: str | None = None) -> DataFrame:
+    """Each zone's week against the one before, over just the hours that both weeks have.
+
+    Hours are matched by the local clock, so noon meets noon also after a clock change. Of an hour that the clock
+    repeats, the first is compared with the week before and the second with the week after.
+    """
+    same_slot = over(["zone_id", f"pmod(shown_hour, {HOURS_A_WEEK})"], ["hour_utc"])
     return (
-        hourly.selectExpr("*", f"lag(struct(hour_utc, total_entries, avg_occupancy)) {same_slot} AS before")
-        .where(f"{clock.micros_between('before.hour_utc', 'hour_utc')} = {clock.WEEK}L")
-        .groupBy(*exprs("zone_id", WEEK_START))
+        hourly.selectExpr("*", f"{hour_number(clock.as_shown('hour_utc', tz))} AS shown_hour")
+        .selectExpr("*", f"lag(struct(shown_hour, total_entries, avg_occupancy)) {same_slot} AS before")
+        .where(f"shown_hour - before.shown_hour = {HOURS_A_WEEK}")
+        .groupBy(*exprs("zone_id", _week_start(tz)))
         .agg(
             *exprs(
                 "count(*) AS hours",
@@ -170,14 +182,14 @@ def site_totals(hourly: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def anomalies(hourly: DataFrame, min_score: float = 5.0, min_days: int = 7) -> DataFrame:
+def anomalies(hourly: DataFrame, min_score: float = 5.0, min_days: int = 7, tz: str | None = None) -> DataFrame:
     """Hours whose entries lie more than ``min_score`` median deviations from the zone's usual for that hour.
 
     A group is one zone at one hour of the day, so it has one row per day and exact medians are cheap.
     """
     group = over(["zone_id", "local_hour"])
     return (
-        hourly.selectExpr("zone_id", "hour_utc", "total_entries", LOCAL_HOUR)
+        hourly.selectExpr("zone_id", "hour_utc", "total_entries", f"{clock.local_hour('hour_utc', tz)} AS local_hour")
         .selectExpr("*", f"median(total_entries) {group} AS usual_entries", f"count(*) {group} AS days")
         .where(f"days >= {min_days}")
         .selectExpr("*", f"greatest(median(abs(total_entries - usual_entries)) {group}, 1D) AS spread")
@@ -191,3 +203,7 @@ def anomalies(hourly: DataFrame, min_score: float = 5.0, min_days: int = 7) -> D
         )
         .where(f"abs(score) > {min_score}D")
     )
+
+
+def _week_start(tz: str | None) -> str:
+    return f"{clock.week_start('hour_utc', tz)} AS week_start"

@@ -15,10 +15,13 @@ from footfall.sources.tables import CAMERAS, HOURLY_METRICS, REPORT_SECTIONS, SI
 from footfall.sources.warehouse import Warehouse
 
 
-def weekly_report_rows(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def weekly_report_rows(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, time_zone: str | None = None
+) -> DataFrame:
     """The hourly figures behind last week's report, with their names and their line of text, in report order."""
     hourly, zones, cameras = read_exports(spark, data_dir, HOURLY_METRICS, ZONES, CAMERAS)
-    return reports.report_rows(reports.hours_of(hourly, *reports.report_week(today)), zone_places(zones, cameras))
+    week = reports.hours_of(hourly, *reports.report_week(today), time_zone)
+    return reports.report_rows(week, zone_places(zones, cameras), time_zone)
 
 
 WEEKLY_REPORT_ROWS_SQL = f"""
@@ -31,10 +34,12 @@ FROM ({sql.PLACED_HOURS})
 WHERE {sql.week_start("hour_utc")} = date_trunc('week', DATE '{REPORT_DAY}' - 6)"""
 
 
-def weekly_report(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def weekly_report(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, time_zone: str | None = None
+) -> DataFrame:
     """Store last week's report, and show its sections, one per zone."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    write_report(warehouse, today)
+    write_report(warehouse, today, time_zone)
     return warehouse.read(REPORT_SECTIONS).drop("hour_lines")
 
 
@@ -49,16 +54,20 @@ FROM (SELECT zone_id, zone_name, camera_name, {sql.week_start("hour_utc")} AS st
       FROM ({WEEKLY_REPORT_ROWS_SQL}) GROUP BY ALL)"""
 
 
-def weekly_report_narrative(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def weekly_report_narrative(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, time_zone: str | None = None
+) -> DataFrame:
     """Store last week's executive summary, and show it site by site: trend, peaks, stays and advice."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    write_summary(warehouse, today)
+    write_summary(warehouse, today, time_zone)
     return warehouse.read(SITE_SUMMARIES)
 
 
-def weekly_reports_catch_up(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def weekly_reports_catch_up(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, time_zone: str | None = None
+) -> DataFrame:
     """Rebuild the report of every due week that has data, and list all stored reports afterwards."""
-    return rebuild_reports(Warehouse.scratch(spark, data_dir), now)
+    return rebuild_reports(Warehouse.scratch(spark, data_dir), now, time_zone)
 
 
 WEEKLY_REPORTS_CATCH_UP_SQL = f"""

@@ -18,9 +18,9 @@ def _hours_and_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return hourly, zone_places(zones, cameras)
 
 
-def peak_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_moments(spark: SparkSession, data_dir: str, time_zone: str | None = None) -> DataFrame:
     """Each site's five most congested zone-hours of every week."""
-    return trends.peak_moments(*_hours_and_places(spark, data_dir))
+    return trends.peak_moments(*_hours_and_places(spark, data_dir), tz=time_zone)
 
 
 PEAK_MOMENTS_SQL = f"""
@@ -31,9 +31,9 @@ SELECT tenant_id, location, {sql.week_start("hour_utc")} AS week_start,
 FROM ({sql.PLACED_HOURS}) QUALIFY position <= 5"""
 
 
-def busiest_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_slots(spark: SparkSession, data_dir: str, time_zone: str | None = None) -> DataFrame:
     """The five weekdays and hours at which each site is fullest on average."""
-    return trends.busiest_slots(*_hours_and_places(spark, data_dir))
+    return trends.busiest_slots(*_hours_and_places(spark, data_dir), tz=time_zone)
 
 
 BUSIEST_SLOTS_SQL = f"""
@@ -46,9 +46,9 @@ FROM (SELECT tenant_id, location, {_SLOT}, avg(avg_occupancy) AS mean_occupancy,
 QUALIFY position <= 5"""
 
 
-def quiet_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def quiet_slots(spark: SparkSession, data_dir: str, time_zone: str | None = None) -> DataFrame:
     """Each zone's five emptiest open hours from Monday to Friday, as candidates for promotions."""
-    return trends.quiet_slots(*read_exports(spark, data_dir, HOURLY_METRICS, ZONES))
+    return trends.quiet_slots(*read_exports(spark, data_dir, HOURLY_METRICS, ZONES), tz=time_zone)
 
 
 QUIET_SLOTS_SQL = f"""
@@ -59,9 +59,9 @@ FROM (SELECT zone_id, {_SLOT}, avg(avg_occupancy) AS mean_occupancy, sum(total_e
 WHERE weekday <= 5 AND entries > 0 QUALIFY position <= 5"""
 
 
-def zone_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_stay_profile(spark: SparkSession, data_dir: str, time_zone: str | None = None) -> DataFrame:
     """Each zone's weekly stay time and traffic relative to occupancy: a passage, or a place to stay?"""
-    return trends.stay_profile(*_hours_and_places(spark, data_dir))
+    return trends.stay_profile(*_hours_and_places(spark, data_dir), tz=time_zone)
 
 
 ZONE_STAY_PROFILE_SQL = f"""
@@ -72,9 +72,9 @@ SELECT zone_id, {sql.week_start("hour_utc")} AS week_start, zone_name, camera_na
 FROM ({sql.PLACED_HOURS}) GROUP BY ALL"""
 
 
-def daily_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rollup_levels(spark: SparkSession, data_dir: str, time_zone: str | None = None) -> DataFrame:
     """Daily totals per camera, site and tenant, for chain-wide dashboards."""
-    return trends.daily_levels(*_hours_and_places(spark, data_dir))
+    return trends.daily_levels(*_hours_and_places(spark, data_dir), tz=time_zone)
 
 
 DAILY_ROLLUP_LEVELS_SQL = " UNION ALL ".join(
@@ -91,9 +91,9 @@ FROM ({sql.PLACED_HOURS}) GROUP BY ALL"""
 )
 
 
-def week_over_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_over_week_change(spark: SparkSession, data_dir: str, time_zone: str | None = None) -> DataFrame:
     """Each zone's week against the one before, like for like despite missing hours."""
-    return trends.week_over_week(HOURLY_METRICS.read_export(spark, data_dir))
+    return trends.week_over_week(HOURLY_METRICS.read_export(spark, data_dir), tz=time_zone)
 
 
 WEEK_OVER_WEEK_CHANGE_SQL = f"""
@@ -106,9 +106,9 @@ FROM (SELECT a.zone_id, {sql.week_start("a.hour_utc")} AS week_start, count(*) A
       GROUP BY ALL)"""
 
 
-def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_anomalies(spark: SparkSession, data_dir: str, time_zone: str | None = None) -> DataFrame:
     """Hours whose traffic is far from what is usual for that zone and time of day."""
-    return trends.anomalies(HOURLY_METRICS.read_export(spark, data_dir))
+    return trends.anomalies(HOURLY_METRICS.read_export(spark, data_dir), tz=time_zone)
 
 
 HOURLY_ANOMALIES_SQL = f"""
