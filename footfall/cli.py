@@ -21,6 +21,7 @@ from footfall.sources.warehouse import Warehouse
 from footfall.streaming import feeds
 from footfall.streaming.aggregates import HourlyOccupancy, MinuteDwell, MinuteStats, TrailingDwell
 from footfall.streaming.alerts import ThresholdAlerts
+from footfall.streaming.backlog import unread_batches
 from footfall.streaming.events import DetectionIngest, EventDedup
 from footfall.streaming.footage import CameraOutages, CaptureIngest, QueuedTransitions, ZoneTransitions
 from footfall.streaming.ghosts import GhostExpiries
@@ -167,7 +168,13 @@ def repair_events(warehouse: Warehouse, options: Options) -> None:
 
 def archive(warehouse: Warehouse, options: Options) -> None:
     """Move old events from the event table to the archive, without changing later rollups and snapshots."""
-    retention.archive_events(warehouse, options.before)
+    retention.archive_events(warehouse, options.before, [FOLLOWERS[name].name for name in options.retired])
+
+
+def backlog(warehouse: Warehouse, options: Options) -> None:
+    """Show how many batches of the event table each follower has yet to finish."""
+    for follower, unread in unread_batches(warehouse).items():
+        print(f"{follower.replace('_', '-')}: {len(unread)}")
 
 
 def stream(warehouse: Warehouse, options: Options) -> None:
@@ -290,7 +297,10 @@ def _add_batch_commands(commands) -> None:
 
     add(lay_out)
     add(repair_events).add_argument("--now", type=clock.instant, help="default: the current time")
-    add(archive).add_argument("--before", type=clock.instant, required=True, help="a time in the first hour to keep")
+    command = add(archive)
+    command.add_argument("--before", type=clock.instant, required=True, help="a time in the first hour to keep")
+    command.add_argument("--retired", nargs="+", choices=FOLLOWERS, default=[], help="followers not to wait for")
+    add(backlog)
 
 
 def _add_stream_commands(commands) -> None:

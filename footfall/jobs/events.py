@@ -21,6 +21,7 @@ from footfall.sources.tables import (
     UNREPAIRABLE_EVENTS,
     ZONE_EVENTS,
     ZONES,
+    standing,
 )
 from footfall.sources.warehouse import EXPORT_BATCH, Warehouse, number_of, numbered
 
@@ -172,11 +173,12 @@ def archived_until(warehouse: Warehouse) -> int:
 
 def events_during(warehouse: Warehouse, period: clock.Period) -> DataFrame:
     """All events of a period. The archive is needed, and read, only if that begins before the cut-off."""
-    events = warehouse.read_during(ZONE_EVENTS, [period])
     if period[0] >= archived_until(warehouse):
-        return events
+        return warehouse.read_during(ZONE_EVENTS, [period])
     warehouse.folder.require(ARCHIVED_EVENTS.name)
-    return events.union(warehouse.read_during(ARCHIVED_EVENTS, [period]))
+    # An archived event can be taken back by a row that is still in the event table.
+    kept, archived = (warehouse.read_during(table.unmerged(), [period]) for table in (ZONE_EVENTS, ARCHIVED_EVENTS))
+    return standing(kept.union(archived))
 
 
 def recent_events(warehouse: Warehouse, start: datetime) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from footfall.functions import clock
@@ -10,29 +12,46 @@ from footfall.operators import live
 from footfall.operators.alerts import ALERT_TIMEOUT
 from footfall.sources.tables import ARCHIVED_EVENTS, CARRIED_EVENTS, ZONE_EVENTS, ZONES
 from footfall.sources.warehouse import Warehouse
+from footfall.streaming.backlog import unread_batches
 from footfall.streaming.totals import EventTotals
 
+_log = logging.getLogger(__name__)
 
-def archive_events(warehouse: Warehouse, cut_off: datetime | str) -> None:
+
+def archive_events(warehouse: Warehouse, cut_off: datetime | str, retired: Collection[str] = ()) -> None:
     """Move the events from before the hour that holds ``cut_off`` into the archive.
 
     First the running totals take them in, for the rollups, and what snapshots need of the last of them is noted.
     Then their folders are moved one by one, so at every moment each event is in exactly one of the two tables, and a
-    run that was stopped can simply be repeated. Other jobs that follow the event table should have caught up before.
+    run that was stopped can simply be repeated.
+
+    Followers do not look into the archive, so a batch that one of them has not finished stays for a later run, like
+    any that arrives late. Those named as ``retired`` are not waited for.
     """
     lay_out_by_hour(warehouse)
     folder = warehouse.folder
     cut_off = clock.from_micros(max(clock.micros(clock.hour_of(cut_off)), archived_until(warehouse)))
     # These are listed before the totals catch up, so that none can move without being counted.
     held = [path.split("/", 2)[1:] for path in folder.matching(f"{ZONE_EVENTS.name}/batch=*/event_date=*/event_hour=*")]
+    old = [(batch, hour) for batch, hour in held if ZONE_EVENTS.period(hour)[0] < clock.micros(cut_off)]
     EventTotals(warehouse).catch_up()
+    awaited = _awaited(warehouse, {batch for batch, _ in old}, retired)
     _carry_over(warehouse, cut_off)
-    for batch, hour in held:
-        if ZONE_EVENTS.period(hour)[0] < clock.micros(cut_off):
+    for batch, hour in old:
+        if batch not in awaited:
             folder.move(f"{ZONE_EVENTS.name}/{batch}/{hour}", f"{ARCHIVED_EVENTS.name}/{hour}/{batch}")
     _archive_receipts(warehouse)
 
 
+def _awaited(warehouse: Warehouse, batches: set[str], retired: Collection[str]) -> set[str]:
+    awaited = set()
+    for follower, unread in unread_batches(warehouse, batches).items():
+        if unread and follower not in retired:
+            _log.warning("%d batches stay in the event table until %s has read them", len(unread), follower)
+            awaited.update(unread)
+    return awaited
+
+
 def _carry_over(warehouse: Warehouse, cut_off: datetime) -> None:
     reach = max(live.longest_timeout(warehouse.read(ZONES)), ALERT_TIMEOUT)
     leaving = recent_events(warehouse, clock.before(cut_off, reach)).where(f"ts < {clock.literal(cut_off)}")

@@ -93,9 +93,13 @@ class Folder:
         """The few values that were noted in a folder, if any."""
         if relative is None or not self.exists(f"{relative}/{_NOTES}"):
             return {}
-        stream = self._files.open(self._hadoop(f"{relative}/{_NOTES}"))
+        return json.loads(self.read(f"{relative}/{_NOTES}"))
+
+    def read(self, relative: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._hadoop(relative))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -91,6 +91,10 @@ class Table:
         """Another table like this one."""
         return replace(self, name=name, **changes)
 
+    def unmerged(self) -> Table:
+        """This table with its rows as they were written."""
+        return replace(self, merge=lambda rows: rows)
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a file or folder that holds this table's columns."""
         return prepare(spark).read.schema(self.schema).format(self.format).load(path)

@@ -25,6 +25,19 @@ from footfall.session import cached, concurrently
 from footfall.sources.tables import ZONE_EVENTS, Table
 from footfall.sources.warehouse import EXPORT_BATCH, Warehouse, number_of, numbered
 
+# A job that has begun to follow the event table has an empty folder of this name in its home.
+FOLLOWER_MARK = "follows_events"
+
+
+def home_of(name: str) -> str:
+    """The folder in which a job keeps its progress."""
+    return f"_streams/{name}"
+
+
+def checkpoint_of(name: str) -> str:
+    """The part of a job's home that is Spark's."""
+    return f"{home_of(name)}/checkpoint"
+
 
 class Batch(ExitStack):
     """What one micro-batch writes. If that is anything, it must include all that the job wants to recall later."""
@@ -95,13 +108,13 @@ class _Job(ABC):
 
     @property
     def _home(self) -> str:
-        return f"_streams/{self.name}"
+        return home_of(self.name)
 
     def _last_batch(self) -> str | None:
         return self.warehouse.folder.last(f"{self._home}/batch=*")
 
     def _query(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        folder, checkpoint = self.warehouse.folder, f"{self._home}/checkpoint"
+        folder, checkpoint = self.warehouse.folder, checkpoint_of(self.name)
         if self._last_batch() and not folder.exists(checkpoint):
             raise RuntimeError(f"{folder.path(checkpoint)} is gone, so new batches would pass for ones already done")
         if self.is_timed:
@@ -163,6 +176,7 @@ class Follower(_Job):
 
     def stream(self) -> DataFrame:
         """The events with ``weight`` 1, or -1 where one is taken back, and whether each ``is_history``, as exported."""
+        self.warehouse.folder.make(f"{self._home}/{FOLLOWER_MARK}")
         reader = self.warehouse.spark.readStream.schema(ZONE_EVENTS.schema).option("recursiveFileLookup", "true")
         written = reader.parquet(self.warehouse.folder.make(ZONE_EVENTS.name))
         is_copy = f"contains(_metadata.file_path, '/batch={EXPORT_BATCH}/')"
