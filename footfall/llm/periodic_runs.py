@@ -7,6 +7,7 @@ of them are found, whatever their period, by one pass of :mod:`footfall.llm.suff
 
 from __future__ import annotations
 
+import re
 from collections.abc import Hashable, Sequence
 from itertools import compress
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from footfall.llm.suffix_automaton import first_squares
 MIN_RUN_WORDS = 12
 
 _RESULT = "runs array<struct<start: long, length: long, period: long>>, collapsed_text string"
+_WORD_AND_BLANKS_BEFORE = re.compile(rb"\s*\S+")
 
 
 class Run(NamedTuple):
@@ -29,7 +31,7 @@ class Run(NamedTuple):
     period: int
 
 
-def collapse_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def collapse_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, keep_layout: bool = False) -> DataFrame:
     """Add each whole text's ``runs`` of ``min_words`` or more, by start and then period, and its ``collapsed_text``.
 
     Words lie between ASCII blanks and are compared exactly. The collapsed text has single spaces between its words,
@@ -37,12 +39,16 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     collapses to the empty text. A very long text takes some 400 bytes a word in the task that has it. Rows are handled
     one by one and never shuffled, so repeats, null ids and empty tables come back as they are. Input columns named
     ``runs`` or ``collapsed_text`` are replaced.
+
+    With ``keep_layout`` only the dropped words go, each with the blanks before it. Line breaks and indentation stay,
+    and a text without runs comes back unchanged, except that null becomes empty.
     """
 
     def collapse(text: str | None) -> tuple[list[Run], bytes]:
-        words = (text or "").encode().split()
+        data = (text or "").encode()
+        words = data.split()
         runs = find_runs(words, min_words)
-        return runs, b" ".join(first_periods(words, runs))
+        return runs, _cut_out(data, runs) if keep_layout else b" ".join(first_periods(words, runs))
 
     return map_texts(docs, "text", _RESULT, collapse)
 
@@ -65,3 +71,8 @@ def first_periods(words: Sequence, runs: Sequence[Run]) -> list:
     for start, length, period in runs:
         kept[start + period : start + length] = bytes(length - period)
     return list(compress(words, kept))
+
+
+def _cut_out(data: bytes, runs: Sequence[Run]) -> bytes:
+    body = data.rstrip()
+    return b"".join(first_periods(_WORD_AND_BLANKS_BEFORE.findall(body), runs)) + data[len(body) :]

@@ -79,3 +79,11 @@ def test_documents_get_their_runs_and_lose_the_repeats(spark, with_rows):
     listed = "transform(runs, run -> array(run.start, run.length, run.period))"
     assert rows(found, "doc_id", listed, "collapsed_text") == ordered(expected)
     assert set(CLASHING) < set(found.columns)
+
+
+def test_the_layout_around_a_run_can_be_kept(spark):
+    looping = (1, "  Título\n\n- first\n" + "buy  now\t" * 6 + "buy now\r\n\n    indented end\n")
+    plain = [*odd_rows(), (2, "word" + " " * 300_000)]
+    found = collapse_runs(documents(spark, [looping, *plain]), keep_layout=True)
+    expected = [(1, "  Título\n\n- first\nbuy  now\r\n\n    indented end\n"), *((n, text or "") for n, text in plain)]
+    assert rows(found, "doc_id", "collapsed_text") == ordered(expected)
