@@ -5,12 +5,15 @@ negatives come from a window below each positive's score. Components are rounded
 makes every score, and so every tie, the same on any machine and in any order of summation.
 
 The search is exact. Blocks of rows meet groups of anchors in a grid of tiles of bounded size. Each tile runs
-:mod:`footfall.llm.vertical_scan` and returns only its few best rows for each window.
+:mod:`footfall.llm.vertical_scan` and returns only its few best rows for each window. Where there are more tiles than
+cores, blocks are scanned in waves of growing size, and what one wave finds narrows the windows for the next. Ties
+aside, the rows returned for a window then grow only with the logarithm of the number of blocks.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,9 @@ TILE_ROWS = 1 << 15
 # With fewer rows than this in a block, an anchor spends more time preparing its scan than scanning.
 MIN_BLOCK_ROWS = 1 << 12
 
+# Each wave multiplies the number of blocks that have been scanned by this.
+WAVE_GROWTH = 8
+
 _ANY_SCORE = f"array(struct(0 AS place, {-(2**63)}L AS low, {2**63 - 1}L AS high))"
 _HITS = pa.schema(dict(anchor_id=pa.int64(), place=pa.int32(), vec_id=pa.int64(), score=pa.int64()))
 
@@ -89,31 +95,62 @@ class _Grid:
     def __init__(self, rows: DataFrame, tile_rows: int):
         prepare_workers(rows.sparkSession)
         n_rows, n_anchors = rows.selectExpr("count(*)", "count_if(is_anchor)").first()
-        busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_BLOCK_ROWS)
-        self._blocks = max(math.ceil(n_rows / tile_rows), busy_cores, 1)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._blocks = max(math.ceil(n_rows / tile_rows), min(cores, n_rows // MIN_BLOCK_ROWS), 1)
         self._groups = max(math.ceil(n_anchors / tile_rows), 1)
+        self._waves = _waves(self._blocks, math.ceil(cores / self._groups))
         self._rows = rows.drop("is_anchor")
 
     def search(self, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
         """``anchor_id, place, rank, vec_id, score`` of the best ``count`` rows in each of the anchors' ``windows``."""
-        rows = self._dealt(self._rows, f"pmod(xxhash64(vec_id), {self._blocks})", _each_below(self._groups))
-        anchors = self._dealt(anchors, _each_below(self._blocks), f"pmod(xxhash64(anchor_id), {self._groups})")
-        hits = rows.cogroup(anchors).applyInArrow(
+        first, *others = self._waves
+        best = _ranked(self._scan(first, anchors, count, same_label), count)
+        for blocks in others:
+            known = write_down(best)
+            hits = self._scan(blocks, _narrowed(anchors, known.where(F.col("rank") == count)), count, same_label)
+            best = _ranked(hits.union(known.drop("rank")), count)
+        return best
+
+    def _scan(self, blocks: range, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
+        def dealt(members: DataFrame, block: str, group: str) -> GroupedData:
+            # Tiles are few bytes but much work, so they are not left for Spark to merge by their size.
+            placed = members.selectExpr("*", f"{block} AS block", f"{group} AS anchor_group")
+            tiled = placed.selectExpr(*members.columns, f"block * {self._groups} + anchor_group AS tile")
+            return tiled.repartition(2 * len(blocks) * self._groups, "tile").groupBy("tile")
+
+        own_block = f"pmod(xxhash64(vec_id), {self._blocks})"
+        due = self._rows.where(f"{own_block} BETWEEN {blocks[0]} AND {blocks[-1]}")
+        rows = dealt(due, own_block, _each_of(range(self._groups)))
+        anchors = dealt(anchors, _each_of(blocks), f"pmod(xxhash64(anchor_id), {self._groups})")
+        return rows.cogroup(anchors).applyInArrow(
             lambda block, group: _scan_tile(block, group, count, same_label),
             "anchor_id long, place int, vec_id long, score long",
         )
-        rank = F.row_number().over(Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id"))
-        return hits.withColumn("rank", rank).where(F.col("rank") <= count)
 
-    def _dealt(self, members: DataFrame, block: str, group: str) -> GroupedData:
-        # Tiles are few bytes but much work, so they are not left for Spark to merge by their size.
-        placed = members.selectExpr("*", f"{block} AS block", f"{group} AS anchor_group")
-        tiled = placed.selectExpr(*members.columns, f"block * {self._groups} + anchor_group AS tile")
-        return tiled.repartition(2 * self._blocks * self._groups, "tile").groupBy("tile")
+
+def _waves(blocks: int, first: int) -> list[range]:
+    """The numbers of all blocks, in runs that begin with ``first`` of them and grow."""
+    ends = [0]
+    while ends[-1] < blocks:
+        ends.append(min(WAVE_GROWTH * ends[-1] or first, blocks))
+    return [range(start, stop) for start, stop in pairwise(ends)]
+
+
+def _ranked(hits: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _narrowed(anchors: DataFrame, last_kept: DataFrame) -> DataFrame:
+    """Raise each full window's floor to its last row's score. That score stays inside, as a smaller id may have it."""
+    floors = last_kept.groupBy("anchor_id").agg(F.expr("map_from_entries(collect_list((place, score))) AS floors"))
+    raised = "struct(own.place, greatest(own.low, try_element_at(floors, own.place)) AS low, own.high)"
+    windows = F.expr(f"transform(windows, own -> {raised})")
+    return anchors.join(floors, "anchor_id", "left").withColumn("windows", windows).drop("floors")
 
 
-def _each_below(count: int) -> str:
-    return f"explode(sequence(0L, {count - 1}L))"
+def _each_of(numbers: range) -> str:
+    return f"explode(sequence({numbers[0]}L, {numbers[-1]}L))"
 
 
 def _scan_tile(rows: pa.Table, anchors: pa.Table, count: int, same_label: bool) -> pa.Table:

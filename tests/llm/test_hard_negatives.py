@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm import hard_negatives
 from footfall.llm.hard_negatives import mine
 from footfall.llm.vertical_scan import ColumnBlock
+from footfall.session import write_down
 from tests.compare import rows
 
 SCHEMA = "vec_id long, label int, embedding array<double>"
@@ -63,6 +65,23 @@ def test_tiles_of_any_size_give_the_rows_of_scoring_everything(spark, tile_rows)
     assert rows(mine(clashing, F.expr("vec_id % 3 = 0"), tile_rows=tile_rows)) == mined_by_hand(given, 3)
 
 
+def test_later_waves_return_few_rows_and_lose_none(spark, monkeypatch):
+    chance, scan, returned = np.random.default_rng(3), hard_negatives._Grid._scan, []
+    given = [(n, n % 2, chance.normal(0, 0.2, 12).tolist()) for n in range(2400)]
+
+    def counted_scan(grid, blocks, *arguments):
+        hits = write_down(scan(grid, blocks, *arguments))
+        returned.append(hits.count() / len(blocks))
+        return hits
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(hard_negatives._Grid, "_scan", counted_scan)
+    found = mine(spark.createDataFrame(given, SCHEMA), F.expr("vec_id % 75 = 0"), tile_rows=200)
+    assert rows(found) == mined_by_hand(given, 75)
+    first, _, last = returned[3:]
+    assert last < first / 4
+
+
 def test_both_ends_of_the_window_count(spark):
     given = [(n, int(n > 1), [x / 256]) for n, x in enumerate([1, 100, 96, 95, 50, 49])]
     found = mine(spark.createDataFrame(given, SCHEMA), F.expr("vec_id = 0"))
