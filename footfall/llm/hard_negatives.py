@@ -113,10 +113,11 @@ class _Grid:
 
     def _scan(self, blocks: range, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
         def dealt(members: DataFrame, block: str, group: str) -> GroupedData:
-            # Tiles are few bytes but much work, so they are not left for Spark to merge by their size.
+            # Tiles are few bytes but much work, so each gets a task of its own, which hashing would not give it.
             placed = members.selectExpr("*", f"{block} AS block", f"{group} AS anchor_group")
-            tiled = placed.selectExpr(*members.columns, f"block * {self._groups} + anchor_group AS tile")
-            return tiled.repartition(2 * len(blocks) * self._groups, "tile").groupBy("tile")
+            tile = f"int((block - {blocks[0]}) * {self._groups} + anchor_group) AS tile"
+            tiled = placed.selectExpr(*members.columns, tile)
+            return tiled.repartitionById(len(blocks) * self._groups, "tile").groupBy("tile")
 
         own_block = f"pmod(xxhash64(vec_id), {self._blocks})"
         due = self._rows.where(f"{own_block} BETWEEN {blocks[0]} AND {blocks[-1]}")
