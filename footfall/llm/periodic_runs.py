@@ -36,7 +36,7 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, keep_layout:
 
     Words lie between ASCII blanks and are compared exactly. The collapsed text has single spaces between its words,
     and lacks every word that some run holds after its first period. A null, empty or blank text has no runs and
-    collapses to the empty text. A very long text takes some 400 bytes a word in the task that has it. Rows are handled
+    collapses to the empty text. A very long text takes some 250 bytes a word in the task that has it. Rows are handled
     one by one and never shuffled, so repeats, null ids and empty tables come back as they are. Input columns named
     ``runs`` or ``collapsed_text`` are replaced.
 

@@ -8,11 +8,17 @@ average even where the links form a long chain, as they do in periodic text.
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Sequence
+from array import array
+from collections.abc import Hashable, Iterator, MutableSequence, Sequence
 
 # The state of the empty string. It is left out of the forest, where its number stands for "no node".
 _START = 0
 
+# Lists are quicker to read than packed arrays, but for more states than this their size matters more.
+_MAX_LISTED_STATES = 1 << 16
+
+_Numbers = MutableSequence[int]
+
 
 def first_squares(words: Sequence[Hashable]) -> Iterator[tuple[int, int]]:
     """``(end, period)`` of the square that each maximal repetition begins with, by rising ``end``, which is exclusive.
@@ -22,15 +28,16 @@ def first_squares(words: Sequence[Hashable]) -> Iterator[tuple[int, int]]:
     distance as their smallest period. The two are equal just when the repetition has become a square.
     """
     size = 2 * len(words) + 1
-    length, link, last_end = [0] * size, [_START] * size, [0] * size
+    zero = [0] if size <= _MAX_LISTED_STATES else array("I", [0])
+    length, link, last_end = zero * size, zero * size, zero * size
     # A splay tree runs from short suffixes on the left to long ones. Its root holds its colour and hangs from a state.
-    left, right, parent, hangs_from = [0] * size, [0] * size, [0] * size, [0] * size
+    left, right, parent, hangs_from = zero * size, zero * size, zero * size, zero * size
+    # Until a link leads to it, a prefix's state has one move, by the text's next word, and that is not stored.
     moves: list[dict | None] = [{}] + [None] * (size - 1)
     spare = len(words)
 
     for end, word in enumerate(words, 1):
         # State number ``end`` holds all words so far; the numbers after the last of those go to clones.
-        moves[end - 1][word], moves[end] = end, {}
         state = link[end - 1]
         while (target := moves[state].setdefault(word, end)) == end and state != _START:
             state = link[state]
@@ -38,7 +45,8 @@ def first_squares(words: Sequence[Hashable]) -> Iterator[tuple[int, int]]:
             target = _START
         elif length[target] > length[state] + 1:
             clone = spare = spare + 1
-            length[clone], link[clone], moves[clone] = length[state] + 1, link[target], moves[target].copy()
+            length[clone], link[clone] = length[state] + 1, link[target]
+            moves[clone] = moves[target].copy() if moves[target] else {words[target]: target + 1}
             while moves[state][word] == target:
                 moves[state][word], state = clone, link[state]
             # The clone has so far ended wherever its original has, so it joins that one's segment just above it.
@@ -46,6 +54,8 @@ def first_squares(words: Sequence[Hashable]) -> Iterator[tuple[int, int]]:
                 left[clone], parent[shorter] = shorter, clone
             left[target], parent[clone], link[target] = clone, target, clone
             target = clone
+        elif not moves[target]:
+            moves[target] = {words[target]: target + 1}
         length[end], link[end] = end, target
 
         joined, state = end, target
@@ -61,7 +71,7 @@ def first_squares(words: Sequence[Hashable]) -> Iterator[tuple[int, int]]:
         last_end[joined], hangs_from[joined] = end, _START
 
 
-def _splay(node: int, left: list[int], right: list[int], parent: list[int]) -> int:
+def _splay(node: int, left: _Numbers, right: _Numbers, parent: _Numbers) -> int:
     """Make ``node`` the root of its tree, and give the former root."""
     root = node
     while upper := parent[node]:
@@ -73,7 +83,7 @@ def _splay(node: int, left: list[int], right: list[int], parent: list[int]) -> i
     return root
 
 
-def _rotate(node: int, left: list[int], right: list[int], parent: list[int]) -> None:
+def _rotate(node: int, left: _Numbers, right: _Numbers, parent: _Numbers) -> None:
     upper = parent[node]
     top = parent[upper]
     if left[upper] == node:

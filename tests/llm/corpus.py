@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
 
@@ -72,3 +73,13 @@ def least_ids(ids: Sequence[int | None], group: Sequence[int]) -> list[int | Non
     """For each row the least id in its group that is not null."""
     least = dict(sorted(((name, own) for name, own in zip(group, ids, strict=True) if own is not None), reverse=True))
     return [least.get(name) for name in group]
+
+
+def peak_bytes(action) -> int:
+    """The most memory that Python and numpy held for an action at any one time."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -10,7 +10,7 @@ import pytest
 from footfall.llm import suffix_automaton
 from footfall.llm.periodic_runs import collapse_runs, find_runs
 from tests.compare import ordered, rows
-from tests.llm.corpus import CLASHING, documents, odd_rows, prose
+from tests.llm.corpus import CLASHING, documents, odd_rows, peak_bytes, prose
 
 
 def runs_by_hand(words, min_words: int = 12) -> list[tuple[int, int, int]]:
@@ -68,6 +68,15 @@ def test_long_chains_of_links_cost_few_rotations_a_word(monkeypatch, words):
     assert len(rotations) < 30 * len(words)
 
 
+def test_packed_states_find_the_same_runs_in_little_memory(monkeypatch):
+    monkeypatch.setattr(suffix_automaton, "_MAX_LISTED_STATES", 0)
+    chance = random.Random(1)
+    for words in (fibonacci_word(300), *(chance.choices("ab", k=length) for length in range(80))):
+        assert find_runs(words, 2) == runs_by_hand(words, 2)
+    varied = chance.choices(range(5000), k=20_000)
+    assert peak_bytes(lambda: find_runs(varied)) < 220 * len(varied)
+
+
 @pytest.mark.parametrize("with_rows", [True, False])
 def test_documents_get_their_runs_and_lose_the_repeats(spark, with_rows):
     looping = [(1, f"{prose(1, 9)}\n" + "buy  now\t" * 7 + "end"), (2, "No no " * 6), (3, "a\xa0b " * 12)] * with_rows
