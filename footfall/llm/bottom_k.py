@@ -10,12 +10,14 @@ set, and what is estimated from such sketches is exact. Sketches that are used t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm import segments
 from footfall.llm.runtime import least_hashes, map_texts
-from footfall.llm.segments import segments
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
@@ -34,9 +36,9 @@ def sketch_documents(
     """Add the ``sketch`` of each whole ``text``, or, given ``name=column`` pairs, a sketch of each of those columns.
 
     Words lie between ASCII blanks, and case does not matter. A text shorter than a shingle is one shingle. One
-    that is null, empty or blank has the empty sketch. A very long text is sketched in parts, in bounded memory. Rows
-    are handled one by one and never shuffled, so repeats, null ids and empty tables come back as they are. An input
-    column with the name of a sketch is replaced.
+    that is null, empty or blank has the empty sketch. A very long text is sketched in parts, in bounded memory even if
+    it is all one word. Rows are handled one by one and never shuffled, so repeats, null ids and empty tables come back
+    as they are. An input column with the name of a sketch is replaced.
     """
     if k < 2 or shingle_words < 1:
         raise ValueError("A sketch needs room for two hashes, and a shingle needs a word")
@@ -48,8 +50,8 @@ def sketch_documents(
 def sketch(text: str | None, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """One text's sketch, merged from those of its parts, which overlap by all but one word of a shingle."""
     least, words = np.empty(0, np.int64), np.empty(0, np.uint64)
-    for segment in segments(text or ""):
-        words = np.concatenate([words[max(0, len(words) - shingle_words + 1) :], _word_hashes(segment.casefold())])
+    for ended in _word_hashes(text or ""):
+        words = np.concatenate([words[max(0, len(words) - shingle_words + 1) :], ended])
         if len(words) >= shingle_words:
             least = _least_distinct(np.concatenate([least, _shingle_hashes(words, shingle_words)]), k)
     return least if len(least) or not len(words) else _shingle_hashes(words, len(words))
@@ -109,15 +111,29 @@ def _share_in_both(among: Column | str, a: Column | str, b: Column | str, k: int
     return F.coalesce(share, F.when(F.array_size(among) == 0, 1.0))
 
 
-def _word_hashes(text: str) -> np.ndarray:
-    """For each word, the sum of a pseudo-random number for each of its bytes at its place: tabulation hashing."""
-    data = np.frombuffer(f" {text} ".encode(), np.uint8)
-    in_word = _IN_WORD.take(data)
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-    letters, lengths = data[in_word], edges[1::2] - edges[::2]
-    starts = lengths.cumsum() - lengths
-    places = np.arange(1, len(letters) + 1) - starts.repeat(lengths)
-    return np.add.reduceat(_mixed((places << 8 | letters).view(np.uint64) * _GOLDEN), starts)
+def _word_hashes(text: str) -> Iterator[np.ndarray]:
+    """For each part of a text, the hashes of the words that end in it.
+
+    A word's hash is the sum of a pseudo-random number for each of its bytes at its place: tabulation hashing. So a part
+    may end within a word, whose sum and length so far are carried into the next.
+    """
+    begun_hash = begun_bytes = 0
+    for start in range(0, len(text), segments.SEGMENT_CHARS):
+        stop = start + segments.SEGMENT_CHARS
+        data = np.frombuffer(f" {text[start:stop].casefold()} ".encode(), np.uint8)
+        in_word = _IN_WORD.take(data)
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        letters, lengths = data[in_word], edges[1::2] - edges[::2]
+        starts = lengths.cumsum() - lengths
+        places = np.arange(1, len(letters) + 1) - starts.repeat(lengths)
+        if begun_bytes:
+            places[: lengths[0]] += begun_bytes
+        hashes = np.add.reduceat(_mixed((places << 8 | letters).view(np.uint64) * _GOLDEN), starts)
+        if begun_bytes:
+            hashes[:1] += begun_hash
+        is_cut = stop < len(text) and in_word[-2] and not text[stop].encode().isspace()
+        begun_hash, begun_bytes = (hashes[-1], places[-1]) if is_cut else (0, 0)
+        yield hashes[:-1] if is_cut else hashes
 
 
 def _shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
