@@ -13,7 +13,8 @@ aside, the rows returned for a window then grow only with the logarithm of the n
 from __future__ import annotations
 
 import math
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,9 @@ def mine(
     of its own, ends included, ranked from 1. A positive that has none, as any with a score below zero, gives no row.
 
     A row takes no part if its id, label, vector or any component is null, if a component is not finite, or if the
-    vector is so long that its score with itself would not fit in a long. A shorter vector is filled up with zeros. Of
-    rows with one id, the least by vector and label counts. Other columns are ignored; an empty table gives no rows.
+    vector is so long that its score with itself would not fit in a long. A shorter vector counts as filled up with
+    zeros, and one with very many components costs only its own memory. Of rows with one id, the least by vector and
+    label counts. Other columns are ignored; an empty table gives no rows.
     """
     low, high = window_percent
     if not 0 <= low <= high <= 100 or min(positives, negatives, tile_rows) < 1:
@@ -155,21 +157,31 @@ def _each_of(numbers: range) -> str:
 
 
 def _scan_tile(rows: pa.Table, anchors: pa.Table, count: int, same_label: bool) -> pa.Table:
-    if not (len(rows) and len(anchors)):
-        return _HITS.empty_table()
-    rows = rows.sort_by("vec_id")
-    both = {name: pa.chunked_array(rows[name].chunks + anchors[f"own_{name}"].chunks) for name in ("label", "vector")}
-    labels, anchor_labels = np.split(both["label"].combine_chunks().dictionary_encode().indices.to_numpy(), [len(rows)])
-    vectors, anchor_vectors = np.split(_matrix(both["vector"]), [len(rows)])
-    ids, block, hits = rows["vec_id"].to_numpy(), ColumnBlock(vectors, anchor_vectors), []
+    """Vectors of very different sizes are scanned apart, so that none is filled up to more than twice its own."""
+    parts = product(_by_size(rows.sort_by("vec_id"), "vector"), _by_size(anchors, "own_vector"))
+    hits = [hit for part in parts for hit in _scan_part(*part, count, same_label)]
+    return pa.Table.from_struct_array(pa.array(hits, pa.struct(_HITS)))
+
+
+def _by_size(members: pa.Table, vector: str) -> list[pa.Table]:
+    _, bits = np.frexp(pc.list_value_length(members[vector]).to_numpy())
+    return [members.filter(bits == own) for own in np.unique(bits)]
+
+
+def _scan_part(rows: pa.Table, anchors: pa.Table, count: int, same_label: bool) -> Iterator[tuple]:
+    all_labels = pa.chunked_array(rows["label"].chunks + anchors["own_label"].chunks).combine_chunks()
+    labels, anchor_labels = np.split(all_labels.dictionary_encode().indices.to_numpy(), [len(rows)])
+    vectors, anchor_vectors = _matrix(rows["vector"]), _matrix(anchors["own_vector"])
+    # Dimensions that only one side has add nothing to any score.
+    vectors, anchor_vectors = vectors[:, : anchor_vectors.shape[1]], anchor_vectors[:, : vectors.shape[1]]
+    ids, block = rows["vec_id"].to_numpy(), ColumnBlock(vectors, anchor_vectors)
 
     sought = anchors.select(["anchor_id", "windows"]).to_pydict().values()
     for anchor_id, windows, label, vector in zip(*sought, anchor_labels, anchor_vectors, strict=True):
         eligible = (labels == label) & (ids != anchor_id) if same_label else labels != label
         found = block.search(vector, eligible, [(window["low"], window["high"]) for window in windows], count)
         for window, best in zip(windows, found, strict=True):
-            hits += [(anchor_id, window["place"], ids[row], score) for row, score in best]
-    return pa.Table.from_struct_array(pa.array(hits, pa.struct(_HITS)))
+            yield from ((anchor_id, window["place"], ids[row], score) for row, score in best)
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

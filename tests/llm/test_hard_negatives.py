@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from footfall.llm.hard_negatives import mine
 from footfall.llm.vertical_scan import ColumnBlock
 from footfall.session import write_down
 from tests.compare import rows
+from tests.llm.corpus import peak_bytes
 
 SCHEMA = "vec_id long, label int, embedding array<double>"
 
@@ -82,6 +84,20 @@ def test_later_waves_return_few_rows_and_lose_none(spark, monkeypatch):
     assert last < first / 4
 
 
+def test_vectors_of_very_different_sizes_are_ranked_together(spark):
+    chance = np.random.default_rng(4)
+    given = [(n, n % 3, chance.normal(0.1, 0.2, [0, 1, 3, 20, 31, 500, 9][n % 7]).tolist()) for n in range(150)]
+    assert rows(mine(spark.createDataFrame(given, SCHEMA), F.expr("vec_id % 5 = 0"))) == mined_by_hand(given, 5)
+
+
+def test_one_huge_vector_does_not_widen_the_others_of_its_tile():
+    block = pa.table(dict(vec_id=range(501), label=[0] * 501, vector=[[1] * 20_000, *([n, 1] for n in range(500))]))
+    anchors = block.slice(0, 1).rename_columns(["anchor_id", "own_label", "own_vector"])
+    anchors, hits = anchors.append_column("windows", pa.array([[dict(place=0, low=0, high=10**6)]])), []
+    assert peak_bytes(lambda: hits.extend(hard_negatives._scan_tile(block, anchors, 1, True).to_pylist())) < 8_000_000
+    assert hits == [dict(anchor_id=0, place=0, vec_id=500, score=500)]
+
+
 def test_both_ends_of_the_window_count(spark):
     given = [(n, int(n > 1), [x / 256]) for n, x in enumerate([1, 100, 96, 95, 50, 49])]
     found = mine(spark.createDataFrame(given, SCHEMA), F.expr("vec_id = 0"))
