@@ -192,7 +192,7 @@ def stream(warehouse: Warehouse, options: Options) -> None:
         if options.final:
             job.finish(rows)
     else:
-        job.run(rows, options.every)
+        job.run(rows, options.every, options.retries)
 
 
 def follow(warehouse: Warehouse, options: Options) -> None:
@@ -203,7 +203,7 @@ def follow(warehouse: Warehouse, options: Options) -> None:
         if options.final:
             job.finish()
     else:
-        job.run(options.every)
+        job.run(options.every, options.retries)
 
 
 def _follower(job: type[Follower], warehouse: Warehouse, options: Options) -> Follower:
@@ -330,6 +330,7 @@ def _add_follow_commands(commands) -> None:
 
 def _add_trigger_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--every", type=_seconds, help="seconds between batches")
+    command.add_argument("--retries", type=int, default=10, help="restarts of a failing query; default: %(default)s")
     command.add_argument("--once", action="store_true", help="handle what has arrived and stop")
     command.add_argument("--final", action="store_true", help="with --once: nothing more will arrive, so wait for none")
 

@@ -181,6 +181,14 @@ def events_during(warehouse: Warehouse, period: clock.Period) -> DataFrame:
     return standing(kept.union(archived))
 
 
+def archived_ledger(warehouse: Warehouse) -> DataFrame | None:
+    """The archived rows that no export holds, with ``weight`` 1 or -1. None if archiving has never run."""
+    if archived_until(warehouse) == clock.EARLIEST:
+        return None
+    warehouse.folder.require(ARCHIVED_EVENTS.name)
+    return warehouse.read_written(ARCHIVED_EVENTS.unmerged(), where=f"batch != '{EXPORT_BATCH}'").fillna(1, "weight")
+
+
 def recent_events(warehouse: Warehouse, start: datetime) -> DataFrame:
     """What live figures need of the events from ``start`` on, also if some of those have been archived."""
     events = read_events(warehouse, start).select(*CARRIED_EVENTS.columns)

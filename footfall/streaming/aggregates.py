@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
+from footfall.jobs.events import archived_ledger
 from footfall.operators import hourly, live, minutes
 from footfall.operators.alerts import CHECK_PERIOD
 from footfall.operators.ordered import BEFORE_HERE, over
@@ -94,6 +95,10 @@ LEVEL_CHANGES = Table(
 class _Aggregate(Follower):
     trigger_period = timedelta(minutes=1)
 
+    def opening_rows(self) -> DataFrame | None:
+        """What was archived before the job first started. From then on, archiving waits until it has read a batch."""
+        return archived_ledger(self.warehouse)
+
 
 class MinuteStats(_Aggregate):
     """Keep the number of events and their mean time per tenant, camera, zone and minute."""

@@ -31,7 +31,7 @@ class GhostExpiries(TimedFollower):
     """Append a notice when a track that entered a zone has been silent for the zone's ghost timeout.
 
     A track is in the state while a timeout of its is pending, and otherwise only until the clock has passed its last
-    event. The timeouts are those that the zones had when the job was started.
+    event. An enter gets the timeout that its zone has when the job takes it in, and keeps that.
     """
 
     name = "ghost_expiries"
@@ -39,7 +39,7 @@ class GhostExpiries(TimedFollower):
 
     def stream(self) -> DataFrame:
         events = super().stream()
-        tracked = with_timeout(events, self.warehouse.read(ZONES)).where("timeout_us > 0")
+        tracked = with_timeout(events, self.current(ZONES)).where("timeout_us > 0")
         expired_us = "IF(event = 'enter', unix_micros(ts) + timeout_us, unix_micros(ts))"
         event = f"array(coalesce(track_id, 0), unix_micros(ts), id, {expired_us}, weight) AS event"
         packed = tracked.selectExpr("zone_id", f"track_id div {TRACKS_PER_KEY} AS tracks", event)

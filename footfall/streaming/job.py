@@ -11,7 +11,7 @@ a folder for each batch id, holding its output and what it carries over, and a b
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import datetime, timedelta
 from functools import partial
@@ -24,10 +24,14 @@ from footfall.functions import clock
 from footfall.session import cached, concurrently
 from footfall.sources.tables import ZONE_EVENTS, Table
 from footfall.sources.warehouse import EXPORT_BATCH, Warehouse, number_of, numbered
+from footfall.streaming.restarts import Service, keep_running
 
 # A job that has begun to follow the event table has an empty folder of this name in its home.
 FOLLOWER_MARK = "follows_events"
 
+# The number of the batch that comes before Spark's first.
+_OPENING_BATCH = -1
+
 
 def home_of(name: str) -> str:
     """The folder in which a job keeps its progress."""
@@ -39,6 +43,10 @@ def checkpoint_of(name: str) -> str:
     return f"{home_of(name)}/checkpoint"
 
 
+class OutdatedPlan(Exception):
+    """Ends a query whose plan holds a table that has since been replaced, so that it is planned anew."""
+
+
 class Batch(ExitStack):
     """What one micro-batch writes. If that is anything, it must include all that the job wants to recall later."""
 
@@ -66,17 +74,30 @@ class _Job(ABC):
 
     def __init__(self, warehouse: Warehouse, followers: Sequence[Follower] = ()):
         self.warehouse, self.followers = warehouse, followers
-        self.is_live = self.has_ended = False
+        self.is_live = self.has_ended = self._is_outdated = False
+        self._planned_with: dict[Table, str | None] = {}
 
     @abstractmethod
     def step(self, batch: Batch, rows: DataFrame) -> None:
         """Declare what some new rows lead to. Whatever it writes by itself must be safe to write twice."""
 
+    def opening_rows(self) -> DataFrame | None:
+        """Rows that a new job must take in before its stream, which will never deliver them."""
+        return None
+
     def recall(self, table: Table) -> DataFrame:
         """The rows that the last batch carried over."""
         spark, last = self.warehouse.spark, self._last_batch()
         return table.read(spark, self.warehouse.folder.path(f"{last}/{table.name}")) if last else table.empty(spark)
 
+    def current(self, table: Table) -> DataFrame:
+        """A table with editions, for joining to the stream itself, where Spark lists its files only once.
+
+        A running job notices a new edition before its next batch, and starts again to run that batch with it.
+        """
+        self._planned_with[table], self._is_outdated = self.warehouse.location(table), False
+        return self.warehouse.read(table)
+
     def reached(self) -> datetime | None:
         """How far the input's own time has come, if it tells the followers more than the events made from it."""
         return None
@@ -91,6 +112,7 @@ class _Job(ABC):
             # Spark insists that a repeated batch passes through its keyed state again.
             rows.write.format("noop").mode("append").save()
         else:
+            self._require_current_plan()
             with Batch(number, folder.notes(last)) as batch:
                 self.step(batch, rows)
                 if not batch.tables:
@@ -113,10 +135,18 @@ class _Job(ABC):
     def _last_batch(self) -> str | None:
         return self.warehouse.folder.last(f"{self._home}/batch=*")
 
+    def _require_current_plan(self) -> None:
+        if self.is_live and any(self.warehouse.location(table) != used for table, used in self._planned_with.items()):
+            self._is_outdated = True
+            raise OutdatedPlan(self.name)
+
     def _query(self, stream: DataFrame, **trigger) -> StreamingQuery:
         folder, checkpoint = self.warehouse.folder, checkpoint_of(self.name)
-        if self._last_batch() and not folder.exists(checkpoint):
-            raise RuntimeError(f"{folder.path(checkpoint)} is gone, so new batches would pass for ones already done")
+        if not folder.exists(checkpoint):
+            if number_of(self._last_batch()) > _OPENING_BATCH:
+                raise RuntimeError(f"{folder.path(checkpoint)} is gone, so new batches would pass for finished ones")
+            if (earlier := self.opening_rows()) is not None:
+                self.process(earlier, _OPENING_BATCH)
         if self.is_timed:
             stream = stream.unionByName(self.heartbeat().where("value < 0").select(), allowMissingColumns=True)
         writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process).trigger(**trigger)
@@ -132,20 +162,12 @@ class _Job(ABC):
             self._catch_up(stream)
         concurrently(self.warehouse.spark, [job.finish for job in self.followers])
 
-    def _start(self, stream: DataFrame, every: timedelta | None, running: ExitStack) -> list[StreamingQuery]:
-        query = self._query(stream, processingTime=f"{clock.micros(every or self.trigger_period) // 1000} milliseconds")
-        running.callback(query.stop)
-        queries = [query]
-        for job in self.followers:
-            job.is_live = True
-            queries += job._start(job.stream(), None, running)
-        return queries
-
-    def _run(self, stream: DataFrame, every: timedelta | None) -> None:
-        with ExitStack() as running:
-            queries = self._start(stream, every, running)
-            while not any(query.awaitTermination(1) for query in queries):
-                pass
+    def _services(self, stream: Callable[[], DataFrame], every: timedelta | None, retries: int) -> list[Service]:
+        self.is_live = True
+        period = f"{clock.micros(every or self.trigger_period) // 1000} milliseconds"
+        start = partial(self._query, processingTime=period)
+        own = Service(self.name, lambda: start(stream()), lambda: self._is_outdated, retries)
+        return [own, *(service for job in self.followers for service in job._services(job.stream, None, retries))]
 
 
 class StreamJob(_Job):
@@ -154,10 +176,12 @@ class StreamJob(_Job):
     Its ``followers`` are started and stopped with it, as queries of their own.
     """
 
-    def run(self, stream: DataFrame, every: timedelta | None = None) -> None:
-        """Work, at the given period or the job's own, until one of the queries is stopped or fails."""
-        self.is_live = True
-        self._run(stream, every)
+    def run(self, stream: DataFrame, every: timedelta | None = None, retries: int = 0) -> None:
+        """Work, at the given period or the job's own, until one of the queries is stopped or fails for good.
+
+        A query that fails is first started again, on its own, up to ``retries`` times in a row.
+        """
+        keep_running(self._services(lambda: stream, every, retries))
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle everything that has arrived, a short last batch included, let the followers do so, and stop."""
@@ -190,10 +214,9 @@ class Follower(_Job):
         """The time on the wall clock while the job runs live, and otherwise the one that it was told, if any."""
         return clock.instant() if self.is_live else self.told_time
 
-    def run(self, every: timedelta | None = None) -> None:
-        """Work by the wall clock, at the given period or the job's own, until the query is stopped or fails."""
-        self.is_live = True
-        self._run(self.stream(), every)
+    def run(self, every: timedelta | None = None, retries: int = 0) -> None:
+        """Work by the wall clock, and otherwise like :meth:`StreamJob.run`."""
+        keep_running(self._services(self.stream, every, retries))
 
     def catch_up(self, now: datetime | None = None) -> None:
         """Handle all that the event table has gained, and stop."""

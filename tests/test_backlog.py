@@ -11,7 +11,8 @@ from footfall.jobs.events import events_during
 from footfall.jobs.retention import archive_events
 from footfall.jobs.rollups import roll_up_hour
 from footfall.sources.tables import ARCHIVED_EVENTS, HOURLY_METRICS, ZONE_EVENTS
-from footfall.streaming.aggregates import MINUTE_STATS, MinuteStats
+from footfall.sources.warehouse import Warehouse
+from footfall.streaming.aggregates import HOURLY_OCCUPANCY, MINUTE_STATS, HourlyOccupancy, MinuteStats
 from footfall.streaming.backlog import unread_batches
 from footfall.streaming.ghosts import GhostExpiries
 from tests.compare import rows
@@ -74,3 +75,29 @@ def test_an_archived_event_can_still_be_taken_back(warehouse):
     assert rows(events_during(warehouse, (clock.EARLIEST, clock.LATEST)), "track_id") == [(9,)]
     roll_up_hour(warehouse, at())
     assert rows(warehouse.read(HOURLY_METRICS)) == [(at(), 1, 1.0, 1, 0.0, 0)]
+
+
+def test_an_aggregate_that_starts_after_archiving_has_every_hour_at_its_true_level(warehouse):
+    disproved = event("enter", at(), 5)
+    store(warehouse, "a-1", event("enter", at(), 1), disproved, event("enter", at(hours=2), 2))
+    archive_events(warehouse, at(hours=1))
+    store(warehouse, "a-2", disproved | dict(weight=-1))
+    expected = [(at(hours=-1), 1, 1), (at(), 2, 1), (at(hours=2), 3, 1)]
+    HourlyOccupancy(warehouse).catch_up()
+    assert rows(warehouse.read(HOURLY_OCCUPANCY), "hour_utc", "end_occupancy", "total_entries") == expected
+
+    archive_events(warehouse, at(days=1))
+    HourlyOccupancy(warehouse).catch_up()
+    assert rows(warehouse.read(HOURLY_OCCUPANCY), "hour_utc", "end_occupancy", "total_entries") == expected
+
+
+def test_the_archive_counts_once_if_the_first_start_fails_and_no_event_is_left_in_the_table(stocked, monkeypatch):
+    warehouse = stocked(zones=[zone()])
+    store(warehouse, "a-1", event("enter", at(), 1), event("exit", at(days=1), 1))
+    archive_events(warehouse, at(days=2))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Warehouse, "publish", lambda *_: 1 / 0)
+        MinuteStats(warehouse).catch_up()
+    for _ in range(2):
+        MinuteStats(warehouse).catch_up()
+        assert rows(warehouse.read(MINUTE_STATS), "bucket", "events") == [(at(), 1), (at(days=1), 1)]
