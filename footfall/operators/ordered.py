@@ -18,6 +18,7 @@ from footfall.session import materialize, reused
 
 EVENT_SLICE_SECONDS = "spark.footfall.eventSliceSeconds"
 FOOTAGE_SLICE_SECONDS = "spark.footfall.footageSliceSeconds"
+ID_BLOCK_BITS = "spark.footfall.idBlockBits"
 
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -33,6 +34,11 @@ def footage_slice(rows: DataFrame, micros: str = "unix_micros(frame_ts)") -> str
     return _slice(rows, micros, FOOTAGE_SLICE_SECONDS, 60)
 
 
+def instant_part(rows: DataFrame, time: str = "ts") -> str:
+    """An event's instant and block of ids: 2^20 ids, unless the session sets another power."""
+    return f"struct({time}, shiftright(id, {int(rows.sparkSession.conf.get(ID_BLOCK_BITS, '20'))}) AS ids)"
+
+
 def _slice(rows: DataFrame, micros: str, setting: str, default_seconds: int) -> str:
     seconds = int(rows.sparkSession.conf.get(setting, str(default_seconds)))
     return f"({micros} div {seconds * clock.SECOND}L)"
@@ -57,27 +63,30 @@ def with_neighbours(
     *,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    part: str | None = None,
 ) -> DataFrame:
     """Add values of the row before and after in each key's order, like ``lag`` and ``lead``.
 
     ``previous`` and ``following`` map new column names to expressions. Rows inside a slice find their
     neighbours there. Only the first and last row of each slice then meet in one lane per key.
+
+    No slice is short enough for a flood of rows with one time, such as an event's copies. Where that can happen,
+    ``part`` cuts slices into consecutive rows once more, at the price of a shuffle: only each part's ends go on.
     """
     looks = [(name, f"lag({value})", "_is_first") for name, value in (previous or {}).items()]
     looks += [(name, f"lead({value})", "_is_last") for name, value in (following or {}).items()]
-    in_slice, in_lane = over(hashed(*keys, "_slice"), order), over(hashed(*keys, "_lane"), order)
-    return (
-        _sliced(rows, keys, time_slice)
-        .selectExpr(
-            "*",
-            f"lag(false, 1, true) {in_slice} AS _is_first",
-            f"lead(false, 1, true) {in_slice} AS _is_last",
-            *(f"{look} {in_slice} AS {name}" for name, look, _ in looks),
-        )
-        .selectExpr("*", "IF(_is_first OR _is_last, NULL, _slice) AS _lane")
-        .repartition(*keys, "_lane")
-        .selectExpr(*rows.columns, *(f"IF({edge}, {look} {in_lane}, {name}) AS {name}" for name, look, edge in looks))
-    )
+    looks += [("_is_first", "lag(false, 1, true)", "_is_first"), ("_is_last", "lead(false, 1, true)", "_is_last")]
+    cuts = {"_part": part, "_slice": time_slice} if part else {"_slice": time_slice}
+    group = [*keys, *cuts]
+    in_group = over(hashed(*group), order)
+
+    found = rows.selectExpr("*", *(f"{value} AS {cut}" for cut, value in cuts.items())).repartition(*group)
+    found = found.selectExpr("*", *(f"{look} {in_group} AS {name}" for name, look, _ in looks))
+    further = [f"IF({edge}, {look} {in_group}, {name}) AS {name}" for name, look, edge in looks]
+    for cut in cuts:
+        ends_joined = found.withColumn(cut, F.expr(f"IF(_is_first OR _is_last, NULL, {cut})"))
+        found = ends_joined.repartition(*group).selectExpr(*rows.columns, *cuts, *further)
+    return found.select(*rows.columns, *(previous or {}), *(following or {}))
 
 
 def merge_runs(

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs
-from footfall.operators.ordered import event_slice, merge_runs, with_neighbours
+from footfall.operators.ordered import event_slice, instant_part, merge_runs, with_neighbours
 
 TRACK = ("track_id", "zone_id")
 EVENT_ORDER = ("ts", "id")
@@ -61,6 +61,7 @@ def _with_partners(events: DataFrame, *columns: str) -> DataFrame:
         event_slice(events),
         previous={"follows_enter": "is_enter"},
         following={"next_exit_ts": "IF(is_enter, NULL, ts)", "next_exit_dwell": "IF(is_enter, NULL, dwell_seconds)"},
+        part=instant_part(events),
     )
 
 
@@ -108,7 +109,8 @@ def last_events(events: DataFrame) -> DataFrame:
 def enters_with_next_event(events: DataFrame) -> DataFrame:
     """Every enter as ``id, zone_id, track_id, us, next_us``, the time of the track's next event of any word."""
     timed = events.selectExpr(*TRACK, "id", "unix_micros(ts) AS us", "event <=> 'enter' AS is_enter")
-    followed = with_neighbours(timed, TRACK, ("us", "id"), event_slice(events, "us"), following={"next_us": "us"})
+    time_slice, part = event_slice(events, "us"), instant_part(events, "us")
+    followed = with_neighbours(timed, TRACK, ("us", "id"), time_slice, following={"next_us": "us"}, part=part)
     return followed.where("is_enter").drop("is_enter")
 
 

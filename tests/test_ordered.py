@@ -32,6 +32,16 @@ def test_neighbours(series):
     assert_same(found, series.selectExpr("*", f"lag(v) {WHOLE_KEY} AS a", f"lead(v) {WHOLE_KEY} AS b"))
 
 
+def test_neighbours_where_instants_are_cut_by_id(series, settings):
+    settings({ordered.ID_BLOCK_BITS: 6})
+    tied = series.selectExpr("k", "IF(id % 2 = 0, id % 3 * 1000000, us) AS us", "id - 200 AS id")
+    time_slice, part = ordered.event_slice(tied, "us"), ordered.instant_part(tied, "us")
+    found = ordered.with_neighbours(
+        tied, ["k"], ["us", "id"], time_slice, previous={"a": "id"}, following={"b": "id"}, part=part
+    )
+    assert_same(found, tied.selectExpr("*", f"lag(id) {WHOLE_KEY} AS a", f"lead(id) {WHOLE_KEY} AS b"))
+
+
 def test_runs_of_equal_values(series):
     runs = ordered.merge_runs(
         series.selectExpr("*", "1L AS length"),

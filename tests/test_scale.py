@@ -7,7 +7,7 @@ import re
 import pytest
 
 from footfall.jobs.rollups import fresh_metrics
-from footfall.operators import footage, hourly, live, proximity, visits, walks
+from footfall.operators import footage, hourly, live, ordered, proximity, visits, walks
 from footfall.plans import named_queries
 from footfall.plans.defaults import ROLLUP_HOUR
 from footfall.sources.tables import TRACKS, ZONES, Table
@@ -132,6 +132,18 @@ def test_one_track_that_holds_every_row_is_spread_over_the_tasks(spark, settings
     assert max(sizes) < sum(sizes) / 4
 
 
+@pytest.mark.parametrize("operator", [visits.pair_events, visits.enters_with_next_event])
+def test_copies_of_one_event_are_spread_over_the_tasks_and_all_kept(spark, settings, operator):
+    settings({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({ordered.ID_BLOCK_BITS: 8})
+    same = ("1L AS zone_id", "1L AS track_id", "timestamp_seconds(0) AS ts", "'enter' AS event", "1D AS dwell_seconds")
+    result = operator(spark.range(60_000).selectExpr("id", *same))
+    tasks = result.selectExpr("spark_partition_id() AS task", "hash(*)").toArrow()["task"].value_counts()
+    sizes = tasks.field("counts").to_pylist()
+    assert sum(sizes) == 60_000
+    assert max(sizes) < sum(sizes) / 10
+
+
 @pytest.mark.parametrize("name", ["box_retracking", "crowd_clusters", "hotspot_regions", "queue_to_hourly_refresh"])
 def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, tiny_dir, name):
     result = QUERIES[name](spark, tiny_dir)
