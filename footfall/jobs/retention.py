@@ -25,7 +25,7 @@ def archive_events(warehouse: Warehouse, cut_off: datetime | str, retired: Colle
     Then their folders are moved one by one, so at every moment each event is in exactly one of the two tables, and a
     run that was stopped can simply be repeated.
 
-    Followers do not look into the archive, so a batch that one of them has not finished stays for a later run, like
+    Followers do not watch the archive, so a batch that one of them has not finished stays for a later run, like
     any that arrives late. Those named as ``retired`` are not waited for.
     """
     lay_out_by_hour(warehouse)
