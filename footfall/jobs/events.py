@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 
 from footfall.functions import clock, exprs
 from footfall.operators import lost_events
+from footfall.operators.ordered import with_positions
 from footfall.session import cached
 from footfall.sources.messages import parse_detections
 from footfall.sources.tables import (
@@ -35,8 +36,18 @@ _ACCEPTED = "accepted"
 _PARSED = ZONE_EVENTS.named(
     "parsed", columns=dict(**ZONE_EVENTS.columns, value="string", reason="string"), partitions={"reason": "reason"}
 )
+_PORTIONS = _PARSED.named("portions", partitions={"portion": "portion", **_PARSED.partitions})
 _WITHOUT_TIME = "/".join(f"{level}=__HIVE_DEFAULT_PARTITION__" for level in ZONE_EVENTS.subfolders)
 
+_RECEIPT_FIGURES = (
+    f"count_if(reason = '{_ACCEPTED}') AS accepted",
+    f"count_if(reason != '{_ACCEPTED}') AS refused",
+    "min(seq) AS first_seq",
+    "max(seq) AS last_seq",
+    "min(unix_micros(ts)) AS first_us",
+    "max(unix_micros(ts)) AS last_us",
+)
+
 _log = logging.getLogger(__name__)
 
 
@@ -54,6 +65,9 @@ class Receipt(NamedTuple):
     def period(self) -> clock.Period:
         return (self.first_us, self.last_us + 1) if self.accepted else (clock.LATEST, clock.LATEST)
 
+    def reaches_back_to(self, seq: int | None) -> bool:
+        return None not in (seq, self.first_seq) and self.first_seq <= seq
+
 
 def ingest_detections(warehouse: Warehouse, queue: DataFrame) -> DataFrame:
     """Store a queue's messages, and give its events as they are now in the table."""
@@ -73,18 +87,34 @@ def store_detections(warehouse: Warehouse, queue: DataFrame) -> Receipt:
     with folder.staging() as staged:
         parsed = f"{staged}/all"
         delivered = new = _write_parsed(_as_events(warehouse, queue), folder.path(parsed))
-        if None not in (handled, delivered.first_seq) and delivered.first_seq <= handled:
-            refused = warehouse.read(DETECTION_QUARANTINE).where(f"seq >= {delivered.first_seq}L")
-            known = _stored_like(warehouse, delivered).select("seq").union(refused.select("seq"))
-            unknown = _PARSED.read(warehouse.spark, folder.path(parsed)).join(known, "seq", "left_anti")
+        if delivered.reaches_back_to(handled):
+            unknown = _not_yet_stored(warehouse, _PARSED.read(warehouse.spark, folder.path(parsed)), delivered)
             new = _write_parsed(unknown, folder.path(parsed := f"{staged}/new"))
         if new.accepted or new.refused:
-            highest = new.last_seq if handled is None else max(handled, new.last_seq)
-            batch = numbered("queue-", number_of(previous) + 1)
-            _publish(warehouse, parsed, batch, highest_seq=highest, **new._asdict())
+            _publish(warehouse, parsed, number_of(previous) + 1, new, handled)
     return delivered
 
 
+def store_backlog(warehouse: Warehouse, queue: DataFrame, batch_size: int) -> None:
+    """Like :func:`store_detections`, as batches of ``batch_size`` messages in the order of the queue.
+
+    One write fills a folder for each batch, and those are put in place one after another. So a longer backlog means
+    more tasks, but no more Spark jobs, and only a receipt for each batch comes to the driver.
+    """
+    folder = warehouse.folder
+    previous = folder.last(_QUEUE_BATCHES)
+    handled = folder.notes(previous).get("highest_seq")
+    portions = with_positions(queue, ["seq"], "place").selectExpr("*", f"(place - 1) div {batch_size}L AS portion")
+    with cached(_as_events(warehouse, portions, "portion")) as messages, folder.staging() as staged:
+        delivered = Receipt(*messages.selectExpr(*_RECEIPT_FIGURES).first())
+        new = _not_yet_stored(warehouse, messages, delivered) if delivered.reaches_back_to(handled) else messages
+        warehouse.write_to(staged, {_PORTIONS: new})
+        receipts = sorted(new.groupBy("portion").agg(*exprs(*_RECEIPT_FIGURES)).collect())
+        for number, (portion, *figures) in enumerate(receipts, number_of(previous) + 1):
+            parsed = f"{staged}/{_PORTIONS.name}/portion={portion}"
+            handled = _publish(warehouse, parsed, number, Receipt(*figures), handled)
+
+
 def free_ids(warehouse: Warehouse, source: str) -> range:
     """The ids that a source may give its events. They lie above all that the table held when the first was given."""
 
@@ -95,14 +125,14 @@ def free_ids(warehouse: Warehouse, source: str) -> range:
     return range(*(lowest + (2**63 - lowest) // 4 * quarters for quarters in ID_QUARTERS[source]))
 
 
-def _as_events(warehouse: Warehouse, queue: DataFrame) -> DataFrame:
+def _as_events(warehouse: Warehouse, queue: DataFrame, *columns: str) -> DataFrame:
     """An id is a fixed number plus ``seq``, so ids rise with the queue in whatever order its messages are stored."""
     ids = free_ids(warehouse, "queue")
     room = len(ids) // 2
     reason = f"coalesce(reason, IF(seq >= {-room}L AND seq < {room}L, '{_ACCEPTED}', 'bad_seq'))"
     is_accepted = f"outcome = '{_ACCEPTED}'"
     return (
-        parse_detections(queue.select("seq", "value"))
+        parse_detections(queue.select("seq", "value", *columns))
         .selectExpr("*", f"{reason} AS outcome")
         .selectExpr(
             "seq",
@@ -112,33 +142,38 @@ def _as_events(warehouse: Warehouse, queue: DataFrame) -> DataFrame:
             "NULL AS weight",
             f"IF({is_accepted}, NULL, value) AS value",
             "outcome AS reason",
+            *columns,
         )
     )
 
 
 def _write_parsed(messages: DataFrame, path: str) -> Receipt:
     observation = Observation()
-    figures = exprs(
-        f"count_if(reason = '{_ACCEPTED}') AS accepted",
-        f"count_if(reason != '{_ACCEPTED}') AS refused",
-        "min(seq) AS first_seq",
-        "max(seq) AS last_seq",
-        "min(unix_micros(ts)) AS first_us",
-        "max(unix_micros(ts)) AS last_us",
-    )
-    _PARSED.writer(messages, observation, *figures).save(path)
+    _PARSED.writer(messages, observation, *exprs(*_RECEIPT_FIGURES)).save(path)
     return Receipt(**observation.get)
 
 
-def _publish(warehouse: Warehouse, parsed: str, batch: str, **receipt: int | None) -> None:
-    """The events go first, with the receipt. A run that stops after them is then seen to reach back when repeated."""
-    folder = warehouse.folder
-    folder.note(f"{parsed}/reason={_ACCEPTED}", receipt)
+def _publish(warehouse: Warehouse, parsed: str, number: int, receipt: Receipt, handled: int | None) -> int:
+    """Put a written batch in place, and give the highest position that has then been handled.
+
+    The events go first, with the receipt. A run that stops after them is then seen to reach back when repeated.
+    """
+    folder, batch = warehouse.folder, numbered("queue-", number)
+    highest = receipt.last_seq if handled is None else max(handled, receipt.last_seq)
+    notes = dict(highest_seq=highest, **receipt._asdict())
+    folder.note(f"{parsed}/reason={_ACCEPTED}", notes)
     folder.move(f"{parsed}/reason={_ACCEPTED}", f"{ZONE_EVENTS.name}/batch={batch}")
     for refused in folder.matching(f"{parsed}/reason=*"):
         reason = refused.removeprefix(f"{parsed}/")
         folder.move(f"{refused}/{_WITHOUT_TIME}", f"{DETECTION_QUARANTINE.name}/{reason}/batch={batch}")
-    _log.info("Stored %s: %s", batch, receipt)
+    _log.info("Stored %s: %s", batch, notes)
+    return highest
+
+
+def _not_yet_stored(warehouse: Warehouse, messages: DataFrame, receipt: Receipt) -> DataFrame:
+    refused = warehouse.read(DETECTION_QUARANTINE).where(f"seq >= {receipt.first_seq}L")
+    known = _stored_like(warehouse, receipt).select("seq").union(refused.select("seq"))
+    return messages.join(known, "seq", "left_anti")
 
 
 def _stored_like(warehouse: Warehouse, receipt: Receipt) -> DataFrame:

@@ -33,6 +33,8 @@ PLAN_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A megabyte of these narrow rows is a lot of sorting, so small batches are spread more thinly.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A follower that catches up looks up thousands of files, and would otherwise start a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 # What a session made here starts from.

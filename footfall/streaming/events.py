@@ -7,10 +7,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from footfall.jobs.events import store_detections
+from footfall.jobs.events import store_backlog, store_detections
 from footfall.operators.health import EVENT_IDENTITY, first_deliveries
-from footfall.operators.ordered import with_positions
-from footfall.sources.tables import DETECTIONS_RAW, EVENT_COLUMNS, QUEUE_COLUMNS, ZONE_EVENTS, Table, by_hour
+from footfall.sources.tables import EVENT_COLUMNS, QUEUE_COLUMNS, ZONE_EVENTS, Table, by_hour
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.job import Batch, Follower, StreamJob
 
@@ -21,7 +20,7 @@ class DetectionIngest(StreamJob):
     """Move a queue's messages into the event table, each once, and quarantine the bad ones.
 
     With a ``batch_size``, what has arrived is stored so many messages at a time, in the order of the queue, even if it
-    is all one file. Followers see each portion as soon as it is stored.
+    is all one file. The portions are written together, and followers see each as soon as it is put in place.
     """
 
     name = "detection_ingest"
@@ -34,16 +33,11 @@ class DetectionIngest(StreamJob):
         self.batch_size = batch_size
 
     def step(self, batch: Batch, rows: DataFrame) -> None:
-        queue, folder = rows.select(*QUEUE_COLUMNS), self.warehouse.folder
-        if self.batch_size is None or (count := queue.count()) <= self.batch_size:
+        queue = rows.select(*QUEUE_COLUMNS)
+        if self.batch_size is None or queue.count() <= self.batch_size:
             store_detections(self.warehouse, queue)
-            return
-        backlog = DETECTIONS_RAW.named("backlog", partitions={"portion": f"(place - 1) div {self.batch_size}L"})
-        with folder.staging() as staged:
-            self.warehouse.write_to(staged, {backlog: with_positions(queue, ["seq"], "place")})
-            for portion in range(-(-count // self.batch_size)):
-                path = folder.path(f"{staged}/{backlog.name}/portion={portion}")
-                store_detections(self.warehouse, backlog.read(self.warehouse.spark, path))
+        else:
+            store_backlog(self.warehouse, queue, self.batch_size)
 
 
 class EventMirror(StreamJob):
