@@ -27,6 +27,7 @@ ALERT_TIMEOUT = timedelta(minutes=20)
 
 RULE = ("zone_id", "metric")
 _CAN_FIRE = "metric IN ('occupancy', 'dwell') AND threshold IS NOT NULL"
+_TRAILING = over(["zone_id"], ["us"], f"RANGE BETWEEN {clock.micros(live.DWELL_WINDOW) - 1} PRECEDING AND CURRENT ROW")
 
 
 def alert_rules(thresholds: DataFrame, places: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def readings_as_seen(events: DataFrame, thresholds: DataFrame, checks: range) ->
     """The watched metrics at the checks of the given microseconds, where an event can come too late for some.
 
     An event is ``id, zone_id, track_id, us, is_enter``, an exit's ``dwell_seconds``, and ``seen_us``, from which on
-    checks know of it. A track's events are first reduced to the last one for each check that newly sees any.
+    checks know of it. A track's events are first reduced to the last one for each check that newly sees any. Rules
+    are joined only to the sums per check, since a join by zone would leave all events of a hot zone in one task.
     """
 
     def first_check(us: str) -> str:
@@ -77,8 +79,7 @@ def readings_as_seen(events: DataFrame, thresholds: DataFrame, checks: range) ->
 
     seen = events.selectExpr("*", f"{first_check('seen_us')} AS from_us").where(f"from_us < {checks.stop}L")
     presences = (
-        _watched(seen, thresholds, "occupancy")
-        .groupBy(*TRACK, "from_us")
+        seen.groupBy(*TRACK, "from_us")
         .agg(*exprs("max(struct(us, id, is_enter)) AS newest"))
         .selectExpr(
             "zone_id",
@@ -90,23 +91,19 @@ def readings_as_seen(events: DataFrame, thresholds: DataFrame, checks: range) ->
         .where("last.is_enter AND from_us < to_us")
         .selectExpr("zone_id", "stack(2, from_us, 1L, to_us, -1L) AS (us, net)")
     )
+    to_us = first_check(f"us + {clock.micros(live.DWELL_WINDOW)}L")
     exits = (
-        _watched(seen.where("dwell_seconds IS NOT NULL"), thresholds, "dwell")
-        .groupBy(*exprs("zone_id", "from_us", f"{first_check(f'us + {clock.micros(live.DWELL_WINDOW)}L')} AS to_us"))
-        .agg(*exprs("count(*) AS exits", "sum(dwell_seconds) AS dwell_total"))
+        seen.where("dwell_seconds IS NOT NULL")
+        .groupBy(*exprs("zone_id", "from_us", f"{to_us} AS to_us", f"from_us > {first_check('us')} AS is_late"))
+        .agg(*exprs("max(us) AS us", "count(*) AS exits", "sum(dwell_seconds) AS total"))
         .where("from_us < to_us")
     )
-    means = (
-        live.dwell_series(exits, timedelta(microseconds=checks.step))
-        .groupBy("zone_id", "tick_ts")
-        .agg(*exprs("sum(dwell_total) / sum(exits) AS value"))
-    )
-    dwell = means.selectExpr("zone_id", "'dwell'", "unix_micros(tick_ts)", "1L", "value")
-    return _headcounts(presences, checks).union(dwell)
+    people = _watched(_headcounts(presences, checks), thresholds, "occupancy")
+    return people.union(_dwell_as_seen(_watched(exits, thresholds, "dwell"), checks))
 
 
-def _watched(events: DataFrame, thresholds: DataFrame, metric: str) -> DataFrame:
-    return events.join(_limits(thresholds).where(f"metric = '{metric}'"), "zone_id", "left_semi")
+def _watched(rows: DataFrame, thresholds: DataFrame, metric: str) -> DataFrame:
+    return rows.join(_limits(thresholds).where(f"metric = '{metric}'"), "zone_id", "left_semi")
 
 
 def _checks(since: datetime | None, until: datetime, period: timedelta) -> range:
@@ -136,8 +133,6 @@ def _headcounts(changes: DataFrame, checks: range) -> DataFrame:
 def _dwell_readings(events: DataFrame, checks: range) -> DataFrame:
     """The mean changes only at a check that first sees a group of exits, or first no longer does."""
     seen = events.where(f"ts < timestamp_micros({checks.stop}L)")
-    reach = f"RANGE BETWEEN {clock.micros(live.DWELL_WINDOW) - 1} PRECEDING AND CURRENT ROW"
-    trailing = over(["zone_id"], ["us"], reach)
     probes = ", ".join(f"greatest({edge}, {checks.start}L), 0L, 0D, true" for edge in ("from_us", "to_us"))
     means = (
         live.exit_groups(seen, timedelta(microseconds=checks.step))
@@ -145,7 +140,25 @@ def _dwell_readings(events: DataFrame, checks: range) -> DataFrame:
         .repartition("zone_id")
         .groupBy("zone_id", "us")
         .agg(*exprs("sum(exits) AS exits", "sum(total) AS total", "bool_or(is_check) AS is_check"))
-        .selectExpr("*", f"try_divide(sum(total) {trailing}, sum(exits) {trailing}) AS value")
+        .selectExpr("*", f"try_divide(sum(total) {_TRAILING}, sum(exits) {_TRAILING}) AS value")
+        .where("is_check")
+    )
+    return _held_until_next(means, "dwell", checks)
+
+
+def _dwell_as_seen(groups: DataFrame, checks: range) -> DataFrame:
+    """Like :func:`_dwell_readings`. A group that ``is_late`` for some checks is added to each later one on its own."""
+    probes = f"explode(IF(is_late, sequence(from_us, to_us, {checks.step}L), array(NULL, from_us, to_us))) AS check_us"
+    counted = dict(timely="check_us IS NULL", late="is_late AND check_us < to_us")
+    figures = ("total", "exits")
+    sums = (f"sum(IF({test}, {name}, 0)) AS {kind}_{name}" for kind, test in counted.items() for name in figures)
+    total, exits = (f"sum(timely_{name}) {_TRAILING} + late_{name}" for name in figures)
+    means = (
+        groups.selectExpr("*", probes)
+        .repartition("zone_id")
+        .groupBy(*exprs("zone_id", "coalesce(check_us, us) AS us"))
+        .agg(*exprs(*sums, "bool_or(check_us IS NOT NULL) AS is_check"))
+        .selectExpr("*", f"try_divide({total}, {exits}) AS value")
         .where("is_check")
     )
     return _held_until_next(means, "dwell", checks)
@@ -186,6 +199,13 @@ def while_in_force(values: DataFrame, rules: DataFrame, period: timedelta) -> Da
     )
 
 
+def turning_points(limited: DataFrame) -> DataFrame:
+    """The readings that can change a state, whatever it was: each rule's first, and those that cross its threshold."""
+    side = "IF(isnan(value), -1, int(value > threshold))"
+    turns = f"NOT {side} <=> lag({side}) {over(RULE, ['us'])} AS turns"
+    return limited.selectExpr("*", turns).where("turns").drop("turns")
+
+
 def rules_over_time(
     thresholds: DataFrame, zones: DataFrame, cameras: DataFrame, zone_entries: DataFrame, camera_entries: DataFrame
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The alerter, as two chained queries.
 
-The first turns events into a reading for each rule and check, with joins and windows that spread a hot zone. The
-second keeps each rule's state in Spark's state store, and so gets at most one row per rule and check, never an event.
+The first turns events into readings, with joins and windows that spread a hot zone, and passes on those that can change
+a rule's state. The second keeps that state in Spark's state store, and gets at most one row per rule and check.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -44,14 +45,16 @@ class AlertStates(Follower):
     def stream(self) -> DataFrame:
         def changes(rule: tuple, parts: Iterator[pd.DataFrame], raised: GroupState) -> Iterator[pd.DataFrame]:
             """Only a rule whose alert is raised has any state."""
-            readings = pd.concat(parts, ignore_index=True).sort_values("us")
-            above = readings["value"] > readings["threshold"]
-            changing = readings[above != above.shift(fill_value=raised.exists)]
-            if above.iloc[-1]:
+            readings = pd.concat(parts, ignore_index=True)
+            order = readings["us"].to_numpy().argsort()
+            above = (readings["value"].to_numpy() > readings["threshold"].to_numpy())[order]
+            changing = order[above != np.append(raised.exists, above[:-1])]
+            if above[-1]:
                 raised.update((True,))
             else:
                 raised.remove()
-            yield changing.astype(object)
+            if len(changing):
+                yield pd.DataFrame(readings.to_numpy(object)[changing], columns=readings.columns, dtype=object)
 
         reader = self.warehouse.spark.readStream.schema(ALERT_READINGS.schema).option("recursiveFileLookup", "true")
         rules = reader.parquet(self.warehouse.folder.make(ALERT_READINGS.name)).groupBy(*RULE)
@@ -112,7 +115,7 @@ class ThresholdAlerts(TimedFollower):
         if checks:
             rules = batch.cache(self.rules())
             due = alerts.while_in_force(alerts.readings_as_seen(pending, rules, checks), rules, self.period)
-            readings = readings.union(due.select(*ALERT_READINGS.columns))
+            readings = readings.union(alerts.turning_points(due).select(*ALERT_READINGS.columns))
         if checks or not batch.notes:
             batch.write(ALERT_READINGS, readings)
         batch.write(PENDING_EVENTS, pending.where(f"us > {checks.stop - reach}L"))

@@ -53,13 +53,16 @@ def arrivals(rows: DataFrame, order: str, batches: int = 3) -> Iterator[DataFram
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    position = f"unix_micros({order})" if dict(rows.dtypes)[order] == "timestamp" else order
+    is_time = dict(rows.dtypes)[order] == "timestamp"
+    position = f"unix_micros({order})" if is_time else order
     shares = ", ".join(f"{number / batches}D" for number in range(1, batches + 1))
-    ends = rows.selectExpr(f"percentile_approx({position}, array({shares}), {100 * batches})").first()[0] or [0]
-    batch_number = " + ".join(["0", *(f"int({position} > {end}L)" for end in ends[:-1])])
-    numbered = rows.selectExpr("*", f"{batch_number} AS batch")
-    numbered.write.partitionBy("batch").parquet(folder.path("waiting"))
+    ends = rows.selectExpr(f"percentile_approx({position}, array({shares}), {100 * batches})").first()[0]
+    cuts = [f"timestamp_micros({end}L)" if is_time else f"{end}L" for end in (ends or [0] * batches)[:-1]]
+    lower, upper = ["true", *(f"{order} > {cut}" for cut in cuts)], [*(f"{order} <= {cut}" for cut in cuts), "true"]
     for number in range(batches):
-        if folder.exists(f"waiting/batch={number}"):
-            folder.move(f"waiting/batch={number}", f"inbox/{number}")
+        # Writing all batches at once would make each task sort its whole share of the rows.
+        waiting = f"waiting/{number}"
+        rows.where(f"{lower[number]} AND {upper[number]}").write.parquet(folder.path(waiting))
+        if not spark.read.schema(rows.schema).parquet(folder.path(waiting)).isEmpty():
+            folder.move(waiting, f"inbox/{number}")
         yield watch_folder(spark, folder.make("inbox"), rows.schema)
