@@ -12,11 +12,6 @@ CENTRE_Y = "((y1 + y2) / 2)"
 USUAL_EDGES = 10
 
 
-def centre(box: str) -> tuple[str, str]:
-    """The centre of a ``struct<x1, y1, x2, y2>``."""
-    return f"(({box}.x1 + {box}.x2) / 2)", f"(({box}.y1 + {box}.y2) / 2)"
-
-
 def squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
     """Exact on pixel coordinates, so the one to compare and rank by."""
     return f"(({x2} - {x1}) * ({x2} - {x1}) + ({y2} - {y1}) * ({y2} - {y1}))"
@@ -27,14 +22,6 @@ def distance(x1: str, y1: str, x2: str, y2: str) -> str:
     return f"sqrt({squared_distance(x1, y1, x2, y2)})"
 
 
-def overlap_ratio(a: str, b: str) -> str:
-    """Intersection area over union area of two ``struct<x1, y1, x2, y2>`` boxes."""
-    width = f"greatest(least({a}.x2, {b}.x2) - greatest({a}.x1, {b}.x1), 0D)"
-    height = f"greatest(least({a}.y2, {b}.y2) - greatest({a}.y1, {b}.y1), 0D)"
-    areas = " + ".join(f"({box}.x2 - {box}.x1) * ({box}.y2 - {box}.y1)" for box in (a, b))
-    return f"try_divide({width} * {height}, {areas} - {width} * {height})"
-
-
 def is_drawn(polygon: str) -> str:
     """The polygon is there and holds no null."""
     return f"(forall({polygon}, v -> v.x IS NOT NULL AND v.y IS NOT NULL) IS TRUE)"

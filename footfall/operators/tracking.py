@@ -1,25 +1,31 @@
 """Following people over time: boxes chained into tracks, and track fragments into walks.
 
-Both work alike. A grid join finds the candidates that could follow each other, those that prefer each
-other are linked, and the links are resolved into chains.
+Both work alike. Only neighbours are compared, to find the candidates that could follow each other. Those that prefer
+each other are linked, and the links are resolved into chains.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from footfall.functions import clock, geometry
-from footfall.operators.footage import FRAME, distinct_boxes, frame_clock, frame_times
+from footfall.functions import clock, exprs, geometry
+from footfall.operators.footage import FRAME
 from footfall.operators.graphs import chain_positions
 from footfall.operators.ordered import footage_slice, hashed, over
 from footfall.operators.proximity import within_reach
 from footfall.operators.walks import NEAR_PIXELS, RUN_GAP, runs
-from footfall.session import materialize, reused
+from footfall.session import materialize
 
-BOX_CELL_PIXELS = 256.0
+# The number of a row that only says that there was a frame.
+_NO_BOX = -(2**63)
 
+_CORNERS = ("x1", "y1", "x2", "y2")
+_LANE = ("camera_id", "time_slice")
 _NODE = ("us", "number")
 _PREVIOUS = ("previous_us", "previous_number")
 _LINK = ("camera_id", *_PREVIOUS, *_NODE)
@@ -32,37 +38,26 @@ def retrack_boxes(
 
     Two boxes are linked if each overlaps the other most. Every box gets the first box of its chain
     (``start_ts, start_box_no``) and its position in it. An empty frame ends all chains.
+
+    The boxes are shuffled once, by camera and slice of time. A slice also gets the last ``gap`` of the one before
+    it, so each frame meets the frame that it can follow, and is already in order for the chains.
     """
-    solid = distinct_boxes(tracks.where("x2 > x1 AND y2 > y1"))
-    boxes = reused(solid.selectExpr("camera_id", "frame_ts", "box_no AS number", "x1", "y1", "x2", "y2"))
-    steps = frame_clock(frame_times(frames, tracks)).where(
-        f"{clock.micros_between('frame_ts', 'next_ts')} <= {clock.micros(gap)}"
+    gap_us = clock.micros(gap)
+    # Slices are made of whole gaps, so that no row is needed by more than two.
+    step = max(gap_us, 1)
+    own, onward = (footage_slice(tracks, f"({clock.floor_div('us', step)} + {ahead}) * {step}L") for ahead in (0, 1))
+    in_order = (
+        tracks.select(*FRAME, "box_no", *_CORNERS)
+        .unionByName(frames.select(*FRAME), allowMissingColumns=True)
+        .selectExpr("*", "unix_micros(frame_ts) AS us", f"coalesce(box_no, {_NO_BOX}L) AS number")
+        .selectExpr("*", f"stack(2, {own}, box_no IS NOT NULL, nullif({onward}, {own}), false) AS (time_slice, is_due)")
+        .where("time_slice IS NOT NULL")
+        .select(*_LANE, *_NODE, *_CORNERS, "is_due")
+        .repartition(*_LANE)
+        .sortWithinPartitions(*exprs(*hashed(*_LANE), *_NODE))
     )
-    earlier = boxes.join(steps, list(FRAME)).selectExpr(
-        "camera_id",
-        "unix_micros(next_ts) AS us",
-        "unix_micros(frame_ts) AS previous_us",
-        "number AS previous_number",
-        "struct(x1, y1, x2, y2) AS was",
-    )
-    later = boxes.selectExpr("camera_id", "unix_micros(frame_ts) AS us", "number", "struct(x1, y1, x2, y2) AS box")
-    # The centre of a box that overlaps enough is at most this many of the box's own widths and heights away.
-    reach = (1 - min_overlap) / (2 * min_overlap) + 1e-6
-    candidates = (
-        within_reach(
-            earlier,
-            later,
-            ["us", "camera_id"],
-            origin=geometry.centre("was"),
-            reach=(f"(was.x2 - was.x1) * {reach}D", f"(was.y2 - was.y1) * {reach}D"),
-            target=geometry.centre("box"),
-            cell_size=BOX_CELL_PIXELS,
-        )
-        .selectExpr(*_LINK, f"{geometry.overlap_ratio('was', 'box')} AS overlap")
-        .where(f"overlap >= {min_overlap}D")
-    )
-    nodes = tracks.selectExpr("unix_micros(frame_ts) AS us", "box_no AS number", "camera_id")
-    return _chains(nodes, candidates, "overlap DESC").selectExpr(
+    links = in_order.mapInPandas(_overlap_linker(min_overlap, gap_us), ", ".join(f"{name} long" for name in _LINK))
+    return chain_positions(links).selectExpr(
         "camera_id",
         "timestamp_micros(us) AS frame_ts",
         "int(number) AS box_no",
@@ -72,6 +67,61 @@ def retrack_boxes(
     )
 
 
+def _overlap_linker(min_overlap: float, gap_us: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Names the box that each one that ``is_due`` follows. A task holds one Arrow batch and two frames at a time."""
+    # The centre of a box that overlaps enough is at most this many of the box's own widths away.
+    reach = (1 - min_overlap) / (2 * min_overlap) + 1e-6
+
+    def favourites(frame: np.ndarray, corners: np.ndarray, offset: int) -> np.ndarray:
+        """The row that each box overlaps most in the frame ``offset`` from its own, the first of equals, or -1."""
+        x1, y1, x2, y2 = corners
+        area, best, most = (x2 - x1) * (y2 - y1), np.full(len(frame), -1), np.full(len(frame), float(min_overlap))
+        a = np.flatnonzero((x2 > x1) & (y2 > y1) & np.isfinite(area))
+        # Complex numbers sort by frame and then from left to right, so the boxes within reach are a range.
+        place, extent = frame[a] + 1j * (x1[a] / 2 + x2[a] / 2), 1j * reach * (x2[a] - x1[a])
+        order = place.argsort(kind="stable")
+        swept, places = a[order], place[order]
+        at, end = places.searchsorted(place + offset - extent), places.searchsorted(place + offset + extent, "right")
+        while (has_more := at < end).any():
+            a, at, end = a[has_more], at[has_more], end[has_more]
+            b, at = swept[at], at + 1
+            width = np.maximum(np.minimum(x2[a], x2[b]) - np.maximum(x1[a], x1[b]), 0)
+            height = np.maximum(np.minimum(y2[a], y2[b]) - np.maximum(y1[a], y1[b]), 0)
+            overlap = width * height / (area[a] + area[b] - width * height)
+            wins = (overlap > most[a]) | (overlap == most[a]) & ((best[a] < 0) | (b < best[a]))
+            best[a[wins]], most[a[wins]] = b[wins], overlap[wins]
+        return best
+
+    def changes(rows: pd.DataFrame, *names: str) -> np.ndarray:
+        return np.append(True, np.any([np.diff(rows[name]) != 0 for name in names], axis=0))
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        # The count of frames skips one where a frame cannot follow the one before it.
+        is_break = changes(rows, *_LANE) | np.append(True, np.diff(rows["us"]) > gap_us)
+        frame = np.cumsum(np.where(is_break, 2, changes(rows, "us")))
+        before, after = (favourites(frame, rows[list(_CORNERS)].to_numpy(float).T, offset) for offset in (-1, 1))
+        due = np.flatnonzero(rows["is_due"])
+        is_first = (before[due] < 0) | (after[before[due]] != due)
+        links = {name: rows[name].to_numpy()[due] for name in ("camera_id", *_NODE)}
+        for name, previous in zip(_NODE, _PREVIOUS, strict=True):
+            links[previous] = pd.arrays.IntegerArray(rows[name].to_numpy()[before[due]], is_first)
+        return pd.DataFrame(links)[list(_LINK)]
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A batch may end within a frame, which then waits for the next batch, along with the frame before it."""
+        waiting = []
+        for batch in batches:
+            rows = pd.concat([*waiting, batch], ignore_index=True)
+            rows = rows[changes(rows, *_LANE, *_NODE)]
+            frame = np.cumsum(changes(rows, *_LANE, "us"))
+            if frame[-1] > 1:
+                yield linked(rows[frame < frame[-1]])
+            waiting = [rows.assign(is_due=rows["is_due"] & (frame == frame[-1]))[frame >= frame[-1] - 1]]
+        yield from map(linked, waiting)
+
+    return link
+
+
 def track_boxes(frames: DataFrame, boxes: DataFrame, min_frames: int = 3) -> DataFrame:
     """Add a ``track_id`` to detected boxes. It is a hash of where the track began, so reruns agree on it.
 
