@@ -20,11 +20,14 @@ def distinct_boxes(tracks: DataFrame) -> DataFrame:
     return tracks.groupBy(*FRAME, "box_no").agg(*exprs(*(f"first({v}) AS {name}" for name, v in values.items())))
 
 
-def sightings(tracks: DataFrame) -> DataFrame:
-    """Where each track stands in each frame (``cx, cy``). Of several boxes of a track the last one counts."""
+def sightings(tracks: DataFrame, *frame_columns: str) -> DataFrame:
+    """Where each track stands in each frame (``cx, cy``). Of several boxes of a track the last one counts.
+
+    The ``frame_columns``, which all boxes of a frame must agree on, are kept.
+    """
     return (
         tracks.where("track_id IS NOT NULL")
-        .groupBy(*FRAME, "track_id")
+        .groupBy(*FRAME, "track_id", *frame_columns)
         .agg(*exprs(f"max_by({CENTRE_X}, box_no) AS cx", f"max_by({CENTRE_Y}, box_no) AS cy"))
     )
 
@@ -65,13 +68,13 @@ def zone_outlines(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_membership(tracks: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_membership(tracks: DataFrame, zones: DataFrame, *frame_columns: str) -> DataFrame:
     """One row per frame, track and zone of the camera that the track's centre lies strictly inside."""
     return (
-        sightings(tracks)
+        sightings(tracks, *frame_columns)
         .join(zone_outlines(zones), "camera_id")
         .where(geometry.contains("outline", "cx", "cy"))
-        .selectExpr("camera_id", "frame_ts", "track_id", "zone_id", "cx", "cy")
+        .selectExpr("camera_id", "frame_ts", "track_id", "zone_id", "cx", "cy", *frame_columns)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions import clock, exprs, intervals
 from footfall.operators.footage import FRAME, STAY, zone_membership
-from footfall.operators.ordered import footage_slice, with_neighbours
+from footfall.operators.ordered import footage_slice, hashed, over, with_neighbours
 
 # A stay holds all that its two events do, so that they can be taken back as they were written.
 STAY_COLUMNS = dict(
@@ -54,8 +54,10 @@ def place_frames(new: DataFrame, known: DataFrame) -> DataFrame:
 def redo_stays(frames: DataFrame, boxes: DataFrame, zones: DataFrame, stays: DataFrame) -> DataFrame:
     """Per track, zone and ``enter_ts``, the ``old`` stay and the ``new`` one, of which either can be null.
 
-    ``frames`` come from :func:`place_frames`. ``stays`` holds all open stays, and at least the ended ones that reach a
-    late frame's ``next_ts``; other ended ones are left out of the result.
+    ``boxes`` say whether they came ``late``, and have a row for every new frame, empty ones too. ``frames`` come from
+    :func:`place_frames`; of those after a camera's newest, the first and last of each slice of time are enough.
+    ``stays`` holds all open stays, and at least the ended ones that reach a late frame's ``next_ts``; other ended ones
+    are left out of the result.
     """
     # All frames after a camera's newest one make one cut, which has no end.
     cuts = frames.where("frame_ts < newest_ts OR previous_ts = newest_ts").selectExpr(
@@ -71,7 +73,7 @@ def redo_stays(frames: DataFrame, boxes: DataFrame, zones: DataFrame, stays: Dat
     edges = (
         _edges(old, "enter_ts, enter_late", "exit_ts, exit_late")
         .union(_edges(reached.where("enter_ts < frame_ts"), "next_ts, next_late", "frame_ts, late"))
-        .union(_edges(zone_membership(boxes, zones).join(frames, list(FRAME)), "frame_ts, late", "next_ts, next_late"))
+        .union(_sighted_edges(frames, boxes, zones))
         .groupBy(*STAY, "ts", "late")
         .agg(*exprs("sum(net) AS net"))
         .where("net != 0")
@@ -117,5 +119,35 @@ def event_changes(changes: DataFrame) -> DataFrame:
     return changes.selectExpr(*STAY, "tenant_id", "weight", both).where("ts IS NOT NULL")
 
 
+def _sighted_edges(frames: DataFrame, boxes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Where presences in the new frames begin and end.
+
+    One shuffle brings a camera's slice of time together. There each box finds the next frame, and the edges between
+    successive sightings cancel out, so that only the ends of each stretch go on.
+    """
+
+    def stamp(ts: str, late: str) -> str:
+        return f"2 * unix_micros({ts}) + int({late}) AS stamp"
+
+    box = ("track_id", "box_no", "x1", "y1", "x2", "y2")
+    lane, time_slice = ("camera_id", "time_slice"), f"{footage_slice(boxes)} AS time_slice"
+    own = boxes.selectExpr("camera_id", time_slice, "unix_micros(frame_ts) AS us", stamp("frame_ts", "late"), *box)
+    # The frame after a placed one may lie in another slice, or have come earlier. It is announced just behind it.
+    ahead = frames.selectExpr("camera_id", time_slice, "unix_micros(frame_ts) + 1 AS us", stamp("next_ts", "next_late"))
+    later = over(hashed(*lane), ["us DESC"], "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    followed = (
+        own.unionByName(ahead, allowMissingColumns=True)
+        .repartition(*lane)
+        .selectExpr("*", "timestamp_micros(us) AS frame_ts", f"min(stamp) {later} AS next_stamp")
+    )
+    in_stay = over(hashed(*STAY, "time_slice"), ["stamp"])
+    stretches = zone_membership(followed, zones, "time_slice", "stamp", "next_stamp").selectExpr(
+        *STAY,
+        f"IF(lag(next_stamp) {in_stay} = stamp, NULL, stamp) AS begins",
+        f"IF(lead(stamp) {in_stay} = next_stamp, NULL, next_stamp) AS ends",
+    )
+    return _edges(stretches, *(f"timestamp_micros({end} >> 1), ({end} & 1) = 1" for end in ("begins", "ends")))
+
+
 def _edges(rows: DataFrame, begins: str, ends: str) -> DataFrame:
     return rows.selectExpr(*STAY, f"stack(2, {begins}, 1, {ends}, -1) AS (ts, late, net)").where("ts IS NOT NULL")

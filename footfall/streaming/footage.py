@@ -11,6 +11,7 @@ from footfall.jobs.events import free_ids
 from footfall.jobs.footage import in_camera_groups, pictures_like, unhandled_captures
 from footfall.operators import footage, health, stay_updates
 from footfall.operators.footage import FRAME
+from footfall.operators.ordered import footage_slice
 from footfall.session import materialize
 from footfall.sources.messages import parse_frames
 from footfall.sources.tables import (
@@ -112,24 +113,29 @@ class ZoneTransitions(_Transitions):
     def step(self, batch: Batch, rows: DataFrame) -> None:
         waiting = self.recall(UNFINISHED_FRAMES).selectExpr("*", "true AS has_waited")
         sent = waiting.union(rows.selectExpr(*TRACKS.columns, "false"))
-        arrived = sent.join(self.recall(PROGRESS), "camera_id", "left")
-        new, waited, late, newest_us = arrived.selectExpr(
-            "count_if(NOT has_waited)",
-            "count_if(has_waited)",
-            "count_if(frame_ts <= newest_ts)",
-            "unix_micros(max(frame_ts))",
+        arrived = sent.join(self.recall(PROGRESS), "camera_id", "left").selectExpr(
+            "*", f"{footage_slice(sent)} AS time_slice", "(frame_ts <= newest_ts) IS TRUE AS late"
+        )
+        sliced = arrived.groupBy("camera_id", "newest_ts", "time_slice", "late", "has_waited")
+        spans = batch.cache(sliced.agg(*exprs("min(frame_ts) AS first_ts", "max(frame_ts) AS last_ts")))
+        new, waited, late, newest_us, last_slice = spans.selectExpr(
+            "any(NOT has_waited)", "any(has_waited)", "any(late)", "unix_micros(max(last_ts))", "max(time_slice)"
         ).first()
         if not new and not (waited and (self.is_live or self.has_ended)):
             return
-        in_order = arrived.where("newest_ts IS NULL OR frame_ts > newest_ts")
+        in_order = arrived.where("NOT late")
         must_wait = f"frame_ts = timestamp_micros({newest_us}L)" if new and not self.has_ended else "false"
-        boxes = in_order.where(f"NOT {must_wait}")
-        frames = boxes.selectExpr(*FRAME, "newest_ts", "false AS late").distinct()
+        # Only the ends of each slice need placing. Where the last slice ends depends on what must wait.
+        latest = batch.cache(in_order.where(f"time_slice = {last_slice}L"))
+        ends = spans.where(f"NOT late AND time_slice < {last_slice}L").selectExpr(
+            "explode(array(first_ts, last_ts)) AS frame_ts", "camera_id", "newest_ts", "late"
+        )
+        frames = ends.union(latest.where(f"NOT {must_wait}").select(*ends.columns)).distinct()
         placed = stay_updates.place_frames(frames, QUEUED_FRAMES.empty(self.warehouse.spark))
-        self.advance(batch, batch.cache(placed), boxes, self.recall(OPEN_STAYS))
-        batch.write(UNFINISHED_FRAMES, in_order.where(must_wait))
+        self.advance(batch, batch.cache(placed), in_order.where(f"NOT {must_wait}"), self.recall(OPEN_STAYS))
+        batch.write(UNFINISHED_FRAMES, latest.where(must_wait))
         if late:
-            batch.write(LATE_FOOTAGE, arrived.where("frame_ts <= newest_ts"))
+            batch.write(LATE_FOOTAGE, arrived.where("late"))
 
 
 class QueuedTransitions(_Transitions):
