@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
-from itertools import zip_longest
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,9 +22,10 @@ GHOST_EXPIRIES = Table(
     **by_date("expired", "expired_ts"),
 )
 
-# Spark spends milliseconds on each key that it hands to Python, so a zone's tracks with neighbouring ids share one.
-TRACKS_PER_KEY = 256
+# Spark spends milliseconds on each key that it hands to Python, so the tracks of all zones are dealt over this many.
+GHOST_GROUPS = "spark.footfall.ghostGroups"
 
+_EVENT = ("track_id", "has_track", "zone_id", "us", "id", "expired_us", "weight")
 _NOTICE = ("zone_id", "track_id", "enter_us", "enter_id", "expired_us")
 
 
@@ -41,13 +43,22 @@ class GhostExpiries(TimedFollower):
         events = super().stream()
         tracked = with_timeout(events, self.current(ZONES)).where("timeout_us > 0")
         expired_us = "IF(event = 'enter', unix_micros(ts) + timeout_us, unix_micros(ts))"
-        event = f"array(coalesce(track_id, 0), unix_micros(ts), id, {expired_us}, weight) AS event"
-        packed = tracked.selectExpr("zone_id", f"track_id div {TRACKS_PER_KEY} AS tracks", event)
-        tracks = self._watermark(events).unionByName(packed, allowMissingColumns=True).groupBy("zone_id", "tracks")
+        groups = self.warehouse.setting("ghost_groups", lambda: int(events.sparkSession.conf.get(GHOST_GROUPS, "1024")))
+        dealt = tracked.selectExpr(
+            f"pmod(xxhash64(zone_id, track_id), {groups}) AS tracks",
+            "coalesce(track_id, 0) AS track_id",
+            "bigint(track_id IS NOT NULL) AS has_track",
+            "zone_id",
+            "unix_micros(ts) AS us",
+            "id",
+            f"{expired_us} AS expired_us",
+            "weight",
+        )
+        tracks = self._watermark(events).unionByName(dealt, allowMissingColumns=True).groupBy("tracks")
         return tracks.applyInPandasWithState(
             expiry_handler(self.until_us),
             ", ".join(f"{name} bigint" for name in _NOTICE),
-            "events array<array<bigint>>",
+            "events array<array<bigint>>, others binary",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -71,34 +82,37 @@ class GhostExpiries(TimedFollower):
 def expiry_handler(until_us: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """What to do when a key has events, or its timer fires, which is set to the earliest time that it waits for.
 
-    The state lists ``track_id, us, id, expired_us`` of the events that still matter; only an enter expires after its
-    own time. The function is made here so that Spark sends it whole, and the executors need not have this library.
+    The state lists the ``events`` whose timeout is pending. The ``others`` that still matter, at first nearly a whole
+    batch, are packed into bytes, which Spark need not convert one by one. The function is made here so that Spark
+    sends it whole, and the executors need not have this library.
     """
 
     def settle(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = [] if state.hasTimedOut else [event.tolist() for part in parts for event in part["event"]]
-        known = {tuple(event[:4]) for event in (*(state.get[0] if state.exists else ()), *arrived)}
-        events = sorted(known - {tuple(event[:4]) for event in arrived if event[4] < 0})
-        past_us = state.getCurrentWatermarkMs() * 1000
-
-        notices, pending, due_us = [], [], []
-        for event, following in zip_longest(events, events[1:]):
-            track_id, us, event_id, expired_us = event
-            is_answered = following is not None and following[:2] <= (track_id, expired_us)
-            may_expire = us < expired_us <= until_us and not is_answered
-            # Until its own time is past, any event may yet answer an enter that is still on its way.
-            matters_until = expired_us if may_expire else us
-            if matters_until >= past_us:
-                pending.append(event)
-                due_us.append(matters_until)
-            elif may_expire:
-                notices.append((int(key[0]), None if pd.isna(key[1]) else track_id, us, event_id, expired_us))
-        if pending:
-            state.update((pending,))
-            state.setTimeoutTimestamp(max(min(due_us) // 1000, 1))
+        pieces = [] if state.hasTimedOut else [np.column_stack([part[name] for name in _EVENT]) for part in parts]
+        if state.exists:
+            timed, packed = state.get
+            pieces += [np.array(timed, np.int64), np.frombuffer(zlib.decompress(packed), "<i8")]
+        known = np.concatenate([piece.reshape(-1, len(_EVENT)) for piece in pieces], dtype="<i8")
+        # Of an event's copies the first counts, which is the one that takes it back if there is such.
+        known = known[np.lexsort(known.T[::-1])]
+        events = known[np.append(True, (known[1:, :-1] != known[:-1, :-1]).any(axis=1)) & (known[:, -1] >= 0)]
+        track_id, has_track, zone_id, us, event_id, expired_us, _ = events.T
+
+        may_expire = (us < expired_us) & (expired_us <= until_us)
+        is_answered = (events[1:, :3] == events[:-1, :3]).all(axis=1) & (us[1:] <= expired_us[:-1])
+        may_expire[:-1] &= ~is_answered
+        # Until its own time is past, any event may yet answer an enter that is still on its way.
+        matters_until = np.where(may_expire, expired_us, us)
+        is_pending = matters_until >= state.getCurrentWatermarkMs() * 1000
+        if is_pending.any():
+            others = zlib.compress(events[is_pending & ~may_expire].tobytes(), zlib.Z_BEST_SPEED)
+            state.update((events[is_pending & may_expire].tolist(), others))
+            state.setTimeoutTimestamp(max(int(matters_until[is_pending].min()) // 1000, 1))
         else:
             state.remove()
-        if notices:
+        if (due := may_expire & ~is_pending).any():
+            tracks = np.where(has_track[due], track_id[due], None)
+            notices = np.column_stack([zone_id[due], tracks, us[due], event_id[due], expired_us[due]])
             yield pd.DataFrame(notices, columns=_NOTICE, dtype=object)
 
     return settle
