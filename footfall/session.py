@@ -33,6 +33,10 @@ PLAN_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A megabyte of these narrow rows is a lot of sorting, so small batches are spread more thinly.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # They also take about ten times their shuffled size in a sort or an aggregate. Spark merges and splits partitions
+    # by the shuffled size, so its own bounds would let a task grow to most of a gigabyte, and a hot key's to several.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A follower that catches up looks up thousands of files, and would otherwise start a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
